@@ -4,9 +4,12 @@ from brimwatch import tables
 
 
 def nan_as_null(table: tables.Table) -> str:
-    """SQL for an input table with NaN turned into null."""
+    """SQL for an input table with NaN turned into null.
+
+    `isnan` would not do: DuckDB answers it from Parquet's minimum and maximum, which leave NaN out.
+    """
     cleaned = (
-        f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" if kind == "double" else name
+        f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" if kind == "double" else name
         for name, kind in table.types.items()
     )
     return f"SELECT {', '.join(cleaned)} FROM {table.name}"
