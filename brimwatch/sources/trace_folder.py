@@ -31,6 +31,8 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 
     The listing is checkpointed, so files that arrive during a run do not change it.
     """
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"There is no folder {root}")
     system, base = file_system(spark, root)
 
     def expand(entries: DataFrame, recursive: bool) -> DataFrame:

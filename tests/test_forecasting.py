@@ -19,7 +19,9 @@ from tests.support import DAY, by, day, dicts, frame, readings, records, stored_
 
 
 def close(expected):
-    return pytest.approx(expected, rel=1e-8, abs=1e-9)
+    if isinstance(expected, list | tuple):
+        return type(expected)(map(close, expected))
+    return None if expected is None else pytest.approx(expected, rel=1e-8, abs=1e-9)
 
 
 @pytest.fixture(scope="module", params=["fleet", "awkward"])
