@@ -1,23 +1,24 @@
-"""The command line: run all stages on a folder of raw traces, or one job on a folder of tables."""
+"""The command line: run all stages on raw traces, look at a run's dashboard, or run a single job."""
 
 import argparse
 import inspect
 import logging
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch import tables
-from brimwatch.errors import ChangedSettingsError, MissingTableError, QualityError
-from brimwatch.operators.dashboards import risk_distribution
+from brimwatch.errors import ChangedSettingsError, QualityError
 from brimwatch.plans import (
     capacity,
     clusters,
     dashboards,
     forecasting,
     full_run,
+    hindsight,
     incremental,
     ingestion,
     quality,
@@ -26,9 +27,10 @@ from brimwatch.plans import (
     sketches,
     workload,
 )
+from brimwatch.plans.visuals import SLICERS, VISUALS, Dashboard
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import session_builder
-from brimwatch.sources.folders import read_input
+from brimwatch.sources.folders import OutputFolder, read_input
 from brimwatch.streaming import readings, samples
 
 _JOB_MODULES = (
@@ -39,6 +41,7 @@ _JOB_MODULES = (
     capacity,
     forecasting,
     risk,
+    hindsight,
     dashboards,
     quality,
     reports,
@@ -70,14 +73,25 @@ def _setting(text: str) -> tuple[str, object]:
     return name, tuple(filter(None, value.split(","))) if kind is tuple else kind(value)
 
 
+def _slicer(text: str) -> tuple[str, str]:
+    column, _, value = text.partition("=")
+    if column not in SLICERS:
+        raise argparse.ArgumentTypeError(f"choose a column from {', '.join(SLICERS)}")
+    return column, value
+
+
 def _parser() -> argparse.ArgumentParser:
     policy = argparse.ArgumentParser(add_help=False)
     policy.add_argument("--strict", action="store_true", help="stop at the first stage that fails validation")
     policy.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="change a policy value"
     )
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result; default: show its start")
+
     parser = argparse.ArgumentParser(prog="brimwatch", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.set_defaults(strict=False, set=[])
+    commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", parents=[policy], help="run all stages on a folder of raw traces")
     run.add_argument("raw_dir", help="the folder with the trace files, at any depth")
@@ -86,52 +100,84 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--specs", metavar="DIR", help="the folder with cluster_specs; default: assume cluster sizes")
     run.add_argument("--resume", action="store_true", help="reuse the stages that the last attempt finished")
     run.add_argument("--stop-after", metavar="STAGE", help="the last stage to run")
+    run.set_defaults(command=_run_stages)
+
+    show = commands.add_parser("show", parents=[result], help="give a dashboard table of a finished run")
+    show.add_argument("visual", choices=VISUALS, metavar="visual", help=", ".join(VISUALS))
+    show.add_argument("output_dir", help="the output folder of the run")
+    show.add_argument(
+        "--only", type=_slicer, action="append", default=[], metavar="COLUMN=VALUE", help="keep just these clusters"
+    )
+    show.set_defaults(command=_show_visual)
 
-    job = commands.add_parser("job", parents=[policy], help="run one job on a folder of input tables")
+    job = commands.add_parser("job", parents=[policy, result], help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command 'jobs'")
     job.add_argument("data_dir", help="the folder with the input tables")
-    job.add_argument("--output", metavar="DIR", help="the folder for the tables that the job stores")
-    job.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result; default: show its start")
+    job.add_argument("--output", metavar="DIR", help="the folder for the tables that the job stores, if any")
+    job.set_defaults(command=_run_job)
 
-    commands.add_parser("jobs", help="list the jobs")
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
-def _run_stages(spark: SparkSession, arguments: argparse.Namespace, policy: Policy) -> None:
-    placements = read_input(spark, arguments.placements, tables.VM_PLACEMENTS, True) if arguments.placements else None
-    specs = read_input(spark, arguments.specs, tables.CLUSTER_SPECS, True) if arguments.specs else None
-    run = full_run.FullRun(spark, arguments.raw_dir, arguments.output_dir, policy, placements, specs)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=False)
+
+
+def _run_stages(arguments: argparse.Namespace) -> None:
+    spark = _session()
+
+    def register(folder: str | None, table: tables.Table) -> DataFrame | None:
+        return read_input(spark, folder, table, verify=True) if folder else None
+
+    placements = register(arguments.placements, tables.VM_PLACEMENTS)
+    specs = register(arguments.specs, tables.CLUSTER_SPECS)
+    run = full_run.FullRun(spark, arguments.raw_dir, arguments.output_dir, arguments.policy, placements, specs)
     run.execute(arguments.resume, arguments.stop_after)
-    run.check_report().where("NOT passed").show(100, truncate=False)
     if arguments.stop_after is None:
-        risk_distribution(run.output.read(tables.CAPACITY_RISK_SUMMARY)).orderBy("severity").show()
+        Dashboard(run.output).risk_distribution().orderBy("severity").show()
+
+
+def _show_visual(arguments: argparse.Namespace) -> None:
+    filters = defaultdict(list)
+    for column, value in arguments.only:
+        filters[column].append(value)
+    dashboard = Dashboard(OutputFolder(_session(), arguments.output_dir), filters)
+    _deliver(getattr(dashboard, arguments.visual)(), arguments.save)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace, policy: Policy) -> None:
+def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
-    offered = {"output_dir": arguments.output, "policy": policy}
+    offered = {"output_dir": arguments.output, "policy": arguments.policy}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, arguments.data_dir, **accepted)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=False)
+    _deliver(job(_session(), arguments.data_dir, **accepted), arguments.save)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in jobs().items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns 0 on success and 1 if a job refused to go on."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return 0
+    """Returns 0 on success and 1 if a job refused to go on. Wrong arguments exit with 2."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.policy = Policy(strict=arguments.strict, **dict(arguments.set))
+    except ValueError as fault:
+        parser.error(str(fault))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("brimwatch").setLevel(logging.INFO)
-    policy = Policy(strict=arguments.strict, **dict(arguments.set))
-    command = _run_stages if arguments.command == "run" else _run_job
     try:
-        command(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments, policy)
-    except (QualityError, MissingTableError, ChangedSettingsError) as refusal:
+        arguments.command(arguments)
+    except (QualityError, FileNotFoundError, ChangedSettingsError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,10 @@ given weights the errors are linear in the starting state, so the best start is
 All arithmetic on series is element-wise: a fit never depends on its neighbours in a batch.
 """
 
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,6 +21,15 @@ FIT_FIELDS = ("alpha", "beta", "initial_level", "initial_trend", "final_level",
 _SERIES_PER_SWEEP = 256
 
 
+class _Sweep(NamedTuple):
+    """Series that advance together. Fit number `fits[i]` of the batch is to `values[:lengths[i], series[i]]`."""
+
+    values: np.ndarray
+    fits: np.ndarray
+    series: np.ndarray
+    lengths: np.ndarray
+
+
 def smoothing_fits(values: Column | str, lengths: Column | str, trended: bool, weight_steps: int) -> Column:
     """An array of fits, one to the first n `values` for each n in the array `lengths` (2 or more)."""
     weights = np.arange(weight_steps + 1) / weight_steps
@@ -24,66 +37,72 @@ def smoothing_fits(values: Column | str, lengths: Column | str, trended: bool, w
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in FIT_FIELDS)}>>")
     def fit_smoothing(series: pa.Array, wanted: pa.Array) -> pa.Array:
-        sizes, counts = series.value_lengths().to_numpy(), wanted.value_lengths().to_numpy()
-        flat, starts = series.flatten().to_numpy(), np.cumsum(sizes) - sizes
-        length, owner = wanted.flatten().to_numpy(), np.repeat(np.arange(len(series)), counts)
-        fits = np.empty((len(FIT_FIELDS), len(length)))
-        by_size = np.flatnonzero(counts)[np.argsort(sizes[counts > 0])]
-        for first in range(0, len(by_size), _SERIES_PER_SWEEP):
-            members = np.sort(by_size[first : first + _SERIES_PER_SWEEP])
-            asked = np.flatnonzero(np.isin(owner, members))
-            steps = np.arange(length[asked].max())[:, None]
-            padded = flat[starts[members] + np.minimum(steps, sizes[members] - 1)]
-            column = np.searchsorted(members, owner[asked])
-            best = _best_parameters(padded, column, length[asked], alpha, beta, trended)
-            fits[:, asked] = np.vstack([best, _replay(padded, column, length[asked], *best)])
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(wanted.value_lengths())]).astype(np.int32)
+        fits = np.empty((len(FIT_FIELDS), offsets[-1]))
+        for sweep in _sweeps(series, wanted):
+            parameters = _best_parameters(sweep, alpha, beta, trended)
+            fits[:, sweep.fits] = np.vstack([parameters, _replay(sweep, *parameters)])
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fits), names=FIT_FIELDS))
 
     return fit_smoothing(values, lengths)
 
 
+def _sweeps(series: pa.ListArray, wanted: pa.ListArray) -> Iterator[_Sweep]:
+    """The series that need a fit, in groups of similar size. Shorter ones are padded with their last value."""
+    values, sizes = series.flatten().to_numpy(), series.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    lengths, owners = wanted.flatten().to_numpy(), np.repeat(np.arange(len(series)), wanted.value_lengths())
+    size_classes = np.log2(sizes[owners]).astype(int)
+    for size_class in np.unique(size_classes):
+        similar = np.unique(owners[size_classes == size_class])
+        for members in np.array_split(similar, math.ceil(len(similar) / _SERIES_PER_SWEEP)):
+            fits = np.flatnonzero(np.isin(owners, members))
+            steps = np.arange(lengths[fits].max())[:, None]
+            padded = values[starts[members] + np.minimum(steps, sizes[members] - 1)]
+            yield _Sweep(padded, fits, np.searchsorted(members, owners[fits]), lengths[fits])
+
+
 def _advance(level, trend, value, alpha, beta):
     """The level, trend and error after one more value. With alpha 1 the level is exactly the value."""
     error = value - (level + trend)
     return value - (1 - alpha) * error, trend + alpha * beta * error, error
 
 
-def _best_parameters(padded, column, length, alpha, beta, trended):
-    """Alpha, beta, starting level and starting trend for each `padded[:length, column]`.
+def _best_parameters(sweep: _Sweep, alpha: np.ndarray, beta: np.ndarray, trended: bool) -> np.ndarray:
+    """Rows of alpha, beta, starting level and starting trend, with a column for each fit of the sweep.
 
-    One sweep runs every series from a guessed start, next to the errors that a unit change of each
+    Every series runs from a guessed start under all weights, next to the errors that a unit change of each
     starting value causes. Their sums of products are the normal equations for the best change.
     """
     unknowns = 2 if trended else 1
-    slope = (padded[1] - padded[0]) * trended
-    guess = np.stack([padded[0] - slope, slope])
+    slope = (sweep.values[1] - sweep.values[0]) * trended
+    guess = np.stack([sweep.values[0] - slope, slope])
     level, trend = guess[:, :, None]
     unit_level, unit_trend = np.eye(2)[:, :unknowns, None]
-    squares = np.zeros((padded.shape[1], len(alpha)))
-    products = np.zeros((unknowns, *squares.shape))
-    gram = np.zeros((unknowns, unknowns, len(alpha)))
-    best = np.vstack([np.empty((2, len(column))), guess[:, column]])
-    for seen, values in enumerate(padded, start=1):
+    squares = np.zeros((sweep.values.shape[1], len(alpha)))  # series, weights
+    products = np.zeros((unknowns, *squares.shape))  # unknown, series, weights
+    gram = np.zeros((unknowns, unknowns, len(alpha)))  # unknown, unknown, weights
+    best = np.vstack([np.empty((2, len(sweep.fits))), guess[:, sweep.series]])
+    for seen, values in enumerate(sweep.values, start=1):
         level, trend, error = _advance(level, trend, values[:, None], alpha, beta)
         unit_level, unit_trend, unit_error = _advance(unit_level, unit_trend, 0.0, alpha, beta)
         squares += error * error
         products += unit_error[:, None] * error
         gram += unit_error[:, None] * unit_error
-        due = np.flatnonzero(length == seen)
+        due = np.flatnonzero(sweep.lengths == seen)
         if due.size:
-            pull = products[:, column[due]]
+            pull = products[:, sweep.series[due]]
             change = -(np.linalg.inv(gram.T).T[:, :, None] * pull).sum(axis=1)
-            choice = (squares[column[due]] + (change * pull).sum(axis=0)).argmin(axis=1)
+            choice = (squares[sweep.series[due]] + (change * pull).sum(axis=0)).argmin(axis=1)
             best[:2, due] = alpha[choice], beta[choice]
             best[2 : 2 + unknowns, due] += change[:, np.arange(due.size), choice]
     return best
 
 
-def _replay(padded, column, length, alpha, beta, level, trend):
-    """The final level, final trend and sum of squared errors that the chosen parameters give."""
-    state = np.stack([level, trend, np.zeros(len(column))])
-    for seen, values in enumerate(padded, start=1):
-        level, trend, error = _advance(state[0], state[1], values[column], alpha, beta)
-        state = np.where(seen <= length, [level, trend, state[2] + error * error], state)
+def _replay(sweep: _Sweep, alpha: np.ndarray, beta: np.ndarray, level: np.ndarray, trend: np.ndarray) -> np.ndarray:
+    """Rows of the final level, final trend and sum of squared errors that each fit's parameters give."""
+    state = np.stack([level, trend, np.zeros(len(sweep.fits))])
+    for seen, values in enumerate(sweep.values, start=1):
+        level, trend, error = _advance(state[0], state[1], values[sweep.series], alpha, beta)
+        state = np.where(seen <= sweep.lengths, [level, trend, state[2] + error * error], state)
     return state

@@ -124,12 +124,13 @@ def differences(left: DataFrame, right: DataFrame, key: Sequence[str], tolerance
     return packed(left, "ours").join(packed(right, "theirs"), list(key), "full").where(f"NOT ({' AND '.join(tests)})")
 
 
+def missing_columns(found: Sequence[str], table: Table) -> list[str]:
+    """A complaint for each column of `table` that is not among those `found`."""
+    return [f"{table.name} lacks the column {name}" for name in table.columns if name not in found]
+
+
 def schema_faults(found: StructType, table: Table) -> list[str]:
     """What keeps data with the schema `found` from being read as `table`."""
-    faults = []
-    for name, kind in table.types.items():
-        if name not in found.names:
-            faults.append(f"{table.name} lacks the column {name}")
-        elif kind in _NUMERIC_TYPES and not isinstance(found[name].dataType, NumericType):
-            faults.append(f"{table.name}.{name} is not numeric")
-    return faults
+    numbers = [field for field in found if table.types.get(field.name) in _NUMERIC_TYPES]
+    mistyped = [field.name for field in numbers if not isinstance(field.dataType, NumericType)]
+    return missing_columns(found.names, table) + [f"{table.name}.{name} is not numeric" for name in mistyped]

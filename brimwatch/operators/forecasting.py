@@ -3,7 +3,7 @@
 A *series* row holds one key's `values` and `dates` as arrays in date order. There is one element per
 calendar day at most, so a row stays small at any data volume. Models see positions only: gaps between
 dates are ignored. Every model comes down to a level and a trend, so all four are scored and projected
-by the same expressions, and nothing after the grouping into series needs another shuffle.
+by the same expressions. Only the scores, not the arrays, are shuffled again to pick the winners.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import first_match, in_turn, translate
 from brimwatch.operators.running import number_rows
+from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.session import checkpoint
 from brimwatch.vocabulary import BUSINESS_UNITS, CLUSTER_ATTRIBUTES, DATACENTERS, TRACE_TYPES
 
 NAMES_A_CLUSTER = "cluster_name != ''"
@@ -37,10 +39,15 @@ def sound_placements(placements: DataFrame) -> DataFrame:
 
 
 def placed(rows: DataFrame, placements: DataFrame) -> DataFrame:
-    """The rows for which `with_placement` finds a cluster."""
+    """The rows, few per VM, for which `with_placement` finds a cluster."""
     return rows.join(sound_placements(placements), ["vm_id", "trace_type"])
 
 
+def placed_samples(samples: DataFrame, placements: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Like `placed`, for single samples, of which one VM may have any number."""
+    return lookup_join(samples, checkpoint(sound_placements(placements)), ["vm_id", "trace_type"], policy=policy)
+
+
 def _entries(placements: DataFrame) -> DataFrame:
     entry = F.struct("trace_type", "cluster_name")
     return placements.groupBy("vm_id").agg(

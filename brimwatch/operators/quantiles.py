@@ -1,19 +1,18 @@
-"""Exact quantiles of groups that are too large for one task.
+"""Exact, linearly interpolated quantiles of groups of any size. Nulls are skipped.
 
-Spark's `percentile` gathers a whole group in memory. Here a group is only ever counted: a histogram
-shows which bin holds the wanted rank, the next pass counts inside that bin alone, and so on until the
-bin holds a single value. Histograms are pre-aggregated on the map side and have a bounded number of
-bins. Two passes are the rule; more are needed only where a huge number of values lie very close.
+An ordinary group is sorted as one array of numbers. A group that is too large for that is only ever
+counted: a histogram shows which bin holds the wanted rank, the next pass counts inside that bin alone,
+and so on until the bin holds a single value. Histograms are pre-aggregated on the map side and have a
+bounded number of bins. Two passes are the rule; more are needed only where very many values lie close.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import sorted_quantile
-from brimwatch.operators.skew import spread_join
+from brimwatch.operators.skew import split_heavy, spread_join
 from brimwatch.session import checkpoint
 
 # The first pass has bins about 1.6% wide, fewer than 100,000 over the whole range of a double.
@@ -21,13 +20,36 @@ _MAGNITUDE_BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
 _EVEN_BINS = 4_096
 
 
+def group_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile: float, max_values: int) -> DataFrame:
+    """The `quantile` of `column`, under that name, for each group that has a value.
+
+    No task sorts more than `max_values` values of a group. Groups are sized by the first of `keys`.
+    """
+    light, heavy = split_heavy(rows.where(f"{column} IS NOT NULL"), keys[0], max_values)
+    found = _by_sorting(light, keys, column, quantile)
+    if heavy is None:
+        return found
+    return found.unionByName(large_group_quantiles(heavy, keys, {column: column}, quantile, max_values))
+
+
+def overall_quantile(rows: DataFrame, column: str, quantile: float, max_values: int) -> float | None:
+    """The quantile of one column of a whole stored or checkpointed table."""
+    if rows.count() > max_values:
+        return large_group_quantiles(rows, [], {column: column}, quantile, max_values).first()[0]
+    return _by_sorting(rows, [], column, quantile).first()[0]
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], column: str, quantile: float) -> DataFrame:
+    gathered = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(column))
+    return gathered.withColumn(column, sorted_quantile(column, quantile))
+
+
 def large_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, str], quantile: float, max_rows: int
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, str], quantile: float, max_values: int
 ) -> DataFrame:
-    """One checkpointed row per group, with the linearly interpolated `quantile` of several columns.
+    """One row per group that has a value, with the `quantile` of several columns, found by counting.
 
-    `wanted` maps each result column to its source column. Nulls are skipped, and a group without any
-    value has no row. Keys must not be null. No task sorts more than `max_rows` values of a group.
+    `wanted` maps each result column to its source column. The passes over `rows` run before this returns.
     """
     groups = [*keys, "measure"]
     sources = [F.col(source).alias(name) for name, source in wanted.items()]
@@ -38,17 +60,19 @@ def large_group_quantiles(
         "position": (group_size - 1) * float(quantile),
         "next_value": F.lit(None).cast("double"),
     })
-    finer_bin = F.expr(f"if(size <= {max_rows}, value, floor((value - low) / (high - low) * {_EVEN_BINS}))")
-    passes = [checkpoint(_bin_at_position(histogram, groups))]
-    while not (unsettled := passes[-1].where("low < high")).isEmpty():
-        inside = spread_join(values, unsettled, groups).where("value BETWEEN low AND high")
+    bins = checkpoint(_bin_at_position(histogram, groups))
+
+    finer_bin = F.expr(f"if(size <= {max_values}, value, floor((value - low) / (high - low) * {_EVEN_BINS}))")
+    while fullest := bins.where("low < high").agg(F.max("size")).first()[0]:
+        inside = spread_join(values, bins.where("low < high"), groups).where("value BETWEEN low AND high")
         histogram = _histogram(inside, [*groups, "position", "next_value"], finer_bin)
-        passes.append(checkpoint(_bin_at_position(histogram, groups)))
+        bins = checkpoint(bins.where("low = high").unionByName(_bin_at_position(histogram, groups)))
+        if fullest <= max_values:
+            break
 
-    settled = reduce(DataFrame.unionByName, passes).where("low = high")
     value = "if(position <= size - 1, low, low + (next_value - low) * (position - floor(position)))"
     results = [F.expr(f"max({value}) FILTER (WHERE measure = '{name}') AS {name}") for name in wanted]
-    return checkpoint(settled.groupBy(*keys).agg(*results))
+    return bins.groupBy(*keys).agg(*results)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], value_bin: Column) -> DataFrame:
@@ -72,11 +96,3 @@ def _bin_at_position(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
         (F.col("position") - skipped).alias("position"),
         F.coalesce(F.lead("low").over(ascending), "next_value").alias("next_value"),
     ).where("position >= 0 AND position < size")
-
-
-def overall_quantile(rows: DataFrame, column: str, quantile: float, max_rows: int) -> float | None:
-    """The exact quantile of one column of a stored or checkpointed table, of any size."""
-    if rows.count() > max_rows:
-        return large_group_quantiles(rows, [], {column: column}, quantile, max_rows).first()[0]
-    ordered = rows.agg(F.sort_array(F.collect_list(column)).alias("ordered"))
-    return ordered.select(sorted_quantile("ordered", quantile)).first()[0]

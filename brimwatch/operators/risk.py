@@ -46,8 +46,9 @@ def forecast_days(state: DataFrame, forecast: DataFrame, how: str = "inner") ->
         "forecast_date",
         floor_at_zero(F.col("forecast_used_tb")).alias("forecast_used_tb"),
     )
+    # Forecasts compress so well that Spark would take one of millions of rows to be fit for a broadcast.
     return (
-        state.join(future, F.expr("forecast_cluster = cluster_name AND forecast_date > as_of"), how)
+        state.join(future.hint("merge"), F.expr("forecast_cluster = cluster_name AND forecast_date > as_of"), how)
         .withColumns({"days_ahead": F.expr("bigint(datediff(forecast_date, as_of))"), **forecast_headroom()})
         .drop("forecast_cluster")
     )

@@ -27,6 +27,14 @@ def cluster_monthly(cluster_days: DataFrame) -> DataFrame:
     return months.agg(F.max("vm_count").alias("vm_count"), *_rolled_up(cluster_days))
 
 
+def cluster_hourly(placed_hours: DataFrame) -> DataFrame:
+    """One row per cluster and hour of day. `quiet_rank` is 1 for the hour with the least disk load."""
+    vm_count = F.count("*").alias("vm_count")
+    hours = placed_hours.groupBy("cluster_name", "hour").agg(vm_count, *_rolled_up(placed_hours))
+    quietest_first = Window.partitionBy("cluster_name").orderBy(F.asc_nulls_last("avg_disk_total_kbps"), "hour")
+    return hours.withColumn("quiet_rank", F.row_number().over(quietest_first))
+
+
 def workload_trend(cluster_days: DataFrame) -> DataFrame:
     """Daily disk throughput and spikes beside the cluster's spikes over all dates."""
     all_dates = F.sum(SPIKE_COUNT).over(Window.partitionBy("cluster_name")).alias("cluster_spike_count")

@@ -1,54 +1,76 @@
-"""Keeping one very frequent key from ending up in one task."""
+"""Keeping one very frequent key from ending up in one task.
+
+Nothing here relies on adaptive execution, which is off in stateful streams, or on Spark's size estimates,
+which for compressed files can be far too low. Keys must not be null.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brimwatch.functions.columns import or_zero
+from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_LISTED_KEYS = 1_000
-MAX_BROADCAST_ROWS = 500_000
 SALTS = 1_024
 
+# What a field costs in a broadcast hash table, text aside, with its share of the row's overhead.
+_FIELD_BYTES = 24
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table of texts, numbers and times may go to every executor. Its rows are measured."""
+    texts = (or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(lookup.columns)))
+    return lookup.agg(or_zero(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
-def split_heavy(
-    rows: DataFrame, key: str, max_rows: int, among: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+
+def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that occur at most `max_rows` times, and the other rows, if there are any.
 
-    This runs one pre-aggregated count over the key column, which must not be null. With `among`, both
-    parts keep only the keys in that table; joining it beforehand would gather the heavy keys.
+    This runs one pre-aggregated count over the key column. A short list of heavy keys then becomes a
+    filter that reaches the scan; a long one is joined.
     """
     heavy_keys = rows.groupBy(key).count().where(f"count > {max_rows}").select(key)
-    light, heavy = _set_apart(rows, key, heavy_keys)
-    if among is None:
-        return light, heavy
-    if heavy is not None:
-        _, heavy = _set_apart(heavy, key, heavy_keys.join(among, key, "left_semi"))
-    return light.join(among, key, "left_semi"), heavy
-
-
-def _set_apart(rows: DataFrame, key: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """A short list of chosen keys becomes a filter that reaches the scan; a long one is joined."""
-    listed = [row[key] for row in chosen.orderBy(key).take(MAX_LISTED_KEYS + 1)]
+    listed = [row[key] for row in heavy_keys.orderBy(key).take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_KEYS:
-        is_chosen = F.col(key).isin(listed)
-        return rows.where(~is_chosen), rows.where(is_chosen)
-    chosen = checkpoint(chosen)
-    return spread_join(rows, chosen, [key], "left_anti"), spread_join(rows, chosen, [key], "left_semi")
+        is_heavy = F.col(key).isin(listed)
+        return rows.where(~is_heavy), rows.where(is_heavy)
+    heavy_keys = checkpoint(heavy_keys)
+    return spread_join(rows, heavy_keys, [key], "left_anti"), spread_join(rows, heavy_keys, [key], "left_semi")
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a stored or checkpointed `lookup` of heavy keys without gathering any key.
 
-    The lookup is counted and broadcast if it is small. Otherwise it is repeated once per salt, and
-    rows take the salt of the partition they come from, which spreads even exact copies.
+    A lookup that is too large to broadcast is repeated once per salt. Rows take the salt of the partition
+    they come from, which spreads even exact copies.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Join raw `rows`, in which the first of `keys` may be very skewed, to a `lookup` of any size.
+
+    A small lookup is broadcast and no row moves. Otherwise the rows of ordinary keys are shuffled, and
+    those of heavy keys meet their few lookup rows through `spread_join`.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    light, heavy = split_heavy(rows, keys[0], policy.max_group_rows)
+    joined = light.join(lookup.hint("merge"), list(keys), how)
+    if heavy is None:
+        return joined
+    needed = checkpoint(lookup.join(heavy.select(keys[0]).distinct(), keys[0], "left_semi"))
+    return joined.unionByName(spread_join(heavy, needed, keys, how))

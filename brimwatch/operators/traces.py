@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from brimwatch.functions import traces
 from brimwatch.functions.columns import first_match, pinned
 from brimwatch.functions.text import strip, unquote
+from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import Policy
+from brimwatch.session import checkpoint
 from brimwatch.tables import VM_METRICS_CLEANED
 from brimwatch.vocabulary import MEASURES, TRACE_SUFFIX, TRACE_WIDTH, UNKNOWN
 
@@ -28,17 +30,17 @@ def trace_catalog(files: DataFrame) -> DataFrame:
 
 def describe_files(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """The catalog with each file's line count and the number of files that claim its VM id."""
-    claims = catalog.groupBy("vm_id").agg(F.count("*").alias("files_with_vm_id"))
+    collisions = catalog.groupBy("vm_id").agg(F.count("*").alias("claims")).where("claims > 1")
     lengths = lines.groupBy("source_file").count()
     return (
-        catalog.join(lengths, "source_file", "left")
-        .join(claims, "vm_id")
+        lookup_join(catalog, checkpoint(collisions), ["vm_id"], "left")
+        .join(lengths, "source_file", "left")
         .selectExpr(
             "source_file",
             "trace_type",
             "source_month_folder",
             "vm_id",
-            "files_with_vm_id",
+            "coalesce(claims, 1) AS files_with_vm_id",
             "coalesce(count, 0) AS line_count",
         )
     )
@@ -58,7 +60,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("trimmed", strip("line_text"))
         .withColumn("text", unquote(F.col("trimmed")))
         .withColumns({
-            "field_count": F.expr("if(text = '', 0L, size(split(text, ';')))"),
+            "field_count": F.expr("if(text = '', 0L, 1 + octet_length(text) - octet_length(replace(text, ';', '')))"),
             "first_field": strip(F.substring_index("text", ";", 1)),
         })
         .withColumn("timestamp_raw", traces.epoch_number(F.col("first_field")))
@@ -115,9 +117,9 @@ def to_samples(classified: DataFrame) -> DataFrame:
 
 
 def first_samples(classified: DataFrame, count: int) -> DataFrame:
-    """The first `count` samples in file and line order, numbered by `position`. Only these are parsed."""
+    """The first `count` samples in file and line order, numbered by `position`."""
     order = ("source_file", "line_no")
-    leading = to_samples(classified.where("status = 'accepted'").orderBy(*order).limit(count))
+    leading = to_samples(classified).orderBy(*order).limit(count)
     return leading.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), "*")
 
 

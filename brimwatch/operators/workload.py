@@ -1,20 +1,22 @@
 """Workload features of samples, and their daily summary per VM.
 
-Exact percentiles need all of a VM's samples in one place. That is the cheapest way for ordinary VMs,
-which are handled in a single shuffle. VMs with more than `Policy.max_group_rows` samples, such as an id
-that all clones of a template share, are split off and never gathered.
+Exact percentiles need all of a VM's values, but not its rows: samples are reduced to sums and arrays of
+bare numbers before any shuffle. A VM with more samples than one task should sort, such as an id that all
+clones of a template share, is split off and never gathered. Both ways give the same results.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import sorted_quantile
-from brimwatch.operators.quantiles import large_group_quantiles
+from brimwatch.operators.quantiles import group_quantile, large_group_quantiles
 from brimwatch.operators.running import accumulate
-from brimwatch.operators.skew import split_heavy, spread_join
+from brimwatch.operators.skew import lookup_join, split_heavy, spread_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.session import checkpoint, concurrently
 from brimwatch.vocabulary import MEASURES, SPIKE_COUNT, WORKLOAD_METRICS
 
 VM_DAY = ("vm_id", "trace_type", "date")
@@ -32,15 +34,12 @@ _FEATURES = {
     "disk_read_ratio": "try_divide(disk_read_kbps, disk_read_kbps + disk_write_kbps)",
 }
 _IS_SPIKE = "(disk_total_kbps > threshold_kbps) IS TRUE"
-_THRESHOLD = {"threshold_kbps": "disk_total_kbps"}
 
 _AVERAGED = (*MEASURES, "memory_utilization_pct", "disk_total_kbps", "network_total_kbps")
 _DAILY_AGGREGATES = {
     **{f"avg_{name}": f"avg({name})" for name in _AVERAGED},
-    "sample_count": "count(*)",
     "max_disk_total_kbps": "max(disk_total_kbps)",
     "last_received_at": "max(received_at)",
-    SPIKE_COUNT: "count_if(is_high_disk_spike)",
 }
 _DAILY_PEAKS = {f"p95_{name}": name for name in ("memory_utilization_pct", "disk_total_kbps")}
 _PEAK_QUANTILE = 0.95
@@ -52,119 +51,132 @@ def sample_features(samples: DataFrame) -> DataFrame:
     return usable.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
 
 
-def _features_by_vm_size(
-    samples: DataFrame, policy: Policy, vms: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    light, heavy = split_heavy(samples, "vm_id", policy.max_group_rows, among=vms)
-    return sample_features(light), None if heavy is None else sample_features(heavy)
-
-
-def _flag_light(features: DataFrame, policy: Policy) -> DataFrame:
-    threshold = F.percentile("disk_total_kbps", policy.spike_quantile).over(Window.partitionBy("vm_id"))
-    return features.withColumn("threshold_kbps", threshold).withColumn("is_high_disk_spike", F.expr(_IS_SPIKE))
+def spike_thresholds(samples: DataFrame, policy: Policy = DEFAULT_POLICY, per: Sequence[str] = ()) -> DataFrame:
+    """Each VM's spike quantile of disk load, `threshold_kbps`: over its whole history or `per` period."""
+    found = group_quantile(
+        sample_features(samples), ["vm_id", *per], "disk_total_kbps", policy.spike_quantile, policy.max_group_values
+    )
+    return found.withColumnRenamed("disk_total_kbps", "threshold_kbps")
 
 
-def _flag_heavy(features: DataFrame, policy: Policy) -> DataFrame:
-    keys = ["vm_id"]
-    limits = large_group_quantiles(features, keys, _THRESHOLD, policy.spike_quantile, policy.max_group_rows)
-    return spread_join(features, limits, keys, "left").withColumn("is_high_disk_spike", F.expr(_IS_SPIKE))
+def flag_spikes(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """`sample_features` with `is_high_disk_spike`: disk load strictly above the VM's own threshold."""
+    return _flagged(samples, checkpoint(spike_thresholds(samples, policy)), policy)
 
 
-def flag_spikes(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """`sample_features` with `is_high_disk_spike`: disk load strictly above the VM's own quantile."""
-    light, heavy = _features_by_vm_size(samples, policy)
-    flagged = _flag_light(light, policy)
-    return flagged if heavy is None else flagged.unionByName(_flag_heavy(heavy, policy))
+def _flagged(samples: DataFrame, thresholds: DataFrame, policy: Policy) -> DataFrame:
+    compared = lookup_join(sample_features(samples), thresholds, ["vm_id"], "left", policy)
+    return compared.withColumn("is_high_disk_spike", F.expr(_IS_SPIKE))
 
 
-def _by_day(features: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    return features.groupBy(*VM_DAY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+def above_last_month(samples: DataFrame, monthly_thresholds: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The samples whose disk load is strictly above their VM's threshold of the month before."""
+    in_force = monthly_thresholds.withColumn("month", F.add_months("month", 1))
+    return lookup_join(sample_features(samples), in_force, ["vm_id", "month"], policy=policy).where(_IS_SPIKE)
 
 
 def vm_daily_metrics(
-    samples: DataFrame,
-    metrics: Sequence[str] = WORKLOAD_METRICS,
-    policy: Policy = DEFAULT_POLICY,
-    vms: DataFrame | None = None,
+    samples: DataFrame, metrics: Sequence[str] = WORKLOAD_METRICS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per VM, trace type and date, with the named `metrics`; for just the `vms`, if given.
+    """One row per VM, trace type and date, with the named `metrics`.
 
     Besides `WORKLOAD_METRICS` there are `avg_` of any measure, `sample_count`, `max_disk_total_kbps` and
     `last_received_at`. Without percentiles and spikes this is one plain aggregation, fit for a stream.
     """
-    peaks = {name: _DAILY_PEAKS[name] for name in metrics if name in _DAILY_PEAKS}
-    aggregates = {name: _DAILY_AGGREGATES[name] for name in ("sample_count", *metrics) if name not in peaks}
-    if not peaks and SPIKE_COUNT not in metrics:
-        days = _by_day(sample_features(samples), aggregates).select(*VM_DAY, *metrics)
-        return days if vms is None else days.join(vms, "vm_id", "left_semi")
-
-    light, heavy = _features_by_vm_size(samples, policy, vms)
-    days = _by_day(
-        _flag_light(light, policy) if SPIKE_COUNT in metrics else light,
-        {**aggregates, **{name: f"sort_array(collect_list({source}))" for name, source in peaks.items()}},
-    ).withColumns({name: sorted_quantile(name, _PEAK_QUANTILE) for name in peaks})
-    if heavy is not None:
-        heavy_days = _by_day(_flag_heavy(heavy, policy) if SPIKE_COUNT in metrics else heavy, aggregates)
-        if peaks:
-            heavy_peaks = large_group_quantiles(heavy, VM_DAY, peaks, _PEAK_QUANTILE, policy.max_group_rows)
-            heavy_days = heavy_days.join(heavy_peaks, list(VM_DAY), "left")
-        days = days.unionByName(heavy_days)
+    if not _peaks_among(metrics) and SPIKE_COUNT not in metrics:
+        return _by_day(sample_features(samples), metrics).select(*VM_DAY, *metrics)
+    light, heavy = split_heavy(samples, "vm_id", policy.max_group_values)
+    days = _days_by_sorting(sample_features(light), metrics, policy)
+    return days if heavy is None else days.unionByName(_days_by_counting(sample_features(heavy), metrics, policy))
+
+
+def _peaks_among(metrics: Sequence[str]) -> dict[str, str]:
+    return {name: source for name, source in _DAILY_PEAKS.items() if name in metrics}
+
+
+def _by_day(features: DataFrame, metrics: Sequence[str], *further: Column) -> DataFrame:
+    plain = [F.expr(f"{sql} AS {name}") for name, sql in _DAILY_AGGREGATES.items() if name in metrics]
+    return features.groupBy(*VM_DAY).agg(F.count("*").alias("sample_count"), *plain, *further)
+
+
+def _days_by_sorting(features: DataFrame, metrics: Sequence[str], policy: Policy) -> DataFrame:
+    """The days of ordinary VMs, in one scan. A VM's threshold comes from the arrays of its days."""
+    arrays = [F.sort_array(F.collect_list(source)).alias(source) for source in _DAILY_PEAKS.values()]
+    peaks = {name: sorted_quantile(source, _PEAK_QUANTILE) for name, source in _DAILY_PEAKS.items()}
+    days = _by_day(features, metrics, *arrays).withColumns(peaks)
+    if SPIKE_COUNT in metrics:
+        day = F.struct("trace_type", "date", "disk_total_kbps", *(name for name in metrics if name != SPIKE_COUNT))
+        days = (
+            days.groupBy("vm_id")
+            .agg(F.collect_list(day).alias("days"))
+            .withColumn("history", F.sort_array(F.flatten("days.disk_total_kbps")))
+            .withColumn("threshold_kbps", sorted_quantile("history", policy.spike_quantile))
+            .select("vm_id", "threshold_kbps", F.inline_outer("days"))
+            .withColumn(SPIKE_COUNT, F.expr("bigint(size(filter(disk_total_kbps, total -> total > threshold_kbps)))"))
+        )
     return days.select(*VM_DAY, *metrics)
 
 
+def _days_by_counting(features: DataFrame, metrics: Sequence[str], policy: Policy) -> DataFrame:
+    """The days of heavy VMs. Their thresholds and their daily peaks are searched for side by side."""
+    search = partial(large_group_quantiles, features, max_values=policy.max_group_values)
+
+    def means_and_spikes() -> DataFrame:
+        if SPIKE_COUNT not in metrics:
+            return _by_day(features, metrics)
+        thresholds = search(["vm_id"], {"threshold_kbps": "disk_total_kbps"}, policy.spike_quantile)
+        spikes = F.expr(f"count_if({_IS_SPIKE}) AS {SPIKE_COUNT}")
+        return _by_day(spread_join(features, thresholds, ["vm_id"], "left"), metrics, spikes)
+
+    if not _peaks_among(metrics):
+        return means_and_spikes().select(*VM_DAY, *metrics)
+    daily_peaks = partial(search, VM_DAY, _peaks_among(metrics), _PEAK_QUANTILE)
+    days, peaks = concurrently(features.sparkSession, [means_and_spikes, daily_peaks])
+    return days.join(peaks, list(VM_DAY), "left").select(*VM_DAY, *metrics)
+
+
 def spike_episodes(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per unbroken run of a VM's spikes in time order. A redelivered sample counts once.
 
     Two spikes belong to the same run if the same number of calm samples came before each.
     """
     order = ("sample_time", "sample_id")
-    is_calm = F.expr("int(NOT is_high_disk_spike)")
+    thresholds = checkpoint(spike_thresholds(samples, policy))
+
+    def marked(part: DataFrame) -> DataFrame:
+        return _flagged(part, thresholds, policy).selectExpr(
+            "vm_id", *order, "disk_total_kbps", "is_high_disk_spike", "int(NOT is_high_disk_spike) AS calm"
+        )
+
+    light, heavy = split_heavy(samples, "vm_id", policy.max_group_rows)
     so_far = Window.partitionBy("vm_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    light, heavy = _features_by_vm_size(samples, policy)
-    episodes = _episodes(_flag_light(light, policy).withColumn("calm_so_far", F.sum(is_calm).over(so_far)))
+    episodes = _episodes(marked(light).withColumn("calm", F.sum("calm").over(so_far)))
     if heavy is None:
         return episodes
-    flagged = _flag_heavy(heavy, policy).select("vm_id", *order, "disk_total_kbps", "is_high_disk_spike")
-    once = flagged.distinct().withColumn("calm_so_far", is_calm)
-    return episodes.unionByName(_episodes(accumulate(once, ["vm_id"], order, {"calm_so_far": F.sum})))
+    return episodes.unionByName(_episodes(accumulate(marked(heavy).distinct(), ["vm_id"], order, {"calm": F.sum})))
 
 
 def _episodes(counted: DataFrame) -> DataFrame:
-    spikes = counted.where("is_high_disk_spike")
-    once = spikes.select("vm_id", "calm_so_far", "sample_time", "sample_id", "disk_total_kbps").distinct()
-    return once.groupBy("vm_id", "calm_so_far").agg(
+    spikes = counted.where("is_high_disk_spike").distinct()
+    runs = spikes.groupBy("vm_id", "calm").agg(
         F.expr("min((sample_time, sample_id)).sample_id AS first_sample_id"),
         F.min("sample_time").alias("start_time"),
         F.max("sample_time").alias("end_time"),
         F.count("*").alias("spike_count"),
         F.max("disk_total_kbps").alias("peak_disk_total_kbps"),
-    ).drop("calm_so_far")
-
-
-def monthly_spike_thresholds(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The exact spike quantile of disk load, `threshold_kbps`, per VM and calendar month that has one."""
-    keys = ["vm_id", "month"]
-    light, heavy = _features_by_vm_size(samples, policy)
-    thresholds = (
-        light.where("disk_total_kbps IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(disk_total_kbps)) AS totals"))
-        .select(*keys, sorted_quantile("totals", policy.spike_quantile).alias("threshold_kbps"))
     )
-    if heavy is None:
-        return thresholds
-    return thresholds.unionByName(
-        large_group_quantiles(heavy, keys, _THRESHOLD, policy.spike_quantile, policy.max_group_rows)
-    )
-
-
-def above_last_month(samples: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The samples whose disk load is strictly above their VM's threshold of the month before."""
-    in_force = thresholds.withColumn("month", F.add_months("month", 1))
-    return sample_features(samples).join(in_force, ["vm_id", "month"]).where(_IS_SPIKE)
+    return runs.drop("calm")
 
 
 def daily_write_rates(samples: DataFrame) -> DataFrame:
     """Each VM's mean `write_kbps` on the dates that have one, whatever the trace type."""
     rates = sample_features(samples).where("disk_write_kbps IS NOT NULL")
     return rates.groupBy("vm_id", "date").agg(F.avg("disk_write_kbps").alias("write_kbps"))
+
+
+def vm_hourly_load(flagged: DataFrame) -> DataFrame:
+    """The mean disk rates and the spikes of `flag_spikes` per VM, trace type and hour of day."""
+    return flagged.groupBy("vm_id", "trace_type", "hour").agg(
+        *(F.avg(f"disk_{kind}_kbps").alias(f"avg_disk_{kind}_kbps") for kind in ("read", "write", "total")),
+        F.count_if("is_high_disk_spike").alias(SPIKE_COUNT),
+    )

@@ -1,11 +1,9 @@
 """Jobs that place VMs on clusters and roll their workload up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brimwatch import tables
-from brimwatch.operators import balancing, placement, rollups, workload
-from brimwatch.operators.checks import repeated, side_by_side
+from brimwatch.operators import balancing, placement, rollups, summaries, workload
 from brimwatch.plans import stages
 from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.run import Run
@@ -56,35 +54,11 @@ def cluster_monthly_metrics(spark: SparkSession, data_dir: str, policy: Policy =
 def cluster_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the cluster rollup in one row: sizes, ranges, unplaced VM-days and its strict verdict."""
     inputs = Inputs(spark, data_dir)
-    vm_days = placement.with_placement(workload.vm_daily_metrics(inputs.samples, []), inputs.placements)
-    # Unplaced VM-days travel along as a cluster without a name.
-    clusters = vm_days.groupBy("cluster_name", "date").count().groupBy("cluster_name").agg(
-        F.expr("sum(count) AS vm_days"),
-        F.expr("count(*) AS days"),
-        F.expr("size(collect_set(trunc(date, 'month'))) AS months"),
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-        F.expr("min(count) AS least_vms"),
-        F.expr("max(count) AS most_vms"),
-    )
-    named = "FILTER (WHERE cluster_name IS NOT NULL)"
-    of_clusters = clusters.selectExpr(
-        "coalesce(sum(vm_days), 0) AS vm_day_rows",
-        "coalesce(sum(vm_days) FILTER (WHERE cluster_name IS NULL), 0) AS unplaced_vm_day_rows",
-        f"coalesce(sum(days) {named}, 0) AS daily_rows",
-        f"coalesce(sum(months) {named}, 0) AS monthly_rows",
-        "count(cluster_name) AS cluster_count",
-        f"min(first_date) {named} AS first_date",
-        f"max(last_date) {named} AS last_date",
-        f"min(least_vms) {named} AS min_vm_count",
-        f"max(most_vms) {named} AS max_vm_count",
-    )
-    of_register = inputs.placements.select(
-        F.count("*").alias("placement_rows"), repeated("vm_id").alias("duplicate_placement_rows")
-    )
-    return side_by_side(of_clusters, of_register).selectExpr(
-        *of_clusters.columns[:2],
-        *of_register.columns,
-        *of_clusters.columns[2:],
-        "unplaced_vm_day_rows = 0 AND duplicate_placement_rows = 0 AS passed",
-    )
+    return summaries.rollup_summary(workload.vm_daily_metrics(inputs.samples, []), inputs.placements)
+
+
+def hourly_load_profile(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Show each cluster's disk load and spikes by hour of day, to find a quiet time for moving data."""
+    inputs = Inputs(spark, data_dir)
+    vm_hours = workload.vm_hourly_load(workload.flag_spikes(inputs.samples, policy))
+    return rollups.cluster_hourly(placement.placed(vm_hours, inputs.placements))

@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the placement and cluster rollup jobs return."""
 
 from brimwatch.plans.inputs_sql import SOUND_PLACEMENTS
-from brimwatch.plans.workload_sql import USABLE_SAMPLES, VM_DAYS
+from brimwatch.plans.workload_sql import FLAGGED_SAMPLES, USABLE_SAMPLES, VM_DAYS
 
 _ROLLED_UP = "avg(COLUMNS('^(avg|p95)_')), CAST(sum(high_disk_spike_count) AS BIGINT) AS high_disk_spike_count"
 
@@ -67,3 +67,14 @@ SELECT total AS vm_day_rows, total - placed AS unplaced_vm_day_rows, entries AS
        repeats AS duplicate_placement_rows, clusters.* EXCLUDE (placed), total = placed AND repeats = 0 AS passed
 FROM register POSITIONAL JOIN vm_days POSITIONAL JOIN clusters
 """
+
+CLUSTER_HOURS = f"""
+WITH vm_hours AS (
+    SELECT cluster_name, vm_id, CAST(hour(sample_time) AS INTEGER) AS hour, avg(disk_read_kbps) AS avg_disk_read_kbps,
+           avg(disk_write_kbps) AS avg_disk_write_kbps, avg(disk_total_kbps) AS avg_disk_total_kbps,
+           count(*) FILTER (is_high_disk_spike) AS high_disk_spike_count
+    FROM ({FLAGGED_SAMPLES}) JOIN ({SOUND_PLACEMENTS}) USING (vm_id, trace_type) GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY cluster_name ORDER BY avg_disk_total_kbps NULLS LAST, hour) AS INTEGER)
+              AS quiet_rank
+FROM (SELECT cluster_name, hour, count(*) AS vm_count, {_ROLLED_UP} FROM vm_hours GROUP BY ALL)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brimwatch.operators import forecasting, readings, workload
+from brimwatch.operators import forecasting, summaries, workload
 from brimwatch.operators.forecasting import ERRORS, PARAMETERS, SCORECARD
 from brimwatch.plans import stages
 from brimwatch.plans.inputs import Inputs
@@ -13,7 +13,7 @@ from brimwatch.session import checkpoint
 
 def history_coverage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Show how short, gappy or stale each cluster's history is, since the models ignore gaps."""
-    return readings.history_coverage(Inputs(spark, data_dir).history, policy)
+    return summaries.coverage(Inputs(spark, data_dir).history, "cluster_name", policy)
 
 
 def fit_exp_smoothing(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from brimwatch.plans.inputs_sql import HISTORY
 
-HISTORY_COVERAGE = f"""
-SELECT cluster_name, min(date) AS first_date, max(date) AS last_date, count(*) AS observed_days,
-       max(date) - min(date) + 1 - count(*) AS missing_days, coalesce(max(gap), 0) AS longest_gap_days,
-       max(max(date)) OVER () - max(date) AS days_stale, count(*) < 30 AS limited_history
-FROM (SELECT *, date - lag(date) OVER (PARTITION BY cluster_name ORDER BY date) - 1 AS gap FROM ({HISTORY}))
-GROUP BY cluster_name
-"""
+
+def coverage(days: str, key: str) -> str:
+    """SQL for the length, gaps and staleness of each key's dates in `days`."""
+    return f"""
+    SELECT {key}, min(date) AS first_date, max(date) AS last_date, count(*) AS observed_days,
+           max(date) - min(date) + 1 - count(*) AS missing_days, coalesce(max(gap), 0) AS longest_gap_days,
+           max(max(date)) OVER () - max(date) AS days_stale, count(*) < 30 AS limited_history
+    FROM (SELECT *, date - lag(date) OVER (PARTITION BY {key} ORDER BY date) - 1 AS gap FROM ({days}))
+    GROUP BY {key}
+    """
+
+
+HISTORY_COVERAGE = coverage(HISTORY, "cluster_name")
 
 BASELINE_ERRORS = f"""
 WITH split AS (SELECT *, used_capacity_tb AS actual, greatest(1, day_count * 4 // 5) AS train_count FROM ({HISTORY})),

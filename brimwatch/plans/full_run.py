@@ -1,6 +1,8 @@
 """The whole way from a delivery of traces to risk levels and dashboard exports, with restarts."""
 
 import hashlib
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import cached_property
@@ -23,6 +25,8 @@ from brimwatch.sources import files
 from brimwatch.sources.deliveries import Delivery, folder_delivery, table_delivery
 from brimwatch.vocabulary import CLUSTER_ATTRIBUTES
 
+log = logging.getLogger(__name__)
+
 RESULT_TABLES = (
     tables.RAW_DATA_PROFILE,
     tables.VM_METRICS_CLEANED,
@@ -31,7 +35,7 @@ RESULT_TABLES = (
 )
 
 # Settings that leave the stored rows as they are, and so may change between a stop and the restart.
-_HARMLESS_SETTINGS = ("strict", "advisory_checks", "max_group_rows")
+_HARMLESS_SETTINGS = ("strict", "advisory_checks", "max_group_rows", "max_group_values")
 
 
 class Stage(NamedTuple):
@@ -82,10 +86,14 @@ class FullRun(Run):
             # Markers of older attempts stop counting before the first table is touched.
             attempt = f"{self._progress}/{len(attempts):06d}_{self._fingerprint()}"
             files.write_text(self.spark, f"{attempt}/started")
-            for position, stage in enumerate(planned):
-                if position >= len(reused):
-                    stage.build()
+            for stage in reused:
+                files.write_text(self.spark, f"{attempt}/{stage.name}")
+                log.info("%s: reused", stage.name)
+            for stage in planned[len(reused) :]:
+                started = time.monotonic()
+                stage.build()
                 files.write_text(self.spark, f"{attempt}/{stage.name}")
+                log.info("%s: finished in %.1f s", stage.name, time.monotonic() - started)
         return reused
 
     def stages(self) -> list[Stage]:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from brimwatch.errors import QualityError
 from brimwatch.operators import readings, traces, workload
+from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import checkpoint, fresh_folder
+from brimwatch.session import checkpoint
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, table_delivery
 from brimwatch.tables import VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
@@ -86,9 +87,9 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     log.log(logging.WARNING if too_high else logging.INFO, outcome)
     if too_high and policy.strict:
         raise QualityError("ingest", [outcome])
+    samples = traces.to_samples(traces.classify_lines(new.catalogued_lines()))
     with store.batch() as batch:
-        batch.write(VM_METRICS_CLEANED, traces.to_samples(traces.classify_lines(new.catalogued_lines())))
-        batch.write(FILE_LEDGER, statistics)
+        batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: statistics})
     return totals.failed_parse_rate
 
 
@@ -100,7 +101,7 @@ def ingest_new_files(
     batches: int = 3,
 ) -> DataFrame:
     """Ingest the traces that arrived since the last run, oldest first, and return the ledger."""
-    store, delivery = BatchStore(spark, output_dir or fresh_folder(spark)), table_delivery(spark, data_dir)
+    store, delivery = BatchStore(spark, output_dir), table_delivery(spark, data_dir)
     for _, in_span in arrival_spans(delivery.catalog, "delivered_at", batches):
         load_new_files(store, delivery.limited_to(delivery.files.where(in_span)), policy)
     stored = store.read(VM_METRICS_CLEANED).groupBy("source_file").agg(
@@ -117,7 +118,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
 
     A new store starts with the samples that are loaded already.
     """
-    store, delivery = BatchStore(spark, output_dir or fresh_folder(spark)), table_delivery(spark, data_dir)
+    store, delivery = BatchStore(spark, output_dir), table_delivery(spark, data_dir)
 
     def append(samples: DataFrame, files: DataFrame) -> None:
         with store.batch() as batch:
@@ -153,7 +154,7 @@ def merge_capacity_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the daily reports, late and restated ones included, into one row per cluster and day."""
-    store, reports = BatchStore(spark, output_dir or fresh_folder(spark)), Inputs(spark, data_dir).readings
+    store, reports = BatchStore(spark, output_dir), Inputs(spark, data_dir).readings
     for batch_id, in_span in arrival_spans(reports, "reported_at", batches, store.last_batch()):
         with store.batch(batch_id) as batch:
             merge_reports(batch, reports.where(in_span))
@@ -165,9 +166,9 @@ def refresh_vm_days(batch: Batch, samples: DataFrame, policy: Policy = DEFAULT_P
 
     All days of such a VM are rebuilt, because one sample can move its spike threshold.
     """
-    touched = batch.write(SAMPLE_HISTORY, samples).select("vm_id").distinct()
-    metrics = (*WORKLOAD_METRICS, "last_received_at")
-    batch.write(CURRENT_VM_DAYS, workload.vm_daily_metrics(batch.read(SAMPLE_HISTORY), metrics, policy, touched))
+    touched = checkpoint(batch.write(SAMPLE_HISTORY, samples).select("vm_id").distinct())
+    history = lookup_join(batch.read(SAMPLE_HISTORY), touched, ["vm_id"], "left_semi", policy)
+    batch.write(CURRENT_VM_DAYS, workload.vm_daily_metrics(history, (*WORKLOAD_METRICS, "last_received_at"), policy))
 
 
 def upsert_vm_daily_metrics(
@@ -178,7 +179,7 @@ def upsert_vm_daily_metrics(
     batches: int = 3,
 ) -> DataFrame:
     """Keep the daily VM metrics current as new and late samples arrive, without rebuilding untouched VMs."""
-    store, samples = BatchStore(spark, output_dir or fresh_folder(spark)), Inputs(spark, data_dir).samples
+    store, samples = BatchStore(spark, output_dir), Inputs(spark, data_dir).samples
     for batch_id, in_span in arrival_spans(samples, "received_at", batches, store.last_batch()):
         with store.batch(batch_id) as batch:
             refresh_vm_days(batch, samples.where(in_span), policy)

@@ -10,6 +10,7 @@ from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 from brimwatch.sources.deliveries import table_delivery
+from brimwatch.sources.folders import OutputFolder
 
 
 def trace_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def ingest_traces(
 def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every raw line its parse status, and quarantine the failed lines for repair."""
     classified = traces.classify_lines(table_delivery(spark, data_dir).catalogued_lines())
-    Run(spark, output_dir).output.write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
+    OutputFolder(spark, output_dir).write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
     coerced = traces.coerced_cells().alias("coerced_cells")
     return classified.select("source_file", "line_no", "status", "field_count", coerced)
 
@@ -68,7 +69,7 @@ def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | N
     """Count each trace's accepted, blank and failed lines, by kind of failure."""
     delivery, table = table_delivery(spark, data_dir), tables.INGESTION_ERROR_SUMMARY
     summary = checkpoint(traces.file_statistics(delivery.catalog, delivery.lines()).select(*table.columns))
-    Run(spark, output_dir).output.write(table, summary)
+    OutputFolder(spark, output_dir).write(table, summary)
     return summary
 
 
@@ -83,7 +84,6 @@ def sample_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Publish the first samples in file and line order as a small CSV, for a look by eye."""
-    classified = traces.classify_lines(table_delivery(spark, data_dir).catalogued_lines())
-    preview = checkpoint(traces.first_samples(classified, policy.preview_rows))
-    Run(spark, output_dir).output.write(tables.VM_METRICS_SAMPLE, preview)
+    preview = stages.preview(table_delivery(spark, data_dir), policy.preview_rows)
+    OutputFolder(spark, output_dir).write(tables.VM_METRICS_SAMPLE, preview)
     return preview

@@ -13,9 +13,9 @@ from brimwatch.operators.placement import NAMES_A_CLUSTER
 from brimwatch.operators.traces import trace_catalog
 from brimwatch.operators.workload import HAS_MEMORY_ANOMALY
 from brimwatch.plans.inputs import Inputs
-from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint, concurrently
+from brimwatch.sources.folders import OutputFolder
 from brimwatch.tables import (
     ALLOWED_LABELS,
     CAPACITY_READINGS,
@@ -175,9 +175,7 @@ def quality_gate(
         F.expr("array_join(sort_array(collect_list(failure)), ', ') AS failures"),
         F.expr("NOT bool_or(blocks) AS passed"),
     )
-    output = Run(spark, output_dir).output
-    results = {QUALITY_REPORT: report, RELEASED_TABLES: verdicts.where("passed")}
-    concurrently(spark, [partial(output.write, table, rows) for table, rows in results.items()])
+    OutputFolder(spark, output_dir).write_all({QUALITY_REPORT: report, RELEASED_TABLES: verdicts.where("passed")})
     if policy.strict and (blocking := report.where("blocks").collect()):
         raise QualityError("quality gate", sorted(f"{check.table_name} {check.failure}" for check in blocking))
     return verdicts

@@ -64,7 +64,9 @@ RANGE_VIOLATIONS = _rows_where({
     "vm_samples": {
         "negative_read": "disk_read_kbps < 0",
         "negative_write": "disk_write_kbps < 0",
-        "memory_utilization": "memory_capacity_kb > 0 AND (memory_usage_kb < 0 OR memory_usage_kb > memory_capacity_kb)",
+        "memory_utilization": (
+            "memory_capacity_kb > 0 AND (memory_usage_kb < 0 OR memory_usage_kb > memory_capacity_kb)"
+        ),
     },
     "cluster_specs": {
         "usable_ratio": "usable_ratio < 0 OR usable_ratio >= 1",

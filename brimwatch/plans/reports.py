@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import QualityError
 from brimwatch.operators import reports
-from brimwatch.plans.run import Run
 from brimwatch.session import checkpoint
-from brimwatch.sources.folders import read_input
+from brimwatch.sources.folders import OutputFolder, read_input
 from brimwatch.tables import REPORT_LINES, Table
 
 NORMALIZED_REPORTS = Table(
@@ -21,7 +20,7 @@ NORMALIZED_REPORTS = Table(
 def normalize_report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read reports of differing layouts under one schema, and export them as one verified CSV table."""
     rows = checkpoint(reports.normalize_reports(read_input(spark, data_dir, REPORT_LINES)))
-    output = Run(spark, output_dir).output
+    output = OutputFolder(spark, output_dir)
     output.write(NORMALIZED_REPORTS, rows)
     expected, exported = rows.count(), output.read(NORMALIZED_REPORTS).count()
     if exported != expected:

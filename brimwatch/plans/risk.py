@@ -39,7 +39,8 @@ def forecast_risk_summary(
 def fast_growing_clusters(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Find the clusters in the top quarter by recent growth, and show the threshold."""
     state = risk.current_state(Inputs(spark, data_dir).history, policy)
-    return risk.with_growth_threshold(state.select("cluster_name", "days_used", "from_date", "monthly_growth_tb"), policy)
+    growth = state.select("cluster_name", "days_used", "from_date", "monthly_growth_tb")
+    return risk.with_growth_threshold(growth, policy)
 
 
 def planning_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import QualityError
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.sources.folders import OutputFolder
 from brimwatch.tables import Table
@@ -20,21 +20,33 @@ _CHECK_REPORT = Table(
 )
 
 
+class Outcome(NamedTuple):
+    """The result of one check. A failed check `blocks` unless the policy calls it advisory."""
+
+    table_name: str
+    check_name: str
+    violations: int
+    passed: bool
+    blocks: bool
+
+    def __str__(self) -> str:
+        return f"{self.table_name}.{self.check_name} ({self.violations})"
+
+
+@dataclass(frozen=True)
 class Verdict:
-    """The evaluated checks of one stage: a handful of rows, one per check."""
+    """The outcomes of all checks of one stage."""
 
-    def __init__(self, stage: str, checks: DataFrame, policy: Policy) -> None:
-        self.stage = stage
-        self.blocking: list[str] = []
-        self.report = ",".join(_CHECK_REPORT.columns) + "\n"
-        for check in checks.collect():
-            blocks = not check.passed and check.check_name not in policy.advisory_checks
-            self.report += f"{stage},{check.table_name},{check.check_name},{check.violations},{check.passed},{blocks}\n"
-            failure = f"{check.table_name}.{check.check_name} ({check.violations})"
-            if not check.passed:
-                log.warning("%s: check failed: %s", stage, failure)
-            if blocks:
-                self.blocking.append(failure)
+    stage: str
+    outcomes: list[Outcome]
+
+    @property
+    def blocking(self) -> list[str]:
+        return [str(outcome) for outcome in self.outcomes if outcome.blocks]
+
+    def as_csv(self) -> str:
+        rows = [_CHECK_REPORT.columns, *([self.stage, *outcome] for outcome in self.outcomes)]
+        return "".join(",".join(map(str, row)) + "\n" for row in rows)
 
 
 class Run:
@@ -43,22 +55,33 @@ class Run:
     def __init__(self, spark: SparkSession, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> None:
         self.spark = spark
         self.policy = policy
-        self.output = OutputFolder(spark, output_dir or fresh_folder(spark))
+        self.output = OutputFolder(spark, output_dir)
 
     def publish(self, stage: str, checks: DataFrame, results: Mapping[Table, DataFrame]) -> None:
         """Validate, then store. In strict mode a blocking failure raises, and nothing is written."""
-        verdict = Verdict(stage, checks, self.policy)
+        verdict = self.validate(stage, checks)
         self.enforce(verdict)
         self.store(verdict, results)
 
+    def validate(self, stage: str, checks: DataFrame) -> Verdict:
+        """Evaluate a stage's `checks`, of which each is one row, and log those that fail."""
+        outcomes = []
+        for check in checks.collect():
+            blocks = not check.passed and check.check_name not in self.policy.advisory_checks
+            outcomes.append(Outcome(check.table_name, check.check_name, check.violations, check.passed, blocks))
+            if not check.passed:
+                log.warning("%s: check failed: %s", stage, outcomes[-1])
+        return Verdict(stage, outcomes)
+
     def enforce(self, verdict: Verdict) -> None:
+        """In strict mode, raise one error that names all blocking failures."""
         if self.policy.strict and verdict.blocking:
             raise QualityError(verdict.stage, verdict.blocking)
 
     def store(self, verdict: Verdict, results: Mapping[Table, DataFrame]) -> None:
-        """Write a stage's tables, side by side, and the report of its checks."""
-        concurrently(self.spark, [partial(self.output.write, table, rows) for table, rows in results.items()])
-        files.write_text(self.spark, f"{self._reports}/{verdict.stage}.csv", verdict.report)
+        """Write a stage's tables and the report of its checks."""
+        self.output.write_all(results)
+        files.write_text(self.spark, f"{self._reports}/{verdict.stage}.csv", verdict.as_csv())
 
     def check_report(self) -> DataFrame:
         """The result of every check of every stage that has stored its tables here."""

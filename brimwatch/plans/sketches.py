@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.operators import placement, sketches, workload
 from brimwatch.plans.inputs import Inputs
-from brimwatch.plans.run import Run
+from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.sources.folders import OutputFolder
 from brimwatch.tables import Table
 
 DAILY_VM_SKETCHES = Table("daily_vm_sketches", "trace_type string, date date, sample_count bigint, vm_sketch binary")
@@ -15,14 +16,15 @@ def approx_vm_spike_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.vm_spike_thresholds(workload.sample_features(Inputs(spark, data_dir).samples))
 
 
-def approx_cluster_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cluster_percentiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Estimate monthly disk-load percentiles over all samples of a cluster, not as a mean of its VMs'."""
     inputs = Inputs(spark, data_dir)
-    return sketches.cluster_percentiles(placement.placed(workload.sample_features(inputs.samples), inputs.placements))
+    placed = placement.placed_samples(inputs.samples, inputs.placements, policy)
+    return sketches.cluster_percentiles(workload.sample_features(placed))
 
 
 def approx_active_vms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the reporting VMs per day, week and month from stored daily sketches."""
-    output = Run(spark, output_dir).output
+    output = OutputFolder(spark, output_dir)
     output.write(DAILY_VM_SKETCHES, sketches.daily_vm_sketches(Inputs(spark, data_dir).samples))
     return sketches.active_vms(output.read(DAILY_VM_SKETCHES))

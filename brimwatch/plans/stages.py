@@ -21,20 +21,22 @@ from brimwatch.operators import (
     workload,
 )
 from brimwatch.operators.checks import combine
-from brimwatch.plans.run import Run, Verdict
-from brimwatch.session import checkpoint
+from brimwatch.plans.run import Run
+from brimwatch.session import checkpoint, concurrently
 from brimwatch.sources.deliveries import Delivery
 
+# A preview is nearly always filled from this many leading files.
+PREVIEW_FILES = 64
+
 
 def profile(run: Run, delivery: Delivery) -> DataFrame:
     """Look into the first few traces. The findings are stored even if the delivery fails."""
-    first = delivery.catalog.select("source_file").orderBy("source_file").take(run.policy.profile_files)
-    opened = delivery.named([row.source_file for row in first])
+    opened = delivery.leading(run.policy.profile_files)
     total = delivery.catalog.select(F.count("*")).scalar()
     profiles = checkpoint(
         profiling.profile_files(opened.catalog, opened.lines(), run.policy).withColumn("total_trace_files", total)
     )
-    verdict = Verdict("profile", stage_checks.check_profile(profiles, run.policy), run.policy)
+    verdict = run.validate("profile", stage_checks.check_profile(profiles, run.policy))
     profiles = profiles.withColumn("passed", F.lit(not verdict.blocking))
     counts = traces.file_counts(delivery.catalog)
     run.store(verdict, {tables.RAW_DATA_PROFILE: profiles, tables.RAW_FILE_COUNTS: counts})
@@ -49,13 +51,18 @@ def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> Data
     for writing, which is cheaper than holding the largest table of all while it is validated.
     """
     run.output.require(tables.RAW_DATA_PROFILE)
-    statistics = checkpoint(traces.file_statistics(delivery.catalog, delivery.lines()))
-    verdict = Verdict("ingest", stage_checks.check_ingestion(statistics, run.policy), run.policy)
-    samples = traces.to_samples(traces.classify_lines(delivery.catalogued_lines()))
+    statistics, samples, first_samples = concurrently(
+        run.spark,
+        [
+            lambda: checkpoint(traces.file_statistics(delivery.catalog, delivery.lines())),
+            lambda: traces.to_samples(traces.classify_lines(delivery.catalogued_lines())),
+            lambda: preview(delivery, run.policy.preview_rows),
+        ],
+    )
+    verdict = run.validate("ingest", stage_checks.check_ingestion(statistics, run.policy))
     results = {tables.INGESTION_ERROR_SUMMARY: statistics}
     if not verdict.blocking or (despite_failures and not run.policy.strict):
-        results[tables.VM_METRICS_CLEANED] = samples
-        results[tables.VM_METRICS_SAMPLE] = _preview(delivery, statistics, run.policy.preview_rows)
+        results |= {tables.VM_METRICS_CLEANED: samples, tables.VM_METRICS_SAMPLE: first_samples}
     run.store(verdict, results)
     run.enforce(verdict)
     if tables.VM_METRICS_CLEANED in results:
@@ -63,15 +70,14 @@ def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> Data
     return samples.drop("line_no")
 
 
-def _preview(delivery: Delivery, statistics: DataFrame, size: int) -> DataFrame:
-    """The first `size` samples, read from just the files that the statistics say they are in."""
-    leading = statistics.where("accepted_rows > 0").select("source_file", "accepted_rows").orderBy("source_file")
-    names, covered = [], 0
-    for source_file, accepted_rows in leading.take(size):
-        if covered < size:
-            names.append(source_file)
-            covered += accepted_rows
-    return traces.first_samples(traces.classify_lines(delivery.named(names).catalogued_lines()), size)
+def preview(delivery: Delivery, size: int) -> DataFrame:
+    """The delivery's first `size` samples. All of it is parsed only if the leading files hold too few."""
+
+    def first_of(part: Delivery) -> DataFrame:
+        return checkpoint(traces.first_samples(traces.classify_lines(part.catalogued_lines()), size))
+
+    samples = first_of(delivery.leading(PREVIEW_FILES))
+    return samples if samples.count() == size else first_of(delivery)
 
 
 def summarize_vms(run: Run, samples: DataFrame) -> DataFrame:
@@ -126,18 +132,19 @@ def estimate_usage(run: Run, cluster_days: DataFrame, capacities: DataFrame) ->
 
 def backtest(run: Run, history: DataFrame) -> DataFrame:
     """Hold the model contest alone, without a forecast."""
-    scored = forecasting.backtest(forecasting.capacity_series(history), "cluster_name", run.policy)
+    series = checkpoint(forecasting.capacity_series(history))
+    scored = forecasting.backtest(series, "cluster_name", run.policy)
     contest = checkpoint(scored.select("cluster_name", *forecasting.SCORECARD))
-    run.publish("backtest", stage_checks.check_backtest(history, contest), {tables.MODEL_BACKTEST_RESULTS: contest})
+    run.publish("backtest", stage_checks.check_backtest(series, contest), {tables.MODEL_BACKTEST_RESULTS: contest})
     return contest
 
 
 def forecast(run: Run, history: DataFrame) -> DataFrame:
     """Hold the model contest and project each cluster with its winner."""
-    series = forecasting.capacity_series(history)
+    series = checkpoint(forecasting.capacity_series(history))
     contest = checkpoint(forecasting.backtest_and_refit(series, "cluster_name", run.policy))
     days = forecasting.daily_forecast(contest, run.policy)
-    checks = [stage_checks.check_backtest(history, contest), stage_checks.check_forecast(contest, days, run.policy)]
+    checks = [stage_checks.check_backtest(series, contest), stage_checks.check_forecast(contest, days, run.policy)]
     run.publish("forecast", combine(checks), {tables.MODEL_BACKTEST_RESULTS: contest, tables.FORECAST_RESULTS: days})
     return run.output.read(tables.FORECAST_RESULTS)
 

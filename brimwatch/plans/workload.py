@@ -1,10 +1,8 @@
 """Jobs that describe the workload of single VMs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brimwatch.operators import workload
-from brimwatch.operators.checks import side_by_side
+from brimwatch.operators import summaries, workload
 from brimwatch.plans import stages
 from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.run import Run
@@ -45,28 +43,13 @@ def vm_daily_cpu_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sum up the daily metrics stage in one row, with its anomalies and its strict verdict."""
     samples = Inputs(spark, data_dir).samples
-    of_samples = samples.selectExpr(
-        "count(*) AS input_row_count",
-        "count_if(disk_read_kbps < 0) + count_if(disk_write_kbps < 0) AS negative_disk_count",
-        f"count_if({workload.HAS_MEMORY_ANOMALY}) AS memory_anomaly_count",
-    )
-    vms = workload.vm_daily_metrics(samples, [SPIKE_COUNT], policy).groupBy("vm_id").agg(
-        F.expr("count(*) AS days"),
-        F.expr("count(DISTINCT date) AS dates"),
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-        F.expr(f"sum({SPIKE_COUNT}) AS spikes"),
-    )
-    of_days = vms.selectExpr(
-        "coalesce(sum(days), 0) AS output_row_count",
-        "count(*) AS unique_vm_count",
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
-        "coalesce(sum(days - dates), 0) AS duplicate_vm_date_rows",
-        "coalesce(sum(spikes), 0) AS total_spike_count",
-    )
-    verdict = "negative_disk_count = 0 AND duplicate_vm_date_rows = 0 AND total_spike_count > 0"
-    return side_by_side(of_samples, of_days).withColumn("passed", F.expr(verdict))
+    return summaries.feature_summary(samples, workload.vm_daily_metrics(samples, [SPIKE_COUNT], policy))
+
+
+def vm_reporting_coverage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Show on how many days each VM sent no usable sample, since such days add nothing to the estimate."""
+    days = workload.sample_features(Inputs(spark, data_dir).samples).select("vm_id", "date").distinct()
+    return summaries.coverage(days, "vm_id", policy)
 
 
 def spike_episodes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

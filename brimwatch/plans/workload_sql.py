@@ -1,5 +1,6 @@
 """DuckDB SQL that states what the VM workload jobs return."""
 
+from brimwatch.plans.forecasting_sql import coverage
 from brimwatch.plans.inputs_sql import SAMPLES
 
 USABLE_SAMPLES = f"""
@@ -10,7 +11,7 @@ FROM ({SAMPLES})
 WHERE coalesce(disk_read_kbps, 0) >= 0 AND coalesce(disk_write_kbps, 0) >= 0
 """
 
-_FLAGGED_SAMPLES = f"""
+FLAGGED_SAMPLES = f"""
 SELECT *, coalesce(disk_total_kbps > quantile_cont(disk_total_kbps, 0.95) OVER (PARTITION BY vm_id), false)
               AS is_high_disk_spike
 FROM ({USABLE_SAMPLES})
@@ -22,7 +23,7 @@ SELECT sample_id, vm_id, date, CAST(hour(sample_time) AS INTEGER) AS hour, memor
        CASE WHEN disk_total_kbps > 0 THEN disk_write_kbps / disk_total_kbps END AS disk_write_ratio,
        CASE WHEN disk_total_kbps > 0 THEN disk_read_kbps / disk_total_kbps END AS disk_read_ratio,
        is_high_disk_spike
-FROM ({_FLAGGED_SAMPLES})
+FROM ({FLAGGED_SAMPLES})
 """
 
 VM_DAYS_WITH_ARRIVAL = f"""
@@ -33,7 +34,7 @@ SELECT vm_id, trace_type, date,
        avg(disk_total_kbps) AS avg_disk_total_kbps, quantile_cont(disk_total_kbps, 0.95) AS p95_disk_total_kbps,
        avg(network_total_kbps) AS avg_network_total_kbps,
        count(*) FILTER (is_high_disk_spike) AS high_disk_spike_count, max(received_at) AS last_received_at
-FROM ({_FLAGGED_SAMPLES}) GROUP BY ALL
+FROM ({FLAGGED_SAMPLES}) GROUP BY ALL
 """
 
 VM_DAYS = f"SELECT * EXCLUDE (last_received_at) FROM ({VM_DAYS_WITH_ARRIVAL})"
@@ -62,7 +63,8 @@ FROM samples POSITIONAL JOIN vm_days
 """
 
 SPIKE_EPISODES = f"""
-WITH once AS (SELECT DISTINCT vm_id, sample_id, sample_time, disk_total_kbps, is_high_disk_spike FROM ({_FLAGGED_SAMPLES})),
+WITH once AS (
+    SELECT DISTINCT vm_id, sample_id, sample_time, disk_total_kbps, is_high_disk_spike FROM ({FLAGGED_SAMPLES})),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY vm_id ORDER BY sample_time, sample_id) AS place,
            row_number() OVER (PARTITION BY vm_id, is_high_disk_spike ORDER BY sample_time, sample_id) AS own_place
@@ -71,3 +73,5 @@ SELECT vm_id, arg_min(sample_id, place) AS first_sample_id, min(sample_time) AS
        max(sample_time) AS end_time, count(*) AS spike_count, max(disk_total_kbps) AS peak_disk_total_kbps
 FROM runs WHERE is_high_disk_spike GROUP BY vm_id, place - own_place
 """
+
+REPORTING_COVERAGE = coverage(f"SELECT DISTINCT vm_id, date FROM ({USABLE_SAMPLES})", "vm_id")

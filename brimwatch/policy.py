@@ -38,7 +38,8 @@ class Policy:
         growth_days: how many of a cluster's latest days make up its monthly growth.
         growth_quantile: growth at or above this quantile of all clusters counts as fast.
         target_fraction: the share of usable capacity that expansions and migrations aim at.
-        max_group_rows: groups with more rows are spread over many tasks. Results do not change.
+        max_group_rows: a key with more rows is spread over many tasks. Results do not change.
+        max_group_values: a percentile of more numbers is found without sorting them. Results do not change.
     """
 
     strict: bool = False
@@ -61,6 +62,7 @@ class Policy:
     growth_quantile: float = 0.75
     target_fraction: float = 0.8
     max_group_rows: int = 500_000
+    max_group_values: int = 2_000_000
 
     def __post_init__(self) -> None:
         for name in ("max_failure_rate", "spike_quantile", "growth_quantile", "retention_factor"):
@@ -78,6 +80,7 @@ class Policy:
             "weight_steps",
             "growth_days",
             "max_group_rows",
+            "max_group_values",
         ):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")

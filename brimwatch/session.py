@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates several hundred classes, more than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,7 +50,10 @@ def fresh_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # A checkpoint forgets its layout. If it is so small that it has a single partition, saying so again
+    # moves no row, and spares every later check and sort its shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

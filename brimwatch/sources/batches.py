@@ -7,12 +7,14 @@ One writer may use a store at a time. Nothing is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.sources.folders import conformed
 from brimwatch.tables import Table
@@ -23,11 +25,14 @@ _SNAPSHOT = "snapshot"
 
 
 class BatchStore:
-    """Tables below `root`. One without a key only grows; in one with a key a batch replaces rows."""
+    """Tables below `root`. One without a key only grows; in one with a key a batch replaces rows.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Without a `root`, the store is a new one below `spark.checkpoint.dir`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root
+        self.root = root or fresh_folder(spark)
 
     def commits(self) -> list[str]:
         """The names of the committed batches, oldest first."""
@@ -97,6 +102,10 @@ class Batch:
         self._written.add(table)
         return self._store.versions(table, [self._name]).where(f"version = {version}").drop("version")
 
+    def write_all(self, results: Mapping[Table, DataFrame]) -> None:
+        """`write` several tables side by side."""
+        concurrently(self._store.spark, [partial(self.write, table, rows) for table, rows in results.items()])
+
 
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc("version"))

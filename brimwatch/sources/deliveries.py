@@ -1,14 +1,15 @@
 """A delivery of trace files, which may be a raw folder or already loaded into two tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brimwatch.operators.skew import fits_broadcast, lookup_join
 from brimwatch.operators.traces import trace_catalog
+from brimwatch.session import checkpoint
 from brimwatch.sources import trace_folder
 from brimwatch.sources.folders import read_input
 from brimwatch.tables import TRACE_FILES, TRACE_LINES
@@ -26,22 +27,27 @@ class Delivery(ABC):
         """The traces, with what their paths say."""
         return trace_catalog(self.files)
 
+    def leading(self, count: int) -> "Delivery":
+        """The first `count` traces in path order. Other files are not read."""
+        first = self.catalog.select("source_file").orderBy("source_file").take(count)
+        return self._where(F.col("source_file") <= first[-1].source_file if first else F.lit(False))
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """Numbered lines, to be summed up per file. Lines of files outside the catalog may be among them."""
 
     @abstractmethod
     def catalogued_lines(self) -> DataFrame:
-        """The numbered lines of exactly the traces, each with its catalog columns."""
-
-    @abstractmethod
-    def named(self, source_files: Sequence[str]) -> "Delivery":
-        """The part of the delivery with a few given paths. Other files are not read."""
+        """The numbered lines of exactly the traces, each with its trace type, month folder and VM."""
 
     @abstractmethod
     def limited_to(self, files: DataFrame) -> "Delivery":
         """The part of the delivery that some of the rows of `files` make up. Other lines are not parsed."""
 
+    @abstractmethod
+    def _where(self, on_path: Column) -> "Delivery":
+        """The part of the delivery whose `source_file` meets a condition."""
+
 
 @dataclass
 class TableDelivery(Delivery):
@@ -51,15 +57,19 @@ class TableDelivery(Delivery):
         return self.trace_lines.where(F.col("source_file").endswith(TRACE_SUFFIX))
 
     def catalogued_lines(self) -> DataFrame:
-        # Nothing downstream needs the join's partitioning, so adaptive execution may split a huge file.
-        return self.trace_lines.join(self.catalog, "source_file")
-
-    def named(self, source_files: Sequence[str]) -> Delivery:
-        chosen = F.col("source_file").isin(list(source_files))
-        return TableDelivery(self.files.where(chosen), self.trace_lines.where(chosen))
+        if fits_broadcast(self.catalog):
+            return self.lines().join(F.broadcast(self.catalog), "source_file")
+        # A join to a large catalog would shuffle all the text. It is cheaper to read each line's own path,
+        # and to join only to the files that the listing lacks, of which there are normally none.
+        unlisted = self.lines().select("source_file").distinct().join(self.files, "source_file", "left_anti")
+        return trace_catalog(lookup_join(self.lines(), checkpoint(unlisted), ["source_file"], "left_anti"))
 
     def limited_to(self, files: DataFrame) -> Delivery:
-        return TableDelivery(files, self.trace_lines.join(files, "source_file", "left_semi"))
+        lines = lookup_join(self.lines(), files.select("source_file"), ["source_file"], "left_semi")
+        return TableDelivery(files, lines)
+
+    def _where(self, on_path: Column) -> Delivery:
+        return TableDelivery(self.files.where(on_path), self.trace_lines.where(on_path))
 
 
 @dataclass
@@ -72,11 +82,11 @@ class FolderDelivery(Delivery):
     def catalogued_lines(self) -> DataFrame:
         return trace_folder.read_lines(self.catalog, self.root)
 
-    def named(self, source_files: Sequence[str]) -> Delivery:
-        return self.limited_to(self.files.where(F.col("source_file").isin(list(source_files))))
-
     def limited_to(self, files: DataFrame) -> Delivery:
-        return replace(self, files=files)
+        return FolderDelivery(files, self.root)
+
+    def _where(self, on_path: Column) -> Delivery:
+        return self.limited_to(self.files.where(on_path))
 
 
 def table_delivery(spark: SparkSession, data_dir: str) -> Delivery:

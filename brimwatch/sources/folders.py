@@ -1,9 +1,14 @@
 """Folders of declared tables. A table lies at `<folder>/<name>.<format>`, as one file or as part files."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.operators.checks import schema_faults
+from brimwatch.operators.checks import missing_columns, schema_faults
+from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.tables import Table
 
@@ -17,6 +22,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# A stream works a long backlog off in pieces of this size, so that a stop costs one piece at most.
+_BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.{table.file_format}"
@@ -37,27 +45,44 @@ def without_nan(rows: DataFrame, table: Table) -> DataFrame:
 def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = False) -> DataFrame:
     """An input table under its declared schema, with NaN as null.
 
-    With `verify`, first look at the stored schema and refuse missing or non-numeric columns.
+    It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
+    `verify`, first look at the stored schema and refuse missing or non-numeric columns.
     """
-    path = table_path(folder, table)
-    if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
+    path, csv_path = table_path(folder, table), table_path(folder, replace(table, file_format="csv"))
+    if files.exists(spark, path):
+        if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
+            raise QualityError(table.name, faults)
+        return without_nan(spark.read.schema(table.schema).parquet(path), table)
+    if files.exists(spark, csv_path):
+        return read_csv(spark, csv_path, table)
+    raise MissingTableError(f"Neither {path} nor {csv_path} exists")
+
+
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored."""
+    texts = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+    if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
-    return without_nan(spark.read.schema(table.schema).parquet(path), table)
+    return without_nan(conformed(texts, table), table)
 
 
-def stream_input(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the Parquet files that appear in it, with NaN as null."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # The braces make the path a pattern, which may match a single file as well as a folder.
     pattern = f"{folder}/{{{table.name}.{table.file_format}}}"
-    return without_nan(spark.readStream.schema(table.schema).options(**options).parquet(pattern), table)
+    return without_nan(spark.readStream.schema(table.schema).option(*limit).parquet(pattern), table)
 
 
 class OutputFolder:
-    """The tables that stages publish. Writing a table replaces its earlier version and nothing else."""
+    """The tables that jobs publish. Writing a table replaces its earlier version and nothing else.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Without a `root`, they go to a fresh folder below `spark.checkpoint.dir`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root
+        self.root = root or fresh_folder(spark)
 
     def has(self, table: Table) -> bool:
         """Whether `table` is complete. Spark leaves its marker only after the last task has committed."""
@@ -85,6 +110,10 @@ class OutputFolder:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(table_path(self.root, table), table.file_format, "overwrite", **_options(table))
 
+    def write_all(self, results: Mapping[Table, DataFrame]) -> None:
+        """`write` several tables side by side."""
+        concurrently(self.spark, [partial(self.write, table, rows) for table, rows in results.items()])
+
 
 def _options(table: Table) -> dict[str, object]:
     return CSV_OPTIONS if table.file_format == "csv" else {}

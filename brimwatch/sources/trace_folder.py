@@ -8,6 +8,8 @@ file systems. Splitting blocks into lines, and all parsing, happens in Spark.
 
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import compute, fs
@@ -22,7 +24,11 @@ BLOCK_BYTES = 8 << 20
 _LISTING = "source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz"
 # Folders are handed out to tasks down to this depth, that of `<trace type>/<month>`.
 _SHARED_LEVELS = 2
-_BLOCKS_PER_TASK = 16
+_ENTRIES_PER_BATCH = 10_000
+# A task reads about this much. Opening a file counts as reading some, which spreads many tiny files too.
+_BYTES_PER_TASK = 128 << 20
+_OPEN_COST_BYTES = 128 << 10
+# The end of a block's last line is looked for in steps of this size.
 _TAIL_BYTES = 64 << 10
 
 
@@ -33,74 +39,78 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}")
-    system, base = file_system(spark, root)
-
-    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(compute.invert(batch["is_folder"]))
-                for folder in batch["source_file"].filter(batch["is_folder"]).to_pylist():
-                    found = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                    rows = [
-                        (info.path[len(base) + 1 :], info.type == fs.FileType.Directory, info.size, info.mtime)
-                        for info in found
-                    ]
-                    if rows:
-                        yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
-
-        return entries.mapInArrow(list_entries, _LISTING)
-
+    open_folders = partial(_open_folders, *file_system(spark, root))
     entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS source_file", "true AS is_folder", "bigint(NULL) AS size_bytes", "CAST(NULL AS timestamp_ntz) AS delivered_at"
+        "'' AS source_file", "true AS is_folder", "0L AS size_bytes", "CAST(NULL AS timestamp_ntz) AS delivered_at"
     )
     for _ in range(_SHARED_LEVELS):
-        entries = expand(entries, recursive=False)
+        entries = entries.mapInArrow(partial(open_folders, False), _LISTING)
     shared = entries.repartition(spark.sparkContext.defaultParallelism, "source_file")
-    return checkpoint(expand(shared, recursive=True).where("NOT is_folder").drop("is_folder"))
+    return checkpoint(shared.mapInArrow(partial(open_folders, True), _LISTING).where("NOT is_folder").drop("is_folder"))
+
+
+def _open_folders(
+    system: fs.FileSystem, base: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass the files of a listing on, and replace each folder by what it holds."""
+    for batch in batches:
+        yield batch.filter(compute.invert(batch["is_folder"]))
+        for folder in batch["source_file"].filter(batch["is_folder"]).to_pylist():
+            entries = [
+                (info.path[len(base) + 1 :], info.type == fs.FileType.Directory, info.size, info.mtime)
+                for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+            ]
+            for part in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*part)), schema=batch.schema)
 
 
 def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per line of the files in `listing`, with all its columns plus `line_no` and `line_text`.
 
-    Files are read in blocks, in parallel. Only files of several blocks are read a second time, to count
-    the line ends before each block. Bytes that are not UTF-8 are replaced; lines end with LF or CRLF.
+    Files are read in blocks, in parallel, and no text is shuffled. Bytes that are not UTF-8 are replaced;
+    lines end with LF or CRLF.
     """
     spark = listing.sparkSession
     system, base = file_system(spark, root)
-    blocks = listing.where("size_bytes > 0").withColumn(
-        "block_start", F.expr(f"explode(sequence(0, size_bytes - 1, {block_bytes}))")
-    )
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (block_bytes * _BLOCKS_PER_TASK))
+    total_bytes = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
 
     @F.udf("bigint", useArrow=True)
     def line_ends(source_file: str, start: int) -> int:
         with system.open_input_file(f"{base}/{source_file}") as source:
             return source.read_at(block_bytes, start).count(b"\n")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, block in enumerate(batch.select(["source_file", "block_start", "size_bytes"]).to_pylist()):
-                with system.open_input_file(f"{base}/{block['source_file']}") as source:
-                    content = _whole_lines(source, block["block_start"], block_bytes, block["size_bytes"])
-                if content:
-                    text = content.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
-                    yield batch.slice(index, 1).append_column("text", pa.array([text]))
-
-    lines_before = (
+    starts = F.expr(f"explode(sequence(0, size_bytes - 1, {block_bytes}))")
+    blocks = listing.where("size_bytes > 0").withColumn("block_start", starts)
+    # Only files of several blocks are read a second time, to count the line ends before each block.
+    so_far = Window.partitionBy("source_file").orderBy("block_start")
+    later_blocks = (
         blocks.where("block_start > 0")
         .repartition(tasks, "source_file", "block_start")
         .withColumn("lines_before", line_ends("source_file", F.col("block_start") - block_bytes))
-        .withColumn("lines_before", 1 + F.sum("lines_before").over(Window.partitionBy("source_file").orderBy("block_start")))
+        .withColumn("lines_before", 1 + F.sum("lines_before").over(so_far))
     )
-    numbered = blocks.where("block_start = 0").withColumn("lines_before", F.lit(0)).unionByName(lines_before)
+    numbered = blocks.where("block_start = 0").withColumn("lines_before", F.lit(0)).unionByName(later_blocks)
     fetched = numbered.repartition(tasks, "source_file", "block_start").mapInArrow(
-        fetch, numbered.withColumn("text", F.lit("")).schema
+        partial(_fetch_blocks, system, base, block_bytes), numbered.withColumn("text", F.lit("")).schema
     )
     lines = fetched.select("*", F.posexplode(F.split("text", "\n")).alias("index", "line_text"))
     return lines.selectExpr(*listing.columns, "lines_before + index + 1 AS line_no", "line_text")
 
 
+def _fetch_blocks(
+    system: fs.FileSystem, base: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add its `text` to each block in which a line starts. Only one block is in memory at a time."""
+    for batch in batches:
+        for index, block in enumerate(batch.select(["source_file", "block_start", "size_bytes"]).to_pylist()):
+            with system.open_input_file(f"{base}/{block['source_file']}") as source:
+                content = _whole_lines(source, block["block_start"], block_bytes, block["size_bytes"])
+            if content:
+                text = content.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
+                yield batch.slice(index, 1).append_column("text", pa.array([text]))
+
+
 def _whole_lines(source: pa.NativeFile, start: int, block_bytes: int, size: int) -> bytes:
     """The lines of one block: each that follows a line end in it, and in the first block the first."""
     position = min(start + block_bytes, size)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from brimwatch import tables
 from brimwatch.operators import capacity, placement, rollups, traces, workload
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import TableDelivery
 from brimwatch.sources.folders import OutputFolder, read_input, stream_input
@@ -55,11 +54,10 @@ def follow_trace_lines(
 
     def parse(batch: Batch, arrived: DataFrame) -> None:
         classified = traces.classify_lines(TableDelivery(files, arrived).catalogued_lines())
-        results = {
+        batch.write_all({
             PARSED_SAMPLES: traces.to_samples(classified),
             tables.QUARANTINED_LINES: traces.failed_lines(classified),
-        }
-        concurrently(store.spark, [partial(batch.write, table, rows) for table, rows in results.items()])
+        })
 
     return start(lines, store, parse, every)
 
@@ -73,7 +71,10 @@ def _append_unseen(table: Table, batch: Batch, rows: DataFrame) -> None:
     """
     least, greatest = (rows.select(extreme("sample_id")).scalar() for extreme in (F.min, F.max))
     seen = batch.read(table).where(F.col("sample_id").between(least, greatest))
-    batch.write(table, rows.select(*table.columns).dropDuplicates(["sample_id"]).join(seen, "sample_id", "left_anti"))
+    # Copies agree in every column. With the texts in the key, they merge in a hash table and need no sort.
+    texts = [name for name, kind in table.types.items() if kind == "string"]
+    once = rows.select(*table.columns).dropDuplicates(["sample_id", *texts])
+    batch.write(table, once.join(seen, "sample_id", "left_anti"))
 
 
 def follow_unique_samples(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
@@ -112,19 +113,23 @@ def follow_cluster_growth(
 
 
 def follow_spike_alerts(
-    samples: DataFrame, thresholds: DataFrame, store: BatchStore, every: str | None = None
+    samples: DataFrame,
+    thresholds: DataFrame,
+    store: BatchStore,
+    policy: Policy = DEFAULT_POLICY,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to `SPIKE_ALERTS`, once, each sample above its VM's threshold of the month before."""
 
     def alert(batch: Batch, arrived: DataFrame) -> None:
-        _append_unseen(SPIKE_ALERTS, batch, workload.above_last_month(arrived, thresholds))
+        _append_unseen(SPIKE_ALERTS, batch, workload.above_last_month(arrived, thresholds, policy))
 
     return start(samples, store, alert, every)
 
 
 def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse arriving trace lines into the sample table, sending bad lines to a quarantine."""
-    store = BatchStore(spark, output_dir or fresh_folder(spark))
+    store = BatchStore(spark, output_dir)
     files = read_input(spark, data_dir, tables.TRACE_FILES)
     follow_trace_lines(stream_input(spark, data_dir, tables.TRACE_LINES), files, store).awaitTermination()
     return store.read(PARSED_SAMPLES)
@@ -132,14 +137,14 @@ def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_dedupe_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop redelivered samples from the feed and mark those that came late."""
-    store = BatchStore(spark, output_dir or fresh_folder(spark))
+    store = BatchStore(spark, output_dir)
     follow_unique_samples(stream_input(spark, data_dir, tables.VM_SAMPLES), store).awaitTermination()
     return store.read(UNIQUE_SAMPLES)
 
 
 def stream_vm_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each VM's daily mean memory, disk and network load current from the sample stream."""
-    store = BatchStore(spark, output_dir or fresh_folder(spark))
+    store = BatchStore(spark, output_dir)
     follow_vm_daily_load(stream_input(spark, data_dir, tables.VM_SAMPLES), store).awaitTermination()
     return store.read(VM_DAILY_LOAD)
 
@@ -148,7 +153,7 @@ def stream_cluster_growth(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Keep each cluster's estimated daily storage growth current from the sample stream."""
-    store = BatchStore(spark, output_dir or fresh_folder(spark))
+    store = BatchStore(spark, output_dir)
     samples = stream_input(spark, data_dir, tables.VM_SAMPLES)
     follow_cluster_growth(samples, read_input(spark, data_dir, tables.VM_PLACEMENTS), store, policy).awaitTermination()
     return store.read(CLUSTER_GROWTH)
@@ -161,9 +166,9 @@ def stream_spike_alerts(
 
     Every start first brings the stored thresholds up to date with the whole table.
     """
-    store = BatchStore(spark, output_dir or fresh_folder(spark))
+    store = BatchStore(spark, output_dir)
     output, history = OutputFolder(spark, store.root), read_input(spark, data_dir, tables.VM_SAMPLES)
-    output.write(SPIKE_THRESHOLDS, workload.monthly_spike_thresholds(history, policy))
+    output.write(SPIKE_THRESHOLDS, workload.spike_thresholds(history, policy, per=["month"]))
     samples = stream_input(spark, data_dir, tables.VM_SAMPLES)
-    follow_spike_alerts(samples, output.read(SPIKE_THRESHOLDS), store).awaitTermination()
+    follow_spike_alerts(samples, output.read(SPIKE_THRESHOLDS), store, policy).awaitTermination()
     return store.read(SPIKE_ALERTS)

@@ -152,7 +152,8 @@ def _readings(rng):
             rows.append(reading(f"wandering {number}", offset, used, usable, rng.choice([None, 0.25, 0.5, -0.125])))
     for earlier in rng.sample([row for row in rows if row["cluster_name"].startswith("wandering")], 40):
         used, arrival = rng.choice([None, 50.0, 99.0]), earlier["reported_at"] + rng.choice([-30, 1, 30]) * DAY
-        rows.append(reading(earlier["cluster_name"], 0, used, reading_date=earlier["reading_date"], reported_at=arrival))
+        restated = reading(earlier["cluster_name"], 0, used, reading_date=earlier["reading_date"], reported_at=arrival)
+        rows.append(restated)
     return rows + rng.sample(rows, 20)
 
 
@@ -169,7 +170,8 @@ def _plans(rng):
 def _reports():
     usual = "month,cluster_name,business_unit,usable_capacity_tb,used_capacity_tb"
     months = [
-        *("2011-04", "2011-04-01", "2011-04-15", "2011-04-30 23:59:59", "2012-02-29", "2011-02-29", "2011-13", "2011-00"),
+        *("2011-04", "2011-04-01", "2011-04-15", "2011-04-30 23:59:59", "2012-02-29"),
+        *("2011-02-29", "2011-13", "2011-00"),
         *("2011-4", "2011-04-1", " 2011-04", "2011-04-01T00:00:00", "2011-04-01 24:00:00", "2011-04-01 00:60:00", ""),
         *("0000-01", "0001-01", "9999-12-31", "2011-04-00", f"2011-04{LINE_SEPARATOR}", '"2011-05"'),
     ]

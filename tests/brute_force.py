@@ -15,7 +15,8 @@ def known(value):
 
 def histories(readings):
     """Each cluster's valid reports that have a used capacity, in date order."""
-    latest = {(row["cluster_name"], row["reading_date"]): row for row in sorted(readings, key=lambda r: r["reading_id"])}
+    oldest_first = sorted(readings, key=lambda row: row["reading_id"])
+    latest = {(row["cluster_name"], row["reading_date"]): row for row in oldest_first}
     found = defaultdict(list)
     for (cluster, _), row in sorted(latest.items()):
         if known(row["used_capacity_tb"]):

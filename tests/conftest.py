@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.showConsoleProgress", "false")

@@ -46,7 +46,8 @@ _ids = itertools.count(1)
 def to_arrow(table, rows):
     """Rows are dicts, in which absent columns are null, or tuples in column order."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, table, rows):

@@ -107,8 +107,9 @@ def test_trend_smoothing_is_the_best_fit_and_follows_from_its_parameters(holt_fi
 def test_backtest_scores_models_that_are_fitted_on_the_training_values_alone(backtests, series):
     assert_holdout_contests(backtests, series)
     for name, rows in backtests.items():
+        train, _ = brute_force.split(series[name])
         for row in rows[2:]:
-            assert_best_fit(brute_force.split(series[name])[0], row.alpha, row.beta, row.initial_level, row.initial_trend)
+            assert_best_fit(train, row.alpha, row.beta, row.initial_level, row.initial_trend)
 
 
 def test_one_step_backtest_feeds_each_test_value_back(spark, folder, series, backtests):

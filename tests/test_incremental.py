@@ -152,7 +152,8 @@ def test_a_redelivered_spike_alerts_once_across_micro_batches(spark, awkward, tm
         add_part(tmp_path, tables.VM_SAMPLES, part)
     samples.stream_spike_alerts(spark, awkward, str(tmp_path / "prepared"))
     thresholds = spark.read.parquet(f"{tmp_path}/prepared/spike_thresholds.parquet")
-    store, stream = BatchStore(spark, output_dir), stream_input(spark, str(tmp_path), tables.VM_SAMPLES, maxFilesPerTrigger="1")
+    store = BatchStore(spark, output_dir)
+    stream = stream_input(spark, str(tmp_path), tables.VM_SAMPLES, files_per_batch=1)
     query = samples.follow_spike_alerts(stream, thresholds, store, every="10 milliseconds")
     query.processAllAvailable()
     query.stop()
@@ -177,9 +178,8 @@ def test_a_micro_batch_that_is_repeated_after_its_commit_counts_once(spark, tmp_
 
 def test_the_refreshed_outlook_equals_the_batch_forecast(spark, awkward, tmp_path):
     reports = stored_rows(awkward, tables.CAPACITY_READINGS)
-    result = feed(
-        spark, reading_streams.stream_forecast_refresh, awkward, tables.CAPACITY_READINGS, in_any_order(reports), tmp_path
-    )
+    parts = in_any_order(reports)
+    result = feed(spark, reading_streams.stream_forecast_refresh, awkward, tables.CAPACITY_READINGS, parts, tmp_path)
     forecast = by(forecasting.forecast_capacity(spark, awkward), "cluster_name", "forecast_date")
     expected = [
         {
@@ -209,19 +209,20 @@ def test_a_restated_day_withdraws_its_alert_and_leaves_other_clusters_alone(spar
     assert {row.cluster_name for row in rewritten} == {"a"}
 
 
-@pytest.mark.parametrize("max_group_rows", [1, 1000])
-def test_a_late_sample_rebuilds_all_days_of_its_own_vm_only(spark, output_dir, max_group_rows):
-    store = BatchStore(spark, output_dir)
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_a_late_sample_rebuilds_all_days_of_its_own_vm_only(spark, output_dir, limit):
+    store, policy = BatchStore(spark, output_dir), Policy(max_group_rows=limit, max_group_values=limit)
     early = [sample(vm_id, START + number * DAY, disk_write_kbps=float(number)) for vm_id in "ab" for number in (0, 1)]
     for arrived in (early, [sample("a", START, disk_write_kbps=50.0)]):
         with store.batch() as batch:
-            incremental.refresh_vm_days(batch, frame(spark, tables.VM_SAMPLES, arrived), Policy(max_group_rows=max_group_rows))
+            incremental.refresh_vm_days(batch, frame(spark, tables.VM_SAMPLES, arrived), policy)
     rewritten = last_changes(store, incremental.CURRENT_VM_DAYS)
-    assert {(row.vm_id, row.date): row.high_disk_spike_count for row in rewritten} == {("a", day(0)): 1, ("a", day(1)): 0}
+    spikes = {(row.vm_id, row.date): row.high_disk_spike_count for row in rewritten}
+    assert spikes == {("a", day(0)): 1, ("a", day(1)): 0}
     assert store.read(incremental.CURRENT_VM_DAYS).count() == 4
 
 
-def test_only_new_files_of_a_raw_folder_are_parsed_and_their_failure_rate_is_reported(spark, tmp_path, output_dir, caplog):
+def test_only_new_raw_files_are_parsed_and_their_failure_rate_is_reported(spark, tmp_path, output_dir, caplog):
     store = BatchStore(spark, output_dir)
 
     def load(traces, policy=Policy()):

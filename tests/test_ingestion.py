@@ -7,7 +7,7 @@ import pytest
 
 from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.plans import ingestion
+from brimwatch.plans import ingestion, stages
 from brimwatch.plans.run import Run
 from brimwatch.policy import Policy
 from brimwatch.sources.folders import OutputFolder
@@ -20,9 +20,10 @@ STRICT = Policy(strict=True)
 def test_both_time_units_and_quoting_give_the_same_sample(spark, data):
     files = {TRACE: [HEADER, line(1376314846)], "Rnd/2013-10/vm.alpha.csv": [f'"{line(1376314846000)}"']}
     found = by(ingestion.ingest_traces(spark, data(**delivery(files))), "vm_id")
-    assert {name: (row.trace_type, row.source_month_folder, row.timestamp_unit_detected) for name, row in found.items()} == {
-        "fastStorage_2013-8_1": ("fastStorage", "2013-8", "seconds"),
-        "Rnd_2013-10_vm_alpha": ("Rnd", "2013-10", "milliseconds"),
+    origins = {(vm, row.trace_type, row.source_month_folder, row.timestamp_unit_detected) for vm, row in found.items()}
+    assert origins == {
+        ("fastStorage_2013-8_1", "fastStorage", "2013-8", "seconds"),
+        ("Rnd_2013-10_vm_alpha", "Rnd", "2013-10", "milliseconds"),
     }
     for row in found.values():
         assert (row.datetime, row.month, row.hour) == (datetime(2013, 8, 12, 13, 40, 46), date(2013, 8, 1), 13)
@@ -55,7 +56,9 @@ def test_each_line_gets_the_first_status_that_applies_and_failures_are_quarantin
     assert [(row.line_text, row.status) for row in quarantine] == failed
 
 
-@pytest.mark.parametrize(("good", "bad", "rate", "passed"), [(19, 1, 0.05, True), (18, 1, 1 / 19, False), (0, 0, 1, False)])
+@pytest.mark.parametrize(
+    ("good", "bad", "rate", "passed"), [(19, 1, 0.05, True), (18, 1, 1 / 19, False), (0, 0, 1, False)]
+)
 def test_exactly_five_percent_of_lines_may_fail(spark, data, good, bad, rate, passed):
     folder = data(**delivery({TRACE: [HEADER, "", *[line()] * good, *["junk"] * bad]}))
     [totals] = records(ingestion.ingest_summary(spark, folder))
@@ -72,7 +75,12 @@ def test_a_sound_ingestion_replaces_the_stored_samples_and_their_preview(spark,
         return ["", *(line(write=write) for write in writes)]
 
     first = data(**delivery({TRACE: trace(99)}))
-    files = {"Rnd/2013-8/2.csv": trace(3, 4, 5), "Rnd/2013-8/10.csv": trace(1, 2), "Rnd/2013-8/0.csv": [], TRACE: trace(6)}
+    files = {
+        "Rnd/2013-8/2.csv": trace(3, 4, 5),
+        "Rnd/2013-8/10.csv": trace(1, 2),
+        "Rnd/2013-8/0.csv": [],
+        TRACE: trace(6),
+    }
     ingestion.profile_raw_traces(spark, first, output_dir)
     ingestion.ingest_traces(spark, first, output_dir)
     returned = ingestion.ingest_traces(spark, data(**delivery(files)), output_dir, Policy(preview_rows=4))
@@ -105,7 +113,8 @@ def test_a_failed_profile_is_stored_with_its_reasons_and_excerpts(spark, data, o
     output = OutputFolder(spark, output_dir)
     sound, broken = records(output.read(tables.RAW_DATA_PROFILE).orderBy("source_file"))
     assert (sound.failure_reasons, broken.failure_reasons) == (None, "line_width, sample_year")
-    assert (sound.passed, sound.total_trace_files, sound.sample_datetime) == (False, 3, datetime(2013, 8, 12, 13, 40, 46))
+    assert (sound.passed, sound.total_trace_files) == (False, 3)
+    assert sound.sample_datetime == datetime(2013, 8, 12, 13, 40, 46)
     assert json.loads(sound.header_fields_json) == HEADER.split(";\t")
     assert json.loads(sound.opening_lines_json) == [HEADER, line()]
     counts = {row.label: row.file_count for row in records(output.read(tables.RAW_FILE_COUNTS))}
@@ -115,3 +124,10 @@ def test_a_failed_profile_is_stored_with_its_reasons_and_excerpts(spark, data, o
 def test_a_delivery_without_traces_fails_the_profile(spark, data, output_dir):
     assert ingestion.profile_raw_traces(spark, data(**delivery({"a.CSV": [line()]})), output_dir).count() == 0
     assert violations(Run(spark, output_dir).check_report()) == {"traces_found": 1}
+
+
+def test_the_preview_looks_past_any_number_of_files_without_a_sample(spark, data):
+    files = {f"Rnd/2013-8/{number:03d}.csv": ["junk"] for number in range(2 * stages.PREVIEW_FILES)}
+    folder = data(**delivery({**files, "Rnd/2013-8/003.csv": [line(write=1)], TRACE: [line(write=2), line(write=3)]}))
+    found = by(ingestion.sample_preview(spark, folder, policy=Policy(preview_rows=2)), "position")
+    assert {position: row.disk_write_kbps for position, row in found.items()} == {1: 1, 2: 2}

@@ -1,6 +1,7 @@
 """The operators that spread one large group over many tasks must give exactly what one task would."""
 
 import random
+from collections import Counter
 from itertools import accumulate as running
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from brimwatch.operators import skew
 from brimwatch.operators.quantiles import large_group_quantiles, overall_quantile
 from brimwatch.operators.running import accumulate, number_rows
+from brimwatch.policy import Policy
 from tests.support import by, frame, records, settings
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -66,7 +68,7 @@ def test_a_whole_table_is_numbered_in_code_point_order(spark):
     assert [found[place].name for place in range(1, len(names) + 1)] == sorted(names)
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_LISTED_KEYS": 1}, {"MAX_LISTED_KEYS": 1, "MAX_BROADCAST_ROWS": 1}])
+@pytest.mark.parametrize("limits", [{}, {"MAX_LISTED_KEYS": 1}, {"MAX_LISTED_KEYS": 1, "MAX_BROADCAST_BYTES": 1}])
 def test_heavy_keys_are_split_off_however_many_there_are(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(skew, name, value)
@@ -77,5 +79,24 @@ def test_heavy_keys_are_split_off_however_many_there_are(spark, monkeypatch, lim
 
     assert list(map(text, skew.split_heavy(table, "name", 2))) == ["abb", "cccddddeeeee"]
     assert list(map(text, skew.split_heavy(table, "name", 5))) == ["abbcccddddeeeee", None]
-    among = frame(spark, "name string", zip("bcez"))
-    assert list(map(text, skew.split_heavy(table, "name", 2, among))) == ["bb", "ccceeeee"]
+    lookup, policy = frame(spark, "name string", zip("bcez")), Policy(max_group_rows=2)
+    joined = [text(skew.lookup_join(table, lookup, ["name"], how, policy)) for how in ("left_semi", "left_anti")]
+    assert joined == ["bbccceeeee", "adddd"]
+
+
+def test_a_few_long_texts_are_too_large_to_broadcast(spark):
+    def texts(megabytes):
+        return spark.range(megabytes).selectExpr("repeat('x', 1048576) AS text", "string(NULL) AS remark")
+
+    assert [skew.fits_broadcast(texts(megabytes)) for megabytes in (0, 63, 65)] == [True, True, False]
+
+
+def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks_of_a_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(30_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(30_000).selectExpr("id AS key", "-id AS found")
+    with settings(spark, {**MANY_SLICES, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.lookup_join(rows, lookup, ["key"], policy=Policy(max_group_rows=1_000))
+        found = records(joined.withColumn("task", F.spark_partition_id()))
+    assert len(found) == 30_000 and all(row.found == -row.key for row in found)
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 3_000

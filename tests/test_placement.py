@@ -21,7 +21,9 @@ def assigned(spark, samples, policy=Policy()):
     return {row.vm_id: row.cluster_name for row in records(placement.assign_clusters(roster, policy))}
 
 
-@pytest.mark.parametrize(("vms", "sizes"), [(1, [1]), (3, [3]), (5, [3, 2]), (39, [3] + [2] * 18), (43, [3] * 3 + [2] * 17)])
+@pytest.mark.parametrize(
+    ("vms", "sizes"), [(1, [1]), (3, [3]), (5, [3, 2]), (39, [3] + [2] * 18), (43, [3] * 3 + [2] * 17)]
+)
 def test_clusters_get_two_vms_where_possible_and_differ_by_at_most_one(spark, vms, sizes):
     members = Counter(assigned(spark, [sample(f"vm-{number}") for number in range(vms)]).values())
     assert members == {f"FS-CLUSTER-{number:02d}": size for number, size in enumerate(sizes, start=1)}
@@ -37,7 +39,8 @@ def test_the_assignment_depends_on_the_seed_and_the_set_of_vms_alone(spark):
 
 
 def test_vms_without_one_supported_type_are_quarantined(spark, data, output_dir):
-    folder = data(vm_samples=[sample("fit"), sample("two"), sample("two", trace_type="Rnd"), sample("odd", trace_type="rnd")])
+    unfit = [sample("two"), sample("two", trace_type="Rnd"), sample("odd", trace_type="rnd")]
+    folder = data(vm_samples=[sample("fit"), *unfit])
     with pytest.raises(QualityError, match=r"every_vm_mapped_once \(2\)"):
         clusters.assign_vm_clusters(spark, folder, output_dir, Policy(strict=True))
     clusters.assign_vm_clusters(spark, folder, output_dir)
@@ -59,7 +62,8 @@ def assert_no_single_move_helps(rows):
 @pytest.mark.parametrize("name", ["fleet", "awkward", "empty"])
 def test_balancing_covers_the_vms_and_clusters_of_the_plain_assignment(spark, request, name):
     folder = request.getfixturevalue(name)
-    found, dealt = by(clusters.balance_vms_by_load(spark, folder), "vm_id"), run_sql(folder, clusters_sql.ASSIGNED_CLUSTERS)
+    found = by(clusters.balance_vms_by_load(spark, folder), "vm_id")
+    dealt = run_sql(folder, clusters_sql.ASSIGNED_CLUSTERS)
     assert found.keys() == {row["vm_id"] for row in dealt}
     assert {(row.trace_type, row.cluster_name) for row in found.values()} == {
         (row["trace_type"], row["cluster_name"]) for row in dealt

@@ -133,7 +133,8 @@ def test_migrations_in_a_large_neighbourhood_do_not_depend_on_its_slices(spark):
 
     def plan(ordered):
         columns = "cluster_name string, datacenter string, storage_platform string, usable_capacity_tb double"
-        return by(planning.migration_plan(frame(spark, f"{columns}, peak_used_tb double", ordered)), "from_cluster", "to_cluster")
+        outlook = frame(spark, f"{columns}, peak_used_tb double", ordered)
+        return by(planning.migration_plan(outlook), "from_cluster", "to_cluster")
 
     moves = plan(rows)
     assert_sound_moves(moves.values(), {name: ((site, kind), peak - 80) for name, site, kind, _, peak in rows})

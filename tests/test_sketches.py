@@ -20,7 +20,8 @@ def crowded(tmp_path_factory):
     rng = random.Random(8)
     samples = [sample("hot", disk_write_kbps=rng.lognormvariate(5, 2)) for _ in range(70_000)]
     samples += [sample(f"vm {rng.randrange(30_000)}", START + rng.randrange(3) * DAY) for _ in range(40_000)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), vm_samples=samples, vm_placements=[("hot", "fastStorage", "x")])
+    placements = [("hot", "fastStorage", "x")]
+    return write_tables(tmp_path_factory.mktemp("crowded"), vm_samples=samples, vm_placements=placements)
 
 
 @pytest.fixture(params=["fleet", "awkward", "crowded", "empty"])
@@ -53,7 +54,8 @@ def test_vm_thresholds(spark, folder):
 
 def test_cluster_percentiles(spark, folder):
     found = by(sketches.approx_cluster_percentiles(spark, folder), "cluster_name", "month")
-    exact = sorted_totals(folder, "cluster_name, month", f"JOIN ({inputs_sql.SOUND_PLACEMENTS}) USING (vm_id, trace_type)")
+    placed = f"JOIN ({inputs_sql.SOUND_PLACEMENTS}) USING (vm_id, trace_type)"
+    exact = sorted_totals(folder, "cluster_name, month", placed)
     assert len(found) == len(exact)
     for cluster, month, totals in exact:
         row = found[cluster, month]
@@ -66,7 +68,8 @@ def test_active_vms(spark, folder, output_dir):
     senders = defaultdict(list)
     for row in stored_rows(folder, tables.VM_SAMPLES):
         date = row["sample_time"].date()
-        for period, start in {"day": date, "week": date - timedelta(date.weekday()), "month": date.replace(day=1)}.items():
+        starts = {"day": date, "week": date - timedelta(date.weekday()), "month": date.replace(day=1)}
+        for period, start in starts.items():
             senders[row["trace_type"], period, start].append(row["vm_id"])
     found = by(sketches.approx_active_vms(spark, folder, output_dir), "trace_type", "period", "period_start")
     assert found.keys() == senders.keys()
@@ -78,7 +81,9 @@ def test_active_vms(spark, folder, output_dir):
 
 def test_repeats_and_row_order_leave_the_estimate_unchanged(spark):
     def estimates(rows, vm_number):
-        samples = rows.selectExpr(f"string({vm_number}) AS vm_id", "'Rnd' AS trace_type", "DATE '2013-08-12' AS sample_time")
+        samples = rows.selectExpr(
+            f"string({vm_number}) AS vm_id", "'Rnd' AS trace_type", "DATE '2013-08-12' AS sample_time"
+        )
         return {row.active_vms for row in operators.active_vms(operators.daily_vm_sketches(samples)).collect()}
 
     once = estimates(spark.range(50_000, numPartitions=1), "id")

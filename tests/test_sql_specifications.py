@@ -1,7 +1,10 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
+from brimwatch.operators import skew
 from brimwatch.plans import (
     capacity,
     capacity_sql,
@@ -26,8 +29,9 @@ from brimwatch.plans import (
     workload_sql,
 )
 from brimwatch.policy import Policy
+from brimwatch.session import concurrently
 from brimwatch.streaming import readings, readings_sql, samples, samples_sql
-from tests.support import assert_same_rows, dicts, run_sql
+from tests.support import assert_same_rows, dicts, run_sql, settings
 
 SPECIFICATIONS = {
     ingestion.trace_file_catalog: ingestion_sql.TRACE_FILE_CATALOG,
@@ -45,6 +49,8 @@ SPECIFICATIONS = {
     workload.vm_daily_cpu_network: workload_sql.VM_DAILY_CPU_NETWORK,
     workload.feature_summary: workload_sql.FEATURE_SUMMARY,
     workload.spike_episodes: workload_sql.SPIKE_EPISODES,
+    workload.vm_reporting_coverage: workload_sql.REPORTING_COVERAGE,
+    clusters.hourly_load_profile: clusters_sql.CLUSTER_HOURS,
     clusters.assign_vm_clusters: clusters_sql.ASSIGNED_CLUSTERS,
     clusters.placement_distribution: clusters_sql.PLACEMENT_DISTRIBUTION,
     clusters.unplaced_vms: clusters_sql.UNPLACED_VMS,
@@ -106,11 +112,12 @@ def _name(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
 @pytest.mark.parametrize("job", SPECIFICATIONS, ids=_name)
-def test_job_returns_what_its_sql_states(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(dicts(job(spark, folder)), run_sql(folder, SPECIFICATIONS[job]))
+def test_job_returns_what_its_sql_states(spark, job, fleet, awkward, empty):
+    def compare(folder):
+        assert_same_rows(dicts(job(spark, folder)), run_sql(folder, SPECIFICATIONS[job]))
+
+    concurrently(spark, [partial(compare, folder) for folder in (fleet, awkward, empty)])
 
 
 @pytest.mark.parametrize(
@@ -118,6 +125,7 @@ def test_job_returns_what_its_sql_states(spark, request, job, tables):
     [
         workload.workload_features,
         workload.build_vm_daily_metrics,
+        workload.feature_summary,
         workload.spike_episodes,
         risk.fast_growing_clusters,
         samples.stream_spike_alerts,
@@ -126,5 +134,22 @@ def test_job_returns_what_its_sql_states(spark, request, job, tables):
 )
 def test_splitting_large_groups_leaves_the_result_unchanged(spark, awkward, job):
     limit = 5 if job is risk.fast_growing_clusters else 70
-    result = job(spark, awkward, policy=Policy(max_group_rows=limit))
+    result = job(spark, awkward, policy=Policy(max_group_rows=limit, max_group_values=limit))
     assert_same_rows(dicts(result), run_sql(awkward, SPECIFICATIONS[job]))
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (ingestion.trace_file_catalog, {}),
+        (ingestion.ingest_traces, {}),
+        (incremental.append_to_sample_store, {}),
+        (workload.workload_features, {"policy": Policy(max_group_rows=70)}),
+        (incremental.upsert_vm_daily_metrics, {"policy": Policy(max_group_rows=70), "batches": 2}),
+        (samples.stream_spike_alerts, {"policy": Policy(max_group_rows=70)}),
+    ],
+)
+def test_the_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, job, options):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(dicts(job(spark, awkward, **options)), run_sql(awkward, SPECIFICATIONS[job]))

@@ -40,8 +40,8 @@ def test_lines_keep_their_numbers_wherever_the_blocks_are_cut(spark, tmp_path, b
     rng = random.Random(block_bytes)
     traces = {f"{name}.csv": ["é容" * rng.choice([0, 0, 1, 3, 40]) for _ in range(30)] + ["end"] for name in "abc"}
     traces["long.csv"] = ["x" * 3 * block_bytes, "", "y" * block_bytes]
-    contents = {**traces, "b.csv": "\r\n".join([*traces["b.csv"], ""]).encode(), "c.csv": "\n".join(traces["c.csv"]).encode()}
-    root = write_files(tmp_path, contents)
+    other_ends = {"b.csv": "\r\n".join([*traces["b.csv"], ""]).encode(), "c.csv": "\n".join(traces["c.csv"]).encode()}
+    root = write_files(tmp_path, traces | other_ends)
     lines = trace_folder.read_lines(trace_folder.list_folder(spark, root), root, block_bytes)
     assert triples(lines) == sorted(numbered(traces))
 

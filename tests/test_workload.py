@@ -71,17 +71,19 @@ def test_an_idle_fleet_passes_if_the_spike_check_is_advisory(spark, data):
 
 def test_missing_and_non_numeric_input_columns_are_refused(spark, data):
     path = f"{data(vm_samples=[sample()])}/vm_samples.parquet"
-    damaged = pq.read_table(path).drop_columns(["vm_id", "disk_read_kbps"]).append_column("disk_read_kbps", pa.array(["1"]))
-    pq.write_table(damaged, path)
+    damaged = pq.read_table(path).drop_columns(["vm_id", "disk_read_kbps"])
+    pq.write_table(damaged.append_column("disk_read_kbps", pa.array(["1"])), path)
     with pytest.raises(QualityError, match="lacks the column vm_id.*disk_read_kbps is not numeric"):
         workload.build_vm_daily_metrics(spark, str(Path(path).parent))
 
 
-@pytest.mark.parametrize("wanted", [["sample_count"], ["p95_disk_total_kbps"]])
-def test_metrics_can_be_limited_to_some_vms(spark, wanted):
-    samples, vms = frame(spark, tables.VM_SAMPLES, four_samples()), frame(spark, "vm_id string", [("b",)])
-    [row] = records(operators.vm_daily_metrics(samples, wanted, vms=vms))
-    assert list(vars(row)) == ["vm_id", "trace_type", "date", *wanted] and row.vm_id == "b"
+@pytest.mark.parametrize("limit", [1, 1000])
+@pytest.mark.parametrize(("metric", "expected"), [("sample_count", [2, 1, 1]), ("p95_disk_total_kbps", [95.5, 30, 0])])
+def test_a_single_metric_can_be_asked_for(spark, metric, expected, limit):
+    samples = frame(spark, tables.VM_SAMPLES, four_samples())
+    result = operators.vm_daily_metrics(samples, [metric], Policy(max_group_values=limit))
+    assert result.columns == ["vm_id", "trace_type", "date", metric]
+    assert [row[metric] for row in result.orderBy("vm_id", "date").collect()] == pytest.approx(expected)
 
 
 def test_rollups_weigh_every_vm_and_then_every_day_the_same(spark, output_dir):
@@ -94,7 +96,7 @@ def test_rollups_weigh_every_vm_and_then_every_day_the_same(spark, output_dir):
     ]
     inputs = (
         frame(spark, tables.VM_DAILY_METRICS, vm_days),
-        frame(spark, tables.VM_PLACEMENTS, [("1", "Rnd", "x"), ("1", "Rnd", "x"), ("2", "Rnd", "x"), ("3", "Rnd", "y")]),
+        frame(spark, tables.VM_PLACEMENTS, [("1", "Rnd", "x")] * 2 + [("2", "Rnd", "x"), ("3", "Rnd", "y")]),
         frame(spark, tables.CLUSTER_SPECS, [spec("x")]),
     )
     with pytest.raises(QualityError, match="all_vm_days_placed"):
