@@ -1,5 +1,6 @@
 """The trace file format: what a path says about a VM and what a line says about a sample."""
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -13,9 +14,10 @@ from brimwatch.vocabulary import MEASURES, TRACE_SUFFIX, TRACE_TYPES, UNKNOWN
 _SECONDS_FROM, _SECONDS_TO = "1e9", "2e9"
 _MILLISECONDS_FROM, _MILLISECONDS_BELOW = "1e12", "253402300800000d"
 
-# Nearly all lines hold nothing but plain numbers. One match then replaces a check of every field.
-_PLAIN_NUMBER = r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE]-?[0-9]{1,2}+)?+"
-_PLAIN_LINE = rf"^{_PLAIN_NUMBER}(?:;[ \t]*+{_PLAIN_NUMBER})*+\z"
+# A whole epoch and ten ordinary numbers, perhaps in quotes. On a line this short all of them are finite.
+_PLAIN_NUMBER = r"[0-9]+(?:\.[0-9]+(?:E-?[0-9])?)?"
+_PLAIN_LINE = rf'^("?)[0-9]{{1,15}}(?:;[ \t]*{_PLAIN_NUMBER}){{{len(MEASURES)}}}\1\z'
+_PLAIN_LINE_BYTES = 300
 _MEASURE_FIELD = rf";(?:{SPACES}({DECIMAL}){SPACES}(?=;|\z)|[^;]*+)"
 _TIME_FIELD = rf"^(?:{DECIMAL}|[+-]?(?i:nan|inf|infinity))\z"
 
@@ -46,6 +48,11 @@ def vm_id(path: Column) -> Column:
     return F.array_join(F.transform(F.split(stem, "/"), identifier), "_")
 
 
+def is_plain(line: Column) -> Column:
+    """Whether a raw line is of the commonest kind, which needs no trimming and no check of single fields."""
+    return (F.octet_length(line) <= _PLAIN_LINE_BYTES) & line.rlike(_PLAIN_LINE)
+
+
 def fields(text: Column) -> Column:
     """The fields of a non-empty line, without the white space that follows each semicolon."""
     return F.split(text, f";{SPACES}")
@@ -78,17 +85,13 @@ def epoch_datetime(epoch: str) -> Column:
         END""")
 
 
-def _blank_unreadable(text: Column) -> Column:
+def blank_unreadable(text: Column) -> Column:
+    """A line with every measure that is not a decimal number left empty."""
     return F.regexp_replace(text, _MEASURE_FIELD, ";$1")
 
 
-def numeric_fields(text: Column) -> Column:
-    """The fields of a line, with every measure that is not a decimal number left empty."""
-    return F.split(F.when(text.rlike(_PLAIN_LINE), text).otherwise(_blank_unreadable(text)), ";")
-
-
 def unreadable_measures(text: Column) -> Column:
     """How many measures of a line of full width are not finite numbers."""
-    cells = F.array_remove(F.slice(F.split(_blank_unreadable(text), ";"), 2, len(MEASURES)), "")
-    readable = F.size(F.filter(cells, lambda cell: F.abs(cell.cast("double")) < float("inf")))
-    return F.when(text.rlike(_PLAIN_LINE), 0).otherwise(len(MEASURES) - readable)
+    cells = F.array_remove(F.slice(F.split(blank_unreadable(text), ";"), 2, len(MEASURES)), "")
+    finite = F.array_remove(F.array_remove(cells.cast("array<double>"), math.inf), -math.inf)
+    return len(MEASURES) - F.size(finite)

@@ -77,7 +77,8 @@ def unplaced_vms(vm_days: DataFrame, placements: DataFrame) -> DataFrame:
 
 def placement_distribution(placements: DataFrame, specs: DataFrame) -> DataFrame:
     """Distinct VMs and clusters per value of cluster, trace type and each cluster attribute."""
-    entries = with_attributes(placements.where(NAMES_A_CLUSTER), specs)
+    attributes = specs.select("cluster_name", *CLUSTER_ATTRIBUTES)
+    entries = lookup_join(placements.where(NAMES_A_CLUSTER), attributes, ["cluster_name"], "left")
     dimensions = ["cluster_name", "trace_type", *CLUSTER_ATTRIBUTES]
     labelled = entries.unpivot(["vm_id", F.col("cluster_name").alias("host")], dimensions, "dimension", "label")
     return labelled.groupBy("dimension", "label").agg(

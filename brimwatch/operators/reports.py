@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.functions.text import csv_fields, csv_value, finite_number, month_or_day
+from brimwatch.operators.skew import lookup_join
+from brimwatch.session import checkpoint
 from brimwatch.vocabulary import INDEX_COLUMN_PREFIX
 
 _AMOUNTS = ("usable_capacity_tb", "used_capacity_tb")
 REPORT_COLUMNS = ("month", "cluster_name", "business_unit", *_AMOUNTS)
 
-# Lines meet their header in blocks of this many, so that one huge report is spread over many tasks.
-LINES_PER_BLOCK = 10_000
-
 
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("line_text")), lambda field: F.coalesce(csv_value(field), F.lit("")))
@@ -20,18 +19,13 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _cells(lines: DataFrame) -> DataFrame:
     """Every line, with `is_data` and the text that a data line has under each of `REPORT_COLUMNS`."""
-    blocked = lines.selectExpr(
-        "*", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no != 1 AND line_text != '' AS is_data"
-    )
-    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in REPORT_COLUMNS)
-    layouts = _headers(lines).selectExpr("report_file", f"array({places}) AS places")
-    block_layouts = blocked.select("report_file", "block").distinct().join(layouts, "report_file")
+    places = [f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in REPORT_COLUMNS]
+    layouts = checkpoint(_headers(lines).selectExpr("report_file", *places))
     return (
-        blocked.join(block_layouts, ["report_file", "block"], "left")
+        lookup_join(lines, layouts, ["report_file"], "left")
+        .withColumn("is_data", F.expr("line_no != 1 AND line_text != ''"))
         .withColumn("fields", F.when(F.col("is_data"), csv_fields(F.col("line_text"))))
-        .withColumns({
-            name: csv_value(F.expr(f"get(fields, places[{index}])")) for index, name in enumerate(REPORT_COLUMNS)
-        })
+        .withColumns({name: csv_value(F.get("fields", f"{name}_place")) for name in REPORT_COLUMNS})
     )
 
 

@@ -54,16 +54,23 @@ def file_counts(catalog: DataFrame) -> DataFrame:
     return labelled.groupBy("dimension", "label").agg(file_count).unionByName(total)
 
 
+def _if_plain(shortcut: Column | int, general: Column) -> Column:
+    """`general`, computed by a cheaper `shortcut` for plain lines, on which the two agree."""
+    return F.when(F.col("is_plain"), shortcut).otherwise(general)
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add each line's bare `text`, its field count and the time that its first field stands for."""
+    line, head, first = F.col("line_text"), F.substring_index("text", ";", 1), F.col("first_field")
     return (
-        lines.withColumn("trimmed", strip("line_text"))
+        lines.withColumn("is_plain", traces.is_plain(line))
+        .withColumn("trimmed", _if_plain(line, strip(line)))
         .withColumn("text", unquote(F.col("trimmed")))
         .withColumns({
-            "field_count": F.expr("if(text = '', 0L, 1 + octet_length(text) - octet_length(replace(text, ';', '')))"),
-            "first_field": strip(F.substring_index("text", ";", 1)),
+            "field_count": _if_plain(TRACE_WIDTH, F.expr("if(text = '', 0L, size(split(text, ';')))")),
+            "first_field": _if_plain(head, strip(head)),
         })
-        .withColumn("timestamp_raw", traces.epoch_number(F.col("first_field")))
+        .withColumn("timestamp_raw", _if_plain(first.try_cast("bigint"), traces.epoch_number(first)))
         .withColumns({
             "timestamp_unit_detected": traces.epoch_unit("timestamp_raw"),
             "datetime": traces.epoch_datetime("timestamp_raw"),
@@ -90,7 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def coerced_cells() -> Column:
     """How many measures of a classified line become null in its sample; 0 if it gives no sample."""
-    unreadable = traces.unreadable_measures(F.col("text"))
+    unreadable = _if_plain(0, traces.unreadable_measures(F.col("text")))
     return F.when(F.expr("status = 'accepted'"), unreadable).otherwise(0).cast("bigint")
 
 
@@ -104,7 +111,8 @@ def to_samples(classified: DataFrame) -> DataFrame:
 
     An unreadable measure becomes null; it does not cost the rest of the sample.
     """
-    cells = classified.where("status = 'accepted'").withColumn("cells", traces.numeric_fields(F.col("text")))
+    numeric = _if_plain(F.col("text"), traces.blank_unreadable(F.col("text")))
+    cells = classified.where("status = 'accepted'").withColumn("cells", F.split(numeric, ";"))
     numbers = cells.selectExpr(
         "*",
         "to_date(datetime) AS date",

@@ -22,7 +22,7 @@ from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.sources import files
-from brimwatch.sources.deliveries import Delivery, folder_delivery, table_delivery
+from brimwatch.sources.deliveries import Delivery, open_delivery
 from brimwatch.vocabulary import CLUSTER_ATTRIBUTES
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ class FullRun(Run):
     """All stages in order, each reading what the earlier ones stored.
 
     Args:
-        traces: the folder of raw trace files, or a `Delivery`.
+        traces_dir: the folder with the raw trace files, or with the two tables of a loaded delivery.
         output_dir: where the tables, check reports and progress markers go.
         placements: the register of VMs and clusters. Without it, VMs are dealt into new clusters.
         specs: the asset register. Without it, cluster sizes are assumed and labelled as such.
@@ -57,14 +57,14 @@ class FullRun(Run):
     def __init__(
         self,
         spark: SparkSession,
-        traces: str | Delivery,
+        traces_dir: str,
         output_dir: str | None = None,
         policy: Policy = DEFAULT_POLICY,
         placements: DataFrame | None = None,
         specs: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, output_dir, policy)
-        self._traces = traces
+        self._traces_dir = traces_dir
         self._given_placements = placements
         self._given_specs = specs
 
@@ -132,7 +132,7 @@ class FullRun(Run):
 
     @cached_property
     def _delivery(self) -> Delivery:
-        return self._traces if isinstance(self._traces, Delivery) else folder_delivery(self.spark, self._traces)
+        return open_delivery(self.spark, self._traces_dir)
 
     @property
     def _placements(self) -> DataFrame:
@@ -193,7 +193,7 @@ def run_on_tables(
 ) -> FullRun:
     """A run, not yet executed, on the delivery and the two registers in a folder of input tables."""
     inputs = Inputs(spark, data_dir, policy, verify=True)
-    return FullRun(spark, table_delivery(spark, data_dir), output_dir, policy, inputs.placements, inputs.specs)
+    return FullRun(spark, data_dir, output_dir, policy, inputs.placements, inputs.specs)
 
 
 def run_traces_to_risk(
@@ -245,6 +245,6 @@ def plan_from_traces_alone(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Run every stage without any register, on assigned clusters of assumed size, and return the risks."""
-    run = FullRun(spark, table_delivery(spark, data_dir), output_dir, policy)
+    run = FullRun(spark, data_dir, output_dir, policy)
     run.execute()
     return run.output.read(tables.CAPACITY_RISK_SUMMARY)

@@ -17,7 +17,7 @@ from brimwatch.plans.inputs import Inputs
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 from brimwatch.sources.batches import Batch, BatchStore
-from brimwatch.sources.deliveries import Delivery, table_delivery
+from brimwatch.sources.deliveries import Delivery, open_delivery
 from brimwatch.tables import VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
 from brimwatch.vocabulary import WORKLOAD_METRICS
 
@@ -68,14 +68,18 @@ def arrival_spans(rows: DataFrame, arrival: str, count: int, after: int | None =
         after = end
 
 
+def _not_yet_in(ledger: DataFrame, delivery: Delivery) -> Delivery:
+    return delivery.limited_to(checkpoint(delivery.catalog.join(ledger, "source_file", "left_anti")))
+
+
 def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAULT_POLICY) -> float | None:
     """Ingest the traces that the ledger lacks, and return their failure rate; None if there are none.
 
     Samples and ledger entries are committed together. In strict mode, a rate above the limit raises.
     """
-    arrived = checkpoint(delivery.catalog.join(store.read(FILE_LEDGER), "source_file", "left_anti"))
-    new = delivery.limited_to(arrived.select(*delivery.files.columns))
-    statistics = checkpoint(traces.file_statistics(new.catalog, new.lines()).drop("numeric_coerced_cells"))
+    new = _not_yet_in(store.read(FILE_LEDGER), delivery)
+    lines = new.catalogued_lines()
+    statistics = checkpoint(traces.file_statistics(new.catalog, lines))
     totals = traces.ingestion_totals(statistics).first()
     if totals.file_count == 0:
         return None
@@ -87,9 +91,8 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     log.log(logging.WARNING if too_high else logging.INFO, outcome)
     if too_high and policy.strict:
         raise QualityError("ingest", [outcome])
-    samples = traces.to_samples(traces.classify_lines(new.catalogued_lines()))
     with store.batch() as batch:
-        batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: statistics})
+        batch.write_all({VM_METRICS_CLEANED: traces.to_samples(traces.classify_lines(lines)), FILE_LEDGER: statistics})
     return totals.failed_parse_rate
 
 
@@ -101,7 +104,7 @@ def ingest_new_files(
     batches: int = 3,
 ) -> DataFrame:
     """Ingest the traces that arrived since the last run, oldest first, and return the ledger."""
-    store, delivery = BatchStore(spark, output_dir), table_delivery(spark, data_dir)
+    store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
     for _, in_span in arrival_spans(delivery.catalog, "delivered_at", batches):
         load_new_files(store, delivery.limited_to(delivery.files.where(in_span)), policy)
     stored = store.read(VM_METRICS_CLEANED).groupBy("source_file").agg(
@@ -118,17 +121,17 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
 
     A new store starts with the samples that are loaded already.
     """
-    store, delivery = BatchStore(spark, output_dir), table_delivery(spark, data_dir)
+    store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
 
     def append(samples: DataFrame, files: DataFrame) -> None:
+        absent = {name: F.lit(None) for name in SAMPLE_STORE.columns if name not in samples.columns}
         with store.batch() as batch:
-            batch.write(SAMPLE_STORE, samples.unionByName(store.read(SAMPLE_STORE, []), allowMissingColumns=True))
-            batch.write(APPENDED_FILES, files)
+            batch.write_all({SAMPLE_STORE: samples.withColumns(absent), APPENDED_FILES: files})
 
     if not store.commits():
         append(Inputs(spark, data_dir).samples, store.read(APPENDED_FILES))
-    new = delivery.limited_to(delivery.files.join(store.read(APPENDED_FILES), "source_file", "left_anti"))
-    if not new.catalog.isEmpty():
+    new = _not_yet_in(store.read(APPENDED_FILES), delivery)
+    if not new.files.isEmpty():
         parsed = traces.to_samples(traces.classify_lines(new.catalogued_lines()))
         append(parsed.withColumnRenamed("datetime", "sample_time"), new.catalog)
     return store.read(SAMPLE_STORE).groupBy("trace_type", F.expr("trunc(date(sample_time), 'month') AS month")).agg(

@@ -1,40 +1,39 @@
-"""Jobs that profile and parse a delivery of raw traces."""
+"""Jobs that profile and parse a delivery. Their `data_dir` holds its two tables, or the raw traces themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch import tables
 from brimwatch.operators import profiling, traces
 from brimwatch.plans import stages
-from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
-from brimwatch.sources.deliveries import table_delivery
+from brimwatch.sources.deliveries import list_delivery, open_delivery
 from brimwatch.sources.folders import OutputFolder
 
 
 def trace_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trace files with the type, month folder and VM that their paths give, and their lengths."""
-    delivery = table_delivery(spark, data_dir)
+    delivery = open_delivery(spark, data_dir)
     return traces.describe_files(delivery.catalog, delivery.lines())
 
 
 def trace_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trace files in total, by trace type and by month folder."""
-    return traces.file_counts(traces.trace_catalog(Inputs(spark, data_dir)[tables.TRACE_FILES]))
+    return traces.file_counts(traces.trace_catalog(list_delivery(spark, data_dir)))
 
 
 def profile_raw_traces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Inspect the opening lines of the first traces and decide whether the delivery is fit to ingest."""
-    profiles = stages.profile(Run(spark, output_dir, policy), table_delivery(spark, data_dir))
+    profiles = stages.profile(Run(spark, output_dir, policy), open_delivery(spark, data_dir))
     return profiles.select("source_file", *profiling.FINDINGS, "total_trace_files", "passed")
 
 
 def profile_every_trace(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Inspect the opening lines of every trace, to find odd formats anywhere in a large delivery."""
-    delivery = table_delivery(spark, data_dir)
+    delivery = open_delivery(spark, data_dir)
     profiles = profiling.profile_files(delivery.catalog, delivery.lines(), policy)
     return profiles.select("source_file", *profiling.FINDINGS, "passed")
 
@@ -51,7 +50,7 @@ def ingest_traces(
 
     A given `output_dir` must hold the profile of `profile_raw_traces`. A fresh folder is profiled first.
     """
-    run, delivery = Run(spark, output_dir, policy), table_delivery(spark, data_dir)
+    run, delivery = Run(spark, output_dir, policy), open_delivery(spark, data_dir)
     if output_dir is None:
         stages.profile(run, delivery)
     return stages.ingest(run, delivery)
@@ -59,7 +58,7 @@ def ingest_traces(
 
 def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every raw line its parse status, and quarantine the failed lines for repair."""
-    classified = traces.classify_lines(table_delivery(spark, data_dir).catalogued_lines())
+    classified = traces.classify_lines(open_delivery(spark, data_dir).catalogued_lines())
     OutputFolder(spark, output_dir).write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
     coerced = traces.coerced_cells().alias("coerced_cells")
     return classified.select("source_file", "line_no", "status", "field_count", coerced)
@@ -67,7 +66,7 @@ def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each trace's accepted, blank and failed lines, by kind of failure."""
-    delivery, table = table_delivery(spark, data_dir), tables.INGESTION_ERROR_SUMMARY
+    delivery, table = open_delivery(spark, data_dir), tables.INGESTION_ERROR_SUMMARY
     summary = checkpoint(traces.file_statistics(delivery.catalog, delivery.lines()).select(*table.columns))
     OutputFolder(spark, output_dir).write(table, summary)
     return summary
@@ -75,7 +74,7 @@ def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sum up an ingestion in one row, with the verdict of its gate."""
-    delivery = table_delivery(spark, data_dir)
+    delivery = open_delivery(spark, data_dir)
     totals = traces.ingestion_totals(traces.file_statistics(delivery.catalog, delivery.lines()))
     return totals.withColumn("passed", sum(traces.ingestion_violations(policy).values()) == 0)
 
@@ -84,6 +83,6 @@ def sample_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Publish the first samples in file and line order as a small CSV, for a look by eye."""
-    preview = stages.preview(table_delivery(spark, data_dir), policy.preview_rows)
+    preview = stages.preview(open_delivery(spark, data_dir), policy.preview_rows)
     OutputFolder(spark, output_dir).write(tables.VM_METRICS_SAMPLE, preview)
     return preview

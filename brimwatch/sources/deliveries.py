@@ -1,8 +1,9 @@
 """A delivery of trace files, which may be a raw folder or already loaded into two tables."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from brimwatch.operators.skew import fits_broadcast, lookup_join
 from brimwatch.operators.traces import trace_catalog
 from brimwatch.session import checkpoint
 from brimwatch.sources import trace_folder
-from brimwatch.sources.folders import read_input
+from brimwatch.sources.folders import has_input, read_input
 from brimwatch.tables import TRACE_FILES, TRACE_LINES
 from brimwatch.vocabulary import TRACE_SUFFIX
 
@@ -27,11 +28,6 @@ class Delivery(ABC):
         """The traces, with what their paths say."""
         return trace_catalog(self.files)
 
-    def leading(self, count: int) -> "Delivery":
-        """The first `count` traces in path order. Other files are not read."""
-        first = self.catalog.select("source_file").orderBy("source_file").take(count)
-        return self._where(F.col("source_file") <= first[-1].source_file if first else F.lit(False))
-
     @abstractmethod
     def lines(self) -> DataFrame:
         """Numbered lines, to be summed up per file. Lines of files outside the catalog may be among them."""
@@ -40,17 +36,23 @@ class Delivery(ABC):
     def catalogued_lines(self) -> DataFrame:
         """The numbered lines of exactly the traces, each with its trace type, month folder and VM."""
 
-    @abstractmethod
-    def limited_to(self, files: DataFrame) -> "Delivery":
-        """The part of the delivery that some of the rows of `files` make up. Other lines are not parsed."""
+    def limited_to(self, files: DataFrame) -> Self:
+        """The part of the delivery that some of the rows of `files` make up."""
+        return replace(self, files=files.select(*self.files.columns))
 
-    @abstractmethod
-    def _where(self, on_path: Column) -> "Delivery":
-        """The part of the delivery whose `source_file` meets a condition."""
+    def leading(self, count: int) -> Self:
+        """The first `count` traces in path order. Other files are not read."""
+        first = self.catalog.select("source_file").orderBy("source_file").take(count)
+        return self._where(F.col("source_file") <= first[-1].source_file if first else F.lit(False))
+
+    def _where(self, on_path: Column) -> Self:
+        return self.limited_to(self.files.where(on_path))
 
 
 @dataclass
 class TableDelivery(Delivery):
+    """A delivery whose text lies in a table of numbered lines."""
+
     trace_lines: DataFrame
 
     def lines(self) -> DataFrame:
@@ -64,16 +66,14 @@ class TableDelivery(Delivery):
         unlisted = self.lines().select("source_file").distinct().join(self.files, "source_file", "left_anti")
         return trace_catalog(lookup_join(self.lines(), checkpoint(unlisted), ["source_file"], "left_anti"))
 
-    def limited_to(self, files: DataFrame) -> Delivery:
-        lines = lookup_join(self.lines(), files.select("source_file"), ["source_file"], "left_semi")
-        return TableDelivery(files, lines)
-
-    def _where(self, on_path: Column) -> Delivery:
-        return TableDelivery(self.files.where(on_path), self.trace_lines.where(on_path))
+    def _where(self, on_path: Column) -> Self:
+        return replace(self, files=self.files.where(on_path), trace_lines=self.trace_lines.where(on_path))
 
 
 @dataclass
 class FolderDelivery(Delivery):
+    """A delivery whose text lies in files below `root`."""
+
     root: str
 
     def lines(self) -> DataFrame:
@@ -82,25 +82,24 @@ class FolderDelivery(Delivery):
     def catalogued_lines(self) -> DataFrame:
         return trace_folder.read_lines(self.catalog, self.root)
 
-    def limited_to(self, files: DataFrame) -> Delivery:
-        return FolderDelivery(files, self.root)
-
-    def _where(self, on_path: Column) -> Delivery:
-        return self.limited_to(self.files.where(on_path))
-
 
-def table_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    """The delivery in the input tables `trace_files` and `trace_lines`."""
-    return TableDelivery(read_input(spark, data_dir, TRACE_FILES), read_input(spark, data_dir, TRACE_LINES))
+def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The input table `trace_files` if `folder` has one; otherwise the files that lie below it right now."""
+    if has_input(spark, folder, TRACE_FILES):
+        return read_input(spark, folder, TRACE_FILES)
+    return trace_folder.list_folder(spark, folder)
 
 
-def folder_delivery(spark: SparkSession, raw_dir: str) -> Delivery:
-    """The delivery that lies below `raw_dir` right now."""
-    return FolderDelivery(trace_folder.list_folder(spark, raw_dir), raw_dir)
+def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The delivery in a folder of input tables, or in a folder of raw traces."""
+    files = list_delivery(spark, folder)
+    if has_input(spark, folder, TRACE_FILES):
+        return TableDelivery(files, read_input(spark, folder, TRACE_LINES))
+    return FolderDelivery(files, folder)
 
 
 def read_trace_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read a folder of raw traces into numbered lines. An empty file shows as line 0, without text."""
-    delivery = folder_delivery(spark, raw_dir)
+    delivery = FolderDelivery(trace_folder.list_folder(spark, raw_dir), raw_dir)
     empty = delivery.catalog.where("size_bytes = 0").selectExpr("source_file", "0L AS line_no", "NULL AS line_text")
     return delivery.lines().unionByName(empty)

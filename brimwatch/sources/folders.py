@@ -42,13 +42,21 @@ def without_nan(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _input_paths(folder: str, table: Table) -> list[str]:
+    return [table_path(folder, replace(table, file_format=kind)) for kind in ("parquet", "csv")]
+
+
+def has_input(spark: SparkSession, folder: str, table: Table) -> bool:
+    return any(files.exists(spark, path) for path in _input_paths(folder, table))
+
+
 def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = False) -> DataFrame:
     """An input table under its declared schema, with NaN as null.
 
     It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
     `verify`, first look at the stored schema and refuse missing or non-numeric columns.
     """
-    path, csv_path = table_path(folder, table), table_path(folder, replace(table, file_format="csv"))
+    path, csv_path = _input_paths(folder, table)
     if files.exists(spark, path):
         if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
             raise QualityError(table.name, faults)

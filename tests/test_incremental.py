@@ -12,7 +12,7 @@ from brimwatch.plans import forecasting, incremental, incremental_sql, ingestion
 from brimwatch.policy import Policy
 from brimwatch.sources import batches, files
 from brimwatch.sources.batches import BatchStore
-from brimwatch.sources.deliveries import folder_delivery
+from brimwatch.sources.deliveries import open_delivery
 from brimwatch.sources.folders import stream_input
 from brimwatch.streaming import readings as reading_streams
 from brimwatch.streaming import readings_sql, samples, samples_sql
@@ -226,7 +226,7 @@ def test_only_new_raw_files_are_parsed_and_their_failure_rate_is_reported(spark,
     store = BatchStore(spark, output_dir)
 
     def load(traces, policy=Policy()):
-        return incremental.load_new_files(store, folder_delivery(spark, write_files(tmp_path / "raw", traces)), policy)
+        return incremental.load_new_files(store, open_delivery(spark, write_files(tmp_path / "raw", traces)), policy)
 
     assert load({"a.csv": [line()] * 2, "empty.csv": []}) == 0
     # The junk lines are made up. Those in the file that is loaded already must go unnoticed.

@@ -1,17 +1,19 @@
 """Profiling and parsing of trace lines. The broken lines are made up for these tests."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
 
 from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.plans import ingestion, stages
+from brimwatch.plans import ingestion, ingestion_sql, stages
 from brimwatch.plans.run import Run
 from brimwatch.policy import Policy
 from brimwatch.sources.folders import OutputFolder
-from tests.support import HEADER, assert_same_rows, by, csv_lines, delivery, dicts, line, records, violations
+from brimwatch.streaming import samples
+from tests.support import HEADER, assert_same_rows, by, csv_lines, delivery, dicts, line, records, run_sql, violations
 
 TRACE = "fastStorage/2013-8/1.csv"
 STRICT = Policy(strict=True)
@@ -131,3 +133,22 @@ def test_the_preview_looks_past_any_number_of_files_without_a_sample(spark, data
     folder = data(**delivery({**files, "Rnd/2013-8/003.csv": [line(write=1)], TRACE: [line(write=2), line(write=3)]}))
     found = by(ingestion.sample_preview(spark, folder, policy=Policy(preview_rows=2)), "position")
     assert {position: row.disk_write_kbps for position, row in found.items()} == {1: 1, 2: 2}
+
+
+def test_randomly_damaged_lines_are_parsed_as_the_sql_states(spark, data):
+    rng = random.Random(12)
+    pieces = ["", *'0019.;;eE+- \t",d', chr(0xA0), "E7", "9" * 310]
+
+    def damaged(text):
+        for _ in range(rng.randrange(3)):
+            place = rng.choice([0, len(text), rng.randrange(len(text)), rng.randrange(len(text))])
+            text = text[:place] + rng.choice(pieces) + text[place + rng.randrange(2) :]
+        return text
+
+    sound = [line(), line(separator=";"), f'"{line(1376314846000, separator="; ")}"']
+    folder = data(**delivery({TRACE: [damaged(rng.choice(sound)) for _ in range(20_000)]}))
+    for job, sql in (
+        (ingestion.classify_trace_lines, ingestion_sql.CLASSIFIED_LINES),
+        (samples.stream_ingest_traces, ingestion_sql.NUMBERED_SAMPLES),
+    ):
+        assert_same_rows(dicts(job(spark, folder)), run_sql(folder, sql))

@@ -144,6 +144,8 @@ def test_splitting_large_groups_leaves_the_result_unchanged(spark, awkward, job)
         (ingestion.trace_file_catalog, {}),
         (ingestion.ingest_traces, {}),
         (incremental.append_to_sample_store, {}),
+        (clusters.placement_distribution, {}),
+        (reports.normalize_report_files, {}),
         (workload.workload_features, {"policy": Policy(max_group_rows=70)}),
         (incremental.upsert_vm_daily_metrics, {"policy": Policy(max_group_rows=70), "batches": 2}),
         (samples.stream_spike_alerts, {"policy": Policy(max_group_rows=70)}),

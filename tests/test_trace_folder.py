@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from brimwatch.plans import ingestion
 from brimwatch.sources import trace_folder
-from brimwatch.sources.deliveries import folder_delivery, read_trace_folder
-from tests.support import by, numbered, records, write_files
+from brimwatch.sources.deliveries import open_delivery, read_trace_folder
+from tests.support import HEADER, assert_same_rows, by, delivery, dicts, line, numbered, records, write_files
 
 
 def triples(lines):
@@ -49,13 +50,19 @@ def test_lines_keep_their_numbers_wherever_the_blocks_are_cut(spark, tmp_path, b
 def test_a_delivery_is_what_lay_there_when_it_was_opened(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": ["first"]})
     os.utime(tmp_path / "a.csv", (0, 1376314846))
-    delivery = folder_delivery(spark, root)
+    opened = open_delivery(spark, root)
     write_files(tmp_path, {"a.csv": ["first", "appended later"], "b.csv": ["new"]})
-    assert triples(delivery.lines()) == [("a.csv", 1, "first")]
-    assert by(delivery.files, "source_file")["a.csv"].delivered_at == datetime(2013, 8, 12, 13, 40, 46)
+    assert triples(opened.lines()) == [("a.csv", 1, "first")]
+    assert by(opened.files, "source_file")["a.csv"].delivered_at == datetime(2013, 8, 12, 13, 40, 46)
 
 
 def test_an_empty_folder_has_no_lines_and_a_missing_one_is_refused(spark, tmp_path):
     assert read_trace_folder(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
         read_trace_folder(spark, str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize("job", [ingestion.trace_file_counts, ingestion.profile_every_trace, ingestion.ingest_summary])
+def test_a_job_gives_the_same_on_a_raw_folder_as_on_its_tables(spark, data, tmp_path, job):
+    traces = {"Rnd/2013-8/1.csv": [HEADER, line(), "", "junk"], "Rnd/2013-8/empty.csv": [], "notes.txt": [line()]}
+    assert_same_rows(dicts(job(spark, write_files(tmp_path, traces))), dicts(job(spark, data(**delivery(traces)))))
