@@ -7,6 +7,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,30 +34,29 @@ from brimwatch.session import session_builder
 from brimwatch.sources.folders import OutputFolder, read_input
 from brimwatch.streaming import readings, samples
 
-_JOB_MODULES = (
-    full_run,
-    ingestion,
-    workload,
-    clusters,
-    capacity,
-    forecasting,
-    risk,
-    hindsight,
-    dashboards,
-    quality,
-    reports,
-    sketches,
-    incremental,
-    samples,
-    readings,
-)
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions from a session and a data folder to a DataFrame."""
+_JOB_FAMILIES = {
+    "The whole run": full_run,
+    "Raw traces": ingestion,
+    "VM workload": workload,
+    "Placement and cluster workload": clusters,
+    "Inventory and estimated use": capacity,
+    "Forecasting": forecasting,
+    "Risk and planning": risk,
+    "Reviewing forecasts": hindsight,
+    "Dashboard tables": dashboards,
+    "Data quality": quality,
+    "Old reports": reports,
+    "Approximate answers": sketches,
+    "Incremental loads": incremental,
+    "Streams of samples": samples,
+    "Streams of capacity reports": readings,
+}
+
+
+def _jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is a function from a session and a data folder to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -64,6 +64,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    return {name: job for module in _JOB_FAMILIES.values() for name, job in _jobs_in(module).items()}
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     defaults = {field: default for field, default in asdict(DEFAULT_POLICY).items() if field != "strict"}
@@ -161,8 +166,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    print("# Jobs\n\nEach job returns a table. One that is marked (s) also stores tables in its output folder.")
+    for title, module in _JOB_FAMILIES.items():
+        print(f"\n## {title} (`{module.__name__}`)\n")
+        for name, job in _jobs_in(module).items():
+            mark = " (s)" if "output_dir" in inspect.signature(job).parameters else ""
+            print(f"- `{name}`{mark}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

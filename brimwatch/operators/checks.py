@@ -75,7 +75,7 @@ def unique_key(rows: DataFrame, table_name: str, check_name: str, key: Sequence[
 
 def value_span(rows: DataFrame, key: str, attribute: str) -> DataFrame:
     """Per `key`, the `least` and `greatest` known `attribute`. They differ if the key has several."""
-    pairs = rows.select(key, attribute).dropna().distinct()
+    pairs = rows.where(f"{key} IS NOT NULL AND {attribute} IS NOT NULL").select(key, attribute).distinct()
     return pairs.groupBy(key).agg(F.min(attribute).alias("least"), F.max(attribute).alias("greatest"))
 
 

@@ -16,7 +16,7 @@ from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
-from brimwatch.sources.batches import Batch, BatchStore
+from brimwatch.sources.batches import Batch, BatchStore, since_oldest
 from brimwatch.sources.deliveries import Delivery, open_delivery
 from brimwatch.tables import VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
 from brimwatch.vocabulary import WORKLOAD_METRICS
@@ -146,8 +146,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_reports(batch: Batch, reports: DataFrame) -> DataFrame:
     """Merge `reports` into `DAILY_READINGS` and return the cluster-days that they added or restated."""
-    oldest = reports.select(F.min("reading_date")).scalar()
-    stored = batch.read(DAILY_READINGS).where(F.col("reading_date") >= oldest)
+    stored = since_oldest(batch.read(DAILY_READINGS), "reading_date", reports)
     stored_ids = stored.select(*readings.REPORT_DAY, F.col("reading_id").alias("stored_id"))
     arrived = readings.valid_reports(reports).join(stored_ids, list(readings.REPORT_DAY), "left")
     return batch.write(DAILY_READINGS, arrived.where("stored_id IS NULL OR reading_id > stored_id"))

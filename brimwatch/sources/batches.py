@@ -107,6 +107,11 @@ class Batch:
         concurrently(self._store.spark, [partial(self.write, table, rows) for table, rows in results.items()])
 
 
+def since_oldest(stored: DataFrame, date: str, arrived: DataFrame) -> DataFrame:
+    """The `stored` rows from the oldest `date` in `arrived` on. Parquet statistics skip the older files."""
+    return stored.where(F.col(date) >= arrived.select(F.min(date)).scalar())
+
+
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc("version"))
     return versions.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")

@@ -1,4 +1,7 @@
-"""Small marker and report files, on whichever file system Spark itself would use for a path."""
+"""Small marker and report files, on whichever file system Spark itself would use for a path.
+
+PySpark has no file API of its own. This module alone reaches through the session to Hadoop's.
+"""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)

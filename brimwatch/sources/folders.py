@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# A smaller table is read as one partition, which lets Spark group and sort it without any shuffle.
+_TINY_BYTES = 1 << 20
+
 # A stream works a long backlog off in pieces of this size, so that a stop costs one piece at most.
 _BYTES_PER_BATCH = 256 << 30
 
@@ -101,9 +104,11 @@ class OutputFolder:
             raise MissingTableError(f"{table_path(self.root, table)} is missing or incomplete")
 
     def read(self, table: Table) -> DataFrame:
+        """A complete table under its declared schema."""
         self.require(table)
-        reader = self.spark.read.schema(table.schema)
-        return reader.load(table_path(self.root, table), table.file_format, **_options(table))
+        path = table_path(self.root, table)
+        rows = self.spark.read.load(path, table.file_format, table.schema, **_options(table))
+        return rows.coalesce(1) if files.size(self.spark, path) < _TINY_BYTES else rows
 
     def read_as_text(self, table: Table) -> DataFrame:
         """A CSV table as an outside tool sees it: the columns that its header names, all as text."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brimwatch import tables
 from brimwatch.operators import capacity, placement, rollups, traces, workload
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.sources.batches import Batch, BatchStore
+from brimwatch.sources.batches import Batch, BatchStore, since_oldest
 from brimwatch.sources.deliveries import TableDelivery
 from brimwatch.sources.folders import OutputFolder, read_input, stream_input
 from brimwatch.streaming.sink import start
@@ -33,7 +33,9 @@ VM_DAILY_LOAD = Table(
     key=workload.VM_DAY,
 )
 VM_DAILY_WRITES = Table(
-    "vm_daily_writes", "vm_id string, trace_type string, date date, avg_disk_write_kbps double", key=workload.VM_DAY
+    "vm_daily_writes",
+    "vm_id string, trace_type string, date date, rate_sum double, rate_count bigint",
+    key=workload.VM_DAY,
 )
 CLUSTER_GROWTH = Table(
     "cluster_growth",
@@ -89,6 +91,17 @@ def follow_vm_daily_load(samples: DataFrame, store: BatchStore, every: str | Non
     return start(vm_days, store, lambda batch, changed: batch.write(VM_DAILY_LOAD, changed), every)
 
 
+def _add_write_rates(batch: Batch, samples: DataFrame) -> DataFrame:
+    """Add the write rates of `samples` to the sums in `VM_DAILY_WRITES`, and return the changed VM-days."""
+    arrived = workload.sample_features(samples).selectExpr(
+        *workload.VM_DAY, "disk_write_kbps AS rate_sum", "nvl2(disk_write_kbps, 1, 0) AS rate_count", "true AS is_new"
+    )
+    stored = since_oldest(batch.read(VM_DAILY_WRITES), "date", arrived).withColumn("is_new", F.lit(False))
+    totals = (F.sum("rate_sum").alias("rate_sum"), F.sum("rate_count").alias("rate_count"))
+    merged = arrived.unionByName(stored).groupBy(*workload.VM_DAY).agg(*totals, F.bool_or("is_new").alias("is_new"))
+    return batch.write(VM_DAILY_WRITES, merged.where("is_new"))
+
+
 def follow_cluster_growth(
     samples: DataFrame,
     placements: DataFrame,
@@ -98,18 +111,19 @@ def follow_cluster_growth(
 ) -> StreamingQuery:
     """Upsert into `CLUSTER_GROWTH` the cluster-days on which some VM's mean write rate has changed.
 
-    A mean of means cannot be updated in place, so the VMs' means are stored and those days recomputed.
+    A mean of means cannot be updated in place, so the VMs' sums are stored and those days recomputed.
     """
     cluster_day = list(CLUSTER_GROWTH.key)
 
-    def recompute(batch: Batch, vm_days: DataFrame) -> None:
-        changed = batch.write(VM_DAILY_WRITES, vm_days)
+    def recompute(batch: Batch, arrived: DataFrame) -> None:
+        changed = _add_write_rates(batch, arrived)
         touched = placement.placed(changed, placements).select(*cluster_day).distinct()
-        recent = batch.read(VM_DAILY_WRITES).where(F.col("date") >= changed.select(F.min("date")).scalar())
-        days = rollups.cluster_daily(placement.placed(recent, placements)).join(touched, cluster_day)
+        recent = since_oldest(batch.read(VM_DAILY_WRITES), "date", changed)
+        vm_days = recent.withColumn("avg_disk_write_kbps", F.try_divide("rate_sum", "rate_count"))
+        days = rollups.cluster_daily(placement.placed(vm_days, placements)).join(touched, cluster_day)
         batch.write(CLUSTER_GROWTH, capacity.with_growth(days, policy.retention_factor))
 
-    return start(workload.vm_daily_metrics(samples, ["avg_disk_write_kbps"]), store, recompute, every)
+    return start(samples, store, recompute, every)
 
 
 def follow_spike_alerts(

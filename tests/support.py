@@ -186,10 +186,16 @@ def violations(checks):
     return {row.check_name: row.violations for row in records(checks) if not row.passed}
 
 
+def database_of(folder, **options):
+    """An in-process DuckDB with a view of each input table."""
+    database = duckdb.connect(config=options)
+    for table in INPUTS:
+        database.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+    return database
+
+
 def run_sql(folder, sql):
-    with duckdb.connect() as database:
-        for table in INPUTS:
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+    with database_of(folder) as database:
         found = database.sql(sql)
         return [dict(zip(found.columns, row)) for row in found.fetchall()]
 
