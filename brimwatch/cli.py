@@ -12,7 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch import tables
-from brimwatch.errors import ChangedSettingsError, QualityError
+from brimwatch.errors import ChangedSettingsError, ConcurrentWriteError, QualityError
 from brimwatch.plans import (
     capacity,
     clusters,
@@ -186,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("brimwatch").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (QualityError, FileNotFoundError, ChangedSettingsError) as refusal:
+    except (QualityError, FileNotFoundError, ChangedSettingsError, ConcurrentWriteError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -16,4 +16,8 @@ class MissingTableError(FileNotFoundError):
 
 
 class ChangedSettingsError(ValueError):
-    """A stopped run was asked to go on under other settings than it began with."""
+    """A stopped run was asked to go on with other traces or settings than it began with."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed to a store while a batch was being prepared from its earlier state."""

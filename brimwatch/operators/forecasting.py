@@ -114,25 +114,29 @@ def _entrants(splits: DataFrame, test_count: str, policy: Policy) -> DataFrame:
     )
 
 
-_FROM_ORIGIN = "transform(actuals, (actual, i) -> level + (i + 1) * trend)"
+def _scored(entrants: DataFrame, prediction: str = "level + (past.seen + 1) * trend") -> DataFrame:
+    """Add `test_count` and `ERRORS`, in one fold over the `actuals`. MAPE skips actuals of 0.
 
-
-def _scored(entrants: DataFrame, predictions: str = _FROM_ORIGIN) -> DataFrame:
-    """Add `test_count` and `ERRORS` for the SQL array `predictions`. MAPE skips actuals of 0."""
-
-    def mean(array: str, term: str) -> str:
-        return f"try_divide(aggregate({array}, 0d, (total, e) -> total + {term}), size({array}))"
-
-    return (
-        entrants.selectExpr("*", f"zip_with(actuals, {predictions}, (actual, guess) -> actual - guess) AS errors")
-        .selectExpr("*", "array_compact(zip_with(errors, actuals, (e, actual) -> try_divide(e, actual))) AS shares")
-        .selectExpr(
-            "* EXCEPT (errors, shares)",
-            "bigint(size(actuals)) AS test_count",
-            f"{mean('errors', 'abs(e)')} AS mae",
-            f"sqrt({mean('errors', 'e * e')}) AS rmse",
-            f"{mean('shares', 'abs(e)')} * 100 AS mape",
-        )
+    `prediction` is SQL for the next value; by default it is made from the training values alone. It may use
+    `past.seen`, the number of test values so far, and `past.level` and `past.trend`, which follow them.
+    """
+    error, surprise = f"(actual - ({prediction}))", "(actual - (past.level + past.trend))"
+    totals = f"""aggregate(
+        actuals,
+        (0 AS seen, level, trend, 0d AS absolute, 0d AS squared, 0d AS relative),
+        (past, actual) -> (
+            past.seen + 1 AS seen,
+            actual - (1 - alpha) * {surprise} AS level,
+            past.trend + alpha * coalesce(beta, 0) * {surprise} AS trend,
+            past.absolute + abs({error}) AS absolute,
+            past.squared + pow({error}, 2) AS squared,
+            past.relative + if(actual = 0, 0, abs({error} / actual)) AS relative))"""
+    return entrants.withColumn("totals", F.expr(totals)).selectExpr(
+        "* EXCEPT (totals)",
+        "bigint(totals.seen) AS test_count",
+        "totals.absolute / totals.seen AS mae",
+        "sqrt(totals.squared / totals.seen) AS rmse",
+        "try_divide(totals.relative, size(array_remove(actuals, 0d))) * 100 AS mape",
     )
 
 
@@ -183,20 +187,12 @@ def baseline_backtest(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 def one_step_backtest(series: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Like `backtest`, but a model sees each test value after predicting it. Its weights stay fixed."""
-    expected = "(state.level + state.trend)"
-    predictions = f"""CASE model_name
-        WHEN '{NAIVE}' THEN slice(values, int(train_count), size(actuals))
-        WHEN '{MOVING_AVERAGE}' THEN transform(actuals, (actual, i) -> {_trailing_mean("train_count + i")})
-        ELSE aggregate(
-            actuals,
-            (level, trend, CAST(array() AS array<double>) AS made),
-            (state, actual) -> (
-                actual - (1 - alpha) * (actual - {expected}) AS level,
-                state.trend + alpha * coalesce(beta, 0) * (actual - {expected}) AS trend,
-                array_append(state.made, {expected}) AS made),
-            state -> state.made)
+    prediction = f"""CASE model_name
+        WHEN '{NAIVE}' THEN element_at(values, int(train_count + past.seen))
+        WHEN '{MOVING_AVERAGE}' THEN {_trailing_mean("train_count + past.seen")}
+        ELSE past.level + past.trend
     END"""
-    return _with_winner(_scored(_holdout_entrants(series, policy), predictions), key)
+    return _with_winner(_scored(_holdout_entrants(series, policy), prediction), key)
 
 
 def rolling_origin_backtest(

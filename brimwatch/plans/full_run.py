@@ -121,12 +121,13 @@ class FullRun(Run):
 
     def _fingerprint(self) -> str:
         settings = {name: value for name, value in asdict(self.policy).items() if name not in _HARMLESS_SETTINGS}
-        described = repr((sorted(settings.items()), [stage.name for stage in self.stages()]))
+        traces = files.qualified(self.spark, self._traces_dir)
+        described = repr((traces, sorted(settings.items()), [stage.name for stage in self.stages()]))
         return hashlib.sha256(described.encode()).hexdigest()[:16]
 
     def _finished(self, planned: Sequence[Stage], attempt: str) -> list[Stage]:
         if not attempt.endswith(self._fingerprint()):
-            raise ChangedSettingsError(f"The run in {self.output.root} began under other settings; start it anew.")
+            raise ChangedSettingsError(f"The run in {self.output.root} had other traces or settings; start it anew.")
         marked = files.names_in(self.spark, f"{self._progress}/{attempt}")
         return list(takewhile(lambda stage: stage.name in marked and all(map(self.output.has, stage.outputs)), planned))
 

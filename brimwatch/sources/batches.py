@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brimwatch.errors import ConcurrentWriteError
 from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.sources.folders import conformed
@@ -41,9 +42,10 @@ class BatchStore:
     def last_batch(self) -> int | None:
         """The id of the latest committed batch. Ids must rise from batch to batch."""
         commits = self.commits()
-        return int(commits[-1].split("_")[1]) if commits else None
+        return _batch_id(commits[-1]) if commits else None
 
     def has(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, is committed."""
         last = self.last_batch()
         return last is not None and batch_id <= last
 
@@ -71,11 +73,13 @@ class BatchStore:
         """The next batch, committed if the block ends normally. It must write each of the store's tables."""
         commits = self.commits()
         batch_id = len(commits) if batch_id is None else batch_id
-        if self.has(batch_id):
+        if commits and batch_id <= _batch_id(commits[-1]):
             raise ValueError(f"batch {batch_id} is already part of {self.root}")
         kind = _SNAPSHOT if len(commits) % BATCHES_PER_SNAPSHOT == 0 else "changes"
         name = f"{len(commits):012d}_{batch_id}_{uuid.uuid4().hex}_{kind}"
         yield Batch(self, commits, name)
+        if self.commits() != commits:
+            raise ConcurrentWriteError(f"{self.root} has changed since batch {batch_id} began; run it again")
         files.write_text(self.spark, f"{self.root}/commits/{name}")
 
 
@@ -112,6 +116,11 @@ def since_oldest(stored: DataFrame, date: str, arrived: DataFrame) -> DataFrame:
     return stored.where(F.col(date) >= arrived.select(F.min(date)).scalar())
 
 
+def _batch_id(commit: str) -> int:
+    """A commit is named `<position>_<batch id>_<attempt>_<kind>`."""
+    return int(commit.split("_")[1])
+
+
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc("version"))
     return versions.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")

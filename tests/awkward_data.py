@@ -134,7 +134,7 @@ def _readings(rng):
         *readings("big", [80 + number / 4 for number in range(45)], growth=0.25),
         *readings("line", [10 + 0.1 * number for number in range(95)], growth=0.125),
         *readings("flat", [0.1] * 30),
-        *readings("zeros", [0.0] * 40),
+        *readings("zeros", [0.0] * 39 + [-0.0]),
         *readings("draining", [max(0.0, 70.0 - 2 * number) for number in range(40)], growth=-2.0),
         *readings("zero usable", [5.0, 6.0], usable=0.0),
         *readings("negative usable", [-90.0, -95.0], usable=-100.0),

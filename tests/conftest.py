@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,6 +8,26 @@ from brimwatch.session import session_builder
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a `side_by_side` test together with its first, and report each one's outcome in turn.
+
+    A tiny Spark job keeps hardly one core busy. The cases share their fixtures and must not change them.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.obj
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.obj is test):
+                case.stash[_OUTCOME] = pool.submit(test, **(fixtures | case.callspec.params))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,6 +67,12 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(fleet, awkward, empty):
+    """The three folders by name."""
+    return {"fleet": fleet, "awkward": awkward, "empty": empty}
+
+
 @pytest.fixture
 def data(tmp_path_factory):
     """A function that writes the given rows as input tables, the others empty, and returns their folder."""

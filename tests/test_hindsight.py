@@ -51,9 +51,10 @@ def test_crossings_are_foreseen_missed_or_made_up(spark, data):
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("name", "held_out"), [("fleet", 90), ("awkward", 9), ("empty", 90)])
-def test_warnings_are_those_of_a_forecast_that_never_saw_the_held_out_days(spark, request, data, name, held_out):
-    folder = request.getfixturevalue(name)
+def test_warnings_are_those_of_a_forecast_that_never_saw_the_held_out_days(spark, folders, data, name, held_out):
+    folder = folders[name]
     known, later = defaultdict(list), defaultdict(list)
     for cluster, days in brute_force.histories(stored_rows(folder, tables.CAPACITY_READINGS)).items():
         for row in days:
@@ -101,10 +102,11 @@ def test_the_earlier_level_knows_nothing_of_reports_that_came_after_it(spark, da
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["awkward", "empty"])
-def test_the_current_level_is_that_of_the_risk_summary(spark, request, name):
+def test_the_current_level_is_that_of_the_risk_summary(spark, folders, name):
     def levels(job):
-        found = by(job(spark, request.getfixturevalue(name)).where("risk_level IS NOT NULL"), "cluster_name")
+        found = by(job(spark, folders[name]).where("risk_level IS NOT NULL"), "cluster_name")
         return {cluster: (row.risk_level, row.days_until_85_pct) for cluster, row in found.items()}
 
     assert levels(hindsight.risk_level_changes) == levels(risk.forecast_risk_summary)

@@ -3,11 +3,12 @@
 import logging
 import random
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from brimwatch import tables
-from brimwatch.errors import QualityError
+from brimwatch.errors import ConcurrentWriteError, QualityError
 from brimwatch.plans import forecasting, incremental, incremental_sql, ingestion_sql, inputs_sql, workload_sql
 from brimwatch.policy import Policy
 from brimwatch.sources import batches, files
@@ -40,18 +41,26 @@ from tests.support import (
 
 LOG = tables.Table("log", "name string, amount bigint")
 LATEST = tables.Table("latest", LOG.schema, key=("name",))
+DOOMED_STORES = set()
 
 
-@contextmanager
-def stopped_before_commit():
-    """The block must fail after it has written a batch's data, just before the batch would count."""
+@pytest.fixture(autouse=True)
+def stoppable_stores(monkeypatch):
+    def write_unless_doomed(spark, path, text="", write=files.write_text):
+        if path.rpartition("/commits/")[0] in DOOMED_STORES:
+            raise ConnectionError("stopped before the commit")
+        write(spark, path, text)
+
+    monkeypatch.setattr(files, "write_text", write_unless_doomed)
 
-    def die(*_):
-        raise ConnectionError("stopped before the commit")
 
-    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="stopped before the commit"):
-        patched.setattr(files, "write_text", die)
+@contextmanager
+def stopped_before_commit(root):
+    """The block must fail after it has written a batch's data to `root`, just before the batch would count."""
+    DOOMED_STORES.add(root)
+    with pytest.raises(Exception, match="stopped before the commit"):
         yield
+    DOOMED_STORES.remove(root)
 
 
 def feed(spark, job, source, table, parts, tmp_path):
@@ -62,7 +71,7 @@ def feed(spark, job, source, table, parts, tmp_path):
     for turn, part in enumerate(parts):
         add_part(folder, table, part)
         if turn == 1:
-            with stopped_before_commit():
+            with stopped_before_commit(output_dir):
                 job(spark, folder, output_dir)
         job(spark, folder, output_dir)
     commits = BatchStore(spark, output_dir).commits()
@@ -92,7 +101,7 @@ def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_d
     assert store.read(LATEST).count() == 0
     apply(3, ("a", 1), ("a", 2), ("b", 1), ("c", 1))
     apply(5, ("a", 3))
-    with stopped_before_commit():
+    with stopped_before_commit(output_dir):
         apply(8, ("a", 99))
     assert store.read(LOG).count() == 5
     apply(8, ("b", 4), ("b", 5))
@@ -104,6 +113,16 @@ def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_d
     assert store.read(LOG).count() == 8
 
 
+def test_a_batch_that_another_writer_has_overtaken_is_not_committed(spark, output_dir):
+    store = BatchStore(spark, output_dir)
+    with pytest.raises(ConcurrentWriteError), store.batch() as slow:
+        slow.write(LOG, frame(spark, LOG, [("slow", 1)]))
+        with BatchStore(spark, output_dir).batch() as quick:
+            quick.write(LOG, frame(spark, LOG, [("quick", 1)]))
+    assert [row.name for row in records(store.read(LOG))] == ["quick"]
+
+
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
@@ -117,9 +136,10 @@ def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_d
 )
 def test_rows_may_come_in_any_order(spark, awkward, tmp_path, job, table, sql):
     parts = in_any_order(stored_rows(awkward, table))
-    assert_same_rows(feed(spark, job, awkward, table, parts, tmp_path), run_sql(awkward, sql))
+    assert_same_rows(feed(spark, job, awkward, table, parts, tmp_path / job.__name__), run_sql(awkward, sql))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "table", "arrival", "sql"),
     [
@@ -133,7 +153,7 @@ def test_a_later_run_goes_on_from_the_last_commit(spark, awkward, tmp_path, job,
     rows = stored_rows(awkward, table)
     middle = sorted(row[arrival] for row in rows)[len(rows) // 2]
     parts = [[row for row in rows if row[arrival] <= middle], [row for row in rows if row[arrival] > middle]]
-    result = feed(spark, lambda *arguments: job(*arguments, batches=1), awkward, table, parts, tmp_path)
+    result = feed(spark, partial(job, batches=1), awkward, table, parts, tmp_path / job.__name__)
     assert_same_rows(result, run_sql(awkward, sql))
 
 

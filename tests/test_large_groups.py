@@ -31,6 +31,7 @@ def _groups():
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("quantile", "max_rows"), [(0.95, 1000), (0.95, 3), (0.25, 3), (0, 3), (1, 1000)])
 def test_quantiles_by_counting_are_exact(spark, quantile, max_rows):
     groups = _groups()
@@ -43,6 +44,7 @@ def test_quantiles_by_counting_are_exact(spark, quantile, max_rows):
         assert found[name].of_y == pytest.approx(np.quantile([-v for v in values if v > 0], quantile), rel=1e-14, abs=0)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("max_rows", [2, 1000])
 @pytest.mark.parametrize(("values", "expected"), [([4.0, None, 1.0, 2.0, 3.0], 3.25), ([None] * 3, None), ([], None)])
 def test_overall_quantile_skips_nulls(spark, values, expected, max_rows):

@@ -13,7 +13,7 @@ from brimwatch.operators.balancing import balance_by_load
 from brimwatch.plans import clusters, clusters_sql
 from brimwatch.policy import Policy
 from tests.brute_force import known
-from tests.support import by, frame, records, run_sql, sample, settings, stored_rows
+from tests.support import by, frame, records, run_sql, sample, stored_rows
 
 
 def assigned(spark, samples, policy=Policy()):
@@ -21,6 +21,7 @@ def assigned(spark, samples, policy=Policy()):
     return {row.vm_id: row.cluster_name for row in records(placement.assign_clusters(roster, policy))}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("vms", "sizes"), [(1, [1]), (3, [3]), (5, [3, 2]), (39, [3] + [2] * 18), (43, [3] * 3 + [2] * 17)]
 )
@@ -59,9 +60,10 @@ def assert_no_single_move_helps(rows):
         assert all(totals[row.cluster_name] - row.write_load_kbps <= allowed for row in fleet if row.write_load_kbps)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["fleet", "awkward", "empty"])
-def test_balancing_covers_the_vms_and_clusters_of_the_plain_assignment(spark, request, name):
-    folder = request.getfixturevalue(name)
+def test_balancing_covers_the_vms_and_clusters_of_the_plain_assignment(spark, folders, name):
+    folder = folders[name]
     found = by(clusters.balance_vms_by_load(spark, folder), "vm_id")
     dealt = run_sql(folder, clusters_sql.ASSIGNED_CLUSTERS)
     assert found.keys() == {row["vm_id"] for row in dealt}
@@ -85,6 +87,7 @@ def _load_mixes():
     }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("mix", _load_mixes())
 def test_balancing_holds_for_any_mix_of_loads_and_any_row_order(spark, mix):
     samples = [
@@ -95,5 +98,6 @@ def test_balancing_holds_for_any_mix_of_loads_and_any_row_order(spark, mix):
     found = by(balance_by_load(frame(spark, tables.VM_SAMPLES, samples)), "vm_id")
     assert len(found) == len(samples)
     assert_no_single_move_helps(found.values())
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert by(balance_by_load(frame(spark, tables.VM_SAMPLES, samples[::-1])), "vm_id") == found
+    many_slices = spark.newSession()
+    many_slices.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert by(balance_by_load(frame(many_slices, tables.VM_SAMPLES, samples[::-1])), "vm_id") == found

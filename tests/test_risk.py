@@ -7,10 +7,10 @@ import pytest
 
 from brimwatch import tables
 from brimwatch.errors import QualityError
-from brimwatch.operators import planning
+from brimwatch.operators import inventory, planning
 from brimwatch.plans import capacity, risk, risk_sql
 from brimwatch.policy import Policy
-from brimwatch.vocabulary import RISK_ACTIONS
+from brimwatch.vocabulary import INVENTORY_RANGES, RISK_ACTIONS, TIERS
 from tests.support import (
     DAY,
     NAN,
@@ -53,6 +53,20 @@ def test_the_inventory_is_stored_without_its_problems_unless_strict_mode_refuses
     assert_same_rows(stored_rows(output_dir, tables.CAPACITY_INVENTORY), dicts(result.drop("problem")))
 
 
+def test_assumed_sizes_are_plausible_and_depend_on_seed_and_names_alone(spark):
+    def assumed(names, seed):
+        clusters = frame(spark, tables.CLUSTER_SPECS, [{"cluster_name": name} for name in names])
+        return dicts(inventory.assume_specs(clusters, Policy(seed=seed)).orderBy("cluster_name"))
+
+    names = [f"cluster {number:02d}" for number in range(40)]
+    specs = assumed(names, 42)
+    assert specs == assumed(names[::-1], 42) != assumed(names, 1)
+    for row, tier in zip(specs, [tier for tier in TIERS for _ in range(tier.quota)] * 2, strict=True):
+        assert tier.low_fraction <= row["starting_fraction"] < tier.high_fraction
+        assert all(low <= row[name] <= high for name, (low, high) in INVENTORY_RANGES.items())
+        assert 0.72 <= row["usable_ratio"] <= 0.82 and row["inventory_type"] == "Simulated"
+
+
 def test_risk_levels_at_their_boundaries(spark, data, output_dir):
     # Current use, growth, the one forecast day and its use; then the expected level.
     cases = {
@@ -82,9 +96,10 @@ def test_risk_levels_at_their_boundaries(spark, data, output_dir):
     assert [row["cluster_name"] for row in stored_rows(output_dir, tables.CAPACITY_RISK_SUMMARY)] == sorted(cases)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["fleet", "awkward", "empty"])
-def test_risk_from_the_own_forecast_follows_the_rules_for_a_supplied_one(spark, request, data, output_dir, name):
-    folder = request.getfixturevalue(name)
+def test_risk_from_the_own_forecast_follows_the_rules_for_a_supplied_one(spark, folders, data, tmp_path, name):
+    folder, output_dir = folders[name], str(tmp_path / name)
     found = dicts(risk.forecast_risk_summary(spark, folder, output_dir, Policy(strict=True)))
     forecast = stored_rows(output_dir, tables.FORECAST_RESULTS)
     as_planned = data(
@@ -112,9 +127,10 @@ def assert_sound_moves(moves, balances):
         assert sum(local) == pytest.approx(movable, abs=1e-6) and len(local) < len(members)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["fleet", "awkward", "empty"])
-def test_migrations_move_all_that_fits_within_each_neighbourhood(spark, request, name):
-    folder = request.getfixturevalue(name)
+def test_migrations_move_all_that_fits_within_each_neighbourhood(spark, folders, name):
+    folder = folders[name]
     parties = run_sql(
         folder,
         f"""SELECT cluster_name, datacenter, storage_platform, peak_used_tb - 0.8 * usable_capacity_tb AS excess

@@ -1,7 +1,5 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
-from functools import partial
-
 import pytest
 
 from brimwatch.operators import skew
@@ -29,7 +27,6 @@ from brimwatch.plans import (
     workload_sql,
 )
 from brimwatch.policy import Policy
-from brimwatch.session import concurrently
 from brimwatch.streaming import readings, readings_sql, samples, samples_sql
 from tests.support import assert_same_rows, dicts, run_sql, settings
 
@@ -112,14 +109,14 @@ def _name(job):
     return job.__name__
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
 @pytest.mark.parametrize("job", SPECIFICATIONS, ids=_name)
-def test_job_returns_what_its_sql_states(spark, job, fleet, awkward, empty):
-    def compare(folder):
-        assert_same_rows(dicts(job(spark, folder)), run_sql(folder, SPECIFICATIONS[job]))
-
-    concurrently(spark, [partial(compare, folder) for folder in (fleet, awkward, empty)])
+def test_job_returns_what_its_sql_states(spark, folders, job, tables):
+    assert_same_rows(dicts(job(spark, folders[tables])), run_sql(folders[tables], SPECIFICATIONS[job]))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job",
     [
@@ -138,6 +135,15 @@ def test_splitting_large_groups_leaves_the_result_unchanged(spark, awkward, job)
     assert_same_rows(dicts(result), run_sql(awkward, SPECIFICATIONS[job]))
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.side_by_side
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     ("job", "options"),
     [
@@ -151,7 +157,5 @@ def test_splitting_large_groups_leaves_the_result_unchanged(spark, awkward, job)
         (samples.stream_spike_alerts, {"policy": Policy(max_group_rows=70)}),
     ],
 )
-def test_the_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, job, options):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(dicts(job(spark, awkward, **options)), run_sql(awkward, SPECIFICATIONS[job]))
+def test_the_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, job, options):
+    assert_same_rows(dicts(job(spark, awkward, **options)), run_sql(awkward, SPECIFICATIONS[job]))

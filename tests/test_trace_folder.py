@@ -36,13 +36,14 @@ def test_line_ends_do_not_matter_and_bad_bytes_are_replaced(spark, tmp_path):
     assert triples(read_trace_folder(spark, f"file://{root}")) == expected
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("block_bytes", [1, 7, 64, 100_000])
 def test_lines_keep_their_numbers_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes):
     rng = random.Random(block_bytes)
     traces = {f"{name}.csv": ["é容" * rng.choice([0, 0, 1, 3, 40]) for _ in range(30)] + ["end"] for name in "abc"}
     traces["long.csv"] = ["x" * 3 * block_bytes, "", "y" * block_bytes]
     other_ends = {"b.csv": "\r\n".join([*traces["b.csv"], ""]).encode(), "c.csv": "\n".join(traces["c.csv"]).encode()}
-    root = write_files(tmp_path, traces | other_ends)
+    root = write_files(tmp_path / str(block_bytes), traces | other_ends)
     lines = trace_folder.read_lines(trace_folder.list_folder(spark, root), root, block_bytes)
     assert triples(lines) == sorted(numbered(traces))
 
@@ -62,7 +63,9 @@ def test_an_empty_folder_has_no_lines_and_a_missing_one_is_refused(spark, tmp_pa
         read_trace_folder(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", [ingestion.trace_file_counts, ingestion.profile_every_trace, ingestion.ingest_summary])
 def test_a_job_gives_the_same_on_a_raw_folder_as_on_its_tables(spark, data, tmp_path, job):
     traces = {"Rnd/2013-8/1.csv": [HEADER, line(), "", "junk"], "Rnd/2013-8/empty.csv": [], "notes.txt": [line()]}
-    assert_same_rows(dicts(job(spark, write_files(tmp_path, traces))), dicts(job(spark, data(**delivery(traces)))))
+    raw_dir = write_files(tmp_path / job.__name__, traces)
+    assert_same_rows(dicts(job(spark, raw_dir)), dicts(job(spark, data(**delivery(traces)))))

@@ -77,6 +77,7 @@ def test_missing_and_non_numeric_input_columns_are_refused(spark, data):
         workload.build_vm_daily_metrics(spark, str(Path(path).parent))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("limit", [1, 1000])
 @pytest.mark.parametrize(("metric", "expected"), [("sample_count", [2, 1, 1]), ("p95_disk_total_kbps", [95.5, 30, 0])])
 def test_a_single_metric_can_be_asked_for(spark, metric, expected, limit):
