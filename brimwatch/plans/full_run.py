@@ -35,7 +35,7 @@ RESULT_TABLES = (
 )
 
 # Settings that leave the stored rows as they are, and so may change between a stop and the restart.
-_HARMLESS_SETTINGS = ("strict", "advisory_checks", "max_group_rows", "max_group_values")
+_HARMLESS_SETTINGS = ("strict", "advisory_checks", "sample_partitions", "max_group_rows", "max_group_values")
 
 
 class Stage(NamedTuple):

@@ -32,6 +32,7 @@ DAILY_READINGS = Table(
     "daily_readings",
     """cluster_name string, reading_date date, reading_id bigint, used_capacity_tb double,
     usable_capacity_tb double, net_new_storage_tb double, reported_at timestamp_ntz""",
+    order=("reading_date",),
     key=readings.REPORT_DAY,
 )
 SAMPLE_HISTORY = Table(

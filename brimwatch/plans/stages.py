@@ -4,6 +4,8 @@ Each computes its result once, validates it, stores it and returns it. The same
 stand-alone jobs and the full run, which differ only in where the inputs come from.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,13 @@ def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> Data
     )
     verdict = run.validate("ingest", stage_checks.check_ingestion(statistics, run.policy))
     results = {tables.INGESTION_ERROR_SUMMARY: statistics}
-    if not verdict.blocking or (despite_failures and not run.policy.strict):
-        results |= {tables.VM_METRICS_CLEANED: samples, tables.VM_METRICS_SAMPLE: first_samples}
+    keep_samples = not verdict.blocking or (despite_failures and not run.policy.strict)
+    if keep_samples:
+        sample_table = replace(tables.VM_METRICS_CLEANED, partitions=run.policy.sample_partitions)
+        results |= {sample_table: samples, tables.VM_METRICS_SAMPLE: first_samples}
     run.store(verdict, results)
     run.enforce(verdict)
-    if tables.VM_METRICS_CLEANED in results:
-        return run.output.read(tables.VM_METRICS_CLEANED)
-    return samples.drop("line_no")
+    return run.output.read(tables.VM_METRICS_CLEANED) if keep_samples else samples.drop("line_no")
 
 
 def preview(delivery: Delivery, size: int) -> DataFrame:

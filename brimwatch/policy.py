@@ -26,6 +26,8 @@ class Policy:
         profile_lines: how many non-blank lines of a file a profile reads.
         max_failure_rate: the greatest share of data lines that may fail to parse.
         preview_rows: the size of the sample preview.
+        sample_partitions: columns by which the stored samples are split into folders, such as
+            `trace_type` and `month`. That costs a sort, and pays if other tools query the samples.
         spike_quantile: disk load above this quantile of the VM's own history is a spike.
         seed: fixes the order in which VMs are dealt to clusters, and assumed cluster sizes.
         clusters_per_type: the most clusters that one trace type is dealt into.
@@ -49,6 +51,7 @@ class Policy:
     profile_lines: int = 20
     max_failure_rate: float = 0.05
     preview_rows: int = 1000
+    sample_partitions: tuple[str, ...] = ()
     spike_quantile: float = 0.95
     seed: int = 42
     clusters_per_type: int = 20

@@ -100,8 +100,8 @@ class Batch:
         """Add `rows`, in place of all stored rows that share a key with them. Returns them as stored."""
         version = len(self._earlier)
         rows = conformed(rows, table).selectExpr("*", f"{version}L AS version")
-        if table.key and self._earlier and self._name.endswith(_SNAPSHOT):
-            rows = _newest(table, rows.unionByName(self.read(table).selectExpr("*", f"{version - 1}L AS version")))
+        if table.key and self._name.endswith(_SNAPSHOT):
+            rows = self._snapshot(table, rows)
         rows.write.parquet(self._store.folder(table, self._name))
         self._written.add(table)
         return self._store.versions(table, [self._name]).where(f"version = {version}").drop("version")
@@ -110,9 +110,17 @@ class Batch:
         """`write` several tables side by side."""
         concurrently(self._store.spark, [partial(self.write, table, rows) for table, rows in results.items()])
 
+    def _snapshot(self, table: Table, changes: DataFrame) -> DataFrame:
+        """The whole table after `changes`. Its files are sorted, so that readers can skip most of each."""
+        rows = changes
+        if self._earlier:
+            stored = self.read(table).selectExpr("*", f"{len(self._earlier) - 1}L AS version")
+            rows = _newest(table, changes.unionByName(stored))
+        return rows.sortWithinPartitions(*table.order) if table.order else rows
+
 
 def since_oldest(stored: DataFrame, date: str, arrived: DataFrame) -> DataFrame:
-    """The `stored` rows from the oldest `date` in `arrived` on. Parquet statistics skip the older files."""
+    """The `stored` rows from the oldest `date` in `arrived` on. Parquet statistics skip the older ones."""
     return stored.where(F.col(date) >= arrived.select(F.min(date)).scalar())
 
 

@@ -104,10 +104,11 @@ class OutputFolder:
             raise MissingTableError(f"{table_path(self.root, table)} is missing or incomplete")
 
     def read(self, table: Table) -> DataFrame:
-        """A complete table under its declared schema."""
+        """A complete table under its declared schema, partition columns in their declared place."""
         self.require(table)
         path = table_path(self.root, table)
-        rows = self.spark.read.load(path, table.file_format, table.schema, **_options(table))
+        stored = self.spark.read.load(path, table.file_format, table.schema, **_options(table))
+        rows = stored if stored.columns == table.columns else stored.select(*table.columns)
         return rows.coalesce(1) if files.size(self.spark, path) < _TINY_BYTES else rows
 
     def read_as_text(self, table: Table) -> DataFrame:
@@ -121,6 +122,8 @@ class OutputFolder:
         if table.order:
             rows = rows.orderBy(*table.order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if table.partitions:
+            writer = writer.partitionBy(*table.partitions)
         writer.save(table_path(self.root, table), table.file_format, "overwrite", **_options(table))
 
     def write_all(self, results: Mapping[Table, DataFrame]) -> None:

@@ -35,6 +35,7 @@ VM_DAILY_LOAD = Table(
 VM_DAILY_WRITES = Table(
     "vm_daily_writes",
     "vm_id string, trace_type string, date date, rate_sum double, rate_count bigint",
+    order=("date",),
     key=workload.VM_DAY,
 )
 CLUSTER_GROWTH = Table(

@@ -12,7 +12,8 @@ class Table:
     Attributes:
         name: the table's name, and the stem of its file or folder.
         schema: columns and types as DDL.
-        order: the sort order of the stored rows, if they have one.
+        order: the sort order of the stored rows; in an incrementally kept table, of each snapshot file.
+        partitions: the columns by which the rows are split into subfolders.
         key: in an incrementally kept table, a batch replaces the rows that share these columns.
         file_format: `parquet`, or `csv` for tables that people and dashboard tools open.
     """
@@ -20,6 +21,7 @@ class Table:
     name: str
     schema: str
     order: tuple[str, ...] = ()
+    partitions: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -80,9 +82,7 @@ RAW_DATA_PROFILE = Table(
     order=("source_file",),
     file_format="csv",
 )
-RAW_FILE_COUNTS = Table(
-    "raw_file_counts", "dimension string, label string, file_count bigint", file_format="csv"
-)
+RAW_FILE_COUNTS = Table("raw_file_counts", "dimension string, label string, file_count bigint", file_format="csv")
 VM_METRICS_CLEANED = Table(
     "vm_metrics_cleaned",
     f"""source_file string, source_month_folder string, trace_type string, vm_id string,
@@ -104,9 +104,7 @@ INGESTION_ERROR_SUMMARY = Table(
     numeric_coerced_cells bigint""",
     file_format="csv",
 )
-QUARANTINED_LINES = Table(
-    "quarantined_lines", "source_file string, line_no bigint, status string, line_text string"
-)
+QUARANTINED_LINES = Table("quarantined_lines", "source_file string, line_no bigint, status string, line_text string")
 
 # Workload
 

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -152,3 +153,11 @@ def test_randomly_damaged_lines_are_parsed_as_the_sql_states(spark, data):
         (samples.stream_ingest_traces, ingestion_sql.NUMBERED_SAMPLES),
     ):
         assert_same_rows(dicts(job(spark, folder)), run_sql(folder, sql))
+
+
+def test_samples_can_be_stored_in_partitions(spark, data, output_dir):
+    folder = data(**delivery({TRACE: [line(), line(1378000000)], "Rnd/2013-8/1.csv": [line()]}))
+    ingestion.profile_raw_traces(spark, folder, output_dir)
+    stored = ingestion.ingest_traces(spark, folder, output_dir, Policy(sample_partitions=("trace_type", "month")))
+    assert_same_rows(dicts(stored), run_sql(folder, ingestion_sql.INGESTED_SAMPLES))
+    assert len(list(Path(output_dir, "vm_metrics_cleaned.parquet").glob("trace_type=*/month=*"))) == 3
