@@ -12,7 +12,7 @@ class QualityError(ValueError):
 
 
 class MissingTableError(FileNotFoundError):
-    """A stage needs a table that no earlier stage has finished writing."""
+    """A job needs an input that is not there, or a table that no earlier stage has finished writing."""
 
 
 class ChangedSettingsError(ValueError):

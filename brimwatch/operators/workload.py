@@ -69,10 +69,10 @@ def _flagged(samples: DataFrame, thresholds: DataFrame, policy: Policy) -> DataF
     return compared.withColumn("is_high_disk_spike", F.expr(_IS_SPIKE))
 
 
-def above_last_month(samples: DataFrame, monthly_thresholds: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The samples whose disk load is strictly above their VM's threshold of the month before."""
+def above_last_month(features: DataFrame, monthly_thresholds: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The `sample_features` whose disk load is strictly above their VM's threshold of the month before."""
     in_force = monthly_thresholds.withColumn("month", F.add_months("month", 1))
-    return lookup_join(sample_features(samples), in_force, ["vm_id", "month"], policy=policy).where(_IS_SPIKE)
+    return lookup_join(features, in_force, ["vm_id", "month"], policy=policy).where(_IS_SPIKE)
 
 
 def vm_daily_metrics(

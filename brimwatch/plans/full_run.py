@@ -1,24 +1,22 @@
 """The whole way from a delivery of traces to risk levels and dashboard exports, with restarts."""
 
-import hashlib
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cached_property
 from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch import tables
-from brimwatch.errors import ChangedSettingsError
 from brimwatch.operators import inventory, placement, readings
 from brimwatch.operators.checks import combine
 from brimwatch.plans import stages
 from brimwatch.plans.exports import EXPORT_MANIFEST, export_of, export_tables
 from brimwatch.plans.inputs import Inputs
+from brimwatch.plans.progress import Progress, Stage
 from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.sources import files
@@ -38,12 +36,6 @@ RESULT_TABLES = (
 _HARMLESS_SETTINGS = ("strict", "advisory_checks", "sample_partitions", "max_group_rows", "max_group_values")
 
 
-class Stage(NamedTuple):
-    name: str
-    build: Callable[[], object]
-    outputs: Sequence[tables.Table]
-
-
 class FullRun(Run):
     """All stages in order, each reading what the earlier ones stored.
 
@@ -71,8 +63,8 @@ class FullRun(Run):
     def execute(self, resume: bool = False, stop_after: str | None = None) -> list[Stage]:
         """Run the stages, up to and including `stop_after`, and return those that were reused.
 
-        With `resume`, the leading stages that the latest attempt finished are not built again. A stage is
-        finished once its marker is written, which happens last, and for as long as its tables are whole.
+        With `resume`, the leading stages that the latest attempt finished are not built again. Strict mode
+        reuses none that was stored despite a blocking failure.
         """
         planned = self.stages()
         if stop_after is not None:
@@ -80,20 +72,17 @@ class FullRun(Run):
             if stop_after not in names:
                 raise ValueError(f"stop_after must be one of {', '.join(names)}")
             planned = planned[: names.index(stop_after) + 1]
-        attempts = files.names_in(self.spark, self._progress)
-        reused = self._finished(planned, attempts[-1]) if resume and attempts else []
-        if len(reused) < len(planned):
-            # Markers of older attempts stop counting before the first table is touched.
-            attempt = f"{self._progress}/{len(attempts):06d}_{self._fingerprint()}"
-            files.write_text(self.spark, f"{attempt}/started")
-            for stage in reused:
-                files.write_text(self.spark, f"{attempt}/{stage.name}")
-                log.info("%s: reused", stage.name)
-            for stage in planned[len(reused) :]:
-                started = time.monotonic()
-                stage.build()
-                files.write_text(self.spark, f"{attempt}/{stage.name}")
-                log.info("%s: finished in %.1f s", stage.name, time.monotonic() - started)
+        progress = Progress(self.output, self._settings())
+        reused = self._reusable(planned, progress) if resume else []
+        if reused:
+            log.info("reusing %s", ", ".join(stage.name for stage in reused))
+        if pending := planned[len(reused) :]:
+            progress.begin_attempt(reused)
+        for stage in pending:
+            started = time.monotonic()
+            stage.build()
+            progress.record(stage)
+            log.info("%s: finished in %.1f s", stage.name, time.monotonic() - started)
         return reused
 
     def stages(self) -> list[Stage]:
@@ -115,21 +104,16 @@ class FullRun(Run):
             Stage("export", lambda: export_tables(self.output), exports),
         ]
 
-    @property
-    def _progress(self) -> str:
-        return f"{self.output.root}/progress"
-
-    def _fingerprint(self) -> str:
-        settings = {name: value for name, value in asdict(self.policy).items() if name not in _HARMLESS_SETTINGS}
-        traces = files.qualified(self.spark, self._traces_dir)
-        described = repr((traces, sorted(settings.items()), [stage.name for stage in self.stages()]))
-        return hashlib.sha256(described.encode()).hexdigest()[:16]
+    def _settings(self) -> tuple:
+        """What a restart must leave as it is."""
+        policy = {name: value for name, value in asdict(self.policy).items() if name not in _HARMLESS_SETTINGS}
+        return files.qualified(self.spark, self._traces_dir), policy, [stage.name for stage in self.stages()]
 
-    def _finished(self, planned: Sequence[Stage], attempt: str) -> list[Stage]:
-        if not attempt.endswith(self._fingerprint()):
-            raise ChangedSettingsError(f"The run in {self.output.root} had other traces or settings; start it anew.")
-        marked = files.names_in(self.spark, f"{self._progress}/{attempt}")
-        return list(takewhile(lambda stage: stage.name in marked and all(map(self.output.has, stage.outputs)), planned))
+    def _reusable(self, planned: Sequence[Stage], progress: Progress) -> list[Stage]:
+        progress.require_same_settings()
+        finished = list(takewhile(progress.is_finished, planned))
+        failed = self.failed_stages() if finished and self.policy.strict else set()
+        return list(takewhile(lambda stage: stage.name not in failed, finished))
 
     @cached_property
     def _delivery(self) -> Delivery:
@@ -211,11 +195,11 @@ def export_dashboard_tables(
 ) -> DataFrame:
     """Export the eight result tables as CSV, and return what reading each export back shows.
 
-    Stages that `output_dir` does not hold yet are run first.
+    Stages that `output_dir` does not hold yet are run first. Exports that are out of date are replaced.
     """
     run = run_on_tables(spark, data_dir, output_dir, policy)
-    run.execute(resume=True, stop_after="risk")
-    return export_tables(run.output)
+    run.execute(resume=True)
+    return run.output.read(EXPORT_MANIFEST)
 
 
 def resume_stopped_run(

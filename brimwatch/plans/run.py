@@ -87,6 +87,11 @@ class Run:
         """The result of every check of every stage that has stored its tables here."""
         return self.spark.read.csv(self._reports, _CHECK_REPORT.schema, header=True)
 
+    def failed_stages(self) -> set[str]:
+        """The stages whose stored report has a failure that blocks under this run's policy."""
+        failures = self.check_report().where("NOT passed").collect()
+        return {check.stage for check in failures if check.check_name not in self.policy.advisory_checks}
+
     @property
     def _reports(self) -> str:
         return f"{self.output.root}/{_CHECK_REPORT.name}"

@@ -38,37 +38,48 @@ class Dashboard:
         self._filters = filters or {}
 
     def portfolio_kpis(self) -> DataFrame:
+        """The executive figures in one row."""
         return dashboards.portfolio_kpis(self._risk)
 
     def risk_distribution(self) -> DataFrame:
+        """The clusters at each risk level."""
         return dashboards.risk_distribution(self._risk)
 
     def risk_ranking(self) -> DataFrame:
+        """All clusters, the most urgent first."""
         return dashboards.risk_ranking(self._risk).orderBy("risk_rank")
 
     def utilization_timeline(self) -> DataFrame:
+        """Estimated and forecast utilization on one date axis."""
         return dashboards.utilization_timeline(self._history, self.breach_detail())
 
     def free_capacity_by_month(self) -> DataFrame:
+        """Forecast free capacity per cluster and month."""
         return dashboards.free_capacity_by_month(self.breach_detail())
 
     def breach_detail(self) -> DataFrame:
+        """The forecast day by day, with its threshold flags."""
         return self._related(tables.FORECAST_RESULTS)
 
     def workload_trend(self) -> DataFrame:
+        """Disk throughput and spikes per cluster and day."""
         return rollups.workload_trend(self._related(tables.CLUSTER_DAILY_METRICS))
 
     def pressure_vs_utilization(self) -> DataFrame:
+        """Each cluster's write rate against its utilization."""
         cluster_days = self._related(tables.CLUSTER_DAILY_METRICS)
         return dashboards.pressure_vs_utilization(cluster_days, self._history, self._risk)
 
     def workload_matrix(self) -> DataFrame:
+        """Load by datacenter, business unit and cluster, with subtotals."""
         return rollups.workload_matrix(self._related(tables.CLUSTER_DAILY_METRICS))
 
     def inventory_view(self) -> DataFrame:
+        """Raw against usable capacity, and where the figures are from."""
         return inventory.inventory_view(self._related(tables.CAPACITY_INVENTORY))
 
     def model_performance(self) -> DataFrame:
+        """Each cluster's selected model, and how often that model wins."""
         return forecasting.model_performance(self._related(tables.MODEL_BACKTEST_RESULTS))
 
     @property

@@ -28,6 +28,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)

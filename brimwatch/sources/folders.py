@@ -97,7 +97,11 @@ class OutputFolder:
 
     def has(self, table: Table) -> bool:
         """Whether `table` is complete. Spark leaves its marker only after the last task has committed."""
-        return files.exists(self.spark, f"{table_path(self.root, table)}/_SUCCESS")
+        return files.exists(self.spark, self._marker(table))
+
+    def written_at(self, table: Table) -> int:
+        """When a complete table was finished, which tells its versions apart."""
+        return files.changed_at(self.spark, self._marker(table))
 
     def require(self, table: Table) -> None:
         if not self.has(table):
@@ -130,6 +134,9 @@ class OutputFolder:
         """`write` several tables side by side."""
         concurrently(self.spark, [partial(self.write, table, rows) for table, rows in results.items()])
 
+    def _marker(self, table: Table) -> str:
+        return f"{table_path(self.root, table)}/_SUCCESS"
+
 
 def _options(table: Table) -> dict[str, object]:
     return CSV_OPTIONS if table.file_format == "csv" else {}

@@ -75,10 +75,13 @@ def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) ->
     total_bytes = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
 
-    @F.udf("bigint", useArrow=True)
-    def line_ends(source_file: str, start: int) -> int:
-        with system.open_input_file(f"{base}/{source_file}") as source:
-            return source.read_at(block_bytes, start).count(b"\n")
+    @F.arrow_udf("bigint")
+    def line_ends(paths: pa.Array, offsets: pa.Array) -> pa.Array:
+        counts = []
+        for path, offset in zip(paths.to_pylist(), offsets.to_pylist()):
+            with system.open_input_file(f"{base}/{path}") as source:
+                counts.append(source.read_at(block_bytes, offset).count(b"\n"))
+        return pa.array(counts, pa.int64())
 
     starts = F.expr(f"explode(sequence(0, size_bytes - 1, {block_bytes}))")
     blocks = listing.where("size_bytes > 0").withColumn("block_start", starts)

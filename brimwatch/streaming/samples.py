@@ -92,9 +92,9 @@ def follow_vm_daily_load(samples: DataFrame, store: BatchStore, every: str | Non
     return start(vm_days, store, lambda batch, changed: batch.write(VM_DAILY_LOAD, changed), every)
 
 
-def _add_write_rates(batch: Batch, samples: DataFrame) -> DataFrame:
-    """Add the write rates of `samples` to the sums in `VM_DAILY_WRITES`, and return the changed VM-days."""
-    arrived = workload.sample_features(samples).selectExpr(
+def _add_write_rates(batch: Batch, rates: DataFrame) -> DataFrame:
+    """Add single write `rates` to the sums in `VM_DAILY_WRITES`, and return the changed VM-days."""
+    arrived = rates.selectExpr(
         *workload.VM_DAY, "disk_write_kbps AS rate_sum", "nvl2(disk_write_kbps, 1, 0) AS rate_count", "true AS is_new"
     )
     stored = since_oldest(batch.read(VM_DAILY_WRITES), "date", arrived).withColumn("is_new", F.lit(False))
@@ -124,7 +124,8 @@ def follow_cluster_growth(
         days = rollups.cluster_daily(placement.placed(vm_days, placements)).join(touched, cluster_day)
         batch.write(CLUSTER_GROWTH, capacity.with_growth(days, policy.retention_factor))
 
-    return start(samples, store, recompute, every)
+    rates = workload.sample_features(samples).select(*workload.VM_DAY, "disk_write_kbps")
+    return start(rates, store, recompute, every)
 
 
 def follow_spike_alerts(
@@ -139,7 +140,8 @@ def follow_spike_alerts(
     def alert(batch: Batch, arrived: DataFrame) -> None:
         _append_unseen(SPIKE_ALERTS, batch, workload.above_last_month(arrived, thresholds, policy))
 
-    return start(samples, store, alert, every)
+    loads = workload.sample_features(samples).select("sample_id", "vm_id", "sample_time", "month", "disk_total_kbps")
+    return start(loads, store, alert, every)
 
 
 def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def start(
 
     With `every`, such as "5 minutes", the query keeps running; without, it ends once it has caught up.
     Its progress is kept in the store's folder. Spark repeats a micro-batch after a stop, under the same
-    id, and the store takes each id once.
+    id, and the store takes each id once. Spark prunes no columns for `apply`, so select them on `stream`.
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
