@@ -131,7 +131,7 @@ def first_samples(classified: DataFrame, count: int) -> DataFrame:
     return leading.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), "*")
 
 
-def file_statistics(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+def file_statistics(catalog: DataFrame, classified: DataFrame) -> DataFrame:
     """The catalog with each file's lines counted by outcome, and the time range of its samples.
 
     Lines are counted before they meet the catalog, so one huge file is no burden to the join.
@@ -142,7 +142,7 @@ def file_statistics(catalog: DataFrame, lines: DataFrame) -> DataFrame:
         "malformed_rows": ("one_column", "wrong_width"),
         **{f"{name}_rows": (name,) for name in ("accepted", "blank", "one_column", *TIMESTAMP_FAILURES)},
     }
-    by_status = classify_lines(lines).groupBy("source_file", "status").agg(
+    by_status = classified.groupBy("source_file", "status").agg(
         F.expr("count(*) AS lines"),
         F.sum(coerced_cells()).alias("cells"),
         F.expr("min(datetime) AS earliest"),

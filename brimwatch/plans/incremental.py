@@ -6,6 +6,7 @@ Run again with the same `output_dir`, each goes on from its last committed batch
 import logging
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,6 @@ DAILY_READINGS = Table(
     order=("reading_date",),
     key=readings.REPORT_DAY,
 )
-SAMPLE_HISTORY = Table(
-    "sample_history",
-    """vm_id string, trace_type string, sample_time timestamp_ntz, received_at timestamp_ntz,
-    memory_capacity_kb double, memory_usage_kb double, disk_read_kbps double, disk_write_kbps double,
-    network_rx_kbps double, network_tx_kbps double""",
-)
 CURRENT_VM_DAYS = Table(
     "current_vm_days", f"{VM_DAILY_METRICS.schema}, last_received_at timestamp_ntz", key=workload.VM_DAY
 )
@@ -48,11 +43,19 @@ CURRENT_VM_DAYS = Table(
 _TICK = timedelta(microseconds=1)
 
 
-def arrival_spans(rows: DataFrame, arrival: str, count: int, after: int | None = None) -> Iterator[tuple[int, Column]]:
+class Span(NamedTuple):
+    """A stretch of arrival time, with the conditions for the rows in it and for those up to its end."""
+
+    batch_id: int
+    is_new: Column
+    has_arrived: Column
+
+
+def arrival_spans(rows: DataFrame, arrival: str, count: int, after: int | None = None) -> Iterator[Span]:
     """Cut the backlog of `rows` into `count` equal spans of the time column `arrival`.
 
-    Yields each span's batch id and the condition for its rows. The id is the span's end, in microseconds,
-    so a store's last batch says where the backlog begins: pass it as `after`.
+    A span's batch id is its end, in microseconds, so a store's last batch says where the backlog begins:
+    pass it as `after`.
     """
 
     def later_than(moment: int | None) -> Column:
@@ -65,7 +68,7 @@ def arrival_spans(rows: DataFrame, arrival: str, count: int, after: int | None =
         return
     first, last = ((moment - datetime.min) // _TICK for moment in times)
     for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
-        yield end, later_than(after) & ~later_than(end)
+        yield Span(end, later_than(after) & ~later_than(end), ~later_than(end))
         after = end
 
 
@@ -79,8 +82,8 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     Samples and ledger entries are committed together. In strict mode, a rate above the limit raises.
     """
     new = _not_yet_in(store.read(FILE_LEDGER), delivery)
-    lines = new.catalogued_lines()
-    statistics = checkpoint(traces.file_statistics(new.catalog, lines))
+    classified = new.classified()
+    statistics = checkpoint(traces.file_statistics(new.catalog, classified))
     totals = traces.ingestion_totals(statistics).first()
     if totals.file_count == 0:
         return None
@@ -93,7 +96,7 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     if too_high and policy.strict:
         raise QualityError("ingest", [outcome])
     with store.batch() as batch:
-        batch.write_all({VM_METRICS_CLEANED: traces.to_samples(traces.classify_lines(lines)), FILE_LEDGER: statistics})
+        batch.write_all({VM_METRICS_CLEANED: traces.to_samples(classified), FILE_LEDGER: statistics})
     return totals.failed_parse_rate
 
 
@@ -106,8 +109,8 @@ def ingest_new_files(
 ) -> DataFrame:
     """Ingest the traces that arrived since the last run, oldest first, and return the ledger."""
     store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
-    for _, in_span in arrival_spans(delivery.catalog, "delivered_at", batches):
-        load_new_files(store, delivery.limited_to(delivery.files.where(in_span)), policy)
+    for span in arrival_spans(delivery.catalog, "delivered_at", batches):
+        load_new_files(store, delivery.limited_to(delivery.files.where(span.is_new)), policy)
     stored = store.read(VM_METRICS_CLEANED).groupBy("source_file").agg(
         F.count("*").alias("stored_rows"),
         F.min("datetime").alias("first_datetime"),
@@ -133,7 +136,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
         append(Inputs(spark, data_dir).samples, store.read(APPENDED_FILES))
     new = _not_yet_in(store.read(APPENDED_FILES), delivery)
     if not new.files.isEmpty():
-        parsed = traces.to_samples(traces.classify_lines(new.catalogued_lines()))
+        parsed = traces.to_samples(new.classified())
         append(parsed.withColumnRenamed("datetime", "sample_time"), new.catalog)
     return store.read(SAMPLE_STORE).groupBy("trace_type", F.expr("trunc(date(sample_time), 'month') AS month")).agg(
         F.expr("count_if(source_file IS NULL) AS earlier_rows"),
@@ -158,19 +161,19 @@ def merge_capacity_readings(
 ) -> DataFrame:
     """Merge the daily reports, late and restated ones included, into one row per cluster and day."""
     store, reports = BatchStore(spark, output_dir), Inputs(spark, data_dir).readings
-    for batch_id, in_span in arrival_spans(reports, "reported_at", batches, store.last_batch()):
-        with store.batch(batch_id) as batch:
-            merge_reports(batch, reports.where(in_span))
+    for span in arrival_spans(reports, "reported_at", batches, store.last_batch()):
+        with store.batch(span.batch_id) as batch:
+            merge_reports(batch, reports.where(span.is_new))
     return store.read(DAILY_READINGS)
 
 
-def refresh_vm_days(batch: Batch, samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-    """Add `samples` to the history, and rebuild `CURRENT_VM_DAYS` for just the VMs that sent them.
+def refresh_vm_days(batch: Batch, samples: DataFrame, new: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Rebuild `CURRENT_VM_DAYS` from all `samples` so far, for just the VMs that sent the `new` ones.
 
     All days of such a VM are rebuilt, because one sample can move its spike threshold.
     """
-    touched = checkpoint(batch.write(SAMPLE_HISTORY, samples).select("vm_id").distinct())
-    history = lookup_join(batch.read(SAMPLE_HISTORY), touched, ["vm_id"], "left_semi", policy)
+    touched = checkpoint(new.select("vm_id").distinct())
+    history = lookup_join(samples, touched, ["vm_id"], "left_semi", policy)
     batch.write(CURRENT_VM_DAYS, workload.vm_daily_metrics(history, (*WORKLOAD_METRICS, "last_received_at"), policy))
 
 
@@ -181,9 +184,12 @@ def upsert_vm_daily_metrics(
     policy: Policy = DEFAULT_POLICY,
     batches: int = 3,
 ) -> DataFrame:
-    """Keep the daily VM metrics current as new and late samples arrive, without rebuilding untouched VMs."""
+    """Keep the daily VM metrics current as new and late samples arrive, without rebuilding untouched VMs.
+
+    `vm_samples` serves as the history and is not copied, so it must keep the rows of earlier runs.
+    """
     store, samples = BatchStore(spark, output_dir), Inputs(spark, data_dir).samples
-    for batch_id, in_span in arrival_spans(samples, "received_at", batches, store.last_batch()):
-        with store.batch(batch_id) as batch:
-            refresh_vm_days(batch, samples.where(in_span), policy)
+    for span in arrival_spans(samples, "received_at", batches, store.last_batch()):
+        with store.batch(span.batch_id) as batch:
+            refresh_vm_days(batch, samples.where(span.has_arrived), samples.where(span.is_new), policy)
     return store.read(CURRENT_VM_DAYS)

@@ -58,7 +58,7 @@ def ingest_traces(
 
 def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every raw line its parse status, and quarantine the failed lines for repair."""
-    classified = traces.classify_lines(open_delivery(spark, data_dir).catalogued_lines())
+    classified = open_delivery(spark, data_dir).classified()
     OutputFolder(spark, output_dir).write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
     coerced = traces.coerced_cells().alias("coerced_cells")
     return classified.select("source_file", "line_no", "status", "field_count", coerced)
@@ -66,16 +66,15 @@ def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each trace's accepted, blank and failed lines, by kind of failure."""
-    delivery, table = open_delivery(spark, data_dir), tables.INGESTION_ERROR_SUMMARY
-    summary = checkpoint(traces.file_statistics(delivery.catalog, delivery.lines()).select(*table.columns))
+    table = tables.INGESTION_ERROR_SUMMARY
+    summary = checkpoint(open_delivery(spark, data_dir).statistics().select(*table.columns))
     OutputFolder(spark, output_dir).write(table, summary)
     return summary
 
 
 def ingest_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sum up an ingestion in one row, with the verdict of its gate."""
-    delivery = open_delivery(spark, data_dir)
-    totals = traces.ingestion_totals(traces.file_statistics(delivery.catalog, delivery.lines()))
+    totals = traces.ingestion_totals(open_delivery(spark, data_dir).statistics())
     return totals.withColumn("passed", sum(traces.ingestion_violations(policy).values()) == 0)
 
 

@@ -56,8 +56,8 @@ def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> Data
     statistics, samples, first_samples = concurrently(
         run.spark,
         [
-            lambda: checkpoint(traces.file_statistics(delivery.catalog, delivery.lines())),
-            lambda: traces.to_samples(traces.classify_lines(delivery.catalogued_lines())),
+            lambda: checkpoint(delivery.statistics()),
+            lambda: traces.to_samples(delivery.classified()),
             lambda: preview(delivery, run.policy.preview_rows),
         ],
     )
@@ -76,7 +76,7 @@ def preview(delivery: Delivery, size: int) -> DataFrame:
     """The delivery's first `size` samples. All of it is parsed only if the leading files hold too few."""
 
     def first_of(part: Delivery) -> DataFrame:
-        return checkpoint(traces.first_samples(traces.classify_lines(part.catalogued_lines()), size))
+        return checkpoint(traces.first_samples(part.classified(), size))
 
     samples = first_of(delivery.leading(PREVIEW_FILES))
     return samples if samples.count() == size else first_of(delivery)

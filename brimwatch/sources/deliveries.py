@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import fits_broadcast, lookup_join
-from brimwatch.operators.traces import trace_catalog
+from brimwatch.operators.traces import classify_lines, file_statistics, trace_catalog
 from brimwatch.session import checkpoint
 from brimwatch.sources import trace_folder
 from brimwatch.sources.folders import has_input, read_input
@@ -36,6 +36,14 @@ class Delivery(ABC):
     def catalogued_lines(self) -> DataFrame:
         """The numbered lines of exactly the traces, each with its trace type, month folder and VM."""
 
+    def statistics(self) -> DataFrame:
+        """The catalog with each trace's lines counted by their parse status."""
+        return file_statistics(self.catalog, classify_lines(self.lines()))
+
+    def classified(self) -> DataFrame:
+        """The catalogued lines with their parse status."""
+        return classify_lines(self.catalogued_lines())
+
     def limited_to(self, files: DataFrame) -> Self:
         """The part of the delivery that some of the rows of `files` make up."""
         return replace(self, files=files.select(*self.files.columns))

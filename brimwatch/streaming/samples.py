@@ -56,7 +56,7 @@ def follow_trace_lines(
     """Append accepted lines to `PARSED_SAMPLES` and failed ones to the quarantine, in one commit."""
 
     def parse(batch: Batch, arrived: DataFrame) -> None:
-        classified = traces.classify_lines(TableDelivery(files, arrived).catalogued_lines())
+        classified = TableDelivery(files, arrived).classified()
         batch.write_all({
             PARSED_SAMPLES: traces.to_samples(classified),
             tables.QUARANTINED_LINES: traces.failed_lines(classified),

@@ -233,9 +233,12 @@ def test_a_restated_day_withdraws_its_alert_and_leaves_other_clusters_alone(spar
 def test_a_late_sample_rebuilds_all_days_of_its_own_vm_only(spark, output_dir, limit):
     store, policy = BatchStore(spark, output_dir), Policy(max_group_rows=limit, max_group_values=limit)
     early = [sample(vm_id, START + number * DAY, disk_write_kbps=float(number)) for vm_id in "ab" for number in (0, 1)]
-    for arrived in (early, [sample("a", START, disk_write_kbps=50.0)]):
+    late = [sample("a", START, disk_write_kbps=50.0)]
+    for so_far, new in ((early, early), (early + late, late)):
         with store.batch() as batch:
-            incremental.refresh_vm_days(batch, frame(spark, tables.VM_SAMPLES, arrived), policy)
+            incremental.refresh_vm_days(
+                batch, frame(spark, tables.VM_SAMPLES, so_far), frame(spark, tables.VM_SAMPLES, new), policy
+            )
     rewritten = last_changes(store, incremental.CURRENT_VM_DAYS)
     spikes = {(row.vm_id, row.date): row.high_disk_spike_count for row in rewritten}
     assert spikes == {("a", day(0)): 1, ("a", day(1)): 0}

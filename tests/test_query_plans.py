@@ -30,7 +30,7 @@ def scanned_columns(text):
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 1_000], ids=["small catalog", "large catalog"])
 def test_raw_text_is_parsed_in_the_jvm_and_never_shuffled(spark, fleet, plan, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    text = plan(traces.to_samples(traces.classify_lines(open_delivery(spark, fleet).catalogued_lines())))
+    text = plan(traces.to_samples(open_delivery(spark, fleet).classified()))
     assert "Exchange hashpartitioning" not in text and "Python" not in text
 
 
