@@ -9,7 +9,7 @@ that fill the clusters to a common level.
 import heapq
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimwatch.operators.placement import cluster_count, cluster_labels, shuffle_key, vm_roster
@@ -23,6 +23,7 @@ _LARGE_SHARE = 0.0004
 
 # Decimal sums are exact, so the assignment cannot depend on the order in which rows are added up.
 _EXACT = "decimal(38, 12)"
+_EXACT_LOAD = f"CAST(write_load_kbps AS {_EXACT})"
 
 
 def balance_by_load(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -31,17 +32,12 @@ def balance_by_load(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     The clusters are those of `assign_clusters`. Each gets a VM, and no single move narrows the gap
     between two clusters by more than 0.1% of the mean cluster load.
     """
-    rate = F.expr("if(disk_write_kbps >= 0, disk_write_kbps, NULL)")
-    roster = vm_roster(samples, written=rate.cast(_EXACT), rates=rate.isNotNull().cast("int"))
-    load = "coalesce(try_divide(double(written), rates), 0d) AS write_load_kbps"
-    vms = checkpoint(roster.where("reason IS NULL").selectExpr("vm_id", "trace_type", load))
-
-    weight = F.col("write_load_kbps").cast(_EXACT)
+    vms = checkpoint(_write_loads(samples))
     # One row per supported trace type.
     fleets = F.broadcast(
         vms.groupBy("trace_type").agg(
             cluster_count(F.count("*"), policy).alias("clusters"),
-            F.sum(weight).cast("double").alias("fleet_load"),
+            F.expr(f"double(sum({_EXACT_LOAD})) AS fleet_load"),
         )
     )
     large = checkpoint(
@@ -49,18 +45,17 @@ def balance_by_load(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         .groupBy("trace_type", "clusters")
         .applyInArrow(_place_largest_first, "vm_id string, trace_type string, write_load_kbps double, slot long")
     )
-    small = vms.join(large, "vm_id", "left_anti").withColumns({"poured": weight, "shuffled": shuffle_key(policy)})
-    lined_up = accumulate(small, ["trace_type"], ["shuffled", "vm_id"], {"poured": F.sum})
-    poured = lined_up.join(F.broadcast(_pieces(large, fleets, weight)), "trace_type").selectExpr(
-        "vm_id",
-        "trace_type",
-        "write_load_kbps",
-        """CASE WHEN write_load_kbps = 0 THEN pmod(xxhash64(shuffled), clusters)
-            ELSE element_at(filter(pieces, p -> p.start <= greatest(poured - write_load_kbps / 2, 0)), -1).slot
-        END AS slot""",
-    )
+    small = _pour(vms.join(large, "vm_id", "left_anti"), _pieces(large, fleets), policy)
     cluster_name = cluster_labels(F.col("slot"))["cluster_name"]
-    return large.unionByName(poured).withColumn("cluster_name", cluster_name).drop("slot")
+    return large.unionByName(small).withColumn("cluster_name", cluster_name).drop("slot")
+
+
+def _write_loads(samples: DataFrame) -> DataFrame:
+    """The assignable VMs with the mean of their known, non-negative write rates; 0 if they have none."""
+    rate = F.expr("if(disk_write_kbps >= 0, disk_write_kbps, NULL)")
+    roster = vm_roster(samples, written=rate.cast(_EXACT), rates=rate.isNotNull().cast("int"))
+    load = "coalesce(try_divide(double(written), rates), 0d) AS write_load_kbps"
+    return roster.where("reason IS NULL").selectExpr("vm_id", "trace_type", load)
 
 
 def _large_vms(vms: DataFrame, fleets: DataFrame, policy: Policy) -> DataFrame:
@@ -73,6 +68,7 @@ def _large_vms(vms: DataFrame, fleets: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _place_largest_first(key: tuple[pa.Scalar, ...], vms: pa.Table) -> pa.Table:
+    """Give each of one trace type's large VMs the `slot`, or cluster number, that has the least load so far."""
     vms = vms.sort_by([("write_load_kbps", "descending"), ("vm_id", "ascending")])
     clusters = [(0.0, 0, slot) for slot in range(key[1].as_py())]
     slots = []
@@ -83,7 +79,7 @@ def _place_largest_first(key: tuple[pa.Scalar, ...], vms: pa.Table) -> pa.Table:
     return vms.select(["vm_id", "trace_type", "write_load_kbps"]).append_column("slot", pa.array(slots))
 
 
-def _pieces(large: DataFrame, fleets: DataFrame, weight: Column) -> DataFrame:
+def _pieces(large: DataFrame, fleets: DataFrame) -> DataFrame:
     """One row per trace type, listing where on the line of small VMs each cluster's piece starts.
 
     Filling only the i emptiest clusters would raise them to some level. The least of these levels over
@@ -95,7 +91,8 @@ def _pieces(large: DataFrame, fleets: DataFrame, weight: Column) -> DataFrame:
     small_load = F.greatest(F.col("fleet_load") - F.sum("exact_load").over(fleet), F.lit(0.0))
     return (
         large.groupBy("trace_type", "slot")
-        .agg(F.sum(weight).alias("exact_load"), F.sum(weight).cast("double").alias("load"))
+        .agg(F.expr(f"sum({_EXACT_LOAD}) AS exact_load"))
+        .withColumn("load", F.col("exact_load").cast("double"))
         .join(fleets, "trace_type")
         .withColumn("level", (small_load + F.sum("load").over(emptiest)) / F.row_number().over(emptiest))
         .withColumn("room", F.min("level").over(fleet) - F.col("load"))
@@ -104,3 +101,18 @@ def _pieces(large: DataFrame, fleets: DataFrame, weight: Column) -> DataFrame:
         .groupBy("trace_type", "clusters")
         .agg(F.expr("sort_array(collect_list((coalesce(start, 0d) AS start, slot))) AS pieces"))
     )
+
+
+def _pour(small: DataFrame, pieces: DataFrame, policy: Policy) -> DataFrame:
+    """Give each small VM the `slot` of the piece in which its middle lies. Idle VMs are spread by a hash."""
+    shuffled = small.withColumns({"poured": F.expr(_EXACT_LOAD), "shuffled": shuffle_key(policy)})
+    lined_up = accumulate(shuffled, ["trace_type"], ["shuffled", "vm_id"], {"poured": F.sum})
+    middle = "greatest(poured - write_load_kbps / 2, 0)"
+    return lined_up.join(F.broadcast(pieces), "trace_type").selectExpr(
+        "vm_id",
+        "trace_type",
+        "write_load_kbps",
+        f"""CASE WHEN write_load_kbps = 0 THEN pmod(xxhash64(shuffled), clusters)
+            ELSE element_at(filter(pieces, piece -> piece.start <= {middle}), -1).slot
+        END AS slot""",
+    )

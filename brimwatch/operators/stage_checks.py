@@ -1,6 +1,6 @@
 """What each stage's result must satisfy before it is stored. Every function returns check results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch import tables
@@ -27,6 +27,7 @@ from brimwatch.vocabulary import (
     RISK_ACTIONS,
     SPIKE_COUNT,
     STARTING_FRACTION_RANGE,
+    TIERS,
     TRACE_TYPES,
 )
 
@@ -34,16 +35,19 @@ INVENTORY_PROBLEMS = ("no_spec", "bad_label", "bad_usable", "out_of_range")
 
 
 def check_profile(profiles: DataFrame, policy: Policy) -> DataFrame:
+    """There must be traces, and none of the profiled ones may have a format fault."""
     faults = {name: offending(fault) for name, fault in profiling.format_faults(policy).items()}
     return tally(profiles, tables.RAW_DATA_PROFILE.name, {"traces_found": unless_some(), **faults})
 
 
 def check_ingestion(statistics: DataFrame, policy: Policy) -> DataFrame:
+    """There must be samples, all from known folders, and few failed lines."""
     totals = traces.ingestion_totals(statistics)
     return tally(totals, tables.VM_METRICS_CLEANED.name, traces.ingestion_violations(policy))
 
 
 def check_vm_days(samples: DataFrame, vm_days: DataFrame) -> DataFrame:
+    """A fleet without any spike fails too: its feed has most likely frozen."""
     name = tables.VM_DAILY_METRICS.name
     of_samples = {
         "negative_disk_rate": offending(HAS_NEGATIVE_DISK_RATE),
@@ -68,6 +72,7 @@ def check_cluster_sizes(placements: DataFrame, table_name: str) -> DataFrame:
 
 
 def check_mapping(roster: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every VM of the `roster` must be mapped once, with its own type, to a well-formed cluster."""
     name = tables.VM_CLUSTER_MAPPING.name
     vms = presence({"seen": roster, "mapped": mapping}, ["vm_id", "trace_type"])
     labels = {
@@ -83,23 +88,27 @@ def check_mapping(roster: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def check_rollups(vm_days: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    def of_rollup(rows: DataFrame, table: tables.Table) -> DataFrame:
+    """`vm_days` carry the `reason` why they were left out, if they were."""
+
+    def of_rollup(rows: DataFrame, table: tables.Table, **further: Column) -> DataFrame:
         return tally(rows, table.name, {
             "keys_populated": unpopulated(*table.order),
             "unique_keys": repeated(*table.order),
             "has_vms": offending("(vm_count > 0) IS NOT TRUE"),
+            **further,
         })
 
     disagreeing = differences(monthly, cluster_monthly(daily), tables.CLUSTER_MONTHLY_METRICS.order)
     return combine([
         tally(vm_days, tables.CLUSTER_DAILY_METRICS.name, {"all_vm_days_placed": offending("reason IS NOT NULL")}),
         of_rollup(daily, tables.CLUSTER_DAILY_METRICS),
-        of_rollup(monthly, tables.CLUSTER_MONTHLY_METRICS),
+        of_rollup(monthly, tables.CLUSTER_MONTHLY_METRICS, first_of_month=offending("dayofmonth(month) != 1")),
         tally(disagreeing, tables.CLUSTER_MONTHLY_METRICS.name, {"agrees_with_daily": F.count("*")}),
     ])
 
 
 def check_inventory(inventory: DataFrame) -> DataFrame:
+    """One check per kind of problem, so that a report says what is wrong and how often."""
     problems = {problem: offending(f"problem = '{problem}'") for problem in INVENTORY_PROBLEMS}
     checks = {"one_row_per_cluster": repeated("cluster_name"), **problems}
     return tally(inventory, tables.CAPACITY_INVENTORY.name, checks)
@@ -112,12 +121,14 @@ def check_some_cluster_changes(usage: DataFrame, table_name: str) -> DataFrame:
 
 
 def check_usage(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Every cluster needs a known and plausible start, and its use may not fall below zero."""
     name = tables.CLUSTER_CAPACITY_DAILY.name
     least, most = (f"{fraction}d * usable_capacity_tb" for fraction in STARTING_FRACTION_RANGE)
     of_days = {
         "unique_keys": repeated("cluster_name", "date"),
         "capacity_known": unpopulated("starting_used_tb"),
         "start_in_range": offending(f"starting_used_tb NOT BETWEEN {least} AND {most}"),
+        "valid_tier": offending(~F.col("starting_utilization_tier").isin([tier.label for tier in TIERS])),
         "used_not_negative": offending("used_capacity_tb < 0"),
     }
     return combine([
@@ -128,6 +139,7 @@ def check_usage(daily: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def check_backtest(history: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Every cluster in `history` must be tested and have exactly one winner."""
     clusters = presence(
         {"days": history, "models": backtest, "winners": backtest.where("selected_model_flag")}, ["cluster_name"]
     )
@@ -136,12 +148,14 @@ def check_backtest(history: DataFrame, backtest: DataFrame) -> DataFrame:
 
 
 def check_forecast(backtest: DataFrame, forecast: DataFrame, policy: Policy) -> DataFrame:
+    """Every tested cluster must have a row for each day up to the horizon."""
     clusters = presence({"models": backtest, "days": forecast}, ["cluster_name"])
     checks = {"full_horizon": offending(f"days != {policy.horizon_days}")}
     return tally(clusters, tables.FORECAST_RESULTS.name, checks)
 
 
 def check_risk(risk: DataFrame) -> DataFrame:
+    """Every cluster must have one row, with a valid level and an action."""
     return tally(risk, tables.CAPACITY_RISK_SUMMARY.name, {
         "all_columns": F.lit(len(set(tables.CAPACITY_RISK_SUMMARY.columns) - set(risk.columns))),
         "one_row_per_cluster": repeated("cluster_name"),
