@@ -134,3 +134,10 @@ def schema_faults(found: StructType, table: Table) -> list[str]:
     numbers = [field for field in found if table.types.get(field.name) in _NUMERIC_TYPES]
     mistyped = [field.name for field in numbers if not isinstance(field.dataType, NumericType)]
     return missing_columns(found.names, table) + [f"{table.name}.{name} is not numeric" for name in mistyped]
+
+
+def text_faults(texts: DataFrame, table: Table) -> list[str]:
+    """A complaint for each column of `texts` with a value that cannot be read as its type in `table`."""
+    lost = (f"count({name}) - count(TRY_CAST({name} AS {kind}))" for name, kind in table.types.items())
+    counts = dict(zip(table.columns, texts.selectExpr(*lost).first()))
+    return [f"{table.name}.{name} is no {table.types[name]} in {count} rows" for name, count in counts.items() if count]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.operators.checks import missing_columns, schema_faults
+from brimwatch.operators.checks import missing_columns, schema_faults, text_faults
 from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.tables import Table
@@ -57,7 +57,7 @@ def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = Fa
     """An input table under its declared schema, with NaN as null.
 
     It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
-    `verify`, first look at the stored schema and refuse missing or non-numeric columns.
+    `verify`, missing or mistyped columns are refused before any work is done.
     """
     path, csv_path = _input_paths(folder, table)
     if files.exists(spark, path):
@@ -65,15 +65,17 @@ def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = Fa
             raise QualityError(table.name, faults)
         return without_nan(spark.read.schema(table.schema).parquet(path), table)
     if files.exists(spark, csv_path):
-        return read_csv(spark, csv_path, table)
+        return read_csv(spark, csv_path, table, verify)
     raise MissingTableError(f"Neither {path} nor {csv_path} exists")
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False) -> DataFrame:
     """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored."""
     texts = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
     if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
+    if verify and (faults := text_faults(texts, table)):
+        raise QualityError(table.name, faults)
     return without_nan(conformed(texts, table), table)
 
 

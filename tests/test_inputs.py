@@ -29,6 +29,12 @@ def test_a_csv_input_without_a_needed_column_is_refused(spark, tmp_path):
         read_input(spark, folder, tables.VM_PLACEMENTS)
 
 
+def test_a_csv_input_with_mistyped_values_is_refused(spark, tmp_path):
+    lines = ["cluster_name,plan_date,planned_used_tb", "a,2013-02-30,much", "b,,more", "c,2013-02-28,"]
+    with pytest.raises(QualityError, match="plan_date is no date in 1 rows.*planned_used_tb is no double in 2 rows"):
+        read_input(spark, write_files(tmp_path, {"demand_plans.csv": lines}), tables.DEMAND_PLANS, verify=True)
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="cluster_specs.parquet"):
         read_input(spark, str(tmp_path), tables.CLUSTER_SPECS)
