@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import textwrap
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -171,7 +172,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"\n## {title} (`{module.__name__}`)\n")
         for name, job in _jobs_in(module).items():
             mark = " (s)" if "output_dir" in inspect.signature(job).parameters else ""
-            print(f"- `{name}`{mark}: {inspect.getdoc(job).splitlines()[0]}")
+            entry = " ".join([f"- `{name}`{mark}:", *inspect.getdoc(job).split()])
+            print(textwrap.fill(entry, width=100, subsequent_indent="  ", break_on_hyphens=False))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

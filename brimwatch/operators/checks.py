@@ -139,5 +139,5 @@ def schema_faults(found: StructType, table: Table) -> list[str]:
 def text_faults(texts: DataFrame, table: Table) -> list[str]:
     """A complaint for each column of `texts` with a value that cannot be read as its type in `table`."""
     lost = (f"count({name}) - count(TRY_CAST({name} AS {kind}))" for name, kind in table.types.items())
-    counts = dict(zip(table.columns, texts.selectExpr(*lost).first()))
-    return [f"{table.name}.{name} is no {table.types[name]} in {count} rows" for name, count in counts.items() if count]
+    counts = zip(table.types.items(), texts.selectExpr(*lost).first())
+    return [f"{table.name}.{name} cannot be read as {kind} ({count})" for (name, kind), count in counts if count]

@@ -14,13 +14,19 @@ from brimwatch.policy import DEFAULT_POLICY, Policy
 def build_capacity_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Build and validate the capacity inventory of the clusters that host VMs."""
+    """Raw and usable capacity of each cluster that hosts a VM, with the first `problem` of its register entry.
+
+    A cluster with a problem stays in the inventory, so that it cannot drop out of the planning unseen.
+    """
     inputs = Inputs(spark, data_dir, verify=True)
     return stages.take_inventory(Run(spark, output_dir, policy), inputs.placements, inputs.specs)
 
 
 def utilization_tier_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Band clusters into starting tiers by fixed quotas, and say whether their registered start fits."""
+    """The starting tier that a what-if scenario gives each cluster, and whether its real start lies in that band.
+
+    Tiers are handed out in name order, by fixed quotas per twenty clusters.
+    """
     starts = Inputs(spark, data_dir).specs.select("cluster_name", "starting_fraction")
     return inventory.with_quota_tier(starts).selectExpr(
         "* EXCEPT (starting_fraction)", "(starting_fraction BETWEEN low_fraction AND high_fraction) IS TRUE AS in_band"
@@ -30,13 +36,16 @@ def utilization_tier_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_capacity_usage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Turn each cluster's daily write load into a running history of used, free and percent capacity."""
+    """A capacity history for clusters that report none: the registered start plus what daily writes leave behind.
+
+    Returns one row per cluster and day, and also stores the months.
+    """
     inputs = Inputs(spark, data_dir, verify=True)
     return stages.estimate_usage(Run(spark, output_dir, policy), inputs.cluster_days(), inputs.capacities)
 
 
 def cluster_capacity_monthly(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give each cluster's estimated monthly writes, growth and month-end capacity."""
+    """The capacity estimate by calendar month: the TB written and kept, and the last known fill level."""
     inputs = Inputs(spark, data_dir)
     return capacity.monthly_usage(capacity.daily_usage(inputs.cluster_days(), inputs.capacities, policy))
 
@@ -44,18 +53,27 @@ def cluster_capacity_monthly(spark: SparkSession, data_dir: str, policy: Policy
 def retention_scenarios(
     spark: SparkSession, data_dir: str, percentages: Sequence[int] = (4, 8, 16, 32)
 ) -> DataFrame:
-    """Show how estimated utilization depends on the assumed share of written data that stays."""
+    """The capacity estimate under several retention `percentages`, since the true one is a guess.
+
+    One row per cluster and percentage gives the final fill level and the first day at each threshold.
+    """
     inputs = Inputs(spark, data_dir)
     return capacity.retention_scenarios(inputs.cluster_days(), inputs.capacities, percentages)
 
 
 def fit_retention_factor(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Learn per cluster what share of written data stays, and compare it with the assumed share."""
+    """Per cluster, the retention factor that best explains its reported growth from its VMs' writes.
+
+    The errors under the fitted and under the assumed factor show what a change of policy would gain.
+    """
     inputs = Inputs(spark, data_dir)
     return capacity.fit_retention(inputs.cluster_days(), readings.valid_reports(inputs.readings), policy)
 
 
 def estimate_vs_measured(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Reconcile the capacity estimated from write load with what the storage systems measured."""
+    """Per cluster, how far the capacity estimate lies from the readings: its bias, errors and days off.
+
+    Where they agree, the estimate can be trusted for similar clusters that report nothing.
+    """
     inputs = Inputs(spark, data_dir)
     return capacity.reconcile(capacity.daily_usage(inputs.cluster_days(), inputs.capacities, policy), inputs.history)

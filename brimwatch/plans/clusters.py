@@ -14,23 +14,36 @@ from brimwatch.vocabulary import WORKLOAD_METRICS
 def assign_vm_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Deal the VMs of each trace type evenly and repeatably into named storage clusters."""
+    """A placement for a fleet that has no register: one row per VM, with its cluster and that cluster's labels.
+
+    Clusters of a trace type differ by one VM at most, and the seed alone decides who lands where. A VM with
+    several trace types or an unsupported one is quarantined.
+    """
     return stages.assign_clusters(Run(spark, output_dir, policy), Inputs(spark, data_dir, verify=True).samples)
 
 
 def balance_vms_by_load(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Assign VMs to clusters so that write load, and not just the number of VMs, is even."""
+    """The VMs and clusters of `assign_vm_clusters`, matched so that the clusters take equal write load.
+
+    A few VMs often do most of the writing, and then equal VM counts fill clusters at very different speeds.
+    """
     return balancing.balance_by_load(Inputs(spark, data_dir).samples, policy)
 
 
 def placement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count VMs and clusters per cluster, trace type, datacenter, business unit and platform."""
+    """How the register spreads the fleet: distinct VMs and clusters for each value of five dimensions.
+
+    The dimensions are cluster, trace type, datacenter, business unit and storage platform.
+    """
     inputs = Inputs(spark, data_dir)
     return placement.placement_distribution(inputs.placements, inputs.specs)
 
 
 def unplaced_vms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the VMs whose telemetry reaches no cluster, with the reason and the amount lost."""
+    """The to-do list for the keeper of the register: each VM whose load is booked on no cluster, and why.
+
+    The days and samples that are lost tell which entries to mend first.
+    """
     inputs = Inputs(spark, data_dir)
     return placement.unplaced_vms(workload.vm_daily_metrics(inputs.samples, ["sample_count"]), inputs.placements)
 
@@ -38,21 +51,27 @@ def unplaced_vms(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cluster_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Roll the daily VM metrics up to clusters. Stores the daily and the monthly table; returns the daily."""
+    """One row per cluster and day, with the mean of its VMs' daily metrics and the sum of their spikes.
+
+    The monthly table is stored beside the daily one. VM-days without a sound placement are quarantined.
+    """
     inputs = Inputs(spark, data_dir, verify=True)
     vm_days = workload.vm_daily_metrics(inputs.samples, policy=policy)
     return stages.roll_up_clusters(Run(spark, output_dir, policy), vm_days, inputs.placements, inputs.specs)
 
 
 def cluster_monthly_metrics(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Roll daily cluster workload up to calendar months."""
+    """The daily cluster metrics by calendar month. Every day weighs the same, and `vm_count` is the peak."""
     inputs = Inputs(spark, data_dir, policy)
     cluster_days = placement.with_attributes(inputs.cluster_days(WORKLOAD_METRICS), inputs.specs)
     return rollups.cluster_monthly(cluster_days).select(*tables.CLUSTER_MONTHLY_METRICS.columns)
 
 
 def cluster_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the cluster rollup in one row: sizes, ranges, unplaced VM-days and its strict verdict."""
+    """One row on the cluster rollup: its size and date range, and what the register made it leave out.
+
+    It has `passed` if every VM-day is placed and no VM is listed twice.
+    """
     inputs = Inputs(spark, data_dir)
     return summaries.rollup_summary(workload.vm_daily_metrics(inputs.samples, []), inputs.placements)
 

@@ -12,28 +12,31 @@ from brimwatch.vocabulary import SPIKE_COUNT, THRESHOLDS
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the executive figures for the whole storage portfolio."""
+    """The dashboard's top line, in one row: clusters in all and at risk, total TB and overall utilization."""
     return dashboards.portfolio_kpis(risk.with_urgent_risk(Inputs(spark, data_dir).outlook))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Count the clusters at each risk level."""
+    """One row per risk level that occurs, with its number and share of the clusters."""
     return dashboards.risk_distribution(risk.with_risk(Inputs(spark, data_dir, policy).outlook, policy))
 
 
 def risk_ranking(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Rank all clusters by urgency, with their outlook and recommended action."""
+    """The work queue: every cluster, numbered by risk level and then by its utilization in 180 days."""
     return dashboards.risk_ranking(risk.with_risk(Inputs(spark, data_dir, policy).described_outlook, policy))
 
 
 def slice_portfolio(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Apply each saved dashboard filter to the risk table and to the history and forecast behind it."""
+    """One row per saved view, with the totals of the clusters that it selects and the size of their timelines.
+
+    A view that selects nothing, as after a label has changed, shows with counts of 0.
+    """
     inputs = Inputs(spark, data_dir, policy)
     return dashboards.slice_portfolio(risk.with_risk(inputs.described_outlook, policy), inputs[tables.SAVED_VIEWS])
 
 
 def breach_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the demand plans into daily utilization, free capacity and a flag for each threshold."""
+    """The demand plans day by day from each cluster's latest reading on, with headroom and threshold flags."""
     return Inputs(spark, data_dir).planned_days.select(
         "cluster_name",
         "forecast_date",
@@ -46,37 +49,40 @@ def breach_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utilization_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each cluster's actual and planned utilization on one date axis, against the thresholds."""
+    """The line chart's table: measured and then planned utilization per cluster and date."""
     inputs = Inputs(spark, data_dir)
     return dashboards.utilization_timeline(inputs.history, inputs.planned_days)
 
 
 def free_capacity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each cluster's planned free capacity month by month."""
+    """Per cluster and month of its demand plan, the free TB at the end and at the tightest point."""
     return dashboards.free_capacity_by_month(Inputs(spark, data_dir).planned_days)
 
 
 def workload_trend(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show disk throughput by cluster and day beside each cluster's spike total."""
+    """Disk throughput and spikes per cluster and day. Each row also has the cluster's spikes over all days."""
     return rollups.workload_trend(Inputs(spark, data_dir, policy).cluster_days(["avg_disk_total_kbps", SPIKE_COUNT]))
 
 
 def workload_matrix(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Break write load, peak load and spikes down by datacenter, business unit and cluster, with subtotals."""
+    """A drill-down of disk load and spikes: from the total, by datacenter and business unit, to the cluster."""
     inputs = Inputs(spark, data_dir, policy)
     cluster_days = inputs.cluster_days(["avg_disk_write_kbps", "p95_disk_total_kbps", SPIKE_COUNT])
     return rollups.workload_matrix(placement.with_attributes(cluster_days, inputs.specs))
 
 
 def pressure_vs_utilization(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Relate each cluster's write pressure to its utilization, risk level and size."""
+    """The scatter plot's table: per cluster, mean write rate, mean utilization, VM count and risk level.
+
+    Clusters that are both full and busy need attention first.
+    """
     inputs = Inputs(spark, data_dir, policy)
     scored = risk.with_risk(inputs.outlook, policy)
     return dashboards.pressure_vs_utilization(inputs.cluster_days(), inputs.history, scored)
 
 
 def top_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five VMs that write most on each Critical or High cluster."""
+    """Where to start on a Critical or High cluster: its five heaviest writers and their share of its writes."""
     inputs = Inputs(spark, data_dir)
     writes = workload.sample_features(inputs.samples).where("disk_write_kbps IS NOT NULL")
     rates = writes.groupBy("vm_id", "trace_type").agg(F.avg("disk_write_kbps").alias("avg_disk_write_kbps"))
@@ -85,5 +91,5 @@ def top_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show raw against usable capacity for every registered cluster, with overheads and provenance."""
+    """The whole asset register as it stands, with the TB of each cluster that are usable and that are not."""
     return inventory.inventory_view(Inputs(spark, data_dir).capacities)

@@ -12,24 +12,36 @@ from brimwatch.session import checkpoint
 
 
 def history_coverage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show how short, gappy or stale each cluster's history is, since the models ignore gaps."""
+    """Per cluster, the days with a reading, the gaps between them and how long it has been silent.
+
+    The models take values as if they were a day apart, so gaps make a trend look steeper than it is.
+    """
     return summaries.coverage(Inputs(spark, data_dir).history, "cluster_name", policy)
 
 
 def fit_exp_smoothing(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Fit simple exponential smoothing, weight and starting level, to every long enough history."""
+    """The level-only smoothing model of each history that is long enough: weight, start, end and squared error.
+
+    Its forecast for any horizon is `final_level`.
+    """
     fits = forecasting.fit_smoothing(Inputs(spark, data_dir).series, False, policy)
     return fits.select("cluster_name", "value_count", "alpha", "initial_level", "final_level", "sse")
 
 
 def fit_holt_linear(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Fit Holt's linear trend model, weights and starting state, to every long enough history."""
+    """Holt's trend model of each history that is long enough: weights, start, end and squared error.
+
+    Its forecast h days ahead is `final_level + h * final_trend`.
+    """
     fits = forecasting.fit_smoothing(Inputs(spark, data_dir).series, True, policy)
     return fits.select("cluster_name", "value_count", *PARAMETERS, "final_level", "final_trend", "sse")
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show each cluster's train and test split, and score the two baselines that fitted models must beat."""
+    """Where each history is cut into training and test values, and the errors of the two models without a fit.
+
+    They are the yardstick for the smoothing models, and cost far less to compute.
+    """
     return forecasting.baseline_backtest(Inputs(spark, data_dir).series, policy).selectExpr(
         "cluster_name",
         "model_name",
@@ -45,30 +57,36 @@ def baseline_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 def backtest_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Score the four models on the held-out end of each cluster's history and select the best."""
+    """The model contest: one row per cluster and model, with its errors on the held-out end of the history.
+
+    The lowest MAPE is flagged, and a tie goes to the simpler model. A short history enters `naive` alone.
+    """
     return stages.backtest(Run(spark, output_dir, policy), Inputs(spark, data_dir, verify=True).history)
 
 
 def one_step_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Score the four models on predictions one day ahead, as in daily operation."""
+    """The model contest for a forecast that is renewed daily: each test value is known once it is predicted."""
     scored = forecasting.one_step_backtest(Inputs(spark, data_dir).series, "cluster_name", policy)
     return scored.select("cluster_name", *SCORECARD, "test_count")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Repeat the model contest from many past origins, to see whether a cluster's winner holds."""
+    """The model contest after every 30 values of a history, each time scored on the next 30.
+
+    A winner that changes from origin to origin owes its place to luck.
+    """
     scored = forecasting.rolling_origin_backtest(Inputs(spark, data_dir).series, "cluster_name", policy)
     return scored.select("cluster_name", "train_count", "origin_date", *SCORECARD)
 
 
 def backtest_vm_write_load(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Hold the same model contest on every VM's daily write rate, the cause of storage growth."""
+    """The model contest on each VM's mean daily write rate, to see how predictable the cause of growth is."""
     series = forecasting.to_series(workload.daily_write_rates(Inputs(spark, data_dir).samples), "vm_id", "write_kbps")
     return forecasting.backtest(series, "vm_id", policy).select("vm_id", *SCORECARD, "value_count")
 
 
 def model_performance(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show each cluster's selected model with its errors, and how often each model wins."""
+    """The winning row of each cluster's contest, with the number of clusters that the same model has won."""
     scored = forecasting.backtest(Inputs(spark, data_dir).series, "cluster_name", policy)
     contest = checkpoint(scored.select("cluster_name", *SCORECARD, "limited_history"))
     winners = forecasting.model_performance(contest)
@@ -78,15 +96,25 @@ def model_performance(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 def forecast_capacity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Refit each cluster's best model on its whole history and project use and breaches day by day."""
+    """The forecast: one row per cluster and coming day, with used and free TB, utilization and threshold flags.
+
+    The contest's winner is fitted again on the whole history. Use may exceed the capacity, but not fall below
+    0.
+    """
     return stages.forecast(Run(spark, output_dir, policy), Inputs(spark, data_dir, verify=True).history)
 
 
 def compare_model_forecasts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Put the four models' projections side by side at each horizon, to show where they disagree."""
+    """What each of the four models expects at each planning horizon, per cluster.
+
+    A wide `spread_tb` means that the plan rests on the choice of model.
+    """
     return forecasting.compare_models(Inputs(spark, data_dir).series, policy)
 
 
 def breach_probability(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Give the trend forecast an uncertainty band and the chance of 90% or more at each horizon."""
+    """Per cluster and planning horizon, a 95% band around the trend forecast and the chance of being 90% full.
+
+    It tells a steady cluster from an erratic one with the same expected use.
+    """
     return forecasting.breach_probability(Inputs(spark, data_dir).series, policy)

@@ -107,7 +107,10 @@ def ingest_new_files(
     policy: Policy = DEFAULT_POLICY,
     batches: int = 3,
 ) -> DataFrame:
-    """Ingest the traces that arrived since the last run, oldest first, and return the ledger."""
+    """Load the traces that the ledger does not know yet, oldest first, and return the ledger.
+
+    A file is loaded once; later changes to it are not seen. The backlog is committed in `batches` parts.
+    """
     store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
     for span in arrival_spans(delivery.catalog, "delivered_at", batches):
         load_new_files(store, delivery.limited_to(delivery.files.where(span.is_new)), policy)
@@ -121,9 +124,9 @@ def ingest_new_files(
 
 
 def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the parsed traces to the stored samples, once, and account for what the store then holds.
+    """Add a delivery's samples to the sample store, once, and sum the store up per trace type and month.
 
-    A new store starts with the samples that are loaded already.
+    A new store starts with the rows of `vm_samples`.
     """
     store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
 
@@ -159,7 +162,10 @@ def merge_reports(batch: Batch, reports: DataFrame) -> DataFrame:
 def merge_capacity_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the daily reports, late and restated ones included, into one row per cluster and day."""
+    """Keep and return a table with the valid report of each cluster and day: the one with the greatest id.
+
+    A late report never undoes a newer one. The backlog is committed in `batches` parts.
+    """
     store, reports = BatchStore(spark, output_dir), Inputs(spark, data_dir).readings
     for span in arrival_spans(reports, "reported_at", batches, store.last_batch()):
         with store.batch(span.batch_id) as batch:
@@ -184,7 +190,7 @@ def upsert_vm_daily_metrics(
     policy: Policy = DEFAULT_POLICY,
     batches: int = 3,
 ) -> DataFrame:
-    """Keep the daily VM metrics current as new and late samples arrive, without rebuilding untouched VMs.
+    """Keep and return the table of `build_vm_daily_metrics`, recomputing just the VMs with new samples.
 
     `vm_samples` serves as the history and is not copied, so it must keep the rows of earlier runs.
     """

@@ -13,42 +13,58 @@ from brimwatch.sources.folders import OutputFolder
 
 
 def trace_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trace files with the type, month folder and VM that their paths give, and their lengths."""
+    """One row per trace: what its path says, and how many lines it has.
+
+    A `files_with_vm_id` above 1 warns that several files would be booked on the same VM.
+    """
     delivery = open_delivery(spark, data_dir)
     return traces.describe_files(delivery.catalog, delivery.lines())
 
 
 def trace_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trace files in total, by trace type and by month folder."""
+    """The number of traces per trace type, per month folder and in all.
+
+    It needs the listing alone, so it is the quickest way to see whether a delivery is complete.
+    """
     return traces.file_counts(traces.trace_catalog(list_delivery(spark, data_dir)))
 
 
 def profile_raw_traces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Inspect the opening lines of the first traces and decide whether the delivery is fit to ingest."""
+    """A spot check before an ingestion: one row for each of the first few traces, from its opening lines.
+
+    `passed` is the verdict on all of them. The findings are stored whatever it is, with the reasons.
+    """
     profiles = stages.profile(Run(spark, output_dir, policy), open_delivery(spark, data_dir))
     return profiles.select("source_file", *profiling.FINDINGS, "total_trace_files", "passed")
 
 
 def profile_every_trace(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Inspect the opening lines of every trace, to find odd formats anywhere in a large delivery."""
+    """The spot check of `profile_raw_traces` on all traces, each with a verdict of its own.
+
+    Use it when the first files look sound and an ingestion still loses many lines.
+    """
     delivery = open_delivery(spark, data_dir)
     profiles = profiling.profile_files(delivery.catalog, delivery.lines(), policy)
     return profiles.select("source_file", *profiling.FINDINGS, "passed")
 
 
 def trace_format_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show which quoting styles, headers, widths and time units a delivery has, and how often."""
+    """The dialects in a delivery: one row per mix of quoting, header, width and time unit.
+
+    Each names an example file, and counts its files and those that fail their profile.
+    """
     return profiling.format_summary(profile_every_trace(spark, data_dir, policy))
 
 
 def ingest_traces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Parse the traces into typed samples. They are returned even if validation keeps them from being stored.
+    """One typed sample per accepted trace line; repeated lines stay.
 
-    A given `output_dir` must hold the profile of `profile_raw_traces`. A fresh folder is profiled first.
+    The samples are returned even if validation keeps them from being stored. A given `output_dir` must hold the
+    profile of `profile_raw_traces`. A fresh folder is profiled first.
     """
     run, delivery = Run(spark, output_dir, policy), open_delivery(spark, data_dir)
     if output_dir is None:
@@ -57,7 +73,10 @@ def ingest_traces(
 
 
 def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every raw line its parse status, and quarantine the failed lines for repair."""
+    """The parse status of each raw line, with its field count and its unreadable measures.
+
+    Failed lines are stored with their text in `quarantined_lines`, for whoever has to fix the source.
+    """
     classified = open_delivery(spark, data_dir).classified()
     OutputFolder(spark, output_dir).write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
     coerced = traces.coerced_cells().alias("coerced_cells")
@@ -65,7 +84,10 @@ def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each trace's accepted, blank and failed lines, by kind of failure."""
+    """One row per trace with its lines counted by outcome, to tell which files lose data and how.
+
+    Blank lines and a header on line 1 are not data. A header anywhere else is a failure.
+    """
     table = tables.INGESTION_ERROR_SUMMARY
     summary = checkpoint(open_delivery(spark, data_dir).statistics().select(*table.columns))
     OutputFolder(spark, output_dir).write(table, summary)
@@ -73,7 +95,7 @@ def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def ingest_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Sum up an ingestion in one row, with the verdict of its gate."""
+    """A dry run of an ingestion: its totals, time range and failure rate in one row, and whether it passes."""
     totals = traces.ingestion_totals(open_delivery(spark, data_dir).statistics())
     return totals.withColumn("passed", sum(traces.ingestion_violations(policy).values()) == 0)
 
@@ -81,7 +103,7 @@ def ingest_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
 def sample_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Publish the first samples in file and line order as a small CSV, for a look by eye."""
+    """The first `preview_rows` samples in file and line order, also stored as a CSV that a spreadsheet opens."""
     preview = stages.preview(open_delivery(spark, data_dir), policy.preview_rows)
     OutputFolder(spark, output_dir).write(tables.VM_METRICS_SAMPLE, preview)
     return preview

@@ -78,7 +78,7 @@ def _tally_tables(inputs: Inputs, suite: Mapping[Table, Mapping[str, Column]]) -
 
 
 def check_populated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing values in the columns that the stages need. An unknown trace type is missing too."""
+    """Per needed column, the rows that are null, NaN or empty. An unknown trace type counts as empty."""
 
     def missing(column: str) -> Column:
         placeholder = f" OR {column} = '{UNKNOWN}'" if column == "trace_type" else ""
@@ -89,7 +89,7 @@ def check_populated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows beyond the first for each key of each input table."""
+    """Per key of an input table, the surplus rows and the number of keys that have any."""
     inputs = Inputs(spark, data_dir)
     return combine(
         checks.unique_key(inputs[table], table.name, name, key)
@@ -99,13 +99,13 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values that break a sign, range or cross-column rule. Missing values break none."""
+    """Per rule, the rows with an impossible or implausible number. A missing value breaks no rule."""
     suite = {table: {name: offending(sql) for name, sql in rules.items()} for table, rules in _OUT_OF_RANGE.items()}
     return _tally_tables(Inputs(spark, data_dir), suite)
 
 
 def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the labels that are outside their allowed sets, and name them."""
+    """Per label column, the rows whose label `allowed_labels` lacks, and those labels, which are often typos."""
     inputs = Inputs(spark, data_dir)
     return combine(
         checks.allowed_labels(inputs[table], table.name, columns, inputs[ALLOWED_LABELS])
@@ -114,7 +114,7 @@ def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys that fail to determine their attribute, within a table or across two."""
+    """Per rule, the keys that have several values where one is expected, such as a VM in two clusters."""
     inputs = Inputs(spark, data_dir)
     sampled = checks.value_span(inputs.samples, "vm_id", "trace_type")
     spans = [
@@ -132,7 +132,10 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_cardinality(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Check row counts and group sizes: cluster membership, history length and plan length."""
+    """Per rule, the groups of a wrong size: lone VMs, short histories, plans that miss the horizon.
+
+    It also fails if there are no samples, or if no cluster's use ever changes.
+    """
     inputs = Inputs(spark, data_dir)
     history_days = inputs.readings.select("cluster_name", "reading_date").distinct().groupBy("cluster_name").count()
     plan_days = inputs[DEMAND_PLANS].groupBy("cluster_name").count()
@@ -148,9 +151,10 @@ def check_cardinality(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 def quality_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Run all suites, store every result, and release only the tables without a blocking failure.
+    """One verdict per input table, from all six suites of checks.
 
-    Returns one verdict per table. In strict mode one error then names all blocking failures.
+    Every result is stored in `quality_report`, and the tables without a blocking failure are listed in
+    `released_tables`. In strict mode one error then names all blocking failures.
     """
     suites = {
         "check_populated": check_populated,
@@ -182,7 +186,10 @@ def quality_gate(
 
 
 def missing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clusters that some table names but that lack a spec, a history or a plan."""
+    """One row per cluster and table that should know it but does not: the specs, the readings or the plans.
+
+    Such a cluster is scored in part or not at all.
+    """
     inputs, needed = Inputs(spark, data_dir), (CLUSTER_SPECS, CAPACITY_READINGS, DEMAND_PLANS)
     named = {table.name: inputs[table].where(NAMES_A_CLUSTER) for table in (VM_PLACEMENTS, *needed)}
     return (
@@ -194,7 +201,10 @@ def missing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of VM and trace type that only the telemetry or only the register has."""
+    """The pairs of VM and trace type that are only in the telemetry or only in the register.
+
+    The first are missing entries; the second are mostly retired VMs.
+    """
     inputs, key = Inputs(spark, data_dir), ["vm_id", "trace_type"]
     seen, registered = VM_SAMPLES.name, VM_PLACEMENTS.name
     return (

@@ -18,7 +18,10 @@ NORMALIZED_REPORTS = Table(
 
 
 def normalize_report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read reports of differing layouts under one schema, and export them as one verified CSV table."""
+    """The data lines of all old reports as one typed table, whatever the column order of each file.
+
+    It is also stored as one CSV table, which is read back to make sure that no row was lost.
+    """
     rows = checkpoint(reports.normalize_reports(read_input(spark, data_dir, REPORT_LINES)))
     output = OutputFolder(spark, output_dir)
     output.write(NORMALIZED_REPORTS, rows)
@@ -29,10 +32,10 @@ def normalize_report_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def check_report_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each report for the required columns, their exact order and numeric amounts."""
+    """One row per old report: its missing and stray columns, and its amounts that are not numbers."""
     return reports.check_schemas(read_input(spark, data_dir, REPORT_LINES))
 
 
 def check_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the months in each report are real dates on the first of a month."""
+    """One row per old report: its months that are missing, impossible or dated after the first."""
     return reports.check_dates(read_input(spark, data_dir, REPORT_LINES))

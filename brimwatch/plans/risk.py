@@ -17,10 +17,10 @@ def score_capacity_risk(
     policy: Policy = DEFAULT_POLICY,
     forecast: DataFrame | None = None,
 ) -> DataFrame:
-    """Combine measured history with a supplied forecast into a risk level and an action per cluster.
+    """One row per cluster: its fill level, the days left to each threshold, a risk level and an action.
 
-    `forecast` needs `cluster_name`, `forecast_date` and `forecast_used_tb`. By default the demand plans
-    serve as the forecast.
+    The history is the measured one. `forecast` may be any table of `cluster_name`, `forecast_date` and
+    `forecast_used_tb`; by default it is the demand plans.
     """
     inputs = Inputs(spark, data_dir, verify=True)
     forecast = inputs.plans if forecast is None else forecast.replace(float("nan"), None, "forecast_used_tb")
@@ -30,35 +30,50 @@ def score_capacity_risk(
 def forecast_risk_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Go from measured history through model selection and forecast to a risk level per cluster."""
+    """The table of `score_capacity_risk` under the models' own forecast, which is stored with its backtest.
+
+    This is the job to schedule where the storage systems report their fill level.
+    """
     run, inputs = Run(spark, output_dir, policy), Inputs(spark, data_dir, verify=True)
     history = checkpoint(inputs.history)
     return stages.score_risk(run, history, stages.forecast(run, history), inputs.specs)
 
 
 def fast_growing_clusters(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Find the clusters in the top quarter by recent growth, and show the threshold."""
+    """Each cluster's growth over its latest days, against the portfolio's threshold for fast growth.
+
+    It explains why a half-empty cluster can be rated Medium.
+    """
     state = risk.current_state(Inputs(spark, data_dir).history, policy)
     growth = state.select("cluster_name", "days_used", "from_date", "monthly_growth_tb")
     return risk.with_growth_threshold(growth, policy)
 
 
 def planning_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the demand plans over the 30, 90 and 180-day planning windows."""
+    """Per cluster, the next 30, 90 and 180 days of its demand plan: mean and peak fill, and days at each threshold.
+
+    Unlike the values at the horizons, it shows a peak that lies between them.
+    """
     return planning.planning_windows(Inputs(spark, data_dir).planned_days)
 
 
 def datacenter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the clusters' demand plans up to a capacity outlook per datacenter and horizon."""
+    """The demand plans summed per datacenter and horizon, to tell a full site from a few full clusters."""
     return planning.datacenter_outlook(Inputs(spark, data_dir).described_outlook)
 
 
 def expansion_sizing(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Work out how much capacity each cluster must gain to stay within the target up to the horizon."""
+    """The shopping list: per cluster, the usable and raw TB that keep its planned peak within the target.
+
+    `needed_in_days`, the time left until the cluster is 80% full, says how long the order can wait.
+    """
     inputs = Inputs(spark, data_dir, policy)
     return planning.expansion_sizing(risk.with_risk(inputs.outlook, policy), inputs.specs, policy)
 
 
 def migration_plan(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Propose moves from clusters heading above the target to neighbours with room, instead of buying."""
+    """Moves of data that use up free room before any is bought: one row per giving and taking cluster.
+
+    Data stays within its datacenter and storage platform, and no taker's peak is pushed above the target.
+    """
     return planning.migration_plan(Inputs(spark, data_dir, policy).described_outlook, policy)

@@ -12,19 +12,25 @@ DAILY_VM_SKETCHES = Table("daily_vm_sketches", "trace_type string, date date, sa
 
 
 def approx_vm_spike_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every VM's spike threshold in bounded memory, however many samples it has."""
+    """Each VM's 95th percentile of disk load, to within 0.1% in rank, in a single pass over the samples."""
     return sketches.vm_spike_thresholds(workload.sample_features(Inputs(spark, data_dir).samples))
 
 
 def approx_cluster_percentiles(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Estimate monthly disk-load percentiles over all samples of a cluster, not as a mean of its VMs'."""
+    """The median, 95th and 99th percentile of disk load per cluster and month, to within 0.1% in rank.
+
+    They are taken over the pooled samples. The `p95_` columns of the rollups are only means of VMs' values.
+    """
     inputs = Inputs(spark, data_dir)
     placed = placement.placed_samples(inputs.samples, inputs.placements, policy)
     return sketches.cluster_percentiles(workload.sample_features(placed))
 
 
 def approx_active_vms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the reporting VMs per day, week and month from stored daily sketches."""
+    """How many VMs of each trace type reported per day, week and month, typically to within 1%.
+
+    The daily sketches are stored, so any other period can be answered later without the samples.
+    """
     output = OutputFolder(spark, output_dir)
     output.write(DAILY_VM_SKETCHES, sketches.daily_vm_sketches(Inputs(spark, data_dir).samples))
     return sketches.active_vms(output.read(DAILY_VM_SKETCHES))

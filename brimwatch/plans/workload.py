@@ -11,7 +11,11 @@ from brimwatch.vocabulary import SPIKE_COUNT
 
 
 def workload_features(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Derive memory, disk and network features for every sample, and flag disk spikes."""
+    """Each sample's memory use in percent, its disk and network totals, and whether it is a disk spike.
+
+    A spike lies above its own VM's threshold, so a busy VM does not spike all the time. Samples with a negative
+    disk rate are left out, here and in all that is built on these features.
+    """
     return workload.flag_spikes(Inputs(spark, data_dir).samples, policy).select(
         "sample_id",
         "vm_id",
@@ -29,19 +33,22 @@ def workload_features(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
 def build_vm_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Reduce samples to daily means, exact 95th percentiles and spike counts per VM."""
+    """One row per VM, trace type and day: mean loads, exact 95th percentiles and the number of spikes.
+
+    This is the table that all cluster figures come from. Samples with a negative disk rate are quarantined.
+    """
     return stages.summarize_vms(Run(spark, output_dir, policy), Inputs(spark, data_dir, verify=True).samples)
 
 
 def vm_daily_cpu_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the daily CPU, memory and per-direction network means that the daily metrics leave out."""
+    """A companion to the daily VM metrics, on the same keys: mean CPU, memory, receive and transmit load."""
     measures = ("cpu_usage_mhz", "cpu_usage_pct", "memory_usage_kb", "network_rx_kbps", "network_tx_kbps")
     metrics = ["sample_count", *(f"avg_{name}" for name in measures)]
     return workload.vm_daily_metrics(Inputs(spark, data_dir).samples, metrics)
 
 
 def feature_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Sum up the daily metrics stage in one row, with its anomalies and its strict verdict."""
+    """One row on the daily VM metrics: what went in, what came out, and whether strict mode would pass it."""
     samples = Inputs(spark, data_dir).samples
     return summaries.feature_summary(samples, workload.vm_daily_metrics(samples, [SPIKE_COUNT], policy))
 
@@ -53,5 +60,8 @@ def vm_reporting_coverage(spark: SparkSession, data_dir: str, policy: Policy = D
 
 
 def spike_episodes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Group each VM's consecutive disk spikes into episodes, to tell lasting pressure from bursts."""
+    """One row per unbroken run of a VM's disk spikes, with its start, end, length and peak.
+
+    A daily spike count looks the same for one long overload as for many short bursts; this does not.
+    """
     return workload.spike_episodes(Inputs(spark, data_dir).samples, policy)

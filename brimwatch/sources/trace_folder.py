@@ -56,10 +56,10 @@ def _open_folders(
     for batch in batches:
         yield batch.filter(compute.invert(batch["is_folder"]))
         for folder in batch["source_file"].filter(batch["is_folder"]).to_pylist():
-            entries = [
+            entries = (
                 (info.path[len(base) + 1 :], info.type == fs.FileType.Directory, info.size, info.mtime)
                 for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-            ]
+            )
             for part in batched(entries, _ENTRIES_PER_BATCH):
                 yield pa.record_batch(list(zip(*part)), schema=batch.schema)
 

@@ -72,7 +72,10 @@ def current_outlook(store: BatchStore) -> DataFrame:
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Open and close alerts as utilization crosses the thresholds, correcting them when days are restated."""
+    """One alert per stretch of days that a cluster spends at or above a threshold, with the day it cleared.
+
+    A late or restated report can move, split or withdraw an alert.
+    """
     store = BatchStore(spark, output_dir)
     follow_threshold_alerts(stream_input(spark, data_dir, CAPACITY_READINGS), store).awaitTermination()
     return current_alerts(store)
@@ -81,7 +84,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, output_dir: str
 def stream_forecast_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Reselect and refit a cluster's model whenever new reports arrive, keeping its outlook current."""
+    """Each cluster's winning model and its forecast at the planning horizons, renewed with every new report."""
     store = BatchStore(spark, output_dir)
     follow_forecasts(stream_input(spark, data_dir, CAPACITY_READINGS), store, policy).awaitTermination()
     return current_outlook(store)

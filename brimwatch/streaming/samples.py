@@ -145,7 +145,7 @@ def follow_spike_alerts(
 
 
 def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse arriving trace lines into the sample table, sending bad lines to a quarantine."""
+    """`ingest_traces` on a stream of lines, which may come in any order. Failed lines are quarantined."""
     store = BatchStore(spark, output_dir)
     files = read_input(spark, data_dir, tables.TRACE_FILES)
     follow_trace_lines(stream_input(spark, data_dir, tables.TRACE_LINES), files, store).awaitTermination()
@@ -153,14 +153,17 @@ def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_dedupe_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop redelivered samples from the feed and mark those that came late."""
+    """The feed with each `sample_id` once, however long after the first a copy is delivered.
+
+    `missed_its_day` marks the samples that a report made at midnight would have lacked.
+    """
     store = BatchStore(spark, output_dir)
     follow_unique_samples(stream_input(spark, data_dir, tables.VM_SAMPLES), store).awaitTermination()
     return store.read(UNIQUE_SAMPLES)
 
 
 def stream_vm_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each VM's daily mean memory, disk and network load current from the sample stream."""
+    """Running means of memory, disk and network load per VM and day, for a view of days still in progress."""
     store = BatchStore(spark, output_dir)
     follow_vm_daily_load(stream_input(spark, data_dir, tables.VM_SAMPLES), store).awaitTermination()
     return store.read(VM_DAILY_LOAD)
@@ -169,7 +172,7 @@ def stream_vm_daily_load(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_cluster_growth(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Keep each cluster's estimated daily storage growth current from the sample stream."""
+    """The estimated new TB per cluster and day, revised whenever one of its VMs sends a sample for that day."""
     store = BatchStore(spark, output_dir)
     samples = stream_input(spark, data_dir, tables.VM_SAMPLES)
     follow_cluster_growth(samples, read_input(spark, data_dir, tables.VM_PLACEMENTS), store, policy).awaitTermination()
@@ -179,9 +182,9 @@ def stream_cluster_growth(
 def stream_spike_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Alert on each arriving sample whose disk load exceeds its VM's spike threshold of the month before.
+    """One alert per sample whose disk load is above what its VM's previous month makes a spike.
 
-    Every start first brings the stored thresholds up to date with the whole table.
+    Every start first brings the stored monthly thresholds up to date with the whole table.
     """
     store = BatchStore(spark, output_dir)
     output, history = OutputFolder(spark, store.root), read_input(spark, data_dir, tables.VM_SAMPLES)

@@ -31,7 +31,7 @@ def test_a_csv_input_without_a_needed_column_is_refused(spark, tmp_path):
 
 def test_a_csv_input_with_mistyped_values_is_refused(spark, tmp_path):
     lines = ["cluster_name,plan_date,planned_used_tb", "a,2013-02-30,much", "b,,more", "c,2013-02-28,"]
-    with pytest.raises(QualityError, match="plan_date is no date in 1 rows.*planned_used_tb is no double in 2 rows"):
+    with pytest.raises(QualityError, match=r"plan_date .* date \(1\).*planned_used_tb .* double \(2\)"):
         read_input(spark, write_files(tmp_path, {"demand_plans.csv": lines}), tables.DEMAND_PLANS, verify=True)
 
 
