@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brimwatch.functions.columns import percent
 from brimwatch.operators.running import accumulate
 from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.session import checkpoint
 from brimwatch.vocabulary import HORIZONS, THRESHOLDS
 
 # Data can move between clusters that agree in these attributes.
@@ -73,7 +74,7 @@ def migration_plan(outlook: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     of the two stretches does, so one pass over the beginnings finds them all without pairing clusters.
     """
     balance = (F.col("peak_used_tb") - F.col("usable_capacity_tb") * policy.target_fraction).cast(_EXACT_TB)
-    parties = (
+    parties = checkpoint(
         outlook.where("usable_capacity_tb > 0")
         .dropna(subset=_NEIGHBOURHOOD)
         .withColumn("balance", balance)

@@ -21,7 +21,8 @@ def accumulate(
 ) -> DataFrame:
     """Replace each column in `aggregates` by its running `F.sum`, `F.min` or `F.max`, own row included.
 
-    `order` must tell the rows of a group apart. Without `keys` the whole table is one group.
+    `order` must tell the rows of a group apart, exact copies aside. Without `keys` the whole table is one
+    group. Choosing the slices takes a pass of its own, so checkpoint `rows` first if they are costly.
     """
     sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumns({

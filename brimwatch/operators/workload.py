@@ -153,7 +153,10 @@ def spike_episodes(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     episodes = _episodes(marked(light).withColumn("calm", F.sum("calm").over(so_far)))
     if heavy is None:
         return episodes
-    return episodes.unionByName(_episodes(accumulate(marked(heavy).distinct(), ["vm_id"], order, {"calm": F.sum})))
+    # The copies of a sample are told apart by where they were read, so that they too can span slices.
+    spread = marked(heavy).withColumn("origin", F.spark_partition_id())
+    counted = accumulate(spread, ["vm_id"], [*order, "origin"], {"calm": F.sum})
+    return episodes.unionByName(_episodes(counted.drop("origin")))
 
 
 def _episodes(counted: DataFrame) -> DataFrame:

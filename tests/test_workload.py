@@ -13,7 +13,7 @@ from brimwatch.plans import stages, workload
 from brimwatch.plans.run import Run
 from brimwatch.policy import Policy
 from brimwatch.vocabulary import MEASURES, WORKLOAD_METRICS
-from tests.support import DAY, START, by, day, frame, records, sample, spec, stored_rows, violations
+from tests.support import DAY, START, by, day, frame, records, sample, settings, spec, stored_rows, violations
 
 
 def measured(vm_id, at, *values):
@@ -111,3 +111,12 @@ def test_rollups_weigh_every_vm_and_then_every_day_the_same(spark, output_dir):
     assert (monthly["x"].datacenter, monthly["y"].datacenter) == ("North", None)
     [set_aside] = records(run.output.read(tables.QUARANTINED_VM_DAYS))
     assert (set_aside.vm_id, set_aside.reason) == ("stray", "missing")
+
+
+def test_episodes_of_a_heavy_vm_survive_cuts_between_the_copies_of_a_sample(spark):
+    run = [sample(at=START + number * DAY, disk_write_kbps=rate) for number, rate in enumerate([9.0, 8.0, 1.0, 7.0])]
+    copies = [row for row, count in zip(run, [40, 40, 4000, 40]) for _ in range(count)]
+    samples = frame(spark, tables.VM_SAMPLES, copies).repartition(16)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = by(operators.spike_episodes(samples, Policy(max_group_rows=100)), "first_sample_id")
+    assert {first: row.spike_count for first, row in found.items()} == {run[0]["sample_id"]: 2, run[3]["sample_id"]: 1}
