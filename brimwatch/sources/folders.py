@@ -22,9 +22,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# A smaller table is read as one partition, which lets Spark group and sort it without any shuffle.
-_TINY_BYTES = 1 << 20
-
 # A stream works a long backlog off in pieces of this size, so that a stop costs one piece at most.
 _BYTES_PER_BATCH = 256 << 30
 
@@ -114,8 +111,7 @@ class OutputFolder:
         self.require(table)
         path = table_path(self.root, table)
         stored = self.spark.read.load(path, table.file_format, table.schema, **_options(table))
-        rows = stored if stored.columns == table.columns else stored.select(*table.columns)
-        return rows.coalesce(1) if files.size(self.spark, path) < _TINY_BYTES else rows
+        return stored.select(*table.columns)
 
     def read_as_text(self, table: Table) -> DataFrame:
         """A CSV table as an outside tool sees it: the columns that its header names, all as text."""
