@@ -4,28 +4,46 @@ Nothing here relies on adaptive execution, which is off in stateful streams, or
 which for compressed files can be far too low. Keys must not be null.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from brimwatch.functions.columns import or_zero
+from brimwatch.functions.columns import first_match, or_zero
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LISTED_KEYS = 1_000
-SALTS = 1_024
 
 # What a field costs in a broadcast hash table, text aside, with its share of the row's overhead.
 _FIELD_BYTES = 24
 
 
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_stored_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            nothing = F.lit(0).cast("long")
+            content = F.aggregate(value, nothing, lambda total, item: total + _stored_bytes(item, kind.elementType))
+        case _:
+            return F.lit(_FIELD_BYTES)
+    return or_zero(content) + _FIELD_BYTES
+
+
+def broadcast_bytes(lookup: DataFrame) -> int:
+    """The memory that a table without map columns would take on every executor. Its rows are measured."""
+    row_bytes = sum(_stored_bytes(lookup[field.name], field.dataType) for field in lookup.schema)
+    return lookup.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table of texts, numbers and times may go to every executor. Its rows are measured."""
-    texts = (or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(lookup.columns)))
-    return lookup.agg(or_zero(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+    return broadcast_bytes(lookup) <= MAX_BROADCAST_BYTES
 
 
 def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -45,16 +63,34 @@ def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, Da
     return spread_join(rows, heavy_keys, [key], "left_anti"), spread_join(rows, heavy_keys, [key], "left_semi")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salt_count(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column:
+    """Over how many tasks a row's key should be spread: a power of two that leaves each about `max_rows`.
+
+    The heaviest keys are looked up in a short list. The others are spread like the lightest key on it.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    heaviest = rows.groupBy(fingerprint).count().orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
+    by_salts = defaultdict(list)
+    for key, count in heaviest:
+        by_salts[1 << ((count - 1) // max_rows).bit_length()].append(key)
+    if not by_salts:
+        return F.lit(1)
+    return first_match({salts: fingerprint.isin(listed) for salts, listed in by_salts.items()}, min(by_salts))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Join `rows` to a stored or checkpointed `lookup` of heavy keys without gathering any key.
 
-    A lookup that is too large to broadcast is repeated once per salt. Rows take the salt of the partition
-    they come from, which spreads even exact copies.
+    If the lookup is too large to broadcast, each of its rows is repeated once per salt of its key. Rows take
+    their salt from the partition they come from, which spreads even exact copies.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salts = salt_count(rows, keys, policy.max_group_rows)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -73,4 +109,4 @@ def lookup_join(
     if heavy is None:
         return joined
     needed = checkpoint(lookup.join(heavy.select(keys[0]).distinct(), keys[0], "left_semi"))
-    return joined.unionByName(spread_join(heavy, needed, keys, how))
+    return joined.unionByName(spread_join(heavy, needed, keys, how, policy))
