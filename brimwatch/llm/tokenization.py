@@ -1,30 +1,29 @@
 """Turning texts into token ids with a file of the `tokenizers` library.
 
 Most tokenizers never merge across the end of a word, and most words of a corpus are repeats. So texts are
-cut at word ends, each distinct word is encoded once, and Arrow copies its ids to all its places. The ids are
-those of the whole text, at a fraction of the cost.
+cut into words, only words that a worker has not seen lately go to the tokenizer, and NumPy copies the ids of
+the others from a cache. The ids are those of the whole text, at a fraction of the cost.
 """
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import compute
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from brimwatch.llm.arrays import bounds_of
+from brimwatch.llm.arrays import bounds_of, random_words
 
 # How ids are laid out wherever they are stored as bytes.
 TOKEN_ID = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_MAX_KNOWN_WORDS = 600_000
 # A tokenizer that encodes this differently word by word, say by adding a leading space, gets whole texts.
-_PROBE = "It's one of the tests.\n\nIn  two \t parts:\r\n    12 345, été  (x)\n- y \n".encode()
+_PROBE = "It's one of the CamelCase TESTS.\n\nIn  two \t parts:\r\n    12 345, été \xa0(x),\nÄrger.net y... \n".encode()
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,12 +31,66 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 text where a space or line feed follows something that is surely not white space."""
-    ends = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text at which a new word surely starts.
+
+    They lie before a space or line feed that follows anything but white space, before a full stop or comma
+    that follows a letter, and before a letter that follows such a line feed.
+    """
+
+    def at(places: np.ndarray) -> np.ndarray:
+        return data.take(places, mode="clip")
+
+    def is_letter(byte: np.ndarray) -> np.ndarray:
+        return (byte | 0x20) - np.uint8(ord("a")) < 26
+
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
-    second_last, third_last = data.take(ends - 2, mode="clip"), data.take(ends - 3, mode="clip")
-    return ends[(second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    gaps = gaps[(at(gaps - 1) > ord(" ")) & (at(gaps - 2) != 0xC2) & (at(gaps - 3) - np.uint8(0xE1) > 2)]
+    lines = gaps[data[gaps] == ord("\n")] + 1
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    return np.concatenate([gaps, lines[is_letter(at(lines))], marks[is_letter(at(marks - 1))]])
+
+
+class _WordCache:
+    """A direct-mapped table from the exact bytes of short words to their ids. It takes up to 100 MB.
+
+    A slot has three 64-bit numbers for a word and its length, and a fourth that says where its ids lie in
+    the pool and how many they are.
+    """
+
+    SLOT_BITS = 21
+    KEY_BYTES = 24
+    POOL_BYTES = 32 << 20
+
+    def __init__(self) -> None:
+        self.slots = np.zeros((1 << self.SLOT_BITS, 4), np.uint64)
+        self.pool = bytearray()
+        self._masks = (np.tri(self.KEY_BYTES, k=-1, dtype=np.uint8) * 0xFF).view(np.uint64)
+        self._factors = random_words("word cache", 3) | 1
+
+    def keys(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key and the slot of each word. A word that is too long gets a key that is never stored."""
+        lengths = np.minimum(np.diff(bounds), self.KEY_BYTES)
+        padded = np.frombuffer(data + bytes(self.KEY_BYTES), np.uint8)
+        keys = sliding_window_view(padded, self.KEY_BYTES)[bounds[:-1]].view(np.uint64)
+        keys &= self._masks.take(lengths, axis=0, mode="clip")
+        keys.view(np.uint8)[:, -1] = lengths
+        return keys, (keys @ self._factors >> 64 - self.SLOT_BITS).view(np.int64)
+
+    def add(self, ids: list[list[int]]) -> np.ndarray:
+        """Put the ids of new words into the pool, and return where they lie."""
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts = len(self.pool) // TOKEN_ID.itemsize + bounds_of(counts)[:-1]
+        self.pool += np.fromiter(chain.from_iterable(ids), TOKEN_ID).tobytes()
+        return starts << 32 | counts
+
+    def ids(self, extents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words one after the other, and their bounds."""
+        counts = extents & 0xFFFFFFFF
+        bounds = bounds_of(counts)
+        places = np.repeat((extents >> 32) - bounds[:-1], counts) + np.arange(bounds[-1])
+        return np.frombuffer(self.pool, TOKEN_ID).take(places), bounds
 
 
 class Encoder:
@@ -47,43 +100,58 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self.by_words = self._encode_by_words([_PROBE]) == self._encode_whole([_PROBE])
+        self._cache = _WordCache()
+        self._spellings = [self._spelling(chr(code)) for code in range(256)]
+        self.by_words = np.array_equal(self._encode_by_words([_PROBE])[0], self._encode_whole([_PROBE])[0])
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> list[np.ndarray]:
         """The ids of each UTF-8 text, followed by `end_id` if one is given."""
-        end = b"" if end_id is None else np.array(end_id, TOKEN_ID).tobytes()
+        end = np.array([] if end_id is None else [end_id], TOKEN_ID)
         encoded = self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
-        return [np.frombuffer(ids + end, TOKEN_ID) for ids in encoded]
+        return [np.concatenate([np.asarray(ids, TOKEN_ID), end]) for ids in encoded]
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _encode_whole(self, texts: Sequence[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID).tobytes()
-        bounds = bounds_of(list(map(len, ids))) * TOKEN_ID.itemsize
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-    def _encode_by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+
+    def _spelling(self, character: str) -> str:
+        """A character as the tokenizer's model sees it inside a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = character if normalizer is None else normalizer.normalize_str(character)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """A plain word needs no splitting, so it goes straight to the model, which is three times as fast."""
+        tokenize = self.tokenizer.model.tokenize
+        plain = [_PLAIN_WORD.fullmatch(word.decode(errors="replace")) for word in words]
+        others = iter(self._encode_whole([word for word, match in zip(words, plain) if not match]))
+        return [
+            [token.id for token in tokenize(match.string.translate(self._spellings))] if match else next(others)
+            for match in plain
+        ]
+
+    def _encode_by_words(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         data, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[text_bounds] = is_bound[_word_ends(np.frombuffer(data, np.uint8))] = True
-        word_bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
-        by_text = pa.LargeListArray.from_arrays(np.searchsorted(word_bounds, text_bounds), ids)
-        return compute.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        found = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self._encode_whole([words[index] for index in new])):
-            found[index] = self._known[words[index]] = ids
-        return found
+        is_bound[text_bounds] = is_bound[_word_starts(np.frombuffer(data, np.uint8))] = True
+        bounds = np.flatnonzero(is_bound)
+
+        if len(self._cache.pool) > _WordCache.POOL_BYTES:
+            self._cache = _WordCache()
+        keys, slots = self._cache.keys(data, bounds)
+        found = self._cache.slots.take(slots, axis=0)
+        missed = np.flatnonzero((found[:, 0] != keys[:, 0]) | (found[:, 1] != keys[:, 1]) | (found[:, 2] != keys[:, 2]))
+
+        new_words: dict[bytes, int] = {}
+        spans = zip(bounds[missed].tolist(), bounds[missed + 1].tolist())
+        numbers = [new_words.setdefault(data[start:stop], len(new_words)) for start, stop in spans]
+        found[missed, :3] = keys[missed]
+        found[missed, 3] = self._cache.add(self._encode_words(list(new_words)))[numbers]
+        short = missed[bounds[missed + 1] - bounds[missed] < _WordCache.KEY_BYTES]
+        self._cache.slots[slots[short]] = found[short]
+
+        ids, id_bounds = self._cache.ids(found[:, 3].astype(np.int64))
+        return [ids[start:stop] for start, stop in pairwise(id_bounds[np.searchsorted(bounds, text_bounds)])]
 
 
 class SharedEncoder:
