@@ -8,8 +8,19 @@ from them, with checksums in place of the bulky content.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimwatch.llm import decontamination, packing, quality_rules, sharding, token_store
-from brimwatch.llm.corpus import read_table, staged
+from brimwatch.llm import (
+    chat_trees,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    token_store,
+)
+from brimwatch.llm.corpus import attach, read_table, staged
+from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.tokenization import tokenizer_file
 from brimwatch.session import fresh_folder
 
@@ -17,6 +28,8 @@ SHARDS = 16
 END_OF_DOCUMENT = 1
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+NEAR_DUPLICATES = MinHashScheme(min_percent=85)
+MIN_QUALITY_SCORE = 0.3
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,22 +52,61 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def write_training_sequences(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` into the tables `sequences` and `steps`, and list every piece with its place in both."""
+    """Pack `docs` into the tables `sequences` and `steps`, and list every piece with its ids and its place in both."""
     folder = output_dir or fresh_folder(docs.sparkSession)
     packed = packing.pack_sequences(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     sequences = staged(packed, f"{folder}/sequences")
     steps = staged(packing.balance_steps(sequences), f"{folder}/steps")
-    pieces = packing.list_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pieces.join(steps, "sequence_id").select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "rank"
-    )
+    pieces = packing.list_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
+    in_document = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    in_training = ["sequence_id", "offset", "tier", "step", "rank", "step_order"]
+    return attach(pieces, steps, ["sequence_id"]).select(*in_document, *in_training, "token_ids")
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 512, 1024 and 2048 tokens and balanced steps; one row per piece."""
-    return write_training_sequences(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    return write_training_sequences(docs, output_dir, tokenizer_dir).drop("token_ids")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are 85% alike or more; the first of each group is `kept`."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier on the table `labels`, and score every document.
+
+    A fifth of the ids is `held_out`. Their labels are never learnt, so they show how good the scores are.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = quality_classifier.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    scores = quality_classifier.score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def write_chat_trees(
+    conversations: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Format `conversations` into the table `chat_trees`, and list what each one decodes to."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    path = f"{output_dir or fresh_folder(conversations.sparkSession)}/chat_trees"
+    trees = staged(chat_trees.format_chat_trees(conversations, tokenizer), path)
+    transcript = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
+    return chat_trees.unfold_chat_trees(trees, tokenizer).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "tree_id",
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +139,8 @@ def token_files(
         END_OF_DOCUMENT,
     )
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words or more that an earlier one holds, and what was cut."""
+    return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
