@@ -37,7 +37,7 @@ class _Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class GatedAttention:
-    """A network and the centre and scale of its inputs. A bag is a matrix with one row per instance, or more."""
+    """A network and the centre and scale of its inputs. A bag is a matrix with one or more instances as rows."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -89,13 +89,15 @@ def fit_gated_attention(
     n_features: int,
     embedding_size: int = 32,
     attention_size: int = 16,
-    steps: int = 1500,
+    steps: int = 1000,
     batch_bags: int = 64,
     learning_rate: float = 0.003,
-    weight_decay: float = 0.1,
     seed: int = 0,
 ) -> GatedAttention:
-    """Train by Adam on random batches of bags. Without any bag, the result scores everything 0.5."""
+    """Train by Adam on random batches of bags. Without any bag, the result scores everything 0.5.
+
+    The weights have a standard normal prior, which holds them back the more, the fewer bags there are.
+    """
     random = np.random.default_rng(seed)
 
     def drawn(*shape: int) -> np.ndarray:
@@ -121,8 +123,9 @@ def fit_gated_attention(
         chosen = random.integers(len(bags), size=batch_bags)
         rate = learning_rate * (1 - step / (steps + 1))
         for name, gradient in model.gradients([bags[index] for index in chosen], labels[chosen]).items():
+            gradient += weights[name] / len(bags)
             mean[name] = _MEAN_DECAY * mean[name] + (1 - _MEAN_DECAY) * gradient
             square[name] = _SQUARE_DECAY * square[name] + (1 - _SQUARE_DECAY) * gradient**2
             spread = np.sqrt(square[name] / (1 - _SQUARE_DECAY**step)) + _GUARD
-            weights[name] -= rate * (mean[name] / (1 - _MEAN_DECAY**step) / spread + weight_decay * weights[name])
+            weights[name] -= rate * mean[name] / (1 - _MEAN_DECAY**step) / spread
     return model
