@@ -32,12 +32,13 @@ def scatter(docs: DataFrame, seed: int, bucket_bytes: int, min_buckets: int = 1)
 
     There are as many buckets as it takes to give each about `bucket_bytes`.
     """
-    values = (or_zero(F.octet_length(docs[index].cast("string"))) for index in range(len(docs.columns)))
-    total_bytes = docs.agg(or_zero(F.sum(sum(values, F.lit(_ROW_BYTES).cast("long"))))).first()[0]
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    records = docs.select(F.struct("*").alias("record"), draw.alias("draw"))
+    values = (or_zero(F.octet_length(F.col("record")[name].cast("string"))) for name in docs.columns)
+    total_bytes = records.agg(or_zero(F.sum(sum(values, F.lit(_ROW_BYTES).cast("long"))))).first()[0]
     buckets = max(min_buckets, math.ceil(total_bytes / bucket_bytes))
 
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
-    drawn, repeated = split_heavy(docs.select(F.struct("*").alias("record"), draw.alias("draw")), "draw", _MAX_ROWS_PER_ID)
+    drawn, repeated = split_heavy(records, "draw", _MAX_ROWS_PER_ID)
     if repeated is not None:
         # Row numbers could come out differently when a task is repeated, so these draws are made only once.
         redrawn = repeated.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
