@@ -10,7 +10,7 @@ from typing import NamedTuple
 from brimwatch.llm.license_templates import RIGHTS_RESERVED
 
 # Only passages with one of these are compared with the templates. The pattern means the same in Java and Python.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|cc0"
+CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|unencumbered|permission|redistribut|cc0"
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SENTENCE_END = re.compile(r"[.!?]\s")

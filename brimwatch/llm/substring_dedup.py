@@ -168,9 +168,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` that is left, `removed_bytes` and `removed_spans`.
 
     A passage of `min_words` words or more goes if documents with lesser ids hold it byte for byte, so its
-    first occurrence stays. A span gives its `start` and `stop` in the UTF-8 bytes of the original text. A
-    passage is found through the whole chunks in it. One of fifty ordinary words has several, but one under
-    about 200 bytes, or one that only repeats a few characters, may have none.
+    first occurrence stays. Repeated stretches that touch are one passage. A span gives its `start` and `stop`
+    in the UTF-8 bytes of the original text. A passage is found through the whole chunks in it. One of fifty
+    ordinary words has several, but one under about 200 bytes, or one that only repeats a few characters, may
+    have none.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Repeats within a
     document stay. Rows that share an id take nothing from each other, and rows without an id count as one
