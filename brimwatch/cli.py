@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("raw_dir", help="the folder with the trace files, at any depth")
     run.add_argument("output_dir", help="the folder for tables, exports and check reports")
     run.add_argument("--placements", metavar="DIR", help="the folder with vm_placements; default: assign clusters")
-    run.add_argument("--specs", metavar="DIR", help="the folder with cluster_specs; default: assume cluster sizes")
+    run.add_argument("--specs", metavar="DIR", required=True, help="the folder with cluster_specs")
     run.add_argument("--resume", action="store_true", help="reuse the stages that the last attempt finished")
     run.add_argument("--stop-after", metavar="STAGE", help="the last stage to run")
     run.set_defaults(command=_run_stages)
@@ -145,7 +145,7 @@ def _run_stages(arguments: argparse.Namespace) -> None:
 
     placements = register(arguments.placements, tables.VM_PLACEMENTS)
     specs = register(arguments.specs, tables.CLUSTER_SPECS)
-    run = full_run.FullRun(spark, arguments.raw_dir, arguments.output_dir, arguments.policy, placements, specs)
+    run = full_run.FullRun(spark, arguments.raw_dir, specs, arguments.output_dir, arguments.policy, placements)
     run.execute(arguments.resume, arguments.stop_after)
     if arguments.stop_after is None:
         Dashboard(run.output).risk_distribution().orderBy("severity").show()

@@ -1,16 +1,16 @@
-"""How large each cluster is: the validated inventory, and assumptions where no register exists."""
+"""How large each cluster is: the validated inventory, and tiers for planning scenarios."""
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import first_match, translate
 from brimwatch.operators.placement import hosting_clusters
 from brimwatch.operators.running import number_rows
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.tables import CAPACITY_INVENTORY, CLUSTER_SPECS
-from brimwatch.vocabulary import CLUSTER_ATTRIBUTES, INVENTORY_RANGES, TIERS, USABLE_RATIO_RANGE
+from brimwatch.tables import CAPACITY_INVENTORY
+from brimwatch.vocabulary import CLUSTER_ATTRIBUTES, INVENTORY_RANGES, TIERS
 
 
 def with_usable_capacity(specs: DataFrame) -> DataFrame:
@@ -59,24 +59,3 @@ def with_quota_tier(clusters: DataFrame) -> DataFrame:
             "high_fraction": translate("tier", {tier.label: tier.high_fraction for tier in TIERS}),
         })
     )
-
-
-def assume_specs(clusters: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Planning figures for clusters of which only name and attributes are known, labelled `Simulated`.
-
-    Each figure lies in its plausible range, and the starting fill level in the cluster's quota tier. Its
-    place in the range is a hash of seed and cluster name, so reruns agree.
-    """
-
-    def within(figure: str, low: Column | float, high: Column | float) -> Column:
-        digest = F.xxhash64(F.lit(policy.seed), F.lit(figure), "cluster_name")
-        return low + (high - low) * (F.shiftrightunsigned(digest, 11) / float(2**53))
-
-    ranges = {
-        **INVENTORY_RANGES,
-        "usable_ratio": USABLE_RATIO_RANGE,
-        "starting_fraction": (F.col("low_fraction"), F.col("high_fraction")),
-    }
-    figures = {figure: within(figure, *bounds) for figure, bounds in ranges.items()}
-    assumed = with_quota_tier(clusters).withColumns({**figures, "inventory_type": F.lit("Simulated")})
-    return assumed.select(*CLUSTER_SPECS.columns)

@@ -8,10 +8,9 @@ from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brimwatch import tables
-from brimwatch.operators import inventory, placement, readings
+from brimwatch.operators import readings
 from brimwatch.operators.checks import combine
 from brimwatch.plans import stages
 from brimwatch.plans.exports import EXPORT_MANIFEST, export_of, export_tables
@@ -21,7 +20,7 @@ from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.sources import files
 from brimwatch.sources.deliveries import Delivery, open_delivery
-from brimwatch.vocabulary import CLUSTER_ATTRIBUTES
+from brimwatch.sources.folders import has_input
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +40,25 @@ class FullRun(Run):
 
     Args:
         traces_dir: the folder with the raw trace files, or with the two tables of a loaded delivery.
+        specs: the asset register, which gives each cluster's size.
         output_dir: where the tables, check reports and progress markers go.
-        placements: the register of VMs and clusters. Without it, VMs are dealt into new clusters.
-        specs: the asset register. Without it, cluster sizes are assumed and labelled as such.
+        placements: the register of VMs and clusters. Without it, VMs are dealt into the clusters
+            `FS-CLUSTER-01`, `RND-CLUSTER-01` and so on, which `specs` should then describe.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         traces_dir: str,
+        specs: DataFrame,
         output_dir: str | None = None,
         policy: Policy = DEFAULT_POLICY,
         placements: DataFrame | None = None,
-        specs: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, output_dir, policy)
         self._traces_dir = traces_dir
         self._given_placements = placements
-        self._given_specs = specs
+        self._specs = specs
 
     def execute(self, resume: bool = False, stop_after: str | None = None) -> list[Stage]:
         """Run the stages, up to and including `stop_after`, and return those that were reused.
@@ -88,14 +88,12 @@ class FullRun(Run):
     def stages(self) -> list[Stage]:
         """The stages of this run, in order."""
         assignment = Stage("assignment", self._assign, [tables.VM_CLUSTER_MAPPING])
-        assumptions = Stage("assumptions", self._assume, [tables.ASSUMED_CLUSTER_SPECS])
         exports = [EXPORT_MANIFEST, *map(export_of, tables.DASHBOARD_TABLES)]
         return [
             Stage("profile", self._profile, [tables.RAW_DATA_PROFILE]),
             Stage("ingest", self._ingest, [tables.VM_METRICS_CLEANED]),
             Stage("vm_days", self._summarize_vms, [tables.VM_DAILY_METRICS]),
             *([assignment] if self._given_placements is None else []),
-            *([assumptions] if self._given_specs is None else []),
             Stage("cluster_rollups", self._roll_up, [tables.CLUSTER_DAILY_METRICS, tables.CLUSTER_MONTHLY_METRICS]),
             Stage("inventory", self._take_inventory, [tables.CAPACITY_INVENTORY]),
             Stage("usage", self._estimate, [tables.CLUSTER_CAPACITY_DAILY, tables.CLUSTER_CAPACITY_MONTHLY]),
@@ -124,11 +122,6 @@ class FullRun(Run):
         given = self._given_placements
         return self.output.read(tables.VM_CLUSTER_MAPPING) if given is None else given
 
-    @property
-    def _specs(self) -> DataFrame:
-        given = self._given_specs
-        return self.output.read(tables.ASSUMED_CLUSTER_SPECS) if given is None else given
-
     @property
     def _history(self) -> DataFrame:
         return readings.to_history(self.output.read(tables.CLUSTER_CAPACITY_DAILY))
@@ -146,14 +139,6 @@ class FullRun(Run):
     def _assign(self) -> None:
         stages.assign_clusters(self, self.output.read(tables.VM_DAILY_METRICS))
 
-    def _assume(self) -> None:
-        if self._given_placements is None:
-            clusters = self._placements.select("cluster_name", *CLUSTER_ATTRIBUTES).distinct()
-        else:
-            unknown = dict.fromkeys(CLUSTER_ATTRIBUTES, F.lit(None))
-            clusters = placement.hosting_clusters(self._placements).withColumns(unknown)
-        self.output.write(tables.ASSUMED_CLUSTER_SPECS, inventory.assume_specs(clusters, self.policy))
-
     def _roll_up(self) -> None:
         stages.roll_up_clusters(self, self.output.read(tables.VM_DAILY_METRICS), self._placements, self._specs)
 
@@ -176,15 +161,19 @@ class FullRun(Run):
 def run_on_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> FullRun:
-    """A run, not yet executed, on the delivery and the two registers in a folder of input tables."""
+    """A run, not yet executed, on the delivery and the registers in a folder of input tables."""
     inputs = Inputs(spark, data_dir, policy, verify=True)
-    return FullRun(spark, data_dir, output_dir, policy, inputs.placements, inputs.specs)
+    placements = inputs.placements if has_input(spark, data_dir, tables.VM_PLACEMENTS) else None
+    return FullRun(spark, data_dir, inputs.specs, output_dir, policy, placements)
 
 
 def run_traces_to_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Run every stage from raw traces to dashboard exports, and return the risk summary."""
+    """Run every stage from raw traces to dashboard exports, and return the risk summary.
+
+    VMs are assigned to clusters only if there is no table `vm_placements`.
+    """
     run = run_on_tables(spark, data_dir, output_dir, policy)
     run.execute()
     return run.output.read(tables.CAPACITY_RISK_SUMMARY)
@@ -224,12 +213,3 @@ def resume_stopped_run(
         )
         for table in RESULT_TABLES
     )
-
-
-def plan_from_traces_alone(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Run every stage without any register, on assigned clusters of assumed size, and return the risks."""
-    run = FullRun(spark, data_dir, output_dir, policy)
-    run.execute()
-    return run.output.read(tables.CAPACITY_RISK_SUMMARY)

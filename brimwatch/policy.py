@@ -29,7 +29,7 @@ class Policy:
         sample_partitions: columns by which the stored samples are split into folders, such as
             `trace_type` and `month`. That costs a sort, and pays if other tools query the samples.
         spike_quantile: disk load above this quantile of the VM's own history is a spike.
-        seed: fixes the order in which VMs are dealt to clusters, and assumed cluster sizes.
+        seed: fixes the order in which VMs are dealt to clusters.
         clusters_per_type: the most clusters that one trace type is dealt into.
         inventory_type: the provenance label that every inventory row should carry.
         retention_factor: the share of written data that stays on disk.

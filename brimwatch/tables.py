@@ -134,7 +134,6 @@ QUARANTINED_VM_DAYS = Table("quarantined_vm_days", f"{VM_DAILY_METRICS.schema},
 
 # Capacity
 
-ASSUMED_CLUSTER_SPECS = Table("assumed_cluster_specs", CLUSTER_SPECS.schema)
 CAPACITY_INVENTORY = Table(
     "capacity_inventory",
     f"""cluster_name string, {_ATTRIBUTES}, raw_capacity_tb double, usable_capacity_tb double,

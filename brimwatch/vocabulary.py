@@ -69,7 +69,6 @@ INVENTORY_RANGES = {
     "metadata_overhead_pct": (3, 6),
     "reserved_capacity_pct": (5, 10),
 }
-USABLE_RATIO_RANGE = (0.72, 0.82)
 
 # Bands of starting utilization, and how many of every 20 clusters a scenario puts in each.
 TIERS = (
