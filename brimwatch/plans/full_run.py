@@ -60,11 +60,11 @@ class FullRun(Run):
         self._given_placements = placements
         self._specs = specs
 
-    def execute(self, resume: bool = False, stop_after: str | None = None) -> list[Stage]:
+    def execute(self, resume: bool = False, stop_after: str | None = None, rebuild: str | None = None) -> list[Stage]:
         """Run the stages, up to and including `stop_after`, and return those that were reused.
 
-        With `resume`, the leading stages that the latest attempt finished are not built again. Strict mode
-        reuses none that was stored despite a blocking failure.
+        With `resume`, the leading stages that the latest attempt finished are not built again, up to the one
+        named by `rebuild`. Strict mode reuses none that was stored despite a blocking failure.
         """
         planned = self.stages()
         if stop_after is not None:
@@ -73,7 +73,8 @@ class FullRun(Run):
                 raise ValueError(f"stop_after must be one of {', '.join(names)}")
             planned = planned[: names.index(stop_after) + 1]
         progress = Progress(self.output, self._settings())
-        reused = self._reusable(planned, progress) if resume else []
+        offered = list(takewhile(lambda stage: stage.name != rebuild, planned))
+        reused = self._reusable(offered, progress) if resume else []
         if reused:
             log.info("reusing %s", ", ".join(stage.name for stage in reused))
         if pending := planned[len(reused) :]:
@@ -184,10 +185,10 @@ def export_dashboard_tables(
 ) -> DataFrame:
     """Export the eight result tables as CSV, and return what reading each export back shows.
 
-    Stages that `output_dir` does not hold yet are run first. Exports that are out of date are replaced.
+    Stages that `output_dir` does not hold yet are run first. The exports are always written anew.
     """
     run = run_on_tables(spark, data_dir, output_dir, policy)
-    run.execute(resume=True)
+    run.execute(resume=True, rebuild="export")
     return run.output.read(EXPORT_MANIFEST)
 
 
