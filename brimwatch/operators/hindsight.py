@@ -24,34 +24,32 @@ def model_risk(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 
 def compare_forecasts(history: DataFrame, other: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per cluster, how far an `other` forecast lies above the model's, on the days that both cover.
+    """Per cluster with an `other` forecast, how far that lies above the model's on the days that both cover.
 
-    `model_days_to_` and `other_days_to_` give the first of those days at or above each threshold.
-    `history` is read twice, so it should be stored or checkpointed.
+    `model_days_to_` and `other_days_to_` give each side's first day at or above each threshold, among all of
+    its own days. `history` is read several times, so it should be stored or checkpointed.
     """
-    state = risk.current_state(history, policy)
-    others = other.where("forecast_used_tb IS NOT NULL").selectExpr(
-        "cluster_name", "forecast_date", "greatest(forecast_used_tb, 0d) AS other_tb"
-    )
-    days = (
-        risk.forecast_days(state, model_forecast(history, policy))
-        .join(others.hint("merge"), ["cluster_name", "forecast_date"])
-        .withColumns({
-            "gap_tb": F.expr("other_tb - forecast_used_tb"),
-            "model_pct": F.col("forecast_utilization_pct"),
-            "other_pct": percent("other_tb", "usable_capacity_tb"),
-        })
-    )
-    return days.groupBy("cluster_name", "current_utilization_pct").agg(
-        F.expr("count(*) AS compared_days"),
+    state = checkpoint(risk.current_state(history, policy))
+
+    def side(name: str, forecast: DataFrame) -> DataFrame:
+        return risk.forecast_days(state, forecast.where("forecast_used_tb IS NOT NULL")).selectExpr(
+            "cluster_name", "days_ahead", f"forecast_used_tb AS {name}_tb", f"forecast_utilization_pct AS {name}_pct"
+        )
+
+    days = side("model", model_forecast(history, policy)).join(side("other", other), ["cluster_name", "days_ahead"], "full")
+    compared = days.withColumn("gap_tb", F.expr("other_tb - model_tb")).groupBy("cluster_name").agg(
+        F.expr("count(other_tb) AS other_days"),
+        F.expr("count(gap_tb) AS compared_days"),
         F.expr("avg(gap_tb) AS mean_gap_tb"),
-        F.expr("max_by(gap_tb, days_ahead) AS final_gap_tb"),
+        F.expr("max_by(gap_tb, days_ahead) FILTER (WHERE gap_tb IS NOT NULL) AS final_gap_tb"),
         *(
-            F.expr(f"min(days_ahead) FILTER (WHERE {side}_pct >= {level}) AS {side}_days_to_{level}")
+            F.expr(f"min(days_ahead) FILTER (WHERE {name}_pct >= {level}) AS {name}_days_to_{level}")
             for level in THRESHOLDS
-            for side in ("model", "other")
+            for name in ("model", "other")
         ),
     )
+    found = compared.where("other_days > 0").drop("other_days")
+    return state.select("cluster_name", "current_utilization_pct").join(found, "cluster_name")
 
 
 def warning_accuracy(history: DataFrame, held_out_days: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -28,10 +28,13 @@ def cluster_monthly(cluster_days: DataFrame) -> DataFrame:
 
 
 def cluster_hourly(placed_hours: DataFrame) -> DataFrame:
-    """One row per cluster and hour of day. `quiet_rank` is 1 for the hour with the least disk load."""
-    vm_count = F.count("*").alias("vm_count")
-    hours = placed_hours.groupBy("cluster_name", "hour").agg(vm_count, *_rolled_up(placed_hours))
-    quietest_first = Window.partitionBy("cluster_name").orderBy(F.asc_nulls_last("avg_disk_total_kbps"), "hour")
+    """One row per cluster and hour of day. `quiet_rank` is 1 for the hour with the least `cluster_disk_kbps`.
+
+    That load is the sum of the VMs' means. Their average would make an hour look quiet in which more VMs work.
+    """
+    totals = [F.count("*").alias("vm_count"), F.sum("avg_disk_total_kbps").alias("cluster_disk_kbps")]
+    hours = placed_hours.groupBy("cluster_name", "hour").agg(*totals, *_rolled_up(placed_hours))
+    quietest_first = Window.partitionBy("cluster_name").orderBy(F.asc_nulls_last("cluster_disk_kbps"), "hour")
     return hours.withColumn("quiet_rank", F.row_number().over(quietest_first))
 
 

@@ -1,11 +1,11 @@
 """Figures about the data itself: what a stage took in and gave out, and how complete daily histories are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.operators.checks import repeated, side_by_side
 from brimwatch.operators.placement import with_placement
-from brimwatch.operators.workload import HAS_MEMORY_ANOMALY
+from brimwatch.operators.workload import HAS_MEMORY_ANOMALY, HAS_NEGATIVE_DISK_RATE
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 from brimwatch.vocabulary import SPIKE_COUNT
@@ -73,20 +73,21 @@ def rollup_summary(vm_days: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
-def coverage(days: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def coverage(days: DataFrame, key: str, policy: Policy = DEFAULT_POLICY, observed: str = "true") -> DataFrame:
     """Per `key`, the length and the gaps of its history and how far it lags behind the freshest one.
 
-    `days` has one row per key and observed `date`.
+    `days` has at most one row per key and `date`. Those that fail the condition `observed` count as missing.
     """
-    previous = F.lag("date").over(Window.partitionBy(key).orderBy("date"))
-    gaps = days.withColumn("gap", F.datediff("date", previous) - 1)
+    in_order = f"PARTITION BY {key} ORDER BY date"
+    previous = f"max(if({observed}, date, NULL)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    gap = f"datediff(date, coalesce({previous}, min(date) OVER ({in_order}) - 1)) - int({observed})"
     spans = checkpoint(
-        gaps.groupBy(key).agg(
+        days.withColumn("gap", F.expr(gap)).groupBy(key).agg(
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
-            F.expr("count(*) AS observed_days"),
-            F.expr("coalesce(sum(gap), 0L) AS missing_days"),
-            F.expr("coalesce(max(gap), 0L) AS longest_gap_days"),
+            F.expr(f"count_if({observed}) AS observed_days"),
+            F.expr(f"datediff(max(date), min(date)) + 1 - count_if({observed}) AS missing_days"),
+            F.expr("bigint(max(gap)) AS longest_gap_days"),
         )
     )
     freshest = spans.agg(F.max("last_date")).scalar()
@@ -94,3 +95,13 @@ def coverage(days: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> Data
         "days_stale": F.datediff(freshest, "last_date").cast("bigint"),
         "limited_history": F.col("observed_days") < policy.min_history,
     })
+
+
+def reporting_coverage(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The `coverage` of each VM, in which only the days with a usable write rate count as observed.
+
+    A VM's span runs from its first to its last sample of any kind, so a gap can also lie at either end.
+    """
+    is_usable = F.expr(f"bool_or(disk_write_kbps IS NOT NULL AND ({HAS_NEGATIVE_DISK_RATE}) IS NOT TRUE)")
+    days = samples.groupBy("vm_id", F.to_date("sample_time").alias("date")).agg(is_usable.alias("has_rate"))
+    return coverage(days, "vm_id", policy, observed="has_rate")

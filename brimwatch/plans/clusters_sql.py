@@ -74,7 +74,8 @@ WITH vm_hours AS (
            avg(disk_write_kbps) AS avg_disk_write_kbps, avg(disk_total_kbps) AS avg_disk_total_kbps,
            count(*) FILTER (is_high_disk_spike) AS high_disk_spike_count
     FROM ({FLAGGED_SAMPLES}) JOIN ({SOUND_PLACEMENTS}) USING (vm_id, trace_type) GROUP BY ALL)
-SELECT *, CAST(row_number() OVER (PARTITION BY cluster_name ORDER BY avg_disk_total_kbps NULLS LAST, hour) AS INTEGER)
+SELECT *, CAST(row_number() OVER (PARTITION BY cluster_name ORDER BY cluster_disk_kbps NULLS LAST, hour) AS INTEGER)
               AS quiet_rank
-FROM (SELECT cluster_name, hour, count(*) AS vm_count, {_ROLLED_UP} FROM vm_hours GROUP BY ALL)
+FROM (SELECT cluster_name, hour, count(*) AS vm_count, sum(avg_disk_total_kbps) AS cluster_disk_kbps, {_ROLLED_UP}
+      FROM vm_hours GROUP BY ALL)
 """

@@ -54,9 +54,8 @@ def feature_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
 
 
 def vm_reporting_coverage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Show on how many days each VM sent no usable sample, since such days add nothing to the estimate."""
-    days = workload.sample_features(Inputs(spark, data_dir).samples).select("vm_id", "date").distinct()
-    return summaries.coverage(days, "vm_id", policy)
+    """Show on how many days each VM sent no usable write rate, since such days add nothing to the estimate."""
+    return summaries.reporting_coverage(Inputs(spark, data_dir).samples, policy)
 
 
 def spike_episodes(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -1,6 +1,5 @@
 """DuckDB SQL that states what the VM workload jobs return."""
 
-from brimwatch.plans.forecasting_sql import coverage
 from brimwatch.plans.inputs_sql import SAMPLES
 
 USABLE_SAMPLES = f"""
@@ -74,4 +73,16 @@ SELECT vm_id, arg_min(sample_id, place) AS first_sample_id, min(sample_time) AS
 FROM runs WHERE is_high_disk_spike GROUP BY vm_id, place - own_place
 """
 
-REPORTING_COVERAGE = coverage(f"SELECT DISTINCT vm_id, date FROM ({USABLE_SAMPLES})", "vm_id")
+REPORTING_COVERAGE = f"""
+WITH spans AS (
+    SELECT vm_id, CAST(min(sample_time) AS DATE) AS first_date, CAST(max(sample_time) AS DATE) AS last_date
+    FROM vm_samples GROUP BY vm_id),
+observed AS (SELECT DISTINCT vm_id, date FROM ({USABLE_SAMPLES}) WHERE disk_write_kbps IS NOT NULL),
+fences AS (
+    FROM observed UNION ALL SELECT vm_id, first_date - 1 FROM spans UNION ALL SELECT vm_id, last_date + 1 FROM spans),
+gaps AS (SELECT vm_id, date - lag(date) OVER (PARTITION BY vm_id ORDER BY date) - 1 AS gap FROM fences)
+SELECT vm_id, first_date, last_date, count(*) - 2 AS observed_days, CAST(sum(gap) AS BIGINT) AS missing_days,
+       max(gap) AS longest_gap_days, max(last_date) OVER () - last_date AS days_stale,
+       count(*) - 2 < 30 AS limited_history
+FROM spans JOIN gaps USING (vm_id) GROUP BY vm_id, first_date, last_date
+"""

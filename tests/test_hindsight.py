@@ -8,7 +8,7 @@ from brimwatch import tables
 from brimwatch.plans import forecasting, hindsight, risk
 from brimwatch.vocabulary import THRESHOLDS
 from tests import brute_force
-from tests.support import DAY, NAN, START, by, day, reading, readings, stored_rows
+from tests.support import DAY, NAN, START, by, day, reading, readings, records, stored_rows
 
 
 def climbing(name, start, days):
@@ -24,11 +24,17 @@ def test_a_plan_is_compared_on_the_days_that_the_forecast_covers(spark, data):
     )
     found = by(hindsight.plan_vs_forecast(spark, folder), "cluster_name")
     assert {name: tuple(vars(row).values())[1:] for name, row in found.items()} == {
-        "line": (70, 3, -33, -4, 20, 40, 30, 40, 40, None),
+        "line": (70, 3, -33, -4, 20, 40, 30, 40, 40, 181),
         "void": (None, 1, 2, 2, *[None] * 6),
     }
 
 
+def test_a_short_weekly_plan_does_not_hide_the_crossings_of_the_model(spark, data):
+    weekly = [("line", day(29 + 7 * week), tb) for week, tb in enumerate([72.0, 76.0, 81.0, 83.0], start=1)]
+    [row] = records(hindsight.plan_vs_forecast(spark, data(capacity_readings=climbing("line", 55.5, 30), demand_plans=weekly)))
+    assert tuple(vars(row).values()) == ("line", 70, 4, -0.75, -1, 20, 21, 30, None, 40, None)
+
+
 def test_crossings_are_foreseen_missed_or_made_up(spark, data):
     def history(name, start, slope, later):
         return readings(name, [start + slope * number for number in range(30)] + later)

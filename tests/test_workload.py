@@ -9,11 +9,11 @@ import pytest
 from brimwatch import tables
 from brimwatch.errors import QualityError
 from brimwatch.operators import workload as operators
-from brimwatch.plans import stages, workload
+from brimwatch.plans import clusters, stages, workload
 from brimwatch.plans.run import Run
 from brimwatch.policy import Policy
 from brimwatch.vocabulary import MEASURES, WORKLOAD_METRICS
-from tests.support import DAY, START, by, day, frame, records, sample, settings, spec, stored_rows, violations
+from tests.support import DAY, NAN, START, by, day, frame, records, sample, settings, spec, stored_rows, violations
 
 
 def measured(vm_id, at, *values):
@@ -120,3 +120,30 @@ def test_episodes_of_a_heavy_vm_survive_cuts_between_the_copies_of_a_sample(spar
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = by(operators.spike_episodes(samples, Policy(max_group_rows=100)), "first_sample_id")
     assert {first: row.spike_count for first, row in found.items()} == {run[0]["sample_id"]: 2, run[3]["sample_id"]: 1}
+
+
+def test_a_day_without_a_usable_write_rate_is_missing(spark, data):
+    rates = {"patchy": {0: None, 1: 5.0, 2: NAN, 4: -1.0, 5: 0.0, 6: None}, "silent": {3: None, 4: NAN}, "sound": {6: 1.0}}
+    samples = [
+        sample(vm_id, START + number * DAY, disk_write_kbps=rate) for vm_id, own in rates.items() for number, rate in own.items()
+    ]
+    found = by(workload.vm_reporting_coverage(spark, data(vm_samples=samples)), "vm_id")
+    assert {vm_id: tuple(vars(row).values())[1:-1] for vm_id, row in found.items()} == {
+        "patchy": (day(0), day(6), 2, 5, 3, 0),
+        "silent": (day(3), day(4), 0, 2, 2, 2),
+        "sound": (day(6), day(6), 1, 0, 0, 0),
+    }
+
+
+def test_the_quietest_hour_has_the_least_load_of_all_vms_together(spark, data):
+    loads = [("a", 1, 90.0), ("a", 1, 110.0), ("a", 2, 100.0), ("b", 2, 60.0), ("b", 3, None)]
+    folder = data(
+        vm_samples=[sample(vm_id, START.replace(hour=hour), disk_read_kbps=0.0, disk_write_kbps=load) for vm_id, hour, load in loads],
+        vm_placements=[("a", "fastStorage", "c"), ("b", "fastStorage", "c")],
+    )
+    found = by(clusters.hourly_load_profile(spark, folder), "hour")
+    assert {hour: (row.cluster_disk_kbps, row.avg_disk_total_kbps, row.quiet_rank) for hour, row in found.items()} == {
+        1: (100, 100, 1),
+        2: (160, 80, 2),
+        3: (None, None, 3),
+    }
