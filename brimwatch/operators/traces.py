@@ -15,6 +15,7 @@ from brimwatch.vocabulary import MEASURES, TRACE_SUFFIX, TRACE_WIDTH, UNKNOWN
 TIMESTAMP_FAILURES = ("nonnumeric_timestamp", "unknown_timestamp_unit", "timestamp_conversion_error")
 FAILURES = ("one_column", "wrong_width", *TIMESTAMP_FAILURES)
 LOOKS_LIKE_HEADER = "contains(first_field, 'Timestamp')"
+_IS_ACCEPTED = "status = 'accepted'"
 HAS_UNKNOWN_ORIGIN = f"'{UNKNOWN}' IN (trace_type, source_month_folder)"
 
 
@@ -82,6 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Inspect the lines and give each one `status`: accepted, blank, header or one of `FAILURES`.
 
     A line is judged by its own text and number, so files may be split and lines come in any order.
+    `coerced_cells` counts the measures that become null in an accepted line's sample.
     """
     statuses = {
         "blank": "field_count = 0",
@@ -92,13 +94,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "unknown_timestamp_unit": "timestamp_unit_detected = 'unknown'",
         "timestamp_conversion_error": "datetime IS NULL",
     }
-    return inspect_lines(lines).withColumn("status", pinned(first_match(statuses, default="accepted")))
-
-
-def coerced_cells() -> Column:
-    """How many measures of a classified line become null in its sample; 0 if it gives no sample."""
+    judged = inspect_lines(lines).withColumn("status", pinned(first_match(statuses, default="accepted")))
     unreadable = _if_plain(0, traces.unreadable_measures(F.col("text")))
-    return F.when(F.expr("status = 'accepted'"), unreadable).otherwise(0).cast("bigint")
+    return judged.withColumn("coerced_cells", F.when(F.expr(_IS_ACCEPTED), unreadable).otherwise(0).cast("bigint"))
 
 
 def failed_lines(classified: DataFrame) -> DataFrame:
@@ -106,13 +104,14 @@ def failed_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status").isin(*FAILURES))
 
 
-def to_samples(classified: DataFrame) -> DataFrame:
-    """One typed sample, with its `line_no`, per accepted line. Lines must carry their catalog columns.
+def parse_lines(classified: DataFrame) -> DataFrame:
+    """All that ingestion needs of each line, without its text: `line_no`, `status`, `coerced_cells` and its sample.
 
-    An unreadable measure becomes null; it does not cost the rest of the sample.
+    Lines must carry their catalog columns. An unreadable measure becomes null; it does not cost the rest of the
+    sample.
     """
     numeric = _if_plain(F.col("text"), traces.blank_unreadable(F.col("text")))
-    cells = classified.where("status = 'accepted'").withColumn("cells", F.split(numeric, ";"))
+    cells = classified.withColumn("cells", F.when(F.expr(_IS_ACCEPTED), F.split(numeric, ";")))
     numbers = cells.selectExpr(
         "*",
         "to_date(datetime) AS date",
@@ -121,18 +120,24 @@ def to_samples(classified: DataFrame) -> DataFrame:
         *(f"double(nullif(cells[{index}], '')) AS {name}" for index, name in enumerate(MEASURES, start=1)),
     )
     finite = {name: f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in MEASURES}
-    return numbers.selectExpr("line_no", *(finite.get(name, name) for name in VM_METRICS_CLEANED.columns))
+    sample = (finite.get(name, name) for name in VM_METRICS_CLEANED.columns)
+    return numbers.selectExpr("line_no", "status", "coerced_cells", *sample)
+
+
+def to_samples(parsed: DataFrame) -> DataFrame:
+    """The typed sample of each accepted line, with its `line_no`."""
+    return parsed.where(_IS_ACCEPTED).select("line_no", *VM_METRICS_CLEANED.columns)
 
 
-def first_samples(classified: DataFrame, count: int) -> DataFrame:
+def first_samples(parsed: DataFrame, count: int) -> DataFrame:
     """The first `count` samples in file and line order, numbered by `position`."""
     order = ("source_file", "line_no")
-    leading = to_samples(classified).orderBy(*order).limit(count)
+    leading = to_samples(parsed).orderBy(*order).limit(count)
     return leading.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), "*")
 
 
 def file_statistics(catalog: DataFrame, classified: DataFrame) -> DataFrame:
-    """The catalog with each file's lines counted by outcome, and the time range of its samples.
+    """The catalog with each file's classified or parsed lines counted by outcome, and its time range.
 
     Lines are counted before they meet the catalog, so one huge file is no burden to the join.
     """
@@ -144,7 +149,7 @@ def file_statistics(catalog: DataFrame, classified: DataFrame) -> DataFrame:
     }
     by_status = classified.groupBy("source_file", "status").agg(
         F.expr("count(*) AS lines"),
-        F.sum(coerced_cells()).alias("cells"),
+        F.expr("sum(coerced_cells) AS cells"),
         F.expr("min(datetime) AS earliest"),
         F.expr("max(datetime) AS latest"),
     )

@@ -82,7 +82,7 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     Samples and ledger entries are committed together. In strict mode, a rate above the limit raises.
     """
     new = _not_yet_in(store.read(FILE_LEDGER), delivery)
-    classified = new.classified()
+    classified = new.parsed()
     statistics = checkpoint(traces.file_statistics(new.catalog, classified))
     totals = traces.ingestion_totals(statistics).first()
     if totals.file_count == 0:
@@ -139,7 +139,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
         append(Inputs(spark, data_dir).samples, store.read(APPENDED_FILES))
     new = _not_yet_in(store.read(APPENDED_FILES), delivery)
     if not new.files.isEmpty():
-        parsed = traces.to_samples(new.classified())
+        parsed = traces.to_samples(new.parsed())
         append(parsed.withColumnRenamed("datetime", "sample_time"), new.catalog)
     return store.read(SAMPLE_STORE).groupBy("trace_type", F.expr("trunc(date(sample_time), 'month') AS month")).agg(
         F.expr("count_if(source_file IS NULL) AS earlier_rows"),

@@ -79,8 +79,7 @@ def classify_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     classified = open_delivery(spark, data_dir).classified()
     OutputFolder(spark, output_dir).write(tables.QUARANTINED_LINES, traces.failed_lines(classified))
-    coerced = traces.coerced_cells().alias("coerced_cells")
-    return classified.select("source_file", "line_no", "status", "field_count", coerced)
+    return classified.select("source_file", "line_no", "status", "field_count", "coerced_cells")
 
 
 def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,6 +103,6 @@ def sample_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The first `preview_rows` samples in file and line order, also stored as a CSV that a spreadsheet opens."""
-    preview = stages.preview(open_delivery(spark, data_dir), policy.preview_rows)
+    preview = checkpoint(traces.first_samples(open_delivery(spark, data_dir).parsed(), policy.preview_rows))
     OutputFolder(spark, output_dir).write(tables.VM_METRICS_SAMPLE, preview)
     return preview

@@ -24,12 +24,9 @@ from brimwatch.operators import (
 )
 from brimwatch.operators.checks import combine
 from brimwatch.plans.run import Run
-from brimwatch.session import checkpoint, concurrently
+from brimwatch.session import checkpoint, staged
 from brimwatch.sources.deliveries import Delivery
 
-# A preview is nearly always filled from this many leading files.
-PREVIEW_FILES = 64
-
 
 def profile(run: Run, delivery: Delivery) -> DataFrame:
     """Look into the first few traces. The findings are stored even if the delivery fails."""
@@ -49,37 +46,29 @@ def profile(run: Run, delivery: Delivery) -> DataFrame:
 def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> DataFrame:
     """Parse a profiled delivery. The error summary is always stored; the samples only if they pass.
 
-    With `despite_failures`, and outside strict mode, they are stored in any case. They are parsed again
-    for writing, which is cheaper than holding the largest table of all while it is validated.
+    With `despite_failures`, and outside strict mode, they are stored in any case. The text is parsed once, into
+    the shared folder. The checks read a few narrow columns of that table, and the samples are copied from it.
     """
     run.output.require(tables.RAW_DATA_PROFILE)
-    statistics, samples, first_samples = concurrently(
-        run.spark,
-        [
-            lambda: checkpoint(delivery.statistics()),
-            lambda: traces.to_samples(delivery.classified()),
-            lambda: preview(delivery, run.policy.preview_rows),
-        ],
-    )
+    parsed = staged(delivery.parsed())
+    statistics, samples = checkpoint(traces.file_statistics(delivery.catalog, parsed)), traces.to_samples(parsed)
     verdict = run.validate("ingest", stage_checks.check_ingestion(statistics, run.policy))
     results = {tables.INGESTION_ERROR_SUMMARY: statistics}
     keep_samples = not verdict.blocking or (despite_failures and not run.policy.strict)
     if keep_samples:
         sample_table = replace(tables.VM_METRICS_CLEANED, partitions=run.policy.sample_partitions)
-        results |= {sample_table: samples, tables.VM_METRICS_SAMPLE: first_samples}
+        preview = _preview(parsed, statistics, run.policy.preview_rows)
+        results |= {sample_table: samples, tables.VM_METRICS_SAMPLE: preview}
     run.store(verdict, results)
     run.enforce(verdict)
     return run.output.read(tables.VM_METRICS_CLEANED) if keep_samples else samples.drop("line_no")
 
 
-def preview(delivery: Delivery, size: int) -> DataFrame:
-    """The delivery's first `size` samples. All of it is parsed only if the leading files hold too few."""
-
-    def first_of(part: Delivery) -> DataFrame:
-        return checkpoint(traces.first_samples(part.classified(), size))
-
-    samples = first_of(delivery.leading(PREVIEW_FILES))
-    return samples if samples.count() == size else first_of(delivery)
+def _preview(parsed: DataFrame, statistics: DataFrame, size: int) -> DataFrame:
+    """The first `size` samples. They lie in the first `size` files that have any, so the others are skipped."""
+    leading = statistics.where("accepted_rows > 0").select("source_file").orderBy("source_file").take(size)
+    last_file = leading[-1].source_file if leading else ""
+    return traces.first_samples(parsed.where(F.col("source_file") <= last_file), size)
 
 
 def summarize_vms(run: Run, samples: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import fits_broadcast, lookup_join
-from brimwatch.operators.traces import classify_lines, file_statistics, trace_catalog
+from brimwatch.operators.traces import classify_lines, file_statistics, parse_lines, trace_catalog
 from brimwatch.session import checkpoint
 from brimwatch.sources import trace_folder
 from brimwatch.sources.folders import has_input, read_input
@@ -44,6 +44,10 @@ class Delivery(ABC):
         """The catalogued lines with their parse status."""
         return classify_lines(self.catalogued_lines())
 
+    def parsed(self) -> DataFrame:
+        """The parse status and the sample of each catalogued line."""
+        return parse_lines(self.classified())
+
     def limited_to(self, files: DataFrame) -> Self:
         """The part of the delivery that some of the rows of `files` make up."""
         return replace(self, files=files.select(*self.files.columns))

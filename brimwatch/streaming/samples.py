@@ -58,7 +58,7 @@ def follow_trace_lines(
     def parse(batch: Batch, arrived: DataFrame) -> None:
         classified = TableDelivery(files, arrived).classified()
         batch.write_all({
-            PARSED_SAMPLES: traces.to_samples(classified),
+            PARSED_SAMPLES: traces.to_samples(traces.parse_lines(classified)),
             tables.QUARANTINED_LINES: traces.failed_lines(classified),
         })
 

@@ -9,7 +9,7 @@ import pytest
 
 from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.plans import ingestion, ingestion_sql, stages
+from brimwatch.plans import ingestion, ingestion_sql
 from brimwatch.plans.run import Run
 from brimwatch.policy import Policy
 from brimwatch.sources.folders import OutputFolder
@@ -130,7 +130,7 @@ def test_a_delivery_without_traces_fails_the_profile(spark, data, output_dir):
 
 
 def test_the_preview_looks_past_any_number_of_files_without_a_sample(spark, data):
-    files = {f"Rnd/2013-8/{number:03d}.csv": ["junk"] for number in range(2 * stages.PREVIEW_FILES)}
+    files = {f"Rnd/2013-8/{number:03d}.csv": ["junk"] for number in range(128)}
     folder = data(**delivery({**files, "Rnd/2013-8/003.csv": [line(write=1)], TRACE: [line(write=2), line(write=3)]}))
     found = by(ingestion.sample_preview(spark, folder, policy=Policy(preview_rows=2)), "position")
     assert {position: row.disk_write_kbps for position, row in found.items()} == {1: 1, 2: 2}

@@ -30,13 +30,12 @@ def scanned_columns(text):
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 1_000], ids=["small catalog", "large catalog"])
 def test_raw_text_is_parsed_in_the_jvm_and_never_shuffled(spark, fleet, plan, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    text = plan(traces.to_samples(open_delivery(spark, fleet).classified()))
+    text = plan(traces.to_samples(open_delivery(spark, fleet).parsed()))
     assert "Exchange hashpartitioning" not in text and "Python" not in text
 
 
 def test_the_preview_skips_later_files_and_sorts_nothing(spark, fleet, plan):
-    lines = open_delivery(spark, fleet).leading(2).catalogued_lines()
-    text = plan(traces.first_samples(traces.classify_lines(lines), 10))
+    text = plan(traces.first_samples(open_delivery(spark, fleet).leading(2).parsed(), 10))
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
     assert text.count("LessThanOrEqual(source_file") == 2
 
