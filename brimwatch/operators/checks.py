@@ -80,8 +80,12 @@ def value_span(rows: DataFrame, key: str, attribute: str) -> DataFrame:
 
 
 def allowed_labels(rows: DataFrame, table_name: str, columns: Sequence[str], allowed: DataFrame) -> DataFrame:
-    """Checks each of `columns` against the labels allowed for it, and lists the others in `bad_labels`."""
-    in_use = rows.unpivot([], list(columns), "label_kind", "label_text").groupBy("label_kind", "label_text").count()
+    """Checks each of `columns` against the labels allowed for it, and lists the others in `bad_labels`.
+
+    Each of `rows` stands for `count` rows of the table.
+    """
+    labels = rows.unpivot(["count"], list(columns), "label_kind", "label_text")
+    in_use = labels.groupBy("label_kind", "label_text").agg(F.sum("count").alias("count"))
     invalid = in_use.join(allowed, ["label_kind", "label_text"], "left_anti")
     every_check = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("label_kind"), F.lit(0).alias("count")

@@ -1,7 +1,7 @@
 """Keeping one very frequent key from ending up in one task.
 
-Nothing here relies on adaptive execution, which is off in stateful streams, or on Spark's size estimates,
-which for compressed files can be far too low. Keys must not be null.
+Nothing here relies on adaptive execution, which a session may have turned off, or on Spark's size
+estimates, which for compressed files can be far too low. Keys must not be null.
 """
 
 from collections import defaultdict
@@ -46,13 +46,16 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return broadcast_bytes(lookup) <= MAX_BROADCAST_BYTES
 
 
-def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy(
+    rows: DataFrame, key: str, max_rows: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that occur at most `max_rows` times, and the other rows, if there are any.
 
-    This runs one pre-aggregated count over the key column. A short list of heavy keys then becomes a
-    filter that reaches the scan; a long one is joined.
+    This runs one pre-aggregated count over the key column, unless `sizes` has each key's `count` already. A
+    short list of heavy keys then becomes a filter that reaches the scan; a long one is joined.
     """
-    heavy_keys = rows.groupBy(key).count().where(f"count > {max_rows}").select(key)
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    heavy_keys = sizes.where(f"count > {max_rows}").select(key)
     listed = [row[key] for row in heavy_keys.orderBy(key).take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return rows, None

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch import tables
+from brimwatch.functions.columns import or_zero
 from brimwatch.operators import profiling, traces
 from brimwatch.operators.checks import (
     combine,
@@ -19,7 +20,6 @@ from brimwatch.operators.checks import (
 )
 from brimwatch.operators.placement import NAMES_A_CLUSTER
 from brimwatch.operators.rollups import cluster_monthly
-from brimwatch.operators.workload import HAS_MEMORY_ANOMALY, HAS_NEGATIVE_DISK_RATE
 from brimwatch.policy import Policy
 from brimwatch.vocabulary import (
     BUSINESS_UNITS,
@@ -46,19 +46,16 @@ def check_ingestion(statistics: DataFrame, policy: Policy) -> DataFrame:
     return tally(totals, tables.VM_METRICS_CLEANED.name, traces.ingestion_violations(policy))
 
 
-def check_vm_days(samples: DataFrame, vm_days: DataFrame) -> DataFrame:
+def check_vm_days(census: DataFrame, vm_days: DataFrame) -> DataFrame:
     """A fleet without any spike fails too: its feed has most likely frozen."""
     name = tables.VM_DAILY_METRICS.name
-    of_samples = {
-        "negative_disk_rate": offending(HAS_NEGATIVE_DISK_RATE),
-        "memory_utilization": offending(HAS_MEMORY_ANOMALY),
-    }
+    of_samples = {fault: or_zero(F.sum(fault)) for fault in ("negative_disk_rate", "memory_utilization")}
     of_days = {
         "keys_populated": unpopulated("vm_id", "trace_type", "date"),
         "one_row_per_vm_and_date": repeated("vm_id", "date"),
         "some_spike": unless_some(f"{SPIKE_COUNT} > 0"),
     }
-    return combine([tally(samples, name, of_samples), tally(vm_days, name, of_days)])
+    return combine([tally(census, name, of_samples), tally(vm_days, name, of_days)])
 
 
 def check_cluster_sizes(placements: DataFrame, table_name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Workload features of samples, and their daily summary per VM.
 
-Exact percentiles need all of a VM's values, but not its rows: samples are reduced to sums and arrays of
-bare numbers before any shuffle. A VM with more samples than one task should sort, such as an id that all
-clones of a template share, is split off and never gathered. Both ways give the same results.
+A VM's spike threshold needs all of its values, so the few columns in use are shuffled once, by VM, and both
+the days and the whole history are summed up there. A VM with more samples than one task should sort, such as
+an id that all clones of a template share, is split off and never gathered. Both ways give the same results.
 """
 
 from collections.abc import Sequence
@@ -75,17 +75,30 @@ def above_last_month(features: DataFrame, monthly_thresholds: DataFrame, policy:
     return lookup_join(features, in_force, ["vm_id", "month"], policy=policy).where(_IS_SPIKE)
 
 
+def vm_census(samples: DataFrame) -> DataFrame:
+    """Per VM, the `count` of its samples, and how many have a negative disk rate or impossible memory use."""
+    return samples.groupBy("vm_id").agg(
+        F.expr("count(*) AS count"),
+        F.expr(f"count_if({HAS_NEGATIVE_DISK_RATE}) AS negative_disk_rate"),
+        F.expr(f"count_if({HAS_MEMORY_ANOMALY}) AS memory_utilization"),
+    )
+
+
 def vm_daily_metrics(
-    samples: DataFrame, metrics: Sequence[str] = WORKLOAD_METRICS, policy: Policy = DEFAULT_POLICY
+    samples: DataFrame,
+    metrics: Sequence[str] = WORKLOAD_METRICS,
+    policy: Policy = DEFAULT_POLICY,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """One row per VM, trace type and date, with the named `metrics`.
 
     Besides `WORKLOAD_METRICS` there are `avg_` of any measure, `sample_count`, `max_disk_total_kbps` and
-    `last_received_at`. Without percentiles and spikes this is one plain aggregation, fit for a stream.
+    `last_received_at`. Without percentiles and spikes this is one plain aggregation. With them, a
+    checkpointed `vm_census` saves the scan that looks for heavy VMs.
     """
     if not _peaks_among(metrics) and SPIKE_COUNT not in metrics:
         return _by_day(sample_features(samples), metrics).select(*VM_DAY, *metrics)
-    light, heavy = split_heavy(samples, "vm_id", policy.max_group_values)
+    light, heavy = split_heavy(samples, "vm_id", policy.max_group_values, census)
     days = _days_by_sorting(sample_features(light), metrics, policy)
     return days if heavy is None else days.unionByName(_days_by_counting(sample_features(heavy), metrics, policy))
 
@@ -100,10 +113,11 @@ def _by_day(features: DataFrame, metrics: Sequence[str], *further: Column) -> Da
 
 
 def _days_by_sorting(features: DataFrame, metrics: Sequence[str], policy: Policy) -> DataFrame:
-    """The days of ordinary VMs, in one scan. A VM's threshold comes from the arrays of its days."""
+    """The days of ordinary VMs, in one scan and one shuffle. A VM's threshold comes from the arrays of its days."""
     arrays = [F.sort_array(F.collect_list(source)).alias(source) for source in _DAILY_PEAKS.values()]
     peaks = {name: sorted_quantile(source, _PEAK_QUANTILE) for name, source in _DAILY_PEAKS.items()}
-    days = _by_day(features, metrics, *arrays).withColumns(peaks)
+    days = _by_day(features.repartition("vm_id") if SPIKE_COUNT in metrics else features, metrics, *arrays)
+    days = days.withColumns(peaks)
     if SPIKE_COUNT in metrics:
         day = F.struct("trace_type", "date", "disk_total_kbps", *(name for name in metrics if name != SPIKE_COUNT))
         days = (

@@ -1,5 +1,6 @@
 """Suites of data-quality checks on the input tables, and the gate that releases the tables that pass."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
@@ -72,20 +73,41 @@ _LABEL_COLUMNS = {
     CLUSTER_SPECS: (*CLUSTER_ATTRIBUTES, "inventory_type"),
 }
 
+# Per table, the names of some checks and the aggregates that count their violations.
+_RowChecks = Mapping[Table, Mapping[str, Column]]
 
-def _tally_tables(inputs: Inputs, suite: Mapping[Table, Mapping[str, Column]]) -> DataFrame:
-    return combine(tally(inputs[table], table.name, violations) for table, violations in suite.items())
-
-
-def check_populated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per needed column, the rows that are null, NaN or empty. An unknown trace type counts as empty."""
 
+def _missing_values() -> _RowChecks:
     def missing(column: str) -> Column:
         placeholder = f" OR {column} = '{UNKNOWN}'" if column == "trace_type" else ""
         return offending(checks.is_unpopulated(column) + placeholder)
 
-    suite = {table: {name: missing(name) for name in columns} for table, columns in _NEEDED_COLUMNS.items()}
-    return _tally_tables(Inputs(spark, data_dir), suite)
+    return {table: {name: missing(name) for name in columns} for table, columns in _NEEDED_COLUMNS.items()}
+
+
+def _wrong_values() -> _RowChecks:
+    return {table: {name: offending(sql) for name, sql in rules.items()} for table, rules in _OUT_OF_RANGE.items()}
+
+
+def _tally_rows(inputs: Inputs, **suites: _RowChecks) -> DataFrame:
+    """The results of suites that look at single rows, each with its `suite`. All share one scan per table."""
+    by_table = defaultdict(dict)
+    for suite, row_checks in suites.items():
+        for table, violations in row_checks.items():
+            by_table[table] |= {f"{suite}:{name}": count for name, count in violations.items()}
+    results = combine(tally(inputs[table], table.name, violations) for table, violations in by_table.items())
+    names = F.split("check_name", ":")
+    return results.withColumns({"suite": names[0], "check_name": names[1]})
+
+
+def _sampled_types(inputs: Inputs) -> DataFrame:
+    """The `count` of samples per VM and trace type, which is all that labels and dependencies need of them."""
+    return inputs.samples.groupBy("vm_id", "trace_type").count()
+
+
+def check_populated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per needed column, the rows that are null, NaN or empty. An unknown trace type counts as empty."""
+    return _tally_rows(Inputs(spark, data_dir), check_populated=_missing_values()).drop("suite")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +122,21 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, the rows with an impossible or implausible number. A missing value breaks no rule."""
-    suite = {table: {name: offending(sql) for name, sql in rules.items()} for table, rules in _OUT_OF_RANGE.items()}
-    return _tally_tables(Inputs(spark, data_dir), suite)
+    return _tally_rows(Inputs(spark, data_dir), check_ranges=_wrong_values()).drop("suite")
 
 
 def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label column, the rows whose label `allowed_labels` lacks, and those labels, which are often typos."""
     inputs = Inputs(spark, data_dir)
+    return _check_labels(inputs, _sampled_types(inputs))
+
+
+def _check_labels(inputs: Inputs, sampled_types: DataFrame) -> DataFrame:
+    def counted(table: Table) -> DataFrame:
+        return sampled_types if table == VM_SAMPLES else inputs[table].withColumn("count", F.lit(1))
+
     return combine(
-        checks.allowed_labels(inputs[table], table.name, columns, inputs[ALLOWED_LABELS])
+        checks.allowed_labels(counted(table), table.name, columns, inputs[ALLOWED_LABELS])
         for table, columns in _LABEL_COLUMNS.items()
     )
 
@@ -116,7 +144,11 @@ def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, the keys that have several values where one is expected, such as a VM in two clusters."""
     inputs = Inputs(spark, data_dir)
-    sampled = checks.value_span(inputs.samples, "vm_id", "trace_type")
+    return _check_dependencies(inputs, _sampled_types(inputs))
+
+
+def _check_dependencies(inputs: Inputs, sampled_types: DataFrame) -> DataFrame:
+    sampled = checks.value_span(sampled_types, "vm_id", "trace_type")
     spans = [
         (TRACE_FILES, "one_file_per_vm", checks.value_span(trace_catalog(inputs[TRACE_FILES]), "vm_id", "source_file")),
         (VM_SAMPLES, "one_type_per_vm", sampled),
@@ -156,19 +188,23 @@ def quality_gate(
     Every result is stored in `quality_report`, and the tables without a blocking failure are listed in
     `released_tables`. In strict mode one error then names all blocking failures.
     """
-    suites = {
-        "check_populated": check_populated,
-        "check_unique_keys": check_unique_keys,
-        "check_ranges": check_ranges,
-        "check_labels": check_labels,
-        "check_dependencies": check_dependencies,
-        "check_cardinality": partial(check_cardinality, policy=policy),
+    inputs = Inputs(spark, data_dir)
+    sampled_types = checkpoint(_sampled_types(inputs))
+    across_rows = {
+        "check_unique_keys": partial(check_unique_keys, spark, data_dir),
+        "check_labels": partial(_check_labels, inputs, sampled_types),
+        "check_dependencies": partial(_check_dependencies, inputs, sampled_types),
+        "check_cardinality": partial(check_cardinality, spark, data_dir, policy),
     }
 
+    def run_row_checks() -> DataFrame:
+        return checkpoint(_tally_rows(inputs, check_populated=_missing_values(), check_ranges=_wrong_values()))
+
     def run_suite(name: str) -> DataFrame:
-        return checkpoint(suites[name](spark, data_dir).withColumn("suite", F.lit(name)).drop("bad_labels"))
+        return checkpoint(across_rows[name]().withColumn("suite", F.lit(name)).drop("bad_labels"))
 
-    report = combine(concurrently(spark, [partial(run_suite, name) for name in suites])).withColumns({
+    results = concurrently(spark, [run_row_checks, *(partial(run_suite, name) for name in across_rows)])
+    report = combine(results).withColumns({
         "blocks": ~F.col("passed") & ~F.col("check_name").isin(list(policy.advisory_checks)),
         "failure": F.expr("if(passed, NULL, concat(suite, ':', check_name))"),
     })

@@ -73,12 +73,13 @@ def _preview(parsed: DataFrame, statistics: DataFrame, size: int) -> DataFrame:
 
 def summarize_vms(run: Run, samples: DataFrame) -> DataFrame:
     """Reduce samples to VM-days, and set those with a negative disk rate aside."""
-    vm_days = checkpoint(workload.vm_daily_metrics(samples, policy=run.policy))
+    census = checkpoint(workload.vm_census(samples))
+    vm_days = checkpoint(workload.vm_daily_metrics(samples, policy=run.policy, census=census))
     results = {
         tables.VM_DAILY_METRICS: vm_days,
         tables.QUARANTINED_SAMPLES: samples.where(workload.HAS_NEGATIVE_DISK_RATE),
     }
-    run.publish("vm_days", stage_checks.check_vm_days(samples, vm_days), results)
+    run.publish("vm_days", stage_checks.check_vm_days(census, vm_days), results)
     return vm_days
 
 

@@ -165,6 +165,24 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_scans(spark):
+    """Gives a list that, once the block has ended, describes every file scan of the queries that ran in it."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_query():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).count()
+    before = latest_query()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        yield scans
+    for query in range(before + 1, latest_query() + 1):
+        nodes = history.planGraph(query).allNodes()
+        scans += [text for index in range(nodes.size()) if (text := nodes.apply(index).desc()).startswith("FileScan")]
+
+
 def dicts(result):
     return result.toArrow().to_pylist()
 

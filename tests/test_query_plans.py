@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from brimwatch import tables
 from brimwatch.operators import skew, traces
-from brimwatch.plans import clusters, dashboards, forecasting, ingestion, workload
+from brimwatch.operators.workload import vm_daily_metrics
+from brimwatch.plans import dashboards, forecasting, incremental, ingestion, quality, workload
+from brimwatch.plans.inputs import Inputs
 from brimwatch.sources.deliveries import open_delivery
-from tests.support import settings
+from tests.support import recorded_scans, settings
 
 
 @pytest.fixture
@@ -48,11 +51,31 @@ def test_spikes_are_flagged_without_moving_a_sample(spark, fleet, plan):
     assert "Exchange hashpartitioning" not in plan(workload.workload_features(spark, fleet))
 
 
-def test_samples_are_scanned_once_and_aggregated_before_they_are_shuffled(spark, fleet, plan):
-    text = plan(clusters.cluster_monthly_metrics(spark, fleet))
-    [above_scan, _] = text.split("vm_samples.parquet")
-    assert "partial_collect_list" in above_scan.rpartition("Exchange")[2]
-    assert "Window" not in text
+def test_daily_metrics_with_spikes_take_one_scan_and_one_shuffle(spark, fleet, plan):
+    text = plan(vm_daily_metrics(Inputs(spark, fleet).samples))
+    assert text.count("vm_samples.parquet") == text.count("Exchange") == 1 and "Window" not in text
+
+
+def test_other_daily_metrics_are_aggregated_before_they_are_shuffled(spark, fleet, plan):
+    text = plan(vm_daily_metrics(Inputs(spark, fleet).samples, ["p95_disk_total_kbps"]))
+    assert "partial_collect_list" in text.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most_scans"),
+    [
+        (ingestion.ingest_traces, tables.TRACE_LINES, 1),
+        (incremental.ingest_new_files, tables.TRACE_LINES, 1),
+        (workload.build_vm_daily_metrics, tables.VM_SAMPLES, 3),
+        (quality.quality_gate, tables.VM_SAMPLES, 4),
+    ],
+    ids=["ingest", "new files", "vm days", "quality gate"],
+)
+def test_a_job_reads_its_largest_table_only_so_often(spark, fleet, output_dir, job, table, most_scans):
+    ingestion.profile_raw_traces(spark, fleet, output_dir)
+    with recorded_scans(spark) as scans:
+        job(spark, fleet, output_dir).write.format("noop").mode("append").save()
+    assert 1 <= sum(f"{table.name}.parquet" in scan for scan in scans) <= most_scans
 
 
 def test_a_job_reads_only_the_measures_it_needs(spark, fleet, plan):
