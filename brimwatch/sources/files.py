@@ -22,12 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def changed_at(spark: SparkSession, path: str) -> int:
     """When a file was last written, in epoch milliseconds."""
     system, location = _locate(spark, path)

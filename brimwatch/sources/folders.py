@@ -67,8 +67,13 @@ def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = Fa
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False) -> DataFrame:
-    """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored."""
-    texts = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+    """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored.
+
+    A file can be split between tasks only if no quoted field spans lines, so a quick scan looks for one first.
+    """
+    open_quotes = spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    options = CSV_OPTIONS | {"multiLine": not open_quotes.isEmpty(), "enforceSchema": False}
+    texts = spark.read.options(**options).csv(path)
     if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
     if verify and (faults := text_faults(texts, table)):

@@ -6,13 +6,15 @@ for every VM. So the listing is a DataFrame, and tasks fetch blocks of the liste
 file systems. Splitting blocks into lines, and all parsing, happens in Spark.
 """
 
+import os
+import posixpath
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import compute, fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from brimwatch.sources import files
 BLOCK_BYTES = 8 << 20
 
 _LISTING = "source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz"
-# Folders are handed out to tasks down to this depth, that of `<trace type>/<month>`.
-_SHARED_LEVELS = 2
+_ENTRY = pa.schema(
+    {"source_file": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "delivered_at": pa.timestamp("us")}
+)
 _ENTRIES_PER_BATCH = 10_000
 # A task reads about this much. Opening a file counts as reading some, which spreads many tiny files too.
 _BYTES_PER_TASK = 128 << 20
@@ -35,40 +38,56 @@ _TAIL_BYTES = 64 << 10
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, at any depth: its relative path, size and time of last change.
 
-    The listing is checkpointed, so files that arrive during a run do not change it.
+    The tree is walked level by level, with the folders of each level, and the entries of each folder, dealt
+    over all tasks. The listing is checkpointed, so files that arrive during a run do not change it.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}")
-    open_folders = partial(_open_folders, *file_system(spark, root))
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS source_file", "true AS is_folder", "0L AS size_bytes", "CAST(NULL AS timestamp_ntz) AS delivered_at"
-    )
-    for _ in range(_SHARED_LEVELS):
-        entries = entries.mapInArrow(partial(open_folders, False), _LISTING)
-    shared = entries.repartition(spark.sparkContext.defaultParallelism, "source_file")
-    return checkpoint(shared.mapInArrow(partial(open_folders, True), _LISTING).where("NOT is_folder").drop("is_folder"))
+    location, tasks = file_system(spark, root), spark.sparkContext.defaultParallelism
+    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS source_file"), []
+    while not levels or not folders.isEmpty():
+        named = folders.repartition(tasks, "source_file").mapInArrow(partial(_open_folders, *location), _LISTING)
+        entries = named.repartition(tasks, "source_file").mapInArrow(partial(_describe_entries, *location), _LISTING)
+        levels.append(checkpoint(entries))
+        folders = levels[-1].where("is_folder").select("source_file")
+    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
 
 
-def _open_folders(
-    system: fs.FileSystem, base: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass the files of a listing on, and replace each folder by what it holds."""
+def _entry(base: str, info: fs.FileInfo) -> dict:
+    is_folder = {fs.FileType.Directory: True, fs.FileType.File: False}.get(info.type)
+    return dict(zip(_ENTRY.names, (info.path[len(base) + 1 :], is_folder, info.size, info.mtime)))
+
+
+def _entries_of(system: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
+    """A mounted folder is read as a stream of bare names. A remote store describes its entries as it lists them."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(f"{base}/{folder}") as found:
+            yield from ({"source_file": posixpath.join(folder, entry.name)} for entry in found)
+    else:
+        yield from (_entry(base, info) for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}")))
+
+
+def _open_folders(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(compute.invert(batch["is_folder"]))
-        for folder in batch["source_file"].filter(batch["is_folder"]).to_pylist():
-            entries = (
-                (info.path[len(base) + 1 :], info.type == fs.FileType.Directory, info.size, info.mtime)
-                for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-            )
-            for part in batched(entries, _ENTRIES_PER_BATCH):
-                yield pa.record_batch(list(zip(*part)), schema=batch.schema)
+        for folder in batch["source_file"].to_pylist():
+            for page in batched(_entries_of(system, base, folder), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(page, _ENTRY)
+
+
+def _describe_entries(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the kind, size and time of the entries of which only the name is known."""
+    for batch in batches:
+        yield batch.filter(batch["is_folder"].is_valid())
+        names = batch["source_file"].filter(batch["is_folder"].is_null()).to_pylist()
+        found = system.get_file_info([f"{base}/{name}" for name in names])
+        yield pa.RecordBatch.from_pylist([_entry(base, info) for info in found], _ENTRY)
 
 
 def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per line of the files in `listing`, with all its columns plus `line_no` and `line_text`.
 
     Files are read in blocks, in parallel, and no text is shuffled. Bytes that are not UTF-8 are replaced;
-    lines end with LF or CRLF.
+    lines end with LF, CRLF or CR.
     """
     spark = listing.sparkSession
     system, base = file_system(spark, root)
@@ -80,7 +99,7 @@ def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) ->
         counts = []
         for path, offset in zip(paths.to_pylist(), offsets.to_pylist()):
             with system.open_input_file(f"{base}/{path}") as source:
-                counts.append(source.read_at(block_bytes, offset).count(b"\n"))
+                counts.append(_read(source, offset, block_bytes).count(b"\n"))
         return pa.array(counts, pa.int64())
 
     starts = F.expr(f"explode(sequence(0, size_bytes - 1, {block_bytes}))")
@@ -114,17 +133,22 @@ def _fetch_blocks(
                 yield batch.slice(index, 1).append_column("text", pa.array([text]))
 
 
+def _read(source: pa.NativeFile, start: int, length: int) -> bytes:
+    """A stretch of a file, with LF in place of each CR that ends a line on its own."""
+    return re.sub(rb"\r(?!\n)", b"\n", source.read_at(length + 1, start))[:length]
+
+
 def _whole_lines(source: pa.NativeFile, start: int, block_bytes: int, size: int) -> bytes:
     """The lines of one block: each that follows a line end in it, and in the first block the first."""
     position = min(start + block_bytes, size)
-    content = source.read_at(position - start, start)
+    content = _read(source, start, position - start)
     if start > 0:
         _, line_end, content = content.partition(b"\n")
         if not line_end:
             return b""
     parts = [content]
     while position < size:
-        rest, line_end, _ = source.read_at(min(_TAIL_BYTES, size - position), position).partition(b"\n")
+        rest, line_end, _ = _read(source, position, min(_TAIL_BYTES, size - position)).partition(b"\n")
         parts += [rest, line_end]
         position = size if line_end else position + _TAIL_BYTES
     return b"".join(parts)

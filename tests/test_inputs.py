@@ -8,7 +8,7 @@ from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
 from brimwatch.session import checkpoint, concurrently, fresh_folder, shared_folder
 from brimwatch.sources.folders import read_input
-from tests.support import day, write_files
+from tests.support import day, settings, write_files
 
 
 def test_a_csv_input_is_read_by_the_names_in_its_header(spark, tmp_path):
@@ -23,6 +23,16 @@ def test_a_csv_input_is_read_by_the_names_in_its_header(spark, tmp_path):
     assert list(map(tuple, plans.collect())) == expected
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a,"b"', True), ("two\nlines", False)])
+def test_a_large_csv_input_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    quoted = name.replace('"', '""')
+    lines = ["cluster_name,plan_date,planned_used_tb", *["plain,2013-08-12,1"] * 3_000, f'"{quoted}",2013-08-12,2']
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        plans = read_input(spark, write_files(tmp_path, {"demand_plans.csv": lines}), tables.DEMAND_PLANS)
+        assert (plans.rdd.getNumPartitions() > 4) == is_split
+        assert sorted(row.cluster_name for row in plans.collect()) == sorted(["plain"] * 3_000 + [name])
+
+
 def test_a_csv_input_without_a_needed_column_is_refused(spark, tmp_path):
     folder = write_files(tmp_path, {"vm_placements.csv": ["vm_id", "a"]})
     with pytest.raises(QualityError, match="trace_type.*cluster_name"):

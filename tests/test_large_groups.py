@@ -102,3 +102,11 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks_of_a_join(spark
         found = records(joined.withColumn("task", F.spark_partition_id()))
     assert len(found) == 30_000 and all(row.found == -row.key for row in found)
     assert max(Counter(row.task for row in found if row.key == 0).values()) < 3_000
+
+
+@pytest.mark.parametrize(("listed", "expected"), [(10, [1, 2, 4, 128]), (2, [4, 4, 4, 128])])
+def test_each_key_gets_as_many_salts_as_its_rows_need(spark, monkeypatch, listed, expected):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
+    rows = frame(spark, "name string", zip("a" * 10 + "b" * 11 + "c" * 35 + "d" * 1_000))
+    salted = rows.select("name", skew.salt_count(rows, ["name"], max_rows=10).alias("salts")).distinct()
+    assert [row.salts for row in records(salted.orderBy("name"))] == expected

@@ -2,9 +2,12 @@
 
 import os
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
 from brimwatch.plans import ingestion
 from brimwatch.sources import trace_folder
@@ -31,8 +34,8 @@ def test_every_trace_is_read_under_its_own_name(spark, tmp_path):
 
 
 def test_line_ends_do_not_matter_and_bad_bytes_are_replaced(spark, tmp_path):
-    root = write_files(tmp_path, {"a.csv": b"one\r\n\r\nt\xffo\nlast"})
-    expected = numbered({"a.csv": ["one", "", f"t{chr(0xFFFD)}o", "last"]})
+    root = write_files(tmp_path, {"a.csv": b"one\r\n\r\nt\xffo\nold\r\rlast"})
+    expected = numbered({"a.csv": ["one", "", f"t{chr(0xFFFD)}o", "old", "", "last"]})
     assert triples(read_trace_folder(spark, f"file://{root}")) == expected
 
 
@@ -40,14 +43,28 @@ def test_line_ends_do_not_matter_and_bad_bytes_are_replaced(spark, tmp_path):
 @pytest.mark.parametrize("block_bytes", [1, 7, 64, 100_000])
 def test_lines_keep_their_numbers_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes):
     rng = random.Random(block_bytes)
-    traces = {f"{name}.csv": ["é容" * rng.choice([0, 0, 1, 3, 40]) for _ in range(30)] + ["end"] for name in "abc"}
+    traces = {f"{name}.csv": ["é容" * rng.choice([0, 0, 1, 3, 40]) for _ in range(30)] + ["end"] for name in "abcd"}
     traces["long.csv"] = ["x" * 3 * block_bytes, "", "y" * block_bytes]
     other_ends = {"b.csv": "\r\n".join([*traces["b.csv"], ""]).encode(), "c.csv": "\n".join(traces["c.csv"]).encode()}
+    other_ends["d.csv"] = "\r".join([*traces["d.csv"], ""]).encode()
     root = write_files(tmp_path / str(block_bytes), traces | other_ends)
     lines = trace_folder.read_lines(trace_folder.list_folder(spark, root), root, block_bytes)
     assert triples(lines) == sorted(numbered(traces))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "remote"])
+def test_the_entries_of_one_large_folder_are_dealt_over_all_tasks(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(trace_folder, "_ENTRIES_PER_BATCH", 64)
+    if not is_mounted:
+        like_a_bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(trace_folder, "file_system", lambda *_: (like_a_bucket, "raw"))
+    traces = {f"Rnd/2013-8/{number}.csv": b"x" * number for number in range(1_000)}
+    listing = trace_folder.list_folder(spark, write_files(tmp_path / "raw", traces))
+    found = by(listing.withColumn("task", F.spark_partition_id()), "source_file")
+    assert {path: b"x" * row.size_bytes for path, row in found.items()} == traces
+    assert max(Counter(row.task for row in found.values()).values()) < 2_000 / spark.sparkContext.defaultParallelism
+
+
 def test_a_delivery_is_what_lay_there_when_it_was_opened(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": ["first"]})
     os.utime(tmp_path / "a.csv", (0, 1376314846))
