@@ -8,13 +8,13 @@ says; texts without words do not get past the first stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimwatch.llm.corpus import read_table, staged
+from brimwatch.llm.corpus import read_table
 from brimwatch.llm.decontamination import drop_contaminated
 from brimwatch.llm.jobs import write_training_sequences
 from brimwatch.llm.near_duplicates import drop_near_duplicates
 from brimwatch.llm.quality_rules import drop_low_quality
 from brimwatch.llm.substring_dedup import cut_repeated_passages
-from brimwatch.session import fresh_folder
+from brimwatch.session import fresh_folder, staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
