@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import Policy
-from brimwatch.session import fresh_folder
 
 # The columns by which a verdict finds its way back to a row. They are never null, and they tell apart rows
 # that share an id but not a text.
@@ -62,14 +61,3 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out narrow rows that each stand for much work. Spark would merge them into a few tasks by size."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once into a new Parquet table, by default in the shared folder, and read it back.
-
-    Unlike a checkpoint, it is compressed and can be read column by column.
-    """
-    spark = rows.sparkSession
-    path = path or fresh_folder(spark)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)

@@ -19,10 +19,10 @@ from brimwatch.llm import (
     substring_dedup,
     token_store,
 )
-from brimwatch.llm.corpus import attach, read_table, staged
+from brimwatch.llm.corpus import attach, read_table
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.tokenization import tokenizer_file
-from brimwatch.session import fresh_folder
+from brimwatch.session import fresh_folder, staged
 
 SHARDS = 16
 END_OF_DOCUMENT = 1

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimwatch.llm.corpus import attach, keyed, staged
+from brimwatch.llm.corpus import attach, keyed
 from brimwatch.llm.license_matching import CUE, TemplateIndex
 from brimwatch.llm.license_templates import TEMPLATES
-from brimwatch.session import checkpoint
+from brimwatch.session import checkpoint, staged
 
 # The SPDX value for terms that exist but were not recognised.
 UNRECOGNISED = "NOASSERTION"

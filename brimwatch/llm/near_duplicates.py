@@ -22,9 +22,9 @@ from xxhash import xxh3_128_digest
 
 from brimwatch.llm.arrays import list_array, small_batches
 from brimwatch.llm.components import connected_components, relabel
-from brimwatch.llm.corpus import KEY, attach, keyed, spread, staged, utf8, without
+from brimwatch.llm.corpus import KEY, attach, keyed, spread, utf8, without
 from brimwatch.llm.minhash import MinHashScheme
-from brimwatch.session import checkpoint
+from brimwatch.session import checkpoint, staged
 
 # A tile compares about this many nodes with as many others.
 _TILE_NODES = 256

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import pinned
-from brimwatch.llm.corpus import KEY, keyed, staged, without
-from brimwatch.session import checkpoint
+from brimwatch.llm.corpus import KEY, keyed, without
+from brimwatch.session import checkpoint, staged
 
 # The most frequent function words of English, French, German and Spanish.
 STOP_WORDS = (

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from brimwatch.llm.arrays import list_array, small_batches
 from brimwatch.llm.chunking import RADIUS, chunk_bounds, chunk_digests
-from brimwatch.llm.corpus import KEY, attach, keyed, staged, utf8
-from brimwatch.session import checkpoint
+from brimwatch.llm.corpus import KEY, attach, keyed, utf8
+from brimwatch.session import checkpoint, staged
 
 MIN_WORDS = 50
 

@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.llm.arrays import bounds_of, small_batches
-from brimwatch.llm.corpus import keyed, spread, staged, task_count, utf8
+from brimwatch.llm.corpus import keyed, spread, task_count, utf8
 from brimwatch.llm.tokenization import TOKEN_ID, SharedEncoder
 from brimwatch.llm.wavelet import BLOCK_BITS, BitPlane, WaveletMatrix
 from brimwatch.operators.running import accumulate
+from brimwatch.session import staged
 from brimwatch.sources import files
 from brimwatch.sources.trace_folder import file_system
 
