@@ -4,11 +4,9 @@ Run again with the same `output_dir`, each goes on from its last committed batch
 """
 
 import logging
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.errors import QualityError
@@ -16,11 +14,12 @@ from brimwatch.operators import readings, traces, workload
 from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import checkpoint
-from brimwatch.sources.batches import Batch, BatchStore, since_oldest
+from brimwatch.session import checkpoint, staged
+from brimwatch.sources.backlog import arrival_spans, work_off
+from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, open_delivery
-from brimwatch.tables import VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
-from brimwatch.vocabulary import WORKLOAD_METRICS
+from brimwatch.tables import CAPACITY_READINGS, VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
+from brimwatch.vocabulary import SPIKE_COUNT, WORKLOAD_METRICS
 
 log = logging.getLogger(__name__)
 
@@ -33,57 +32,20 @@ DAILY_READINGS = Table(
     "daily_readings",
     """cluster_name string, reading_date date, reading_id bigint, used_capacity_tb double,
     usable_capacity_tb double, net_new_storage_tb double, reported_at timestamp_ntz""",
-    order=("reading_date",),
     key=readings.REPORT_DAY,
+    period="trunc(reading_date, 'month')",
 )
 CURRENT_VM_DAYS = Table(
     "current_vm_days", f"{VM_DAILY_METRICS.schema}, last_received_at timestamp_ntz", key=workload.VM_DAY
 )
 
-_TICK = timedelta(microseconds=1)
-
-
-class Span(NamedTuple):
-    """A stretch of arrival time, with the conditions for the rows in it and for those up to its end."""
-
-    batch_id: int
-    is_new: Column
-    has_arrived: Column
-
-
-def arrival_spans(rows: DataFrame, arrival: str, count: int, after: int | None = None) -> Iterator[Span]:
-    """Cut the backlog of `rows` into `count` equal spans of the time column `arrival`.
-
-    A span's batch id is its end, in microseconds, so a store's last batch says where the backlog begins:
-    pass it as `after`.
-    """
-
-    def later_than(moment: int | None) -> Column:
-        if moment is None:
-            return F.lit(True)
-        return F.expr(f"{arrival} > TIMESTAMP_NTZ '{datetime.min + moment * _TICK}'")
-
-    times = rows.where(later_than(after)).select(F.min(arrival), F.max(arrival)).first()
-    if times[0] is None:
-        return
-    first, last = ((moment - datetime.min) // _TICK for moment in times)
-    for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
-        yield Span(end, later_than(after) & ~later_than(end), ~later_than(end))
-        after = end
-
 
 def _not_yet_in(ledger: DataFrame, delivery: Delivery) -> Delivery:
     return delivery.limited_to(checkpoint(delivery.catalog.join(ledger, "source_file", "left_anti")))
 
 
-def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAULT_POLICY) -> float | None:
-    """Ingest the traces that the ledger lacks, and return their failure rate; None if there are none.
-
-    Samples and ledger entries are committed together. In strict mode, a rate above the limit raises.
-    """
-    new = _not_yet_in(store.read(FILE_LEDGER), delivery)
-    classified = new.parsed()
-    statistics = checkpoint(traces.file_statistics(new.catalog, classified))
+def _failure_rate(statistics: DataFrame, policy: Policy) -> float | None:
+    """Log and return the share of failed lines in some files; None if there are none. Strict mode may raise."""
     totals = traces.ingestion_totals(statistics).first()
     if totals.file_count == 0:
         return None
@@ -95,11 +57,33 @@ def load_new_files(store: BatchStore, delivery: Delivery, policy: Policy = DEFAU
     log.log(logging.WARNING if too_high else logging.INFO, outcome)
     if too_high and policy.strict:
         raise QualityError("ingest", [outcome])
-    with store.batch() as batch:
-        batch.write_all({VM_METRICS_CLEANED: traces.to_samples(classified), FILE_LEDGER: statistics})
     return totals.failed_parse_rate
 
 
+def load_new_files(
+    store: BatchStore, delivery: Delivery, policy: Policy = DEFAULT_POLICY, batches: int = 1
+) -> list[float]:
+    """Ingest the traces that the ledger lacks, oldest first, and return the failure rate of each batch.
+
+    They are all parsed in one pass. A batch commits its samples and ledger entries together. In strict mode, a
+    rate above the limit raises.
+    """
+    new, rates = _not_yet_in(store.read(FILE_LEDGER), delivery), []
+    spans = list(arrival_spans(new.catalog, "delivered_at", batches))
+    if not spans:
+        return rates
+    arrivals = new.catalog.select("source_file", "delivered_at")
+    parsed = staged(lookup_join(new.parsed(), arrivals, ["source_file"], policy=policy))
+    statistics = checkpoint(traces.file_statistics(new.catalog, parsed))
+    for span in spans:
+        entries = statistics.where(span.is_new)
+        if (rate := _failure_rate(entries, policy)) is not None:
+            with store.batch() as batch:
+                batch.write_all({VM_METRICS_CLEANED: traces.to_samples(parsed.where(span.is_new)), FILE_LEDGER: entries})
+            rates.append(rate)
+    return rates
+
+
 def ingest_new_files(
     spark: SparkSession,
     data_dir: str,
@@ -111,9 +95,8 @@ def ingest_new_files(
 
     A file is loaded once; later changes to it are not seen. The backlog is committed in `batches` parts.
     """
-    store, delivery = BatchStore(spark, output_dir), open_delivery(spark, data_dir)
-    for span in arrival_spans(delivery.catalog, "delivered_at", batches):
-        load_new_files(store, delivery.limited_to(delivery.files.where(span.is_new)), policy)
+    store = BatchStore(spark, output_dir)
+    load_new_files(store, open_delivery(spark, data_dir), policy, batches)
     stored = store.read(VM_METRICS_CLEANED).groupBy("source_file").agg(
         F.count("*").alias("stored_rows"),
         F.min("datetime").alias("first_datetime"),
@@ -135,7 +118,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
         with store.batch() as batch:
             batch.write_all({SAMPLE_STORE: samples.withColumns(absent), APPENDED_FILES: files})
 
-    if not store.commits():
+    if not store.batch_count():
         append(Inputs(spark, data_dir).samples, store.read(APPENDED_FILES))
     new = _not_yet_in(store.read(APPENDED_FILES), delivery)
     if not new.files.isEmpty():
@@ -153,7 +136,7 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_reports(batch: Batch, reports: DataFrame) -> DataFrame:
     """Merge `reports` into `DAILY_READINGS` and return the cluster-days that they added or restated."""
-    stored = since_oldest(batch.read(DAILY_READINGS), "reading_date", reports)
+    stored = batch.read(DAILY_READINGS, like=reports)
     stored_ids = stored.select(*readings.REPORT_DAY, F.col("reading_id").alias("stored_id"))
     arrived = readings.valid_reports(reports).join(stored_ids, list(readings.REPORT_DAY), "left")
     return batch.write(DAILY_READINGS, arrived.where("stored_id IS NULL OR reading_id > stored_id"))
@@ -164,23 +147,33 @@ def merge_capacity_readings(
 ) -> DataFrame:
     """Keep and return a table with the valid report of each cluster and day: the one with the greatest id.
 
-    A late report never undoes a newer one. The backlog is committed in `batches` parts.
+    A late report never undoes a newer one. The files that earlier runs have not consumed are committed in
+    `batches` parts, however old their reports are.
     """
-    store, reports = BatchStore(spark, output_dir), Inputs(spark, data_dir).readings
-    for span in arrival_spans(reports, "reported_at", batches, store.last_batch()):
-        with store.batch(span.batch_id) as batch:
-            merge_reports(batch, reports.where(span.is_new))
+    store = BatchStore(spark, output_dir)
+    work_off(store, data_dir, CAPACITY_READINGS, "reported_at", batches, lambda batch, new, _: merge_reports(batch, new))
     return store.read(DAILY_READINGS)
 
 
-def refresh_vm_days(batch: Batch, samples: DataFrame, new: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-    """Rebuild `CURRENT_VM_DAYS` from all `samples` so far, for just the VMs that sent the `new` ones.
+def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Write the rows of `CURRENT_VM_DAYS` that the `new` samples change, given all `samples` so far.
 
-    All days of such a VM are rebuilt, because one sample can move its spike threshold.
+    Means and daily peaks are recomputed for the VM-days with a new sample only. But one sample can move its VM's
+    spike threshold, so the spikes of those VMs are counted anew on all days, from the two disk columns.
     """
-    touched = checkpoint(new.select("vm_id").distinct())
-    history = lookup_join(samples, touched, ["vm_id"], "left_semi", policy)
-    batch.write(CURRENT_VM_DAYS, workload.vm_daily_metrics(history, (*WORKLOAD_METRICS, "last_received_at"), policy))
+    key = list(workload.VM_DAY)
+    touched = checkpoint(workload.sample_features(new).select(*key).distinct())
+    since = touched.agg(F.min("date")).first()[0]
+    recent = samples.where(F.col("sample_time") >= F.lit(since).cast("timestamp_ntz"))
+    on_touched_days = lookup_join(recent.withColumn("date", F.to_date("sample_time")), touched, key, "left_semi", policy)
+    own_metrics = [*(name for name in WORKLOAD_METRICS if name != SPIKE_COUNT), "last_received_at"]
+    renewed = workload.vm_daily_metrics(on_touched_days, own_metrics, policy)
+
+    history = lookup_join(samples, touched.select("vm_id").distinct(), ["vm_id"], "left_semi", policy)
+    spikes = workload.vm_daily_metrics(history, [SPIKE_COUNT], policy)
+    others = batch.read(CURRENT_VM_DAYS).join(touched, key, "left_anti").withColumnRenamed(SPIKE_COUNT, "stored_spikes")
+    days = renewed.unionByName(others, allowMissingColumns=True).join(spikes, key)
+    batch.write(CURRENT_VM_DAYS, days.where(f"stored_spikes IS DISTINCT FROM {SPIKE_COUNT}"))
 
 
 def upsert_vm_daily_metrics(
@@ -194,8 +187,6 @@ def upsert_vm_daily_metrics(
 
     `vm_samples` serves as the history and is not copied, so it must keep the rows of earlier runs.
     """
-    store, samples = BatchStore(spark, output_dir), Inputs(spark, data_dir).samples
-    for span in arrival_spans(samples, "received_at", batches, store.last_batch()):
-        with store.batch(span.batch_id) as batch:
-            refresh_vm_days(batch, samples.where(span.has_arrived), samples.where(span.is_new), policy)
+    store = BatchStore(spark, output_dir)
+    work_off(store, data_dir, VM_SAMPLES, "received_at", batches, partial(refresh_vm_days, policy=policy))
     return store.read(CURRENT_VM_DAYS)

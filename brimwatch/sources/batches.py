@@ -2,27 +2,47 @@
 
 A batch writes its changes to one or more tables into new folders, and an empty marker file then commits
 them together. Readers see committed folders only, so a stop at any point leaves the last complete state,
-and a batch that runs again is not counted twice. A batch writes what it changes, not what is stored.
-One writer may use a store at a time. Nothing is ever overwritten or removed.
+and a batch that runs again is not counted twice. One writer may use a store at a time.
+
+A batch costs what it changes, not what is stored. A table with a `period` is split by date, and a batch reads
+only the dates of its own rows. Small folders are merged the way digits carry: every 8th batch takes in the 7
+before it, every 64th the 63 before it, and so on. So a reader opens a few dozen folders at most, and a row is
+copied once per digit. Nothing is ever overwritten or removed.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brimwatch.errors import ConcurrentWriteError
+from brimwatch.errors import ConcurrentWriteError, MissingTableError
 from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
 from brimwatch.sources.folders import conformed
 from brimwatch.tables import Table
 
-# Every so many batches, keyed tables are written out whole, so that reading them stays cheap.
-BATCHES_PER_SNAPSHOT = 32
-_SNAPSHOT = "snapshot"
+BATCHES_PER_MERGE = 8
+
+
+class Commit(NamedTuple):
+    """The batch at `position`, counted from 1. `batch_id` is the latest id that a stream has given, or -1."""
+
+    position: int
+    batch_id: int
+    attempt: str
+
+    @property
+    def first_position(self) -> int:
+        """The oldest batch whose rows this one's folders hold."""
+        span = 1
+        while self.position % (span * BATCHES_PER_MERGE) == 0:
+            span *= BATCHES_PER_MERGE
+        return self.position - span + 1
 
 
 class BatchStore:
@@ -35,100 +55,121 @@ class BatchStore:
         self.spark = spark
         self.root = root or fresh_folder(spark)
 
-    def commits(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return files.names_in(self.spark, f"{self.root}/commits")
-
-    def last_batch(self) -> int | None:
-        """The id of the latest committed batch. Ids must rise from batch to batch."""
-        commits = self.commits()
-        return _batch_id(commits[-1]) if commits else None
+    def batch_count(self) -> int:
+        """How many batches are committed. The latest is found by bisection; the markers are never listed."""
+        limit = 1
+        while self._commit_at(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, limit // 2, key=lambda position: not self._commit_at(position))
+
+    def commits(self) -> list[Commit]:
+        """The commits whose folders make up the tables now, oldest first. No other folder is read again."""
+        found, position = [], self.batch_count()
+        while position:
+            found.append(self._commit_at(position))
+            position = found[-1].first_position - 1
+        return found[::-1]
 
     def has(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, is committed."""
-        last = self.last_batch()
-        return last is not None and batch_id <= last
+        """Whether the batch with this id, or a later one, is committed."""
+        latest = self._commit_at(self.batch_count())
+        return latest is not None and batch_id <= latest.batch_id
 
-    def read(self, table: Table, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows of `table` after all committed batches, or after the given ones."""
+    def read(self, table: Table, like: DataFrame | None = None, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of `table`. With `like`, only the periods are opened that those rows fall into."""
         commits = self.commits() if commits is None else commits
-        if not commits:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        if table.key:
-            commits = commits[max(index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)) :]
-        rows = self.versions(table, commits)
-        return (_newest(table, rows) if table.key and len(commits) > 1 else rows).drop("version")
-
-    def versions(self, table: Table, commits: Sequence[str]) -> DataFrame:
-        """All rows that the given batches wrote, each with the `version` at which it was last changed."""
-        reader = self.spark.read.schema(f"{table.schema}, version bigint")
-        return reader.parquet(*(self.folder(table, commit) for commit in commits))
-
-    def folder(self, table: Table, commit: str) -> str:
-        return f"{self.root}/{table.name}/{commit}"
+        rows = self.versions(table, commits, like)
+        return (_newest(table, rows) if len(commits) > 1 else rows).drop("version")
+
+    def versions(self, table: Table, commits: Sequence[Commit], like: DataFrame | None = None) -> DataFrame:
+        """All rows in the folders of `commits`, each with the position of the batch that added it as `version`."""
+        folders = [self.folder(table, commit) for commit in commits]
+        if table.period and folders:
+            wanted = None if like is None else {row[0] for row in like.select(_period(table)).distinct().collect()}
+            folders = [path for folder in folders for path in self._period_folders(folder, wanted)]
+        schema = Table(table.name, f"{table.schema}, version bigint")
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema.schema).parquet(*folders)
+
+    def folder(self, table: Table, commit: Commit) -> str:
+        return f"{self.root}/{table.name}/{commit.position:012d}_{commit.attempt}"
 
     @contextmanager
     def batch(self, batch_id: int | None = None) -> Iterator["Batch"]:
-        """The next batch, committed if the block ends normally. It must write each of the store's tables."""
-        commits = self.commits()
-        batch_id = len(commits) if batch_id is None else batch_id
-        if commits and batch_id <= _batch_id(commits[-1]):
+        """The next batch, committed if the block ends normally. It must write each of the store's tables.
+
+        Ids, where given, must rise from batch to batch.
+        """
+        earlier = self.commits()
+        position, latest_id = earlier[-1][:2] if earlier else (0, -1)
+        if batch_id is not None and batch_id <= latest_id:
             raise ValueError(f"batch {batch_id} is already part of {self.root}")
-        kind = _SNAPSHOT if len(commits) % BATCHES_PER_SNAPSHOT == 0 else "changes"
-        name = f"{len(commits):012d}_{batch_id}_{uuid.uuid4().hex}_{kind}"
-        yield Batch(self, commits, name)
-        if self.commits() != commits:
-            raise ConcurrentWriteError(f"{self.root} has changed since batch {batch_id} began; run it again")
-        files.write_text(self.spark, f"{self.root}/commits/{name}")
+        commit = Commit(position + 1, latest_id if batch_id is None else batch_id, uuid.uuid4().hex)
+        yield Batch(self, earlier, commit)
+        if self._commit_at(commit.position):
+            raise ConcurrentWriteError(f"{self.root} has changed since batch {commit.position} began; run it again")
+        files.write_text(self.spark, f"{self._marker_folder(commit.position)}/{commit.attempt}_{commit.batch_id}")
+
+    def _marker_folder(self, position: int) -> str:
+        return f"{self.root}/commits/{position:012d}"
+
+    def _commit_at(self, position: int) -> Commit | None:
+        for marker in files.names_in(self.spark, self._marker_folder(position)):
+            attempt, batch_id = marker.split("_")
+            return Commit(position, int(batch_id), attempt)
+        return None
+
+    def _period_folders(self, folder: str, wanted: set[str] | None) -> list[str]:
+        if not files.exists(self.spark, folder):
+            raise MissingTableError(f"{folder} is committed but does not exist")
+        names = (name.partition("=") for name in files.names_in(self.spark, folder))
+        periods = (period for label, _, period in names if label == "period")
+        return [f"{folder}/period={period}" for period in periods if wanted is None or period in wanted]
 
 
 class Batch:
     """The pending changes of one batch. Its reads include what it has written so far."""
 
-    def __init__(self, store: BatchStore, earlier: list[str], name: str) -> None:
+    def __init__(self, store: BatchStore, earlier: list[Commit], commit: Commit) -> None:
         self._store = store
-        self._earlier = earlier
-        self._name = name
+        self._commit = commit
+        self._kept = [other for other in earlier if other.position < commit.first_position]
+        self._taken_in = earlier[len(self._kept) :]
         self._written: set[Table] = set()
 
-    def read(self, table: Table) -> DataFrame:
-        own = [self._name] if table in self._written else []
-        return self._store.read(table, self._earlier + own)
+    def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
+        latest = [self._commit] if table in self._written else self._taken_in
+        return self._store.read(table, like, self._kept + latest)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, in place of all stored rows that share a key with them. Returns them as stored."""
-        version = len(self._earlier)
+        version = self._commit.position
         rows = conformed(rows, table).selectExpr("*", f"{version}L AS version")
-        if table.key and self._name.endswith(_SNAPSHOT):
-            rows = self._snapshot(table, rows)
-        rows.write.parquet(self._store.folder(table, self._name))
+        if self._taken_in:
+            rows = _newest(table, rows.unionByName(self._store.versions(table, self._taken_in)))
+        if table.period:
+            rows = rows.withColumn("period", _period(table)).hint("rebalance", "period")
+        rows.write.parquet(self._store.folder(table, self._commit), partitionBy="period" if table.period else None)
         self._written.add(table)
-        return self._store.versions(table, [self._name]).where(f"version = {version}").drop("version")
+        return self._store.versions(table, [self._commit]).where(f"version = {version}").drop("version")
 
     def write_all(self, results: Mapping[Table, DataFrame]) -> None:
         """`write` several tables side by side."""
         concurrently(self._store.spark, [partial(self.write, table, rows) for table, rows in results.items()])
 
-    def _snapshot(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The whole table after `changes`. Its files are sorted, so that readers can skip most of each."""
-        rows = changes
-        if self._earlier:
-            stored = self.read(table).selectExpr("*", f"{len(self._earlier) - 1}L AS version")
-            rows = _newest(table, changes.unionByName(stored))
-        return rows.sortWithinPartitions(*table.order) if table.order else rows
-
 
-def since_oldest(stored: DataFrame, date: str, arrived: DataFrame) -> DataFrame:
-    """The `stored` rows from the oldest `date` in `arrived` on. Parquet statistics skip the older ones."""
-    return stored.where(F.col(date) >= arrived.select(F.min(date)).scalar())
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _batch_id(commit: str) -> int:
-    """A commit is named `<position>_<batch id>_<attempt>_<kind>`."""
-    return int(commit.split("_")[1])
+def _period(table: Table) -> Column:
+    return F.expr(f"coalesce(string({table.period}), 'unknown')")
 
 
 def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    if not table.key:
+        return versions
     newest_first = Window.partitionBy(*table.key).orderBy(F.desc("version"))
     return versions.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")

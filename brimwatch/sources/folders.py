@@ -50,20 +50,26 @@ def has_input(spark: SparkSession, folder: str, table: Table) -> bool:
     return any(files.exists(spark, path) for path in _input_paths(folder, table))
 
 
+def input_path(spark: SparkSession, folder: str, table: Table) -> str:
+    candidates = _input_paths(folder, table)
+    for path in candidates:
+        if files.exists(spark, path):
+            return path
+    raise MissingTableError(f"Neither {' nor '.join(candidates)} exists")
+
+
 def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = False) -> DataFrame:
     """An input table under its declared schema, with NaN as null.
 
     It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
     `verify`, missing or mistyped columns are refused before any work is done.
     """
-    path, csv_path = _input_paths(folder, table)
-    if files.exists(spark, path):
-        if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
-            raise QualityError(table.name, faults)
-        return without_nan(spark.read.schema(table.schema).parquet(path), table)
-    if files.exists(spark, csv_path):
-        return read_csv(spark, csv_path, table, verify)
-    raise MissingTableError(f"Neither {path} nor {csv_path} exists")
+    path = input_path(spark, folder, table)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table, verify)
+    if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
+        raise QualityError(table.name, faults)
+    return without_nan(spark.read.schema(table.schema).parquet(path), table)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False) -> DataFrame:

@@ -8,47 +8,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brimwatch import tables
 from brimwatch.operators import capacity, placement, rollups, traces, workload
+from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.sources.batches import Batch, BatchStore, since_oldest
+from brimwatch.session import checkpoint
+from brimwatch.sources.batches import Batch, BatchStore, no_rows
 from brimwatch.sources.deliveries import TableDelivery
-from brimwatch.sources.folders import OutputFolder, read_input, stream_input
+from brimwatch.sources.folders import read_input, stream_input
 from brimwatch.streaming.sink import start
 from brimwatch.tables import Table
 
-_LOAD_METRICS = (
-    "avg_memory_utilization_pct",
-    "avg_disk_read_kbps",
-    "avg_disk_write_kbps",
-    "avg_disk_total_kbps",
-    "avg_network_total_kbps",
-    "max_disk_total_kbps",
-)
+_LOADS = ("memory_utilization_pct", "disk_read_kbps", "disk_write_kbps", "disk_total_kbps", "network_total_kbps")
 
 PARSED_SAMPLES = Table("parsed_samples", f"line_no bigint, {tables.VM_METRICS_CLEANED.schema}")
-UNIQUE_SAMPLES = Table("unique_samples", f"{tables.VM_SAMPLES.schema}, missed_its_day boolean")
+UNIQUE_SAMPLES = Table(
+    "unique_samples", f"{tables.VM_SAMPLES.schema}, missed_its_day boolean", period="date(sample_time)"
+)
+# Beside each mean stands the number of its values, so that later samples can be added to it.
 VM_DAILY_LOAD = Table(
     "vm_daily_load",
     f"""vm_id string, trace_type string, date date, sample_count bigint,
-    {", ".join(f"{name} double" for name in _LOAD_METRICS)}""",
+    {", ".join(f"avg_{name} double, {name}_count bigint" for name in _LOADS)}, max_disk_total_kbps double""",
     key=workload.VM_DAY,
+    period="date",
 )
 VM_DAILY_WRITES = Table(
     "vm_daily_writes",
-    "vm_id string, trace_type string, date date, rate_sum double, rate_count bigint",
-    order=("date",),
+    "vm_id string, trace_type string, date date, avg_disk_write_kbps double, disk_write_kbps_count bigint",
     key=workload.VM_DAY,
+    period="date",
 )
 CLUSTER_GROWTH = Table(
     "cluster_growth",
     "cluster_name string, date date, vm_count bigint, avg_disk_write_kbps double, net_new_storage_tb double",
     key=("cluster_name", "date"),
 )
-SPIKE_THRESHOLDS = Table("spike_thresholds", "vm_id string, month date, threshold_kbps double")
+SPIKE_THRESHOLDS = Table("spike_thresholds", "vm_id string, month date, threshold_kbps double", key=("vm_id", "month"))
+# An alert that was withdrawn keeps its row, without a threshold.
 SPIKE_ALERTS = Table(
     "spike_alerts",
     "sample_id bigint, vm_id string, sample_time timestamp_ntz, disk_total_kbps double, threshold_kbps double",
+    key=("sample_id",),
+    period="date(sample_time)",
 )
 
+# For each running figure of a VM-day: how it is found from samples, and how from several partial results.
+_RUNNING_FIGURES = {
+    "sample_count": ("count(*)", "sum(sample_count)"),
+    "max_disk_total_kbps": ("max(disk_total_kbps)", "max(max_disk_total_kbps)"),
+    **{f"{name}_count": (f"count({name})", f"sum({name}_count)") for name in _LOADS},
+    **{
+        f"avg_{name}": (f"avg({name})", f"try_divide(sum(avg_{name} * {name}_count), sum({name}_count))")
+        for name in _LOADS
+    },
+}
+
 
 def follow_trace_lines(
     lines: DataFrame, files: DataFrame, store: BatchStore, every: str | None = None
@@ -65,19 +78,20 @@ def follow_trace_lines(
     return start(lines, store, parse, every)
 
 
+def _once_each(table: Table, rows: DataFrame) -> DataFrame:
+    # Copies agree in every column. With the texts in the key, they merge in a hash table and need no sort.
+    texts = [name for name, kind in table.types.items() if kind == "string"]
+    return rows.select(*table.columns).dropDuplicates(["sample_id", *texts])
+
+
 def _append_unseen(table: Table, batch: Batch, rows: DataFrame) -> None:
     """Append each `sample_id` once.
 
     The stored table is the memory of what was seen. `dropDuplicates` on the stream would keep every id
     in its state for ever, and would send all copies of a sample to one task. Here copies merge on the
-    map side, and Parquet statistics skip the stored files outside the batch's range of ids.
+    map side, and only the stored ids of the batch's own sample dates are read.
     """
-    least, greatest = (rows.select(extreme("sample_id")).scalar() for extreme in (F.min, F.max))
-    seen = batch.read(table).where(F.col("sample_id").between(least, greatest))
-    # Copies agree in every column. With the texts in the key, they merge in a hash table and need no sort.
-    texts = [name for name, kind in table.types.items() if kind == "string"]
-    once = rows.select(*table.columns).dropDuplicates(["sample_id", *texts])
-    batch.write(table, once.join(seen, "sample_id", "left_anti"))
+    batch.write(table, _once_each(table, rows).join(batch.read(table, like=rows), "sample_id", "left_anti"))
 
 
 def follow_unique_samples(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
@@ -86,21 +100,22 @@ def follow_unique_samples(samples: DataFrame, store: BatchStore, every: str | No
     return start(marked, store, partial(_append_unseen, UNIQUE_SAMPLES), every)
 
 
-def follow_vm_daily_load(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
-    """Keep running sums per VM-day in Spark's state, and upsert the changed days into `VM_DAILY_LOAD`."""
-    vm_days = workload.vm_daily_metrics(samples, ("sample_count", *_LOAD_METRICS))
-    return start(vm_days, store, lambda batch, changed: batch.write(VM_DAILY_LOAD, changed), every)
+def _add_to_vm_days(table: Table, batch: Batch, features: DataFrame) -> DataFrame:
+    """Add samples to the running figures in `table`, and return the VM-days that changed."""
 
+    def summed_up(rows: DataFrame, step: int) -> DataFrame:
+        figures = (F.expr(_RUNNING_FIGURES[name][step]).alias(name) for name in table.columns if name not in table.key)
+        return rows.groupBy(*table.key).agg(*figures)
 
-def _add_write_rates(batch: Batch, rates: DataFrame) -> DataFrame:
-    """Add single write `rates` to the sums in `VM_DAILY_WRITES`, and return the changed VM-days."""
-    arrived = rates.selectExpr(
-        *workload.VM_DAY, "disk_write_kbps AS rate_sum", "nvl2(disk_write_kbps, 1, 0) AS rate_count", "true AS is_new"
-    )
-    stored = since_oldest(batch.read(VM_DAILY_WRITES), "date", arrived).withColumn("is_new", F.lit(False))
-    totals = (F.sum("rate_sum").alias("rate_sum"), F.sum("rate_count").alias("rate_count"))
-    merged = arrived.unionByName(stored).groupBy(*workload.VM_DAY).agg(*totals, F.bool_or("is_new").alias("is_new"))
-    return batch.write(VM_DAILY_WRITES, merged.where("is_new"))
+    arrived = checkpoint(summed_up(features, 0))
+    stored = batch.read(table, like=arrived).join(arrived, list(table.key), "left_semi")
+    return batch.write(table, summed_up(arrived.unionByName(stored), 1))
+
+
+def follow_vm_daily_load(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
+    """Upsert the changed VM-days into `VM_DAILY_LOAD`. That table is the only state, so no day ever expires."""
+    loads = workload.sample_features(samples).select(*workload.VM_DAY, *_LOADS)
+    return start(loads, store, partial(_add_to_vm_days, VM_DAILY_LOAD), every)
 
 
 def follow_cluster_growth(
@@ -112,15 +127,14 @@ def follow_cluster_growth(
 ) -> StreamingQuery:
     """Upsert into `CLUSTER_GROWTH` the cluster-days on which some VM's mean write rate has changed.
 
-    A mean of means cannot be updated in place, so the VMs' sums are stored and those days recomputed.
+    A mean of means cannot be updated in place, so the VMs' own means are stored and those days recomputed.
     """
     cluster_day = list(CLUSTER_GROWTH.key)
 
     def recompute(batch: Batch, arrived: DataFrame) -> None:
-        changed = _add_write_rates(batch, arrived)
+        changed = _add_to_vm_days(VM_DAILY_WRITES, batch, arrived)
         touched = placement.placed(changed, placements).select(*cluster_day).distinct()
-        recent = since_oldest(batch.read(VM_DAILY_WRITES), "date", changed)
-        vm_days = recent.withColumn("avg_disk_write_kbps", F.try_divide("rate_sum", "rate_count"))
+        vm_days = batch.read(VM_DAILY_WRITES, like=changed)
         days = rollups.cluster_daily(placement.placed(vm_days, placements)).join(touched, cluster_day)
         batch.write(CLUSTER_GROWTH, capacity.with_growth(days, policy.retention_factor))
 
@@ -128,20 +142,46 @@ def follow_cluster_growth(
     return start(rates, store, recompute, every)
 
 
+def _disk_loads(samples: DataFrame) -> DataFrame:
+    return workload.sample_features(samples).select("sample_id", "vm_id", "sample_time", "month", "disk_total_kbps")
+
+
+def revise_spike_thresholds(history: DataFrame, store: BatchStore, policy: Policy = DEFAULT_POLICY) -> None:
+    """Bring the stored monthly thresholds up to date with all samples, and with them the alerts so far.
+
+    Where late samples have moved a threshold, the VM's following month is judged anew, in the same commit.
+    """
+    thresholds = workload.spike_thresholds(history, policy, per=["month"])
+    changed = checkpoint(thresholds.subtract(store.read(SPIKE_THRESHOLDS)))
+    if changed.isEmpty():
+        return
+    revised = no_rows(store.spark, SPIKE_ALERTS)
+    if store.batch_count():
+        due = checkpoint(_once_each(SPIKE_ALERTS, workload.above_last_month(_disk_loads(history), changed, policy)))
+        standing = current_spike_alerts(store).withColumn("month", F.add_months(F.trunc(F.to_date("sample_time"), "month"), -1))
+        affected = lookup_join(standing, changed, SPIKE_THRESHOLDS.key, "left_semi", policy)
+        withdrawn = affected.join(due, "sample_id", "left_anti").drop("month", "threshold_kbps")
+        revised = due.unionByName(withdrawn, allowMissingColumns=True)
+    with store.batch() as batch:
+        batch.write_all({SPIKE_THRESHOLDS: changed, SPIKE_ALERTS: revised})
+
+
 def follow_spike_alerts(
-    samples: DataFrame,
-    thresholds: DataFrame,
-    store: BatchStore,
-    policy: Policy = DEFAULT_POLICY,
-    every: str | None = None,
+    samples: DataFrame, store: BatchStore, policy: Policy = DEFAULT_POLICY, every: str | None = None
 ) -> StreamingQuery:
-    """Append to `SPIKE_ALERTS`, once, each sample above its VM's threshold of the month before."""
+    """Append to `SPIKE_ALERTS`, once, each sample above its VM's stored threshold of the month before."""
+    thresholds = checkpoint(store.read(SPIKE_THRESHOLDS))
 
     def alert(batch: Batch, arrived: DataFrame) -> None:
-        _append_unseen(SPIKE_ALERTS, batch, workload.above_last_month(arrived, thresholds, policy))
+        _append_unseen(SPIKE_ALERTS, batch, checkpoint(workload.above_last_month(arrived, thresholds, policy)))
+        batch.write(SPIKE_THRESHOLDS, no_rows(store.spark, SPIKE_THRESHOLDS))
 
-    loads = workload.sample_features(samples).select("sample_id", "vm_id", "sample_time", "month", "disk_total_kbps")
-    return start(loads, store, alert, every)
+    return start(_disk_loads(samples), store, alert, every)
+
+
+def current_spike_alerts(store: BatchStore) -> DataFrame:
+    """The alerts that have not been withdrawn."""
+    return store.read(SPIKE_ALERTS).where("threshold_kbps IS NOT NULL")
 
 
 def stream_ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,7 +206,7 @@ def stream_vm_daily_load(spark: SparkSession, data_dir: str, output_dir: str | N
     """Running means of memory, disk and network load per VM and day, for a view of days still in progress."""
     store = BatchStore(spark, output_dir)
     follow_vm_daily_load(stream_input(spark, data_dir, tables.VM_SAMPLES), store).awaitTermination()
-    return store.read(VM_DAILY_LOAD)
+    return store.read(VM_DAILY_LOAD).drop(*(f"{name}_count" for name in _LOADS))
 
 
 def stream_cluster_growth(
@@ -184,11 +224,10 @@ def stream_spike_alerts(
 ) -> DataFrame:
     """One alert per sample whose disk load is above what its VM's previous month makes a spike.
 
-    Every start first brings the stored monthly thresholds up to date with the whole table.
+    Every start first brings the stored monthly thresholds up to date with the whole table. That can raise or
+    withdraw alerts on samples that came before.
     """
     store = BatchStore(spark, output_dir)
-    output, history = OutputFolder(spark, store.root), read_input(spark, data_dir, tables.VM_SAMPLES)
-    output.write(SPIKE_THRESHOLDS, workload.spike_thresholds(history, policy, per=["month"]))
-    samples = stream_input(spark, data_dir, tables.VM_SAMPLES)
-    follow_spike_alerts(samples, output.read(SPIKE_THRESHOLDS), store, policy).awaitTermination()
-    return store.read(SPIKE_ALERTS)
+    revise_spike_thresholds(read_input(spark, data_dir, tables.VM_SAMPLES), store, policy)
+    follow_spike_alerts(stream_input(spark, data_dir, tables.VM_SAMPLES), store, policy).awaitTermination()
+    return current_spike_alerts(store)

@@ -1,26 +1,17 @@
 """Exactly-once delivery of a stream into a `BatchStore`."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brimwatch.sources.batches import Batch, BatchStore
 
-# State without a watermark keeps growing, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(
     stream: DataFrame, store: BatchStore, apply: Callable[[Batch, DataFrame], object], every: str | None
 ) -> StreamingQuery:
-    """Commit `apply(batch, rows)` for each micro-batch: new rows, or the changed rows of an aggregation.
+    """Commit `apply(batch, rows)` for the new rows of each micro-batch.
 
     With `every`, such as "5 minutes", the query keeps running; without, it ends once it has caught up.
     Its progress is kept in the store's folder. Spark repeats a micro-batch after a stop, under the same
@@ -28,28 +19,10 @@ def start(
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        if store.has(batch_id):
-            # An aggregation's state advances only if its output is consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        with store.batch(batch_id) as batch:
-            apply(batch, rows)
+        if not store.has(batch_id):
+            with store.batch(batch_id) as batch:
+                apply(batch, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", f"{store.root}/stream").start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session has no choice of its own for. A query copies them at its start."""
-    chosen = spark.conf.getAll
-    added = [name for name in _STATE_SETTINGS if name not in chosen]
-    for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/stream").start()

@@ -12,9 +12,11 @@ class Table:
     Attributes:
         name: the table's name, and the stem of its file or folder.
         schema: columns and types as DDL.
-        order: the sort order of the stored rows; in an incrementally kept table, of each snapshot file.
+        order: the sort order of the stored rows.
         partitions: the columns by which the rows are split into subfolders.
         key: in an incrementally kept table, a batch replaces the rows that share these columns.
+        period: in such a table, SQL for the date of the folder that a row goes to. Rows that share a key must
+            share it too.
         file_format: `parquet`, or `csv` for tables that people and dashboard tools open.
     """
 
@@ -23,6 +25,7 @@ class Table:
     order: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    period: str | None = None
     file_format: str = "parquet"
 
     @property

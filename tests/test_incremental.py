@@ -2,6 +2,7 @@
 
 import logging
 import random
+import re
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,9 +13,10 @@ from brimwatch.errors import ConcurrentWriteError, QualityError
 from brimwatch.plans import forecasting, incremental, incremental_sql, ingestion_sql, inputs_sql, workload_sql
 from brimwatch.policy import Policy
 from brimwatch.sources import batches, files
+from brimwatch.sources.backlog import work_off
 from brimwatch.sources.batches import BatchStore
 from brimwatch.sources.deliveries import open_delivery
-from brimwatch.sources.folders import stream_input
+from brimwatch.sources.folders import read_input, stream_input
 from brimwatch.streaming import readings as reading_streams
 from brimwatch.streaming import readings_sql, samples, samples_sql
 from brimwatch.vocabulary import HORIZONS
@@ -32,11 +34,13 @@ from tests.support import (
     line,
     reading,
     readings,
+    recorded_scans,
     records,
     run_sql,
     sample,
     stored_rows,
     write_files,
+    write_tables,
 )
 
 LOG = tables.Table("log", "name string, amount bigint")
@@ -90,7 +94,7 @@ def last_changes(store, table):
 
 
 def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 3)
     store = BatchStore(spark, output_dir)
 
     def apply(batch_id, *rows):
@@ -109,8 +113,23 @@ def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_d
     with pytest.raises(ValueError, match="already"):
         apply(9, ("d", 7))
     assert sorted(map(tuple, store.read(LATEST).collect())) == [("a", 3), ("b", 4), ("b", 5), ("c", 1), ("d", 6)]
-    assert len({path.rpartition("/")[0] for path in store.read(LATEST).inputFiles()}) == 2
     assert store.read(LOG).count() == 8
+    for table in (LOG, LATEST):
+        assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 2
+
+
+def test_a_store_of_many_batches_is_read_from_a_few_folders_without_listing_its_commits(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 2)
+    by_day = tables.Table("by_day", "date date, amount bigint", key=("date",), period="date")
+    store = BatchStore(spark, output_dir)
+    for number in range(11):
+        with store.batch() as batch:
+            batch.write(by_day, frame(spark, by_day, [(day(number % 4), number)]))
+    listed = []
+    monkeypatch.setattr(files, "names_in", lambda *place, names_in=files.names_in: listed.append(place[1]) or names_in(*place))
+    assert [commit.position for commit in store.commits()] == [8, 10, 11]
+    assert sorted(row.amount for row in records(store.read(by_day))) == [7, 8, 9, 10]
+    assert f"{output_dir}/commits" not in listed
 
 
 def test_a_batch_that_another_writer_has_overtaken_is_not_committed(spark, output_dir):
@@ -127,12 +146,16 @@ def test_a_batch_that_another_writer_has_overtaken_is_not_committed(spark, outpu
     ("job", "table", "sql"),
     [
         (incremental.append_to_sample_store, tables.TRACE_FILES, incremental_sql.SAMPLE_STORE_CONTENTS),
+        (incremental.ingest_new_files, tables.TRACE_FILES, incremental_sql.FINAL_LEDGER),
+        (incremental.merge_capacity_readings, tables.CAPACITY_READINGS, inputs_sql.VALID_REPORTS),
+        (incremental.upsert_vm_daily_metrics, tables.VM_SAMPLES, workload_sql.VM_DAYS_WITH_ARRIVAL),
         (samples.stream_dedupe_samples, tables.VM_SAMPLES, samples_sql.UNIQUE_SAMPLES),
+        (samples.stream_spike_alerts, tables.VM_SAMPLES, samples_sql.SPIKE_ALERTS),
         (samples.stream_vm_daily_load, tables.VM_SAMPLES, samples_sql.VM_DAILY_LOAD),
         (samples.stream_cluster_growth, tables.VM_SAMPLES, samples_sql.CLUSTER_GROWTH),
         (reading_streams.stream_threshold_alerts, tables.CAPACITY_READINGS, readings_sql.THRESHOLD_ALERTS),
     ],
-    ids=["sample_store", "dedupe", "vm_daily_load", "cluster_growth", "threshold_alerts"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_rows_may_come_in_any_order(spark, awkward, tmp_path, job, table, sql):
     parts = in_any_order(stored_rows(awkward, table))
@@ -170,15 +193,72 @@ def test_every_streamed_line_is_a_sample_a_quarantined_failure_or_skipped(spark,
 def test_a_redelivered_spike_alerts_once_across_micro_batches(spark, awkward, tmp_path, output_dir):
     for part in in_any_order(stored_rows(awkward, tables.VM_SAMPLES) * 2):
         add_part(tmp_path, tables.VM_SAMPLES, part)
-    samples.stream_spike_alerts(spark, awkward, str(tmp_path / "prepared"))
-    thresholds = spark.read.parquet(f"{tmp_path}/prepared/spike_thresholds.parquet")
     store = BatchStore(spark, output_dir)
+    samples.revise_spike_thresholds(read_input(spark, awkward, tables.VM_SAMPLES), store)
     stream = stream_input(spark, str(tmp_path), tables.VM_SAMPLES, files_per_batch=1)
-    query = samples.follow_spike_alerts(stream, thresholds, store, every="10 milliseconds")
+    query = samples.follow_spike_alerts(stream, store, every="10 milliseconds")
     query.processAllAvailable()
     query.stop()
-    assert len(store.commits()) == 3
-    assert_same_rows(dicts(store.read(samples.SPIKE_ALERTS)), run_sql(awkward, samples_sql.SPIKE_ALERTS))
+    assert store.has(2) and not store.has(3)
+    appended = store.versions(samples.SPIKE_ALERTS, store.commits()).drop("version")
+    assert_same_rows(dicts(appended), run_sql(awkward, samples_sql.SPIKE_ALERTS))
+
+
+def test_late_samples_of_the_month_before_withdraw_and_raise_alerts(spark, tmp_path, output_dir):
+    def alerts_after(loads):
+        rows = [sample(vm_id, at, disk_read_kbps=0.0, disk_write_kbps=load) for vm_id, at, load in loads]
+        add_part(tmp_path, tables.VM_SAMPLES, rows)
+        found = by(samples.stream_spike_alerts(spark, str(tmp_path), output_dir), "vm_id")
+        return {vm_id: row.threshold_kbps for vm_id, row in found.items()}
+
+    next_month = [(vm_id, START + 30 * DAY, 50.0) for vm_id in "abcd"]
+    assert alerts_after([("a", START, 10.0), ("c", START, 10.0), ("d", START, 1.0), *next_month]) == {"a": 10, "c": 10, "d": 1}
+    assert alerts_after([("a", START, 110.0), ("b", START, 20.0), ("c", START, 30.0)]) == {"b": 20, "c": 29, "d": 1}
+    assert alerts_after([("a", START, 10.0)] * 19) == {"a": 10, "b": 20, "c": 29, "d": 1}
+
+
+def test_a_late_sample_is_checked_against_its_own_date_only(spark, tmp_path, output_dir):
+    early = [sample(at=START + number * DAY) for number in range(10)]
+    add_part(tmp_path, tables.VM_SAMPLES, early)
+    samples.stream_dedupe_samples(spark, str(tmp_path), output_dir)
+    add_part(tmp_path, tables.VM_SAMPLES, [early[2], sample(at=START + 20 * DAY)])
+    with recorded_scans(spark) as scans:
+        result = samples.stream_dedupe_samples(spark, str(tmp_path), output_dir)
+    assert set(re.findall(r"period=([\d-]+)", " ".join(scans))) == {str(day(2))}
+    assert result.count() == 11
+
+
+def test_reports_that_turn_up_with_old_arrival_times_are_merged(spark, tmp_path, output_dir):
+    def merged():
+        found = by(incremental.merge_capacity_readings(spark, str(tmp_path), output_dir), "cluster_name", "reading_date")
+        return {key: row.used_capacity_tb for key, row in found.items()}
+
+    first = readings("a", [10.0, 11.0])
+    write_tables(tmp_path, capacity_readings=first)
+    assert merged() == {("a", day(0)): 10, ("a", day(1)): 11}
+    write_tables(tmp_path, capacity_readings=[*first, reading("a", 1, 99.0), reading("b", 0, 5.0)])
+    assert merged() == {("a", day(0)): 10, ("a", day(1)): 99, ("b", day(0)): 5}
+
+
+def test_a_run_that_stopped_between_its_batches_takes_up_exactly_the_rest(spark, tmp_path, output_dir):
+    applied = []
+
+    def apply(batch, new, so_far):
+        if len(applied) == 1:
+            applied.append("stopped")
+            raise ConnectionError("stopped in the second batch")
+        applied.append(tuple(sorted(row.used_capacity_tb for row in records(rows)) for rows in (new, so_far)))
+
+    def run(parts):
+        work_off(BatchStore(spark, output_dir), str(tmp_path), tables.CAPACITY_READINGS, "reported_at", parts, apply)
+
+    add_part(tmp_path, tables.CAPACITY_READINGS, readings("a", [0.0, 1.0, 2.0, 3.0]))
+    with pytest.raises(ConnectionError):
+        run(2)
+    add_part(tmp_path, tables.CAPACITY_READINGS, [reading("b", 0, 4.0), reading("b", 1, 5.0, reported_at=None)])
+    run(2)
+    run(2)
+    assert applied == [([0, 1], [0, 1]), "stopped", ([4], [0, 1, 4]), ([2, 3, 5], [0, 1, 2, 3, 4, 5])]
 
 
 def test_a_micro_batch_that_is_repeated_after_its_commit_counts_once(spark, tmp_path, output_dir, monkeypatch):
@@ -193,7 +273,6 @@ def test_a_micro_batch_that_is_repeated_after_its_commit_counts_once(spark, tmp_
     add_part(tmp_path, tables.VM_SAMPLES, [sample()])
     [row] = records(samples.stream_vm_daily_load(spark, str(tmp_path), output_dir))
     assert row.sample_count == 3
-    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
 
 
 def test_the_refreshed_outlook_equals_the_batch_forecast(spark, awkward, tmp_path):
@@ -230,19 +309,19 @@ def test_a_restated_day_withdraws_its_alert_and_leaves_other_clusters_alone(spar
 
 
 @pytest.mark.parametrize("limit", [1, 1000])
-def test_a_late_sample_rebuilds_all_days_of_its_own_vm_only(spark, output_dir, limit):
+def test_a_late_sample_rewrites_its_own_day_and_those_whose_spikes_it_changes(spark, output_dir, limit):
     store, policy = BatchStore(spark, output_dir), Policy(max_group_rows=limit, max_group_values=limit)
-    early = [sample(vm_id, START + number * DAY, disk_write_kbps=float(number)) for vm_id in "ab" for number in (0, 1)]
+    early = [sample(vm_id, START + number * DAY, disk_write_kbps=float(number)) for vm_id in "ab" for number in range(3)]
     late = [sample("a", START, disk_write_kbps=50.0)]
     for so_far, new in ((early, early), (early + late, late)):
         with store.batch() as batch:
             incremental.refresh_vm_days(
-                batch, frame(spark, tables.VM_SAMPLES, so_far), frame(spark, tables.VM_SAMPLES, new), policy
+                batch, frame(spark, tables.VM_SAMPLES, new), frame(spark, tables.VM_SAMPLES, so_far), policy
             )
     rewritten = last_changes(store, incremental.CURRENT_VM_DAYS)
     spikes = {(row.vm_id, row.date): row.high_disk_spike_count for row in rewritten}
-    assert spikes == {("a", day(0)): 1, ("a", day(1)): 0}
-    assert store.read(incremental.CURRENT_VM_DAYS).count() == 4
+    assert spikes == {("a", day(0)): 1, ("a", day(2)): 0}
+    assert store.read(incremental.CURRENT_VM_DAYS).count() == 6
 
 
 def test_only_new_raw_files_are_parsed_and_their_failure_rate_is_reported(spark, tmp_path, output_dir, caplog):
@@ -251,12 +330,12 @@ def test_only_new_raw_files_are_parsed_and_their_failure_rate_is_reported(spark,
     def load(traces, policy=Policy()):
         return incremental.load_new_files(store, open_delivery(spark, write_files(tmp_path / "raw", traces)), policy)
 
-    assert load({"a.csv": [line()] * 2, "empty.csv": []}) == 0
+    assert load({"a.csv": [line()] * 2, "empty.csv": []}) == [0]
     # The junk lines are made up. Those in the file that is loaded already must go unnoticed.
     with pytest.raises(QualityError, match="25.00%"):
         load({"a.csv": ["junk"], "b.csv": [line()] * 3 + ["junk"]}, Policy(strict=True))
-    assert load({}) == 0.25
+    assert load({}) == [0.25]
     assert caplog.record_tuples[-1][1] == logging.WARNING
-    assert load({}) is None
+    assert load({}) == []
     assert store.read(tables.VM_METRICS_CLEANED).count() == 5
     assert by(store.read(incremental.FILE_LEDGER), "source_file").keys() == {"a.csv", "b.csv", "empty.csv"}
