@@ -23,11 +23,13 @@ def model_risk(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return risk.with_risk(risk.cluster_outlook(history, model_forecast(history, policy), policy), policy)
 
 
-def compare_forecasts(history: DataFrame, other: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def compare_forecasts(
+    history: DataFrame, other: DataFrame, policy: Policy = DEFAULT_POLICY, shared_days_only: bool = False
+) -> DataFrame:
     """Per cluster with an `other` forecast, how far that lies above the model's on the days that both cover.
 
     `model_days_to_` and `other_days_to_` give each side's first day at or above each threshold, among all of
-    its own days. `history` is read several times, so it should be stored or checkpointed.
+    its own days or among the `shared_days_only`. `history` is read twice, so it should be stored or checkpointed.
     """
     state = checkpoint(risk.current_state(history, policy))
 
@@ -36,7 +38,8 @@ def compare_forecasts(history: DataFrame, other: DataFrame, policy: Policy = DEF
             "cluster_name", "days_ahead", f"forecast_used_tb AS {name}_tb", f"forecast_utilization_pct AS {name}_pct"
         )
 
-    days = side("model", model_forecast(history, policy)).join(side("other", other), ["cluster_name", "days_ahead"], "full")
+    model = side("model", model_forecast(history, policy))
+    days = model.join(side("other", other), ["cluster_name", "days_ahead"], "inner" if shared_days_only else "full")
     compared = days.withColumn("gap_tb", F.expr("other_tb - model_tb")).groupBy("cluster_name").agg(
         F.expr("count(other_tb) AS other_days"),
         F.expr("count(gap_tb) AS compared_days"),
@@ -65,7 +68,7 @@ def warning_accuracy(history: DataFrame, held_out_days: int, policy: Policy = DE
     )
     crossings = ", ".join(f"{level}, model_days_to_{level}, other_days_to_{level}" for level in THRESHOLDS)
     cases = (
-        compare_forecasts(days.where("is_known"), outcome, policy)
+        compare_forecasts(days.where("is_known"), outcome, policy, shared_days_only=True)
         .selectExpr("*", f"stack({len(THRESHOLDS)}, {crossings}) AS (threshold_pct, announced, happened)")
         .where("current_utilization_pct < threshold_pct")
     )
