@@ -101,7 +101,7 @@ def _tally_rows(inputs: Inputs, **suites: _RowChecks) -> DataFrame:
 
 
 def _sampled_types(inputs: Inputs) -> DataFrame:
-    """The `count` of samples per VM and trace type, which is all that labels and dependencies need of them."""
+    """The `count` of samples per VM and trace type, which is all that several suites need of them."""
     return inputs.samples.groupBy("vm_id", "trace_type").count()
 
 
@@ -169,10 +169,14 @@ def check_cardinality(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     It also fails if there are no samples, or if no cluster's use ever changes.
     """
     inputs = Inputs(spark, data_dir)
+    return _check_cardinality(inputs, inputs.samples, policy)
+
+
+def _check_cardinality(inputs: Inputs, sampled: DataFrame, policy: Policy) -> DataFrame:
     history_days = inputs.readings.select("cluster_name", "reading_date").distinct().groupBy("cluster_name").count()
     plan_days = inputs[DEMAND_PLANS].groupBy("cluster_name").count()
     return combine([
-        tally(inputs.samples, VM_SAMPLES.name, {"has_rows": checks.unless_some()}),
+        tally(sampled, VM_SAMPLES.name, {"has_rows": checks.unless_some()}),
         stage_checks.check_cluster_sizes(inputs.placements, VM_PLACEMENTS.name),
         tally(history_days, CAPACITY_READINGS.name, {"thirty_days": offending(f"count < {policy.min_history}")}),
         stage_checks.check_some_cluster_changes(inputs.readings, CAPACITY_READINGS.name),
@@ -194,7 +198,7 @@ def quality_gate(
         "check_unique_keys": partial(check_unique_keys, spark, data_dir),
         "check_labels": partial(_check_labels, inputs, sampled_types),
         "check_dependencies": partial(_check_dependencies, inputs, sampled_types),
-        "check_cardinality": partial(check_cardinality, spark, data_dir, policy),
+        "check_cardinality": partial(_check_cardinality, inputs, sampled_types, policy),
     }
 
     def run_row_checks() -> DataFrame:
