@@ -97,19 +97,31 @@ def spread_join(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", policy: Policy = DEFAULT_POLICY
+def shuffled_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    policy: Policy = DEFAULT_POLICY,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join raw `rows`, in which the first of `keys` may be very skewed, to a `lookup` of any size.
+    """Join `rows`, in which the first of `keys` may be very skewed, to a large `lookup`.
 
-    A small lookup is broadcast and no row moves. Otherwise the rows of ordinary keys are shuffled, and
-    those of heavy keys meet their few lookup rows through `spread_join`.
+    The rows of ordinary keys are shuffled, and those of heavy keys meet their few lookup rows through
+    `spread_join`. `sizes` is passed on to `split_heavy`.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    light, heavy = split_heavy(rows, keys[0], policy.max_group_rows)
+    light, heavy = split_heavy(rows, keys[0], policy.max_group_rows, sizes)
     joined = light.join(lookup.hint("merge"), list(keys), how)
     if heavy is None:
         return joined
     needed = checkpoint(lookup.join(heavy.select(keys[0]).distinct(), keys[0], "left_semi"))
     return joined.unionByName(spread_join(heavy, needed, keys, how, policy))
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Like `shuffled_join`, for a `lookup` of any size. A small one is broadcast, and no row moves."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return shuffled_join(rows, lookup, keys, how, policy)
