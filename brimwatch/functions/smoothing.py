@@ -1,9 +1,10 @@
 """Least-squares fits of exponential smoothing, with or without a linear trend (Holt, 1957).
 
 The recurrence has to run once per value and pair of weights, which is too slow for Spark's interpreted
-array folds, so this step alone runs in NumPy on Arrow batches. Weights are searched on a grid. For
-given weights the errors are linear in the starting state, so the best start is solved for exactly.
-All arithmetic on series is element-wise: a fit never depends on its neighbours in a batch.
+array folds, so this step alone runs in NumPy on Arrow batches. Weights are searched on a grid, and if
+asked, on ever finer ones around its best point. For given weights the errors are linear in the starting
+state, so the best start is solved for exactly. All arithmetic on series is element-wise: a fit never
+depends on its neighbours in a batch.
 """
 
 import math
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 FIT_FIELDS = ("alpha", "beta", "initial_level", "initial_trend", "final_level", "final_trend", "sse")
 
-# This many series advance together, which keeps their states for the whole grid in the CPU cache.
-_SERIES_PER_SWEEP = 256
+# Series advance together with about this many states in all, which keeps them in the CPU cache.
+_STATES_PER_SWEEP = 32_000
 
 
 class _Sweep(NamedTuple):
@@ -30,24 +31,32 @@ class _Sweep(NamedTuple):
     lengths: np.ndarray
 
 
-def smoothing_fits(values: Column | str, lengths: Column | str, trended: bool, weight_steps: int) -> Column:
+def _grid(points: np.ndarray, trended: bool) -> list[np.ndarray]:
+    """A row of alphas and a row of betas that together give every pair of `points`."""
+    return [axis.reshape(1, -1) for axis in np.meshgrid(points, points if trended else 0.0, indexing="ij")]
+
+
+def smoothing_fits(
+    values: Column | str, lengths: Column | str, trended: bool, weight_steps: int, refinements: int = 0
+) -> Column:
     """An array of fits, one to the first n `values` for each n in the array `lengths` (2 or more)."""
-    weights = np.arange(weight_steps + 1) / weight_steps
-    alpha, beta = (grid.ravel() for grid in np.meshgrid(weights, weights if trended else 0.0, indexing="ij"))
+    alpha, beta = _grid(np.arange(weight_steps + 1) / weight_steps, trended)
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in FIT_FIELDS)}>>")
     def fit_smoothing(series: pa.Array, wanted: pa.Array) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(wanted.value_lengths())]).astype(np.int32)
         fits = np.empty((len(FIT_FIELDS), offsets[-1]))
-        for sweep in _sweeps(series, wanted):
+        for sweep in _sweeps(series, wanted, math.ceil(_STATES_PER_SWEEP / alpha.size)):
             parameters = _best_parameters(sweep, alpha, beta, trended)
+            for halvings in range(1, refinements + 1):
+                parameters = _refined(sweep, parameters, 0.5**halvings / weight_steps, trended)
             fits[:, sweep.fits] = np.vstack([parameters, _replay(sweep, *parameters)])
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fits), names=FIT_FIELDS))
 
     return fit_smoothing(values, lengths)
 
 
-def _sweeps(series: pa.ListArray, wanted: pa.ListArray) -> Iterator[_Sweep]:
+def _sweeps(series: pa.ListArray, wanted: pa.ListArray, max_series: int) -> Iterator[_Sweep]:
     """The series that need a fit, in groups of similar size. Shorter ones are padded with their last value."""
     values, sizes = series.flatten().to_numpy(), series.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
@@ -55,7 +64,7 @@ def _sweeps(series: pa.ListArray, wanted: pa.ListArray) -> Iterator[_Sweep]:
     size_classes = np.log2(sizes[owners]).astype(int)
     for size_class in np.unique(size_classes):
         similar = np.unique(owners[size_classes == size_class])
-        for members in np.array_split(similar, math.ceil(len(similar) / _SERIES_PER_SWEEP)):
+        for members in np.array_split(similar, math.ceil(len(similar) / max_series)):
             fits = np.flatnonzero(np.isin(owners, members))
             steps = np.arange(lengths[fits].max())[:, None]
             padded = values[starts[members] + np.minimum(steps, sizes[members] - 1)]
@@ -72,33 +81,42 @@ def _best_parameters(sweep: _Sweep, alpha: np.ndarray, beta: np.ndarray, trended
     """Rows of alpha, beta, starting level and starting trend, with a column for each fit of the sweep.
 
     Every series runs from a guessed start under all weights, next to the errors that a unit change of each
-    starting value causes. Their sums of products are the normal equations for the best change.
+    starting value causes. Their sums of products are the normal equations for the best change. The weights to
+    try are one row for all series, or a row for each.
     """
     unknowns = 2 if trended else 1
     slope = (sweep.values[1] - sweep.values[0]) * trended
     guess = np.stack([sweep.values[0] - slope, slope])
     level, trend = guess[:, :, None]
-    unit_level, unit_trend = np.eye(2)[:, :unknowns, None]
-    squares = np.zeros((sweep.values.shape[1], len(alpha)))  # series, weights
+    unit_level, unit_trend = np.eye(2)[:, :unknowns, None, None]
+    squares = np.zeros((sweep.values.shape[1], alpha.shape[1]))  # series, weights
     products = np.zeros((unknowns, *squares.shape))  # unknown, series, weights
-    gram = np.zeros((unknowns, unknowns, len(alpha)))  # unknown, unknown, weights
+    gram = np.zeros((unknowns, unknowns, *alpha.shape))  # unknown, unknown, row, weights
     best = np.vstack([np.empty((2, len(sweep.fits))), guess[:, sweep.series]])
     for seen, values in enumerate(sweep.values, start=1):
         level, trend, error = _advance(level, trend, values[:, None], alpha, beta)
         unit_level, unit_trend, unit_error = _advance(unit_level, unit_trend, 0.0, alpha, beta)
         squares += error * error
-        products += unit_error[:, None] * error
+        products += unit_error * error
         gram += unit_error[:, None] * unit_error
         due = np.flatnonzero(sweep.lengths == seen)
         if due.size:
-            pull = products[:, sweep.series[due]]
-            change = -(np.linalg.inv(gram.T).T[:, :, None] * pull).sum(axis=1)
+            pull, rows = products[:, sweep.series[due]], sweep.series[due] if len(alpha) > 1 else [0]
+            change = -(np.linalg.inv(gram[:, :, rows].T).T * pull).sum(axis=1)
             choice = (squares[sweep.series[due]] + (change * pull).sum(axis=0)).argmin(axis=1)
-            best[:2, due] = alpha[choice], beta[choice]
+            best[:2, due] = alpha[rows, choice], beta[rows, choice]
             best[2 : 2 + unknowns, due] += change[:, np.arange(due.size), choice]
     return best
 
 
+def _refined(sweep: _Sweep, parameters: np.ndarray, step: float, trended: bool) -> np.ndarray:
+    """The best parameters within two steps of each fit's own weights. Among equals, those weights stay."""
+    offsets = _grid(np.array([0, -1, 1, -2, 2]) * step, trended)
+    alpha, beta = (np.clip(centre[:, None] + offset, 0, 1) for centre, offset in zip(parameters, offsets))
+    one_per_fit = sweep._replace(values=sweep.values[:, sweep.series], series=np.arange(len(sweep.fits)))
+    return _best_parameters(one_per_fit, alpha, beta, trended)
+
+
 def _replay(sweep: _Sweep, alpha: np.ndarray, beta: np.ndarray, level: np.ndarray, trend: np.ndarray) -> np.ndarray:
     """Rows of the final level, final trend and sum of squared errors that each fit's parameters give."""
     state = np.stack([level, trend, np.zeros(len(sweep.fits))])

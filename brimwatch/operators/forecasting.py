@@ -6,6 +6,8 @@ dates are ignored. Every model comes down to a level and a trend, so all four ar
 by the same expressions. Only the scores, not the arrays, are shuffled again to pick the winners.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ SCORECARD = ("model_name", *ERRORS, "selected_model_flag", *PARAMETERS)
 # Half the width of a 95% band, in standard deviations.
 _BAND_WIDTH = 1.96
 
+# The steps and refinements of the two searches that `tune_smoothing` compares.
+_COARSE_SEARCH = (10, 0)
+_FINE_SEARCH = (100, 6)
+# A smaller sum of squared errors is rounding noise.
+_NEGLIGIBLE_SSE = 1e-6
+
 
 def to_series(points: DataFrame, key: str, value: str, **summaries: Column) -> DataFrame:
     """One series row per `key`, from one row per key and `date` with a known `value`."""
@@ -50,10 +58,40 @@ def capacity_series(history: DataFrame) -> DataFrame:
 
 def fit_smoothing(series: DataFrame, trended: bool, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The series that are long enough, with the weights, states and `sse` of their smoothing fit."""
-    fits = smoothing_fits("values", F.array("value_count"), trended, policy.weight_steps)
+    fits = smoothing_fits("values", F.array("value_count"), trended, policy.weight_steps, policy.weight_refinements)
     return series.where(f"value_count >= {policy.min_history}").select("*", F.inline(fits))
 
 
+def tune_smoothing(series: DataFrame, key: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per series that is long enough and smoothing model, its finely searched fit beside the `coarse_sse`.
+
+    The error can have several valleys, so the fine search covers the whole range before it closes in.
+    """
+
+    def model(name: str) -> Column:
+        fit = partial(smoothing_fits, "values", F.array("value_count"), name == HOLT_LINEAR)
+        fine, coarse = fit(*_FINE_SEARCH)[0], fit(*_COARSE_SEARCH)[0]
+        return F.struct(F.lit(name).alias("model_name"), fine.alias("fit"), coarse.alias("coarse"))
+
+    # A fine search takes long for the few bytes of its series, so Spark would give it too few tasks.
+    tasks = series.sparkSession.sparkContext.defaultParallelism
+    long_enough = series.where(f"value_count >= {policy.min_history}").repartition(tasks, F.xxhash64(key))
+    fits = long_enough.select(key, "value_count", F.inline(F.array(model(EXP_SMOOTHING), model(HOLT_LINEAR))))
+    has_trend = F.col("model_name") == HOLT_LINEAR
+    return fits.select("*", "fit.*").select(
+        key,
+        "model_name",
+        "value_count",
+        "alpha",
+        F.when(has_trend, F.col("beta")).alias("beta"),
+        "initial_level",
+        F.when(has_trend, F.col("initial_trend")).alias("initial_trend"),
+        "sse",
+        F.expr(f"if(coarse.sse < {_NEGLIGIBLE_SSE}, 0d, coarse.sse) AS coarse_sse"),
+        _projection(HORIZONS[-1]).alias(f"forecast_{HORIZONS[-1]}d_tb"),
+    )
+
+
 def _trailing_mean(count: str) -> str:
     """SQL for the moving average after `count` values. It is exact on a flat stretch, so ties stay ties."""
     last = f"element_at(values, int({count}))"
@@ -89,8 +127,8 @@ def _with_models(series: DataFrame, origins: str, policy: Policy) -> DataFrame:
     lengths = F.expr(f"if(value_count >= {policy.min_history}, {origins}, array())")
     return (
         series.withColumns({
-            "simple_fits": smoothing_fits("values", lengths, False, policy.weight_steps),
-            "holt_fits": smoothing_fits("values", lengths, True, policy.weight_steps),
+            "simple_fits": smoothing_fits("values", lengths, False, policy.weight_steps, policy.weight_refinements),
+            "holt_fits": smoothing_fits("values", lengths, True, policy.weight_steps, policy.weight_refinements),
         })
         .withColumn("fitted", F.expr(f"transform({origins}, (n, i) -> (n AS train_count, {models} AS models))"))
         .drop("simple_fits", "holt_fits")

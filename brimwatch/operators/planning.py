@@ -1,10 +1,11 @@
-"""What to do about a forecast: planning windows, expansions and moves between clusters."""
+"""What to do about a forecast: planning windows, expansions, moves between clusters and retirements."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimwatch.functions.columns import percent
+from brimwatch.functions.columns import is_true, percent
 from brimwatch.operators.running import accumulate
+from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 from brimwatch.vocabulary import HORIZONS, THRESHOLDS
@@ -102,3 +103,35 @@ def migration_plan(outlook: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
             "double(least(giver.stop, taker.stop) - start) AS moved_tb",
         )
     )
+
+
+def decommission_plan(risk: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per cluster, how full its neighbourhood would be at its peak without it and all that hold less data.
+
+    Clusters retire in the order of their peaks, so the least data moves first. What remains after each is a
+    running sum from the other end of that order.
+    """
+    clusters = checkpoint(
+        risk.where("usable_capacity_tb > 0")
+        .dropna(subset=_NEIGHBOURHOOD)
+        .select("cluster_name", *_NEIGHBOURHOOD, "risk_level", "usable_capacity_tb", "peak_used_tb")
+    )
+    totals = clusters.groupBy(*_NEIGHBOURHOOD).agg(
+        F.expr("count(*) AS group_size"), F.expr("sum(greatest(peak_used_tb, 0d)) AS group_peak_tb")
+    )
+    own_tb = F.col("usable_capacity_tb").cast(_EXACT_TB)
+    from_the_last = accumulate(
+        clusters.withColumns({"place": F.lit(1), "tb": own_tb}),
+        _NEIGHBOURHOOD,
+        [F.desc("peak_used_tb"), F.desc("cluster_name")],
+        {"place": F.sum, "tb": F.sum},
+    )
+    remaining = (F.col("tb").cast(_EXACT_TB) - own_tb).cast("double")
+    utilization = percent("group_peak_tb", remaining)
+    return lookup_join(from_the_last, totals, _NEIGHBOURHOOD, policy=policy).select(
+        *clusters.columns,
+        F.expr("group_size - place + 1 AS retire_order"),
+        remaining.alias("remaining_usable_tb"),
+        utilization.alias("utilization_after_pct"),
+        is_true(utilization <= policy.target_fraction * 100).alias("can_retire"),
+    )

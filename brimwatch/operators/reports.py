@@ -1,8 +1,9 @@
 """Old monthly CSV reports, whose layout differs from file to file, read under one schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brimwatch.functions.columns import percent
 from brimwatch.functions.text import csv_fields, csv_value, finite_number, month_or_day
 from brimwatch.operators.skew import lookup_join
 from brimwatch.session import checkpoint
@@ -66,3 +67,28 @@ def check_dates(lines: DataFrame) -> DataFrame:
         F.expr("count_if(dayofmonth(day) != 1) AS mid_month_rows"),
     )
     return counts.withColumn("passed", F.expr("missing_months + invalid_months + mid_month_rows = 0"))
+
+
+def yearly_growth(reported: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per cluster and month in the normalized reports or the daily `history`, against a year before.
+
+    A month takes its latest day in the history, or else its last report line in file and line order.
+    """
+    amounts = "struct(used_capacity_tb, usable_capacity_tb) AS amounts"
+    measured = history.selectExpr("cluster_name", "trunc(date, 'month') AS month", "date", amounts)
+    old = reported.dropna(subset=["cluster_name", "month", "used_capacity_tb"]).selectExpr(
+        "cluster_name", "date(month) AS month", "report_file", "line_no", amounts
+    )
+    # Report lines have no date, so any measured day sorts after them.
+    latest = F.max(F.struct("date", "report_file", "line_no", "amounts")).alias("latest")
+    months = measured.unionByName(old, allowMissingColumns=True).groupBy("cluster_name", "month").agg(latest)
+    month_number = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy("cluster_name").orderBy(month_number).rangeBetween(-12, -12)
+    source = "nvl2(latest.date, 'readings', 'reports') AS source"
+    return (
+        months.selectExpr("cluster_name", "month", source, "latest.amounts.*")
+        .withColumn("utilization_pct", percent("used_capacity_tb", "usable_capacity_tb"))
+        .withColumn("year_ago_used_tb", F.max("used_capacity_tb").over(year_ago))
+        .withColumn("yearly_growth_tb", F.expr("used_capacity_tb - year_ago_used_tb"))
+        .withColumn("yearly_growth_pct", percent("yearly_growth_tb", "year_ago_used_tb"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch import tables
-from brimwatch.operators import balancing, placement, rollups, summaries, workload
+from brimwatch.operators import balancing, peaks, placement, rollups, summaries, workload
 from brimwatch.plans import stages
 from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.run import Run
@@ -81,3 +81,12 @@ def hourly_load_profile(spark: SparkSession, data_dir: str, policy: Policy = DEF
     inputs = Inputs(spark, data_dir)
     vm_hours = workload.vm_hourly_load(workload.flag_spikes(inputs.samples, policy))
     return rollups.cluster_hourly(placement.placed(vm_hours, inputs.placements))
+
+
+def cluster_peak_load(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per cluster and day, the greatest disk load of all its VMs together, when it came, and the mean load.
+
+    A storage system must be sized for that peak. A sample counts until its VM's next one, or for twelve hours.
+    """
+    inputs = Inputs(spark, data_dir)
+    return peaks.cluster_peaks(placement.placed_samples(inputs.samples, inputs.placements, policy))

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the placement and cluster rollup jobs return."""
 
-from brimwatch.plans.inputs_sql import SOUND_PLACEMENTS
+from brimwatch.plans.inputs_sql import SAMPLES, SOUND_PLACEMENTS
 from brimwatch.plans.workload_sql import FLAGGED_SAMPLES, USABLE_SAMPLES, VM_DAYS
 
 _ROLLED_UP = "avg(COLUMNS('^(avg|p95)_')), CAST(sum(high_disk_spike_count) AS BIGINT) AS high_disk_spike_count"
@@ -79,3 +79,27 @@ SELECT *, CAST(row_number() OVER (PARTITION BY cluster_name ORDER BY cluster_dis
 FROM (SELECT cluster_name, hour, count(*) AS vm_count, sum(avg_disk_total_kbps) AS cluster_disk_kbps, {_ROLLED_UP}
       FROM vm_hours GROUP BY ALL)
 """
+
+CLUSTER_PEAKS = f"""
+WITH loads AS (
+    SELECT cluster_name, vm_id, sample_time AS start, arg_max(disk_read_kbps + disk_write_kbps, sample_id) AS kbps
+    FROM ({SAMPLES}) JOIN ({SOUND_PLACEMENTS}) USING (vm_id, trace_type)
+    WHERE disk_read_kbps >= 0 AND disk_write_kbps >= 0 GROUP BY ALL),
+holds AS (
+    SELECT *, least(lead(start) OVER (PARTITION BY vm_id ORDER BY start), start + INTERVAL 12 HOUR) AS stop FROM loads),
+days AS (SELECT DISTINCT cluster_name, CAST(start AS DATE) AS date, date_trunc('day', start) AS midnight FROM loads),
+instants AS (SELECT cluster_name, start AS instant FROM loads UNION SELECT cluster_name, midnight FROM days),
+levels AS (
+    SELECT i.cluster_name, CAST(instant AS DATE) AS date, instant, coalesce(sum(kbps), 0) AS level
+    FROM instants i LEFT JOIN holds h ON i.cluster_name = h.cluster_name AND start <= instant AND instant < stop
+    GROUP BY ALL),
+peaks AS (
+    SELECT cluster_name, date, peak AS peak_load_kbps, min(instant) FILTER (level >= peak - 0.001) AS peak_time
+    FROM (SELECT *, max(level) OVER (PARTITION BY cluster_name, date) AS peak FROM levels) GROUP BY ALL),
+means AS (
+    SELECT cluster_name, date,
+           sum(kbps * epoch(least(stop, midnight + INTERVAL 1 DAY) - greatest(start, midnight))) / 86400
+               AS mean_load_kbps
+    FROM days JOIN holds USING (cluster_name) WHERE start < midnight + INTERVAL 1 DAY AND stop > midnight GROUP BY ALL)
+FROM peaks JOIN means USING (cluster_name, date)
+"""

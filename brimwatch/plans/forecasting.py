@@ -37,6 +37,15 @@ def fit_holt_linear(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT
     return fits.select("cluster_name", "value_count", *PARAMETERS, "final_level", "final_trend", "sse")
 
 
+def tune_smoothing_weights(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Both smoothing models with freely chosen weights, and the error that weights in steps of 0.1 leave.
+
+    If the gain is worth about a hundred times the work, give backtests and forecasts the same search with
+    `weight_steps=100` and `weight_refinements=6`. The refinements alone cost little and often gain most of it.
+    """
+    return forecasting.tune_smoothing(Inputs(spark, data_dir).series, "cluster_name", policy)
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Where each history is cut into training and test values, and the errors of the two models without a fit.
 

@@ -79,7 +79,8 @@ def load_new_files(
         entries = statistics.where(span.is_new)
         if (rate := _failure_rate(entries, policy)) is not None:
             with store.batch() as batch:
-                batch.write_all({VM_METRICS_CLEANED: traces.to_samples(parsed.where(span.is_new)), FILE_LEDGER: entries})
+                samples = traces.to_samples(parsed.where(span.is_new))
+                batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: entries})
             rates.append(rate)
     return rates
 
@@ -151,7 +152,9 @@ def merge_capacity_readings(
     `batches` parts, however old their reports are.
     """
     store = BatchStore(spark, output_dir)
-    work_off(store, data_dir, CAPACITY_READINGS, "reported_at", batches, lambda batch, new, _: merge_reports(batch, new))
+    work_off(
+        store, data_dir, CAPACITY_READINGS, "reported_at", batches, lambda batch, new, _: merge_reports(batch, new)
+    )
     return store.read(DAILY_READINGS)
 
 
@@ -165,7 +168,8 @@ def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Po
     touched = checkpoint(workload.sample_features(new).select(*key).distinct())
     since = touched.agg(F.min("date")).first()[0]
     recent = samples.where(F.col("sample_time") >= F.lit(since).cast("timestamp_ntz"))
-    on_touched_days = lookup_join(recent.withColumn("date", F.to_date("sample_time")), touched, key, "left_semi", policy)
+    dated = recent.withColumn("date", F.to_date("sample_time"))
+    on_touched_days = lookup_join(dated, touched, key, "left_semi", policy)
     own_metrics = [*(name for name in WORKLOAD_METRICS if name != SPIKE_COUNT), "last_received_at"]
     renewed = workload.vm_daily_metrics(on_touched_days, own_metrics, policy)
 

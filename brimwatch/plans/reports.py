@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import QualityError
 from brimwatch.operators import reports
+from brimwatch.plans.inputs import Inputs
 from brimwatch.session import checkpoint
 from brimwatch.sources.folders import OutputFolder, read_input
 from brimwatch.tables import REPORT_LINES, Table
@@ -39,3 +40,12 @@ def check_report_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per old report: its months that are missing, impossible or dated after the first."""
     return reports.check_dates(read_input(spark, data_dir, REPORT_LINES))
+
+
+def capacity_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One long monthly history per cluster, from the old reports and the daily readings, with the growth in a year.
+
+    Where both know a month, the readings win. Missing months are not filled in.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reports.yearly_growth(reports.normalize_reports(inputs[REPORT_LINES]), inputs.history)

@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the jobs on old CSV reports return."""
 
 from brimwatch.plans.ingestion_sql import finite_number
+from brimwatch.plans.inputs_sql import HISTORY
 
 _REQUIRED = "['month', 'cluster_name', 'business_unit', 'usable_capacity_tb', 'used_capacity_tb']"
 
@@ -54,3 +55,20 @@ SELECT report_file, count(*) FILTER (is_data) AS data_rows,
        missing_months = 0 AND invalid_months = 0 AND mid_month_rows = 0 AS passed
 FROM ({_CELLS}) GROUP BY report_file
 """
+
+YEARLY_GROWTH = f"""
+WITH measured AS (
+    SELECT cluster_name, CAST(date_trunc('month', date) AS DATE) AS month, 'readings' AS source, used_capacity_tb,
+           usable_capacity_tb
+    FROM ({HISTORY}) QUALIFY row_number() OVER (PARTITION BY cluster_name, month ORDER BY date DESC) = 1),
+reported AS (
+    SELECT cluster_name, CAST(month AS DATE) AS month, 'reports' AS source, used_capacity_tb, usable_capacity_tb
+    FROM ({NORMALIZED_REPORTS}) WHERE cluster_name IS NOT NULL AND month IS NOT NULL AND used_capacity_tb IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY cluster_name, month ORDER BY report_file DESC, line_no DESC) = 1),
+months AS (FROM measured UNION ALL FROM reported ANTI JOIN measured USING (cluster_name, month))
+SELECT now.*, now.used_capacity_tb / nullif(now.usable_capacity_tb, 0) * 100 AS utilization_pct,
+       past.used_capacity_tb AS year_ago_used_tb, now.used_capacity_tb - year_ago_used_tb AS yearly_growth_tb,
+       yearly_growth_tb / nullif(year_ago_used_tb, 0) * 100 AS yearly_growth_pct
+FROM months now
+LEFT JOIN months past ON past.cluster_name = now.cluster_name AND past.month + INTERVAL 1 YEAR = now.month
+"""

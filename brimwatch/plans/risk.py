@@ -77,3 +77,12 @@ def migration_plan(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
     Data stays within its datacenter and storage platform, and no taker's peak is pushed above the target.
     """
     return planning.migration_plan(Inputs(spark, data_dir, policy).described_outlook, policy)
+
+
+def decommission_plan(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The clusters that could be switched off because their neighbours can hold all planned peaks within the target.
+
+    Neighbours share a datacenter and storage platform. The emptiest retire first, and one always stays.
+    """
+    outlook = Inputs(spark, data_dir, policy).described_outlook
+    return planning.decommission_plan(risk.with_risk(outlook, policy), policy)

@@ -83,3 +83,17 @@ SELECT cluster_name, risk_level, usable_capacity_tb, greatest(current_used_tb, p
 FROM ({RISK_SUMMARY}) LEFT JOIN peaks USING (cluster_name) LEFT JOIN ({SPECS}) USING (cluster_name)
 WHERE usable_capacity_tb > 0
 """
+
+RETIREMENTS = f"""
+SELECT * EXCLUDE (group_peak), group_peak / nullif(remaining_usable_tb, 0) * 100 AS utilization_after_pct,
+       coalesce(utilization_after_pct <= 80, false) AS can_retire
+FROM (
+    SELECT cluster_name, datacenter, storage_platform, risk_level, usable_capacity_tb, peak_used_tb,
+           row_number() OVER emptiest_first AS retire_order,
+           coalesce(sum(usable_capacity_tb) OVER (emptiest_first ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)
+               AS remaining_usable_tb,
+           sum(greatest(peak_used_tb, 0)) OVER (PARTITION BY datacenter, storage_platform) AS group_peak
+    FROM ({EXPANSION_SIZES}) JOIN cluster_specs USING (cluster_name)
+    WHERE datacenter IS NOT NULL AND storage_platform IS NOT NULL
+    WINDOW emptiest_first AS (PARTITION BY datacenter, storage_platform ORDER BY peak_used_tb, cluster_name))
+"""

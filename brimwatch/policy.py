@@ -37,6 +37,7 @@ class Policy:
         min_history: series with fewer values are forecast by the naive model alone.
         train_share: the leading share of a series on which a backtest fits its models.
         weight_steps: smoothing weights are searched from 0 to 1 in this many steps.
+        weight_refinements: how often that step is then halved for a further search around the best weights.
         growth_days: how many of a cluster's latest days make up its monthly growth.
         growth_quantile: growth at or above this quantile of all clusters counts as fast.
         target_fraction: the share of usable capacity that expansions and migrations aim at.
@@ -61,6 +62,7 @@ class Policy:
     min_history: int = 30
     train_share: float = 0.8
     weight_steps: int = 10
+    weight_refinements: int = 0
     growth_days: int = 30
     growth_quantile: float = 0.75
     target_fraction: float = 0.8
@@ -87,6 +89,8 @@ class Policy:
         ):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if self.weight_refinements < 0:
+            raise ValueError("weight_refinements must not be negative")
         if self.min_history * self.train_share < 2:
             raise ValueError("min_history and train_share must leave two values to fit a trend on")
 

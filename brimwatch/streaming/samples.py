@@ -158,7 +158,8 @@ def revise_spike_thresholds(history: DataFrame, store: BatchStore, policy: Polic
     revised = no_rows(store.spark, SPIKE_ALERTS)
     if store.batch_count():
         due = checkpoint(_once_each(SPIKE_ALERTS, workload.above_last_month(_disk_loads(history), changed, policy)))
-        standing = current_spike_alerts(store).withColumn("month", F.add_months(F.trunc(F.to_date("sample_time"), "month"), -1))
+        month_before = F.expr("add_months(trunc(date(sample_time), 'month'), -1)")
+        standing = current_spike_alerts(store).withColumn("month", month_before)
         affected = lookup_join(standing, changed, SPIKE_THRESHOLDS.key, "left_semi", policy)
         withdrawn = affected.join(due, "sample_id", "left_anti").drop("month", "threshold_kbps")
         revised = due.unionByName(withdrawn, allowMissingColumns=True)

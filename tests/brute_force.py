@@ -54,6 +54,22 @@ def least_squared_error(values, trended):
     return best
 
 
+def least_squared_error_in_hundredths(values, trended):
+    """`least_squared_error` for weights in steps of 0.01, with all pairs of weights advancing together."""
+    weights = np.arange(101) / 100
+    alpha, beta = (axis.ravel() for axis in np.meshgrid(weights, weights if trended else 0.0))
+
+    def predictions(inputs, level, trend):
+        for value in inputs:
+            yield (prediction := level + trend + 0 * alpha)
+            level, trend = prediction + alpha * (value - prediction), trend + alpha * beta * (value - prediction)
+
+    residuals = np.subtract(values, np.transpose(list(predictions(values, values[0], 0.0))))[:, :, None]
+    starts = [(1.0, 0.0), (0.0, 1.0)] if trended else [(1.0, 0.0)]
+    basis = np.linalg.qr(np.transpose([list(predictions([0.0] * len(values), *start)) for start in starts])).Q
+    return ((residuals - basis @ (basis.mT @ residuals)) ** 2).sum(axis=(1, 2)).min()
+
+
 def split(values):
     cut = max(1, len(values) * 4 // 5)
     return values[:cut], values[cut:] or values

@@ -280,3 +280,37 @@ def test_a_fit_does_not_depend_on_its_neighbours_in_a_batch(spark):
 )
 def test_no_readings_give_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0
+
+
+def test_tuned_weights_are_at_least_as_good_as_any_in_hundredths(spark, folder, series, simple_fits, holt_fits):
+    found = by(forecasting.tune_smoothing_weights(spark, folder), "cluster_name", "model_name")
+    assert found.keys() == {(name, model) for name in holt_fits for model in MODELS[2:]}
+    for (name, model), row in found.items():
+        values, trended = series[name], model == "holt_linear"
+        parameters = row.alpha, row.beta, row.initial_level, row.initial_trend
+        predictions, level, trend = brute_force.smooth(values, *parameters)
+        assert (row.beta is not None, row.initial_trend is not None) == (trended, trended)
+        assert 0 <= row.alpha <= 1 and 0 <= (row.beta or 0) <= 1
+        assert row.sse == close(brute_force.squared_error(values, predictions))
+        assert row.forecast_180d_tb == close(max(level + 180 * trend, 0))
+        assert row.sse <= brute_force.least_squared_error_in_hundredths(values, trended) * (1 + 1e-6) + 1e-9
+        coarse_sse = (holt_fits if trended else simple_fits)[name].sse
+        assert row.coarse_sse == (0 if coarse_sse < 1e-6 else coarse_sse)
+    assert any(round(row.alpha, 2) != row.alpha for row in found.values())
+
+
+def test_backtests_can_refine_their_weights(spark, folder, fleet, series, backtests):
+    def training_error(row):
+        train, _ = brute_force.split(series[row.cluster_name])
+        predictions, _, _ = brute_force.smooth(train, row.alpha, row.beta, row.initial_level, row.initial_trend)
+        return brute_force.squared_error(train, predictions)
+
+    refined = contests(forecasting.backtest_models(spark, folder, policy=Policy(weight_refinements=4)), "cluster_name")
+    assert_holdout_contests(refined, series)
+    gains = [
+        training_error(coarse) - training_error(fine)
+        for name in refined
+        for coarse, fine in zip(backtests[name][2:], refined[name][2:])
+    ]
+    assert min(gains) > -1e-6
+    assert max(gains) > 1e-3 or folder != fleet

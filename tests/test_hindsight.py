@@ -31,7 +31,8 @@ def test_a_plan_is_compared_on_the_days_that_the_forecast_covers(spark, data):
 
 def test_a_short_weekly_plan_does_not_hide_the_crossings_of_the_model(spark, data):
     weekly = [("line", day(29 + 7 * week), tb) for week, tb in enumerate([72.0, 76.0, 81.0, 83.0], start=1)]
-    [row] = records(hindsight.plan_vs_forecast(spark, data(capacity_readings=climbing("line", 55.5, 30), demand_plans=weekly)))
+    folder = data(capacity_readings=climbing("line", 55.5, 30), demand_plans=weekly)
+    [row] = records(hindsight.plan_vs_forecast(spark, folder))
     assert tuple(vars(row).values()) == ("line", 70, 4, -0.75, -1, 20, 21, 30, None, 40, None)
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from contextlib import contextmanager
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -125,11 +126,10 @@ def test_a_store_of_many_batches_is_read_from_a_few_folders_without_listing_its_
     for number in range(11):
         with store.batch() as batch:
             batch.write(by_day, frame(spark, by_day, [(day(number % 4), number)]))
-    listed = []
-    monkeypatch.setattr(files, "names_in", lambda *place, names_in=files.names_in: listed.append(place[1]) or names_in(*place))
+    monkeypatch.setattr(files, "names_in", Mock(wraps=files.names_in))
     assert [commit.position for commit in store.commits()] == [8, 10, 11]
     assert sorted(row.amount for row in records(store.read(by_day))) == [7, 8, 9, 10]
-    assert f"{output_dir}/commits" not in listed
+    assert f"{output_dir}/commits" not in [call.args[1] for call in files.names_in.call_args_list]
 
 
 def test_a_batch_that_another_writer_has_overtaken_is_not_committed(spark, output_dir):
@@ -212,7 +212,8 @@ def test_late_samples_of_the_month_before_withdraw_and_raise_alerts(spark, tmp_p
         return {vm_id: row.threshold_kbps for vm_id, row in found.items()}
 
     next_month = [(vm_id, START + 30 * DAY, 50.0) for vm_id in "abcd"]
-    assert alerts_after([("a", START, 10.0), ("c", START, 10.0), ("d", START, 1.0), *next_month]) == {"a": 10, "c": 10, "d": 1}
+    first = [("a", START, 10.0), ("c", START, 10.0), ("d", START, 1.0), *next_month]
+    assert alerts_after(first) == {"a": 10, "c": 10, "d": 1}
     assert alerts_after([("a", START, 110.0), ("b", START, 20.0), ("c", START, 30.0)]) == {"b": 20, "c": 29, "d": 1}
     assert alerts_after([("a", START, 10.0)] * 19) == {"a": 10, "b": 20, "c": 29, "d": 1}
 
@@ -230,7 +231,8 @@ def test_a_late_sample_is_checked_against_its_own_date_only(spark, tmp_path, out
 
 def test_reports_that_turn_up_with_old_arrival_times_are_merged(spark, tmp_path, output_dir):
     def merged():
-        found = by(incremental.merge_capacity_readings(spark, str(tmp_path), output_dir), "cluster_name", "reading_date")
+        stored = incremental.merge_capacity_readings(spark, str(tmp_path), output_dir)
+        found = by(stored, "cluster_name", "reading_date")
         return {key: row.used_capacity_tb for key, row in found.items()}
 
     first = readings("a", [10.0, 11.0])
@@ -311,7 +313,7 @@ def test_a_restated_day_withdraws_its_alert_and_leaves_other_clusters_alone(spar
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_a_late_sample_rewrites_its_own_day_and_those_whose_spikes_it_changes(spark, output_dir, limit):
     store, policy = BatchStore(spark, output_dir), Policy(max_group_rows=limit, max_group_values=limit)
-    early = [sample(vm_id, START + number * DAY, disk_write_kbps=float(number)) for vm_id in "ab" for number in range(3)]
+    early = [sample(vm_id, START + days * DAY, disk_write_kbps=float(days)) for vm_id in "ab" for days in range(3)]
     late = [sample("a", START, disk_write_kbps=50.0)]
     for so_far, new in ((early, early), (early + late, late)):
         with store.batch() as batch:

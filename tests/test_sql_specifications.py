@@ -47,6 +47,7 @@ SPECIFICATIONS = {
     workload.feature_summary: workload_sql.FEATURE_SUMMARY,
     workload.spike_episodes: workload_sql.SPIKE_EPISODES,
     workload.vm_reporting_coverage: workload_sql.REPORTING_COVERAGE,
+    clusters.cluster_peak_load: clusters_sql.CLUSTER_PEAKS,
     clusters.hourly_load_profile: clusters_sql.CLUSTER_HOURS,
     clusters.assign_vm_clusters: clusters_sql.ASSIGNED_CLUSTERS,
     clusters.placement_distribution: clusters_sql.PLACEMENT_DISTRIBUTION,
@@ -67,6 +68,7 @@ SPECIFICATIONS = {
     risk.fast_growing_clusters: risk_sql.RECENT_GROWTH,
     risk.planning_windows: risk_sql.PLANNING_WINDOWS,
     risk.datacenter_outlook: risk_sql.DATACENTER_OUTLOOK,
+    risk.decommission_plan: risk_sql.RETIREMENTS,
     risk.expansion_sizing: risk_sql.EXPANSION_SIZES,
     dashboards.portfolio_kpis: dashboards_sql.PORTFOLIO_KPIS,
     dashboards.risk_distribution: dashboards_sql.RISK_DISTRIBUTION,
@@ -90,6 +92,7 @@ SPECIFICATIONS = {
     quality.missing_clusters: quality_sql.MISSING_CLUSTERS,
     quality.placement_diff: quality_sql.PLACEMENT_DIFFERENCES,
     reports.normalize_report_files: reports_sql.NORMALIZED_REPORTS,
+    reports.capacity_year_over_year: reports_sql.YEARLY_GROWTH,
     reports.check_report_schemas: reports_sql.SCHEMA_FINDINGS,
     reports.check_report_dates: reports_sql.DATE_FINDINGS,
     incremental.ingest_new_files: incremental_sql.FINAL_LEDGER,

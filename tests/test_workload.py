@@ -123,9 +123,15 @@ def test_episodes_of_a_heavy_vm_survive_cuts_between_the_copies_of_a_sample(spar
 
 
 def test_a_day_without_a_usable_write_rate_is_missing(spark, data):
-    rates = {"patchy": {0: None, 1: 5.0, 2: NAN, 4: -1.0, 5: 0.0, 6: None}, "silent": {3: None, 4: NAN}, "sound": {6: 1.0}}
+    rates = {
+        "patchy": {0: None, 1: 5.0, 2: NAN, 4: -1.0, 5: 0.0, 6: None},
+        "silent": {3: None, 4: NAN},
+        "sound": {6: 1.0},
+    }
     samples = [
-        sample(vm_id, START + number * DAY, disk_write_kbps=rate) for vm_id, own in rates.items() for number, rate in own.items()
+        sample(vm_id, START + number * DAY, disk_write_kbps=rate)
+        for vm_id, own in rates.items()
+        for number, rate in own.items()
     ]
     found = by(workload.vm_reporting_coverage(spark, data(vm_samples=samples)), "vm_id")
     assert {vm_id: tuple(vars(row).values())[1:-1] for vm_id, row in found.items()} == {
@@ -138,7 +144,10 @@ def test_a_day_without_a_usable_write_rate_is_missing(spark, data):
 def test_the_quietest_hour_has_the_least_load_of_all_vms_together(spark, data):
     loads = [("a", 1, 90.0), ("a", 1, 110.0), ("a", 2, 100.0), ("b", 2, 60.0), ("b", 3, None)]
     folder = data(
-        vm_samples=[sample(vm_id, START.replace(hour=hour), disk_read_kbps=0.0, disk_write_kbps=load) for vm_id, hour, load in loads],
+        vm_samples=[
+            sample(vm_id, START.replace(hour=hour), disk_read_kbps=0.0, disk_write_kbps=load)
+            for vm_id, hour, load in loads
+        ],
         vm_placements=[("a", "fastStorage", "c"), ("b", "fastStorage", "c")],
     )
     found = by(clusters.hourly_load_profile(spark, folder), "hour")
