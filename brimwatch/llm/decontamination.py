@@ -31,7 +31,8 @@ def _words(text: Column | str) -> Column:
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The distinct windows of every item, as `item_id` and `window`. A shorter item is a single window."""
-    items = benchmark.select(F.col("item_id").cast("string"), pinned(_words(F.col("text").cast("string"))).alias("words"))
+    words = pinned(_words(F.col("text").cast("string")))
+    items = benchmark.select(F.col("item_id").cast("string"), words.alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     return (
         items.where(F.size("words") > 0)

@@ -51,7 +51,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def write_training_sequences(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def write_training_sequences(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack `docs` into the tables `sequences` and `steps`, and list every piece with its ids and its place in both."""
     folder = output_dir or fresh_folder(docs.sparkSession)
     packed = packing.pack_sequences(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)

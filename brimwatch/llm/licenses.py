@@ -21,7 +21,9 @@ _MATCH = pa.struct([("evidence", pa.float64()), ("similarity", pa.float64()), ("
 _SCANNED = "doc_id bigint, path string, match struct<evidence: double, similarity: double, license: string>"
 
 
-def _identify(index: TemplateIndex, min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identify(
+    index: TemplateIndex, min_similarity: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = (text.as_py() for text in batch["text"])
         matches = [index.identify(text.decode(errors="replace"), min_similarity) if text else None for text in texts]
@@ -30,7 +32,8 @@ def _identify(index: TemplateIndex, min_similarity: float, batches: Iterator[pa.
 
 def _inherited_terms(files: DataFrame) -> DataFrame:
     """For each `folder` with a licence file in or above it, the terms of the nearest one as `inherited`."""
-    declared = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.max("own").alias("terms"))
+    license_files = files.where("is_license_file")
+    declared = license_files.groupBy(F.col("folder").alias("ancestor")).agg(F.max("own").alias("terms"))
     folders = checkpoint(files.where("path IS NOT NULL").select("folder").distinct())
     lineage = (
         folders.withColumn("names", F.split("folder", "/"))
@@ -69,7 +72,7 @@ def scan_licenses(
 
     # Folders are written as `./a/b`, so the root is `.`, and a file without a path lies in none.
     full_path = F.regexp_replace(F.concat(F.lit("./"), "path"), "/+", "/")
-    unknown = F.struct(F.lit(0.0).alias("evidence"), F.lit(0.0).alias("similarity"), F.lit(UNRECOGNISED).alias("license"))
+    unknown = F.expr(f"struct(0d AS evidence, 0d AS similarity, '{UNRECOGNISED}' AS license)")
     placed = scanned.withColumns({
         "folder": F.coalesce(F.regexp_replace(full_path, r"/[^/]*\z", ""), F.lit("")),
         "is_license_file": F.substring_index("path", "/", -1).rlike(_LICENSE_FILE),

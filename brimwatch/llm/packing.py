@@ -130,7 +130,7 @@ def _pack_bucket(encoder: Encoder, end_id: int, tiers: Sequence[int], docs: pa.T
                 (doc_ids[document], start, length, len(tokens[document]), offset)
                 for (length, document, start), offset in zip(window.pieces, offsets)
             ],
-            "token_ids": b"".join(tokens[document][start : start + length] for length, document, start in window.pieces),
+            "token_ids": b"".join(tokens[document][start:][:length] for length, document, start in window.pieces),
         }
 
     windows = plan_windows(list(map(len, tokens)), tiers)

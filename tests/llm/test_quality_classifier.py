@@ -31,7 +31,8 @@ def test_gradients_agree_with_finite_differences():
 
     for name, gradient in model.gradients(bags, labels).items():
         for index in np.ndindex(shapes[name]):
-            slope = (loss_after(model.weights[name], index, 1e-6) - loss_after(model.weights[name], index, -1e-6)) / 2e-6
+            above, below = (loss_after(model.weights[name], index, change) for change in (1e-6, -1e-6))
+            slope = (above - below) / 2e-6
             assert gradient[index] == pytest.approx(slope, abs=1e-6)
 
 

@@ -34,7 +34,8 @@ def test_the_job_counts_right_and_its_vote_agrees_with_the_labels(spark, corpus_
     found = by(verdicts, "doc_id")
     assert not any(row.kept for row in found.values() if row.base_failed)
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
-    outcomes = Counter((row["quality"], found[row["doc_id"]].kept) for row in labels if not found[row["doc_id"]].base_failed)
+    judged = [(row["quality"], found[row["doc_id"]]) for row in labels]
+    outcomes = Counter((quality, verdict.kept) for quality, verdict in judged if not verdict.base_failed)
     assert outcomes[1, False] < 0.01 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]
 
 

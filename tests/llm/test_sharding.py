@@ -25,7 +25,8 @@ def assert_balanced(placed, shards):
 def test_the_written_shards_hold_every_document_once(spark, corpus_dir, output_dir):
     listed = jobs.shuffled_shards(spark, corpus_dir, output_dir)
     assert_balanced(listed, 16)
-    expected = {key: (len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in stored_texts(corpus_dir).items()}
+    contents = {key: text.encode() for key, text in stored_texts(corpus_dir).items()}
+    expected = {key: (len(content) + 1, zlib.crc32(content)) for key, content in contents.items()}
     assert {key: (row.size, row.text_crc32) for key, row in by(listed, "doc_id").items()} == expected
 
 
