@@ -5,6 +5,8 @@ and very long texts, repeated rows, further columns and empty tables are treated
 says; texts without words do not get past the first stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from brimwatch.llm.jobs import write_training_sequences
 from brimwatch.llm.near_duplicates import drop_near_duplicates
 from brimwatch.llm.quality_rules import drop_low_quality
 from brimwatch.llm.substring_dedup import cut_repeated_passages
-from brimwatch.session import fresh_folder, staged
+from brimwatch.session import fresh_folder, session_builder, staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.data_dir, arguments.output_dir)
