@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.llm.corpus import attach
-from brimwatch.session import checkpoint
+from brimwatch.session import staged
 
 
 def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -21,17 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     once. Later passes use random orders, so even a long chain shrinks by a constant share each time.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = checkpoint(links.select(F.inline(both_ways)))
+    # A checkpoint would hand on its plan's size estimate, whose digits multiply with every pass.
+    edges = staged(links.select(F.inline(both_ways)))
     passes = []
-    while not passes or edges.count():
+    while not passes or not edges.isEmpty():
         node = F.col("candidate")
         order = F.xxhash64(node, F.lit(len(passes))) if passes else node
         choices = edges.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("candidate"))
-        names = checkpoint(choices.groupBy("node").agg(F.min_by(node, order).alias("component")))
+        names = staged(choices.groupBy("node").agg(F.min_by(node, order).alias("component")))
         passes.append(names)
-        edges = checkpoint(relabel(relabel(edges, names, "a"), names, "b").where("a != b").distinct())
+        edges = staged(relabel(relabel(edges, names, "a"), names, "b").where("a != b").distinct())
 
     labels = passes.pop()
     while passes:
-        labels = checkpoint(relabel(passes.pop(), labels, "component"))
+        labels = staged(relabel(passes.pop(), labels, "component"))
     return labels.select("node", "component")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brimwatch.operators.skew import lookup_join
+from brimwatch.operators.skew import lookup_join, shuffled_join
 from brimwatch.policy import Policy
 
 # The columns by which a verdict finds its way back to a row. They are never null, and they tell apart rows
@@ -49,6 +49,13 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return lookup_join(rows, lookup, keys, how, _WIDE_ROWS)
 
 
+def merge(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Like `attach`, for a lookup that grows to a good share of the corpus and is therefore never broadcast."""
+    return shuffled_join(rows, lookup, keys, how, _WIDE_ROWS, sizes)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `KEY` is not in the stored table `rejected`."""
     return attach(keyed(docs), rejected.select(*KEY), KEY, "left_anti").select("record.*")

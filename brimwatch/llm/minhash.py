@@ -110,7 +110,13 @@ class MinHashScheme:
 
         return self._corrected(self.permutations - sum(map(differing, range(words))))
 
-    def _corrected(self, agreeing: float | Column) -> float | Column:
+    def may_link(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each of `some` signatures and each of `others`, whether their `estimate` reaches the least."""
+        differences = (some[:, None] ^ others).view(np.uint64).reshape(len(some), len(others), self.bits, -1)
+        differing = np.bitwise_count(np.bitwise_or.reduce(differences, axis=2)).sum(axis=2)
+        return self._corrected(self.permutations - differing) >= self.least_estimate
+
+    def _corrected(self, agreeing):
         chance = 0.5**self.bits
         return (agreeing / self.permutations - chance) / (1 - chance)
 

@@ -4,8 +4,8 @@
    equal sets become one node, so any number of copies costs no more than one.
 2. Nodes that share a band key form a bucket. Each is compared with its bucket's least node only. That takes
    linear time and joins nearly every group, however large.
-3. Within each bucket, nodes that are still in different groups are compared in tiles of bounded size. No
-   bucket is capped or skipped, so the groups are those that comparing all its pairs would give.
+3. Within each bucket, nodes that are still in different groups are compared in tiles of bounded size (see
+   `bucket_tiles`). No bucket is capped or skipped, so no link is lost that comparing all its pairs would find.
 
 A comparison first estimates the similarity from the signatures' bit counts. The few pairs that pass are
 confirmed on their full shingle sets, so there are no false links.
@@ -16,19 +16,17 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from brimwatch.llm.arrays import list_array, small_batches
+from brimwatch.llm.bucket_tiles import links_within_buckets
 from brimwatch.llm.components import connected_components, relabel
-from brimwatch.llm.corpus import KEY, attach, keyed, spread, utf8, without
+from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8, without
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.session import checkpoint, staged
 
-# A tile compares about this many nodes with as many others.
-_TILE_NODES = 256
-
 _SKETCHES = """id_key bigint, text_key bigint, doc_id bigint, n_shingles bigint, digest binary,
     signature array<bigint>, bands array<bigint>"""
 
@@ -55,66 +53,29 @@ def _confirm(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of `nodes` for both ends of each pair, as `<column>_a` and `<column>_b`."""
-    for end in "ab":
-        pairs = attach(pairs, nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), [end])
-    return pairs
-
-
-def _tiled_pairs(members: DataFrame, nodes: DataFrame, may_link: Column) -> DataFrame:
-    """The pairs of `members` that share a `band` but not a `component`, and whose signatures `may_link`.
-
-    Members of a bucket's largest component need no comparison with each other. So only the outsiders are set
-    against everyone, and a bucket that holds one huge group and a few strays costs linear time.
-    """
-    sizes = members.groupBy("band", "component").count()
-    mixed = sizes.groupBy("band").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_NODES).alias("tile_rows"),
-        F.ceil(F.sum("count") / _TILE_NODES).alias("tile_columns"),
-    )
-    unsettled = attach(members, checkpoint(mixed.where("tile_rows > 0")), ["band"])
-    signed = checkpoint(unsettled.join(nodes.select("node", "signature"), "node"))
-
-    def side(rows: DataFrame, end: str, own: str, every: str) -> DataFrame:
-        return rows.select(
-            "band",
-            F.pmod(F.xxhash64("node"), F.col(f"tile_{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"tile_{every}s") - 1)).alias(every),
-            *(F.col(name).alias(f"{name}_{end}") for name in ("node", "component", "signature")),
-        )
-
-    outsiders = side(signed.where("component != largest"), "a", "row", "column")
-    return (
-        outsiders.join(side(signed, "b", "column", "row"), ["band", "row", "column"])
-        .where((F.col("component_a") != F.col("component_b")) & may_link)
-        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-        .distinct()
-    )
+    """Add a column of `nodes` for the leader `a` and the follower `b`. Only a leader can be in very many pairs."""
+    leaders, followers = (nodes.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}") for end in "ab")
+    return merge(checkpoint(pairs.select("a", "b")), leaders, ["a"]).join(followers.hint("merge"), "b")
 
 
 def _node_components(texts: DataFrame, nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """`nodes` with the `component` of each."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = checkpoint(attach(entries, checkpoint(buckets.where("size > 1")), ["band"]))
-    candidates = checkpoint(nodes.join(members.select("node").distinct(), "node").select("node", "signature", *KEY))
-    fetched = attach(texts, candidates.drop("signature"), KEY)
-    node_texts = staged(fetched.groupBy("node").agg(F.any_value("text").alias("text")))
-
-    may_link = scheme.estimate(F.col("signature_a"), F.col("signature_b")) >= scheme.least_estimate
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        with_texts = _with_both(checkpoint(spread(pairs.select("a", "b"), "a", "b")), node_texts, "text")
-        return checkpoint(with_texts.mapInArrow(partial(_confirm, scheme), "a bigint, b bigint"))
+    buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    shared = staged(buckets.where("count > 1"))
+    members = staged(merge(entries, shared, ["band"], sizes=shared))
+    candidates = staged(nodes.join(members.select("node").distinct(), "node").select("node", "signature", *KEY))
+    fetched = attach(texts, candidates.drop("signature"), KEY).groupBy("node").agg(F.any_value("text").alias("text"))
+    contents = staged(fetched.join(candidates.drop(*KEY), "node").withColumn("text_bytes", F.length("text")))
 
     followers = members.where("node != leader")
-    spokes = checkpoint(followers.selectExpr("leader AS a", "node AS b").distinct())
-    first = connected_components(confirmed(_with_both(spokes, candidates, "signature").where(may_link)))
+    spokes = _with_both(followers.selectExpr("leader AS a", "node AS b").distinct(), contents, "signature")
+    likely = spokes.where(scheme.estimate(F.col("signature_a"), F.col("signature_b")) >= scheme.least_estimate)
+    confirmed = _with_both(likely, contents, "text").mapInArrow(partial(_confirm, scheme), "a bigint, b bigint")
+    first = connected_components(confirmed)
 
-    rest = relabel(followers.where("size > 2").selectExpr("band", "node", "node AS component"), first, "component")
-    bridges = confirmed(_tiled_pairs(rest, candidates, may_link))
-    second = connected_components(relabel(relabel(bridges, first, "a"), first, "b"))
+    rest = relabel(followers.where("count > 2").selectExpr("band", "node", "node AS component"), first, "component")
+    second = connected_components(links_within_buckets(rest, contents, scheme))
     return relabel(relabel(nodes.withColumn("component", F.col("node")), first, "component"), second, "component")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brimwatch.llm import jobs, jobs_sql, near_duplicates
+from brimwatch.llm import bucket_tiles, jobs, jobs_sql
 from brimwatch.llm.arrays import random_words
 from brimwatch.llm.components import connected_components
 from brimwatch.llm.minhash import MinHashScheme
@@ -77,7 +77,7 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_NODES", 8)
+    monkeypatch.setattr(bucket_tiles, "_TILE_NODES", 8)
     rows = crowded_corpus()
     assert sorted(tuples(near_duplicate_groups(documents(spark, rows)))) == brute_force(rows, 80)
 
@@ -105,7 +105,8 @@ def test_the_estimate_is_corrected_for_chance_collisions(spark, bits):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    links = [*((number, number + 1) for number in range(200)), *((900, number) for number in range(500, 600)), (7777, 7777)]
+    chain, star = [(number, number + 1) for number in range(200)], [(900, number) for number in range(500, 600)]
+    links = [*chain, *star, (7777, 7777)]
     labels = dict(tuples(connected_components(frame(spark, "a bigint, b bigint", links))))
     assert sorted(Counter(labels.values()).values()) == [1, 101, 201]
     assert labels[0] == labels[200] != labels[500] == labels[900]
