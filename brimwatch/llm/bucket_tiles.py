@@ -4,6 +4,9 @@ The members of a bucket's largest component need no comparison with each other.
 against everyone, and a bucket with one huge group and a few strays costs linear time. Both steps work on
 tiles of bounded size. The first compares signatures and only notes which blocks of texts need a closer look.
 The second compares two such blocks, and gives just enough links to join what belongs together.
+
+A passage that many unrelated documents share fills a bucket with outsiders. Such a crowded bucket is first
+broken up by prefix filtering (Chaudhuri, Ganti and Kaushik 2006), which loses no link.
 """
 
 from collections.abc import Iterator
@@ -11,16 +14,19 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brimwatch.llm.corpus import attach
+from brimwatch.llm.arrays import list_array, small_batches
+from brimwatch.llm.corpus import attach, merge
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.session import staged
 
 # A tile of signatures has about this many nodes on each side, and a block about this much text.
 _TILE_NODES = 256
 _BLOCK_BYTES = 256 << 10
+# A bucket is crowded if its outsiders need more rows of tiles than this.
+_MAX_TILE_ROWS = 8
 
 
 def _signatures(lists: pa.ListArray) -> np.ndarray:
@@ -44,6 +50,28 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return mixed.withColumn("is_outsider", F.col("component") != F.col("largest")).drop("largest")
 
 
+def _shingle(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = [scheme.shingle_hashes(text).view(np.int64) for text in batch["text"].to_pylist()]
+        yield batch.select(["node", "component"]).append_column("shingles", list_array(sets, np.int64))
+
+
+def _by_rare_shingles(members: DataFrame, contents: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """New buckets for the nodes of `members`: one for each shingle that is among the rarest of several.
+
+    A node shares at least `min_percent` of its shingles with any partner. So the rarest that they share lies
+    beyond that percentage of its own, counted from the most frequent. A node with enough text that no other has
+    ends up in no bucket at all.
+    """
+    texts = members.select("node", "component").distinct().join(contents.select("node", "text").hint("merge"), "node")
+    sets = staged(texts.mapInArrow(partial(_shingle, scheme), "node bigint, component bigint, shingles array<bigint>"))
+    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("band"))
+    shared = staged(entries.groupBy("band").count().where("count > 1"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "band"))
+    ranked = merge(entries, shared, ["band"], sizes=shared).withColumn("place", place)
+    return staged(ranked.where(f"100L * place >= {scheme.min_percent}L * size").select("band", "node", "component"))
+
+
 def _in_blocks(unsettled: DataFrame, contents: DataFrame) -> DataFrame:
     """Each node with its `component`, `signature` and `block`. A block's nodes share their largest bucket."""
     home = F.max_by(F.xxhash64("band", "is_outsider"), F.struct("size", "band")).alias("home")
@@ -115,6 +143,10 @@ def links_within_buckets(members: DataFrame, contents: DataFrame, scheme: MinHas
     `node` with its `signature`, `text` and `text_bytes`.
     """
     unsettled = staged(_unsettled(members))
+    is_crowded = F.col("rows") > _MAX_TILE_ROWS
+    if not unsettled.where(is_crowded).isEmpty():
+        broken_up = _unsettled(_by_rare_shingles(unsettled.where(is_crowded), contents, scheme))
+        unsettled = unsettled.where(~is_crowded).unionByName(staged(broken_up))
     nodes = staged(_in_blocks(unsettled, contents))
     suspects = staged(_suspect_blocks(unsettled, nodes, scheme))
     needed = suspects.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))

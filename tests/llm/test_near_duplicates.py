@@ -76,12 +76,24 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     assert [row[1:] for row in sorted(tuples(groups))] == expected
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_tile_rows", [1, 1_000], ids=["broken up", "tiled"])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_tile_rows):
     monkeypatch.setattr(bucket_tiles, "_TILE_NODES", 8)
+    monkeypatch.setattr(bucket_tiles, "_MAX_TILE_ROWS", max_tile_rows)
     rows = crowded_corpus()
     assert sorted(tuples(near_duplicate_groups(documents(spark, rows)))) == brute_force(rows, 80)
 
 
+def test_strangers_with_a_common_passage_leave_a_crowded_bucket_and_a_pair_at_the_threshold_stays(spark):
+    common = numbered_words(0, 64)
+    texts = [f"{common} {numbered_words(0, 40, f'own{node}')}" for node in range(100)]
+    texts.append(f"{common} {numbered_words(0, 20, 'own7')}")
+    contents = documents(spark, list(enumerate(texts))).selectExpr("doc_id AS node", "binary(text) AS text")
+    members = contents.selectExpr("node", "node AS component")
+    regrouped = bucket_tiles._by_rare_shingles(members, contents, MinHashScheme())
+    assert set(tuples(regrouped, "node")) == {(7,), (100,)}
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_groups_are_the_same_without_broadcasts(spark):
     rows = [(number, f"{prose(number % 3 or 'popular')} tail{number}") for number in range(120)]
