@@ -19,7 +19,10 @@ Words = tuple[str, ...]
 
 
 class Match(NamedTuple):
-    """`evidence` grows with the cosine and with the amount of wording that agrees."""
+    """`evidence` is the passage's number of terms, steeply discounted as its `similarity` falls below 1.
+
+    So a whole licence text outweighs the one line in it that names another licence.
+    """
 
     evidence: float
     similarity: float
@@ -35,6 +38,12 @@ def _terms(words: Words) -> Counter:
     return Counter(chain(words, pairwise(words)))
 
 
+def _names_version(words: Words, license_id: str) -> bool:
+    """Versions of a licence differ in few words, so a passage must name the version, if there is one."""
+    version = re.search(r"-(\d+\.\d+)$", license_id)
+    return not version or version[1] in words or version[1].removesuffix(".0") in words
+
+
 class TemplateIndex:
     """The templates' unit TF-IDF vectors, as an inverted index from each term to the templates that have it.
 
@@ -69,10 +78,11 @@ class TemplateIndex:
         for term, weight in self._unit_vector(terms).items():
             for template, template_weight in self._postings.get(term, ()):
                 cosines[template] += weight * template_weight
-        if not cosines:
-            return None
-        similarity, name = max((min(cosine, 1.0), self._licenses[template]) for template, cosine in cosines.items())
-        return Match(similarity**4 * len(terms), similarity, name)
+        ranked = sorted((min(cosine, 1.0), self._licenses[template]) for template, cosine in cosines.items())
+        for similarity, name in reversed(ranked):
+            if _names_version(words, name):
+                return Match(similarity**4 * len(terms), similarity, name)
+        return None
 
     def passages(self, text: str) -> Iterator[Words]:
         """All that may be a notice, anywhere in `text`, without comment marks or line breaks.

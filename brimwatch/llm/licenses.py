@@ -16,7 +16,9 @@ from brimwatch.session import checkpoint, staged
 UNRECOGNISED = "NOASSERTION"
 
 # LICENSE, COPYING.LESSER, LICENSE-MIT.txt, MIT-LICENSE and the like, but not license.py.
-_LICENSE_FILE = r"(?i)^([a-z0-9]+-)?((un)?licen[cs]e|copying)(-[a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = (
+    r"(?i)^([a-z0-9]+-)?((un)?licen[cs]e|copying)(-[a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache|gpl))*$"
+)
 _MATCH = pa.struct([("evidence", pa.float64()), ("similarity", pa.float64()), ("license", pa.string())])
 _SCANNED = "doc_id bigint, path string, match struct<evidence: double, similarity: double, license: string>"
 

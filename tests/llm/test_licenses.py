@@ -59,6 +59,7 @@ def test_every_template_is_recognised_in_a_wrapped_comment(name):
         (f"{prose(2, 30)} Licensed under CC BY-SA 4.0. {prose(3, 30)}", "CC-BY-SA-4.0"),
         ("A fishing license is needed on the river, and permission of the owner.", None),
         ("The license is in another file.", None),
+        ("Mozilla Public License Version 1.1", None),
     ],
 )
 def test_reworded_notices_match_and_mere_mentions_do_not(text, name):
