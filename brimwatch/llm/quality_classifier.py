@@ -113,10 +113,11 @@ def train_quality_model(
 
 def _score(model: GatedAttention, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        scores, attention = model.predict(list(map(encode_passages, batch["text"].to_pylist())))
+        # The last digits of a matrix product depend on the batch. Rounding them off gives equal texts equal scores.
+        scores, attention = model.predict([encode_passages(text).astype(float) for text in batch["text"].to_pylist()])
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
-            "score": scores.astype(np.float64),
+            "score": scores.round(8),
             "attention": list_array(attention, np.float32),
         })
 
