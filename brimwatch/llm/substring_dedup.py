@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.llm.arrays import list_array, small_batches
 from brimwatch.llm.chunking import RADIUS, chunk_bounds, chunk_digests
-from brimwatch.llm.corpus import KEY, attach, keyed, utf8
+from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8
 from brimwatch.session import checkpoint, staged
 
 MIN_WORDS = 50
@@ -55,8 +55,11 @@ def _run_ends(texts: DataFrame) -> DataFrame:
         .select(*KEY, "bounds", F.posexplode("digests").alias("number", "digest"))
         .selectExpr(*KEY, "digest", "bounds[number] AS start", "bounds[number + 1] AS stop")
     )
-    owners = chunks.groupBy("digest").agg(F.min("id_key").alias("owner"), F.max("id_key").alias("last"))
-    repeats = attach(chunks, checkpoint(owners.where("owner < last").drop("last")), ["digest"]).where("owner < id_key")
+    holders = chunks.groupBy("digest").agg(
+        F.min("id_key").alias("owner"), F.max("id_key").alias("last"), F.count("*").alias("count")
+    )
+    shared = staged(holders.where("owner < last").drop("last"))
+    repeats = merge(chunks, shared.drop("count"), ["digest"], sizes=shared).where("owner < id_key")
     return (
         repeats.groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "digest", "owner"))).alias("found"))
@@ -70,7 +73,8 @@ def _run_ends(texts: DataFrame) -> DataFrame:
         .selectExpr(
             *KEY,
             "head.start AS run",
-            "stack(2, head.start, head.digest, head.owner, tail.stop, tail.digest, tail.owner) AS (place, digest, owner)",
+            """stack(2, head.start, head.digest, head.owner, tail.stop, tail.digest, tail.owner)
+                AS (place, digest, owner)""",
         )
     )
 
@@ -148,17 +152,17 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
     wanted = checkpoint(ends.groupBy(F.col("owner").alias("id_key")).agg(F.collect_set("digest").alias("wanted")))
     owner_texts = attach(rows.select("id_key", "text"), wanted, ["id_key"])
     found = owner_texts.mapInArrow(_surroundings, "digest bigint, before binary, after binary")
-    contexts = checkpoint(found.groupBy("digest").agg(F.max("before").alias("before"), F.max("after").alias("after")))
+    contexts = staged(found.groupBy("digest").agg(F.max("before").alias("before"), F.max("after").alias("after")))
     in_order = F.sort_array(F.collect_list(F.struct("run", "place", "before", "after")))
-    by_document = checkpoint(attach(ends, contexts, ["digest"]).groupBy(*KEY).agg(in_order.alias("ends")))
+    by_document = staged(merge(ends, contexts, ["digest"]).groupBy(*KEY).agg(in_order.alias("ends")))
 
     @F.arrow_udf(_EDIT)
     def cut(texts: pa.Array, run_ends: pa.Array) -> pa.Array:
         return _cut(min_words, texts, run_ends)
 
-    edit = cut(F.when(F.col("ends").isNotNull(), F.col("text")), "ends")
+    edit = cut(F.when(F.col("ends").isNotNull(), F.col("record.text").cast("binary")), "ends")
     return (
-        attach(rows, by_document, KEY, "left")
+        merge(rows.drop("text"), by_document, KEY, "left")
         .select("doc_id", "record", edit.alias("edit"))
         .selectExpr("doc_id", "record", "coalesce(string(edit.text), record.text) AS text", "edit.removed_spans")
     )
