@@ -31,15 +31,21 @@ _CONTEXT_BYTES = 10 * RADIUS
 _MAX_WORD_BYTES = 40
 _WORD = re.compile(rb"\S{1,%d}" % _MAX_WORD_BYTES)
 _REST_OF_WORD = re.compile(rb"\S{0,%d}(?=\s)" % _MAX_WORD_BYTES)
+# Texts are compared with a space for each line end or tab, so wrapping a passage anew does not hide it.
+_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 _CHUNKED = "id_key bigint, text_key bigint, digests array<bigint>, bounds array<int>"
 _EDIT = "struct<text: binary, removed_spans: array<struct<start: int, stop: int>>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
 
+def _unwrapped(texts: pa.Array) -> list[bytes]:
+    return [text.translate(_AS_SPACES) for text in texts.to_pylist()]
+
+
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        texts = batch["text"].to_pylist()
+        texts = _unwrapped(batch["text"])
         bounds = list(map(chunk_bounds, texts))
         yield pa.record_batch({
             **{name: batch[name] for name in KEY},
@@ -84,7 +90,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = pa.schema([("digest", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
     for batch in small_batches(batches):
         found = []
-        for text, wanted in zip(batch["text"].to_pylist(), map(set, batch["wanted"].to_pylist())):
+        for text, wanted in zip(_unwrapped(batch["text"]), map(set, batch["wanted"].to_pylist())):
             bounds = chunk_bounds(text)
             for digest, (start, stop) in zip(chunk_digests(text, bounds).tolist(), pairwise(bounds)):
                 if digest in wanted:
@@ -134,7 +140,7 @@ def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int,
 def _cut(min_words: int, texts: pa.Array, ends: pa.Array) -> pa.Array:
     rests, removed = [], []
     for text, own_ends in zip(texts.to_pylist(), ends):
-        spans = _passages(text, own_ends.as_py(), min_words) if text else []
+        spans = _passages(text.translate(_AS_SPACES), own_ends.as_py(), min_words) if text else []
         limits = [0, *(place for span in spans for place in span), None]
         rests.append(b"".join(text[start:stop] for start, stop in batched(limits, 2)) if spans else None)
         removed.append(spans)
@@ -171,11 +177,11 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` that is left, `removed_bytes` and `removed_spans`.
 
-    A passage of `min_words` words or more goes if documents with lesser ids hold it byte for byte, so its
-    first occurrence stays. Repeated stretches that touch are one passage. A span gives its `start` and `stop`
-    in the UTF-8 bytes of the original text. A passage is found through the whole chunks in it. One of fifty
-    ordinary words has several, but one under about 200 bytes, or one that only repeats a few characters, may
-    have none.
+    A passage of `min_words` words or more goes if documents with lesser ids hold it too, so its first
+    occurrence stays. It must agree byte for byte, except that a line end or tab equals a space. Repeated
+    stretches that touch are one passage. A span gives its `start` and `stop` in the UTF-8 bytes of the original
+    text. A passage is found through the whole chunks in it. One of fifty ordinary words has several, but one
+    under about 200 bytes, or one that only repeats a few characters, may have none.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Repeats within a
     document stay. Rows that share an id take nothing from each other, and rows without an id count as one

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of exactly the passages that were planted."""
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -46,7 +47,7 @@ def planted_corpus():
         parts, kept = [], []
         for passage in {rng.choice(passages), rng.choice([rng.choice(passages), prose("everywhere", 70)])}:
             own = f"{doc_id}{prose((doc_id, passage), rng.randint(1, 80))}{doc_id}"
-            parts += [passage, own]
+            parts += [rng.choice([passage, textwrap.fill(passage, 40 + doc_id)]), own]
             kept += [own] if passage in seen and len(passage.split()) >= 50 else [passage, own]
             seen.add(passage)
         rows.append((doc_id, rng.choice(" \n").join(parts)))
@@ -77,10 +78,10 @@ def test_the_same_passages_go_without_broadcasts(spark):
 
 def test_no_fifty_words_of_the_corpus_are_left_in_two_documents(spark, corpus_dir):
     def repeating(texts, width=50):
-        """The documents with so many words in a row, spaces included, that an earlier one has."""
+        """The documents with so many words in a row that an earlier one has."""
         owners, found = {}, set()
         for doc_id, text in sorted(texts.items()):
-            words = text.replace("\n", "\n ").split(" ")
+            words = text.split()
             for start in range(len(words) - width + 1):
                 if owners.setdefault(hash(tuple(words[start : start + width])), doc_id) != doc_id:
                     found.add(doc_id)
