@@ -7,15 +7,15 @@ probability that it is good.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import pinned
-from brimwatch.llm.corpus import KEY, keyed, without
-from brimwatch.session import checkpoint, staged
+from brimwatch.llm.corpus import keyed
+from brimwatch.session import staged
 
 # The most frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -29,7 +29,9 @@ BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 # Too short or too repetitive to be worth a vote.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
+# Most of a text is such runs. With a single letter in place of each, all other patterns find as much as before.
+_LOWER_CASE_RUN = "[a-zß-öø-ÿ][a-zß-öø-ÿ ]*[a-zß-öø-ÿ]"
 _SYMBOL = r"[#*$%&|<>]"
 _WORD_WITHOUT_LETTER = r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)"
 _LINE_THAT_ENDS_A_SENTENCE = r"""[.?。]["')”»]*+[ \t\r]*+(?:\n|\z)"""
@@ -66,7 +68,7 @@ RULES = (
 )
 
 
-def _windows(words: Column, form) -> Column:
+def _windows(words: Column, form: Callable[[Column, list[Column]], Column]) -> Column:
     """`form(start, words of the window)` for every window of a text that has at least one."""
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
     return F.transform(starts, lambda start: form(start, [words[start + step] for step in range(_REPEAT_WINDOW)]))
@@ -80,12 +82,12 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
     words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
     n_windows = F.size(words) - _REPEAT_WINDOW + 1
     may_repeat = F.size(F.array_distinct(_windows(words, lambda _, window: F.xxhash64(*window)))) < n_windows
-    spelled = _windows(words, lambda start, window: F.struct(F.concat_ws(" ", *window).alias("text"), start.alias("at")))
+    spelled = _windows(words, lambda at, window: F.struct(F.concat_ws(" ", *window).alias("text"), at.alias("at")))
 
     def has_twin(window: Column, index: Column) -> Column:
         return (window.text == F.get(windows, index - 1).text) | (window.text == F.get(windows, index + 1).text)
 
-    new_words = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
+    new_words = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
     return (
         texts.withColumn("windows", pinned(F.when(n_windows > 1, F.when(may_repeat, F.sort_array(spelled)))))
         .withColumn("starts", pinned(F.sort_array(F.filter(windows, has_twin).at)))
@@ -94,7 +96,7 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """The `KEY`, `doc_id` and these counts of every whole text. Words are the runs between ASCII white space.
+    """`doc_id`, `record` and these counts of every whole text. Words are the runs between ASCII white space.
 
     | Count | Of |
     | --- | --- |
@@ -109,10 +111,11 @@ def text_signals(docs: DataFrame) -> DataFrame:
         keyed(docs)
         .withColumn("words", pinned(F.regexp_extract_all("text", F.lit(_WORD), 0)))
         .withColumn("lines", pinned(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))))
+        .withColumn("outline", pinned(F.regexp_replace("text", _LOWER_CASE_RUN, "a")))
     )
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("outline", F.lit(pattern))
 
     word_chars = F.length(F.concat_ws("", words))
     signals = {
@@ -130,7 +133,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.col("n_repeat_words"),
     }
     counts = (count.cast("long").alias(name) for name, count in signals.items())
-    return _with_repeat_words(texts).select(*KEY, "doc_id", *counts)
+    return _with_repeat_words(texts).select("doc_id", "record", *counts)
 
 
 def _log_odds(probability: float) -> float:
@@ -178,10 +181,10 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int, max_s
     return model
 
 
-def _judge(docs: DataFrame, rules: Sequence[Rule], min_probability: float) -> tuple[DataFrame, LabelModel]:
+def _judge(signals: DataFrame, rules: Sequence[Rule], min_probability: float) -> tuple[DataFrame, LabelModel]:
     if not 1 <= len(rules) <= _MAX_RULES:
         raise ValueError(f"Give between 1 and {_MAX_RULES} rules")
-    voted = staged(text_signals(docs)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    voted = staged(signals).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     patterns = sorted((tuple(votes), count) for votes, count in voted.groupBy("votes").count().collect())
     model = fit_label_model(dict(patterns), len(rules))
 
@@ -206,11 +209,14 @@ def judge_quality(
     A null or empty text has no words and fails. Texts of any length are counted whole. Repeated rows and
     rows without an id are judged like all others. Further columns are ignored. An empty table gives no rows.
     """
-    verdicts, model = _judge(docs, rules, min_probability)
+    verdicts, model = _judge(text_signals(docs).drop("record"), rules, min_probability)
     return verdicts.select("doc_id", *BASE_SIGNALS, "base_failed", "kept", "probability", "objections"), model
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged and with all their columns."""
-    verdicts, _ = _judge(docs, rules, min_probability)
-    return without(docs, checkpoint(verdicts.where("NOT kept").select(*KEY).distinct()))
+    """The rows that `judge_quality` keeps, unchanged and with all their columns.
+
+    The rows wait beside their counts in the shared folder while the model is fitted, so nothing is joined.
+    """
+    verdicts, _ = _judge(text_signals(docs), rules, min_probability)
+    return verdicts.where("kept").select("record.*")
