@@ -1,6 +1,6 @@
 """The operators with their production settings, each applied to a whole table of a data folder.
 
-The folder holds `documents.parquet`, and for some jobs `labels.parquet` or `benchmark.parquet`. A job that
+A table lies in the folder as `<name>.parquet`; unless a job names another, it reads `documents`. A job that
 writes files puts them below `output_dir`, by default into the shared folder. It returns what it reads back
 from them, with checksums in place of the bulky content.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brimwatch.llm import (
     chat_trees,
     decontamination,
+    licenses,
     near_duplicates,
     packing,
     quality_classifier,
@@ -111,6 +112,18 @@ def write_chat_trees(
     )
 
 
+def formatted_chats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Format the table `conversations` as prefix trees; one row per conversation."""
+    return write_chat_trees(read_table(spark, data_dir, "conversations"), output_dir, tokenizer_dir)
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stated or inherited licence of every row of the table `files`, which has `doc_id`, `path` and `text`."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

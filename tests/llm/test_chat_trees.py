@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from brimwatch.llm import jobs
 from brimwatch.llm.chat_template import escape, unescape
 from brimwatch.llm.chat_trees import format_chat_trees, unfold_chat_trees
-from brimwatch.llm.corpus import read_table
 from brimwatch.llm.tokenization import tokenizer_file
 from tests.llm.support import LONG_TEXT, plain_ids, tuples
 from tests.support import by, frame, records
@@ -56,7 +55,7 @@ def test_the_stored_trees_give_back_every_conversation(spark, corpus_dir, output
         learnt = "".join(row["text"] for row in rows if row["role"] == "assistant")
         transcript = "".join(f"{row['role']}\n{row['text']}\n" for row in rows)
         expected.append((conv_id, len(rows), digest(transcript), len(learnt), digest(learnt)))
-    found = jobs.write_chat_trees(read_table(spark, corpus_dir, "conversations"), output_dir)
+    found = jobs.formatted_chats(spark, corpus_dir, output_dir)
     assert sorted(row[:5] for row in tuples(found)) == expected
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brimwatch.llm import jobs
 from brimwatch.llm.corpus import read_table
 from brimwatch.llm.license_matching import TemplateIndex
 from brimwatch.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
@@ -66,7 +67,7 @@ def test_reworded_notices_match_and_mere_mentions_do_not(text, name):
     assert identified(text) == name
 
 
-def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_dir):
+def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_dir, tmp_path):
     lines = {
         "Released under the MIT License.": "MIT",
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -77,7 +78,8 @@ def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_d
     texts = stored_texts(corpus_dir)
     expected = {key: next((name for line, name in lines.items() if line in text), None) for key, text in texts.items()}
     files = read_table(spark, corpus_dir, "documents").withColumn("path", F.concat_ws("/", "source", "doc_id"))
-    assert dict(tuples(scan_licenses(files), "doc_id", "license")) == expected
+    files.write.parquet(str(tmp_path / "files.parquet"))
+    assert dict(tuples(jobs.file_licenses(spark, str(tmp_path)), "doc_id", "license")) == expected
 
 
 def test_a_file_takes_its_own_notice_or_else_the_nearest_licence_file(spark):
