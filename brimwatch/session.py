@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from brimwatch.sources import files
+
 T = TypeVar("T")
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -59,11 +65,23 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, it is compressed and can be read column by column.
     """
     spark = rows.sparkSession
-    path = path or fresh_folder(spark)
+    path = path or f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the tables that it has `staged` without a path. Checkpoint its result."""
+    folder = fresh_folder(spark)
+    outer = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(outer)
+        files.remove(spark, folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave executors idle.
 

@@ -36,6 +36,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that this run has made itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. An empty one makes a good marker: it is either there or not, never half there."""
     system, location = _locate(spark, path)

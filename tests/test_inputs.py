@@ -6,7 +6,8 @@ import pytest
 
 from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
-from brimwatch.session import checkpoint, concurrently, fresh_folder, shared_folder
+from brimwatch.session import checkpoint, concurrently, fresh_folder, shared_folder, staged, temporary_stages
+from brimwatch.sources import files
 from brimwatch.sources.folders import read_input
 from tests.support import day, settings, write_files
 
@@ -67,6 +68,15 @@ def test_a_checkpoint_keeps_its_partitions(spark, partitions):
     assert (stored.rdd.getNumPartitions(), stored.count()) == (partitions, 100)
 
 
+def test_a_block_removes_only_the_tables_that_it_staged_for_itself(spark, output_dir):
+    before = staged(spark.range(3))
+    with temporary_stages(spark):
+        passing, named = staged(before), staged(before, output_dir)
+        result = checkpoint(passing)
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert [table.count() for table in (before, named, result, staged(result))] == [3] * 4
+
+
 def test_one_failing_action_does_not_leave_the_others_running(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
