@@ -61,9 +61,6 @@ class ChatTemplate:
     def decode(self, ids: np.ndarray) -> str:
         parts, start = [], 0
         for place in np.flatnonzero(ids >= self.start_id):
-            parts += [self._decode_plain(ids[start:place]), START if ids[place] == self.start_id else END]
+            parts += [self._encoder.decode(ids[start:place]), START if ids[place] == self.start_id else END]
             start = place + 1
-        return "".join(parts) + self._decode_plain(ids[start:])
-
-    def _decode_plain(self, ids: np.ndarray) -> str:
-        return self._encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return "".join(parts) + self._encoder.decode(ids[start:])

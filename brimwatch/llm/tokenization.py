@@ -8,13 +8,14 @@ the others from a cache. The ids are those of the whole text, at a fraction of t
 import os
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from brimwatch.llm.arrays import bounds_of, random_words
 
@@ -110,6 +111,16 @@ class Encoder:
         encoded = self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
         return [np.concatenate([np.asarray(ids, TOKEN_ID), end]) for ids in encoded]
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids. A byte-level decoder works character by character, so it takes them as one token."""
+        if isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return self.tokenizer.decoder.decode(["".join(self._vocabulary[ids].tolist())])
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+    @cached_property
+    def _vocabulary(self) -> np.ndarray:
+        return np.array(list(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))), object)
+
     def _encode_whole(self, texts: Sequence[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
         return [found.ids for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
