@@ -1,11 +1,19 @@
 """Connected components of a graph of any size, by randomised contraction (Bögeholz, Brand and Todor 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.llm.corpus import attach
 from brimwatch.session import staged
 
+# With Spark's default batch size, a task simplifies a million links at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in `column` by their `component` in the stored `labels`, if they have one."""
@@ -13,16 +21,30 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return attach(rows, lookup, [column], "left").withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some links by as few that connect the same: from each node to the least one that they lead to."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        nodes, ends = np.unique(np.stack(pa.Table.from_batches(some).columns), return_inverse=True)
+        least = np.arange(len(nodes))
+        while np.any((roots := least[ends])[0] != roots[1]):
+            np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+            while np.any(least != least[least]):
+                least = least[least]
+        yield pa.record_batch({"a": nodes[least], "b": nodes})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` of the links between the numbers `a` and `b`, and its `component`, named by one member.
 
-    In each pass every node takes the name of the first among itself and its neighbours, and nodes of one
-    name merge. The first pass uses the nodes' own order, which settles a star around its least node at
-    once. Later passes use random orders, so even a long chain shrinks by a constant share each time.
+    Each task first turns its own links into stars. Then, in each pass, every node takes the name of the first
+    among itself and its neighbours, and nodes of one name merge. The first pass uses the nodes' own order, which
+    settles such a star at once. Later passes use random orders, so even a long chain shrinks by a constant share
+    each time.
     """
+    stars = links.select("a", "b").distinct().mapInArrow(_as_stars, "a bigint, b bigint")
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # A checkpoint would hand on its plan's size estimate, whose digits multiply with every pass.
-    edges = staged(links.select(F.inline(both_ways)))
+    edges = staged(stars.select(F.inline(both_ways)))
     passes = []
     while not passes or not edges.isEmpty():
         node = F.col("candidate")

@@ -25,7 +25,7 @@ from brimwatch.llm.bucket_tiles import links_within_buckets
 from brimwatch.llm.components import connected_components, relabel
 from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8, without
 from brimwatch.llm.minhash import MinHashScheme
-from brimwatch.session import checkpoint, staged
+from brimwatch.session import checkpoint, staged, temporary_stages
 
 _SKETCHES = """id_key bigint, text_key bigint, doc_id bigint, n_shingles bigint, digest binary,
     signature array<bigint>, bands array<bigint>"""
@@ -88,10 +88,10 @@ def _grouped(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
         F.count("*").alias("rows"),
         *(F.any_value(name).alias(name) for name in ("signature", "bands")),
     )
-    # The numbers need only be unique, and storing the nodes fixes them.
-    nodes = staged(distinct_sets.withColumn("node", F.monotonically_increasing_id())).select("*", "first.*")
-
-    labelled = checkpoint(_node_components(texts, nodes, scheme).select("digest", "component", "first", "rows"))
+    with temporary_stages(docs.sparkSession):
+        # The numbers need only be unique, and storing the nodes fixes them.
+        nodes = staged(distinct_sets.withColumn("node", F.monotonically_increasing_id())).select("*", "first.*")
+        labelled = checkpoint(_node_components(texts, nodes, scheme).select("digest", "component", "first", "rows"))
     groups = labelled.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
     grouped = attach(labelled.select("digest", "component"), checkpoint(groups.where("rows > 1")), ["component"])
     return attach(sketches, checkpoint(grouped.select("digest", "first")), ["digest"], "left")

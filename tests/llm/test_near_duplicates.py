@@ -14,7 +14,7 @@ from brimwatch.llm.components import connected_components
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, run_sql, tuples
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, settings
 
 
 def brute_force(rows, percent):
@@ -116,10 +116,12 @@ def test_the_estimate_is_corrected_for_chance_collisions(spark, bits):
         assert truth < 0.8 or least >= scheme.least_estimate
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, in_one_task):
     chain, star = [(number, number + 1) for number in range(200)], [(900, number) for number in range(500, 600)]
     links = [*chain, *star, (7777, 7777)]
-    labels = dict(tuples(connected_components(frame(spark, "a bigint, b bigint", links))))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        labels = dict(tuples(connected_components(frame(spark, "a bigint, b bigint", links))))
     assert sorted(Counter(labels.values()).values()) == [1, 101, 201]
     assert labels[0] == labels[200] != labels[500] == labels[900]
     assert all(labels[name] == name for name in labels.values())
