@@ -12,11 +12,11 @@ from xxhash import xxh3_64_intdigest
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to about 2 MB of `text`, which bounds the arrays that a task derives from them."""
+    """Cut batches down to about 1 MB of `text`, which bounds the arrays that a task derives from them."""
     for batch in batches:
         ends = np.cumsum(compute.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // _BATCH_BYTES)) + 1
