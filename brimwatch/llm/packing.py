@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brimwatch.llm.arrays import bounds_of, small_batches
-from brimwatch.llm.corpus import keyed, spread, utf8
+from brimwatch.llm.corpus import keyed, task_count, utf8
 from brimwatch.llm.sharding import scatter
 from brimwatch.llm.tokenization import TOKEN_ID, Encoder, SharedEncoder
 from brimwatch.operators.running import number_rows
@@ -159,13 +159,16 @@ def pack_sequences(
     """
     if not tiers or min(tiers) < 1:
         raise ValueError("tiers must be one or more positive sizes")
-    shared = SharedEncoder(docs.sparkSession, tokenizer_path)
+    spark = docs.sparkSession
+    shared = SharedEncoder(spark, tokenizer_path)
 
     def pack(bucket: pa.Table) -> pa.Table:
         return _pack_bucket(shared.get(), end_id, sorted(set(tiers)), bucket)
 
-    scattered = scatter(keyed(docs).select("doc_id", utf8()), seed, bucket_bytes).select("bucket", "draw", "record.*")
-    return spread(scattered, "bucket").groupBy("bucket").applyInArrow(pack, from_arrow_schema(_SEQUENCES))
+    scattered = scatter(keyed(docs).select("doc_id", utf8()), seed, bucket_bytes)
+    # Hashing the buckets to tasks would give some of them several and others none.
+    in_turn = scattered.selectExpr("int(bucket)", "draw", "record.*").repartitionById(task_count(spark), "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
 def balance_steps(sequences: DataFrame, ranks: int = 8, tokens_per_rank: int = 8192, seed: int = 0) -> DataFrame:
