@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from brimwatch.llm.corpus import attach
 from brimwatch.session import staged
 
-# With Spark's default batch size, a task simplifies a million links at a time.
+# A task simplifies about this many links at a time, which are so many batches of Spark's default size.
+_LINKS_PER_TASK = 1_000_000
 _BATCHES_AT_ONCE = 100
 
 
@@ -41,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     settles such a star at once. Later passes use random orders, so even a long chain shrinks by a constant share
     each time.
     """
-    stars = links.select("a", "b").distinct().mapInArrow(_as_stars, "a bigint, b bigint")
+    stored = staged(links.select("a", "b"))
+    stars = stored.coalesce(1 + stored.count() // _LINKS_PER_TASK).mapInArrow(_as_stars, "a bigint, b bigint")
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # A checkpoint would hand on its plan's size estimate, whose digits multiply with every pass.
     edges = staged(stars.select(F.inline(both_ways)))

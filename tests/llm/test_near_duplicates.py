@@ -8,13 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brimwatch.llm import bucket_tiles, jobs, jobs_sql
+from brimwatch.llm import bucket_tiles, components, jobs, jobs_sql
 from brimwatch.llm.arrays import random_words
-from brimwatch.llm.components import connected_components
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, run_sql, tuples
-from tests.support import assert_same_rows, dicts, frame, settings
+from tests.support import assert_same_rows, dicts, frame
 
 
 def brute_force(rows, percent):
@@ -116,12 +115,12 @@ def test_the_estimate_is_corrected_for_chance_collisions(spark, bits):
         assert truth < 0.8 or least >= scheme.least_estimate
 
 
-@pytest.mark.parametrize("in_one_task", ["true", "false"])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, in_one_task):
+@pytest.mark.parametrize("links_per_task", [10, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", links_per_task)
     chain, star = [(number, number + 1) for number in range(200)], [(900, number) for number in range(500, 600)]
     links = [*chain, *star, (7777, 7777)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
-        labels = dict(tuples(connected_components(frame(spark, "a bigint, b bigint", links))))
+    labels = dict(tuples(components.connected_components(frame(spark, "a bigint, b bigint", links).repartition(8))))
     assert sorted(Counter(labels.values()).values()) == [1, 101, 201]
     assert labels[0] == labels[200] != labels[500] == labels[900]
     assert all(labels[name] == name for name in labels.values())
