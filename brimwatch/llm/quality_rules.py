@@ -31,7 +31,7 @@ BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 _WORD = r"\S+"
 # Most of a text is such runs. With a single letter in place of each, all other patterns find as much as before.
-_LOWER_CASE_RUN = "[a-zß-öø-ÿ][a-zß-öø-ÿ ]*[a-zß-öø-ÿ]"
+_LOWER_CASE_RUN = r"\p{Ll}[\p{Ll} ]*\p{Ll}"
 _SYMBOL = r"[#*$%&|<>]"
 _WORD_WITHOUT_LETTER = r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)"
 _LINE_THAT_ENDS_A_SENTENCE = r"""[.?。]["')”»]*+[ \t\r]*+(?:\n|\z)"""
@@ -68,29 +68,42 @@ RULES = (
 )
 
 
-def _windows(words: Column, form: Callable[[Column, list[Column]], Column]) -> Column:
-    """`form(start, words of the window)` for every window of a text that has at least one."""
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    return F.transform(starts, lambda start: form(start, [words[start + step] for step in range(_REPEAT_WINDOW)]))
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of an array sorted by `key` that share their key with another."""
+
+    def has_twin(item: Column, index: Column) -> Column:
+        return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+    return F.filter(ordered, has_twin)
 
 
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
     """Count the words in windows that a text holds more than once. Nothing leaves its row.
 
-    Hashes show cheaply that most texts repeat no window. The others sort their windows, word for word.
+    Windows are sorted as numbers, with a hash in the upper half and their place in the lower. Only the few
+    that share a hash are spelled out and compared word for word.
     """
-    words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
-    n_windows = F.size(words) - _REPEAT_WINDOW + 1
-    may_repeat = F.size(F.array_distinct(_windows(words, lambda _, window: F.xxhash64(*window)))) < n_windows
-    spelled = _windows(words, lambda at, window: F.struct(F.concat_ws(" ", *window).alias("text"), at.alias("at")))
+    words, starts = F.col("words"), F.col("starts")
+    last_start = F.size(words) - _REPEAT_WINDOW
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], *(words[at + step] for step in range(1, _REPEAT_WINDOW))]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
 
-    def has_twin(window: Column, index: Column) -> Column:
-        return (window.text == F.get(windows, index - 1).text) | (window.text == F.get(windows, index + 1).text)
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
 
+    numbers = F.when(last_start > 0, F.sort_array(F.transform(F.sequence(F.lit(0), last_start), hashed)))
+    suspects = F.transform(_with_twin(F.col("numbers"), lambda number: F.shiftright(number, 32)), spelled)
     new_words = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
     return (
-        texts.withColumn("windows", pinned(F.when(n_windows > 1, F.when(may_repeat, F.sort_array(spelled)))))
-        .withColumn("starts", pinned(F.sort_array(F.filter(windows, has_twin).at)))
+        # Not pinned: in a projection the sort is compiled, while a generator would box every number.
+        texts.withColumn("numbers", numbers)
+        .withColumn("suspects", pinned(F.sort_array(suspects)))
+        .withColumn("starts", pinned(F.sort_array(_with_twin(F.col("suspects"), lambda suspect: suspect.text).at)))
         .withColumn("n_repeat_words", F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)))
     )
 

@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from brimwatch.llm import jobs
-from brimwatch.llm.quality_rules import BASE_SIGNALS, Rule, drop_low_quality, fit_label_model, judge_quality
+from brimwatch.llm.quality_rules import (
+    BASE_SIGNALS,
+    Rule,
+    drop_low_quality,
+    fit_label_model,
+    judge_quality,
+    text_signals,
+)
 from tests.llm.support import ODD_ROWS, assert_rows_kept, documents, prose, stored_texts, tuples
 from tests.support import by
 
@@ -47,6 +54,18 @@ def test_counts_of_random_scraps_and_odd_rows(spark):
     assert_counts_are_right(judge_quality(documents(spark, rows, clashing=True))[0], rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs agree in 32 bits of their hashes.
+    text = " ".join(map(str, [*range(300_000), *range(7)]))
+    repeating = text_signals(documents(spark, [(1, text)])).where("n_repeat_words > 0")
+    assert tuples(repeating, "n_repeat_words") == [(14,)]
+
+
+def test_letters_and_capitals_are_counted_in_any_script(spark):
+    signals = text_signals(documents(spark, [(1, "Добрый день, καλή μέρα 42 Été 容量.")]))
+    assert tuples(signals, "n_letters", "n_capitals", "n_letterless_words", "n_sentence_lines") == [(23, 2, 1, 1)]
+
+
 def test_the_label_model_finds_the_accuracies_without_labels():
     rng, accuracies = random.Random(1), (0.95, 0.85, 0.75, 0.6, 0.55)
 
