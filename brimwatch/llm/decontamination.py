@@ -21,8 +21,10 @@ from brimwatch.session import checkpoint
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = rf"[^{_SEPARATORS}]+"
+# Java tests the ranges of a character class one by one, so two named classes are several times as fast.
+_WORD_CHARACTERS = r"\p{Alnum}\P{ASCII}"
+_WORD = f"[{_WORD_CHARACTERS}]+"
+_SEPARATORS = f"[^{_WORD_CHARACTERS}]*"
 
 
 def _words(text: Column | str) -> Column:
@@ -120,9 +122,9 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
     marked = attach(keyed(docs), find_contamination(docs, benchmark, window_words).drop("items"), KEY, "left")
     is_hit = F.col("hit_words").isNotNull()
     # Every word with the separators that follow it.
-    pieces = F.regexp_extract_all("text", F.lit(rf"{_WORD}[{_SEPARATORS}]*"), 0)
+    pieces = F.regexp_extract_all("text", F.lit(_WORD + _SEPARATORS), 0)
     clean = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "hit_words")
-    lead = F.regexp_extract("text", rf"^[{_SEPARATORS}]*", 0)
+    lead = F.regexp_extract("text", f"^{_SEPARATORS}", 0)
     rest = F.concat_ws("", lead, F.transform(clean, lambda number: F.col("pieces")[number]))
     edited = F.col("record").withField("text", F.when(is_hit, rest).otherwise(F.col("record.text")))
     return marked.withColumn("pieces", pinned(F.when(is_hit, pieces))).select(edited.alias("row")).select("row.*")

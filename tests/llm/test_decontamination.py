@@ -54,6 +54,14 @@ def test_cutting_spans_leaves_the_rest_of_the_text_alone(spark):
     assert [text for _, text in sorted(tuples(cut))] == expected
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    codes = [*range(300), 0x2003, 0x3002, 0xFFFF, 0x1F600]
+    docs = documents(spark, [(code, f"a{chr(code)}b") for code in codes])
+    report = contamination_report(docs, benchmark(spark, [(1, "a b")]))
+    expected = [(code, 2, 2) if code < 128 and not chr(code).isalnum() else (code, 1, 0) for code in codes]
+    assert sorted(tuples(report, "doc_id", "n_words", "n_hit")) == expected
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split(" ")[-15:])
     docs, items = documents(spark, ODD_ROWS, clashing=True), benchmark(spark, [(1, ending), (2, prose("six"))])
