@@ -51,3 +51,16 @@ def chunk_bounds(text: bytes) -> list[int]:
 def chunk_digests(text: bytes, bounds: list[int]) -> np.ndarray:
     digests = (xxh3_64_intdigest(text[start:stop]) for start, stop in pairwise(bounds))
     return np.fromiter(digests, np.uint64, len(bounds) - 1).view(np.int64)
+
+
+def may_repeat(bounds: np.ndarray, shared: list[int], starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which spans of a text another text may hold, if other texts have only the chunks numbered in `shared`.
+
+    A span that holds a chunk and all the bytes that decide its two cuts brings that chunk wherever it stands.
+    Nothing else rules a span out, so one without cuts, such as a short phrase said many times, may always repeat.
+    """
+    is_own = np.ones(len(bounds) - 1, bool)
+    is_own[shared] = False
+    own_starts = bounds[:-1][is_own] - RADIUS - _HASH_BITS
+    own_stops = bounds[1:][is_own] + RADIUS
+    return own_stops.searchsorted(stops, "right") <= own_starts.searchsorted(starts)

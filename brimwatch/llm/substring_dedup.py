@@ -1,15 +1,14 @@
 """Removing long passages that an earlier document holds too, by content-defined chunking.
 
-Every text is cut into chunks, and each chunk belongs to the first document that has its digest. A run of
-chunks that belong to others marks a repeated passage, except for the two chunks in which the passage begins
-and ends. So the run is extended byte by byte against the owners' text around its outer chunks. That gives the
-passage's exact limits, and its exact length decides whether it goes.
+Every text is cut into chunks. A chunk that no other document has cannot lie deep inside a repeated passage,
+which rules out most of the corpus. In all the rest, each window of fifty words belongs to the first document
+that has its digest, and goes from all later ones. The windows of a passage cover it exactly, so it is found
+whatever stands around it, wherever else its chunks occur, and also if it holds no whole chunk.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import batched, pairwise
-from os.path import commonprefix
+from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.llm.arrays import list_array, small_batches
-from brimwatch.llm.chunking import RADIUS, chunk_bounds, chunk_digests
-from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8
+from brimwatch.llm.chunking import chunk_bounds, chunk_digests, may_repeat
+from brimwatch.llm.corpus import KEY, keyed, merge, utf8
+from brimwatch.llm.word_windows import span_digests, trimmed_windows, word_windows
 from brimwatch.session import checkpoint, staged, temporary_stages
 
 MIN_WORDS = 50
 
-# A shorter run of repeated chunks is a common phrase, not part of a passage.
-_MIN_RUN_BYTES = 64
-# How far a run is extended at each end: five chunks, where one or two are needed.
-_CONTEXT_BYTES = 10 * RADIUS
-# A longer run of bytes without white space counts as several words, as in scripts that use no spaces.
-_MAX_WORD_BYTES = 40
-_WORD = re.compile(rb"\S{1,%d}" % _MAX_WORD_BYTES)
-_REST_OF_WORD = re.compile(rb"\S{0,%d}(?=\s)" % _MAX_WORD_BYTES)
 # Texts are compared with a space for each line end or tab, so wrapping a passage anew does not hide it.
 _AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
-_CHUNKED = "id_key bigint, text_key bigint, digests array<bigint>, bounds array<int>"
+_CHUNKED = "id_key bigint, text_key bigint, digests array<bigint>"
+_WINDOWED = f"{_CHUNKED}, numbers array<int>"
 _EDIT = "struct<text: binary, removed_spans: array<struct<start: int, stop: int>>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
@@ -45,102 +38,82 @@ def _unwrapped(texts: pa.Array) -> list[bytes]:
 
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        texts = _unwrapped(batch["text"])
-        bounds = list(map(chunk_bounds, texts))
+        digests = [chunk_digests(text, chunk_bounds(text)) for text in _unwrapped(batch["text"])]
+        yield pa.record_batch({**{name: batch[name] for name in KEY}, "digests": list_array(digests, np.int64)})
+
+
+def _with_owners(pieces: DataFrame) -> DataFrame:
+    """The `pieces` whose `digest` several documents have, with the first of those as `owner`."""
+    holders = pieces.groupBy("digest").agg(
+        F.min("id_key").alias("owner"), F.max("id_key").alias("last"), F.count("*").alias("count")
+    )
+    shared = staged(holders.where("owner < last").drop("last"))
+    return merge(pieces, shared.drop("count"), ["digest"], sizes=shared)
+
+
+def _shared_chunks(texts: DataFrame) -> DataFrame:
+    """For each text, the numbers of its chunks that another document has too, as `shared`."""
+    chunks = staged(texts.mapInArrow(_chunk, _CHUNKED)).select(*KEY, F.posexplode("digests").alias("number", "digest"))
+    return _with_owners(chunks).groupBy(*KEY).agg(F.collect_set("number").alias("shared"))
+
+
+def _open_windows(text: bytes, shared: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digests and numbers of the windows that no chunk rules out. Trimmed ones come last and have no number."""
+    starts, stops = word_windows(text, min_words)
+    is_open = partial(may_repeat, np.array(chunk_bounds(text)), shared)
+    numbers = np.flatnonzero(is_open(starts, stops))
+    trimmed = trimmed_windows(text, starts, stops, is_open)
+    return span_digests(text, chain(zip(starts[numbers].tolist(), stops[numbers].tolist()), trimmed)), numbers
+
+
+def _window(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        texts = zip(_unwrapped(batch["text"]), batch["shared"].to_pylist())
+        digests, numbers = zip(*(_open_windows(text, shared or [], min_words) for text, shared in texts))
         yield pa.record_batch({
             **{name: batch[name] for name in KEY},
-            "digests": list_array(list(map(chunk_digests, texts, bounds)), np.int64),
-            "bounds": list_array(bounds, np.int32),
+            "digests": list_array(digests, np.int64),
+            "numbers": list_array(numbers, np.int32),
         })
 
 
-def _run_ends(texts: DataFrame) -> DataFrame:
-    """Both ends of every run of chunks that earlier documents own: `run`, `place`, and the chunk there."""
-    chunks = (
-        staged(texts.mapInArrow(_chunk, _CHUNKED))
-        .select(*KEY, "bounds", F.posexplode("digests").alias("number", "digest"))
-        .selectExpr(*KEY, "digest", "bounds[number] AS start", "bounds[number + 1] AS stop")
+def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """For each text, the windows that earlier documents own: the `firsts` and `lasts` of their runs, by number."""
+    windows = (
+        staged(texts.mapInArrow(partial(_window, min_words), _WINDOWED))
+        .select(*KEY, "numbers", F.posexplode("digests").alias("place", "digest"))
+        .selectExpr(*KEY, "digest", "get(numbers, place) AS number")
     )
-    holders = chunks.groupBy("digest").agg(
-        F.min("id_key").alias("owner"), F.max("id_key").alias("last"), F.count("*").alias("count")
-    )
-    shared = staged(holders.where("owner < last").drop("last"))
-    repeats = merge(chunks, shared.drop("count"), ["digest"], sizes=shared).where("owner < id_key")
     return (
-        repeats.groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "digest", "owner"))).alias("found"))
-        .selectExpr(
-            *KEY,
-            "filter(found, (chunk, i) -> NOT chunk.start <=> get(found, i - 1).stop) AS head",
-            "filter(found, (chunk, i) -> NOT chunk.stop <=> get(found, i + 1).start) AS tail",
-        )
-        .select(*KEY, F.inline(F.arrays_zip("head", "tail")))
-        .where(f"tail.stop - head.start >= {_MIN_RUN_BYTES}")
+        _with_owners(windows)
+        .where("owner < id_key AND number IS NOT NULL")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("number")).alias("found"))
         .selectExpr(
             *KEY,
-            "head.start AS run",
-            """stack(2, head.start, head.digest, head.owner, tail.stop, tail.digest, tail.owner)
-                AS (place, digest, owner)""",
+            "filter(found, (number, i) -> NOT number - 1 <=> get(found, i - 1)) AS firsts",
+            "filter(found, (number, i) -> NOT number + 1 <=> get(found, i + 1)) AS lasts",
         )
     )
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes before and after the first occurrence of each `wanted` chunk in its owner's text."""
-    schema = pa.schema([("digest", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
-    for batch in small_batches(batches):
-        found = []
-        for text, wanted in zip(_unwrapped(batch["text"]), map(set, batch["wanted"].to_pylist())):
-            bounds = chunk_bounds(text)
-            for digest, (start, stop) in zip(chunk_digests(text, bounds).tolist(), pairwise(bounds)):
-                if digest in wanted:
-                    wanted.remove(digest)
-                    before, after = text[max(0, start - _CONTEXT_BYTES) : start], text[stop : stop + _CONTEXT_BYTES]
-                    found.append({"digest": digest, "before": before, "after": after})
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _whole_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
-    """Shrink a span until it splits no word, or in a very long word at least no character."""
-
-    def splits_word(place: int) -> bool:
-        return 0 < place < len(text) and len(text[place - 1 : place + 1].strip()) == 2
-
-    def splits_character(place: int) -> bool:
-        return place < len(text) and text[place] & 0xC0 == 0x80
-
-    if splits_word(start) and (rest := _REST_OF_WORD.match(text, start, stop)):
-        start = rest.end()
-    if splits_word(stop) and (rest := _REST_OF_WORD.match(text[start:stop][: -_MAX_WORD_BYTES - 2 : -1])):
-        stop -= rest.end()
-    while splits_character(start):
-        start += 1
-    while splits_character(stop):
-        stop -= 1
-    # One byte of white space stays, so that the words on both sides do not run together.
-    keeps_gap = 0 < start and stop < len(text) and text[start : start + 1].isspace()
-    return start + keeps_gap, stop
-
-
-def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """The spans to remove, given the two `ends` of each run in order."""
-    extended: list[list[int]] = []
-    for head, tail in batched(ends, 2):
-        start, stop = head["place"], tail["place"]
-        start -= len(commonprefix([text[max(0, start - _CONTEXT_BYTES) : start][::-1], head["before"][::-1]]))
-        stop += len(commonprefix([text[stop : stop + _CONTEXT_BYTES], tail["after"]]))
-        while extended and start <= extended[-1][1]:
-            earlier_start, earlier_stop = extended.pop()
-            start, stop = min(start, earlier_start), max(stop, earlier_stop)
-        extended.append([start, stop])
-    spans = (_whole_words(text, start, stop) for start, stop in extended)
-    return [(start, stop) for start, stop in spans if len(_WORD.findall(text, start, stop)) >= min_words]
-
-
-def _cut(min_words: int, texts: pa.Array, ends: pa.Array) -> pa.Array:
+def _passages(text: bytes, firsts: list[int], lasts: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The spans to remove, given the first and the last window of each run in order."""
+    starts, stops = word_windows(text, min_words)
+    spans: list[tuple[int, int]] = []
+    content_stop = len(text.rstrip())
+    for start, stop in zip(starts[firsts].tolist(), stops[lasts].tolist()):
+        if not text[spans[-1][1] if spans else 0 : start].strip():
+            start = spans.pop()[0] if spans else 0
+        spans.append((start, len(text) if stop == content_stop else stop))
+    # Of the gaps on both sides, one is enough to keep the words that are left from running together.
+    return [(start, stop + (text[start - 1 : start] == text[stop : stop + 1] == b" ")) for start, stop in spans]
+
+
+def _cut(min_words: int, texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
     rests, removed = [], []
-    for text, own_ends in zip(texts.to_pylist(), ends):
-        spans = _passages(text.translate(_AS_SPACES), own_ends.as_py(), min_words) if text else []
+    for text, *runs in zip(texts.to_pylist(), firsts.to_pylist(), lasts.to_pylist()):
+        spans = _passages(text.translate(_AS_SPACES), *runs, min_words) if text else []
         limits = [0, *(place for span in spans for place in span), None]
         rests.append(b"".join(text[start:stop] for start, stop in batched(limits, 2)) if spans else None)
         removed.append(spans)
@@ -153,23 +126,19 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     rows = keyed(docs).select(*KEY, "doc_id", "record", utf8())
+    texts = rows.select(*KEY, "text")
     with temporary_stages(docs.sparkSession):
-        ends = checkpoint(_run_ends(rows.select(*KEY, "text")))
-
-    wanted = checkpoint(ends.groupBy(F.col("owner").alias("id_key")).agg(F.collect_set("digest").alias("wanted")))
-    owner_texts = attach(rows.select("id_key", "text"), wanted, ["id_key"])
-    found = owner_texts.mapInArrow(_surroundings, "digest bigint, before binary, after binary")
-    contexts = staged(found.groupBy("digest").agg(F.max("before").alias("before"), F.max("after").alias("after")))
-    in_order = F.sort_array(F.collect_list(F.struct("run", "place", "before", "after")))
-    by_document = staged(merge(ends, contexts, ["digest"]).groupBy(*KEY).agg(in_order.alias("ends")))
+        shared = checkpoint(_shared_chunks(texts))
+    with temporary_stages(docs.sparkSession):
+        repeated = checkpoint(_repeated_windows(merge(texts, shared, KEY, "left"), min_words))
 
     @F.arrow_udf(_EDIT)
-    def cut(texts: pa.Array, run_ends: pa.Array) -> pa.Array:
-        return _cut(min_words, texts, run_ends)
+    def cut(own_texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        return _cut(min_words, own_texts, firsts, lasts)
 
-    edit = cut(F.when(F.col("ends").isNotNull(), F.col("record.text").cast("binary")), "ends")
+    edit = cut(F.when(F.col("firsts").isNotNull(), F.col("record.text").cast("binary")), "firsts", "lasts")
     return (
-        merge(rows.drop("text"), by_document, KEY, "left")
+        merge(rows.drop("text"), repeated, KEY, "left")
         .select("doc_id", "record", edit.alias("edit"))
         .selectExpr("doc_id", "record", "coalesce(string(edit.text), record.text) AS text", "edit.removed_spans")
     )
@@ -178,11 +147,10 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text` that is left, `removed_bytes` and `removed_spans`.
 
-    A passage of `min_words` words or more goes if documents with lesser ids hold it too, so its first
-    occurrence stays. It must agree byte for byte, except that a line end or tab equals a space. Repeated
-    stretches that touch are one passage. A span gives its `start` and `stop` in the UTF-8 bytes of the original
-    text. A passage is found through the whole chunks in it. One of fifty ordinary words has several, but one
-    under about 200 bytes, or one that only repeats a few characters, may have none.
+    Every passage of `min_words` words or more goes if a document with a lesser id holds it too, so its first
+    occurrence stays. It must agree byte for byte, except that a line end or tab equals a space. In the earlier
+    document, punctuation may cling to its ends. Passages that touch make one span, which gives its `start` and
+    `stop` in the UTF-8 bytes of the original text. Texts are compared by 64-bit digests.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Repeats within a
     document stay. Rows that share an id take nothing from each other, and rows without an id count as one

@@ -1,0 +1,70 @@
+"""The shortest spans of a text that hold a given number of words. All white space must be spaces."""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, product
+
+import numpy as np
+from xxhash import xxh3_64_intdigest
+
+# A longer run of bytes without white space counts as several words, as in scripts that use no spaces.
+_MAX_WORD_BYTES = 40
+# The punctuation and symbols of ASCII, Latin-1, U+2000 to U+2FFF and CJK text, in UTF-8.
+_MARK = re.compile(rb"[!-/:-@\[-`{-~]|\xc2.|\xe2..|\xe3\x80.")
+
+
+def word_windows(text: bytes, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of all windows, in order. In a very long word, they lie between any two characters."""
+    padded = np.frombuffer(b" " + text + b" ", np.uint8)
+    filled = padded != ord(" ")
+    edges = np.flatnonzero(filled[1:] != filled[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    is_long = stops - starts > _MAX_WORD_BYTES
+    if not is_long.any():
+        stops = stops[n_words - 1 :]
+        return starts[: len(stops)], stops
+
+    places = np.flatnonzero(filled[1:])[np.repeat(is_long, stops - starts)]
+    inner = places[filled[places] & (padded[places + 1] & 0xC0 != 0x80)]
+    starts, stops = np.union1d(starts, inner), np.union1d(stops, inner)
+    weights = np.where(np.isin(starts, places), stops - starts, _MAX_WORD_BYTES)
+    firsts, lasts = _shortest_ranges(weights, (n_words - 1) * _MAX_WORD_BYTES + 1)
+    return starts[firsts], stops[lasts]
+
+
+def _shortest_ranges(weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last items of the shortest range from each item, and of that up to each, that weighs `least`."""
+    count, totals = len(weights), np.cumsum(weights)
+    before, items = totals - weights, np.arange(count)
+    firsts = np.concatenate([items, before.searchsorted(totals - least, "right") - 1])
+    lasts = np.concatenate([totals.searchsorted(before + least), items])
+    return np.divmod(np.unique((firsts * count + lasts)[(firsts >= 0) & (lasts < count)]), count)
+
+
+def trimmed_windows(
+    text: bytes, starts: np.ndarray, stops: np.ndarray, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, int]]:
+    """The windows shortened to a punctuation mark in their first or last word, as when a quotation loses its quotes.
+
+    `wanted` chooses among the windows by the spans between their outer words.
+    """
+    spaces = np.flatnonzero(np.frombuffer(b" " + text + b" ", np.uint8) == ord(" ")) - 1
+    heads = np.minimum(spaces[spaces.searchsorted(starts)], starts + _MAX_WORD_BYTES)
+    tails = np.maximum(spaces[spaces.searchsorted(stops) - 1] + 1, stops - _MAX_WORD_BYTES)
+    chosen = np.flatnonzero(wanted(heads, tails))
+    if not len(chosen):
+        return
+    # A very long word has windows at all its characters already.
+    is_long = np.diff(spaces) - 1 > _MAX_WORD_BYTES
+    heads = np.where(is_long[spaces.searchsorted(starts) - 1], starts, heads)
+    tails = np.where(is_long[spaces.searchsorted(stops) - 1], stops, tails)
+    for start, head, tail, stop in zip(*(places[chosen].tolist() for places in (starts, heads, tails, stops))):
+        if _MARK.search(text, start, head - 1) or _MARK.search(text, tail + 1, stop):
+            later = [mark.end() for mark in _MARK.finditer(text, start, head - 1)]
+            sooner = [mark.start() for mark in _MARK.finditer(text, tail + 1, stop)]
+            yield from islice(product([start, *later], [stop, *sooner]), 1, None)
+
+
+def span_digests(text: bytes, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    digests = (xxh3_64_intdigest(text[start:stop]) for start, stop in spans)
+    return np.fromiter(digests, np.uint64).view(np.int64)

@@ -94,6 +94,43 @@ def test_no_fifty_words_of_the_corpus_are_left_in_two_documents(spark, corpus_di
     assert set() < repeating(before) <= changed <= repeating(before, width=25)
 
 
+def words_left(rows, width=50):
+    """By brute force, the words of each document that lie in no window which an earlier document has."""
+    owners, left = {}, {}
+    for doc_id, text in sorted(rows):
+        words, gone = text.split(), set()
+        for start in range(len(words) - width + 1):
+            if owners.setdefault(tuple(words[start : start + width]), doc_id) != doc_id:
+                gone.update(range(start, start + width))
+        left[doc_id] = [word for place, word in enumerate(words) if place not in gone]
+    return left
+
+
+def words_kept(spark, rows, width=50):
+    found = tuples(repeated_passages(documents(spark, rows), width), "doc_id", "text")
+    return {doc_id: text.split() for doc_id, text in found}
+
+
+def test_a_passage_goes_whole_although_its_parts_stand_earlier_in_other_contexts(spark):
+    texts = []
+    for number in range(60):
+        words = prose(f"passage {number}", 49 + number % 12).split()
+        head, middle, tail, passage = map(" ".join, (words[:25], words[5:-5], words[-25:], words))
+        for part in (head, tail, middle, passage, passage):
+            own = f"{len(texts)}{prose(len(texts), 30)}{len(texts)}"
+            texts.append(f"{own}\n{part}\n{own}")
+    rows = list(enumerate(texts))
+    kept = words_kept(spark, rows)
+    assert kept == words_left(rows)
+    assert Counter(len(kept[doc_id]) for doc_id, _ in rows[4::5]) == {2 * 30: 55, 2 * 30 + 49: 5}
+
+
+def test_a_passage_goes_although_its_first_document_has_it_in_quotes(spark):
+    first, second = prose("first", 50), prose("second", 50)
+    rows = [(1, f'One "{first}", and “{second}” too'), (2, f"Two {first} three {second} four")]
+    assert dict(tuples(repeated_passages(documents(spark, rows)), "doc_id", "text"))[2] == "Two three four"
+
+
 def test_text_without_spaces_is_cut_between_characters(spark):
     rng = random.Random(5)
     passage = "".join(chr(rng.randrange(0x4E00, 0x5000)) for _ in range(900))
