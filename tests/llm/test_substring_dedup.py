@@ -131,6 +131,22 @@ def test_a_passage_goes_although_its_first_document_has_it_in_quotes(spark):
     assert dict(tuples(repeated_passages(documents(spark, rows)), "doc_id", "text"))[2] == "Two three four"
 
 
+UNUSUAL_PASSAGES = {
+    "periodic": ["click here now " * 40, "a " * 50],
+    "periodic ends": [f"{'click here now ' * 40}{prose('between', 60)} {'buy it ' * 100}"],
+    "short words": [" ".join(random.Random(seed).choices("0123456789", k=50)) for seed in range(20)],
+}
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", UNUSUAL_PASSAGES)
+def test_passages_with_few_or_no_cuts_go_whole(spark, kind):
+    passages = UNUSUAL_PASSAGES[kind]
+    rows = [(doc_id, f"Before{doc_id} {text.strip()} after{doc_id}") for doc_id, text in enumerate(passages * 2)]
+    rests = {doc_id: [f"Before{doc_id}", f"after{doc_id}"] for doc_id, _ in rows[len(passages) :]}
+    assert words_kept(spark, rows) == {doc_id: text.split() for doc_id, text in rows} | rests
+
+
 def test_text_without_spaces_is_cut_between_characters(spark):
     rng = random.Random(5)
     passage = "".join(chr(rng.randrange(0x4E00, 0x5000)) for _ in range(900))
