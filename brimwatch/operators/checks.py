@@ -1,21 +1,65 @@
 """Building blocks for data-quality checks.
 
 A check counts violations. Its result is a row of `table_name`, `check_name`, `violations` and `passed`,
-which it gives even for an empty table. The checks of one `tally` share a single pass over their table.
+which it gives even for an empty table. The checks of one `tally` share a single pass over their table. Those of
+an `Audit` need no pass of their own: they are counted while their table is being written.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
 
+from brimwatch.session import observed
 from brimwatch.tables import Table
 
+T = TypeVar("T")
+
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
 
+class Audit(NamedTuple):
+    """Checks that are counted as `rows` go by. `violations` are aggregates without DISTINCT or FILTER."""
+
+    rows: DataFrame
+    table_name: str
+    violations: Mapping[str, Column]
+
+    def during(self, action: Callable[[DataFrame], T]) -> tuple[T, dict[str, int]]:
+        """The result of an `action` that reads the rows once, and the count of each check."""
+
+        def without_placeholders(rows: DataFrame) -> T:
+            return action(rows.where("is_row") if "is_row" in rows.columns else rows)
+
+        return observed(self.rows, without_placeholders, **self.violations)
+
+
+def in_groups(
+    rows: DataFrame, table: Table, key: Sequence[str] = (), expected: DataFrame | None = None, **figures: str
+) -> DataFrame:
+    """`rows` in the stored order of `table`, each with what an `Audit` needs to know about its group.
+
+    A group is the rows that share `key`, the leading columns of that order, by default all. It is marked once, by
+    `is_first`, and each of `figures` is an aggregate over it. The sort that the table needs anyway does the work.
+
+    Each `expected` key joins its group as a placeholder, so that even a group without rows is seen. Only the
+    others have `is_row`.
+    """
+    key = list(key or table.order)
+    rows = rows.withColumn("is_row", F.lit(True))
+    if expected is not None:
+        rows = combine([rows, expected.selectExpr(*key, "false AS is_row")])
+    in_order = Window.partitionBy(*key).orderBy(*(table.order[len(key) :] or key))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.repartitionByRange(*key).withColumns({
+        "is_first": F.row_number().over(in_order) == 1,
+        **{name: F.expr(figure).over(whole) for name, figure in figures.items()},
+    })
+
+
 def offending(condition: Column | str) -> Column:
     """Counts the rows for which `condition`, a column or SQL text, is true."""
     return F.expr(f"count_if({condition})") if isinstance(condition, str) else F.count_if(condition)

@@ -32,9 +32,11 @@ def group_quantile(rows: DataFrame, keys: Sequence[str], column: str, quantile:
     return found.unionByName(large_group_quantiles(heavy, keys, {column: column}, quantile, max_values))
 
 
-def overall_quantile(rows: DataFrame, column: str, quantile: float, max_values: int) -> float | None:
-    """The quantile of one column of a whole stored or checkpointed table."""
-    if rows.count() > max_values:
+def overall_quantile(
+    rows: DataFrame, column: str, quantile: float, max_values: int, row_count: int | None = None
+) -> float | None:
+    """The quantile of one column of a whole stored or checkpointed table. A known `row_count` saves a pass."""
+    if (rows.count() if row_count is None else row_count) > max_values:
         return large_group_quantiles(rows, [], {column: column}, quantile, max_values).first()[0]
     return _by_sorting(rows, [], column, quantile).first()[0]
 

@@ -12,7 +12,7 @@ from brimwatch.functions.capacity import forecast_headroom, months_until, risk_l
 from brimwatch.functions.columns import floor_at_zero, percent, translate
 from brimwatch.operators.quantiles import overall_quantile
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import checkpoint
+from brimwatch.session import checkpoint, observed
 from brimwatch.vocabulary import HORIZONS, RISK_ACTIONS, THRESHOLDS
 
 
@@ -89,8 +89,8 @@ def cluster_outlook(history: DataFrame, forecast: DataFrame, policy: Policy = DE
 
 def with_growth_threshold(clusters: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the exact growth quantile of all clusters and `is_fast`. Ties are in, so the fastest always is."""
-    clusters = checkpoint(clusters)
-    threshold = overall_quantile(clusters, "monthly_growth_tb", policy.growth_quantile, policy.max_group_rows)
+    clusters, size = observed(clusters, checkpoint, row_count=F.count("*"))
+    threshold = overall_quantile(clusters, "monthly_growth_tb", policy.growth_quantile, policy.max_group_rows, **size)
     limit = F.lit(threshold).cast("double")
     return clusters.withColumns({"growth_p75_tb": limit, "is_fast": F.col("monthly_growth_tb") >= limit})
 

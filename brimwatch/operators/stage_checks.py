@@ -1,18 +1,23 @@
-"""What each stage's result must satisfy before it is stored. Every function returns check results."""
+"""What each stage's result must satisfy before it is published.
 
-from pyspark.sql import Column, DataFrame
+An `audit_` function gives checks that are counted while the stage writes or checkpoints the rows. A `check_`
+function gives the results of a query of its own, for what needs another grouping than the table's order.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimwatch import tables
 from brimwatch.functions.columns import or_zero
 from brimwatch.operators import profiling, traces
 from brimwatch.operators.checks import (
+    Audit,
     combine,
     differences,
+    in_groups,
     offending,
     outside,
     presence,
-    repeated,
     side_by_side,
     tally,
     unless_some,
@@ -33,29 +38,34 @@ from brimwatch.vocabulary import (
 
 INVENTORY_PROBLEMS = ("no_spec", "bad_label", "bad_usable", "out_of_range")
 
+_IS_REPEAT = "NOT is_first"
+
 
-def check_profile(profiles: DataFrame, policy: Policy) -> DataFrame:
+def audit_profiles(profiles: DataFrame, policy: Policy) -> Audit:
     """There must be traces, and none of the profiled ones may have a format fault."""
     faults = {name: offending(fault) for name, fault in profiling.format_faults(policy).items()}
-    return tally(profiles, tables.RAW_DATA_PROFILE.name, {"traces_found": unless_some(), **faults})
+    return Audit(profiles, tables.RAW_DATA_PROFILE.name, {"traces_found": unless_some(), **faults})
 
 
-def check_ingestion(statistics: DataFrame, policy: Policy) -> DataFrame:
+def audit_ingestion(statistics: DataFrame, policy: Policy) -> Audit:
     """There must be samples, all from known folders, and few failed lines."""
-    totals = traces.ingestion_totals(statistics)
-    return tally(totals, tables.VM_METRICS_CLEANED.name, traces.ingestion_violations(policy))
+    return Audit(statistics, tables.VM_METRICS_CLEANED.name, traces.ingestion_violations(policy))
+
+
+def audit_census(census: DataFrame) -> Audit:
+    """No sample may have a negative disk rate, or use more memory than its VM has."""
+    faults = {fault: or_zero(F.sum(fault)) for fault in ("negative_disk_rate", "memory_utilization")}
+    return Audit(census, tables.VM_DAILY_METRICS.name, faults)
 
 
-def check_vm_days(census: DataFrame, vm_days: DataFrame) -> DataFrame:
+def audit_vm_days(vm_days: DataFrame) -> Audit:
     """A fleet without any spike fails too: its feed has most likely frozen."""
-    name = tables.VM_DAILY_METRICS.name
-    of_samples = {fault: or_zero(F.sum(fault)) for fault in ("negative_disk_rate", "memory_utilization")}
-    of_days = {
+    table = tables.VM_DAILY_METRICS
+    return Audit(in_groups(vm_days, table, ["vm_id", "date"]), table.name, {
         "keys_populated": unpopulated("vm_id", "trace_type", "date"),
-        "one_row_per_vm_and_date": repeated("vm_id", "date"),
+        "one_row_per_vm_and_date": offending(_IS_REPEAT),
         "some_spike": unless_some(f"{SPIKE_COUNT} > 0"),
-    }
-    return combine([tally(census, name, of_samples), tally(vm_days, name, of_days)])
+    })
 
 
 def check_cluster_sizes(placements: DataFrame, table_name: str) -> DataFrame:
@@ -68,47 +78,58 @@ def check_cluster_sizes(placements: DataFrame, table_name: str) -> DataFrame:
     return tally(sizes, table_name, {"two_vms_per_cluster": F.expr("if(vms < 2 * clusters, 0, lonely)")})
 
 
-def check_mapping(roster: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every VM of the `roster` must be mapped once, with its own type, to a well-formed cluster."""
-    name = tables.VM_CLUSTER_MAPPING.name
-    vms = presence({"seen": roster, "mapped": mapping}, ["vm_id", "trace_type"])
-    labels = {
+def audit_labels(mapping: DataFrame) -> Audit:
+    """Every cluster of a mapping must have a valid site, owner and platform."""
+    return Audit(mapping, tables.VM_CLUSTER_MAPPING.name, {
         "valid_datacenter": outside("datacenter", DATACENTERS),
         "valid_business_unit": outside("business_unit", BUSINESS_UNITS),
         "valid_storage_platform": outside("storage_platform", (kind.platform for kind in TRACE_TYPES.values())),
-    }
-    return combine([
-        tally(vms, name, {"every_vm_mapped_once": offending("seen != 1 OR mapped != 1")}),
-        tally(mapping, name, labels),
-        check_cluster_sizes(mapping, name),
-    ])
+    })
+
+
+def check_mapping(roster: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every VM of the `roster` must be mapped once, with its own type, and not be alone in its cluster."""
+    name = tables.VM_CLUSTER_MAPPING.name
+    vms = presence({"seen": roster, "mapped": mapping}, ["vm_id", "trace_type"])
+    mapped_once = tally(vms, name, {"every_vm_mapped_once": offending("seen != 1 OR mapped != 1")})
+    return combine([mapped_once, check_cluster_sizes(mapping, name)])
 
 
-def check_rollups(vm_days: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """`vm_days` carry the `reason` why they were left out, if they were."""
+def audit_placement(vm_days: DataFrame) -> Audit:
+    """`vm_days` carry the `reason` why they reach no cluster, if they do not."""
+    return Audit(vm_days, tables.CLUSTER_DAILY_METRICS.name, {"all_vm_days_placed": offending("reason IS NOT NULL")})
 
-    def of_rollup(rows: DataFrame, table: tables.Table, **further: Column) -> DataFrame:
-        return tally(rows, table.name, {
-            "keys_populated": unpopulated(*table.order),
-            "unique_keys": repeated(*table.order),
-            "has_vms": offending("(vm_count > 0) IS NOT TRUE"),
-            **further,
-        })
 
+def _audit_rollup(rows: DataFrame, table: tables.Table, **further: Column) -> Audit:
+    return Audit(in_groups(rows, table), table.name, {
+        "keys_populated": unpopulated(*table.order),
+        "unique_keys": offending(_IS_REPEAT),
+        "has_vms": offending("(vm_count > 0) IS NOT TRUE"),
+        **further,
+    })
+
+
+def audit_cluster_days(daily: DataFrame) -> Audit:
+    """Every date and cluster must have one row, which counts some VM."""
+    return _audit_rollup(daily, tables.CLUSTER_DAILY_METRICS)
+
+
+def audit_cluster_months(monthly: DataFrame) -> Audit:
+    """Like the days, and a month must be named by its first day."""
+    return _audit_rollup(monthly, tables.CLUSTER_MONTHLY_METRICS, first_of_month=offending("dayofmonth(month) != 1"))
+
+
+def check_months_against_days(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The monthly rollup must be what the daily one gives."""
     disagreeing = differences(monthly, cluster_monthly(daily), tables.CLUSTER_MONTHLY_METRICS.order)
-    return combine([
-        tally(vm_days, tables.CLUSTER_DAILY_METRICS.name, {"all_vm_days_placed": offending("reason IS NOT NULL")}),
-        of_rollup(daily, tables.CLUSTER_DAILY_METRICS),
-        of_rollup(monthly, tables.CLUSTER_MONTHLY_METRICS, first_of_month=offending("dayofmonth(month) != 1")),
-        tally(disagreeing, tables.CLUSTER_MONTHLY_METRICS.name, {"agrees_with_daily": F.count("*")}),
-    ])
+    return tally(disagreeing, tables.CLUSTER_MONTHLY_METRICS.name, {"agrees_with_daily": F.count("*")})
 
 
-def check_inventory(inventory: DataFrame) -> DataFrame:
+def audit_inventory(inventory: DataFrame) -> Audit:
     """One check per kind of problem, so that a report says what is wrong and how often."""
+    table = tables.CAPACITY_INVENTORY
     problems = {problem: offending(f"problem = '{problem}'") for problem in INVENTORY_PROBLEMS}
-    checks = {"one_row_per_cluster": repeated("cluster_name"), **problems}
-    return tally(inventory, tables.CAPACITY_INVENTORY.name, checks)
+    return Audit(in_groups(inventory, table), table.name, {"one_row_per_cluster": offending(_IS_REPEAT), **problems})
 
 
 def check_some_cluster_changes(usage: DataFrame, table_name: str) -> DataFrame:
@@ -117,45 +138,53 @@ def check_some_cluster_changes(usage: DataFrame, table_name: str) -> DataFrame:
     return tally(moves, table_name, {"some_cluster_changes": unless_some("moves")})
 
 
-def check_usage(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Every cluster needs a known and plausible start, and its use may not fall below zero."""
-    name = tables.CLUSTER_CAPACITY_DAILY.name
+def audit_daily_usage(daily: DataFrame) -> Audit:
+    """Every cluster needs a known and plausible start, its use may not fall below zero, and some use must move."""
+    table = tables.CLUSTER_CAPACITY_DAILY
     least, most = (f"{fraction}d * usable_capacity_tb" for fraction in STARTING_FRACTION_RANGE)
-    of_days = {
-        "unique_keys": repeated("cluster_name", "date"),
+    clusters = in_groups(daily, table, ["cluster_name"], low="min(used_capacity_tb)", high="max(used_capacity_tb)")
+    by_date = Window.partitionBy("cluster_name").orderBy("date")
+    days = clusters.withColumn("repeats_date", F.row_number().over(by_date) > F.rank().over(by_date))
+    return Audit(days, table.name, {
+        "unique_keys": offending("repeats_date"),
         "capacity_known": unpopulated("starting_used_tb"),
         "start_in_range": offending(f"starting_used_tb NOT BETWEEN {least} AND {most}"),
         "valid_tier": offending(~F.col("starting_utilization_tier").isin([tier.label for tier in TIERS])),
         "used_not_negative": offending("used_capacity_tb < 0"),
-    }
-    return combine([
-        tally(daily, name, of_days),
-        check_some_cluster_changes(daily, name),
-        tally(monthly, tables.CLUSTER_CAPACITY_MONTHLY.name, {"unique_keys": repeated("cluster_name", "month")}),
-    ])
-
-
-def check_backtest(history: DataFrame, backtest: DataFrame) -> DataFrame:
-    """Every cluster in `history` must be tested and have exactly one winner."""
-    clusters = presence(
-        {"days": history, "models": backtest, "winners": backtest.where("selected_model_flag")}, ["cluster_name"]
-    )
-    checks = {"every_cluster_tested": offending("models = 0"), "one_selected_model": offending("winners != 1")}
-    return tally(clusters, tables.MODEL_BACKTEST_RESULTS.name, checks)
+        "some_cluster_changes": unless_some("low < high"),
+    })
+
+
+def audit_monthly_usage(monthly: DataFrame) -> Audit:
+    """Every month and cluster must have one row."""
+    table = tables.CLUSTER_CAPACITY_MONTHLY
+    return Audit(in_groups(monthly, table), table.name, {"unique_keys": offending(_IS_REPEAT)})
+
+
+def audit_backtest(series: DataFrame, backtest: DataFrame) -> Audit:
+    """Every cluster of `series` must be tested and have exactly one winner."""
+    table = tables.MODEL_BACKTEST_RESULTS
+    figures = {"models": "count_if(is_row)", "winners": "count_if(selected_model_flag)"}
+    return Audit(in_groups(backtest.select(*table.columns), table, ["cluster_name"], series, **figures), table.name, {
+        "every_cluster_tested": offending("is_first AND models = 0"),
+        "one_selected_model": offending("is_first AND winners != 1"),
+    })
 
 
-def check_forecast(backtest: DataFrame, forecast: DataFrame, policy: Policy) -> DataFrame:
+def audit_forecast(backtest: DataFrame, forecast: DataFrame, policy: Policy) -> Audit:
     """Every tested cluster must have a row for each day up to the horizon."""
-    clusters = presence({"models": backtest, "days": forecast}, ["cluster_name"])
-    checks = {"full_horizon": offending(f"days != {policy.horizon_days}")}
-    return tally(clusters, tables.FORECAST_RESULTS.name, checks)
+    table = tables.FORECAST_RESULTS
+    clusters = in_groups(forecast, table, ["cluster_name"], backtest, days="count_if(is_row)")
+    return Audit(clusters, table.name, {"full_horizon": offending(f"is_first AND days != {policy.horizon_days}")})
 
 
-def check_risk(risk: DataFrame) -> DataFrame:
+def audit_risk(risk: DataFrame) -> Audit:
     """Every cluster must have one row, with a valid level and an action."""
-    return tally(risk, tables.CAPACITY_RISK_SUMMARY.name, {
-        "all_columns": F.lit(len(set(tables.CAPACITY_RISK_SUMMARY.columns) - set(risk.columns))),
-        "one_row_per_cluster": repeated("cluster_name"),
+    table = tables.CAPACITY_RISK_SUMMARY
+    absent = {name: F.lit(None) for name in table.columns if name not in risk.columns}
+    return Audit(in_groups(risk.withColumns(absent), table), table.name, {
+        "all_columns": F.lit(len(absent)),
+        "one_row_per_cluster": offending(_IS_REPEAT),
         "valid_level": outside("risk_level", RISK_ACTIONS),
         "action_present": unpopulated("recommended_action"),
     })

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brimwatch.functions import traces
-from brimwatch.functions.columns import first_match, pinned
+from brimwatch.functions.columns import first_match, or_zero, pinned
 from brimwatch.functions.text import strip, unquote
+from brimwatch.operators.checks import unless_some
 from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import Policy
 from brimwatch.session import checkpoint
@@ -15,9 +16,15 @@ from brimwatch.vocabulary import MEASURES, TRACE_SUFFIX, TRACE_WIDTH, UNKNOWN
 TIMESTAMP_FAILURES = ("nonnumeric_timestamp", "unknown_timestamp_unit", "timestamp_conversion_error")
 FAILURES = ("one_column", "wrong_width", *TIMESTAMP_FAILURES)
 LOOKS_LIKE_HEADER = "contains(first_field, 'Timestamp')"
-_IS_ACCEPTED = "status = 'accepted'"
+IS_ACCEPTED = "status = 'accepted'"
 HAS_UNKNOWN_ORIGIN = f"'{UNKNOWN}' IN (trace_type, source_month_folder)"
 
+# With no data line at all, the failure rate is 1.
+_FAILURE_RATE = "coalesce(try_divide(sum(failed_rows), sum(data_rows_seen)), 1d)"
+_UNKNOWN_ROWS = f"coalesce(sum(if({HAS_UNKNOWN_ORIGIN}, accepted_rows, 0)), 0)"
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+_ROWS_PER_TASK_ID = 1 << 33
+
 
 def trace_catalog(files: DataFrame) -> DataFrame:
     """The traces among `files`, each with the trace type, month folder and VM that its path gives."""
@@ -96,7 +103,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     }
     judged = inspect_lines(lines).withColumn("status", pinned(first_match(statuses, default="accepted")))
     unreadable = _if_plain(0, traces.unreadable_measures(F.col("text")))
-    return judged.withColumn("coerced_cells", F.when(F.expr(_IS_ACCEPTED), unreadable).otherwise(0).cast("bigint"))
+    return judged.withColumn("coerced_cells", F.when(F.expr(IS_ACCEPTED), unreadable).otherwise(0).cast("bigint"))
 
 
 def failed_lines(classified: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def parse_lines(classified: DataFrame) -> DataFrame:
     sample.
     """
     numeric = _if_plain(F.col("text"), traces.blank_unreadable(F.col("text")))
-    cells = classified.withColumn("cells", F.when(F.expr(_IS_ACCEPTED), F.split(numeric, ";")))
+    cells = classified.withColumn("cells", F.when(F.expr(IS_ACCEPTED), F.split(numeric, ";")))
     numbers = cells.selectExpr(
         "*",
         "to_date(datetime) AS date",
@@ -126,7 +133,7 @@ def parse_lines(classified: DataFrame) -> DataFrame:
 
 def to_samples(parsed: DataFrame) -> DataFrame:
     """The typed sample of each accepted line, with its `line_no`."""
-    return parsed.where(_IS_ACCEPTED).select("line_no", *VM_METRICS_CLEANED.columns)
+    return parsed.where(IS_ACCEPTED).select("line_no", *VM_METRICS_CLEANED.columns)
 
 
 def first_samples(parsed: DataFrame, count: int) -> DataFrame:
@@ -136,6 +143,33 @@ def first_samples(parsed: DataFrame, count: int) -> DataFrame:
     return leading.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), "*")
 
 
+def with_notes(parsed: DataFrame, preview_rows: int) -> DataFrame:
+    """Add a `note` to the few parsed lines of which more must be remembered than the table of samples can hold.
+
+    These are the lines that are not accepted whole, and each task's first `preview_rows` samples. The first
+    samples of the whole delivery are among those, however its lines are spread over the tasks.
+    """
+    accepted = F.expr(IS_ACCEPTED)
+    place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
+    ranked = parsed.sortWithinPartitions(~accepted, "source_file", "line_no").withColumn("place", place_in_task)
+    leads = accepted & (F.col("place") < preview_rows)
+    sample = F.struct(*(name for name in VM_METRICS_CLEANED.columns if name != "source_file"))
+    note = F.struct("source_file", "line_no", "status", "coerced_cells", F.when(leads, sample).alias("sample"))
+    return ranked.withColumn("note", F.when(leads | ~accepted | (F.col("coerced_cells") > 0), note))
+
+
+def line_outcomes(samples: DataFrame, notes: DataFrame) -> DataFrame:
+    """What `file_statistics` needs to know of all lines, from their samples and their notes."""
+    accepted = samples.selectExpr("source_file", "'accepted' AS status", "datetime")
+    others = notes.selectExpr("source_file", "nullif(status, 'accepted') AS status", "coerced_cells")
+    return accepted.unionByName(others, allowMissingColumns=True)
+
+
+def noted_samples(notes: DataFrame) -> DataFrame:
+    """The parsed lines of which `with_notes` has kept the whole sample."""
+    return notes.where("sample IS NOT NULL").select("source_file", "line_no", "status", "sample.*")
+
+
 def file_statistics(catalog: DataFrame, classified: DataFrame) -> DataFrame:
     """The catalog with each file's classified or parsed lines counted by outcome, and its time range.
 
@@ -165,30 +199,29 @@ def file_statistics(catalog: DataFrame, classified: DataFrame) -> DataFrame:
     return catalog.join(by_file, "source_file", "left").fillna(0, [*outcomes, "numeric_coerced_cells"])
 
 
-def ingestion_totals(statistics: DataFrame) -> DataFrame:
-    """One row that sums up `file_statistics`. With no data line at all, the failure rate is 1."""
+def ingestion_totals(statistics: DataFrame, policy: Policy) -> DataFrame:
+    """One row that sums up `file_statistics`, and says whether they have `passed` all checks."""
 
-    def labels_in_use(column: str) -> str:
-        return f"array_join(sort_array(collect_set({column}) FILTER (WHERE accepted_rows > 0)), ', ')"
+    def labels_in_use(column: str) -> Column:
+        return F.expr(f"array_join(sort_array(collect_set({column}) FILTER (WHERE accepted_rows > 0)), ', ')")
 
-    return statistics.selectExpr(
-        "count(*) AS file_count",
-        "coalesce(sum(data_rows_seen), 0) AS data_rows_seen",
-        "coalesce(sum(accepted_rows), 0) AS accepted_rows",
-        "coalesce(sum(failed_rows), 0) AS failed_rows",
-        "coalesce(try_divide(sum(failed_rows), sum(data_rows_seen)), 1d) AS failed_parse_rate",
-        "min(first_datetime) AS first_datetime",
-        "max(last_datetime) AS last_datetime",
-        f"{labels_in_use('trace_type')} AS trace_types",
-        f"{labels_in_use('source_month_folder')} AS month_folders",
-        f"coalesce(sum(accepted_rows) FILTER (WHERE {HAS_UNKNOWN_ORIGIN}), 0) AS unknown_metadata_rows",
+    return statistics.select(
+        F.expr("count(*) AS file_count"),
+        *(or_zero(F.sum(name)).alias(name) for name in ("data_rows_seen", "accepted_rows", "failed_rows")),
+        F.expr(f"{_FAILURE_RATE} AS failed_parse_rate"),
+        F.expr("min(first_datetime) AS first_datetime"),
+        F.expr("max(last_datetime) AS last_datetime"),
+        labels_in_use("trace_type").alias("trace_types"),
+        labels_in_use("source_month_folder").alias("month_folders"),
+        F.expr(f"{_UNKNOWN_ROWS} AS unknown_metadata_rows"),
+        (sum(ingestion_violations(policy).values()) == 0).alias("passed"),
     )
 
 
 def ingestion_violations(policy: Policy) -> dict[str, Column]:
-    """The checks of an ingestion, as violation counts on the row of `ingestion_totals`."""
+    """The checks of an ingestion, as aggregates over `file_statistics` that count violations."""
     return {
-        "has_rows": F.expr("bigint(accepted_rows = 0)"),
-        "known_type_and_folder": F.col("unknown_metadata_rows"),
-        "failure_rate": (F.col("failed_parse_rate") > policy.max_failure_rate).cast("bigint"),
+        "has_rows": unless_some("accepted_rows > 0"),
+        "known_type_and_folder": F.expr(_UNKNOWN_ROWS),
+        "failure_rate": (F.expr(_FAILURE_RATE) > policy.max_failure_rate).cast("bigint"),
     }

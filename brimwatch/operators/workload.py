@@ -99,10 +99,16 @@ def vm_daily_metrics(
     if not _peaks_among(metrics) and SPIKE_COUNT not in metrics:
         return _by_day(sample_features(samples), metrics).select(*VM_DAY, *metrics)
     light, heavy = split_heavy(samples, "vm_id", policy.max_group_values, census)
-    days = _days_by_sorting(sample_features(light), metrics, policy)
+    features = sample_features(light)
+    days = _days_by_sorting(features.repartition("vm_id") if SPIKE_COUNT in metrics else features, metrics, policy)
     return days if heavy is None else days.unionByName(_days_by_counting(sample_features(heavy), metrics, policy))
 
 
+def days_of_gathered_vms(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """`vm_daily_metrics` without any shuffle, for samples that are partitioned by VM and have no heavy one."""
+    return _days_by_sorting(sample_features(samples), WORKLOAD_METRICS, policy)
+
+
 def _peaks_among(metrics: Sequence[str]) -> dict[str, str]:
     return {name: source for name, source in _DAILY_PEAKS.items() if name in metrics}
 
@@ -113,11 +119,10 @@ def _by_day(features: DataFrame, metrics: Sequence[str], *further: Column) -> Da
 
 
 def _days_by_sorting(features: DataFrame, metrics: Sequence[str], policy: Policy) -> DataFrame:
-    """The days of ordinary VMs, in one scan and one shuffle. A VM's threshold comes from the arrays of its days."""
+    """The days of ordinary VMs, in one scan. A VM's threshold comes from the arrays of its days."""
     arrays = [F.sort_array(F.collect_list(source)).alias(source) for source in _DAILY_PEAKS.values()]
     peaks = {name: sorted_quantile(source, _PEAK_QUANTILE) for name, source in _DAILY_PEAKS.items()}
-    days = _by_day(features.repartition("vm_id") if SPIKE_COUNT in metrics else features, metrics, *arrays)
-    days = days.withColumns(peaks)
+    days = _by_day(features, metrics, *arrays).withColumns(peaks)
     if SPIKE_COUNT in metrics:
         day = F.struct("trace_type", "date", "disk_total_kbps", *(name for name in metrics if name != SPIKE_COUNT))
         days = (

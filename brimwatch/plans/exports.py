@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.errors import QualityError
 from brimwatch.operators.checks import combine
-from brimwatch.session import checkpoint, concurrently
+from brimwatch.session import concurrently, observed
 from brimwatch.sources.folders import OutputFolder
 from brimwatch.tables import DASHBOARD_TABLES, Table
 from brimwatch.vocabulary import EXPORT_PREFIX, INDEX_COLUMN_PREFIX
@@ -29,37 +29,40 @@ def export_of(table: Table) -> Table:
 
 
 def export_tables(output: OutputFolder, exported: Sequence[Table] = DASHBOARD_TABLES) -> DataFrame:
-    """Export stored tables, verify the exports, and store and return a manifest with a row for each.
+    """Export stored tables, verify the exports, and publish and return a manifest with a row for each.
 
     Only declared columns are exported, so an index column that another tool left in a table is dropped.
     Dates read `YYYY-MM-DD`, and a month is the date of its first day.
+
+    The exports relate to each other, so they replace the earlier ones together, and only after all have been read
+    back. If one fails, a dashboard goes on seeing the earlier set.
     """
+    with output.draft() as draft:
 
-    def export(table: Table) -> DataFrame:
-        output.write(export_of(table), output.read(table))
-        return _both_sides(output, table)
+        def export(table: Table) -> DataFrame:
+            stored = output.read(table)
+            draft.write(export_of(table), stored)
+            return _both_sides(export_of(table), stored, draft.read_as_text(export_of(table)))
 
-    sides = concurrently(output.spark, [partial(export, table) for table in exported])
-    manifest = checkpoint(
-        combine(sides).groupBy("export_name").agg(
+        sides = concurrently(output.spark, [partial(export, table) for table in exported])
+        manifest = combine(sides).groupBy("export_name").agg(
             F.expr("count_if(side = 'source') AS source_rows"),
             F.expr("count_if(side = 'export') AS exported_rows"),
             F.expr("max(column_count) AS column_count"),
             F.expr("min(period) AS first_period"),
             F.expr("max(period) AS last_period"),
         )
-    )
-    if changed := manifest.where("source_rows != exported_rows").collect():
-        failures = [f"{row.export_name} has {row.exported_rows} rows, not {row.source_rows}" for row in changed]
-        raise QualityError("export", failures)
-    output.write(EXPORT_MANIFEST, manifest)
-    return manifest
-
-
-def _both_sides(output: OutputFolder, table: Table) -> DataFrame:
-    """A row for each row of `table`, one for each row of its export and one for the export's header."""
-    export = export_of(table)
-    as_read = output.read_as_text(export)
+        complaint = F.format_string("%s has %d rows, not %d", "export_name", "exported_rows", "source_rows")
+        failures = F.collect_list(F.when(F.expr("source_rows != exported_rows"), complaint))
+        _, found = observed(manifest, partial(draft.write, EXPORT_MANIFEST), failures=failures)
+        if found["failures"]:
+            raise QualityError("export", sorted(found["failures"]))
+        draft.publish()
+    return output.read(EXPORT_MANIFEST)
+
+
+def _both_sides(export: Table, stored: DataFrame, as_read: DataFrame) -> DataFrame:
+    """A row for each `stored` row, one for each row of its export and one for the export's header."""
     if stray := [name for name in as_read.columns if name.lower().startswith(INDEX_COLUMN_PREFIX)]:
         raise QualityError("export", [f"{export.name} has the index column {name}" for name in stray])
     period = next((name for name in _PERIOD_COLUMNS if name in as_read.columns), "string(NULL)")
@@ -72,5 +75,5 @@ def _both_sides(output: OutputFolder, table: Table) -> DataFrame:
             f"{period} AS period",
         )
 
-    header = output.spark.range(1, numPartitions=1)
-    return combine([side(output.read(table), "source"), side(as_read, "export", period), side(header, "header")])
+    header = stored.sparkSession.range(1, numPartitions=1)
+    return combine([side(stored, "source"), side(as_read, "export", period), side(header, "header")])

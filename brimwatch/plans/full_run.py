@@ -19,6 +19,7 @@ from brimwatch.plans.progress import Progress, Stage
 from brimwatch.plans.run import Run
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.sources import files
+from brimwatch.sources.buckets import Buckets
 from brimwatch.sources.deliveries import Delivery, open_delivery
 from brimwatch.sources.folders import has_input
 
@@ -32,7 +33,14 @@ RESULT_TABLES = (
 )
 
 # Settings that leave the stored rows as they are, and so may change between a stop and the restart.
-_HARMLESS_SETTINGS = ("strict", "advisory_checks", "sample_partitions", "max_group_rows", "max_group_values")
+_HARMLESS_SETTINGS = (
+    "strict",
+    "advisory_checks",
+    "sample_partitions",
+    "sample_bucket_bytes",
+    "max_group_rows",
+    "max_group_values",
+)
 
 
 class FullRun(Run):
@@ -134,8 +142,12 @@ class FullRun(Run):
         stages.ingest(self, self._delivery, despite_failures=True)
 
     def _summarize_vms(self) -> None:
-        samples = self.output.read(tables.VM_METRICS_CLEANED).withColumnRenamed("datetime", "sample_time")
-        stages.summarize_vms(self, samples)
+        def as_samples(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("datetime", "sample_time")
+
+        samples = as_samples(self.output.read(tables.VM_METRICS_CLEANED))
+        with self.output.by_buckets(tables.VM_METRICS_CLEANED) as stored:
+            stages.summarize_vms(self, samples, stored and Buckets(stored.table, as_samples(stored.rows)))
 
     def _assign(self) -> None:
         stages.assign_clusters(self, self.output.read(tables.VM_DAILY_METRICS))

@@ -14,7 +14,7 @@ from brimwatch.operators import readings, traces, workload
 from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import checkpoint, staged
+from brimwatch.session import checkpoint, staged, temporary_stages
 from brimwatch.sources.backlog import arrival_spans, work_off
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, open_delivery
@@ -46,7 +46,7 @@ def _not_yet_in(ledger: DataFrame, delivery: Delivery) -> Delivery:
 
 def _failure_rate(statistics: DataFrame, policy: Policy) -> float | None:
     """Log and return the share of failed lines in some files; None if there are none. Strict mode may raise."""
-    totals = traces.ingestion_totals(statistics).first()
+    totals = traces.ingestion_totals(statistics, policy).first()
     if totals.file_count == 0:
         return None
     too_high = totals.failed_parse_rate > policy.max_failure_rate
@@ -65,23 +65,24 @@ def load_new_files(
 ) -> list[float]:
     """Ingest the traces that the ledger lacks, oldest first, and return the failure rate of each batch.
 
-    They are all parsed in one pass. A batch commits its samples and ledger entries together. In strict mode, a
-    rate above the limit raises.
+    They are all parsed in one pass, into a working table that is gone afterwards. A batch commits its samples and
+    ledger entries together. In strict mode, a rate above the limit raises.
     """
     new, rates = _not_yet_in(store.read(FILE_LEDGER), delivery), []
     spans = list(arrival_spans(new.catalog, "delivered_at", batches))
     if not spans:
         return rates
     arrivals = new.catalog.select("source_file", "delivered_at")
-    parsed = staged(lookup_join(new.parsed(), arrivals, ["source_file"], policy=policy))
-    statistics = checkpoint(traces.file_statistics(new.catalog, parsed))
-    for span in spans:
-        entries = statistics.where(span.is_new)
-        if (rate := _failure_rate(entries, policy)) is not None:
-            with store.batch() as batch:
-                samples = traces.to_samples(parsed.where(span.is_new))
-                batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: entries})
-            rates.append(rate)
+    with temporary_stages(store.spark):
+        parsed = staged(lookup_join(new.parsed_for(VM_METRICS_CLEANED), arrivals, ["source_file"], policy=policy))
+        statistics = checkpoint(traces.file_statistics(new.catalog, parsed))
+        for span in spans:
+            entries = statistics.where(span.is_new)
+            if (rate := _failure_rate(entries, policy)) is not None:
+                with store.batch() as batch:
+                    samples = traces.to_samples(parsed.where(span.is_new))
+                    batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: entries})
+                rates.append(rate)
     return rates
 
 

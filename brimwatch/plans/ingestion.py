@@ -95,8 +95,7 @@ def ingest_error_summary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A dry run of an ingestion: its totals, time range and failure rate in one row, and whether it passes."""
-    totals = traces.ingestion_totals(open_delivery(spark, data_dir).statistics())
-    return totals.withColumn("passed", sum(traces.ingestion_violations(policy).values()) == 0)
+    return traces.ingestion_totals(open_delivery(spark, data_dir).statistics(), policy)
 
 
 def sample_preview(

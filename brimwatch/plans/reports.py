@@ -24,11 +24,12 @@ def normalize_report_files(spark: SparkSession, data_dir: str, output_dir: str |
     It is also stored as one CSV table, which is read back to make sure that no row was lost.
     """
     rows = checkpoint(reports.normalize_reports(read_input(spark, data_dir, REPORT_LINES)))
-    output = OutputFolder(spark, output_dir)
-    output.write(NORMALIZED_REPORTS, rows)
-    expected, exported = rows.count(), output.read(NORMALIZED_REPORTS).count()
-    if exported != expected:
-        raise QualityError("export", [f"{NORMALIZED_REPORTS.name} has {exported} rows, not {expected}"])
+    with OutputFolder(spark, output_dir).draft() as draft:
+        draft.write(NORMALIZED_REPORTS, rows)
+        expected, exported = rows.count(), draft.read(NORMALIZED_REPORTS).count()
+        if exported != expected:
+            raise QualityError("export", [f"{NORMALIZED_REPORTS.name} has {exported} rows, not {expected}"])
+        draft.publish()
     return rows
 
 

@@ -1,16 +1,24 @@
-"""The gate that stands between a stage's result and its stored tables."""
+"""The gate that stands between a stage's result and its published tables.
+
+A stage writes its tables once, into a draft that nobody else sees, and most of its checks are counted during those
+writes. Only then does the verdict decide whether the draft is published or thrown away.
+"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brimwatch.errors import QualityError
+from brimwatch.operators.checks import Audit
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.sources import files
-from brimwatch.sources.folders import OutputFolder
+from brimwatch.session import checkpoint, concurrently
+from brimwatch.sources.folders import Draft, OutputFolder
 from brimwatch.tables import Table
 
 log = logging.getLogger(__name__)
@@ -19,6 +27,9 @@ _CHECK_REPORT = Table(
     "checks", "stage string, table_name string, check_name string, violations bigint, passed boolean, blocks boolean"
 )
 
+# The names of a table and of a check on it, and the number of violations.
+_Count = tuple[str, str, int]
+
 
 class Outcome(NamedTuple):
     """The result of one check. A failed check `blocks` unless the policy calls it advisory."""
@@ -57,41 +68,75 @@ class Run:
         self.policy = policy
         self.output = OutputFolder(spark, output_dir)
 
-    def publish(self, stage: str, checks: DataFrame, results: Mapping[Table, DataFrame]) -> None:
-        """Validate, then store. In strict mode a blocking failure raises, and nothing is written."""
-        verdict = self.validate(stage, checks)
-        self.enforce(verdict)
-        self.store(verdict, results)
-
-    def validate(self, stage: str, checks: DataFrame) -> Verdict:
-        """Evaluate a stage's `checks`, of which each is one row, and log those that fail."""
-        outcomes = []
-        for check in checks.collect():
-            blocks = not check.passed and check.check_name not in self.policy.advisory_checks
-            outcomes.append(Outcome(check.table_name, check.check_name, check.violations, check.passed, blocks))
-            if not check.passed:
-                log.warning("%s: check failed: %s", stage, outcomes[-1])
-        return Verdict(stage, outcomes)
+    @contextmanager
+    def gate(self, stage: str) -> Iterator["Gate"]:
+        """Where `stage` writes and checks its tables. Nothing of them is left unless the block publishes them."""
+        with self.output.draft() as draft:
+            yield Gate(self, stage, draft)
 
     def enforce(self, verdict: Verdict) -> None:
         """In strict mode, raise one error that names all blocking failures."""
         if self.policy.strict and verdict.blocking:
             raise QualityError(verdict.stage, verdict.blocking)
 
-    def store(self, verdict: Verdict, results: Mapping[Table, DataFrame]) -> None:
-        """Write a stage's tables and the report of its checks."""
-        self.output.write_all(results)
-        files.write_text(self.spark, f"{self._reports}/{verdict.stage}.csv", verdict.as_csv())
+    def store(self, verdict: Verdict, draft: Draft) -> None:
+        """Publish a stage's tables together with the report of its checks."""
+        draft.write_text(f"{_CHECK_REPORT.name}/{verdict.stage}.csv", verdict.as_csv())
+        draft.publish()
 
     def check_report(self) -> DataFrame:
         """The result of every check of every stage that has stored its tables here."""
-        return self.spark.read.csv(self._reports, _CHECK_REPORT.schema, header=True)
+        return self.spark.read.csv(f"{self.output.root}/{_CHECK_REPORT.name}", _CHECK_REPORT.schema, header=True)
 
     def failed_stages(self) -> set[str]:
         """The stages whose stored report has a failure that blocks under this run's policy."""
         failures = self.check_report().where("NOT passed").collect()
         return {check.stage for check in failures if check.check_name not in self.policy.advisory_checks}
 
-    @property
-    def _reports(self) -> str:
-        return f"{self.output.root}/{_CHECK_REPORT.name}"
+
+class Gate:
+    """The unpublished tables of one stage, and the outcomes of its checks so far."""
+
+    def __init__(self, run: Run, stage: str, draft: Draft) -> None:
+        self.draft = draft
+        self.verdict = Verdict(stage, [])
+        self._run = run
+
+    def checkpoint(self, audit: Audit) -> DataFrame:
+        """Checkpoint rows that the stage goes on from, and count their violations on the way."""
+        rows, counts = audit.during(checkpoint)
+        self._record((audit.table_name, *count) for count in counts.items())
+        return rows
+
+    def write(self, results: Mapping[Table, DataFrame | Audit], *checks: DataFrame) -> None:
+        """Write tables to the draft and evaluate further `checks`, all side by side.
+
+        The rows of an audit must be partitioned in their table's order, as `in_groups` leaves them.
+        """
+
+        def write(table: Table, result: DataFrame | Audit) -> list[_Count]:
+            if isinstance(result, DataFrame):
+                self.draft.write(table, result)
+                return []
+            _, counts = result.during(partial(self.draft.write_ranges, table))
+            return [(result.table_name, *count) for count in counts.items()]
+
+        actions = [partial(write, *result) for result in results.items()]
+        actions += [query.select("table_name", "check_name", "violations").collect for query in checks]
+        self._record(chain.from_iterable(concurrently(self._run.spark, actions)))
+
+    def check(self, checks: DataFrame) -> None:
+        """Evaluate `checks`, of which each is one row."""
+        self.write({}, checks)
+
+    def publish(self) -> None:
+        """Publish the draft. In strict mode a blocking failure raises instead."""
+        self._run.enforce(self.verdict)
+        self._run.store(self.verdict, self.draft)
+
+    def _record(self, counts: Iterable[_Count]) -> None:
+        for table_name, check_name, violations in counts:
+            blocks = violations > 0 and check_name not in self._run.policy.advisory_checks
+            self.verdict.outcomes.append(outcome := Outcome(table_name, check_name, violations, not violations, blocks))
+            if violations:
+                log.warning("%s: check failed: %s", self.verdict.stage, outcome)

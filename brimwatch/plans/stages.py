@@ -1,10 +1,11 @@
 """The stages from raw traces to risk levels.
 
-Each computes its result once, validates it, stores it and returns it. The same functions serve the
+Each computes its result once, validates it, publishes it and returns it. The same functions serve the
 stand-alone jobs and the full run, which differ only in where the inputs come from.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,104 +23,146 @@ from brimwatch.operators import (
     traces,
     workload,
 )
-from brimwatch.operators.checks import combine
 from brimwatch.plans.run import Run
-from brimwatch.session import checkpoint, staged
+from brimwatch.policy import Policy
+from brimwatch.session import checkpoint, observed
+from brimwatch.sources.buckets import Buckets, bucket_count
 from brimwatch.sources.deliveries import Delivery
 
+REJECTED = "_rejected"
+
 
 def profile(run: Run, delivery: Delivery) -> DataFrame:
-    """Look into the first few traces. The findings are stored even if the delivery fails."""
+    """Look into the first few traces. The findings are published even if the delivery fails."""
     opened = delivery.leading(run.policy.profile_files)
-    total = delivery.catalog.select(F.count("*")).scalar()
-    profiles = checkpoint(
-        profiling.profile_files(opened.catalog, opened.lines(), run.policy).withColumn("total_trace_files", total)
-    )
-    verdict = run.validate("profile", stage_checks.check_profile(profiles, run.policy))
-    profiles = profiles.withColumn("passed", F.lit(not verdict.blocking))
-    counts = traces.file_counts(delivery.catalog)
-    run.store(verdict, {tables.RAW_DATA_PROFILE: profiles, tables.RAW_FILE_COUNTS: counts})
-    run.enforce(verdict)
+    found = profiling.profile_files(opened.catalog, opened.lines(), run.policy)
+    with run.gate("profile") as gate:
+        write_counts = partial(gate.draft.write, tables.RAW_FILE_COUNTS)
+        _, counted = observed(traces.file_counts(delivery.catalog), write_counts, total=F.max("file_count"))
+        profiles = gate.checkpoint(stage_checks.audit_profiles(found, run.policy)).withColumns({
+            "total_trace_files": F.lit(counted["total"]).cast("long"),
+            "passed": F.lit(not gate.verdict.blocking),
+        })
+        # The limit cuts nothing off. It tells Spark that one task can sort these rows.
+        gate.write({tables.RAW_DATA_PROFILE: profiles.orderBy("source_file").limit(run.policy.profile_files)})
+        run.store(gate.verdict, gate.draft)
+    run.enforce(gate.verdict)
     return profiles
 
 
+def _sample_table(run: Run, delivery: Delivery) -> tables.Table:
+    """The table of samples with the folders and the number of buckets that suit this delivery."""
+    bucket_bytes = run.policy.sample_bucket_bytes
+    buckets = bucket_bytes and bucket_count(run.spark, delivery.text_bytes, bucket_bytes)
+    return replace(tables.VM_METRICS_CLEANED, partitions=run.policy.sample_partitions, buckets=buckets)
+
+
 def ingest(run: Run, delivery: Delivery, despite_failures: bool = False) -> DataFrame:
-    """Parse a profiled delivery. The error summary is always stored; the samples only if they pass.
+    """Parse a profiled delivery. The error summary is always published; the samples only if they pass.
 
-    With `despite_failures`, and outside strict mode, they are stored in any case. The text is parsed once, into
-    the shared folder. The checks read a few narrow columns of that table, and the samples are copied from it.
+    The text is read once, and the samples are written once, in their final layout. The checks need only their
+    file names and the notes on odd lines. Publishing them is a change of name.
+
+    With `despite_failures`, and outside strict mode, they are published in any case. Otherwise samples that fail
+    are returned from `_rejected`, or, in strict mode, thrown away.
     """
     run.output.require(tables.RAW_DATA_PROFILE)
-    parsed = staged(delivery.parsed())
-    statistics, samples = checkpoint(traces.file_statistics(delivery.catalog, parsed)), traces.to_samples(parsed)
-    verdict = run.validate("ingest", stage_checks.check_ingestion(statistics, run.policy))
-    results = {tables.INGESTION_ERROR_SUMMARY: statistics}
-    keep_samples = not verdict.blocking or (despite_failures and not run.policy.strict)
-    if keep_samples:
-        sample_table = replace(tables.VM_METRICS_CLEANED, partitions=run.policy.sample_partitions)
-        preview = _preview(parsed, statistics, run.policy.preview_rows)
-        results |= {sample_table: samples, tables.VM_METRICS_SAMPLE: preview}
-    run.store(verdict, results)
-    run.enforce(verdict)
-    return run.output.read(tables.VM_METRICS_CLEANED) if keep_samples else samples.drop("line_no")
-
-
-def _preview(parsed: DataFrame, statistics: DataFrame, size: int) -> DataFrame:
-    """The first `size` samples. They lie in the first `size` files that have any, so the others are skipped."""
-    leading = statistics.where("accepted_rows > 0").select("source_file").orderBy("source_file").take(size)
-    last_file = leading[-1].source_file if leading else ""
-    return traces.first_samples(parsed.where(F.col("source_file") <= last_file), size)
-
-
-def summarize_vms(run: Run, samples: DataFrame) -> DataFrame:
-    """Reduce samples to VM-days, and set those with a negative disk rate aside."""
-    census = checkpoint(workload.vm_census(samples))
-    vm_days = checkpoint(workload.vm_daily_metrics(samples, policy=run.policy, census=census))
-    results = {
-        tables.VM_DAILY_METRICS: vm_days,
-        tables.QUARANTINED_SAMPLES: samples.where(workload.HAS_NEGATIVE_DISK_RATE),
-    }
-    run.publish("vm_days", stage_checks.check_vm_days(census, vm_days), results)
+    table, preview_rows = _sample_table(run, delivery), run.policy.preview_rows
+    with run.gate("ingest") as gate:
+        lines = traces.with_notes(delivery.parsed_for(table), preview_rows)
+        notes = gate.draft.write_with_notes(table, lines, F.expr(traces.IS_ACCEPTED))
+        outcomes = traces.line_outcomes(gate.draft.read(table), notes)
+        summary = traces.file_statistics(delivery.catalog, outcomes).select(*tables.INGESTION_ERROR_SUMMARY.columns)
+        preview = delivery.renumbered(traces.first_samples(traces.noted_samples(notes), preview_rows), notes)
+        audit = stage_checks.audit_ingestion(summary, run.policy)
+        gate.write({tables.INGESTION_ERROR_SUMMARY: audit, tables.VM_METRICS_SAMPLE: preview})
+
+        is_rejected = gate.verdict.blocking and (run.policy.strict or not despite_failures)
+        if is_rejected:
+            gate.draft.withhold(table)
+            gate.draft.withhold(tables.VM_METRICS_SAMPLE)
+        run.store(gate.verdict, gate.draft)
+        run.enforce(gate.verdict)
+        home = gate.draft.set_aside(table, f"{run.output.root}/{REJECTED}") if is_rejected else run.output
+    return home.read(table)
+
+
+def vm_days_by_bucket(samples: DataFrame, buckets: Buckets, census: DataFrame, policy: Policy) -> DataFrame:
+    """`vm_daily_metrics` of `samples` that are stored in `buckets`, which are summed up where they lie.
+
+    Only a bucket with a heavy VM is too much for one task. Its files are read like those of any other table.
+    """
+    crowded = buckets.files_with(census.where(F.col("count") > policy.max_group_values))
+    if crowded is None:
+        return workload.days_of_gathered_vms(buckets.rows, policy)
+    in_place = workload.days_of_gathered_vms(buckets.rows.where(~crowded), policy)
+    return in_place.unionByName(workload.vm_daily_metrics(samples.where(crowded), policy=policy, census=census))
+
+
+def summarize_vms(run: Run, samples: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """Reduce samples to VM-days, and set those with a negative disk rate aside.
+
+    If the same samples are at hand in `buckets` of VMs, they are not shuffled.
+    """
+    with run.gate("vm_days") as gate:
+        census = gate.checkpoint(stage_checks.audit_census(workload.vm_census(samples)))
+        if buckets is None:
+            vm_days = checkpoint(workload.vm_daily_metrics(samples, policy=run.policy, census=census))
+        else:
+            vm_days = checkpoint(vm_days_by_bucket(samples, buckets, census, run.policy))
+        gate.write({
+            tables.VM_DAILY_METRICS: stage_checks.audit_vm_days(vm_days),
+            tables.QUARANTINED_SAMPLES: samples.where(workload.HAS_NEGATIVE_DISK_RATE),
+        })
+        gate.publish()
     return vm_days
 
 
 def assign_clusters(run: Run, vms: DataFrame) -> DataFrame:
     """Deal the VMs of any table with `vm_id` and `trace_type` into clusters, and set the unfit aside."""
     roster = checkpoint(placement.vm_roster(vms))
-    mapping = checkpoint(placement.assign_clusters(roster, run.policy))
-    results = {tables.VM_CLUSTER_MAPPING: mapping, tables.QUARANTINED_VMS: roster.where("reason IS NOT NULL")}
-    run.publish("assignment", stage_checks.check_mapping(roster, mapping), results)
+    with run.gate("assignment") as gate:
+        mapping = gate.checkpoint(stage_checks.audit_labels(placement.assign_clusters(roster, run.policy)))
+        results = {tables.VM_CLUSTER_MAPPING: mapping, tables.QUARANTINED_VMS: roster.where("reason IS NOT NULL")}
+        gate.write(results, stage_checks.check_mapping(roster, mapping))
+        gate.publish()
     return mapping
 
 
 def roll_up_clusters(run: Run, vm_days: DataFrame, placements: DataFrame, specs: DataFrame) -> DataFrame:
     """Roll VM-days up to cluster-days and cluster-months, and set those without a cluster aside."""
-    located = checkpoint(placement.with_placement(vm_days, placements))
-    daily = checkpoint(placement.with_attributes(rollups.cluster_daily(located.where("reason IS NULL")), specs))
-    monthly = checkpoint(rollups.cluster_monthly(daily))
-    results = {
-        tables.CLUSTER_DAILY_METRICS: daily,
-        tables.CLUSTER_MONTHLY_METRICS: monthly,
-        tables.QUARANTINED_VM_DAYS: located.where("reason IS NOT NULL"),
-    }
-    run.publish("cluster_rollups", stage_checks.check_rollups(located, daily, monthly), results)
-    return daily.select(*tables.CLUSTER_DAILY_METRICS.columns)
+    with run.gate("cluster_rollups") as gate:
+        located = gate.checkpoint(stage_checks.audit_placement(placement.with_placement(vm_days, placements)))
+        daily = placement.with_attributes(rollups.cluster_daily(located.where("reason IS NULL")), specs)
+        gate.write({
+            tables.CLUSTER_DAILY_METRICS: stage_checks.audit_cluster_days(daily),
+            tables.QUARANTINED_VM_DAYS: located.where("reason IS NOT NULL"),
+        })
+        daily = gate.draft.read(tables.CLUSTER_DAILY_METRICS)
+        gate.write({tables.CLUSTER_MONTHLY_METRICS: stage_checks.audit_cluster_months(rollups.cluster_monthly(daily))})
+        gate.check(stage_checks.check_months_against_days(daily, gate.draft.read(tables.CLUSTER_MONTHLY_METRICS)))
+        gate.publish()
+    return run.output.read(tables.CLUSTER_DAILY_METRICS)
 
 
 def take_inventory(run: Run, placements: DataFrame, specs: DataFrame) -> DataFrame:
     """List the hosting clusters with their capacity. The returned rows also name each one's problem."""
-    clusters = checkpoint(inventory.capacity_inventory(placements, specs, run.policy))
-    run.publish("inventory", stage_checks.check_inventory(clusters), {tables.CAPACITY_INVENTORY: clusters})
+    clusters = inventory.capacity_inventory(placements, specs, run.policy)
+    with run.gate("inventory") as gate:
+        gate.write({tables.CAPACITY_INVENTORY: stage_checks.audit_inventory(clusters)})
+        gate.publish()
     return clusters
 
 
 def estimate_usage(run: Run, cluster_days: DataFrame, capacities: DataFrame) -> DataFrame:
     """Turn daily write load into used capacity by day and by month."""
-    daily = checkpoint(capacity.daily_usage(cluster_days, capacities, run.policy))
-    monthly = checkpoint(capacity.monthly_usage(daily))
-    results = {tables.CLUSTER_CAPACITY_DAILY: daily, tables.CLUSTER_CAPACITY_MONTHLY: monthly}
-    run.publish("usage", stage_checks.check_usage(daily, monthly), results)
-    return daily
+    with run.gate("usage") as gate:
+        daily = capacity.daily_usage(cluster_days, capacities, run.policy)
+        gate.write({tables.CLUSTER_CAPACITY_DAILY: stage_checks.audit_daily_usage(daily)})
+        monthly = capacity.monthly_usage(gate.draft.read(tables.CLUSTER_CAPACITY_DAILY))
+        gate.write({tables.CLUSTER_CAPACITY_MONTHLY: stage_checks.audit_monthly_usage(monthly)})
+        gate.publish()
+    return run.output.read(tables.CLUSTER_CAPACITY_DAILY)
 
 
 def backtest(run: Run, history: DataFrame) -> DataFrame:
@@ -127,7 +170,9 @@ def backtest(run: Run, history: DataFrame) -> DataFrame:
     series = checkpoint(forecasting.capacity_series(history))
     scored = forecasting.backtest(series, "cluster_name", run.policy)
     contest = checkpoint(scored.select("cluster_name", *forecasting.SCORECARD))
-    run.publish("backtest", stage_checks.check_backtest(series, contest), {tables.MODEL_BACKTEST_RESULTS: contest})
+    with run.gate("backtest") as gate:
+        gate.write({tables.MODEL_BACKTEST_RESULTS: stage_checks.audit_backtest(series, contest)})
+        gate.publish()
     return contest
 
 
@@ -136,14 +181,19 @@ def forecast(run: Run, history: DataFrame) -> DataFrame:
     series = checkpoint(forecasting.capacity_series(history))
     contest = checkpoint(forecasting.backtest_and_refit(series, "cluster_name", run.policy))
     days = forecasting.daily_forecast(contest, run.policy)
-    checks = [stage_checks.check_backtest(series, contest), stage_checks.check_forecast(contest, days, run.policy)]
-    run.publish("forecast", combine(checks), {tables.MODEL_BACKTEST_RESULTS: contest, tables.FORECAST_RESULTS: days})
+    with run.gate("forecast") as gate:
+        gate.write({
+            tables.MODEL_BACKTEST_RESULTS: stage_checks.audit_backtest(series, contest),
+            tables.FORECAST_RESULTS: stage_checks.audit_forecast(contest, days, run.policy),
+        })
+        gate.publish()
     return run.output.read(tables.FORECAST_RESULTS)
 
 
 def score_risk(run: Run, history: DataFrame, forecast: DataFrame, specs: DataFrame) -> DataFrame:
     """Give each cluster its risk level and action, under any forecast of its used capacity."""
     outlook = placement.with_attributes(risk.cluster_outlook(history, forecast, run.policy), specs)
-    scored = risk.with_risk(outlook, run.policy)
-    run.publish("risk", stage_checks.check_risk(scored), {tables.CAPACITY_RISK_SUMMARY: scored})
+    with run.gate("risk") as gate:
+        gate.write({tables.CAPACITY_RISK_SUMMARY: stage_checks.audit_risk(risk.with_risk(outlook, run.policy))})
+        gate.publish()
     return run.output.read(tables.CAPACITY_RISK_SUMMARY)

@@ -26,8 +26,8 @@ class Policy:
         profile_lines: how many non-blank lines of a file a profile reads.
         max_failure_rate: the greatest share of data lines that may fail to parse.
         preview_rows: the size of the sample preview.
-        sample_partitions: columns by which the stored samples are split into folders, such as
-            `trace_type` and `month`. That costs a sort, and pays if other tools query the samples.
+        sample_partitions: columns by which the stored samples are split into folders.
+        sample_bucket_bytes: the stored samples get a bucket of VMs for about this much raw text; 0 for no buckets.
         spike_quantile: disk load above this quantile of the VM's own history is a spike.
         seed: fixes the order in which VMs are dealt to clusters.
         clusters_per_type: the most clusters that one trace type is dealt into.
@@ -52,7 +52,8 @@ class Policy:
     profile_lines: int = 20
     max_failure_rate: float = 0.05
     preview_rows: int = 1000
-    sample_partitions: tuple[str, ...] = ()
+    sample_partitions: tuple[str, ...] = ("month",)
+    sample_bucket_bytes: int = 128 << 20
     spike_quantile: float = 0.95
     seed: int = 42
     clusters_per_type: int = 20
@@ -89,8 +90,9 @@ class Policy:
         ):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if self.weight_refinements < 0:
-            raise ValueError("weight_refinements must not be negative")
+        for name in ("sample_bucket_bytes", "weight_refinements"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative")
         if self.min_history * self.train_share < 2:
             raise ValueError("min_history and train_share must leave two values to fit a trend on")
 

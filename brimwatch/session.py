@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from brimwatch.sources import files
 
@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task that writes to just a few folders or buckets need not sort its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # One run generates several hundred classes, more than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation triples the time to build a plan.
@@ -82,6 +84,17 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         files.remove(spark, folder)
 
 
+def observed(rows: DataFrame, action: Callable[[DataFrame], T], /, **figures: Column) -> tuple[T, dict[str, Any]]:
+    """The result of `action(rows)`, and some aggregates over the rows that are computed on the way, without a job.
+
+    `action` must read all rows once and not shuffle them. Only in a job's last stage does Spark count a task once
+    however often it had to run.
+    """
+    observation = Observation()
+    result = action(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return result, observation.get
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave executors idle.
 

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from brimwatch.operators.skew import fits_broadcast, lookup_join
 from brimwatch.operators.traces import classify_lines, file_statistics, parse_lines, trace_catalog
 from brimwatch.session import checkpoint
-from brimwatch.sources import trace_folder
-from brimwatch.sources.folders import has_input, read_input
-from brimwatch.tables import TRACE_FILES, TRACE_LINES
+from brimwatch.sources import blocks, trace_folder
+from brimwatch.sources.buckets import bucket_of
+from brimwatch.sources.files import size
+from brimwatch.sources.folders import has_input, input_path, read_input
+from brimwatch.tables import TRACE_FILES, TRACE_LINES, Table
 from brimwatch.vocabulary import TRACE_SUFFIX
 
+# Trace text takes about this many times the room of a table that holds it.
+_COMPRESSION = 3
+
 
 @dataclass
 class Delivery(ABC):
@@ -28,14 +33,30 @@ class Delivery(ABC):
         """The traces, with what their paths say."""
         return trace_catalog(self.files)
 
+    @property
+    @abstractmethod
+    def text_bytes(self) -> int:
+        """Roughly how much text there is. No text is read to tell."""
+
     @abstractmethod
     def lines(self) -> DataFrame:
-        """Numbered lines, to be summed up per file. Lines of files outside the catalog may be among them."""
+        """Lines to be summed up per file. Lines of files outside the catalog may be among them.
+
+        `line_no` starts at 1 and gives their order, but may leap.
+        """
 
     @abstractmethod
     def catalogued_lines(self) -> DataFrame:
         """The numbered lines of exactly the traces, each with its trace type, month folder and VM."""
 
+    @abstractmethod
+    def parsed_for(self, table: Table) -> DataFrame:
+        """Like `parsed`, from one read of the text, so `line_no` may leap. A task has few of the table's buckets."""
+
+    @abstractmethod
+    def renumbered(self, few: DataFrame, known: DataFrame) -> DataFrame:
+        """A `few` rows of `parsed_for` with the `line_no` of `parsed`. `known` has them and all lines before them."""
+
     def statistics(self) -> DataFrame:
         """The catalog with each trace's lines counted by their parse status."""
         return file_statistics(self.catalog, classify_lines(self.lines()))
@@ -66,6 +87,11 @@ class TableDelivery(Delivery):
     """A delivery whose text lies in a table of numbered lines."""
 
     trace_lines: DataFrame
+    stored_bytes: int = 0
+
+    @property
+    def text_bytes(self) -> int:
+        return self.stored_bytes * _COMPRESSION
 
     def lines(self) -> DataFrame:
         return self.trace_lines.where(F.col("source_file").endswith(TRACE_SUFFIX))
@@ -78,6 +104,13 @@ class TableDelivery(Delivery):
         unlisted = self.lines().select("source_file").distinct().join(self.files, "source_file", "left_anti")
         return trace_catalog(lookup_join(self.lines(), checkpoint(unlisted), ["source_file"], "left_anti"))
 
+    def parsed_for(self, table: Table) -> DataFrame:
+        # The lines lie in any order. Rebalancing brings each bucket together, but splits one that is too large.
+        return self.parsed().hint("rebalance", table.buckets, table.bucket_key) if table.buckets else self.parsed()
+
+    def renumbered(self, few: DataFrame, known: DataFrame) -> DataFrame:
+        return few
+
     def _where(self, on_path: Column) -> Self:
         return replace(self, files=self.files.where(on_path), trace_lines=self.trace_lines.where(on_path))
 
@@ -87,12 +120,37 @@ class FolderDelivery(Delivery):
     """A delivery whose text lies in files below `root`."""
 
     root: str
+    block_bytes: int = blocks.BLOCK_BYTES
+
+    @cached_property
+    def text_bytes(self) -> int:
+        return blocks.reading_cost(self.catalog)
 
     def lines(self) -> DataFrame:
-        return self.catalogued_lines().select(*TRACE_LINES.columns)
+        return self._addressed(blocks.deal(self._blocks, self.text_bytes)).select(*TRACE_LINES.columns)
 
     def catalogued_lines(self) -> DataFrame:
-        return trace_folder.read_lines(self.catalog, self.root)
+        return trace_folder.read_lines(self.catalog, self.root, self.block_bytes)
+
+    def parsed_for(self, table: Table) -> DataFrame:
+        if table.buckets:
+            # A file's path gives its VM, so the blocks can be dealt by bucket before any of them is read.
+            dealt = blocks.deal_in_groups(
+                self._blocks, self.text_bytes, self.block_bytes, bucket_of(table), table.buckets
+            )
+        else:
+            dealt = blocks.deal(self._blocks, self.text_bytes)
+        return parse_lines(classify_lines(self._addressed(dealt)))
+
+    def renumbered(self, few: DataFrame, known: DataFrame) -> DataFrame:
+        return trace_folder.renumbered(few, known)
+
+    @property
+    def _blocks(self) -> DataFrame:
+        return blocks.to_blocks(self.catalog, self.block_bytes)
+
+    def _addressed(self, dealt: DataFrame) -> DataFrame:
+        return trace_folder.addressed_lines(dealt, self.root, self.block_bytes)
 
 
 def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +164,8 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The delivery in a folder of input tables, or in a folder of raw traces."""
     files = list_delivery(spark, folder)
     if has_input(spark, folder, TRACE_FILES):
-        return TableDelivery(files, read_input(spark, folder, TRACE_LINES))
+        stored_bytes = size(spark, input_path(spark, folder, TRACE_LINES))
+        return TableDelivery(files, read_input(spark, folder, TRACE_LINES), stored_bytes)
     return FolderDelivery(files, folder)
 
 
@@ -114,4 +173,4 @@ def read_trace_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read a folder of raw traces into numbered lines. An empty file shows as line 0, without text."""
     delivery = FolderDelivery(trace_folder.list_folder(spark, raw_dir), raw_dir)
     empty = delivery.catalog.where("size_bytes = 0").selectExpr("source_file", "0L AS line_no", "NULL AS line_text")
-    return delivery.lines().unionByName(empty)
+    return delivery.catalogued_lines().select(*TRACE_LINES.columns).unionByName(empty)

@@ -28,6 +28,12 @@ def changed_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -42,6 +48,27 @@ def remove(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(f"Cannot move {source}: {target} exists")
+    if not system.exists(new.getParent()):
+        system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:
+    """A small file, or the opening of a large one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readNBytes(max_bytes).decode(errors="replace")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. An empty one makes a good marker: it is either there or not, never half there."""
     system, location = _locate(spark, path)

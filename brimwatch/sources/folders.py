@@ -1,17 +1,28 @@
 """Folders of declared tables. A table lies at `<folder>/<name>.<format>`, as one file or as part files."""
 
-from collections.abc import Mapping
+import csv
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from brimwatch.errors import MissingTableError, QualityError
 from brimwatch.operators.checks import missing_columns, schema_faults, text_faults
 from brimwatch.session import concurrently, fresh_folder
 from brimwatch.sources import files
+from brimwatch.sources.buckets import Buckets, read_buckets, write_buckets
+from brimwatch.sources.publication import Publication, current_path
 from brimwatch.tables import Table
 
+_MARKER = "_SUCCESS"
+_LAYOUT = "_layout.json"
+
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # RFC 4180 as dashboard tools expect it: a header, doubled quotes, nothing trimmed, nulls left empty.
 CSV_OPTIONS = {
     "header": True,
@@ -19,7 +30,7 @@ CSV_OPTIONS = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    **_MICROSECONDS,
 }
 
 # A stream works a long backlog off in pieces of this size, so that a stop costs one piece at most.
@@ -95,56 +106,162 @@ def stream_input(spark: SparkSession, folder: str, table: Table, files_per_batch
     return without_nan(spark.readStream.schema(table.schema).option(*limit).parquet(pattern), table)
 
 
-class OutputFolder:
-    """The tables that jobs publish. Writing a table replaces its earlier version and nothing else.
-
-    Without a `root`, they go to a fresh folder below `spark.checkpoint.dir`.
-    """
+class TableFolder:
+    """The finished tables below `root`."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root or fresh_folder(spark)
+        self.root = root
+
+    def path(self, table: Table) -> str:
+        return table_path(self.root, table)
 
     def has(self, table: Table) -> bool:
         """Whether `table` is complete. Spark leaves its marker only after the last task has committed."""
-        return files.exists(self.spark, self._marker(table))
+        return files.exists(self.spark, f"{self.path(table)}/{_MARKER}")
 
     def written_at(self, table: Table) -> int:
         """When a complete table was finished, which tells its versions apart."""
-        return files.changed_at(self.spark, self._marker(table))
+        return files.changed_at(self.spark, f"{self.path(table)}/{_MARKER}")
 
-    def require(self, table: Table) -> None:
+    def require(self, table: Table) -> str:
+        """The path of `table`, which must be complete."""
         if not self.has(table):
-            raise MissingTableError(f"{table_path(self.root, table)} is missing or incomplete")
+            raise MissingTableError(f"{self.path(table)} is missing or incomplete")
+        return self.path(table)
 
     def read(self, table: Table) -> DataFrame:
         """A complete table under its declared schema, partition columns in their declared place."""
-        self.require(table)
-        path = table_path(self.root, table)
-        stored = self.spark.read.load(path, table.file_format, table.schema, **_options(table))
+        stored = self.spark.read.load(self.require(table), table.file_format, table.schema, **_options(table))
         return stored.select(*table.columns)
 
     def read_as_text(self, table: Table) -> DataFrame:
-        """A CSV table as an outside tool sees it: the columns that its header names, all as text."""
-        self.require(table)
-        return self.spark.read.options(**CSV_OPTIONS).csv(table_path(self.root, table))
+        """A CSV table as an outside tool sees it: the columns that its header names, all as text.
+
+        Reading fails if some part has another header than the first.
+        """
+        path = self.require(table)
+        first_part = next(name for name in files.names_in(self.spark, path) if name.startswith("part-"))
+        header = next(csv.reader(files.read_text(self.spark, f"{path}/{first_part}").splitlines()))
+        texts = StructType([StructField(name, StringType()) for name in header])
+        return self.spark.read.options(**CSV_OPTIONS).csv(path, texts, enforceSchema=False)
+
+    def by_buckets(self, table: Table) -> AbstractContextManager[Buckets | None]:
+        """For the length of a block, a complete table with its buckets; None if it was stored without."""
+        path = self.require(table)
+        if not files.exists(self.spark, f"{path}/{_LAYOUT}"):
+            return nullcontext()
+        layout = json.loads(files.read_text(self.spark, f"{path}/{_LAYOUT}"))
+        return read_buckets(self.spark, replace(table, **layout | {"partitions": tuple(layout["partitions"])}), path)
+
+
+class Draft(TableFolder):
+    """New versions of some tables of an `OutputFolder`. Nobody else sees them until they are published."""
+
+    def __init__(self, spark: SparkSession, publication: Publication) -> None:
+        super().__init__(spark, publication.draft)
+        self._publication = publication
+        self._paths: list[str] = []
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Store the declared columns of `rows`. Part files in name order give the declared row order."""
         rows = conformed(rows, table)
-        if table.order:
-            rows = rows.orderBy(*table.order)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if table.partitions:
-            writer = writer.partitionBy(*table.partitions)
-        writer.save(table_path(self.root, table), table.file_format, "overwrite", **_options(table))
+        self._save(table, rows.orderBy(*table.order) if table.order else rows)
+
+    def write_ranges(self, table: Table, rows: DataFrame) -> None:
+        """Like `write`, without a shuffle, for rows whose partitions are ranges of the declared order already."""
+        rows = conformed(rows, table)
+        self._save(table, rows.sortWithinPartitions(*table.order) if table.order else rows)
 
     def write_all(self, results: Mapping[Table, DataFrame]) -> None:
         """`write` several tables side by side."""
         concurrently(self.spark, [partial(self.write, table, rows) for table, rows in results.items()])
 
-    def _marker(self, table: Table) -> str:
-        return f"{table_path(self.root, table)}/_SUCCESS"
+    def write_with_notes(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
+        """Store the `rows` that `belong` to `table`, and return the structs in their column `note` that are not null.
+
+        One pass gives both, so `rows` are computed once and nothing is copied. A write has only one schema, so
+        a note travels as JSON in the table's first column, to a folder of its own. Notes last as long as the draft.
+        """
+        noted, is_row = F.col("note").isNotNull(), F.col("part") == "rows"
+        parts = F.when(belongs & noted, F.lit(["rows", "notes"])).when(belongs, F.lit(["rows"]))
+        both = rows.withColumn("part", F.explode(parts.when(noted, F.lit(["notes"]))))
+        columns = {name: F.when(is_row, F.col(name).cast(kind)) for name, kind in table.types.items()}
+        carrier = next(name for name in table.columns if name not in table.partitions)
+        columns[carrier] = columns[carrier].otherwise(F.to_json("note", _MICROSECONDS))
+        both = both.select("part", *(column.alias(name) for name, column in columns.items()))
+
+        folder, path, partitions = f"{self.root}/{table.name}_parts", self.path(table), ["part", *table.partitions]
+        if table.buckets:
+            write_buckets(both, table, folder, partitions)
+            layout = {name: getattr(table, name) for name in ("partitions", "bucket_key", "buckets")}
+            files.write_text(self.spark, f"{folder}/part=rows/{_LAYOUT}", json.dumps(layout))
+        else:
+            both.write.parquet(folder, partitionBy=partitions)
+        for part in ("rows", "notes"):
+            files.write_text(self.spark, f"{folder}/part={part}/{_MARKER}")
+        files.move(self.spark, f"{folder}/part=rows", path)
+        self._paths.append(path)
+
+        texts = self.spark.read.schema(f"{carrier} string").parquet(f"{folder}/part=notes", recursiveFileLookup=True)
+        return texts.select(F.inline(F.array(F.from_json(carrier, rows.schema["note"].dataType, _MICROSECONDS))))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, such as a report, that is published together with the tables."""
+        files.write_text(self.spark, f"{self.root}/{name}", text)
+        self._paths.append(f"{self.root}/{name}")
+
+    def withhold(self, table: Table) -> None:
+        """Leave a written table out of the publication."""
+        self._paths.remove(self.path(table))
+
+    def set_aside(self, table: Table, folder: str) -> TableFolder:
+        """Move a withheld table to a new subfolder of `folder`, so that it outlasts the draft."""
+        aside = TableFolder(self.spark, f"{folder}/{self._publication.name}")
+        files.move(self.spark, self.path(table), aside.path(table))
+        return aside
+
+    def publish(self) -> None:
+        """Let all that was written replace its earlier versions, in one commit."""
+        self._publication.commit(sorted(path.removeprefix(f"{self.root}/") for path in self._paths))
+
+    def _save(self, table: Table, rows: DataFrame) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(self.path(table), table.file_format, partitionBy=list(table.partitions), **_options(table))
+        self._paths.append(self.path(table))
+
+
+class OutputFolder(TableFolder):
+    """The tables that jobs publish. A new version takes the place of the earlier one only once it is complete.
+
+    Without a `root`, they go to a fresh folder below `spark.checkpoint.dir`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root or fresh_folder(spark))
+
+    def path(self, table: Table) -> str:
+        return current_path(self.spark, self.root, f"{table.name}.{table.file_format}")
+
+    @contextmanager
+    def draft(self) -> Iterator[Draft]:
+        """A place to write and check new versions. What the block has not published is gone when it ends."""
+        publication = Publication(self.spark, self.root)
+        try:
+            yield Draft(self.spark, publication)
+        finally:
+            if not publication.is_under_way:
+                files.remove(self.spark, publication.draft)
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Publish the declared columns of `rows`, in the declared order."""
+        self.write_all({table: rows})
+
+    def write_all(self, results: Mapping[Table, DataFrame]) -> None:
+        """Publish several tables, all or none."""
+        with self.draft() as draft:
+            draft.write_all(results)
+            draft.publish()
 
 
 def _options(table: Table) -> dict[str, object]:

@@ -20,19 +20,17 @@ from pyspark.sql import functions as F
 
 from brimwatch.session import checkpoint
 from brimwatch.sources import files
-
-BLOCK_BYTES = 8 << 20
+from brimwatch.sources.blocks import BLOCK_BYTES, deal, file_system, reading_cost, to_blocks
 
 _LISTING = "source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz"
 _ENTRY = pa.schema(
     {"source_file": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "delivered_at": pa.timestamp("us")}
 )
 _ENTRIES_PER_BATCH = 10_000
-# A task reads about this much. Opening a file counts as reading some, which spreads many tiny files too.
-_BYTES_PER_TASK = 128 << 20
-_OPEN_COST_BYTES = 128 << 10
-# The end of a block's last line is looked for in steps of this size.
-_TAIL_BYTES = 64 << 10
+# The end of a block's last line is looked for this far ahead, and then in ever longer steps.
+_TAIL_BYTES = 512
+_ADDRESSES_PER_BLOCK = 1 << 32
+_PLACE_IN_BLOCK = f"line_no % {_ADDRESSES_PER_BLOCK}"
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -83,41 +81,56 @@ def _describe_entries(system: fs.FileSystem, base: str, batches: Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist([_entry(base, info) for info in found], _ENTRY)
 
 
+def addressed_lines(blocks: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per line of the dealt `blocks`, with all their columns plus `line_no` and `line_text`.
+
+    Every block is read once, on its own, so here `line_no` is an address: the block in the high bits, and the
+    place in it in the low ones. Addresses rise through a file, and in its first block they are the line numbers.
+
+    No text is shuffled. Bytes that are not UTF-8 are replaced; lines end with LF, CRLF or CR.
+    """
+    fetch = partial(_fetch_blocks, *file_system(blocks.sparkSession, root), block_bytes)
+    fetched = blocks.mapInArrow(fetch, blocks.withColumn("text", F.lit("")).schema)
+    lines = fetched.select("*", F.posexplode(F.split("text", "\n")).alias("index", "line_text"))
+    return lines.selectExpr(*blocks.columns, f"block * {_ADDRESSES_PER_BLOCK} + index + 1 AS line_no", "line_text")
+
+
 def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per line of the files in `listing`, with all its columns plus `line_no` and `line_text`.
+    """Like `addressed_lines` of all files in `listing`, but `line_no` counts each file's lines from 1.
 
-    Files are read in blocks, in parallel, and no text is shuffled. Bytes that are not UTF-8 are replaced;
-    lines end with LF, CRLF or CR.
+    For that, a file of several blocks is read once more, to count the line ends before each block.
     """
-    spark = listing.sparkSession
-    system, base = file_system(spark, root)
-    total_bytes = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    system, base = file_system(listing.sparkSession, root)
 
     @F.arrow_udf("bigint")
-    def line_ends(paths: pa.Array, offsets: pa.Array) -> pa.Array:
+    def line_ends(paths: pa.Array, numbers: pa.Array) -> pa.Array:
         counts = []
-        for path, offset in zip(paths.to_pylist(), offsets.to_pylist()):
+        for path, number in zip(paths.to_pylist(), numbers.to_pylist()):
             with system.open_input_file(f"{base}/{path}") as source:
-                counts.append(_read(source, offset, block_bytes).count(b"\n"))
+                counts.append(_read(source, number * block_bytes, block_bytes).count(b"\n"))
         return pa.array(counts, pa.int64())
 
-    starts = F.expr(f"explode(sequence(0, size_bytes - 1, {block_bytes}))")
-    blocks = listing.where("size_bytes > 0").withColumn("block_start", starts)
-    # Only files of several blocks are read a second time, to count the line ends before each block.
-    so_far = Window.partitionBy("source_file").orderBy("block_start")
+    blocks, cost = to_blocks(listing, block_bytes), reading_cost(listing)
     later_blocks = (
-        blocks.where("block_start > 0")
-        .repartition(tasks, "source_file", "block_start")
-        .withColumn("lines_before", line_ends("source_file", F.col("block_start") - block_bytes))
-        .withColumn("lines_before", 1 + F.sum("lines_before").over(so_far))
-    )
-    numbered = blocks.where("block_start = 0").withColumn("lines_before", F.lit(0)).unionByName(later_blocks)
-    fetched = numbered.repartition(tasks, "source_file", "block_start").mapInArrow(
-        partial(_fetch_blocks, system, base, block_bytes), numbered.withColumn("text", F.lit("")).schema
+        deal(blocks.where("block > 0"), cost)
+        .withColumn("lines_before", line_ends("source_file", F.col("block") - 1))
+        .withColumn("lines_before", 1 + F.sum("lines_before").over(Window.partitionBy("source_file").orderBy("block")))
     )
-    lines = fetched.select("*", F.posexplode(F.split("text", "\n")).alias("index", "line_text"))
-    return lines.selectExpr(*listing.columns, "lines_before + index + 1 AS line_no", "line_text")
+    counted = blocks.where("block = 0").withColumn("lines_before", F.lit(0)).unionByName(later_blocks)
+    lines = addressed_lines(deal(counted, cost), root, block_bytes)
+    return lines.selectExpr(*listing.columns, f"lines_before + {_PLACE_IN_BLOCK} AS line_no", "line_text")
+
+
+def renumbered(few: DataFrame, known: DataFrame) -> DataFrame:
+    """Turn the addresses of a `few` lines into line numbers, without reading a file again.
+
+    `known` must have the `source_file` and address of those lines and of all before them in their files.
+    """
+    block = F.expr(f"line_no div {_ADDRESSES_PER_BLOCK}")
+    sizes = known.groupBy("source_file", block.alias("block")).agg(F.expr(f"max({_PLACE_IN_BLOCK}) AS lines"))
+    before = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block")) - F.col("lines")
+    counted = few.withColumn("block", block).join(sizes.withColumn("before", before), ["source_file", "block"])
+    return counted.withColumn("line_no", F.expr(f"before + {_PLACE_IN_BLOCK}")).select(*few.columns)
 
 
 def _fetch_blocks(
@@ -125,9 +138,9 @@ def _fetch_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Add its `text` to each block in which a line starts. Only one block is in memory at a time."""
     for batch in batches:
-        for index, block in enumerate(batch.select(["source_file", "block_start", "size_bytes"]).to_pylist()):
+        for index, block in enumerate(batch.select(["source_file", "block", "size_bytes"]).to_pylist()):
             with system.open_input_file(f"{base}/{block['source_file']}") as source:
-                content = _whole_lines(source, block["block_start"], block_bytes, block["size_bytes"])
+                content = _whole_lines(source, block["block"] * block_bytes, block_bytes, block["size_bytes"])
             if content:
                 text = content.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
                 yield batch.slice(index, 1).append_column("text", pa.array([text]))
@@ -146,17 +159,9 @@ def _whole_lines(source: pa.NativeFile, start: int, block_bytes: int, size: int)
         _, line_end, content = content.partition(b"\n")
         if not line_end:
             return b""
-    parts = [content]
+    parts, step = [content], _TAIL_BYTES
     while position < size:
-        rest, line_end, _ = _read(source, position, min(_TAIL_BYTES, size - position)).partition(b"\n")
+        rest, line_end, _ = _read(source, position, min(step, size - position)).partition(b"\n")
         parts += [rest, line_end]
-        position = size if line_end else position + _TAIL_BYTES
+        position, step = size if line_end else position + step, 2 * step
     return b"".join(parts)
-
-
-def file_system(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a folder that is named the way Spark names paths."""
-    scheme, _, location = files.qualified(spark, root).partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{location}")

@@ -14,6 +14,8 @@ class Table:
         schema: columns and types as DDL.
         order: the sort order of the stored rows.
         partitions: the columns by which the rows are split into subfolders.
+        bucket_key: the column whose hash splits the rows of each subfolder into `buckets` sets of files.
+        buckets: how many there are; 0 for none.
         key: in an incrementally kept table, a batch replaces the rows that share these columns.
         period: in such a table, SQL for the date of the folder that a row goes to. Rows that share a key must
             share it too.
@@ -24,6 +26,8 @@ class Table:
     schema: str
     order: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
+    bucket_key: str | None = None
+    buckets: int = 0
     key: tuple[str, ...] = ()
     period: str | None = None
     file_format: str = "parquet"
@@ -91,6 +95,7 @@ VM_METRICS_CLEANED = Table(
     f"""source_file string, source_month_folder string, trace_type string, vm_id string,
     timestamp_raw double, timestamp_unit_detected string, datetime timestamp_ntz, date date, month date,
     hour int, {MEASURE_FIELDS}""",
+    bucket_key="vm_id",
 )
 VM_METRICS_SAMPLE = Table(
     "vm_metrics_sample",

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import dataset
 
 from brimwatch import tables
 from brimwatch.vocabulary import MEASURES
@@ -71,7 +72,12 @@ def add_part(folder, table, rows):
 
 
 def stored_rows(folder, table):
-    return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
+    """A Parquet table as another tool reads it. A month that names the rows' folder takes its declared place."""
+    path = Path(folder, f"{table.name}.parquet")
+    if not any(path.glob("month=*")):
+        return pq.read_table(path).to_pylist()
+    rows = pq.read_table(path, partitioning=dataset.partitioning(pa.schema({"month": pa.date32()}), flavor="hive"))
+    return rows.drop_columns("month").add_column(table.columns.index("month"), "month", rows["month"]).to_pylist()
 
 
 def sample(vm_id="vm", at=START, **values):
@@ -166,9 +172,9 @@ def settings(spark, values):
 
 
 @contextmanager
-def recorded_scans(spark):
-    """Gives a list that, once the block has ended, describes every file scan of the queries that ran in it."""
-    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+def recorded_steps(spark, kind):
+    """Gives a list that, once the block has ended, describes every plan step of a `kind` that ran in it."""
+    history, steps = spark._jsparkSession.sharedState().statusStore(), []
 
     def latest_query():
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -177,10 +183,19 @@ def recorded_scans(spark):
     spark.range(1).count()
     before = latest_query()
     with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
-        yield scans
+        yield steps
     for query in range(before + 1, latest_query() + 1):
         nodes = history.planGraph(query).allNodes()
-        scans += [text for index in range(nodes.size()) if (text := nodes.apply(index).desc()).startswith("FileScan")]
+        steps += [text for index in range(nodes.size()) if (text := nodes.apply(index).desc()).startswith(kind)]
+
+
+def recorded_scans(spark):
+    return recorded_steps(spark, "FileScan")
+
+
+def job_count(spark):
+    """How many Spark jobs the session has run so far."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs()
 
 
 def dicts(result):
