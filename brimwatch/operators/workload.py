@@ -39,7 +39,10 @@ _AVERAGED = (*MEASURES, "memory_utilization_pct", "disk_total_kbps", "network_to
 _DAILY_AGGREGATES = {
     **{f"avg_{name}": f"avg({name})" for name in _AVERAGED},
     "max_disk_total_kbps": "max(disk_total_kbps)",
+    "disk_total_count": "count(disk_total_kbps)",
     "last_received_at": "max(received_at)",
+    "first_changed_at": "min(changed_at)",
+    "last_changed_at": "max(changed_at)",
 }
 _DAILY_PEAKS = {f"p95_{name}": name for name in ("memory_utilization_pct", "disk_total_kbps")}
 _PEAK_QUANTILE = 0.95
@@ -92,9 +95,9 @@ def vm_daily_metrics(
 ) -> DataFrame:
     """One row per VM, trace type and date, with the named `metrics`.
 
-    Besides `WORKLOAD_METRICS` there are `avg_` of any measure, `sample_count`, `max_disk_total_kbps` and
-    `last_received_at`. Without percentiles and spikes this is one plain aggregation. With them, a
-    checkpointed `vm_census` saves the scan that looks for heavy VMs.
+    Besides `WORKLOAD_METRICS` there are `avg_` of any measure, `sample_count`, `max_disk_total_kbps`,
+    `disk_total_count` and the times of arrival. Without percentiles and spikes this is one plain aggregation.
+    With them, a checkpointed `vm_census` saves the scan that looks for heavy VMs.
     """
     if not _peaks_among(metrics) and SPIKE_COUNT not in metrics:
         return _by_day(sample_features(samples), metrics).select(*VM_DAY, *metrics)

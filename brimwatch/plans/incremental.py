@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.errors import QualityError
-from brimwatch.operators import readings, traces, workload
+from brimwatch.operators import readings, traces
 from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
+from brimwatch.plans.vm_day_store import BOOKKEEPING, CURRENT_VM_DAYS, refresh_vm_days
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint, staged, temporary_stages
 from brimwatch.sources.backlog import arrival_spans, work_off
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, open_delivery
-from brimwatch.tables import CAPACITY_READINGS, VM_DAILY_METRICS, VM_METRICS_CLEANED, VM_SAMPLES, Table
-from brimwatch.vocabulary import SPIKE_COUNT, WORKLOAD_METRICS
+from brimwatch.tables import CAPACITY_READINGS, VM_METRICS_CLEANED, VM_SAMPLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,6 @@ DAILY_READINGS = Table(
     key=readings.REPORT_DAY,
     period="trunc(reading_date, 'month')",
 )
-CURRENT_VM_DAYS = Table(
-    "current_vm_days", f"{VM_DAILY_METRICS.schema}, last_received_at timestamp_ntz", key=workload.VM_DAY
-)
 
 
 def _not_yet_in(ledger: DataFrame, delivery: Delivery) -> Delivery:
@@ -159,28 +156,6 @@ def merge_capacity_readings(
     return store.read(DAILY_READINGS)
 
 
-def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-    """Write the rows of `CURRENT_VM_DAYS` that the `new` samples change, given all `samples` so far.
-
-    Means and daily peaks are recomputed for the VM-days with a new sample only. But one sample can move its VM's
-    spike threshold, so the spikes of those VMs are counted anew on all days, from the two disk columns.
-    """
-    key = list(workload.VM_DAY)
-    touched = checkpoint(workload.sample_features(new).select(*key).distinct())
-    since = touched.agg(F.min("date")).first()[0]
-    recent = samples.where(F.col("sample_time") >= F.lit(since).cast("timestamp_ntz"))
-    dated = recent.withColumn("date", F.to_date("sample_time"))
-    on_touched_days = lookup_join(dated, touched, key, "left_semi", policy)
-    own_metrics = [*(name for name in WORKLOAD_METRICS if name != SPIKE_COUNT), "last_received_at"]
-    renewed = workload.vm_daily_metrics(on_touched_days, own_metrics, policy)
-
-    history = lookup_join(samples, touched.select("vm_id").distinct(), ["vm_id"], "left_semi", policy)
-    spikes = workload.vm_daily_metrics(history, [SPIKE_COUNT], policy)
-    others = batch.read(CURRENT_VM_DAYS).join(touched, key, "left_anti").withColumnRenamed(SPIKE_COUNT, "stored_spikes")
-    days = renewed.unionByName(others, allowMissingColumns=True).join(spikes, key)
-    batch.write(CURRENT_VM_DAYS, days.where(f"stored_spikes IS DISTINCT FROM {SPIKE_COUNT}"))
-
-
 def upsert_vm_daily_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -190,8 +165,9 @@ def upsert_vm_daily_metrics(
 ) -> DataFrame:
     """Keep and return the table of `build_vm_daily_metrics`, recomputing just the VMs with new samples.
 
-    `vm_samples` serves as the history and is not copied, so it must keep the rows of earlier runs.
+    An ordinary batch opens only the files that hold samples of its own VM-days; spike thresholds come from a stored
+    tail of each VM's greatest disk loads. `vm_samples` is not copied, so it must keep the rows of earlier runs.
     """
     store = BatchStore(spark, output_dir)
     work_off(store, data_dir, VM_SAMPLES, "received_at", batches, partial(refresh_vm_days, policy=policy))
-    return store.read(CURRENT_VM_DAYS)
+    return store.read(CURRENT_VM_DAYS).drop(*BOOKKEEPING)

@@ -29,6 +29,8 @@ class Policy:
         sample_partitions: columns by which the stored samples are split into folders.
         sample_bucket_bytes: the stored samples get a bucket of VMs for about this much raw text; 0 for no buckets.
         spike_quantile: disk load above this quantile of the VM's own history is a spike.
+        spike_reserve: an incremental load keeps enough of a VM's greatest disk loads for a history this many times
+            as long. More makes it rarer that the history must be read again. Results do not change.
         seed: fixes the order in which VMs are dealt to clusters.
         clusters_per_type: the most clusters that one trace type is dealt into.
         inventory_type: the provenance label that every inventory row should carry.
@@ -55,6 +57,7 @@ class Policy:
     sample_partitions: tuple[str, ...] = ("month",)
     sample_bucket_bytes: int = 128 << 20
     spike_quantile: float = 0.95
+    spike_reserve: float = 2.0
     seed: int = 42
     clusters_per_type: int = 20
     inventory_type: str = "Simulated"
@@ -81,6 +84,7 @@ class Policy:
             "profile_files",
             "profile_lines",
             "preview_rows",
+            "spike_reserve",
             "clusters_per_type",
             "horizon_days",
             "weight_steps",

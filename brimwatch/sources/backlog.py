@@ -5,7 +5,7 @@ store records for each input file how far it is consumed, in the same commit as
 that is replaced counts as a new one, so applying a row twice must be harmless.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -54,6 +54,19 @@ def arrival_spans(rows: DataFrame, arrival: str, count: int) -> Iterator[Span]:
         yield Span(None, ~before, F.lit(True))
 
 
+def changed_within(spans: Iterable[tuple[int, int]]) -> Column:
+    """A condition for the rows whose `changed_at` lies in any of some inclusive `spans`."""
+    merged: list[list[int]] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    # A long chain of ORs would nest too deeply for Spark's analyzer.
+    cases = " ".join(f"WHEN changed_at >= {first} AND changed_at <= {last} THEN true" for first, last in merged)
+    return F.expr(f"CASE {cases} ELSE false END" if merged else "false")
+
+
 def work_off(
     store: BatchStore,
     data_dir: str,
@@ -62,7 +75,10 @@ def work_off(
     batches: int,
     apply: Callable[[Batch, DataFrame, DataFrame], object],
 ) -> None:
-    """Commit `apply(batch, new rows, all rows so far)` for up to `batches` spans of the unconsumed rows."""
+    """Commit `apply(batch, new rows, all rows so far)` for up to `batches` spans of the unconsumed rows.
+
+    Rows also have `changed_at`, the time of their file. With a filter on it, the other files are not opened.
+    """
     spark = store.spark
     listing = spark.read.format("binaryFile").load(input_path(spark, data_dir, table)).selectExpr(*_FILE_COLUMNS)
     known = store.read(CONSUMED_INPUT).withColumn("finished", F.isnull("consumed_until"))
@@ -81,6 +97,6 @@ def work_off(
         new, so_far = backlog.where(span.is_new), rows.where(~is_unconsumed | span.has_arrived)
         reached = F.lit(None) if span.end is None else F.greatest("consumed_until", span.end)
         with store.batch() as batch:
-            effects = partial(apply, batch, new.select(*table.columns), so_far.select(*table.columns))
+            effects = partial(apply, batch, *(part.select(*table.columns, "changed_at") for part in (new, so_far)))
             record = partial(batch.write, CONSUMED_INPUT, pending.withColumn("consumed_until", reached))
             concurrently(spark, [effects, record])

@@ -75,10 +75,21 @@ class BatchStore:
         latest = self._commit_at(self.batch_count())
         return latest is not None and batch_id <= latest.batch_id
 
-    def read(self, table: Table, like: DataFrame | None = None, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of `table`. With `like`, only the periods are opened that those rows fall into."""
+    def read(
+        self,
+        table: Table,
+        like: DataFrame | None = None,
+        only: DataFrame | None = None,
+        commits: Sequence[Commit] | None = None,
+    ) -> DataFrame:
+        """The rows of `table`. With `like`, only the periods are opened that those rows fall into.
+
+        `only` has some or all columns of the table's key. Rows of other keys are dropped before versions are ranked.
+        """
         commits = self.commits() if commits is None else commits
         rows = self.versions(table, commits, like)
+        if only is not None:
+            rows = rows.join(only, [name for name in table.key if name in only.columns], "left_semi")
         return (_newest(table, rows) if len(commits) > 1 else rows).drop("version")
 
     def versions(self, table: Table, commits: Sequence[Commit], like: DataFrame | None = None) -> DataFrame:
@@ -138,9 +149,9 @@ class Batch:
         self._taken_in = earlier[len(self._kept) :]
         self._written: set[Table] = set()
 
-    def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, like: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
         latest = [self._commit] if table in self._written else self._taken_in
-        return self._store.read(table, like, self._kept + latest)
+        return self._store.read(table, like, only, self._kept + latest)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, in place of all stored rows that share a key with them. Returns them as stored."""

@@ -38,7 +38,7 @@ def _follow_histories(
 ) -> StreamingQuery:
     def refresh(batch: Batch, arrived: DataFrame) -> None:
         touched = merge_reports(batch, arrived).select("cluster_name").distinct()
-        days = batch.read(DAILY_READINGS).join(touched, "cluster_name", "left_semi")
+        days = batch.read(DAILY_READINGS, only=touched)
         batch.write(table, touched.join(derive(readings.to_history(days, "reading_date")), "cluster_name", "left"))
 
     return start(reports, store, refresh, every)

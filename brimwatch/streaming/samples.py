@@ -108,7 +108,7 @@ def _add_to_vm_days(table: Table, batch: Batch, features: DataFrame) -> DataFram
         return rows.groupBy(*table.key).agg(*figures)
 
     arrived = checkpoint(summed_up(features, 0))
-    stored = batch.read(table, like=arrived).join(arrived, list(table.key), "left_semi")
+    stored = batch.read(table, like=arrived, only=arrived)
     return batch.write(table, summed_up(arrived.unionByName(stored), 1))
 
 

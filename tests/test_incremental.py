@@ -132,6 +132,18 @@ def test_a_store_of_many_batches_is_read_from_a_few_folders_without_listing_its_
     assert f"{output_dir}/commits" not in [call.args[1] for call in files.names_in.call_args_list]
 
 
+def test_other_keys_are_dropped_before_versions_are_ranked(spark, output_dir, capsys):
+    store = BatchStore(spark, output_dir)
+    for amount in (1, 2):
+        with store.batch() as batch:
+            batch.write(LATEST, frame(spark, LATEST, [("a", amount), ("b", amount)]))
+    chosen = store.read(LATEST, only=frame(spark, LATEST, [("b", 7)] * 2))
+    assert dicts(chosen) == [{"name": "b", "amount": 2}]
+    chosen.explain()
+    above_the_join, _, below = capsys.readouterr().out.partition("== Initial Plan ==")[2].partition("LeftSemi")
+    assert "Window" in above_the_join and "FileScan" in below and "Window" not in below
+
+
 def test_a_batch_that_another_writer_has_overtaken_is_not_committed(spark, output_dir):
     store = BatchStore(spark, output_dir)
     with pytest.raises(ConcurrentWriteError), store.batch() as slow:
@@ -315,11 +327,10 @@ def test_a_late_sample_rewrites_its_own_day_and_those_whose_spikes_it_changes(sp
     store, policy = BatchStore(spark, output_dir), Policy(max_group_rows=limit, max_group_values=limit)
     early = [sample(vm_id, START + days * DAY, disk_write_kbps=float(days)) for vm_id in "ab" for days in range(3)]
     late = [sample("a", START, disk_write_kbps=50.0)]
-    for so_far, new in ((early, early), (early + late, late)):
+    for new_and_so_far in ((early, early), (late, early + late)):
         with store.batch() as batch:
-            incremental.refresh_vm_days(
-                batch, frame(spark, tables.VM_SAMPLES, new), frame(spark, tables.VM_SAMPLES, so_far), policy
-            )
+            frames = (frame(spark, tables.VM_SAMPLES, rows) for rows in new_and_so_far)
+            incremental.refresh_vm_days(batch, *(rows.selectExpr("*", "0L AS changed_at") for rows in frames), policy)
     rewritten = last_changes(store, incremental.CURRENT_VM_DAYS)
     spikes = {(row.vm_id, row.date): row.high_disk_spike_count for row in rewritten}
     assert spikes == {("a", day(0)): 1, ("a", day(2)): 0}
