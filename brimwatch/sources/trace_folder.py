@@ -6,12 +6,9 @@ for every VM. So the listing is a DataFrame, and tasks fetch blocks of the liste
 file systems. Splitting blocks into lines, and all parsing, happens in Spark.
 """
 
-import os
-import posixpath
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,12 +18,12 @@ from pyspark.sql import functions as F
 from brimwatch.session import checkpoint
 from brimwatch.sources import files
 from brimwatch.sources.blocks import BLOCK_BYTES, deal, file_system, reading_cost, to_blocks
+from brimwatch.sources.paging import Page, folder_pages
 
 _LISTING = "source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz"
 _ENTRY = pa.schema(
     {"source_file": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "delivered_at": pa.timestamp("us")}
 )
-_ENTRIES_PER_BATCH = 10_000
 # The end of a block's last line is looked for this far ahead, and then in ever longer steps.
 _TAIL_BYTES = 512
 _ADDRESSES_PER_BLOCK = 1 << 32
@@ -56,20 +53,15 @@ def _entry(base: str, info: fs.FileInfo) -> dict:
     return dict(zip(_ENTRY.names, (info.path[len(base) + 1 :], is_folder, info.size, info.mtime)))
 
 
-def _entries_of(system: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
-    """A mounted folder is read as a stream of bare names. A remote store describes its entries as it lists them."""
-    if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(f"{base}/{folder}") as found:
-            yield from ({"source_file": posixpath.join(folder, entry.name)} for entry in found)
-    else:
-        yield from (_entry(base, info) for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}")))
+def _open_folders(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of the named folders. Each page is handed on before the next is asked for."""
 
+    def to_batch(page: Page) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([_entry(base, info) for info in page], _ENTRY)
 
-def _open_folders(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["source_file"].to_pylist():
-            for page in batched(_entries_of(system, base, folder), _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(page, _ENTRY)
+            yield from map(to_batch, folder_pages(system, f"{base}/{folder}" if folder else base))
 
 
 def _describe_entries(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

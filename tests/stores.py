@@ -2,7 +2,11 @@
 
 import io
 import os
+import sys
+import weakref
+from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -35,3 +39,49 @@ class MeteredFileSystem:
 
     def open_input_file(self, path):
         return pa.PythonFile(_MeteredFile(path, self._log), "r")
+
+
+class _Item(dict):
+    """An entry of a listing. Unlike a plain dict, it can be watched for how long it is kept."""
+
+
+class BucketClient:
+    """Answers S3's ListObjectsV2 for the folders below `root`, and logs how many of its entries are still held."""
+
+    def __init__(self, root, log):
+        self._root, self._log, self._given = root, log, []
+
+    def list_objects_v2(self, Bucket, Prefix, Delimiter, MaxKeys, ContinuationToken="0"):
+        assert Delimiter == "/" and (Prefix == "" or Prefix.endswith("/"))
+        folder, start = Path(self._root, Bucket, Prefix), int(ContinuationToken)
+        names = [""] * bool(Prefix) + sorted(os.listdir(folder))
+        answer = {"IsTruncated": start + MaxKeys < len(names), "NextContinuationToken": str(start + MaxKeys)}
+        for name in names[start : start + MaxKeys]:
+            status = (folder / name).stat()
+            if name and (folder / name).is_dir():
+                kind, item = "CommonPrefixes", _Item(Prefix=f"{Prefix}{name}/")
+            else:
+                changed = datetime.fromtimestamp(status.st_mtime, UTC)
+                kind, item = "Contents", _Item(Key=Prefix + name, Size=status.st_size, LastModified=changed)
+            answer.setdefault(kind, []).append(item)
+            self._given.append(weakref.ref(item))
+        log_number(self._log, sum(given() is not None for given in self._given))
+        return answer
+
+
+class BucketFileSystem:
+    """Passes for Arrow's S3, but cannot list. Wherever it is used, it brings a `boto3` with a `BucketClient`."""
+
+    type_name = "s3"
+
+    def __init__(self, root, log):
+        self._root, self._log = str(root), str(log)
+
+    @property
+    def region(self):
+        sys.modules["boto3"] = SimpleNamespace(client=lambda *_, **__: BucketClient(self._root, self._log))
+        return self._root
+
+    def get_file_info(self, paths):
+        assert paths == []
+        return []

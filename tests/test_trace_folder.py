@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from brimwatch.plans import ingestion
 from brimwatch.sources import trace_folder
 from brimwatch.sources.deliveries import open_delivery, read_trace_folder
+from brimwatch.sources.paging import PAGE_ENTRIES
+from tests.stores import BucketFileSystem, logged_numbers
 from tests.support import HEADER, assert_same_rows, by, delivery, dicts, line, numbered, records, write_files
 
 
@@ -54,15 +56,28 @@ def test_lines_keep_their_numbers_wherever_the_blocks_are_cut(spark, tmp_path, b
 
 @pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "remote"])
 def test_the_entries_of_one_large_folder_are_dealt_over_all_tasks(spark, tmp_path, monkeypatch, is_mounted):
-    monkeypatch.setattr(trace_folder, "_ENTRIES_PER_BATCH", 64)
     if not is_mounted:
         like_a_bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
         monkeypatch.setattr(trace_folder, "file_system", lambda *_: (like_a_bucket, "raw"))
-    traces = {f"Rnd/2013-8/{number}.csv": b"x" * number for number in range(1_000)}
+    traces = {f"Rnd/2013-8/{number}.csv": b"x" * number for number in range(2 * PAGE_ENTRIES + 1)}
     listing = trace_folder.list_folder(spark, write_files(tmp_path / "raw", traces))
     found = by(listing.withColumn("task", F.spark_partition_id()), "source_file")
     assert {path: b"x" * row.size_bytes for path, row in found.items()} == traces
-    assert max(Counter(row.task for row in found.values()).values()) < 2_000 / spark.sparkContext.defaultParallelism
+    fair_share = len(traces) / spark.sparkContext.defaultParallelism
+    assert max(Counter(row.task for row in found.values()).values()) < 2 * fair_share
+
+
+def test_a_folder_in_a_bucket_is_listed_without_ever_holding_more_than_a_page(spark, tmp_path, monkeypatch):
+    traces = {f"Rnd/2013-8/{number}.csv": b"x" * (number % 9) for number in range(3 * PAGE_ENTRIES + 5)}
+    root = write_files(tmp_path / "bucket", traces := traces | {"top.csv": b"top"})
+    os.utime(tmp_path / "bucket" / "top.csv", (0, 1376314846))
+    store = BucketFileSystem(tmp_path, tmp_path / "held")
+    monkeypatch.setattr(trace_folder, "file_system", lambda *_: (store, "bucket"))
+    found = by(trace_folder.list_folder(spark, root), "source_file")
+    assert {path: row.size_bytes for path, row in found.items()} == {path: len(text) for path, text in traces.items()}
+    assert found["top.csv"].delivered_at == datetime(2013, 8, 12, 13, 40, 46)
+    held = logged_numbers(tmp_path / "held")
+    assert len(held) == 2 + 4 and max(held) == PAGE_ENTRIES
 
 
 def test_a_delivery_is_what_lay_there_when_it_was_opened(spark, tmp_path):
