@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from brimwatch.errors import MissingTableError, QualityError
 from brimwatch.operators.checks import missing_columns, schema_faults, text_faults
 from brimwatch.session import concurrently, fresh_folder
-from brimwatch.sources import files
+from brimwatch.sources import blocks, csv_records, files
 from brimwatch.sources.buckets import Buckets, read_buckets, write_buckets
 from brimwatch.sources.publication import Publication, current_path
 from brimwatch.tables import Table
@@ -86,13 +86,16 @@ def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = Fa
 def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False) -> DataFrame:
     """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored.
 
-    A file can be split between tasks only if no quoted field spans lines, so a quick scan looks for one first.
+    Spark splits a file between tasks only if no quoted field spans lines, so a quick scan looks for one first. If
+    there may be one, the file is split by `csv_records` instead.
     """
     open_quotes = spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
     options = CSV_OPTIONS | {"multiLine": not open_quotes.isEmpty(), "enforceSchema": False}
     texts = spark.read.options(**options).csv(path)
     if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
+    if options["multiLine"] and csv_records.can_split(texts, path):
+        texts = csv_records.split_read(spark, path, texts.columns, table.columns, CSV_OPTIONS, blocks.BLOCK_BYTES)
     if verify and (faults := text_faults(texts, table)):
         raise QualityError(table.name, faults)
     return without_nan(conformed(texts, table), table)

@@ -3,11 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from brimwatch import tables
 from brimwatch.errors import MissingTableError, QualityError
 from brimwatch.session import checkpoint, concurrently, fresh_folder, shared_folder, staged, temporary_stages
-from brimwatch.sources import files
+from brimwatch.sources import blocks, files
 from brimwatch.sources.folders import read_input
 from tests.support import day, settings, write_files
 
@@ -24,14 +25,16 @@ def test_a_csv_input_is_read_by_the_names_in_its_header(spark, tmp_path):
     assert list(map(tuple, plans.collect())) == expected
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a,"b"', True), ("two\nlines", False)])
-def test_a_large_csv_input_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+@pytest.mark.parametrize("name", ['a,"b"', "two\nlines"])
+def test_a_large_csv_input_is_split_even_if_a_field_spans_lines(spark, tmp_path, monkeypatch, name):
     quoted = name.replace('"', '""')
     lines = ["cluster_name,plan_date,planned_used_tb", *["plain,2013-08-12,1"] * 3_000, f'"{quoted}",2013-08-12,2']
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         plans = read_input(spark, write_files(tmp_path, {"demand_plans.csv": lines}), tables.DEMAND_PLANS)
-        assert (plans.rdd.getNumPartitions() > 4) == is_split
-        assert sorted(row.cluster_name for row in plans.collect()) == sorted(["plain"] * 3_000 + [name])
+        rows = plans.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) >= min(5, spark.sparkContext.defaultParallelism)
+    assert sorted(row.cluster_name for row in rows) == sorted(["plain"] * 3_000 + [name])
 
 
 def test_a_csv_input_without_a_needed_column_is_refused(spark, tmp_path):
