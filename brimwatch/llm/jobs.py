@@ -5,23 +5,28 @@ writes files puts them below `output_dir`, by default into the shared folder. It
 from them, with checksums in place of the bulky content.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brimwatch.functions.columns import pinned
 from brimwatch.llm import (
     chat_trees,
     decontamination,
     licenses,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     substring_dedup,
     token_store,
+    whitening,
 )
 from brimwatch.llm.corpus import attach, read_table
 from brimwatch.llm.minhash import MinHashScheme
+from brimwatch.llm.secret_patterns import PATTERNS
 from brimwatch.llm.tokenization import tokenizer_file
 from brimwatch.session import fresh_folder, staged
 
@@ -31,6 +36,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 NEAR_DUPLICATES = MinHashScheme(min_percent=85)
 MIN_QUALITY_SCORE = 0.3
+EMBEDDING_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,3 +166,83 @@ def token_files(
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of fifty words or more that an earlier one holds, and what was cut."""
     return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it holds possible credentials, and which are widely copied or look live.
+
+    A document's `source` is its owner, and the document is a repository of its own. `spans` lists all `secrets` as
+    `kind:start:stop`. `base_sha256` digests the list of those that a pattern has matched, which depends on the text
+    alone and so stays the same as the corpus grows.
+    """
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.stop)), ",")
+
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), owner="source", repository="doc_id")
+    return found.select(
+        "doc_id",
+        *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(having("kind", *PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(having("verdict", *secret_scan.LIVE_VERDICTS)).cast("long").alias("n_live"),
+        F.size(having("verdict", "example")).cast("long").alias("n_examples"),
+        "secrets",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the usable vectors of the table `embeddings` to four components; one row per vector and component.
+
+    Entries are first rounded down to whole steps of 1/256, and each distinct rounded vector counts once among the `n`
+    of the fit. `deviation` is the squared distance from their mean, times n², so that it is a whole number; null if
+    that passes 64 bits. `explained` is the component's share of all variance.
+    """
+    raw = whitening.as_doubles("embedding")
+    steps = F.transform(raw, lambda entry: F.floor(entry * EMBEDDING_STEPS))
+    usable = read_table(spark, data_dir, "embeddings").where(whitening.is_usable(raw))
+    rounded = usable.select("vec_id", pinned(steps).alias("steps"))
+    model = whitening.fit_whitening(rounded, "steps", WHITENED_COMPONENTS)
+
+    count, sums = F.lit(model.count).cast("long"), F.lit(model.sums.tolist()).try_cast("array<long>")
+    offsets = F.zip_with("steps", sums, lambda step, total: F.try_subtract(F.try_multiply(count, step), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    shares = F.lit([variance / model.total_variance for variance in model.variances.tolist()]).cast("array<double>")
+    projected = rounded.select("vec_id", deviation.alias("deviation"), model.apply("steps").alias("vector"))
+    return projected.select("*", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """For each of `docs`, the number of its periodic runs, the longest, and digests of all and of the words left.
+
+    Among equally long runs the first counts. `exponent_milli` is how often its period repeats, in thousandths.
+    """
+    longest = F.expr("try_element_at(runs, int(nullif(array_position(runs.length, array_max(runs.length)), 0)))")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    words_left = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    return periodic_runs.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(words_left, F.lit("")), 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the stretches of twelve words or more in which it repeats itself over and over."""
+    return summarize_runs(read_table(spark, data_dir, "documents"))

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
+from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +17,16 @@ _FUNCTION_WORDS = "the of and to a in is that".split()
 
 # Names that the operators use for columns of their own, and some that need quoting.
 CLASHING_NAMES = """record row id_key text_key draw bucket shard slot words lines digest node band size hash start
-    kept items ends edit pieces folder group label score origin votes first _salt with.dot with`tick""".split()
+    kept items ends edit pieces folder group label score origin votes first owner candidates found runs vector spans
+    _salt with.dot with`tick""".split()
+
+# Further columns of a corpus, of types that do not pass through Arrow or pandas unchanged.
+TYPED_COLUMNS = {
+    "crawled_at": pa.scalar(datetime(2024, 3, 10, 10, 30, 0, 123456, UTC), pa.timestamp("us", "UTC")),
+    "price": pa.scalar(Decimal("12.50"), pa.decimal128(20, 2)),
+    "headers": pa.scalar([("etag", None), ("server", "x")], pa.map_(pa.string(), pa.string())),
+    "visits": pa.scalar([{"at": datetime(2024, 11, 3, 9, 0, tzinfo=UTC), "status": 200}]),
+}
 
 
 def prose(seed, n_words=120):
@@ -48,11 +59,12 @@ ODD_ROWS = [
 
 
 def documents(spark, rows, clashing=False):
-    """A table of `doc_id` and `text`. With `clashing`, it has further columns that each hold their own name."""
+    """A table of `doc_id` and `text`. With `clashing`, also columns that hold their own name, and typed ones."""
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
         **{name: pa.array([name] * len(rows), pa.string()) for name in CLASHING_NAMES if clashing},
+        **{name: pa.array([value.as_py()] * len(rows), value.type) for name, value in TYPED_COLUMNS.items() if clashing},
     }
     return spark.createDataFrame(pa.table(columns))
 
@@ -64,8 +76,10 @@ def tuples(result, *columns):
 
 def assert_rows_kept(result, rows):
     """`result` holds exactly these rows of a table with clashing columns, and all those columns unchanged."""
-    assert result.columns == ["doc_id", "text", *CLASHING_NAMES]
-    assert Counter(tuples(result)) == Counter((*row, *CLASHING_NAMES) for row in rows)
+    assert result.columns == ["doc_id", "text", *CLASHING_NAMES, *TYPED_COLUMNS]
+    found, further = tuples(result), (*CLASHING_NAMES, *(value.as_py() for value in TYPED_COLUMNS.values()))
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    assert all(row[2:] == further for row in found)
 
 
 def stored_texts(folder):
