@@ -61,6 +61,15 @@ def test_small_integer_covariances_give_what_a_dense_solver_gives():
         assert [pair.value for pair in leading_eigenpairs(covariance, 9)] == pytest.approx(expected, abs=1e-13)
 
 
+def test_eigenvalues_that_differ_by_rounding_alone_are_all_certified():
+    rng = np.random.default_rng(6)
+    for seed in range(1, 800):
+        size = rng.integers(2, 14)
+        values = rng.choice([1, 2, 1e-6], size) * (1 + 10.0 ** rng.integers(-15, -11) * rng.standard_normal(size))
+        pairs = leading_eigenpairs(with_spectrum(values, seed), size)
+        assert all(abs(pair.value - value) <= pair.radius < 1e-9 for pair, value in zip(pairs, np.sort(values)[::-1]))
+
+
 def test_an_isolated_eigenvalue_takes_a_few_steps_where_bisection_would_take_fifty():
     steps = [pair.steps for pair in leading_eigenpairs(with_spectrum(np.linspace(2, 1, 100), 4), 100)]
     assert np.median(steps) <= 5 and max(steps) <= 15
