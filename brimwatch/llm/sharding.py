@@ -6,21 +6,22 @@ the whole (Rao 1961, Sandelius 1962), although nothing is ever sorted globally.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from brimwatch.functions.columns import or_zero
 from brimwatch.llm.arrays import random_words
-from brimwatch.operators.running import accumulate
+from brimwatch.llm.corpus import task_count
 from brimwatch.operators.skew import split_heavy
 from brimwatch.session import checkpoint
 
+_BUCKETS_PER_TASK = 16
 # What a row takes in memory besides its values.
 _ROW_BYTES = 64
 # More rows with one id than this would overfill their bucket, so they are scattered one by one.
@@ -55,12 +56,17 @@ def fisher_yates(size: int, seed: str) -> list[int]:
     return order
 
 
-def _shuffle_bucket(seed: int, rows: pa.Table, extent: pa.Table) -> pa.Table:
-    # Rows arrive in any order. Starting from a fixed one lets a repeated task write the same bucket.
-    fixed = compute.sort_indices(rows, [("draw", "ascending"), ("text_key", "ascending")])
-    shuffled = rows.take(fixed.take(fisher_yates(len(rows), f"{seed}/{extent['bucket'][0]}")))
-    end = extent["end"][0].as_py()
-    return shuffled.select(["record", "bucket"]).append_column("position", pa.array(np.arange(end - len(rows), end)))
+def _shuffled_place(seed: int, bucket: Column, size: Column, place: Column) -> Column:
+    """Where the shuffle of a bucket takes the row at `place`. Only these three numbers go to Python, not the row."""
+
+    @F.arrow_udf("bigint")
+    def shuffled(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        order_of = lru_cache(maxsize=1)(lambda bucket, size: fisher_yates(size, f"{seed}/{bucket}"))
+        for columns in batches:
+            rows = zip(*(column.to_pylist() for column in columns))
+            yield pa.array([order_of(bucket, size)[place] for bucket, size, place in rows], pa.int64())
+
+    return shuffled(bucket, size, place)
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -77,19 +83,28 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     if shards < 1:
         raise ValueError("shards must be at least 1")
     scattered = scatter(docs, seed, bucket_bytes, min_buckets=shards)
-    sizes = checkpoint(scattered.groupBy("bucket").agg(F.count("*").alias("end")))
-    total = sizes.agg(F.sum("end")).first()[0] or 1
-    extents = accumulate(sizes, [], ["bucket"], {"end": F.sum})
-
-    schema = StructType([scattered.schema["record"]]).add("bucket", "long").add("position", "long")
-    shuffled = (
-        scattered.withColumn("text_key", F.xxhash64("record.text"))
-        .groupBy("bucket")
-        .cogroup(extents.groupBy("bucket"))
-        .applyInArrow(partial(_shuffle_bucket, seed), schema)
-    )
+    sizes = checkpoint(scattered.groupBy("bucket").count())
+    buckets = (sizes.agg(F.max("bucket")).first()[0] or 0) + 1
+    # A task takes consecutive buckets, so what it writes is one stretch of the order.
+    tasks = min(buckets, max(task_count(docs.sparkSession), math.ceil(buckets / _BUCKETS_PER_TASK)))
+    task = F.expr(f"int(bucket * {tasks} div {buckets})")
+    rows_of_task = dict(sizes.groupBy(task).sum("count").collect())
+    *firsts, total = accumulate((rows_of_task.get(number, 0) for number in range(tasks)), initial=0)
+    first_of_task = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<long>")[F.col("task")]
+
+    # Rows arrive in any order. Starting from a fixed one lets a repeated task write the same buckets.
+    fixed = Window.partitionBy("task").orderBy("bucket", "draw", "text_key")
+    by_bucket = Window.partitionBy("task").orderBy("bucket")
+    dealt = scattered.withColumns({"task": task, "text_key": F.xxhash64("record.text")}).repartitionById(tasks, "task")
+    counted = dealt.withColumn("number", F.row_number().over(fixed) - 1).withColumns({
+        "start": F.rank().over(by_bucket) - 1,
+        "size": F.count("*").over(by_bucket.rangeBetween(0, 0)),
+    })
+    place = _shuffled_place(seed, F.col("bucket"), F.col("size"), F.col("number") - F.col("start"))
+    shuffled = counted.withColumn("position", first_of_task + F.col("start") + place)
+
     first_of_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return shuffled.withColumn("shard", F.expr(f"int(position * {shards} div {total})")).select(
+    return shuffled.withColumn("shard", F.expr(f"int(position * {shards} div {total or 1})")).select(
         "record", "bucket", "shard", (F.col("position") - first_of_shard).alias("slot")
     )
 
@@ -97,8 +112,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
     """Store the result of `shuffle_into_shards` in the new folder `path`, and read it back.
 
-    A shard is a folder `shard=<n>`. Its buckets, in ascending order, hold its records in slot order.
+    A shard is a folder `shard=<n>`. Its files, in the order of their part numbers, hold its records in slot order.
     """
-    ordered = placed.sortWithinPartitions("shard", "bucket", "slot")
-    ordered.write.parquet(path, partitionBy=["shard", "bucket"], compression="zstd")
+    placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
     return placed.sparkSession.read.schema(placed.schema).parquet(path).select(*placed.columns)

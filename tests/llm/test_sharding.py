@@ -1,5 +1,6 @@
 """The external shuffle: balanced, uniform, repeatable and whole."""
 
+import struct
 import zlib
 from collections import Counter
 from itertools import permutations
@@ -8,12 +9,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from brimwatch.llm import jobs
 from brimwatch.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.llm.support import ODD_ROWS, assert_rows_kept, documents, stored_texts, tuples
 from tests.support import by
 
+SPARK_HASH_SEED = 42
+
 
 def assert_balanced(placed, shards):
     places = sorted(tuples(placed, "shard", "slot"))
@@ -53,9 +57,25 @@ def test_the_order_follows_from_the_seed_and_not_from_the_input_order(spark):
 def test_the_files_of_a_shard_are_in_slot_order(spark, output_dir):
     docs = documents(spark, [(number, "text") for number in range(300)])
     write_shards(shuffle_into_shards(docs, 2, bucket_bytes=1_500), output_dir)
-    buckets = sorted(Path(output_dir, "shard=1").iterdir(), key=lambda path: int(path.name.partition("=")[2]))
-    assert len(buckets) > 3
-    assert [slot for bucket in buckets for slot in pq.read_table(bucket)["slot"].to_pylist()] == list(range(150))
+    assert {path.name for path in Path(output_dir).rglob("*") if path.is_dir()} == {"shard=0", "shard=1"}
+    parts = [pq.read_table(path) for path in sorted(Path(output_dir, "shard=1").glob("part-*"))]
+    assert 3 < len(parts) < len({bucket for part in parts for bucket in part["bucket"].to_pylist()})
+    assert [slot for part in parts for slot in part["slot"].to_pylist()] == list(range(150))
+
+
+def test_the_order_is_that_of_a_plain_scatter_and_shuffle(spark):
+    seed, count, buckets = 3, 5_000, 300
+    seeded = xxh64_intdigest(struct.pack("<i", seed), SPARK_HASH_SEED)
+    scattered, expected = [[] for _ in range(buckets)], []
+    for doc_id in range(count):
+        [draw] = struct.unpack("q", struct.pack("Q", xxh64_intdigest(struct.pack("<q", doc_id), seeded)))
+        scattered[draw % buckets].append((draw, doc_id))
+    for number, bucket in enumerate(scattered):
+        places = fisher_yates(len(bucket), f"{seed}/{number}")
+        expected += [doc_id for _, (_, doc_id) in sorted(zip(places, sorted(bucket)))]
+
+    placed = shuffle_into_shards(documents(spark, [(doc_id, "text") for doc_id in range(count)]), buckets, seed)
+    assert [doc_id for *_, doc_id in sorted(tuples(placed.select("shard", "slot", "record.doc_id")))] == expected
 
 
 def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_all_buckets(spark):
