@@ -1,7 +1,7 @@
 """Finding and removing benchmark text in training documents, in Spark expressions alone.
 
-The benchmark's word windows are broadcast as a hash set. Every window of every document is looked up in it
-where the document is read, and a hit is verified word for word. Only the hits are ever shuffled.
+The 64-bit hashes of the benchmark's word windows are broadcast as a set. Every window of every document is looked
+up in it where the document is read. Only the hits are ever shuffled, and they are verified word for word.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z in lower case. So case,
 punctuation and spacing do not hide a copy.
@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from brimwatch.functions.columns import or_zero, pinned
 from brimwatch.llm.corpus import KEY, attach, keyed, without
 from brimwatch.operators import skew
-from brimwatch.session import checkpoint
+from brimwatch.session import checkpoint, staged, temporary_stages
 
 WINDOW_WORDS = 10
 
+# First words are sorted into this many classes by hash, which bounds their broadcast.
+_WORD_CLASSES = 1 << 17
+_WINDOW = ["hash", "window"]
+
 # Java tests the ranges of a character class one by one, so two named classes are several times as fast.
 _WORD_CHARACTERS = r"\p{Alnum}\P{ASCII}"
 _WORD = f"[{_WORD_CHARACTERS}]+"
@@ -44,47 +48,62 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence of `windows`, which are few enough to broadcast."""
-    # Knowing which sizes of window begin with a word spares most places all hashing.
-    sizes = windows.select(F.col("window")[0].alias("word"), F.size("window").alias("size")).distinct()
-    hashed = windows.withColumn("hash", F.xxhash64("window"))
+def _word_class(word: Column | str) -> Column:
+    return F.pmod(F.hash(word), F.lit(_WORD_CLASSES)).alias("word_class")
+
+
+def _scan(docs: DataFrame, sizes: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every window of `docs` with one of `hashes`, which are few enough to broadcast."""
     here = F.slice("words", F.col("start") + 1, F.col("size"))
     return (
         keyed(docs)
         .select(*KEY, pinned(_words("text")).alias("words"))
         .select("*", F.posexplode("words").alias("start", "word"))
-        .join(F.broadcast(sizes), "word")
+        .select("*", _word_class("word"))
+        .join(F.broadcast(sizes), "word_class")
         .withColumn("hash", F.xxhash64(here))
-        .join(F.broadcast(hashed), "hash")
-        # Written as a plain equality, this check would become part of the join key and run for every window.
-        .where(F.array_contains(F.array("window"), here))
-        .select(*KEY, "item_id", F.struct("start", (F.col("start") + F.col("size")).alias("stop")).alias("span"))
+        .join(F.broadcast(hashes), "hash", "left_semi")
+        .select(*KEY, "hash", "start", here.alias("window"))
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The `KEY` of every contaminated document, the sorted numbers of its `hit_words` from 0, and its `items`.
+def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The `KEY`, `start`, `hash` and `window` of every place at which `docs` have one of the stored `windows`.
+
+    One scan serves a few million windows. Their hashes are measured; more are cut into parts that each fit a broadcast.
+    """
+    # Knowing which sizes of window begin with a word spares most places all hashing.
+    sizes = windows.select(_word_class(F.col("window")[0]), F.size("window").alias("size")).distinct()
+    hashes = windows.select("hash").distinct()
+    parts = max(1, math.ceil(skew.broadcast_bytes(hashes) / skew.MAX_BROADCAST_BYTES))
+    scans = (staged(_scan(docs, sizes, hashes.where(F.pmod("hash", F.lit(parts)) == part))) for part in range(parts))
+    hits = reduce(DataFrame.unionByName, scans)
+    return attach(hits, _that_were_hit(windows.drop("item_id"), hits), _WINDOW, "left_semi")
+
+
+def _that_were_hit(windows: DataFrame, hits: DataFrame) -> DataFrame:
+    return staged(windows.join(hits.select("hash").distinct(), "hash", "left_semi").distinct())
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, name_items: bool = False
+) -> DataFrame:
+    """The `KEY` of every contaminated document and the sorted numbers of its `hit_words`, from 0.
 
-    The windows are measured first. If they are too many for one broadcast, they are cut by hash into parts
-    that fit, and the documents are scanned once per part.
+    With `name_items`, also the sorted ids of the `items` that its windows come from.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    windows = checkpoint(benchmark_windows(benchmark, window_words))
-    parts = max(1, math.ceil(skew.broadcast_bytes(windows) / skew.MAX_BROADCAST_BYTES))
-    part = F.pmod(F.xxhash64("item_id", "window"), F.lit(parts))
-    scans = [checkpoint(_scan(docs, windows.where(part == number))) for number in range(parts)]
-
-    covered = F.flatten(F.transform(F.collect_set("span"), lambda span: F.sequence(span.start, span.stop - 1)))
-    return checkpoint(
-        reduce(DataFrame.unionByName, scans)
-        .groupBy(*KEY)
-        .agg(
-            F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("items"),
-        )
-    )
+    with temporary_stages(docs.sparkSession):
+        windows = staged(benchmark_windows(benchmark, window_words).withColumn("hash", F.xxhash64("window")))
+        hits = _occurrences(docs, windows)
+        spans = F.collect_set(F.struct("start", (F.col("start") + F.size("window") - 1).alias("last")))
+        covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span["last"])))
+        found = hits.groupBy(*KEY).agg(F.sort_array(F.array_distinct(covered)).alias("hit_words"))
+        if name_items:
+            sources = attach(hits.select(*KEY, *_WINDOW).distinct(), _that_were_hit(windows, hits), _WINDOW)
+            found = found.join(sources.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("items")), KEY)
+        return checkpoint(found)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -100,7 +119,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
     without items no hits.
     """
     counted = keyed(docs).select(*KEY, "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
-    return attach(counted, find_contamination(docs, benchmark, window_words), KEY, "left").select(
+    return attach(counted, find_contamination(docs, benchmark, window_words, name_items=True), KEY, "left").select(
         "doc_id",
         "n_words",
         or_zero(F.array_size("hit_words")).cast("long").alias("n_hit"),
@@ -113,18 +132,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return without(docs, find_contamination(docs, benchmark, window_words))
 
 
-def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All rows with all their columns, each `text` without its hit words and the separators after them.
-
-    Everything else stays as it is, null texts included. The words on the two sides of a cut become
-    neighbours, and are not searched again.
-    """
-    marked = attach(keyed(docs), find_contamination(docs, benchmark, window_words).drop("items"), KEY, "left")
-    is_hit = F.col("hit_words").isNotNull()
+def _without_hit_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of `docs` that were `found`, each `text` without its hit words and the separators after them."""
     # Every word with the separators that follow it.
     pieces = F.regexp_extract_all("text", F.lit(_WORD + _SEPARATORS), 0)
     clean = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "hit_words")
     lead = F.regexp_extract("text", f"^{_SEPARATORS}", 0)
     rest = F.concat_ws("", lead, F.transform(clean, lambda number: F.col("pieces")[number]))
-    edited = F.col("record").withField("text", F.when(is_hit, rest).otherwise(F.col("record.text")))
-    return marked.withColumn("pieces", pinned(F.when(is_hit, pieces))).select(edited.alias("row")).select("row.*")
+    marked = attach(keyed(docs), found, KEY).withColumn("pieces", pinned(pieces))
+    return marked.select(F.col("record").withField("text", rest).alias("row")).select("row.*")
+
+
+def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """All rows with all their columns, each `text` without its hit words and the separators after them.
+
+    Everything else stays as it is, null texts included. The words on the two sides of a cut become neighbours and
+    may form a window, so the texts that were cut are searched again until none holds any.
+    """
+    finished = []
+    while not (found := find_contamination(docs, benchmark, window_words)).isEmpty():
+        finished.append(without(docs, found))
+        docs = checkpoint(_without_hit_words(docs, found))
+    return reduce(DataFrame.union, finished, docs)

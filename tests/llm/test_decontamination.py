@@ -1,6 +1,9 @@
 """Benchmark overlap. The benchmark items here are made up for the tests."""
 
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -8,7 +11,7 @@ from brimwatch.llm import jobs, jobs_sql
 from brimwatch.llm.decontamination import contamination_report, cut_contaminated_spans, drop_contaminated
 from brimwatch.operators import skew
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, run_sql, tuples
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, recorded_steps
 
 COUNTING = "one two three four five six seven eight nine ten eleven twelve"
 ITEMS = [
@@ -41,7 +44,7 @@ def test_the_job_returns_what_its_sql_states(spark, corpus_dir):
     assert_same_rows(dicts(jobs.benchmark_overlap(spark, corpus_dir)), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 600], ids=["one broadcast", "several"])
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 50], ids=["one broadcast", "several"])
 def test_windows_hit_despite_case_and_punctuation_and_near_misses_do_not(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     report = contamination_report(documents(spark, list(enumerate(CASES))), benchmark(spark))
@@ -54,6 +57,47 @@ def test_cutting_spans_leaves_the_rest_of_the_text_alone(spark):
     assert [text for _, text in sorted(tuples(cut))] == expected
 
 
+def test_a_cut_does_not_leave_a_new_window_behind(spark):
+    first, second = "one two three four five", "six seven eight nine ten"
+    docs = documents(spark, [(1, f"Keep {first} {first} {second} {second} this.")])
+    assert tuples(cut_contaminated_spans(docs, benchmark(spark))) == [(1, "Keep this.")]
+
+
+def test_the_report_equals_a_plain_search_of_every_window(spark):
+    rng = random.Random(7)
+
+    def words_of(text):
+        return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()))
+
+    def made_up(most):
+        return "".join(rng.choice("aAbé") + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randrange(most)))
+
+    items, texts = [(number, f"b a {made_up(9)}") for number in range(15)], [made_up(40) for _ in range(300)]
+    sources, expected = defaultdict(set), []
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for start in range(max(len(words) - 4, 1)):
+            sources[words[start : start + 5]].add(str(item_id))
+    for doc_id, words in enumerate(map(words_of, texts)):
+        spans = [span for span in combinations(range(len(words) + 1), 2) if words[slice(*span)] in sources]
+        hit = {place for span in spans for place in range(*span)}
+        named = {item_id for start, stop in spans for item_id in sources[words[start:stop]]}
+        expected.append((doc_id, len(words), len(hit), sorted(named)))
+    report = contamination_report(documents(spark, list(enumerate(texts))), benchmark(spark, items), window_words=5)
+    assert sorted(tuples(report)) == expected
+
+
+def test_two_million_windows_take_one_search_of_the_corpus_and_no_python(spark, tmp_path):
+    words = "transform(sequence(0, 1008), place -> hex(id * 1009 + place))"
+    items = spark.range(2_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    rows = [(1, " ".join(f"{number:x}" for number in range(1_500_000, 1_500_010))), (2, "1 2 3 4 5 6 7 8 9")]
+    documents(spark, rows).write.parquet(str(tmp_path / "corpus"))
+    with recorded_steps(spark, "") as steps:
+        clean = drop_contaminated(spark.read.parquet(str(tmp_path / "corpus")), items)
+    assert sum(step.startswith("FileScan") and "/corpus" in step for step in steps) == 1
+    assert not any(re.match(r"\w*(Python|Arrow|Pandas)", step) for step in steps)
+    assert tuples(clean) == rows[1:]
+
+
 def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
     codes = [*range(300), 0x2003, 0x3002, 0xFFFF, 0x1F600]
     docs = documents(spark, [(code, f"a{chr(code)}b") for code in codes])
