@@ -5,8 +5,9 @@ against everyone, and a bucket with one huge group and a few strays costs linear
 tiles of bounded size. The first compares signatures and only notes which blocks of texts need a closer look.
 The second compares two such blocks, and gives just enough links to join what belongs together.
 
-A passage that many unrelated documents share fills a bucket with outsiders. Such a crowded bucket is first
-broken up by prefix filtering (Chaudhuri, Ganti and Kaushik 2006), which loses no link.
+A passage or template that many unrelated documents share fills a bucket with outsiders. Such a crowded bucket is
+first broken up by prefix filtering (Chaudhuri, Ganti and Kaushik 2006) and by a bound on each node's overlap (Xiao
+et al. 2008). Neither loses a link.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ from brimwatch.session import staged
 # A tile of signatures has about this many nodes on each side, and a block about this much text.
 _TILE_NODES = 256
 _BLOCK_BYTES = 256 << 10
-# A bucket is crowded if its outsiders need more rows of tiles than this.
-_MAX_TILE_ROWS = 8
+# A bucket with more outsiders is crowded. Comparing fewer costs less than ranking their shingles would.
+_MAX_OUTSIDERS = 64
 
 
 def _signatures(lists: pa.ListArray) -> np.ndarray:
@@ -39,15 +40,25 @@ def _share(parts: str) -> Column:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with `is_outsider` and the bucket's grid of tiles."""
-    buckets = members.groupBy("band", "component").count().groupBy("band").agg(
+    """The members of buckets that may hold a new link, with `is_outsider` and the bucket's grid of tiles.
+
+    Every new link has an end outside the bucket's largest component, and an end that `may_be_smaller`. Whichever kind
+    of node is rarer counts as the outsiders.
+    """
+    components = members.groupBy("band", "component").agg(
+        F.count("*").alias("count"), F.count_if("may_be_smaller").alias("smaller")
+    )
+    buckets = components.groupBy("band").agg(
         F.sum("count").alias("size"),
-        F.max_by("component", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_NODES).alias("rows"),
-        F.ceil(F.sum("count") / _TILE_NODES).alias("columns"),
+        F.expr("if(sum(count) - max(count) <= sum(smaller), max_by(component, count), NULL) AS largest"),
+        F.expr("least(sum(count) - max(count), sum(smaller)) AS outsiders"),
     )
-    mixed = attach(members, staged(buckets.where("rows > 0")), ["band"])
-    return mixed.withColumn("is_outsider", F.col("component") != F.col("largest")).drop("largest")
+    mixed = attach(members, staged(buckets.where("outsiders > 0")), ["band"]).withColumns({
+        "is_outsider": F.coalesce(F.col("component") != F.col("largest"), "may_be_smaller"),
+        "rows": F.ceil(F.col("outsiders") / _TILE_NODES),
+        "columns": F.ceil(F.col("size") / _TILE_NODES),
+    })
+    return mixed.drop("largest", "may_be_smaller")
 
 
 def _shingle(scheme: MinHashScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +73,9 @@ def _by_rare_shingles(members: DataFrame, contents: DataFrame, scheme: MinHashSc
     A node shares at least `min_percent` of its shingles with any partner. So the rarest that they share lies
     beyond that percentage of its own, counted from the most frequent. A node with enough text that no other has
     ends up in no bucket at all.
+
+    That place also bounds the overlap, and at similarity t the smaller of two nodes must share 2t / (1 + t) of its
+    shingles. Only then `may_be_smaller` holds. No page of a template that is just below the threshold gets that far.
     """
     texts = members.select("node", "component").distinct().join(contents.select("node", "text").hint("merge"), "node")
     sets = staged(texts.mapInArrow(partial(_shingle, scheme), "node bigint, component bigint, shingles array<bigint>"))
@@ -69,7 +83,9 @@ def _by_rare_shingles(members: DataFrame, contents: DataFrame, scheme: MinHashSc
     shared = staged(entries.groupBy("band").count().where("count > 1"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "band"))
     ranked = merge(entries, shared, ["band"], sizes=shared).withColumn("place", place)
-    return staged(ranked.where(f"100L * place >= {scheme.min_percent}L * size").select("band", "node", "component"))
+    rarest = ranked.where(f"100L * place >= {scheme.min_percent}L * size")
+    may_be_smaller = f"{100 + scheme.min_percent}L * place >= {2 * scheme.min_percent}L * size AS may_be_smaller"
+    return staged(rarest.selectExpr("band", "node", "component", may_be_smaller))
 
 
 def _in_blocks(unsettled: DataFrame, contents: DataFrame) -> DataFrame:
@@ -142,8 +158,8 @@ def links_within_buckets(members: DataFrame, contents: DataFrame, scheme: MinHas
     `members` has `band`, `node` and the node's `component` so far. `contents` is a stored table of each
     `node` with its `signature`, `text` and `text_bytes`.
     """
-    unsettled = staged(_unsettled(members))
-    is_crowded = F.col("rows") > _MAX_TILE_ROWS
+    unsettled = staged(_unsettled(members.withColumn("may_be_smaller", F.lit(True))))
+    is_crowded = F.col("outsiders") > _MAX_OUTSIDERS
     if not unsettled.where(is_crowded).isEmpty():
         broken_up = _unsettled(_by_rare_shingles(unsettled.where(is_crowded), contents, scheme))
         unsettled = unsettled.where(~is_crowded).unionByName(staged(broken_up))

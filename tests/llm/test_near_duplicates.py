@@ -75,10 +75,10 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     assert [row[1:] for row in sorted(tuples(groups))] == expected
 
 
-@pytest.mark.parametrize("max_tile_rows", [1, 1_000], ids=["broken up", "tiled"])
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_tile_rows):
+@pytest.mark.parametrize("max_outsiders", [8, 1_000], ids=["broken up", "tiled"])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_outsiders):
     monkeypatch.setattr(bucket_tiles, "_TILE_NODES", 8)
-    monkeypatch.setattr(bucket_tiles, "_MAX_TILE_ROWS", max_tile_rows)
+    monkeypatch.setattr(bucket_tiles, "_MAX_OUTSIDERS", max_outsiders)
     rows = crowded_corpus()
     assert sorted(tuples(near_duplicate_groups(documents(spark, rows)))) == brute_force(rows, 80)
 
@@ -93,6 +93,25 @@ def test_strangers_with_a_common_passage_leave_a_crowded_bucket_and_a_pair_at_th
     assert set(tuples(regrouped, "node")) == {(7,), (100,)}
 
 
+def test_pages_of_a_template_just_below_the_threshold_are_never_compared_in_pairs(spark, monkeypatch):
+    def counted(unsettled, *others, screen=bucket_tiles._suspect_blocks):
+        comparisons.append(unsettled.where("is_outsider").agg(F.sum("size")).first()[0] or 0)
+        return screen(unsettled, *others)
+
+    comparisons, count = [], 3_000
+    monkeypatch.setattr(bucket_tiles, "_suspect_blocks", counted)
+    texts = [f"{numbered_words(0, 171)} {numbered_words(0, 18, f'own{page}_')}" for page in range(count)]
+    # Two pages share 167 of their 185 shingles. This one shares 170 with another: exactly 85% of their union.
+    texts.append(f"{numbered_words(0, 171)} {numbered_words(0, 3, 'own1234_')} {numbered_words(0, 15, 'new')}")
+    docs, scheme = documents(spark, list(enumerate(texts))), MinHashScheme(min_percent=85)
+    assert tuples(near_duplicate_groups(docs, scheme).where("doc_id != component_id")) == [(count, 185, 1234)]
+    assert comparisons[0] < count
+
+    crowd = docs.selectExpr("doc_id AS node", "doc_id AS component", "binary(text) AS text")
+    left_to_compare = bucket_tiles._unsettled(bucket_tiles._by_rare_shingles(crowd, crowd, scheme))
+    assert set(tuples(left_to_compare, "node")) == {(1234,), (count,)}
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_groups_are_the_same_without_broadcasts(spark):
     rows = [(number, f"{prose(number % 3 or 'popular')} tail{number}") for number in range(120)]
