@@ -122,15 +122,21 @@ def _format_group(template: ChatTemplate, max_tokens: int, loss_on_end: bool, ro
 def _plan_groups(turns: DataFrame, group_bytes: int) -> DataFrame:
     """Cut the conversations, sorted by the hashes of their turns, into groups of about `group_bytes`.
 
-    Conversations with a common opening are neighbours in that order, and a very common one spans many groups.
+    Conversations with a common opening are neighbours in that order. They stay together unless they exceed a group.
     """
     hashed = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("hash"))
     paths = turns.groupBy("conversation").agg(
         F.sort_array(F.collect_list(hashed))["hash"].alias("path"),
         F.sum(F.octet_length("text") + F.octet_length("role") + _TURN_BYTES).alias("bytes"),
     )
-    running = accumulate(checkpoint(paths), [], ["path", "conversation"], {"bytes": F.sum})
-    return checkpoint(running.selectExpr("conversation", f"bytes div {group_bytes} AS group"))
+    sized = checkpoint(paths).withColumn("end", F.col("bytes"))
+    running = accumulate(sized, [], ["path", "conversation"], {"end": F.sum})
+    group = f"end div {group_bytes} AS group"
+    cut = checkpoint(running.selectExpr("conversation", "path[0] AS opening", "bytes", group))
+    is_split = F.expr(f"min(group) < max(group) AND sum(bytes) <= {group_bytes}")
+    openings = cut.groupBy("opening").agg(F.when(is_split, F.min("group")).alias("home"))
+    on_a_border = checkpoint(openings.where("home IS NOT NULL"))
+    return attach(cut, on_a_border, ["opening"], "left").selectExpr("conversation", "coalesce(home, group) AS group")
 
 
 def format_chat_trees(
@@ -149,6 +155,10 @@ def format_chat_trees(
     `conv_ids` end at it. A tree that would exceed `max_tokens` is continued in another, which repeats the
     shared turns. Nothing is truncated: a longer conversation is a tree of its own, and must fit in one task.
 
+    A task merges a group of about `group_bytes` of conversations at a time. Group borders lie between different
+    first turns. Only if the conversations with one first turn exceed `group_bytes` together is their tree also
+    continued at a border.
+
     A null role or text is empty. Rows with the same turn number are all kept, ordered by role and text, and
     rows without a number come last. Rows without a `conv_id` form one conversation. Further columns are
     ignored. An empty table gives no rows.

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -86,6 +87,30 @@ def test_shared_turns_are_emitted_once_depth_first(spark):
     assert [place for place, learnt in enumerate(tree.loss_mask) if learnt] == [18, 25]
 
 
+def test_the_trees_are_those_of_a_plain_trie_wherever_the_group_borders_fall(spark):
+    rng = random.Random(8)
+    conversations = {
+        key: [("user", f"Question {key % 40}"), *(("assistant", rng.choice("abc")) for _ in range(rng.randrange(4)))]
+        for key in range(400)
+    }
+    trie = Counter(tuple(turns[: depth + 1]) for turns in conversations.values() for depth in range(len(turns)))
+    ending_at = {path: [key for key, turns in conversations.items() if tuple(turns) == path] for path in trie}
+    texts = sorted({text for path in trie for role, body in path for text in (f"{role}\n", body, "\n")})
+    ids = {text: own[:-1] for text, own in zip(texts, plain_ids(jobs.BYTE_TOKENIZER, texts))}
+
+    def tokens_of(path):
+        return [one for role, body in path for one in (START_ID, *ids[f"{role}\n"], *ids[body], END_ID, *ids["\n"])]
+
+    trees, found = records(trees_of(table(spark, conversations), group_bytes=6_000)), []
+    for tree in trees:
+        for node in tree.nodes:
+            seen = [place for part in (*node["ancestors"], node) for place in range(part["start"], part["stop"])]
+            assert [tree.position_ids[place] for place in seen] == list(range(len(seen)))
+            found.append(([tree.token_ids[place] for place in seen], node["n_conversations"], node["conv_ids"]))
+    assert len(trees) == 40 and len({tree.tree_id >> 32 for tree in trees}) > 15
+    assert sorted(found) == sorted((tokens_of(path), count, ending_at[path]) for path, count in trie.items())
+
+
 def test_a_very_common_opening_is_split_into_bounded_trees_that_lose_nothing(spark):
     rng = random.Random(6)
     conversations = {

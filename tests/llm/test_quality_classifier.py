@@ -1,5 +1,6 @@
 """The attention network's gradients, and the classifier's accuracy on documents it has not learnt from."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -17,6 +18,38 @@ from tests.support import by, frame, records
 LABELS = "doc_id bigint, quality int"
 
 
+def plain_forward(model, passages):
+    """One document's score and attention, passage by passage and number by number."""
+    weights = {name: values.tolist() for name, values in model.weights.items()}
+
+    def times(vector, name):
+        return [math.sumprod(vector, column) for column in zip(*weights[name])]
+
+    def sigmoid(value):
+        return 1 / (1 + math.exp(-value))
+
+    embedded, raised = [], []
+    for features in ((passages.astype(float) - model.centre) / model.scale).tolist():
+        own = [math.tanh(value + bias) for value, bias in zip(times(features, "embedding"), weights["embedding_bias"])]
+        gated = [math.tanh(content) * sigmoid(gate) for content, gate in zip(times(own, "content"), times(own, "gate"))]
+        embedded.append(own)
+        raised.append(math.exp(math.sumprod(gated, weights["energy"])))
+    attention = [value / sum(raised) for value in raised]
+    pooled = [math.sumprod(attention, column) for column in zip(*embedded)]
+    return sigmoid(math.sumprod(pooled, weights["classifier"]) + weights["classifier_bias"][0]), attention
+
+
+def test_scores_and_attention_equal_a_plain_forward_pass_of_each_document(spark):
+    texts = ["", *(prose(seed, 10 * seed).replace(" ", "## " if seed % 2 else " ", 40) for seed in range(1, 30))]
+    bags = [quality_classifier.encode_passages(text.encode()) for text in texts]
+    model = fit_gated_attention(bags, np.arange(30) % 2, quality_classifier.N_FEATURES, steps=60)
+    found = by(score_quality(documents(spark, list(enumerate(texts))), model), "doc_id")
+    assert np.ptp([row.score for row in found.values()]) > 0.2
+    for doc_id, bag in enumerate(bags):
+        score, attention = plain_forward(model, bag)
+        assert [found[doc_id].score, *found[doc_id].attention] == pytest.approx([score, *attention], abs=1e-6)
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
     shapes = {name: values.shape for name, values in fit_gated_attention([], np.zeros(0), 3, 4, 2).weights.items()}
