@@ -30,6 +30,14 @@ def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` items lie in any of some spans."""
+    changes = np.zeros(size + 1, np.int32)
+    np.add.at(changes, starts, 1)
+    np.add.at(changes, stops, -1)
+    return np.cumsum(changes, dtype=np.int32)[:-1] > 0
+
+
 def list_array(parts: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow array with one list per part."""
     values = np.concatenate(parts).astype(dtype, copy=False)

@@ -1,31 +1,48 @@
-"""Content-defined chunking with a gear rolling hash.
+"""Content-defined chunking of a text's words with a gear rolling hash.
 
-The gear hash (Xia et al. 2014) shifts left by one for each byte and adds that byte's random gear, so it
-depends on the last few bytes only. A chunk ends where the hash is lower than anywhere near it (Bjørner, Blass
-and Gurevich 2010). Such a cut depends on nothing but the bytes around it: an insertion moves the cuts behind
-it along, and equal passages are cut alike wherever they stand. Unlike testing the hash against a mask, it also
-gives chunks of nearly even size, so that even a short passage holds some whole ones.
+The gear hash (Xia et al. 2014) shifts left for each symbol and adds that symbol's random gear, so it depends on the
+last few symbols only. Here a symbol is a word, and its gear is its 64-bit hash. A chunk ends where the gear hash is
+lower than anywhere near it (Bjørner, Blass and Gurevich 2010). Such a cut depends on nothing but the words around it:
+an insertion moves the cuts behind it along, and equal passages are cut alike wherever they stand. Unlike testing the
+hash against a mask, it also gives chunks of nearly even size, so that even a short passage holds some whole ones.
 """
 
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from brimwatch.llm.arrays import random_words
+from brimwatch.llm.arrays import mix
 
-# A cut has the lowest hash within this many bytes on either side. Chunks average twice as many.
-RADIUS = 24
+GEAR_SHIFT = 16
+# The digest of a stretch that holds no whole chunk, such as a short phrase said many times.
+NO_CHUNK = 0
 
-_HASH_BITS = 16
-GEARS = random_words("gears", 256).astype(np.uint16)
+_GEAR_WORDS = 64 // GEAR_SHIFT
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE_BASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def gear_hashes(text: bytes) -> np.ndarray:
-    """`hash = (hash << 1) + GEARS[byte]` after each byte. Doubling the span makes this four array steps."""
-    hashes, span = GEARS.take(np.frombuffer(text, np.uint8)), 1
-    while span < _HASH_BITS:
-        hashes[span:] += hashes[:-span] << span
+class Stretches(NamedTuple):
+    """A text as overlapping stretches, one per chunk: all passages of a given length in which that chunk comes first.
+
+    Attributes:
+        digests: the digest of each chunk. A passage brings its first whole chunk along wherever it stands.
+        runs: a digest of the run of chunks that the stretch lies in. Stretches with equal runs have equal words.
+        starts: the number of each stretch's first word,
+        stops: and of the word after its last.
+    """
+
+    digests: np.ndarray
+    runs: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+def gear_hashes(words: np.ndarray) -> np.ndarray:
+    """`hash = (hash << GEAR_SHIFT) + word` after each of some hashed words, by doubling the span."""
+    hashes, span = words.copy(), 1
+    while span < _GEAR_WORDS:
+        hashes[span:] += hashes[:-span] << (GEAR_SHIFT * span)
         span *= 2
     return hashes
 
@@ -38,29 +55,49 @@ def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def chunk_bounds(text: bytes) -> list[int]:
-    """Where each chunk starts, and where the last one ends. An empty text has no chunks."""
-    if len(text) <= 2 * RADIUS:
-        return [0, len(text)] if text else [0]
-    hashes = gear_hashes(text)
-    lowest, middle = _running_minima(hashes, RADIUS), hashes[RADIUS:-RADIUS]
-    cuts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle <= lowest[RADIUS + 1 :])) + RADIUS + 1
-    return [0, *cuts.tolist(), len(text)]
-
-
-def chunk_digests(text: bytes, bounds: list[int]) -> np.ndarray:
-    digests = (xxh3_64_intdigest(text[start:stop]) for start, stop in pairwise(bounds))
-    return np.fromiter(digests, np.uint64, len(bounds) - 1).view(np.int64)
-
-
-def may_repeat(bounds: np.ndarray, shared: list[int], starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Which spans of a text another text may hold, if other texts have only the chunks numbered in `shared`.
+def chunk_bounds(words: np.ndarray, radius: int) -> np.ndarray:
+    """Where each chunk of one or more words starts, and where the last one ends.
 
-    A span that holds a chunk and all the bytes that decide its two cuts brings that chunk wherever it stands.
-    Nothing else rules a span out, so one without cuts, such as a short phrase said many times, may always repeat.
+    A chunk's last word has the lowest gear hash within `radius` words on either side. Chunks average twice as many.
     """
-    is_own = np.ones(len(bounds) - 1, bool)
-    is_own[shared] = False
-    own_starts = bounds[:-1][is_own] - RADIUS - _HASH_BITS
-    own_stops = bounds[1:][is_own] + RADIUS
-    return own_stops.searchsorted(stops, "right") <= own_starts.searchsorted(starts)
+    if len(words) <= 2 * radius:
+        return np.array([0, len(words)])
+    hashes = gear_hashes(words)
+    lowest, middle = _running_minima(hashes, radius), hashes[radius:-radius]
+    cuts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle <= lowest[radius + 1 :])) + radius + 1
+    return np.concatenate([[0], cuts, [len(words)]])
+
+
+def chunk_digests(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum, for each chunk, of its words, each scrambled with its place in the chunk."""
+    places = np.arange(len(words)) - np.repeat(bounds[:-1], bounds[1:] - bounds[:-1])
+    return np.add.reduceat(mix(words + places.view(np.uint64) * _BASE), bounds[:-1])
+
+
+def _run_digests(digests: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A digest of the chunks from each of `firsts` to before its end, wherever in the text they stand."""
+    sums = np.zeros(len(digests) + 1, np.uint64)
+    sums[1:] = (digests * np.full(len(digests), _BASE).cumprod()).cumsum()
+    return (sums[ends] - sums[firsts]) * np.full(len(digests), _INVERSE_BASE).cumprod()[firsts]
+
+
+def to_stretches(words: np.ndarray, min_words: int) -> Stretches:
+    """Each passage of `min_words` words belongs to one stretch, and equal passages to stretches of equal digest."""
+    if len(words) < min_words:
+        return Stretches(*[np.zeros(0, np.int64)] * 4)
+    radius = max(1, min_words // 10)
+    bounds = chunk_bounds(words, radius)
+    digests = chunk_digests(words, bounds)
+
+    # A passage holds a chunk whole if it also holds all words that decide the chunk's two cuts.
+    passages = np.arange(len(words) - min_words + 1)
+    cuts = np.concatenate([bounds, [2 * len(words) + _GEAR_WORDS + radius] * 2])
+    leading = cuts.searchsorted(passages + radius + _GEAR_WORDS)
+    leading[cuts[leading + 1] > passages + min_words - radius] = -1
+
+    changes = np.flatnonzero(leading[1:] != leading[:-1]) + 1
+    starts, stops = np.concatenate([[0], changes]), np.concatenate([changes, [len(passages)]]) + min_words - 1
+    firsts, own = bounds.searchsorted(starts, "right") - 1, leading[starts]
+    extents = ((starts - bounds[firsts]) << 32 | (stops - starts)).view(np.uint64)
+    runs = _run_digests(digests, firsts, bounds.searchsorted(stops)) + mix(extents)
+    return Stretches(np.where(own < 0, NO_CHUNK, digests.view(np.int64)[own]), runs.view(np.int64), starts, stops)

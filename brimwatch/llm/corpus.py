@@ -5,6 +5,7 @@ be unique, and a null id ranks after all others. Further columns may have any na
 projection of their own, and carry the caller's row along in a single struct.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import lookup_join, shuffled_join
 from brimwatch.policy import Policy
+from brimwatch.session import fresh_folder
 
 # The columns by which a verdict finds its way back to a row. They are never null, and they tell apart rows
 # that share an id but not a text.
@@ -68,3 +70,20 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out narrow rows that each stand for much work. Spark would merge them into a few tasks by size."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def stored_by_key(rows: DataFrame) -> DataFrame:
+    """`keyed` rows as a table in the shared folder, in buckets, so that no later join on `KEY` has to move them.
+
+    Copies of a row get a `text_key` for each partition that they come from, so no key is heavy.
+    """
+    spark, name = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    apart = rows.withColumn("text_key", F.col("text_key").bitwiseXOR(F.spark_partition_id()))
+    try:
+        writer = apart.repartition(buckets, *KEY).write.bucketBy(buckets, *KEY)
+        writer.saveAsTable(name, "parquet", path=fresh_folder(spark), compression="zstd")
+        return spark.table(name)
+    finally:
+        # The DataFrame knows its files and buckets by now. Dropping an external table leaves the files alone.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

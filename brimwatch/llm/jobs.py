@@ -24,7 +24,7 @@ from brimwatch.llm import (
     token_store,
     whitening,
 )
-from brimwatch.llm.corpus import attach, read_table
+from brimwatch.llm.corpus import read_table
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.secret_patterns import PATTERNS
 from brimwatch.llm.tokenization import tokenizer_file
@@ -62,15 +62,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def write_training_sequences(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack `docs` into the tables `sequences` and `steps`, and list every piece with its ids and its place in both."""
+    """Pack `docs` into the tables `sequences` and `steps`, and list every piece with its place in both.
+
+    The token ids stay in `sequences`; only the narrow list of pieces is joined to the steps.
+    """
     folder = output_dir or fresh_folder(docs.sparkSession)
     packed = packing.pack_sequences(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     sequences = staged(packed, f"{folder}/sequences")
     steps = staged(packing.balance_steps(sequences), f"{folder}/steps")
-    pieces = packing.list_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = packing.list_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     in_document = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     in_training = ["sequence_id", "offset", "tier", "step", "rank", "step_order"]
-    return attach(pieces, steps, ["sequence_id"]).select(*in_document, *in_training, "token_ids")
+    return pieces.join(steps.hint("merge"), "sequence_id").select(*in_document, *in_training)
 
 
 def packed_sequences(
@@ -78,7 +81,7 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack the documents into sequences of 512, 1024 and 2048 tokens and balanced steps; one row per piece."""
     docs = read_table(spark, data_dir, "documents")
-    return write_training_sequences(docs, output_dir, tokenizer_dir).drop("token_ids")
+    return write_training_sequences(docs, output_dir, tokenizer_dir)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +166,16 @@ def token_files(
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of fifty words or more that an earlier one holds, and what was cut."""
+def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words or more that an earlier one holds, and where they stood."""
     return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `removed_passages`, with just the texts and how many words each had and lost. Emptied texts stay."""
+    return removed_passages(spark, data_dir).select("doc_id", "text", "word_count", "removed_words")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it holds possible credentials, and which are widely copied or look live.
 

@@ -48,3 +48,27 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (id) WHERE kind = 'document'
 """
+
+DEDUPLICATED_TEXTS = r"""
+WITH texts AS (
+    SELECT doc_id, text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           regexp_extract_all(coalesce(text, ''), '([\x20\x09-\x0D]*)[^\x20\x09-\x0D]+', 1) AS gaps
+    FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(gaps) AS gap, unnest(range(len(words))) AS place FROM texts),
+passages AS (
+    SELECT doc_id, place, md5_number(string_agg(word, ' ') OVER fifty) AS content FROM words
+    WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER fifty = 50),
+repeats AS (SELECT doc_id, place FROM passages QUALIFY min(doc_id) OVER (PARTITION BY content) < doc_id),
+cut AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, true AS is_cut FROM repeats),
+marked AS (
+    SELECT *, lag(is_cut) OVER (PARTITION BY doc_id ORDER BY place) AS follows_cut
+    FROM words LEFT JOIN cut USING (doc_id, place)),
+rests AS (
+    SELECT doc_id, count(is_cut) AS removed_words, string_agg(
+        CASE WHEN is_cut AND follows_cut THEN '' WHEN is_cut THEN gap ELSE gap || word END, '' ORDER BY place) AS rest
+    FROM marked GROUP BY doc_id)
+SELECT doc_id, coalesce(rest, '') || regexp_extract(text, '[\x20\x09-\x0D]*$') AS text, len(words) AS word_count,
+       coalesce(removed_words, 0) AS removed_words
+FROM texts LEFT JOIN rests USING (doc_id)
+"""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimwatch.llm.arrays import bounds_of, small_batches
+from brimwatch.llm.arrays import bounds_of, covered, small_batches
 from brimwatch.llm.corpus import keyed
 from brimwatch.llm.difference_cover import ExtensionIndex
 
@@ -75,14 +75,6 @@ def find_runs(words: np.ndarray, sizes: np.ndarray, min_words: int = MIN_WORDS)
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """Which of `size` items lie in any of some spans."""
-    changes = np.zeros(size + 1, np.int32)
-    np.add.at(changes, starts, 1)
-    np.add.at(changes, stops, -1)
-    return np.cumsum(changes, dtype=np.int32)[:-1] > 0
-
-
 def _examine(texts: list[bytes], min_words: int) -> pa.StructArray:
     """The findings for some texts, which are worked on as one string with a space before and after each."""
     content = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
@@ -95,9 +87,9 @@ def _examine(texts: list[bytes], min_words: int) -> pa.StructArray:
     numbers = words.dictionary_encode().indices.to_numpy()
     starts, lengths, periods = find_runs(numbers, np.diff(word_bounds), min_words).T
     run_bounds = starts.searchsorted(word_bounds)
-    dropped = np.flatnonzero(_covered(starts + periods, starts + lengths, len(words)))
+    dropped = np.flatnonzero(covered(starts + periods, starts + lengths, len(words)))
     # A dropped word takes the white space before it along.
-    is_kept = ~_covered(word_stops[dropped - 1], word_stops[dropped], len(content))
+    is_kept = ~covered(word_stops[dropped - 1], word_stops[dropped], len(content))
     rests = [
         content[start + 1 : stop][is_kept[start + 1 : stop]].tobytes() if has_runs else None
         for (start, stop), has_runs in zip(pairwise(text_bounds.tolist()), np.diff(run_bounds).tolist())

@@ -1,171 +1,182 @@
 """Removing long passages that an earlier document holds too, by content-defined chunking.
 
-Every text is cut into chunks. A chunk that no other document has cannot lie deep inside a repeated passage,
-which rules out most of the corpus. In all the rest, each window of fifty words belongs to the first document
-that has its digest, and goes from all later ones. The windows of a passage cover it exactly, so it is found
-whatever stands around it, wherever else its chunks occur, and also if it holds no whole chunk.
+1. Every text is cut into chunks (see `chunking`), and chunks are matched by digest. Most are held by one document only.
+2. A chunk that an earlier document holds in the same run of chunks is a duplicate, and goes with its stretch. This
+   decides all of an exact copy, and the inside of every long passage.
+3. Where documents hold a chunk in different runs, a shared passage begins or ends. Only there, and in text without
+   cuts, are windows of words compared, and only for the first holder of each run. That makes the ends exact.
+
+The texts are shuffled once, into a table that the findings can be joined to without moving it again.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from brimwatch.llm.arrays import list_array, small_batches
-from brimwatch.llm.chunking import chunk_bounds, chunk_digests, may_repeat
-from brimwatch.llm.corpus import KEY, keyed, merge, utf8
-from brimwatch.llm.word_windows import span_digests, trimmed_windows, word_windows
-from brimwatch.session import checkpoint, staged, temporary_stages
+from brimwatch.llm.arrays import covered, list_array, small_batches, window_hashes
+from brimwatch.llm.chunking import to_stretches
+from brimwatch.llm.corpus import KEY, keyed, merge, stored_by_key
+from brimwatch.session import fresh_folder, staged, temporary_stages
 
 MIN_WORDS = 50
 
-# Texts are compared with a space for each line end or tab, so wrapping a passage anew does not hide it.
-_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# The punctuation and symbols of ASCII, Latin-1, U+2000 to U+2FFF and CJK text, and then kana and ideographs, in UTF-8.
+_MARK = rb"[!-/:-@\[-`{-~]|\xc2.|\xe2..|\xe3\x80."
+_UNSPACED = rb"\xe3[\x81-\xbf].|[\xe4-\xe9].."
+_LETTER = rb"(?!%b|%b)[^\s\x80-\xbf][\x80-\xbf]*" % (_MARK, _UNSPACED)
+
+# A word rule is a pattern over UTF-8. Each match is a word; if the pattern has a group, only that is compared.
+EXACT_WORDS = re.compile(rb"\S+")
+# Punctuation is not compared, and in scripts without spaces every character is a word.
+LOOSE_WORDS = re.compile(rb"(?:%b){0,3}(%b|(?:%b)+)(?:%b)*" % (_MARK, _UNSPACED, _LETTER, _MARK))
 
-_CHUNKED = "id_key bigint, text_key bigint, digests array<bigint>"
-_WINDOWED = f"{_CHUNKED}, numbers array<int>"
-_EDIT = "struct<text: binary, removed_spans: array<struct<start: int, stop: int>>>"
+_CHUNKED = """id_key bigint, text_key bigint, word_count bigint,
+    digest array<bigint>, run array<bigint>, start array<int>, stop array<int>"""
+_WINDOWED = "id_key bigint, text_key bigint, digest array<bigint>, start array<int>"
+_EDIT = "struct<text: binary, removed_words: bigint, removed_spans: array<struct<start: int, stop: int>>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+# A digest that one document repeats this often is counted like a shared one, so that its rows are spread too.
+_MANY_REPEATS = 100
+
 
+def _hashed_words(text: bytes, words: re.Pattern) -> np.ndarray:
+    found = text.split() if words == EXACT_WORDS else words.findall(text)
+    return np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
 
-def _unwrapped(texts: pa.Array) -> list[bytes]:
-    return [text.translate(_AS_SPACES) for text in texts.to_pylist()]
 
+def _limits(spans: pa.ListScalar) -> list[np.ndarray]:
+    """The starts and the stops of a list of spans."""
+    return [field.to_numpy() for field in spans.values.flatten()]
 
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _chunk(min_words: int, words: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        digests = [chunk_digests(text, chunk_bounds(text)) for text in _unwrapped(batch["text"])]
-        yield pa.record_batch({**{name: batch[name] for name in KEY}, "digests": list_array(digests, np.int64)})
+        texts = [_hashed_words(text, words) for text in batch["text"].to_pylist()]
+        digests, runs, starts, stops = zip(*(to_stretches(text, min_words) for text in texts))
+        yield pa.record_batch({
+            **{name: batch[name] for name in KEY},
+            "word_count": list(map(len, texts)),
+            "digest": list_array(digests, np.int64),
+            "run": list_array(runs, np.int64),
+            "start": list_array(starts, np.int32),
+            "stop": list_array(stops, np.int32),
+        })
 
 
-def _with_owners(pieces: DataFrame) -> DataFrame:
-    """The `pieces` whose `digest` several documents have, with the first of those as `owner`."""
-    holders = pieces.groupBy("digest").agg(
-        F.min("id_key").alias("owner"), F.max("id_key").alias("last"), F.count("*").alias("count")
-    )
-    shared = staged(holders.where("owner < last").drop("last"))
-    return merge(pieces, shared.drop("count"), ["digest"], sizes=shared)
+def _window(min_words: int, words: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest and the start of every window of `min_words` words that lies in one of a text's `spans`."""
+    for batch in small_batches(batches):
+        digests, starts = [], []
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
+            windows, (firsts, stops) = window_hashes(_hashed_words(text, words), min_words), _limits(spans)
+            starts.append(np.flatnonzero(covered(firsts, stops - min_words + 1, len(windows))))
+            digests.append(windows[starts[-1]].view(np.int64))
+        found = {"digest": list_array(digests, np.int64), "start": list_array(starts, np.int32)}
+        yield pa.record_batch({**{name: batch[name] for name in KEY}, **found})
 
 
-def _shared_chunks(texts: DataFrame) -> DataFrame:
-    """For each text, the numbers of its chunks that another document has too, as `shared`."""
-    chunks = staged(texts.mapInArrow(_chunk, _CHUNKED)).select(*KEY, F.posexplode("digests").alias("number", "digest"))
-    return _with_owners(chunks).groupBy(*KEY).agg(F.collect_set("number").alias("shared"))
+def _with_owners(pieces: DataFrame, digest: str, how: str = "inner", **facts: Column) -> DataFrame:
+    """Give the `pieces` whose `digest` several documents have the first of those as `owner`, and further `facts`."""
+    figures = {"owner": F.min("id_key"), "last": F.max("id_key"), "count": F.count("*"), **facts}
+    holders = pieces.groupBy(digest).agg(*(figure.alias(name) for name, figure in figures.items()))
+    shared = staged(holders.where(f"owner < last OR count > {_MANY_REPEATS}").drop("last"))
+    return merge(pieces, shared.drop("count"), [digest], how, sizes=shared)
 
 
-def _open_windows(text: bytes, shared: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The digests and numbers of the windows that no chunk rules out. Trimmed ones come last and have no number."""
-    starts, stops = word_windows(text, min_words)
-    is_open = partial(may_repeat, np.array(chunk_bounds(text)), shared)
-    numbers = np.flatnonzero(is_open(starts, stops))
-    trimmed = trimmed_windows(text, starts, stops, is_open)
-    return span_digests(text, chain(zip(starts[numbers].tolist(), stops[numbers].tolist()), trimmed)), numbers
+def _shared_chunks(chunked: DataFrame) -> DataFrame:
+    """The stretches of the chunks that several documents hold.
 
+    One `is_duplicate` if an earlier document holds its whole run, and `is_contested` if its chunk has other runs too.
+    """
+    chunks = chunked.select(*KEY, F.inline(F.arrays_zip("digest", "run", "start", "stop")))
+    shared = staged(_with_owners(chunks, "digest", is_contested=F.min("run") < F.max("run")).drop("digest", "owner"))
+    runs = _with_owners(shared, "run", "left")
+    return staged(runs.selectExpr(*KEY, "start", "stop", "is_contested", "(owner < id_key) IS TRUE AS is_duplicate"))
+
+
+def _repeated_windows(texts: DataFrame, stretches: DataFrame, min_words: int, words: re.Pattern) -> DataFrame:
+    """The windows of some `stretches` that one of an earlier document has too."""
+    spans = stretches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    windowed = staged(texts.join(spans.hint("merge"), KEY).mapInArrow(partial(_window, min_words, words), _WINDOWED))
+    windows = _with_owners(windowed.select(*KEY, F.inline(F.arrays_zip("digest", "start"))), "digest")
+    return windows.where("owner < id_key").selectExpr(*KEY, "start", f"start + {min_words} AS stop")
+
+
+def _findings(texts: DataFrame, min_words: int, words: re.Pattern) -> DataFrame:
+    """For each text, its `word_count` and the `spans` of words, which may overlap, that earlier documents hold."""
+    with temporary_stages(texts.sparkSession):
+        chunked = staged(texts.mapInArrow(partial(_chunk, min_words, words), _CHUNKED))
+        shared = _shared_chunks(chunked)
+        ends = _repeated_windows(texts, shared.where("is_contested AND NOT is_duplicate"), min_words, words)
+        spans = shared.where("is_duplicate").select(*ends.columns).union(ends)
+        both = spans.select(*KEY, F.struct("start", "stop").alias("span")).unionByName(
+            chunked.select(*KEY, "word_count"), allowMissingColumns=True
+        )
+        found = both.groupBy(*KEY).agg(F.max("word_count").alias("word_count"), F.collect_set("span").alias("spans"))
+        return staged(found, fresh_folder(texts.sparkSession))
 
-def _window(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        texts = zip(_unwrapped(batch["text"]), batch["shared"].to_pylist())
-        digests, numbers = zip(*(_open_windows(text, shared or [], min_words) for text, shared in texts))
-        yield pa.record_batch({
-            **{name: batch[name] for name in KEY},
-            "digests": list_array(digests, np.int64),
-            "numbers": list_array(numbers, np.int32),
-        })
 
+def _cut(text: bytes, spans: pa.ListScalar, words: re.Pattern) -> tuple[bytes, int, list[tuple[int, int]]]:
+    """`text` without each maximal run of the words in `spans`, how many words that are, and where they stood."""
+    matches = list(words.finditer(text))
+    is_cut = covered(*_limits(spans), len(matches))
+    runs = batched(np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).tolist(), 2)
+    removed = [(matches[first].start(), matches[end - 1].end()) for first, end in runs]
+    limits = [0, *(place for span in removed for place in span), None]
+    return b"".join(text[start:stop] for start, stop in batched(limits, 2)), int(is_cut.sum()), removed
 
-def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """For each text, the windows that earlier documents own: the `firsts` and `lasts` of their runs, by number."""
-    windows = (
-        staged(texts.mapInArrow(partial(_window, min_words), _WINDOWED))
-        .select(*KEY, "numbers", F.posexplode("digests").alias("place", "digest"))
-        .selectExpr(*KEY, "digest", "get(numbers, place) AS number")
-    )
-    return (
-        _with_owners(windows)
-        .where("owner < id_key AND number IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("number")).alias("found"))
-        .selectExpr(
-            *KEY,
-            "filter(found, (number, i) -> NOT number - 1 <=> get(found, i - 1)) AS firsts",
-            "filter(found, (number, i) -> NOT number + 1 <=> get(found, i + 1)) AS lasts",
-        )
-    )
-
-
-def _passages(text: bytes, firsts: list[int], lasts: list[int], min_words: int) -> list[tuple[int, int]]:
-    """The spans to remove, given the first and the last window of each run in order."""
-    starts, stops = word_windows(text, min_words)
-    spans: list[tuple[int, int]] = []
-    content_stop = len(text.rstrip())
-    for start, stop in zip(starts[firsts].tolist(), stops[lasts].tolist()):
-        if not text[spans[-1][1] if spans else 0 : start].strip():
-            start = spans.pop()[0] if spans else 0
-        spans.append((start, len(text) if stop == content_stop else stop))
-    # Of the gaps on both sides, one is enough to keep the words that are left from running together.
-    return [(start, stop + (text[start - 1 : start] == text[stop : stop + 1] == b" ")) for start, stop in spans]
-
-
-def _cut(min_words: int, texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-    rests, removed = [], []
-    for text, *runs in zip(texts.to_pylist(), firsts.to_pylist(), lasts.to_pylist()):
-        spans = _passages(text.translate(_AS_SPACES), *runs, min_words) if text else []
-        limits = [0, *(place for span in spans for place in span), None]
-        rests.append(b"".join(text[start:stop] for start, stop in batched(limits, 2)) if spans else None)
-        removed.append(spans)
-    columns = [pa.array(rests, pa.binary()), pa.array(removed, _SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "removed_spans"])
-
-
-def _edited(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every row as `doc_id` and `record`, with its new `text` and its `removed_spans`."""
+
+def _edited(docs: DataFrame, min_words: int, words: re.Pattern) -> DataFrame:
+    """Every row as `doc_id` and `record`, with its new `text`, `word_count`, `removed_words` and `removed_spans`."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    rows = keyed(docs).select(*KEY, "doc_id", "record", utf8())
-    texts = rows.select(*KEY, "text")
-    with temporary_stages(docs.sparkSession):
-        shared = checkpoint(_shared_chunks(texts))
-    with temporary_stages(docs.sparkSession):
-        repeated = checkpoint(_repeated_windows(merge(texts, shared, KEY, "left"), min_words))
+    rows = stored_by_key(keyed(docs).drop("text"))
+    content = F.coalesce(F.col("record.text").cast("string"), F.lit("")).cast("binary")
+    found = _findings(rows.select(*KEY, content.alias("text")), min_words, words)
 
     @F.arrow_udf(_EDIT)
-    def cut(own_texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-        return _cut(min_words, own_texts, firsts, lasts)
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        edits = [_cut(text.as_py(), own, words) if text.is_valid else (None, 0, []) for text, own in zip(texts, spans)]
+        return pa.array(edits, pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "removed_spans": _SPANS}))
+
+    edited = rows.join(found.hint("merge"), KEY).withColumn("edit", cut(F.when(F.size("spans") > 0, content), "spans"))
+    text = F.coalesce(F.col("edit.text").cast("string"), "record.text").alias("text")
+    return edited.select("doc_id", "record", text, "word_count", "edit.removed_words", "edit.removed_spans")
 
-    edit = cut(F.when(F.col("firsts").isNotNull(), F.col("record.text").cast("binary")), "firsts", "lasts")
-    return (
-        merge(rows.drop("text"), repeated, KEY, "left")
-        .select("doc_id", "record", edit.alias("edit"))
-        .selectExpr("doc_id", "record", "coalesce(string(edit.text), record.text) AS text", "edit.removed_spans")
-    )
 
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, words: re.Pattern = EXACT_WORDS) -> DataFrame:
+    """One row per row of `docs`: `doc_id`, the `text` that is left, its former `word_count`, and what was removed.
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, the `text` that is left, `removed_bytes` and `removed_spans`.
+    One rule holds for every text: a word goes if it lies in `min_words` consecutive words that a document with a lesser
+    id holds too. By default a word is a run of anything but ASCII white space, however long, and is compared exactly;
+    the kind and amount of white space between words do not matter. `LOOSE_WORDS` also suits scripts without spaces.
 
-    Every passage of `min_words` words or more goes if a document with a lesser id holds it too, so its first
-    occurrence stays. It must agree byte for byte, except that a line end or tab equals a space. In the earlier
-    document, punctuation may cling to its ends. Passages that touch make one span, which gives its `start` and
-    `stop` in the UTF-8 bytes of the original text. Texts are compared by 64-bit digests.
+    Each run of such words is deleted from its first character to its last, so the white space around it stays. There
+    are `removed_words` and `removed_bytes`, and `removed_spans` gives each `start` and `stop` in the UTF-8 bytes of the
+    original. What is left is not searched again. Texts are compared by 64-bit digests.
 
-    Null and empty texts stay as they are, and texts of any length are searched whole. Repeats within a
-    document stay. Rows that share an id take nothing from each other, and rows without an id count as one
-    last document. Further columns are ignored. An empty table gives no rows.
+    Null and empty texts stay as they are, and texts of any length are searched whole. Repeats within a document stay.
+    Rows that share an id take nothing from each other, and rows without an id count as one last document. Further
+    columns are ignored. An empty table gives no rows.
     """
     removed_bytes = "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS removed_bytes"
-    return _edited(docs, min_words).selectExpr("doc_id", "text", removed_bytes, "removed_spans")
+    edited = _edited(docs.select("doc_id", "text"), min_words, words)
+    return edited.selectExpr("doc_id", "text", "word_count", "removed_words", removed_bytes, "removed_spans")
 
 
-def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, words: re.Pattern = EXACT_WORDS) -> DataFrame:
     """`docs` with all their columns, each `text` without its `repeated_passages`.
 
     A document that loses all its words is left out.
     """
     # Unlike a filter, a generator does not make Spark compute the edit a second time.
-    has_content = (F.size("removed_spans") == 0) | F.col("text").rlike(r"\S")
+    has_content = F.expr("removed_words = 0 OR removed_words < word_count")
     row = F.explode(F.when(has_content, F.array(F.col("record").withField("text", F.col("text")))))
-    return _edited(docs, min_words).select(row.alias("row")).select("row.*")
+    return _edited(docs, min_words, words).select(row.alias("row")).select("row.*")

@@ -1,5 +1,6 @@
 """Packing loses no id, leaves no gap and balances the ranks."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -106,3 +107,9 @@ def test_any_rows_are_packed_whole(spark, rows):
     )
     ids = plain_ids(jobs.BYTE_TOKENIZER, [text for _, text in rows])
     assert found == Counter((doc_id, token_id) for (doc_id, _), own in zip(rows, ids) for token_id in own)
+
+
+def test_no_token_ids_are_shuffled_to_meet_their_steps(spark, capsys):
+    jobs.write_training_sequences(documents(spark, [(1, "text")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("token_ids" in columns for columns in shuffled)

@@ -9,7 +9,7 @@ import corpus_pipeline
 from brimwatch.llm.jobs import BYTE_TOKENIZER
 from brimwatch.llm.tokenization import TOKEN_ID
 from tests.llm.support import ODD_ROWS, assert_rows_kept, documents, plain_ids, prose, tuples
-from tests.support import frame
+from tests.support import frame, records
 
 QUESTION = prose("question", 20)
 
@@ -50,8 +50,10 @@ def planted_cases(spark, folder):
         assert sorted(tuples(stored)) == [(doc_id, text, "en", len(text)) for doc_id, text in texts.items()]
 
     ids = defaultdict(list)
-    for doc_id, _, own in sorted(tuples(pieces, "doc_id", "start", "token_ids")):
-        ids[doc_id] += np.frombuffer(own, TOKEN_ID).tolist()
+    sequences = dict(tuples(spark.read.parquet(f"{folder}/output/sequences"), "sequence_id", "token_ids"))
+    for piece in records(pieces.orderBy("start")):
+        sequence = np.frombuffer(sequences[piece.sequence_id], TOKEN_ID)
+        ids[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length].tolist()
     assert ids == dict(zip(texts, plain_ids(BYTE_TOKENIZER, texts.values())))
 
 

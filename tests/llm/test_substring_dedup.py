@@ -3,40 +3,70 @@
 import random
 import textwrap
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
 
-from brimwatch.llm import jobs
-from brimwatch.llm.chunking import GEARS, RADIUS, chunk_bounds, chunk_digests, gear_hashes
-from brimwatch.llm.substring_dedup import cut_repeated_passages, repeated_passages
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, stored_texts, tuples
-from tests.support import by
+from brimwatch.llm import jobs, jobs_sql, substring_dedup
+from brimwatch.llm.arrays import word_hashes
+from brimwatch.llm.chunking import GEAR_SHIFT, chunk_bounds, chunk_digests, gear_hashes, to_stretches
+from brimwatch.llm.substring_dedup import LOOSE_WORDS, cut_repeated_passages, repeated_passages
+from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, run_sql, stored_texts, tuples
+from tests.support import assert_same_rows, by, dicts
 
+RADIUS = 5
 
-def test_hashes_and_cuts_agree_with_rolling_byte_by_byte():
-    text, rolled, state = prose(1, 400).encode(), [], 0
-    for byte in text:
-        state = (2 * state + int(GEARS[byte])) % 2**16
+
+def test_hashes_and_cuts_agree_with_rolling_word_by_word():
+    words, rolled, state = word_hashes(prose(1, 400).encode()), [], 0
+    for word in words.tolist():
+        state = ((state << GEAR_SHIFT) + word) % 2**64
         rolled.append(state)
-    assert gear_hashes(text).tolist() == rolled
+    assert gear_hashes(words).tolist() == rolled
     cuts = [
         place + 1
-        for place in range(RADIUS, len(text) - RADIUS)
-        if np.argmin(rolled[place - RADIUS : place + RADIUS + 1]) == RADIUS
+        for place in range(RADIUS, len(words) - RADIUS)
+        if np.argmin(np.array(rolled[place - RADIUS : place + RADIUS + 1], np.uint64)) == RADIUS
     ]
-    assert chunk_bounds(text) == [0, *cuts, len(text)]
-    assert (chunk_bounds(b""), chunk_bounds(b"short"), len(chunk_bounds(b"a" * 9_999))) == ([0], [0, 5], 2)
+    assert chunk_bounds(words, RADIUS).tolist() == [0, *cuts, len(words)]
+    for text in (b"too short", b"a " * 9_999):
+        assert chunk_bounds(word_hashes(text), RADIUS).tolist() == [0, len(text.split())]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     def digests(text):
-        return set(chunk_digests(text, chunk_bounds(text)).tolist())
+        words = word_hashes(text)
+        return set(chunk_digests(words, chunk_bounds(words, RADIUS)).tolist())
 
-    text = prose(2, 1_000).encode()
+    text = prose(2, 1_500).encode()
     assert len(digests(text)) > 100
     for place in (0, 1_000, 3_333):
-        assert 1 <= len(digests(text) - digests(text[:place] + b"new" + text[place:])) <= 3
+        assert 1 <= len(digests(text) - digests(text[:place] + b"some new words " + text[place:])) <= 3
+
+
+def patchwork(seed, count, vocabulary):
+    """Texts that are pieced together from random words and from parts of earlier texts."""
+    rng, texts = random.Random(seed), [[]]
+    for _ in range(count):
+        texts.append([])
+        for source in rng.choices(texts, k=4):
+            start = rng.randrange(len(source) + 1)
+            texts[-1] += source[start : start + rng.randrange(120)] + rng.choices(vocabulary, k=rng.choice([0, 1, 30]))
+    return [" ".join(words) for words in rng.sample(texts, len(texts))]
+
+
+@pytest.mark.parametrize("width", [1, 7, 20, 50])
+def test_equal_passages_have_equal_chunks_and_equal_runs_have_equal_words(width):
+    chunk_of, words_of = {}, {}
+    for text in patchwork(width, 80, "ab") + patchwork(width, 80, prose(1).lower().split()):
+        words, starts = text.split(), []
+        for digest, run, start, stop in zip(*to_stretches(word_hashes(text.encode()), width)):
+            assert words_of.setdefault(run, words[start:stop]) == words[start:stop]
+            starts += range(start, stop - width + 1)
+            for place in range(start, stop - width + 1):
+                assert chunk_of.setdefault(tuple(words[place : place + width]), digest) == digest
+        assert starts == list(range(len(words) - width + 1))
 
 
 def planted_corpus():
@@ -88,10 +118,12 @@ def test_no_fifty_words_of_the_corpus_are_left_in_two_documents(spark, corpus_di
         return found
 
     before = stored_texts(corpus_dir)
-    after = dict(tuples(jobs.deduplicated_texts(spark, corpus_dir), "doc_id", "text"))
+    result = dicts(jobs.deduplicated_texts(spark, corpus_dir))
+    assert_same_rows(result, run_sql(corpus_dir, jobs_sql.DEDUPLICATED_TEXTS))
+    after = {row["doc_id"]: row["text"] for row in result}
     assert not repeating(after)
     changed = {doc_id for doc_id in before if after[doc_id] != before[doc_id]}
-    assert set() < repeating(before) <= changed <= repeating(before, width=25)
+    assert set() < repeating(before) == changed
 
 
 def words_left(rows, width=50):
@@ -125,10 +157,46 @@ def test_a_passage_goes_whole_although_its_parts_stand_earlier_in_other_contexts
     assert Counter(len(kept[doc_id]) for doc_id, _ in rows[4::5]) == {2 * 30: 55, 2 * 30 + 49: 5}
 
 
-def test_a_passage_goes_although_its_first_document_has_it_in_quotes(spark):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("width", "vocabulary"), [(50, "ab"), (50, "abcdefghijklmnop"), (20, "abcdef"), (3, "abcdef")])
+def test_patchwork_texts_lose_exactly_what_a_search_of_all_windows_finds(spark, width, vocabulary):
+    rows = list(enumerate(patchwork(vocabulary, 300, vocabulary)))
+    assert words_kept(spark, rows, width) == words_left(rows, width)
+
+
+def test_chunks_alone_remove_a_copy_and_the_inside_of_a_passage(spark, monkeypatch):
+    def no_windows(texts, stretches, *settings, compare=substring_dedup._repeated_windows):
+        compared.extend(tuples(stretches, "start", "stop"))
+        return compare(texts, stretches.limit(0), *settings)
+
+    compared, passage = [], prose("passage", 2_000)
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", no_windows)
+    texts = [prose(0, 2_000), prose(0, 2_000), *(f"{prose(seed)} {passage} {prose(-seed)}" for seed in (2, 3))]
+    removed = dict(tuples(repeated_passages(documents(spark, list(enumerate(texts)))), "doc_id", "removed_words"))
+    assert (removed[0], removed[1], removed[2]) == (0, 2_000, 0) and 1_900 < removed[3] < 2_000
+    assert 0 < sum(stop - start - 49 for start, stop in compared) < 300
+
+
+def test_one_length_rule_holds_whatever_the_words_and_the_white_space(spark):
+    passage, links = prose("wrapped", 200), " ".join(f"https://example.org/{'x' * 80}/{number}" for number in range(49))
+    wrapped = "\r\n".join("  ".join(line) for line in batched(passage.split(), 12))
+    kept = [f"{mark} {shared} {mark}" for shared in ("y" * 2_000, links) for mark in "ab"] + [passage, passage.upper()]
+    found = repeated_passages(documents(spark, list(enumerate([*kept, f"\t{wrapped}\r\n"]))))
+    expected = [*((text, 0) for text in kept), ("\t\r\n", 200)]
+    assert tuples(found.orderBy("doc_id"), "text", "removed_words") == expected
+
+
+def test_the_findings_are_joined_to_the_texts_without_moving_them(spark, capsys):
+    cut_repeated_passages(documents(spark, [(1, "text")])).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan.partition("Bucketed: true")[0]
+
+
+def test_with_loose_words_a_passage_goes_although_its_first_document_has_it_in_quotes(spark):
     first, second = prose("first", 50), prose("second", 50)
     rows = [(1, f'One "{first}", and “{second}” too'), (2, f"Two {first} three {second} four")]
-    assert dict(tuples(repeated_passages(documents(spark, rows)), "doc_id", "text"))[2] == "Two three four"
+    found = repeated_passages(documents(spark, rows), words=LOOSE_WORDS)
+    assert dict(tuples(found, "doc_id", "text")) == {1: rows[0][1], 2: "Two  three  four"}
 
 
 UNUSUAL_PASSAGES = {
@@ -147,11 +215,12 @@ def test_passages_with_few_or_no_cuts_go_whole(spark, kind):
     assert words_kept(spark, rows) == {doc_id: text.split() for doc_id, text in rows} | rests
 
 
-def test_text_without_spaces_is_cut_between_characters(spark):
+def test_with_loose_words_text_without_spaces_is_cut_between_characters(spark):
     rng = random.Random(5)
     passage = "".join(chr(rng.randrange(0x4E00, 0x5000)) for _ in range(900))
     rows = [(1, f"甲丁{passage}丂乙"), (2, f"丙币{passage}七戊")]
-    assert dict(tuples(repeated_passages(documents(spark, rows)), "doc_id", "text")) == {1: rows[0][1], 2: "丙币七戊"}
+    found = repeated_passages(documents(spark, rows), words=LOOSE_WORDS)
+    assert dict(tuples(found, "doc_id", "text")) == {1: rows[0][1], 2: "丙币七戊"}
 
 
 ODD_COPIES = [*ODD_ROWS, (8, f"{LONG_TEXT} and more"), (None, prose(5)), (9, f"{prose(9)} {prose(9)}")]
