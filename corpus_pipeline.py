@@ -42,9 +42,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences and steps; one row per piece, with its token ids."""
-    return write_training_sequences(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack the documents into the tables `sequences`, which has the token ids, and `steps`; one row per piece."""
+    return write_training_sequences(docs, output_dir)
 
 
 STAGES = [
@@ -60,12 +60,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table `documents` in `sf_dir`, and return the result of the last.
 
     Each result is written to a new Parquet table `<output_dir>/<stage>` and read back as the next input.
-    By default the tables go to the session's shared folder.
+    The tables `sequences` and `steps` go beside them. By default all go to the session's shared folder.
     """
     folder = output_dir or fresh_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = pack(spark, docs, sf_dir, folder) if stage is pack else stage(spark, docs, sf_dir)
+        docs = staged(result, f"{folder}/{name}")
     return docs
 
 
