@@ -25,6 +25,8 @@ from brimwatch.llm import (
     whitening,
 )
 from brimwatch.llm.corpus import read_table
+from brimwatch.llm.license_matching import TemplateIndex
+from brimwatch.llm.license_wording import WordingIndex
 from brimwatch.llm.minhash import MinHashScheme
 from brimwatch.llm.secret_patterns import PATTERNS
 from brimwatch.llm.tokenization import tokenizer_file
@@ -130,8 +132,19 @@ def formatted_chats(
 
 
 def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stated or inherited licence of every row of the table `files`, which has `doc_id`, `path` and `text`."""
-    return licenses.scan_licenses(read_table(spark, data_dir, "files"))
+    """The stated or inherited licences of all `source_files`, by TF-IDF cosine to the table `known_licenses`."""
+    index = TemplateIndex(licenses.wordings_of(read_table(spark, data_dir, "known_licenses")))
+    return licenses.scan_licenses(read_table(spark, data_dir, "source_files"), index)
+
+
+def licenses_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `file_licenses`, but by exact wording, and with each file's licences as one text.
+
+    A notice counts only word for word, and a licence file only if its three-word shingles are 80% those of a licence.
+    """
+    index = WordingIndex(licenses.wordings_of(read_table(spark, data_dir, "known_licenses")))
+    found = licenses.scan_licenses(read_table(spark, data_dir, "source_files"), index, licenses.LICENSE_STEMS)
+    return found.select("doc_id", "path", F.array_join("licenses", ", ").alias("licenses"), "inherited_from")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,45 @@ SELECT doc_id, coalesce(rest, '') || regexp_extract(text, '[\x20\x09-\x0D]*$') A
        coalesce(removed_words, 0) AS removed_words
 FROM texts LEFT JOIN rests USING (doc_id)
 """
+
+LICENSES_BY_WORDING = r"""
+WITH texts AS (
+    SELECT *, ' ' || coalesce(array_to_string(words, ' '), '') || ' ' AS spaced,
+           list_distinct([words[i] || ' ' || words[i + 1] || ' ' || words[i + 2] FOR i IN range(1, len(words) - 1)])
+               AS shingles
+    FROM (SELECT *, [lower(word) FOR word IN regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9]+')] AS words
+          FROM (SELECT 'file' AS kind, doc_id, path, text FROM source_files
+                UNION ALL BY NAME SELECT 'full' AS kind, license_id, full_text AS text FROM known_licenses
+                UNION ALL BY NAME SELECT 'notice' AS kind, license_id, notice_text AS text FROM known_licenses))),
+files AS (
+    SELECT * EXCLUDE (license_id), regexp_replace(path, '/?[^/]*$', '') AS folder,
+           regexp_matches(path, '(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$') AS is_license_file
+    FROM texts WHERE kind = 'file'),
+alike AS (
+    SELECT f.doc_id, k.license_id, len(list_intersect(f.shingles, k.shingles)) AS shared,
+           shared / (len(f.shingles) + len(k.shingles) - shared) AS jaccard
+    FROM files f, texts k WHERE is_license_file AND k.kind = 'full'),
+tags AS (
+    SELECT doc_id, lower(unnest(regexp_extract_all(tag, '[A-Za-z0-9][A-Za-z0-9.+-]*'))) AS name
+    FROM (SELECT doc_id, unnest(regexp_extract_all(text, '(?i)SPDX-License-Identifier:([^\r\n]*)', 1)) AS tag
+          FROM files WHERE NOT is_license_file)),
+stated AS (
+    SELECT doc_id, first(license_id ORDER BY jaccard DESC, license_id) AS license
+    FROM alike WHERE jaccard >= 0.8 GROUP BY doc_id
+    UNION SELECT f.doc_id, k.license_id FROM files f, texts k
+        WHERE NOT is_license_file AND k.kind = 'notice' AND contains(f.spaced, k.spaced)
+    UNION SELECT doc_id, coalesce(license_id, 'NOASSERTION')
+        FROM tags LEFT JOIN known_licenses ON name = lower(license_id) WHERE name NOT IN ('and', 'or', 'with')),
+own AS (
+    FROM stated
+    UNION ALL SELECT doc_id, 'NOASSERTION' FROM files ANTI JOIN stated USING (doc_id)
+        WHERE is_license_file OR contains(spaced, ' licensed under ')),
+inherited AS (
+    SELECT f.doc_id, license, above.folder AS inherited_from
+    FROM (FROM files ANTI JOIN own USING (doc_id)) f, files above JOIN own ON own.doc_id = above.doc_id
+    WHERE above.is_license_file AND (above.folder = '' OR starts_with(f.path, above.folder || '/'))
+    QUALIFY rank() OVER (PARTITION BY f.doc_id ORDER BY length(above.folder) DESC) = 1)
+SELECT doc_id, path, string_agg(DISTINCT license, ', ' ORDER BY license) AS licenses, inherited_from
+FROM source_files LEFT JOIN (FROM own UNION ALL BY NAME FROM inherited) USING (doc_id)
+GROUP BY doc_id, path, inherited_from
+"""

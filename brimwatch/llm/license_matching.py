@@ -1,32 +1,57 @@
-"""Recognising the licence that a text states, by the sparse TF-IDF cosine of its passages to templates."""
+"""Recognising the licences that a text states, by the sparse TF-IDF cosine of its passages to templates.
+
+A wrong id does more harm than none, so terms that are stated but not recognised always give `NOASSERTION`.
+"""
 
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, groupby, pairwise
+from functools import partial
+from itertools import accumulate, chain, groupby, pairwise
 from typing import NamedTuple
 
 from brimwatch.llm.license_templates import RIGHTS_RESERVED
 
-# Only passages with one of these are compared with the templates. The pattern means the same in Java and Python.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|unencumbered|permission|redistribut|cc0"
+# The SPDX value for terms that exist but were not recognised.
+UNRECOGNISED = "NOASSERTION"
 
+# Only passages with one of these are compared with the templates.
+_CUE = re.compile(r"(?i)licen[cs]|copyright|rights reserved|public domain|unencumbered|permission|redistribut|cc0")
+_GRANT = re.compile(r"\b(licensed under|(released|distributed) under( \S+){1,8} license)\b")
+_COPYRIGHT_LINE = re.compile(r"(?im)^[^\w\n]*copyright\b.{0,9}\d{4}.{0,80}$")
+_TAG = re.compile(r"(?ai)SPDX-License-Identifier:([^\r\n]*)")
+_TAGGED_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+-]*")
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SENTENCE_END = re.compile(r"[.!?]\s")
 
+# A title may take this many lines, and must match closely.
+_TITLE_LINES = 3
+_MIN_TITLE_SIMILARITY = 0.95
+# Licences share so much wording that only its length shows a file to be cut off, or to hold further terms.
+_LENGTH_TOLERANCE = 0.12
+
 Words = tuple[str, ...]
+# Licence ids, each with the similarity by which it was recognised.
+Findings = dict[str, float | None]
 
 
 class Match(NamedTuple):
     """`evidence` is the passage's number of terms, steeply discounted as its `similarity` falls below 1.
 
-    So a whole licence text outweighs the one line in it that names another licence.
+    So a whole notice outweighs the one line in it that names another licence.
     """
 
     evidence: float
     similarity: float
     license: str
+    template_words: int
+
+
+def tagged_licenses(text: str, known: Mapping[str, str]) -> Findings:
+    """Every id in the SPDX tags of `text`, also in compound ones. `known` gives the ids by their lower case."""
+    names = {name.lower() for tag in _TAG.findall(text) for name in _TAGGED_ID.findall(tag)} - {"and", "or", "with"}
+    return {known.get(name, UNRECOGNISED): 1.0 if name in known else None for name in names}
 
 
 def _words(text: str) -> Words:
@@ -49,23 +74,36 @@ class TemplateIndex:
 
     A term's weight falls with the number of licences that use it. It does not depend on the corpus, in which
     the wording of the most common licence would count for the least.
+
+    Args:
+        templates: the full text of each licence, or else its title, and the notices that refer to it.
+        lengths: the words in those licences that the templates give by title only.
+        min_similarity: the cosine at which a passage of an ordinary file counts as a notice.
+        min_file_similarity: the cosine at which a licence file, as a whole, counts as a licence.
     """
 
-    def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
-        wordings = {
-            name: [_terms(_words(text)) for text in (*texts, f"SPDX-License-Identifier: {name}")]
-            for name, texts in templates.items()
-        }
+    def __init__(
+        self,
+        templates: Mapping[str, Sequence[str]],
+        lengths: Mapping[str, int] | None = None,
+        min_similarity: float = 0.7,
+        min_file_similarity: float = 0.9,
+    ) -> None:
+        self._lengths = lengths or {}
+        self._min_similarity = min_similarity
+        self._min_file_similarity = min_file_similarity
+        self._ids = {f"{name}{scope}".lower(): name for scope in ("-only", "-or-later", "+", "") for name in templates}
+        wordings = {name: [_terms(_words(text)) for text in texts] for name, texts in templates.items()}
         users = Counter(term for own in wordings.values() for term in set().union(*own))
         self._rarest = 1 + math.log(max(len(wordings), 1))
         self._weights = {term: self._rarest - math.log(count) for term, count in users.items()}
-        self._licenses: list[str] = []
+        self._templates: list[tuple[str, int]] = []
         self._postings = defaultdict(list)
         for name, own in wordings.items():
-            for terms in own:
+            for terms, text in zip(own, templates[name]):
                 for term, weight in self._unit_vector(terms).items():
-                    self._postings[term].append((len(self._licenses), weight))
-                self._licenses.append(name)
+                    self._postings[term].append((len(self._templates), weight))
+                self._templates.append((name, len(_words(text))))
 
     def _unit_vector(self, terms: Counter) -> dict:
         vector = {term: (1 + math.log(count)) * self._weights.get(term, self._rarest) for term, count in terms.items()}
@@ -78,38 +116,62 @@ class TemplateIndex:
         for term, weight in self._unit_vector(terms).items():
             for template, template_weight in self._postings.get(term, ()):
                 cosines[template] += weight * template_weight
-        ranked = sorted((min(cosine, 1.0), self._licenses[template]) for template, cosine in cosines.items())
-        for similarity, name in reversed(ranked):
+        ranked = sorted((min(cosine, 1.0), *self._templates[template]) for template, cosine in cosines.items())
+        for similarity, name, length in reversed(ranked):
             if _names_version(words, name):
-                return Match(similarity**4 * len(terms), similarity, name)
+                return Match(similarity**4 * len(terms), similarity, name, length)
         return None
 
-    def passages(self, text: str) -> Iterator[Words]:
-        """All that may be a notice, anywhere in `text`, without comment marks or line breaks.
+    def of_license_file(self, text: str) -> Findings:
+        """The licence that a file is as a whole. One familiar passage does not name a text that is mostly unknown."""
+        lines = list(filter(None, map(_words, _COPYRIGHT_LINE.sub("", text).splitlines())))
+        words = tuple(chain.from_iterable(lines))
+        is_as_long = partial(math.isclose, len(words), rel_tol=_LENGTH_TOLERANCE)
+        match = self.nearest(words)
+        if match and match.similarity >= self._min_file_similarity and is_as_long(match.template_words):
+            return {match.license: match.similarity}
+        for match in map(self.nearest, accumulate(lines[:_TITLE_LINES])):
+            if match and match.similarity >= _MIN_TITLE_SIMILARITY and is_as_long(self._lengths.get(match.license, 0)):
+                return {match.license: match.similarity}
+        return {UNRECOGNISED: None}
+
+    def of_other_file(self, text: str) -> Findings:
+        """The licences of all tags and notices anywhere in `text`; `NOASSERTION` for a grant that is neither.
+
+        "All rights reserved" often stands above a licence, so it counts only where nothing else is stated.
+        """
+        if not _CUE.search(text):
+            return {}
+        found, lines, explained = tagged_licenses(text, self._ids), _TAG.sub("", text).splitlines(), set()
+        words = list(map(_words, lines))
+        scored = ((self.nearest(passage), numbers) for passage, numbers in self._passages(lines, words))
+        good = [(match, numbers) for match, numbers in scored if match and match.similarity >= self._min_similarity]
+        for match, numbers in sorted(good, reverse=True):
+            if match.license != RIGHTS_RESERVED and explained.isdisjoint(numbers):
+                found.setdefault(match.license, match.similarity)
+                explained.update(numbers)
+        if _GRANT.search(" ".join(word for number, own in enumerate(words) if number not in explained for word in own)):
+            found[UNRECOGNISED] = None
+        return found or {match.license: match.similarity for match, _ in sorted(good)}
+
+    def _passages(self, lines: list[str], words: list[Words]) -> Iterator[tuple[Words, list[int]]]:
+        """All that may be a notice, without comment marks or line breaks, and the numbers of its lines.
 
         These are the sentences, lines and paragraphs with a cue, and the runs of lines around them that
-        consist mostly of the templates' words.
+        consist mostly of the templates' words. As notices may follow each other, those are also cut at every grant.
         """
-        lines = [(line, _words(line), bool(re.search(CUE, line))) for line in text.splitlines()]
-        for line, words, has_cue in lines:
-            if has_cue:
-                yield words
-                yield from (_words(sentence) for sentence in _SENTENCE_END.split(line) if re.search(CUE, sentence))
+        cued = {number for number, line in enumerate(lines) if _CUE.search(line)}
+        for number in cued:
+            sentences = filter(_CUE.search, _SENTENCE_END.split(lines[number]))
+            yield from ((passage, [number]) for passage in {words[number], *map(_words, sentences)})
 
-        def is_legal_wording(words: Words) -> bool:
-            return 3 * sum(word in self._weights for word in words) >= 2 * len(words)
+        def is_legal_wording(own: Words) -> bool:
+            return 3 * sum(word in self._weights for word in own) >= 2 * len(own)
 
         for belongs in (bool, is_legal_wording):
-            for inside, run in groupby(lines, lambda line: belongs(line[1])):
-                _, words, cues = zip(*run)
-                if inside and any(cues):
-                    yield tuple(chain.from_iterable(words))
-
-    def identify(self, text: str, min_similarity: float) -> Match | None:
-        """The match with the most evidence among those that reach `min_similarity`.
-
-        "All rights reserved" often stands above a licence, so it counts only where nothing else matches.
-        """
-        matches = map(self.nearest, set(self.passages(text)))
-        good = [match for match in matches if match and match.similarity >= min_similarity]
-        return max(good, key=lambda match: (match.license != RIGHTS_RESERVED, match), default=None)
+            for inside, run in groupby(range(len(lines)), lambda number: belongs(words[number])):
+                if inside and not cued.isdisjoint(numbers := list(run)):
+                    grants = [place for place, number in enumerate(numbers) if "licensed" in words[number]]
+                    for start, stop in {(0, len(numbers)), *pairwise([0, *grants, len(numbers)])}:
+                        part = numbers[start:stop]
+                        yield tuple(chain.from_iterable(words[number] for number in part)), part

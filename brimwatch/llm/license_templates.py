@@ -1,7 +1,7 @@
 """The default templates of the licence scan: the public wording of common licences and notices, by SPDX id.
 
-A short licence is given in full. A long one is known by its title and by the notice that it asks authors to
-use. To match more licences, pass a fuller collection to the scan.
+A short licence is given in full. A long one is known by its title, its length and the notice that it asks authors to
+use. To match more licences, or to match these by their full texts, give the scan a fuller collection.
 """
 
 RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
@@ -92,7 +92,23 @@ TEMPLATES = {
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC0-1.0": ("CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0."),
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+        "Dedicated to the public domain under CC0 1.0.",
+    ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     RIGHTS_RESERVED: ("All rights reserved.",),
 }
+
+# About how many words the long licences have.
+LENGTHS = {
+    "Apache-2.0": 1_550,
+    "MPL-2.0": 2_350,
+    "GPL-2.0": 2_900,
+    "GPL-3.0": 5_650,
+    "LGPL-2.1": 4_350,
+    "LGPL-3.0": 1_250,
+    "AGPL-3.0": 5_550,
+    "CC0-1.0": 1_050,
+}

@@ -1,41 +1,65 @@
-"""The licence of every file in a tree: its own notice, or else the nearest licence file above it."""
+"""The licences of every file in a tree: those that it states itself, or else those of the nearest folder above it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from functools import partial
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brimwatch.llm.corpus import attach, keyed
-from brimwatch.llm.license_matching import CUE, TemplateIndex
-from brimwatch.llm.license_templates import TEMPLATES
+from brimwatch.functions.columns import first_match, is_true
+from brimwatch.llm.corpus import attach, keyed, utf8
+from brimwatch.llm.license_matching import Findings, TemplateIndex
+from brimwatch.llm.license_templates import LENGTHS, TEMPLATES
+from brimwatch.operators.skew import fits_broadcast
 from brimwatch.session import checkpoint, staged
 
-# The SPDX value for terms that exist but were not recognised.
-UNRECOGNISED = "NOASSERTION"
-
 # LICENSE, COPYING.LESSER, LICENSE-MIT.txt, MIT-LICENSE and the like, but not license.py.
-_LICENSE_FILE = (
+LICENSE_DOCUMENTS = (
     r"(?i)^([a-z0-9]+-)?((un)?licen[cs]e|copying)(-[a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache|gpl))*$"
 )
-_MATCH = pa.struct([("evidence", pa.float64()), ("similarity", pa.float64()), ("license", pa.string())])
-_SCANNED = "doc_id bigint, path string, match struct<evidence: double, similarity: double, license: string>"
+# LICENSE, LICENCE or COPYING, with anything after a dot or a hyphen.
+LICENSE_STEMS = r"(?i)^(licen[cs]e|copying)([.-]|\z)"
+
+_SCANNED = "doc_id bigint, path string, is_license_file boolean, own array<string>, similarity double"
+
+
+class Matcher(Protocol):
+    """What names the licences in a text."""
+
+    def of_license_file(self, text: str) -> Findings: ...
+
+    def of_other_file(self, text: str) -> Findings: ...
+
 
+def wordings_of(known: DataFrame) -> dict[str, tuple[str, str]]:
+    """A table of `license_id`, `full_text` and `notice_text` as the wordings for a matcher, which every task holds."""
+    listed = known.select("license_id", "full_text", "notice_text").where("license_id IS NOT NULL").fillna("")
+    if not fits_broadcast(listed):
+        raise ValueError("the known licences are too many to send to every task")
+    return {name: (full_text, notice) for name, full_text, notice in sorted(listed.collect())}
 
-def _identify(
-    index: TemplateIndex, min_similarity: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+
+def _identify(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = (text.as_py() for text in batch["text"])
-        matches = [index.identify(text.decode(errors="replace"), min_similarity) if text else None for text in texts]
-        yield batch.select(["doc_id", "path"]).append_column("match", pa.array(matches, _MATCH))
+        texts = (text.as_py().decode(errors="replace") for text in batch["text"])
+        found = [
+            matcher.of_license_file(text) if is_license_file else matcher.of_other_file(text)
+            for text, is_license_file in zip(texts, batch["is_license_file"].to_pylist())
+        ]
+        least = [min(filter(None, own.values()), default=None) for own in found]
+        yield (
+            batch.drop_columns("text")
+            .append_column("own", pa.array([sorted(own) or None for own in found], pa.list_(pa.string())))
+            .append_column("similarity", pa.array(least, pa.float64()))
+        )
 
 
 def _inherited_terms(files: DataFrame) -> DataFrame:
-    """For each `folder` with a licence file in or above it, the terms of the nearest one as `inherited`."""
-    license_files = files.where("is_license_file")
-    declared = license_files.groupBy(F.col("folder").alias("ancestor")).agg(F.max("own").alias("terms"))
+    """For each `folder` with licence files in or above it, the nearest such `ancestor` and all that it gives."""
+    stated = files.where("is_license_file").select(F.col("folder").alias("ancestor"), F.explode("own").alias("license"))
+    declared = stated.groupBy("ancestor").agg(F.sort_array(F.collect_set("license")).alias("inherited"))
     folders = checkpoint(files.where("path IS NOT NULL").select("folder").distinct())
     lineage = (
         folders.withColumn("names", F.split("folder", "/"))
@@ -43,53 +67,45 @@ def _inherited_terms(files: DataFrame) -> DataFrame:
         .select("folder", "depth", F.array_join(F.slice("names", 1, F.col("depth")), "/").alias("ancestor"))
     )
     found = attach(lineage, checkpoint(declared), ["ancestor"])
-    return checkpoint(found.groupBy("folder").agg(F.max_by("terms", "depth").alias("inherited")))
+    nearest = (F.max_by(name, "depth").alias(name) for name in ("ancestor", "inherited"))
+    return checkpoint(found.groupBy("folder").agg(*nearest))
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = 0.7
+    files: DataFrame, matcher: Matcher | None = None, license_files: str = LICENSE_DOCUMENTS
 ) -> DataFrame:
     """One row per row of `files`, which has `doc_id`, `text` and a `path` with `/` between its names.
 
-    Besides `doc_id` and `path` it has `license`, the cosine `similarity` to that licence's nearest template,
-    the `license_path` of the file that states it, and `origin`:
+    The `matcher` is by default the TF-IDF index of common public licences, and `license_files` is a pattern for the
+    names of licence files. Besides `doc_id` and `path`, a row has its sorted `licenses`, and their `origin`:
+
+    - `license_file`: it is a licence file. If it is not recognised, its licence is `NOASSERTION`, and the files below
+      it inherit that and not some licence from further up.
+    - `notice`: it states terms itself, anywhere in its whole text. Then it inherits nothing, even if they are unknown.
+    - `inherited`: it has the licences of all licence files in the nearest folder above it that has any. That folder
+      is `inherited_from`; the root is the empty text.
+    - `none`: nothing is stated, and `licenses` is null.
 
-    - `notice`: the file states a licence itself, in its header or anywhere else in its whole text.
-    - `license_file`: it is a licence file. If no template matches, its licence is `NOASSERTION`, and the files
-      below it inherit that and not some licence from further up.
-    - `inherited`: the nearest folder above it with a licence file decides. Of several files in that folder,
-      the best match counts, and among equals the last path.
-    - `none`: nothing is stated, and the other three columns are null.
+    `similarity` is the least by which the file's own licences were recognised.
 
     A null or empty text states nothing. A file without a path inherits nothing. Empty names in a path are
     ignored. Repeated rows and rows without an id are reported like all others. Further columns are ignored.
     An empty table gives no rows. The texts are read once and never shuffled.
     """
-    texts = keyed(files).select(
-        "doc_id",
-        F.col("record.path").cast("string").alias("path"),
-        F.when(F.col("text").rlike(CUE), F.col("text").cast("binary")).alias("text"),
-    )
-    scanned = staged(texts.mapInArrow(partial(_identify, TemplateIndex(templates), min_similarity), _SCANNED))
+    path = F.col("record.path").cast("string")
+    is_license_file = is_true(F.substring_index(path, "/", -1).rlike(license_files))
+    texts = keyed(files).select("doc_id", path.alias("path"), is_license_file.alias("is_license_file"), utf8())
+    scanned = staged(texts.mapInArrow(partial(_identify, matcher or TemplateIndex(TEMPLATES, LENGTHS)), _SCANNED))
 
     # Folders are written as `./a/b`, so the root is `.`, and a file without a path lies in none.
     full_path = F.regexp_replace(F.concat(F.lit("./"), "path"), "/+", "/")
-    unknown = F.expr(f"struct(0d AS evidence, 0d AS similarity, '{UNRECOGNISED}' AS license)")
-    placed = scanned.withColumns({
-        "folder": F.coalesce(F.regexp_replace(full_path, r"/[^/]*\z", ""), F.lit("")),
-        "is_license_file": F.substring_index("path", "/", -1).rlike(_LICENSE_FILE),
-    })
-    stated = F.coalesce("match", F.when(F.col("is_license_file"), unknown))
-    placed = placed.withColumn("own", stated.withField("license_path", F.col("path")))
-
-    origin = (
-        F.when(F.col("is_license_file"), "license_file")
-        .when(F.col("own").isNotNull(), "notice")
-        .when(F.col("inherited").isNotNull(), "inherited")
-        .otherwise("none")
-    )
-    return (
-        attach(placed, _inherited_terms(placed), ["folder"], "left")
-        .withColumn("terms", F.coalesce("own", "inherited"))
-        .select("doc_id", "path", "terms.license", "terms.similarity", "terms.license_path", origin.alias("origin"))
+    placed = scanned.withColumn("folder", F.coalesce(F.regexp_replace(full_path, r"/[^/]*\z", ""), F.lit("")))
+    origins = {"license_file": "is_license_file", "notice": "own IS NOT NULL", "inherited": "inherited IS NOT NULL"}
+    return attach(placed, _inherited_terms(placed), ["folder"], "left").select(
+        "doc_id",
+        "path",
+        F.coalesce("own", "inherited").alias("licenses"),
+        F.expr("if(own IS NULL, substring(ancestor, 3), NULL) AS inherited_from"),
+        first_match(origins, default="none").alias("origin"),
+        "similarity",
     )

@@ -97,7 +97,7 @@ def plain_ids(name, texts, end_id=1):
 
 def run_sql(folder, sql):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "source_files", "known_licenses"):
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         found = database.sql(sql)
         return [dict(zip(found.columns, row)) for row in found.fetchall()]

@@ -3,32 +3,37 @@
 import random
 import textwrap
 from collections import Counter
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brimwatch.llm import jobs
+from brimwatch.llm import jobs, jobs_sql
 from brimwatch.llm.corpus import read_table
-from brimwatch.llm.license_matching import TemplateIndex
-from brimwatch.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from brimwatch.llm.licenses import UNRECOGNISED, scan_licenses
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, stored_texts, tuples
-from tests.support import frame
+from brimwatch.llm.license_matching import UNRECOGNISED, TemplateIndex
+from brimwatch.llm.license_templates import LENGTHS, RIGHTS_RESERVED, TEMPLATES
+from brimwatch.llm.license_wording import WordingIndex
+from brimwatch.llm.licenses import scan_licenses
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, run_sql, stored_texts, tuples
+from tests.support import assert_same_rows, by, dicts, frame
 
 FILES = "doc_id bigint, path string, text string"
-INDEX = TemplateIndex(TEMPLATES)
+INDEX = TemplateIndex(TEMPLATES, LENGTHS)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def identified(text):
-    match = INDEX.identify(text, 0.7)
-    return match and match.license
+    return ", ".join(sorted(INDEX.of_other_file(text))) or None
+
+
+def with_joined_licenses(files):
+    return scan_licenses(files).withColumn("license", F.array_join("licenses", ", "))
 
 
 def scan(spark, files):
     rows = [(number, *file) for number, file in enumerate(files.items())]
-    found = tuples(scan_licenses(frame(spark, FILES, rows)), "path", "license", "origin", "license_path")
+    found = tuples(with_joined_licenses(frame(spark, FILES, rows)), "path", "license", "origin", "inherited_from")
     return {path: tuple(rest) for path, *rest in found}
 
 
@@ -61,13 +66,21 @@ def test_every_template_is_recognised_in_a_wrapped_comment(name):
         ("A fishing license is needed on the river, and permission of the owner.", None),
         ("The license is in another file.", None),
         ("Mozilla Public License Version 1.1", None),
+        ("# SPDX-License-Identifier:\nMIT = 1", None),
+        ("// SPDX-License-Identifier: BUSL-1.1", UNRECOGNISED),
+        ("// SPDX-License-Identifier: EPL-2.0", UNRECOGNISED),
+        ("/* spdx-license-identifier: (mit OR Apache-2.0) */", "Apache-2.0, MIT"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later WITH Linux-syscall-note", f"GPL-2.0, {UNRECOGNISED}"),
+        ("Licensed under the GPLv3.", UNRECOGNISED),
+        ("All rights reserved.\n# Licensed\n# under CC BY-NC 3.0.", UNRECOGNISED),
+        (f"MIT License\n{prose(4)}\nThe data is licensed under other terms.", f"MIT, {UNRECOGNISED}"),
     ],
 )
 def test_reworded_notices_match_and_mere_mentions_do_not(text, name):
     assert identified(text) == name
 
 
-def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_dir, tmp_path):
+def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_dir):
     lines = {
         "Released under the MIT License.": "MIT",
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -78,8 +91,55 @@ def test_the_notices_of_the_corpus_are_found_wherever_they_stand(spark, corpus_d
     texts = stored_texts(corpus_dir)
     expected = {key: next((name for line, name in lines.items() if line in text), None) for key, text in texts.items()}
     files = read_table(spark, corpus_dir, "documents").withColumn("path", F.concat_ws("/", "source", "doc_id"))
-    files.write.parquet(str(tmp_path / "files.parquet"))
-    assert dict(tuples(jobs.file_licenses(spark, str(tmp_path)), "doc_id", "license")) == expected
+    assert dict(tuples(with_joined_licenses(files), "doc_id", "license")) == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian-based systems have")
+@pytest.mark.parametrize(
+    ("file", "name"),
+    [
+        *((name, name) for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")),
+        *((name, f"{name}.0") for name in ("GPL-2", "GPL-3", "LGPL-3")),
+        *((name, UNRECOGNISED) for name in ("Artistic", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1")),
+    ],
+)
+def test_a_real_licence_text_gets_its_own_id_or_none(file, name):
+    assert list(INDEX.of_license_file((SYSTEM_LICENSES / file).read_text())) == [name]
+
+
+def test_a_licence_file_is_judged_as_a_whole():
+    usual = f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{TEMPLATES['MIT'][0]}"
+    assert list(INDEX.of_license_file(usual)) == ["MIT"]
+    for text in (
+        f"{prose(1, 900)}\n\n{TEMPLATES['ISC'][0]}",
+        f"{TEMPLATES['MIT'][0]}\n\n{TEMPLATES['BSD-2-Clause'][0]}",
+        f"{TEMPLATES['GPL-3.0'][0]}\n\n{prose(2, 300)}",
+    ):
+        assert list(INDEX.of_license_file(text)) == [UNRECOGNISED]
+
+
+def test_exact_wording_needs_four_shingles_in_five_and_prefers_the_least_id():
+    wordings = {name: ("a b c d e f g", f"See {name}, please") for name in ("b-1", "B", "a")}
+    index = WordingIndex(wordings | {"wordless": ("", "")})
+    assert index.of_license_file("A, *B*\r\nC d e f") == {"B": 0.8}
+    assert index.of_license_file("a b c d e f x") == index.of_license_file("") == {UNRECOGNISED: None}
+    assert index.of_other_file("Licensed under: see\n# B 1 please") == {"b-1": 1}
+    assert index.of_other_file("Licensed under: see a pleased") == {UNRECOGNISED: None}
+    assert index.of_other_file("unlicensed under") == index.of_other_file("") == {}
+
+
+def test_both_scans_of_the_crawl_agree_with_the_sql_of_exact_wording(spark, corpus_dir):
+    expected = run_sql(corpus_dir, jobs_sql.LICENSES_BY_WORDING)
+    assert_same_rows(dicts(jobs.licenses_of_documents(spark, corpus_dir)), expected)
+    by_cosine, outcomes = by(jobs.file_licenses(spark, corpus_dir), "doc_id"), Counter()
+    for row in expected:
+        exact, found = set((row["licenses"] or "").replace(",", "").split()), by_cosine.pop(row["doc_id"])
+        # The cosine also knows a whole licence text inside a file of another name.
+        if UNRECOGNISED not in exact and (found.origin != "notice" or (exact and row["inherited_from"] is None)):
+            named = set(found.licenses or [])
+            assert named == exact or (UNRECOGNISED in named and named - {UNRECOGNISED} <= exact)
+            outcomes[named == exact] += 1
+    assert not by_cosine and outcomes[True] > 9 * outcomes[False]
 
 
 def test_a_file_takes_its_own_notice_or_else_the_nearest_licence_file(spark):
@@ -89,21 +149,25 @@ def test_a_file_takes_its_own_notice_or_else_the_nearest_licence_file(spark):
         "/app//license.py": "",
         "app/src/own.c": "// SPDX-License-Identifier: MPL-2.0",
         "app/vendor/COPYING.txt": TEMPLATES["GPL-3.0"][0],
+        "app/src/closed.c": "// SPDX-License-Identifier: BUSL-1.1",
+        "app/vendor/COPYING.LESSER": TEMPLATES["LGPL-3.0"][0],
         "app/vendor/LICENSE-NOTES.md": "Nothing to see.",
         "app/vendor/lib/util.c": None,
         "app/secret/Licence": "Ask first.",
         "app/secret/plan.txt": "",
         "application/main.c": "",
     }) == {
-        "app/LICENSE": ("MIT", "license_file", "app/LICENSE"),
-        "app/src/deep/main.c": ("MIT", "inherited", "app/LICENSE"),
-        "/app//license.py": ("MIT", "inherited", "app/LICENSE"),
-        "app/src/own.c": ("MPL-2.0", "notice", "app/src/own.c"),
-        "app/vendor/COPYING.txt": ("GPL-3.0", "license_file", "app/vendor/COPYING.txt"),
-        "app/vendor/LICENSE-NOTES.md": (UNRECOGNISED, "license_file", "app/vendor/LICENSE-NOTES.md"),
-        "app/vendor/lib/util.c": ("GPL-3.0", "inherited", "app/vendor/COPYING.txt"),
-        "app/secret/Licence": (UNRECOGNISED, "license_file", "app/secret/Licence"),
-        "app/secret/plan.txt": (UNRECOGNISED, "inherited", "app/secret/Licence"),
+        "app/LICENSE": ("MIT", "license_file", None),
+        "app/src/deep/main.c": ("MIT", "inherited", "app"),
+        "/app//license.py": ("MIT", "inherited", "app"),
+        "app/src/own.c": ("MPL-2.0", "notice", None),
+        "app/src/closed.c": (UNRECOGNISED, "notice", None),
+        "app/vendor/COPYING.txt": ("GPL-3.0", "license_file", None),
+        "app/vendor/COPYING.LESSER": ("LGPL-3.0", "license_file", None),
+        "app/vendor/LICENSE-NOTES.md": (UNRECOGNISED, "license_file", None),
+        "app/vendor/lib/util.c": (f"GPL-3.0, LGPL-3.0, {UNRECOGNISED}", "inherited", "app/vendor"),
+        "app/secret/Licence": (UNRECOGNISED, "license_file", None),
+        "app/secret/plan.txt": (UNRECOGNISED, "inherited", "app/secret"),
         "application/main.c": (None, "none", None),
     }
 
@@ -120,13 +184,13 @@ def test_inheritance_in_a_lopsided_tree_equals_walking_up_each_path(spark):
     found = scan(spark, files | {path: TEMPLATES[name][0] for path, name in stated.items()})
     for path in files:
         nearest = next(filter(stated.get, (str(parent / "LICENSE") for parent in PurePosixPath(path).parents)))
-        assert found[path] == (stated[nearest], "inherited", nearest)
+        assert found[path] == (stated[nearest], "inherited", nearest.rpartition("/")[0])
 
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*ODD_ROWS, (8, f"{LONG_TEXT}\nMIT License"), (9, TEMPLATES["ISC"][0])]
     path = F.when(F.col("doc_id") == 9, "LICENSE").otherwise(F.col("doc_id").cast("string"))
-    found = scan_licenses(documents(spark, rows, clashing=True).withColumn("path", path))
+    found = with_joined_licenses(documents(spark, rows, clashing=True).withColumn("path", path))
     expected = [(doc_id, {None: None, 8: "MIT"}.get(doc_id, "ISC")) for doc_id, _ in rows]
     assert Counter(tuples(found, "doc_id", "license")) == Counter(expected)
     assert scan(spark, {}) == {}
