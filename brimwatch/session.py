@@ -61,13 +61,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staging_path(spark: SparkSession) -> str:
+    """An unused path for a working table. Inside `temporary_stages`, it is deleted when that block ends."""
+    return f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+
+
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet table, by default in the shared folder, and read it back.
 
     Unlike a checkpoint, it is compressed and can be read column by column.
     """
     spark = rows.sparkSession
-    path = path or f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    path = path or staging_path(spark)
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
