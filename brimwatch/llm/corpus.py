@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import lookup_join, shuffled_join
 from brimwatch.policy import Policy
-from brimwatch.session import fresh_folder
+from brimwatch.session import staging_path
 
 # The columns by which a verdict finds its way back to a row. They are never null, and they tell apart rows
 # that share an id but not a text.
@@ -73,7 +73,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def stored_by_key(rows: DataFrame) -> DataFrame:
-    """`keyed` rows as a table in the shared folder, in buckets, so that no later join on `KEY` has to move them.
+    """`keyed` rows as a working table in buckets, so that no later join on `KEY` has to move them.
 
     Copies of a row get a `text_key` for each partition that they come from, so no key is heavy.
     """
@@ -82,7 +82,7 @@ def stored_by_key(rows: DataFrame) -> DataFrame:
     apart = rows.withColumn("text_key", F.col("text_key").bitwiseXOR(F.spark_partition_id()))
     try:
         writer = apart.repartition(buckets, *KEY).write.bucketBy(buckets, *KEY)
-        writer.saveAsTable(name, "parquet", path=fresh_folder(spark), compression="zstd")
+        writer.saveAsTable(name, "parquet", path=staging_path(spark), compression="zstd")
         return spark.table(name)
     finally:
         # The DataFrame knows its files and buckets by now. Dropping an external table leaves the files alone.

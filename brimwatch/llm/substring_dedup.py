@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from brimwatch.llm.arrays import covered, list_array, small_batches, window_hashes
 from brimwatch.llm.chunking import to_stretches
 from brimwatch.llm.corpus import KEY, keyed, merge, stored_by_key
-from brimwatch.session import fresh_folder, staged, temporary_stages
+from brimwatch.session import staged, staging_path, temporary_stages
 
 MIN_WORDS = 50
 
@@ -111,6 +111,7 @@ def _repeated_windows(texts: DataFrame, stretches: DataFrame, min_words: int, wo
 
 def _findings(texts: DataFrame, min_words: int, words: re.Pattern) -> DataFrame:
     """For each text, its `word_count` and the `spans` of words, which may overlap, that earlier documents hold."""
+    lasting_path = staging_path(texts.sparkSession)
     with temporary_stages(texts.sparkSession):
         chunked = staged(texts.mapInArrow(partial(_chunk, min_words, words), _CHUNKED))
         shared = _shared_chunks(chunked)
@@ -120,7 +121,7 @@ def _findings(texts: DataFrame, min_words: int, words: re.Pattern) -> DataFrame:
             chunked.select(*KEY, "word_count"), allowMissingColumns=True
         )
         found = both.groupBy(*KEY).agg(F.max("word_count").alias("word_count"), F.collect_set("span").alias("spans"))
-        return staged(found, fresh_folder(texts.sparkSession))
+        return staged(found, lasting_path)
 
 
 def _cut(text: bytes, spans: pa.ListScalar, words: re.Pattern) -> tuple[bytes, int, list[tuple[int, int]]]:
