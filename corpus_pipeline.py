@@ -16,7 +16,7 @@ from brimwatch.llm.jobs import write_training_sequences
 from brimwatch.llm.near_duplicates import drop_near_duplicates
 from brimwatch.llm.quality_rules import drop_low_quality
 from brimwatch.llm.substring_dedup import cut_repeated_passages
-from brimwatch.session import fresh_folder, session_builder, staged
+from brimwatch.session import fresh_folder, session_builder, staged, temporary_stages
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +61,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written to a new Parquet table `<output_dir>/<stage>` and read back as the next input.
     The tables `sequences` and `steps` go beside them. By default all go to the session's shared folder.
+    A stage's working tables are deleted once its result is written.
     """
     folder = output_dir or fresh_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = pack(spark, docs, sf_dir, folder) if stage is pack else stage(spark, docs, sf_dir)
-        docs = staged(result, f"{folder}/{name}")
+        with temporary_stages(spark):
+            result = pack(spark, docs, sf_dir, folder) if stage is pack else stage(spark, docs, sf_dir)
+            docs = staged(result, f"{folder}/{name}")
     return docs
 
 
