@@ -26,8 +26,10 @@ from brimwatch.session import staged
 # A tile of signatures has about this many nodes on each side, and a block about this much text.
 _TILE_NODES = 256
 _BLOCK_BYTES = 256 << 10
-# A bucket with more outsiders is crowded. Comparing fewer costs less than ranking their shingles would.
-_MAX_OUTSIDERS = 64
+# A bucket with more outsiders is crowded. Where they are the majority, far fewer make it so: ranking shingles soon
+# parts strangers, whereas the members of one large group would all be ranked only to stay together.
+_MAX_OUTSIDERS = 2_048
+_MAX_STRANGERS = 64
 
 
 def _signatures(lists: pa.ListArray) -> np.ndarray:
@@ -159,7 +161,7 @@ def links_within_buckets(members: DataFrame, contents: DataFrame, scheme: MinHas
     `node` with its `signature`, `text` and `text_bytes`.
     """
     unsettled = staged(_unsettled(members.withColumn("may_be_smaller", F.lit(True))))
-    is_crowded = F.col("outsiders") > _MAX_OUTSIDERS
+    is_crowded = F.expr(f"outsiders > if(2 * outsiders > size, {_MAX_STRANGERS}, {_MAX_OUTSIDERS})")
     if not unsettled.where(is_crowded).isEmpty():
         broken_up = _unsettled(_by_rare_shingles(unsettled.where(is_crowded), contents, scheme))
         unsettled = unsettled.where(~is_crowded).unionByName(staged(broken_up))

@@ -79,6 +79,7 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, max_outsiders):
     monkeypatch.setattr(bucket_tiles, "_TILE_NODES", 8)
     monkeypatch.setattr(bucket_tiles, "_MAX_OUTSIDERS", max_outsiders)
+    monkeypatch.setattr(bucket_tiles, "_MAX_STRANGERS", max_outsiders)
     rows = crowded_corpus()
     assert sorted(tuples(near_duplicate_groups(documents(spark, rows)))) == brute_force(rows, 80)
 
