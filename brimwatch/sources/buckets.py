@@ -38,9 +38,12 @@ class Buckets(NamedTuple):
 
 
 def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
-    """How many buckets `total_bytes` of data should get, since that many tasks will share them."""
-    for_all_cores = min(spark.sparkContext.defaultParallelism, total_bytes // _LEAST_BUCKET_BYTES)
-    wanted = max(1, for_all_cores, math.ceil(total_bytes / bucket_bytes))
+    """How many buckets `total_bytes` of data should get. Each is a task, so many come in whole rounds of all cores."""
+    cores, wanted = spark.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes)
+    if wanted > cores:
+        wanted += -wanted % cores
+    else:
+        wanted = max(1, wanted, min(cores, total_bytes // _LEAST_BUCKET_BYTES))
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
