@@ -26,7 +26,9 @@ class Publication:
         self._spark = spark
         self._root = root
         self.name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        self.draft = f"{root}/_draft-{self.name}"
+        # Only a commit brings a new `root` into being, so until then its draft lies next to it.
+        inside, outside = f"{root}/_draft-{self.name}", f"{root.rstrip('/')}_draft-{self.name}"
+        self.draft = inside if files.exists(spark, root) and not files.exists(spark, outside) else outside
         self._commit = f"{root}/{_COMMITS}/{self.name}"
 
     @property

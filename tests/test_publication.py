@@ -11,6 +11,7 @@ from brimwatch.policy import Policy
 from brimwatch.session import shared_folder
 from brimwatch.sources import files
 from brimwatch.sources.folders import OutputFolder
+from brimwatch.sources.publication import Publication
 from tests.support import (
     assert_same_rows,
     csv_lines,
@@ -63,11 +64,21 @@ def test_a_stop_leaves_all_old_or_all_new_tables_and_the_next_writer_goes_on(spa
     assert not list(Path(output_dir, "_publishing").iterdir())
 
 
+def test_the_very_first_publication_also_survives_a_stop(spark, output_dir, monkeypatch):
+    output = OutputFolder(spark, f"{output_dir}/")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Publication, "move_into_place", lambda _: 1 / 0)
+        publish(output, 1)
+    assert versions(output) == [1, 1]
+    output.write(PAIR[0], frame(spark, PAIR[0], [(2,)]))
+    assert [stored_rows(output_dir, table) for table in PAIR] == [[{"version": 2}], [{"version": 1}]]
+
+
 def test_a_stage_that_strict_mode_stops_leaves_nothing(spark, data, output_dir):
     folder = data(vm_samples=[sample(disk_read_kbps=-1.0), sample()])
     with pytest.raises(QualityError, match="negative_disk_rate.*some_spike"):
         workload.build_vm_daily_metrics(spark, folder, output_dir, Policy(strict=True))
-    assert not list(Path(output_dir).iterdir())
+    assert not list(Path(output_dir).parent.iterdir())
 
 
 def test_samples_are_written_once_and_no_copy_outlives_the_ingestion(spark, data, output_dir):
