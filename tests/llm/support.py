@@ -64,7 +64,7 @@ def documents(spark, rows, clashing=False):
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
         **{name: pa.array([name] * len(rows), pa.string()) for name in CLASHING_NAMES if clashing},
-        **{name: pa.array([value.as_py()] * len(rows), value.type) for name, value in TYPED_COLUMNS.items() if clashing},
+        **{name: pa.array([cell.as_py()] * len(rows), cell.type) for name, cell in TYPED_COLUMNS.items() if clashing},
     }
     return spark.createDataFrame(pa.table(columns))
 

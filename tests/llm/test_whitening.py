@@ -116,6 +116,7 @@ DEGENERATE = {
     "a line": ([[step, 2.0 * step, 1.0] for step in range(5)], 1),
     "a square": ([[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]], 2),
     "too far apart to square": ([[0.0], [1e15]], 1),
+    "too far out to count in steps": ([[3e38, 0.0], [3e38, -3e38]], 1),
 }
 
 
