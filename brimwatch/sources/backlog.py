@@ -88,7 +88,7 @@ def work_off(
         return
 
     progress = pending.selectExpr("input_file", "consumed_until", "true AS is_pending")
-    with_files = read_input(spark, data_dir, table).selectExpr("*", *_FILE_COLUMNS)
+    with_files = read_input(spark, data_dir, table, with_metadata=True).selectExpr("*", *_FILE_COLUMNS)
     rows = lookup_join(with_files, progress, ["input_file"], "left")
     is_unconsumed = F.expr(f"is_pending IS TRUE AND ({arrival} <= consumed_until) IS NOT TRUE")
     # The first condition changes no result. It keeps Spark from opening files that are long finished.

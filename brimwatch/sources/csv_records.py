@@ -24,7 +24,7 @@ from brimwatch.sources import blocks, files
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
-_SURVEY = """source_file string, size_bytes bigint, block bigint, ends_quoted array<boolean>,
+_INSPECTED = """source_file string, size_bytes bigint, block bigint, ends_quoted array<boolean>,
     first_record array<bigint>"""
 
 
@@ -49,7 +49,7 @@ def record_starts(content: bytes, starts_quoted: bool) -> tuple[np.ndarray, bool
     return line_starts[~is_quoted[runs.searchsorted(line_starts)]], bool(is_quoted[-1])
 
 
-def survey_block(source: pa.NativeFile, start: int, stop: int) -> dict[str, list]:
+def inspect_block(source: pa.NativeFile, start: int, stop: int) -> dict[str, list]:
     """Whether a block `ends_quoted`, and where its `first_record` starts: if it begins unquoted, and if quoted.
 
     A run of quotes belongs, whole, to the block in which it begins.
@@ -71,7 +71,7 @@ def survey_block(source: pa.NativeFile, start: int, stop: int) -> dict[str, list
     }
 
 
-def _survey(
+def _inspect(
     system: fs.FileSystem, base: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     findings = pa.schema({"ends_quoted": pa.list_(pa.bool_()), "first_record": pa.list_(pa.int64())})
@@ -79,18 +79,18 @@ def _survey(
         for block in batch.to_pylist():
             start = block["block"] * block_bytes
             with system.open_input_file(f"{base}/{block['source_file']}") as source:
-                found = survey_block(source, start, min(start + block_bytes, block["size_bytes"]))
+                found = inspect_block(source, start, min(start + block_bytes, block["size_bytes"]))
             yield pa.RecordBatch.from_pylist([block | found], pa.unify_schemas([batch.schema, findings]))
 
 
-def _stretches(surveyed: DataFrame) -> DataFrame:
+def _stretches(inspected: DataFrame) -> DataFrame:
     """The `start` and `stop` of the whole records that begin in each block, and whether the first is a header."""
     in_order = Window.partitionBy("source_file").orderBy("block")
     # A block that ends the same way however it began settles the parity. Any other flips it or passes it on.
     settled = F.count_if(F.expr("ends_quoted[0] = ends_quoted[1]")).over(in_order)
     flips = F.count_if(F.expr("ends_quoted[0]")).over(Window.partitionBy("source_file", "settled").orderBy("block"))
     return (
-        surveyed.withColumn("settled", settled)
+        inspected.withColumn("settled", settled)
         .withColumn("parity", (flips % 2).cast("int"))
         .withColumn("start", F.get("first_record", F.lag("parity", 1, 0).over(in_order)))
         .where("start IS NOT NULL")
@@ -149,7 +149,7 @@ def split_read(
     location, cost = blocks.file_system(spark, root), blocks.reading_cost(listing)
 
     dealt = blocks.deal(blocks.to_blocks(listing, block_bytes), cost)
-    stretches = checkpoint(_stretches(dealt.mapInArrow(partial(_survey, *location, block_bytes), _SURVEY)))
+    stretches = checkpoint(_stretches(dealt.mapInArrow(partial(_inspect, *location, block_bytes), _INSPECTED)))
     needed = {header.index(name): name for name in wanted}
     records = blocks.deal(stretches, cost).mapInArrow(partial(_fetch_records, *location, needed), "record binary")
 

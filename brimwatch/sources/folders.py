@@ -69,32 +69,37 @@ def input_path(spark: SparkSession, folder: str, table: Table) -> str:
     raise MissingTableError(f"Neither {' nor '.join(candidates)} exists")
 
 
-def read_input(spark: SparkSession, folder: str, table: Table, verify: bool = False) -> DataFrame:
+def read_input(
+    spark: SparkSession, folder: str, table: Table, verify: bool = False, with_metadata: bool = False
+) -> DataFrame:
     """An input table under its declared schema, with NaN as null.
 
     It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
-    `verify`, missing or mistyped columns are refused before any work is done.
+    `verify`, missing or mistyped columns are refused before any work is done. Only `with_metadata` are the rows
+    sure to have Spark's hidden column `_metadata`.
     """
     path = input_path(spark, folder, table)
     if path.endswith(".csv"):
-        return read_csv(spark, path, table, verify)
+        return read_csv(spark, path, table, verify, with_metadata)
     if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
         raise QualityError(table.name, faults)
     return without_nan(spark.read.schema(table.schema).parquet(path), table)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, table: Table, verify: bool = False, with_metadata: bool = False
+) -> DataFrame:
     """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored.
 
     Spark splits a file between tasks only if no quoted field spans lines, so a quick scan looks for one first. If
-    there may be one, the file is split by `csv_records` instead.
+    there may be one, the file is split by `csv_records` instead, which cannot give `_metadata`.
     """
     open_quotes = spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
     options = CSV_OPTIONS | {"multiLine": not open_quotes.isEmpty(), "enforceSchema": False}
     texts = spark.read.options(**options).csv(path)
     if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
-    if options["multiLine"] and csv_records.can_split(texts, path):
+    if options["multiLine"] and not with_metadata and csv_records.can_split(texts, path):
         texts = csv_records.split_read(spark, path, texts.columns, table.columns, CSV_OPTIONS, blocks.BLOCK_BYTES)
     if verify and (faults := text_faults(texts, table)):
         raise QualityError(table.name, faults)

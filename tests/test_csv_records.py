@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brimwatch import tables
-from brimwatch.sources.csv_records import record_starts, split_read, survey_block
+from brimwatch.plans.incremental import merge_capacity_readings
+from brimwatch.sources.csv_records import inspect_block, record_starts, split_read
 from brimwatch.sources.folders import CSV_OPTIONS, read_csv
 from tests.support import write_files
 
@@ -36,12 +37,12 @@ def test_each_stretch_between_two_starts_is_one_record(text):
 
 @settings(max_examples=500, deadline=None)
 @given(ANY_TEXT, st.integers(1, 6), st.sampled_from([b"", codecs.BOM_UTF8]))
-def test_blocks_surveyed_apart_find_the_same_starts(text, block_bytes, mark):
+def test_blocks_inspected_apart_find_the_same_starts(text, block_bytes, mark):
     content, is_quoted = mark + text.encode(), False
     starts = record_starts(f"\n{text}".encode(), False)[0] - 1 + len(mark)
     for start in range(0, len(content), block_bytes):
         stop = min(start + block_bytes, len(content))
-        found = survey_block(pa.BufferReader(content), start, stop)
+        found = inspect_block(pa.BufferReader(content), start, stop)
         assert found["first_record"][is_quoted] == next((place for place in starts if start <= place < stop), None)
         is_quoted = found["ends_quoted"][is_quoted]
 
@@ -78,3 +79,9 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
 def test_a_compressed_file_is_read_whole(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv.gz": gzip.compress(b'name,remarks\na,"two\nlines"\n')})
     assert list(map(tuple, read_csv(spark, path, NOTES).collect())) == [("a", "two\nlines")]
+
+
+def test_an_incremental_load_still_knows_the_file_of_such_rows(spark, tmp_path):
+    lines = [",".join(tables.CAPACITY_READINGS.columns), '1,"two\nlines",2013-08-12,1,2,0,2013-08-13 00:00:00']
+    merged = merge_capacity_readings(spark, write_files(tmp_path, {"capacity_readings.csv": lines}))
+    assert [row.cluster_name for row in merged.collect()] == ["two\nlines"]

@@ -107,6 +107,7 @@ def falling_load(feed):
 
 def replaced_files(feed):
     early, peaks = loads("vm", range(4), 100, steady), loads("vm", [4], 300, lambda rng: rng.uniform(900, 999))
+    assert feed.deliver("faulty", loads("vm", [0], 3, lambda _: -1.0)) == {}
     feed.deliver("early", early)
     before, tail_rows = feed.deliver("peaks", peaks), feed.store.read(DISK_TAILS).count()
     assert feed.deliver("peaks", peaks) == before and feed.store.read(DISK_TAILS).count() == tail_rows
