@@ -6,7 +6,7 @@ Run again with the same `output_dir`, each goes on from its last committed batch
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.errors import QualityError
@@ -15,10 +15,11 @@ from brimwatch.operators.skew import lookup_join
 from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.vm_day_store import BOOKKEEPING, CURRENT_VM_DAYS, refresh_vm_days
 from brimwatch.policy import DEFAULT_POLICY, Policy
-from brimwatch.session import checkpoint, staged, temporary_stages
+from brimwatch.session import checkpoint, staging_path, temporary_stages
 from brimwatch.sources.backlog import arrival_spans, work_off
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, open_delivery
+from brimwatch.sources.folders import conformed
 from brimwatch.tables import CAPACITY_READINGS, VM_METRICS_CLEANED, VM_SAMPLES, Table
 
 log = logging.getLogger(__name__)
@@ -36,25 +37,45 @@ DAILY_READINGS = Table(
     period="trunc(reading_date, 'month')",
 )
 
+_DRAFTED_LINES = Table(
+    "drafted_lines", f"{VM_METRICS_CLEANED.schema}, span int, is_sample boolean", partitions=("span", "is_sample")
+)
+_LINE_COUNTS = ["data_rows_seen", "failed_rows"]
+
 
 def _not_yet_in(ledger: DataFrame, delivery: Delivery) -> Delivery:
     return delivery.limited_to(checkpoint(delivery.catalog.join(ledger, "source_file", "left_anti")))
 
 
-def _failure_rate(statistics: DataFrame, policy: Policy) -> float | None:
-    """Log and return the share of failed lines in some files; None if there are none. Strict mode may raise."""
-    totals = traces.ingestion_totals(statistics, policy).first()
-    if totals.file_count == 0:
-        return None
-    too_high = totals.failed_parse_rate > policy.max_failure_rate
+def _failure_rate(totals: Row, policy: Policy) -> float:
+    """Log and return the share of failed lines in the files of one batch. Strict mode may raise."""
+    rate = totals.failed_rows / max(totals.data_rows_seen, 1)
+    too_high = rate > policy.max_failure_rate
     outcome = (
-        f"{totals.failed_parse_rate:.2%} of the lines of {totals.file_count} new files failed to parse;"
+        f"{rate:.2%} of the lines of {totals.file_count} new files failed to parse;"
         f" the limit is {policy.max_failure_rate:.2%}"
     )
     log.log(logging.WARNING if too_high else logging.INFO, outcome)
     if too_high and policy.strict:
         raise QualityError("ingest", [outcome])
-    return totals.failed_parse_rate
+    return rate
+
+
+def _parse_into(draft: str, delivery: Delivery, arrivals: DataFrame, policy: Policy) -> DataFrame:
+    """Write all data lines below `draft`, by `span` and `is_sample`, and return `arrivals` with their counts.
+
+    The folder of a span's samples holds just what the table of samples needs. The counts read only file names.
+    """
+    lines = delivery.parsed_for(VM_METRICS_CLEANED).where(F.col("status").isin("accepted", *traces.FAILURES))
+    placed = lookup_join(lines, arrivals.select("source_file", "span"), ["source_file"], policy=policy)
+    placed = placed.withColumn("is_sample", F.expr(traces.IS_ACCEPTED))
+    conformed(placed, _DRAFTED_LINES).write.parquet(draft, partitionBy=list(_DRAFTED_LINES.partitions))
+
+    drafted = arrivals.sparkSession.read.schema(_DRAFTED_LINES.schema).parquet(draft)
+    counts = drafted.groupBy("source_file").agg(
+        F.expr("count(*) AS data_rows_seen"), F.expr("count_if(NOT is_sample) AS failed_rows")
+    )
+    return checkpoint(arrivals.join(counts, "source_file", "left").fillna(0, _LINE_COUNTS))
 
 
 def load_new_files(
@@ -62,24 +83,25 @@ def load_new_files(
 ) -> list[float]:
     """Ingest the traces that the ledger lacks, oldest first, and return the failure rate of each batch.
 
-    They are all parsed in one pass, into a working table that is gone afterwards. A batch commits its samples and
-    ledger entries together. In strict mode, a rate above the limit raises.
+    The text is read once and the samples are written once, into a draft with a folder for each batch. A batch takes
+    its folder over by renaming it, and commits it together with its ledger entries. In strict mode, a rate above the
+    limit raises; the batches before it stay, and nothing is left of the others.
     """
-    new, rates = _not_yet_in(store.read(FILE_LEDGER), delivery), []
+    spark, new, rates = store.spark, _not_yet_in(store.read(FILE_LEDGER), delivery), []
     spans = list(arrival_spans(new.catalog, "delivered_at", batches))
     if not spans:
         return rates
-    arrivals = new.catalog.select("source_file", "delivered_at")
-    with temporary_stages(store.spark):
-        parsed = staged(lookup_join(new.parsed_for(VM_METRICS_CLEANED), arrivals, ["source_file"], policy=policy))
-        statistics = checkpoint(traces.file_statistics(new.catalog, parsed))
-        for span in spans:
-            entries = statistics.where(span.is_new)
-            if (rate := _failure_rate(entries, policy)) is not None:
-                with store.batch() as batch:
-                    samples = traces.to_samples(parsed.where(span.is_new))
-                    batch.write_all({VM_METRICS_CLEANED: samples, FILE_LEDGER: entries})
-                rates.append(rate)
+    span_number = F.coalesce(*(F.when(span.is_new, number) for number, span in enumerate(spans)))
+    arrivals = new.catalog.select("source_file", "delivered_at", span_number.alias("span"))
+    with temporary_stages(spark, below=store.root):
+        draft = staging_path(spark)
+        entries = _parse_into(draft, new, arrivals, policy)
+        sums = (F.sum(name).alias(name) for name in _LINE_COUNTS)
+        for totals in sorted(entries.groupBy("span").agg(F.count("*").alias("file_count"), *sums).collect()):
+            rates.append(_failure_rate(totals, policy))
+            with store.batch() as batch:
+                batch.write(FILE_LEDGER, entries.where(F.col("span") == totals.span))
+                batch.adopt(VM_METRICS_CLEANED, f"{draft}/span={totals.span}/is_sample=true")
     return rates
 
 

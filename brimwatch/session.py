@@ -78,9 +78,12 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, delete the tables that it has `staged` without a path. Checkpoint its result."""
-    folder = fresh_folder(spark)
+def temporary_stages(spark: SparkSession, below: str | None = None) -> Iterator[None]:
+    """When the block ends, delete the tables that it has `staged` without a path. Checkpoint its result.
+
+    They lie in a new subfolder of the shared folder, or of `below` if some are to be renamed into a place there.
+    """
+    folder = f"{below}/_draft-{uuid.uuid4().hex}" if below else fresh_folder(spark)
     outer = _staging_folder.set(folder)
     try:
         yield

@@ -165,6 +165,21 @@ class Batch:
         self._written.add(table)
         return self._store.versions(table, [self._commit]).where(f"version = {version}").drop("version")
 
+    def adopt(self, table: Table, folder: str) -> None:
+        """Like `write`, by renaming a working `folder` of Parquet files, which is absent if there are no rows.
+
+        The files must have the table's columns and types. Their rows get no `version`. They are copied after all if
+        they must be ranked, split by period or merged with earlier batches.
+        """
+        spark = self._store.spark
+        if not files.exists(spark, folder):
+            self.write(table, no_rows(spark, table))
+        elif table.key or table.period or self._taken_in:
+            self.write(table, spark.read.schema(table.schema).parquet(folder))
+        else:
+            files.move(spark, folder, self._store.folder(table, self._commit))
+            self._written.add(table)
+
     def write_all(self, results: Mapping[Table, DataFrame]) -> None:
         """`write` several tables side by side."""
         concurrently(self._store.spark, [partial(self.write, table, rows) for table, rows in results.items()])

@@ -9,7 +9,7 @@ from brimwatch.errors import QualityError
 from brimwatch.plans import full_run, incremental, ingestion, ingestion_sql, workload
 from brimwatch.policy import Policy
 from brimwatch.session import shared_folder
-from brimwatch.sources import files
+from brimwatch.sources import batches, files
 from brimwatch.sources.folders import OutputFolder
 from brimwatch.sources.publication import Publication
 from tests.support import (
@@ -124,3 +124,31 @@ def test_loading_new_files_leaves_no_working_table(spark, data, output_dir):
     before = parquet_files(shared_folder(spark))
     incremental.ingest_new_files(spark, data(**delivery({TRACE: [line()]})), output_dir)
     assert parquet_files(shared_folder(spark)) == before
+
+
+def test_new_samples_are_written_once_and_renamed_into_their_batches(spark, data, output_dir):
+    folder = data(**delivery({"a.csv": [line(), "", line(read="?")], "b.csv": [line(), "junk"], "c.csv": [line()]}))
+    with recorded_steps(spark, "Execute InsertIntoHadoopFsRelationCommand") as writes:
+        incremental.ingest_new_files(spark, folder, output_dir)
+    assert sum(incremental.FILE_LEDGER.name not in write for write in writes) == 1
+    store = batches.BatchStore(spark, output_dir)
+    assert store.batch_count() == 3
+    assert_same_rows(dicts(store.read(tables.VM_METRICS_CLEANED)), run_sql(folder, ingestion_sql.INGESTED_SAMPLES))
+    assert files.names_in(spark, output_dir) == ["commits", "file_ledger", "vm_metrics_cleaned"]
+
+
+def test_a_batch_that_fails_its_gate_leaves_only_the_batches_before_it(spark, data, output_dir, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 3)
+    folder = data(**delivery({"a.csv": [line(write=1)], "b.csv": ["junk"], "c.csv": [line(write=3)]}))
+    store = batches.BatchStore(spark, output_dir)
+    with pytest.raises(QualityError, match="100.00%"):
+        incremental.ingest_new_files(spark, folder, output_dir, Policy(strict=True))
+    [commit] = store.commits()
+    committed = [store.folder(table, commit) for table in (tables.VM_METRICS_CLEANED, incremental.FILE_LEDGER)]
+    assert parquet_files(output_dir) == parquet_files(*committed)
+
+    # The second batch has no samples, and the third takes in both before it.
+    ledger = incremental.ingest_new_files(spark, folder, output_dir)
+    assert {row.source_file: row.failed_rows for row in records(ledger)} == {"a.csv": 0, "b.csv": 1, "c.csv": 0}
+    assert [commit.position for commit in store.commits()] == [3]
+    assert sorted(row.disk_write_kbps for row in records(store.read(tables.VM_METRICS_CLEANED))) == [1, 3]
