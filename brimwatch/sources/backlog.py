@@ -14,20 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.operators.skew import lookup_join
-from brimwatch.session import checkpoint, concurrently
+from brimwatch.session import checkpoint, concurrently, observed
 from brimwatch.sources.batches import Batch, BatchStore
-from brimwatch.sources.folders import input_path, read_input
+from brimwatch.sources.folders import FILE_COLUMNS, input_path, read_input
 from brimwatch.tables import Table
 
 # A finished file has no `consumed_until`. Of any other, the rows that arrived by then are consumed.
 CONSUMED_INPUT = Table("consumed_input", "input_file string, consumed_until timestamp_ntz", key=("input_file",))
 
-_CHANGED_AT = "unix_millis(_metadata.file_modification_time)"
-_FILE_COLUMNS = (
-    f"concat_ws(' ', _metadata.file_path, _metadata.file_size, {_CHANGED_AT}) AS input_file",
-    f"{_CHANGED_AT} AS changed_at",
-)
-
 
 class Span(NamedTuple):
     """A stretch of arrival time: its `end`, and the conditions for the rows in it and for those up to its end.
@@ -80,16 +74,15 @@ def work_off(
     Rows also have `changed_at`, the time of their file. With a filter on it, the other files are not opened.
     """
     spark = store.spark
-    listing = spark.read.format("binaryFile").load(input_path(spark, data_dir, table)).selectExpr(*_FILE_COLUMNS)
+    listing = spark.read.format("binaryFile").load(input_path(spark, data_dir, table)).selectExpr(*FILE_COLUMNS)
     known = store.read(CONSUMED_INPUT).withColumn("finished", F.isnull("consumed_until"))
-    pending = checkpoint(listing.join(known, "input_file", "left").where("finished IS NOT TRUE"))
-    oldest_change = pending.agg(F.min("changed_at")).first()[0]
-    if oldest_change is None:
+    unfinished = listing.join(known, "input_file", "left").where("finished IS NOT TRUE")
+    pending, figures = observed(unfinished, checkpoint, oldest_change=F.min("changed_at"))
+    if (oldest_change := figures["oldest_change"]) is None:
         return
 
     progress = pending.selectExpr("input_file", "consumed_until", "true AS is_pending")
-    with_files = read_input(spark, data_dir, table, with_metadata=True).selectExpr("*", *_FILE_COLUMNS)
-    rows = lookup_join(with_files, progress, ["input_file"], "left")
+    rows = lookup_join(read_input(spark, data_dir, table, with_files=True), progress, ["input_file"], "left")
     is_unconsumed = F.expr(f"is_pending IS TRUE AND ({arrival} <= consumed_until) IS NOT TRUE")
     # The first condition changes no result. It keeps Spark from opening files that are long finished.
     backlog = rows.where(f"changed_at >= {oldest_change}").where(is_unconsumed)

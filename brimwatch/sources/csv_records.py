@@ -11,12 +11,11 @@ import csv
 import io
 import posixpath
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brimwatch.session import checkpoint
@@ -24,8 +23,7 @@ from brimwatch.sources import blocks, files
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
-_INSPECTED = """source_file string, size_bytes bigint, block bigint, ends_quoted array<boolean>,
-    first_record array<bigint>"""
+_FINDINGS = pa.struct({"ends_quoted": pa.list_(pa.bool_()), "first_record": pa.list_(pa.int64())})
 
 
 def record_starts(content: bytes, starts_quoted: bool) -> tuple[np.ndarray, bool]:
@@ -71,31 +69,40 @@ def inspect_block(source: pa.NativeFile, start: int, stop: int) -> dict[str, lis
     }
 
 
-def _inspect(
-    system: fs.FileSystem, base: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    findings = pa.schema({"ends_quoted": pa.list_(pa.bool_()), "first_record": pa.list_(pa.int64())})
-    for batch in batches:
-        for block in batch.to_pylist():
-            start = block["block"] * block_bytes
-            with system.open_input_file(f"{base}/{block['source_file']}") as source:
-                found = inspect_block(source, start, min(start + block_bytes, block["size_bytes"]))
-            yield pa.RecordBatch.from_pylist([block | found], pa.unify_schemas([batch.schema, findings]))
+def _rows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple]:
+    for columns in batches:
+        yield from zip(*(column.to_pylist() for column in columns))
 
 
-def _stretches(inspected: DataFrame) -> DataFrame:
-    """The `start` and `stop` of the whole records that begin in each block, and whether the first is a header."""
-    in_order = Window.partitionBy("source_file").orderBy("block")
+def _inspected(dealt: DataFrame, system: fs.FileSystem, base: str, block_bytes: int) -> DataFrame:
+    """The blocks with the findings of `inspect_block`."""
+
+    @F.arrow_udf("struct<ends_quoted: array<boolean>, first_record: array<bigint>>")
+    def inspect(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for name, block, size in _rows(batches):
+            start = block * block_bytes
+            with system.open_input_file(f"{base}/{name}") as source:
+                yield pa.array([inspect_block(source, start, min(start + block_bytes, size))], _FINDINGS)
+
+    return dealt.withColumn("found", inspect("source_file", "block", "size_bytes")).select(*dealt.columns, "found.*")
+
+
+def _stretches(inspected: DataFrame, of_file: Sequence[str]) -> DataFrame:
+    """The `start` and `stop` of the whole records that begin in each block, and whether the first is a header.
+
+    The windows are split by all columns `of_file`, so that Spark can move a filter on any of them down to the listing.
+    """
+    in_order = Window.partitionBy(*of_file).orderBy("block")
     # A block that ends the same way however it began settles the parity. Any other flips it or passes it on.
     settled = F.count_if(F.expr("ends_quoted[0] = ends_quoted[1]")).over(in_order)
-    flips = F.count_if(F.expr("ends_quoted[0]")).over(Window.partitionBy("source_file", "settled").orderBy("block"))
+    flips = F.count_if(F.expr("ends_quoted[0]")).over(Window.partitionBy(*of_file, "settled").orderBy("block"))
     return (
         inspected.withColumn("settled", settled)
         .withColumn("parity", (flips % 2).cast("int"))
         .withColumn("start", F.get("first_record", F.lag("parity", 1, 0).over(in_order)))
         .where("start IS NOT NULL")
         .select(
-            "source_file",
+            *of_file,
             "block",
             "start",
             F.coalesce(F.lead("start").over(in_order), "size_bytes").alias("stop"),
@@ -104,22 +111,28 @@ def _stretches(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _fetch_records(
-    system: fs.FileSystem, base: str, needed: Mapping[int, str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The records of each stretch, with their line ends. A header must have the `needed` names in their places."""
-    for batch in batches:
-        for stretch in batch.to_pylist():
-            with system.open_input_file(f"{base}/{stretch['source_file']}") as source:
-                content = b"\n" + source.read_at(stretch["stop"] - stretch["start"], stretch["start"])
+def _records(system: fs.FileSystem, base: str, needed: Mapping[int, str]) -> Column:
+    """The records of a stretch, with their line ends. A header must have the `needed` names in their places.
+
+    Only one stretch is in memory at a time.
+    """
+
+    @F.arrow_udf("array<binary>")
+    def fetch(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for name, start, stop, has_header in _rows(batches):
+            with system.open_input_file(f"{base}/{name}") as source:
+                content = b"\n" + source.read_at(stop - start, start)
             bounds = np.append(record_starts(content, False)[0], len(content)).astype(np.int32)
-            if stretch["has_header"]:
+            if has_header:
                 header = io.StringIO(content[bounds[0] : bounds[1]].decode(errors="replace"), newline="")
                 if not needed.items() <= dict(enumerate(next(csv.reader(header)))).items():
-                    raise ValueError(f"{stretch['source_file']} has another header than the table's other files")
+                    raise ValueError(f"{name} has another header than the table's other files")
                 bounds = bounds[1:]
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-            yield pa.record_batch({"record": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)})
+            records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            yield pa.ListArray.from_arrays([0, len(records)], records)
+
+    return fetch("source_file", "start", "stop", "has_header")
 
 
 def can_split(texts: DataFrame, path: str) -> bool:
@@ -141,20 +154,26 @@ def split_read(
     wanted: Sequence[str],
     options: Mapping[str, object],
     block_bytes: int,
+    file_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """The `wanted` columns, as text, of a CSV file or of a folder of them. Empty lines are skipped."""
+    """The `wanted` columns, as text, of a CSV file or of a folder of them. Empty lines are skipped.
+
+    `file_columns` follow them: named SQL expressions over the `_metadata` of a row's file. A filter on those keeps both
+    passes away from all other files. Without any, the first pass runs at once, and its findings are kept.
+    """
     root = posixpath.dirname(files.qualified(spark, path))
-    found = spark.read.format("binaryFile").load(path)
-    listing = found.selectExpr(f"substring(path, {len(root) + 2}) AS source_file", "length AS size_bytes")
-    location, cost = blocks.file_system(spark, root), blocks.reading_cost(listing)
+    name_and_size = (f"substring(path, {len(root) + 2}) AS source_file", "length AS size_bytes")
+    listing = spark.read.format("binaryFile").load(path).selectExpr(*name_and_size, *file_columns)
+    location, cost, carried = blocks.file_system(spark, root), blocks.reading_cost(listing), listing.columns[2:]
 
     dealt = blocks.deal(blocks.to_blocks(listing, block_bytes), cost)
-    stretches = checkpoint(_stretches(dealt.mapInArrow(partial(_inspect, *location, block_bytes), _INSPECTED)))
+    stretches = _stretches(_inspected(dealt, *location, block_bytes), listing.columns)
+    stretches = blocks.deal(stretches if file_columns else checkpoint(stretches), cost)
     needed = {header.index(name): name for name in wanted}
-    records = blocks.deal(stretches, cost).mapInArrow(partial(_fetch_records, *location, needed), "record binary")
+    records = stretches.select(F.explode(_records(*location, needed)).alias("record"), *carried)
 
     fields = ", ".join(f"field_{place} string" for place in range(len(header)))
     parsing = {name: str(value) for name, value in options.items() if name not in ("header", "multiLine")}
     parsed = F.from_csv(F.rtrim(F.col("record").cast("string"), F.lit("\r\n")), fields, parsing)
     columns = (F.col(f"field_{place}").alias(name) for place, name in needed.items())
-    return records.select(F.inline(F.array(parsed))).select(*columns)
+    return records.select(F.inline(F.array(parsed)), *carried).select(*columns, *carried)

@@ -33,6 +33,13 @@ CSV_OPTIONS = {
     **_MICROSECONDS,
 }
 
+# The version of an input file that a row comes from, and when that was written.
+_CHANGED_AT = "unix_millis(_metadata.file_modification_time)"
+FILE_COLUMNS = (
+    f"concat_ws(' ', _metadata.file_path, _metadata.file_size, {_CHANGED_AT}) AS input_file",
+    f"{_CHANGED_AT} AS changed_at",
+)
+
 # A stream works a long backlog off in pieces of this size, so that a stop costs one piece at most.
 _BYTES_PER_BATCH = 256 << 30
 
@@ -69,41 +76,52 @@ def input_path(spark: SparkSession, folder: str, table: Table) -> str:
     raise MissingTableError(f"Neither {' nor '.join(candidates)} exists")
 
 
+def _with_file_fields(table: Table) -> Table:
+    return replace(table, schema=f"{table.schema}, input_file string, changed_at bigint")
+
+
 def read_input(
-    spark: SparkSession, folder: str, table: Table, verify: bool = False, with_metadata: bool = False
+    spark: SparkSession, folder: str, table: Table, verify: bool = False, with_files: bool = False
 ) -> DataFrame:
     """An input table under its declared schema, with NaN as null.
 
     It is read from `<name>.parquet`, or else from `<name>.csv`, as hand-kept registers often are. With
-    `verify`, missing or mistyped columns are refused before any work is done. Only `with_metadata` are the rows
-    sure to have Spark's hidden column `_metadata`.
+    `verify`, missing or mistyped columns are refused before any work is done. `with_files` adds the `FILE_COLUMNS`.
+    A filter on them keeps the other files from being read.
     """
     path = input_path(spark, folder, table)
     if path.endswith(".csv"):
-        return read_csv(spark, path, table, verify, with_metadata)
+        return read_csv(spark, path, table, verify, with_files)
     if verify and (faults := schema_faults(spark.read.parquet(path).schema, table)):
         raise QualityError(table.name, faults)
-    return without_nan(spark.read.schema(table.schema).parquet(path), table)
+    rows = without_nan(spark.read.schema(table.schema).parquet(path), table)
+    return rows.selectExpr("*", *FILE_COLUMNS) if with_files else rows
 
 
-def read_csv(
-    spark: SparkSession, path: str, table: Table, verify: bool = False, with_metadata: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, verify: bool = False, with_files: bool = False) -> DataFrame:
     """A CSV that another tool wrote, as `table`. Columns are found by name; further ones are ignored.
 
     Spark splits a file between tasks only if no quoted field spans lines, so a quick scan looks for one first. If
-    there may be one, the file is split by `csv_records` instead, which cannot give `_metadata`.
+    there may be one, the file is split by `csv_records` instead. `with_files`, that is done without the scan, which
+    would read the files that the caller is going to filter out.
     """
-    open_quotes = spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
-    options = CSV_OPTIONS | {"multiLine": not open_quotes.isEmpty(), "enforceSchema": False}
-    texts = spark.read.options(**options).csv(path)
+    lines, file_columns = spark.read.text(path), FILE_COLUMNS if with_files else ()
+    can_split = csv_records.can_split(lines, path)
+    open_quotes = lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    may_span_lines = (with_files and can_split) or not open_quotes.isEmpty()
+    texts = spark.read.options(**CSV_OPTIONS | {"multiLine": may_span_lines, "enforceSchema": False}).csv(path)
     if faults := missing_columns(texts.columns, table):
         raise QualityError(table.name, faults)
-    if options["multiLine"] and not with_metadata and csv_records.can_split(texts, path):
-        texts = csv_records.split_read(spark, path, texts.columns, table.columns, CSV_OPTIONS, blocks.BLOCK_BYTES)
+    if may_span_lines and can_split:
+        texts = csv_records.split_read(
+            spark, path, texts.columns, table.columns, CSV_OPTIONS, blocks.BLOCK_BYTES, file_columns
+        )
+    else:
+        texts = texts.selectExpr(*table.columns, *file_columns)
     if verify and (faults := text_faults(texts, table)):
         raise QualityError(table.name, faults)
-    return without_nan(conformed(texts, table), table)
+    wanted = _with_file_fields(table) if with_files else table
+    return without_nan(conformed(texts, wanted), wanted)
 
 
 def stream_input(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

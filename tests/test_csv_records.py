@@ -4,6 +4,7 @@ import codecs
 import csv
 import gzip
 import io
+import os
 import random
 from collections import Counter
 
@@ -11,11 +12,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brimwatch import tables
 from brimwatch.plans.incremental import merge_capacity_readings
+from brimwatch.sources import blocks
 from brimwatch.sources.csv_records import inspect_block, record_starts, split_read
-from brimwatch.sources.folders import CSV_OPTIONS, read_csv
+from brimwatch.sources.folders import CSV_OPTIONS, FILE_COLUMNS, read_csv
+from tests.stores import MeteredFileSystem, logged_numbers
 from tests.support import write_files
 
 NOTES = tables.Table("notes", "name string, remarks string")
@@ -85,3 +89,39 @@ def test_an_incremental_load_still_knows_the_file_of_such_rows(spark, tmp_path):
     lines = [",".join(tables.CAPACITY_READINGS.columns), '1,"two\nlines",2013-08-12,1,2,0,2013-08-13 00:00:00']
     merged = merge_capacity_readings(spark, write_files(tmp_path, {"capacity_readings.csv": lines}))
     assert [row.cluster_name for row in merged.collect()] == ["two\nlines"]
+
+
+def test_rows_that_know_their_file_are_split_and_other_files_are_not_read(spark, tmp_path, monkeypatch):
+    texts = {"old.csv": awkward_file(1, "\n"), "100% new.csv": awkward_file(2, "\r\n")}
+    path = write_files(tmp_path / "notes.csv", {name: text.encode() for name, text in texts.items()})
+    os.utime(f"{path}/old.csv", (0, 1))
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2_000)
+    rows = read_csv(spark, path, NOTES, with_files=True).withColumn("task", F.spark_partition_id()).collect()
+    listed = spark.read.format("binaryFile").load(path).selectExpr(*FILE_COLUMNS).orderBy("changed_at").collect()
+    expected = {tuple(file): len(parse(text)) - 1 for file, text in zip(listed, texts.values())}
+    assert Counter((row.input_file, row.changed_at) for row in rows) == expected
+    assert len({row.task for row in rows if row.changed_at == 1_000}) > 1
+
+    store = MeteredFileSystem(tmp_path / "reads")
+    monkeypatch.setattr(blocks, "file_system", lambda *_: (store, str(tmp_path)))
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 20)
+    new = read_csv(spark, path, NOTES, with_files=True).where("changed_at > 1000").collect()
+    assert len(new) == expected[tuple(listed[1])]
+    assert sum(logged_numbers(tmp_path / "reads")) == pytest.approx(2 * len(texts["100% new.csv"].encode()), abs=8)
+
+
+@pytest.mark.parametrize("ending", ["csv", "csv.gz"])
+def test_a_later_load_merges_the_new_csv_file_without_fetching_the_old(spark, tmp_path, monkeypatch, ending):
+    def merged_with(name, *reports):
+        text = "\n".join([",".join(tables.CAPACITY_READINGS.columns), *reports]).encode()
+        content = gzip.compress(text) if ending.endswith("gz") else text
+        folder = write_files(tmp_path, {f"capacity_readings.csv/{name}.{ending}": content})
+        stored = merge_capacity_readings(spark, folder, f"{folder}/store", batches=1)
+        return {row.cluster_name: row.used_capacity_tb for row in stored.collect()}
+
+    report = '{0},"{1}",2013-08-12,{0},9,0,2013-08-13 00:00:00'.format
+    assert merged_with("first", *[report(1, "a\nb")] * 1_000, report(2, "c")) == {"a\nb": 1, "c": 2}
+    store = MeteredFileSystem(tmp_path / "reads")
+    monkeypatch.setattr(blocks, "file_system", lambda *_: (store, str(tmp_path)))
+    assert merged_with("second", report(3, "a\nb")) == {"a\nb": 3, "c": 2}
+    assert max(logged_numbers(tmp_path / "reads"), default=0) < 1_000
