@@ -3,33 +3,83 @@
 A mounted folder is read as a stream of names. For S3, Arrow can only return a whole folder, so its pages are
 requested through boto3 if that is installed. Any other store is listed whole through Arrow; HDFS itself limits the
 entries of a folder.
+
+S3 answers only a few requests a second to one reader, but it lists in name order and can start at any name. So a task
+reads a limited number of pages, cuts the names that are left into ranges, and leaves those to other tasks. Each round
+can keep about ten times as many tasks busy as the one before.
 """
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import batched
+from itertools import batched, count
+from typing import NamedTuple
 
 from pyarrow import fs
 
 # The most that S3 gives in one answer.
 PAGE_ENTRIES = 1_000
+PAGES_PER_RANGE = 100
+
+_ALPHABETS = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
+# The ending of the names of S3's directory buckets, which list in no order.
+_UNORDERED_BUCKET = "--x-s3"
+
+
+class NameRange(NamedTuple):
+    """The names in a folder that sort after `after`, up to and including `until`. A subfolder's ends in a slash."""
+
+    after: str = ""
+    until: str | None = None
+
+    def ends_before(self, name: str) -> bool:
+        return self.until is not None and self.until < name
+
+    def holds(self, name: str) -> bool:
+        return self.after < name and not self.ends_before(name)
 
-Page = Sequence[fs.FileInfo]
+    def rest(self, first: str, last: str) -> list["NameRange"]:
+        """Ranges that hold each name after `last` exactly once, now that those from `first` to `last` are listed.
 
+        The cuts count on from `last` like an odometer, from the first place in which the two differ: after 1200 to
+        1279, at 128, 129, 13, 14 and so on. Each wheel also gets the characters in which the two names end, which suits
+        hexadecimal ones. The cuts are guesses that only decide how evenly the work is shared.
+        """
+        shared = len(os.path.commonprefix([first, last]))
+        in_use = set(first[shared:] + last[shared:]) - {"/"}
+        cuts = sorted(
+            last[:place] + following
+            for place, character in enumerate(last[: shared + 1])
+            for following in in_use.union(*(alphabet for alphabet in _ALPHABETS if character in alphabet))
+            if following > character
+        )
+        starts = [last, *filter(self.holds, cuts)]
+        return [NameRange(after, until) for after, until in zip(starts, [*starts[1:], self.until]) if after != until]
 
-def folder_pages(system: fs.FileSystem, folder: str) -> Iterator[Page]:
-    """The entries directly in `folder`. Of those in a mounted folder, only the path is known."""
+
+class Page(NamedTuple):
+    """Some `entries` of a folder. A task's last page may name the `rest` that it leaves to others."""
+
+    entries: Sequence[fs.FileInfo]
+    rest: Sequence[NameRange] = ()
+
+
+def folder_pages(system: fs.FileSystem, folder: str, names: NameRange, max_pages: int) -> Iterator[Page]:
+    """The entries directly in `folder`. Of those in a mounted folder, only the path is known.
+
+    `names` must be the whole folder, or the `rest` of an earlier page. Only S3 leaves a rest, after `max_pages`.
+    """
     if system.type_name == "local":
         return _mounted_pages(folder)
     if system.type_name == "s3" and (client := _s3_client(system.region)):
-        return _s3_pages(client, folder)
-    return batched(system.get_file_info(fs.FileSelector(folder)), PAGE_ENTRIES)
+        return s3_pages(client, folder, names, max_pages)
+    return map(Page, batched(system.get_file_info(fs.FileSelector(folder)), PAGE_ENTRIES))
 
 
 def _mounted_pages(folder: str) -> Iterator[Page]:
     with os.scandir(folder) as found:
-        yield from batched((fs.FileInfo(entry.path) for entry in found), PAGE_ENTRIES)
+        yield from map(Page, batched((fs.FileInfo(entry.path) for entry in found), PAGE_ENTRIES))
 
 
 @cache
@@ -41,21 +91,32 @@ def _s3_client(region: str):
     return boto3.client("s3", region_name=region)
 
 
-def _s3_pages(client, folder: str) -> Iterator[Page]:
+def s3_pages(client, folder: str, names: NameRange, max_pages: int) -> Iterator[Page]:
     """The next page is requested only when the one before has been used up."""
     bucket, _, prefix = f"{folder}/".partition("/")
-    request = {"Bucket": bucket, "Prefix": prefix, "Delimiter": "/", "MaxKeys": PAGE_ENTRIES}
-    while request:
+    request, first = {"Bucket": bucket, "Prefix": prefix, "Delimiter": "/", "MaxKeys": PAGE_ENTRIES}, ""
+    if names.after:
+        request["StartAfter"] = prefix + names.after
+    for number in count(1):
         answer = client.list_objects_v2(**request)
-        request = answer["IsTruncated"] and request | {"ContinuationToken": answer["NextContinuationToken"]}
-        yield _s3_entries(bucket, prefix, answer.pop("CommonPrefixes", []), answer.pop("Contents", []))
-
-
-def _s3_entries(bucket: str, prefix: str, folders: list[dict], objects: list[dict]) -> Page:
-    """An object that is named like the folder itself only marks it, and is no entry."""
-    entries = [fs.FileInfo(f"{bucket}/{item['Prefix'].removesuffix('/')}", fs.FileType.Directory) for item in folders]
-    return entries + [
-        fs.FileInfo(f"{bucket}/{item['Key']}", fs.FileType.File, size=item["Size"], mtime=item["LastModified"])
-        for item in objects
-        if item["Key"] != prefix
-    ]
+        found = _s3_entries(bucket, prefix, answer.pop("CommonPrefixes", []), answer.pop("Contents", []))
+        # An object that is named like the folder itself only marks it. No range holds its empty name.
+        first, last = first or min(filter(names.holds, found), default=""), max(found, default="")
+        yield Page([entry for name, entry in found.items() if names.holds(name)])
+        if not answer["IsTruncated"] or names.ends_before(last):
+            return
+        if number >= max_pages and names.holds(last) and not bucket.endswith(_UNORDERED_BUCKET):
+            yield Page([], names.rest(first, last))
+            return
+        request["ContinuationToken"] = answer["NextContinuationToken"]
+
+
+def _s3_entries(bucket: str, prefix: str, folders: list[dict], objects: list[dict]) -> dict[str, fs.FileInfo]:
+    """The entries of one answer, by their names in the folder."""
+    described = {item["Prefix"]: {"type": fs.FileType.Directory} for item in folders} | {
+        item["Key"]: {"type": fs.FileType.File, "size": item["Size"], "mtime": item["LastModified"]} for item in objects
+    }
+    return {
+        key.removeprefix(prefix): fs.FileInfo(f"{bucket}/{key.removesuffix('/')}", **details)
+        for key, details in described.items()
+    }

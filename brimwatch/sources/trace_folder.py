@@ -18,34 +18,43 @@ from pyspark.sql import functions as F
 from brimwatch.session import checkpoint
 from brimwatch.sources import files
 from brimwatch.sources.blocks import BLOCK_BYTES, deal, file_system, reading_cost, to_blocks
-from brimwatch.sources.paging import Page, folder_pages
-
-_LISTING = "source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz"
-_ENTRY = pa.schema(
-    {"source_file": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "delivered_at": pa.timestamp("us")}
-)
+from brimwatch.sources.paging import PAGES_PER_RANGE, NameRange, Page, folder_pages
+
+# A folder that is still to be listed may stand for just a range of its names.
+_TO_LIST = ("source_file", *NameRange._fields)
+_LISTING = """source_file string, is_folder boolean, size_bytes bigint, delivered_at timestamp_ntz,
+    after string, until string"""
+_ENTRY = pa.schema({
+    "source_file": pa.string(),
+    "is_folder": pa.bool_(),
+    "size_bytes": pa.int64(),
+    "delivered_at": pa.timestamp("us"),
+    **dict.fromkeys(NameRange._fields, pa.string()),
+})
 # The end of a block's last line is looked for this far ahead, and then in ever longer steps.
 _TAIL_BYTES = 512
 _ADDRESSES_PER_BLOCK = 1 << 32
 _PLACE_IN_BLOCK = f"line_no % {_ADDRESSES_PER_BLOCK}"
 
 
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
+def list_folder(spark: SparkSession, root: str, pages_per_range: int = PAGES_PER_RANGE) -> DataFrame:
     """Every file below `root`, at any depth: its relative path, size and time of last change.
 
     The tree is walked level by level, with the folders of each level, and the entries of each folder, dealt
-    over all tasks. The listing is checkpointed, so files that arrive during a run do not change it.
+    over all tasks. Where the store allows it, what a folder holds beyond `pages_per_range` pages goes into the next
+    level as ranges of names. The listing is checkpointed, so files that arrive during a run do not change it.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}")
     location, tasks = file_system(spark, root), spark.sparkContext.defaultParallelism
-    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS source_file"), []
+    open_folders, describe = partial(_open_folders, *location, pages_per_range), partial(_describe_entries, *location)
+    whole_root = ("'' AS source_file", "'' AS after", "string(NULL) AS until")
+    folders, levels = spark.range(1, numPartitions=1).selectExpr(*whole_root), []
     while not levels or not folders.isEmpty():
-        named = folders.repartition(tasks, "source_file").mapInArrow(partial(_open_folders, *location), _LISTING)
-        entries = named.repartition(tasks, "source_file").mapInArrow(partial(_describe_entries, *location), _LISTING)
-        levels.append(checkpoint(entries))
-        folders = levels[-1].where("is_folder").select("source_file")
-    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
+        named = folders.repartition(tasks, *_TO_LIST).mapInArrow(open_folders, _LISTING)
+        levels.append(checkpoint(named.repartition(tasks, "source_file").mapInArrow(describe, _LISTING)))
+        folders = levels[-1].where("is_folder").select(*_TO_LIST)
+    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder", *NameRange._fields)
 
 
 def _entry(base: str, info: fs.FileInfo) -> dict:
@@ -53,15 +62,19 @@ def _entry(base: str, info: fs.FileInfo) -> dict:
     return dict(zip(_ENTRY.names, (info.path[len(base) + 1 :], is_folder, info.size, info.mtime)))
 
 
-def _open_folders(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of the named folders. Each page is handed on before the next is asked for."""
+def _open_folders(
+    system: fs.FileSystem, base: str, max_pages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The entries of the named folders, and their unlisted ranges. A page is handed on before the next is asked for."""
 
-    def to_batch(page: Page) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([_entry(base, info) for info in page], _ENTRY)
+    def to_batch(folder: str, page: Page) -> pa.RecordBatch:
+        rest = [{"source_file": folder, "is_folder": True, **names._asdict()} for names in page.rest]
+        return pa.RecordBatch.from_pylist([_entry(base, info) for info in page.entries] + rest, _ENTRY)
 
     for batch in batches:
-        for folder in batch["source_file"].to_pylist():
-            yield from map(to_batch, folder_pages(system, f"{base}/{folder}" if folder else base))
+        for folder, after, until in zip(*(batch[name].to_pylist() for name in _TO_LIST)):
+            path, names = f"{base}/{folder}" if folder else base, NameRange(after or "", until)
+            yield from map(partial(to_batch, folder), folder_pages(system, path, names, max_pages))
 
 
 def _describe_entries(system: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,15 +51,16 @@ class BucketClient:
     def __init__(self, root, log):
         self._root, self._log, self._given = root, log, []
 
-    def list_objects_v2(self, Bucket, Prefix, Delimiter, MaxKeys, ContinuationToken="0"):
+    def list_objects_v2(self, Bucket, Prefix, Delimiter, MaxKeys, StartAfter="", ContinuationToken="0"):
         assert Delimiter == "/" and (Prefix == "" or Prefix.endswith("/"))
         folder, start = Path(self._root, Bucket, Prefix), int(ContinuationToken)
-        names = [""] * bool(Prefix) + sorted(os.listdir(folder))
+        names = sorted(["", *(entry.name + "/" * entry.is_dir() for entry in os.scandir(folder))])
+        names = [name for name in names if Prefix + name > StartAfter]
         answer = {"IsTruncated": start + MaxKeys < len(names), "NextContinuationToken": str(start + MaxKeys)}
         for name in names[start : start + MaxKeys]:
             status = (folder / name).stat()
-            if name and (folder / name).is_dir():
-                kind, item = "CommonPrefixes", _Item(Prefix=f"{Prefix}{name}/")
+            if name.endswith("/"):
+                kind, item = "CommonPrefixes", _Item(Prefix=Prefix + name)
             else:
                 changed = datetime.fromtimestamp(status.st_mtime, UTC)
                 kind, item = "Contents", _Item(Key=Prefix + name, Size=status.st_size, LastModified=changed)

@@ -80,6 +80,18 @@ def test_a_folder_in_a_bucket_is_listed_without_ever_holding_more_than_a_page(sp
     assert len(held) == 2 + 4 and max(held) == PAGE_ENTRIES
 
 
+def test_a_large_folder_in_a_bucket_is_listed_in_ranges(spark, tmp_path, monkeypatch):
+    paths = [f"Rnd/{number}.csv" for number in range(2 * PAGE_ENTRIES)] + ["Rnd/5/inner.csv", "Rnd/6", "Rnd/容量.csv"]
+    root = write_files(tmp_path / "bucket", dict.fromkeys(paths, b""))
+    store = BucketFileSystem(tmp_path, tmp_path / "held")
+    monkeypatch.setattr(trace_folder, "file_system", lambda *_: (store, "bucket"))
+    listing = trace_folder.list_folder(spark, root, pages_per_range=1)
+    assert listing.columns == ["source_file", "size_bytes", "delivered_at"]
+    assert sorted(row.source_file for row in records(listing)) == sorted(paths)
+    held = logged_numbers(tmp_path / "held")
+    assert len(held) > 2 + 3 and max(held) == PAGE_ENTRIES
+
+
 def test_a_delivery_is_what_lay_there_when_it_was_opened(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": ["first"]})
     os.utime(tmp_path / "a.csv", (0, 1376314846))
