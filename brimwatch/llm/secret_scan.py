@@ -2,11 +2,11 @@
 
 A pattern cannot tell a leaked key from the sample key of a popular tutorial. The corpus can: the sample turns up in the
 repositories of many owners, and a real key with one. So every candidate is hashed where it is found, the hashes are
-counted by distinct repositories and owners, and the counts return to each occurrence. Neither texts nor secrets are
-ever shuffled or stored.
+counted by distinct repositories and owners, and the counts return to each occurrence. The scan neither shuffles nor
+stores a text or a secret.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import first_match
-from brimwatch.llm.corpus import merge, utf8
+from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8
 from brimwatch.llm.secret_patterns import OPAQUE, find_candidates, looks_live
 from brimwatch.session import staged
 
 LIVE_VERDICTS = ("owner_specific", "shared")
+VERDICTS = ("example", "placeholder", *LIVE_VERDICTS)
 
 _CANDIDATE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "stop": pa.int32(), "digest": pa.binary(), "looks_live": pa.bool_()}
 )
-_SCANNED = """doc_id bigint, owner bigint, repository bigint,
-    candidates array<struct<kind: string, start: int, stop: int, digest: binary, looks_live: boolean>>"""
+_CANDIDATES = "array<struct<kind: string, start: int, stop: int, digest: binary, looks_live: boolean>>"
+_HOLDERS = ("owner", "repository")
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,35 @@ def _ownership(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _holdings(docs: DataFrame, *holders: Column | str) -> DataFrame:
+    """`doc_id`, `text`, and a hash of each of the `_HOLDERS`."""
+    hashes = (F.xxhash64(holder).alias(name) for name, holder in zip(_HOLDERS, holders))
+    return docs.select(F.col("doc_id").cast("long"), *hashes, "text")
+
+
+def _secrets(holdings: DataFrame, labels: Sequence[str], rule: OwnershipRule) -> DataFrame:
+    """For each row of `holdings`, its integer columns `labels` and its `secrets`."""
+    texts = holdings.select(*labels, *_HOLDERS, utf8())
+    fields = "".join(f"{name} bigint, " for name in (*labels, *_HOLDERS))
+    found = texts.mapInArrow(partial(_scan, rule.key), f"{fields}candidates {_CANDIDATES}")
+    # The numbers need only be unique, and storing the rows fixes them.
+    scanned = staged(found.withColumn("row", F.monotonically_increasing_id()))
+    occurrences = scanned.select("*", F.posexplode("candidates").alias("place", "candidate")).select(
+        "row", *labels, "place", *_HOLDERS, "candidate.*"
+    )
+    ownership = staged(_ownership(occurrences))
+
+    judged = merge(occurrences.drop(*_HOLDERS), ownership, ["digest"], sizes=ownership).withColumns({
+        "fingerprint": F.lower(F.hex("digest")),
+        "verdict": rule.verdict(),
+    })
+    secret = F.struct("kind", "start", "stop", "fingerprint", "n_owners", "n_repositories", "verdict").alias("secret")
+    is_listed = (F.col("kind") != OPAQUE) | (F.col("verdict") == "owner_specific")
+    in_order = F.sort_array(F.collect_list(F.when(is_listed, F.struct("place", secret))))
+    with_secrets = judged.groupBy("row", *labels).agg(in_order["secret"].alias("secrets")).drop("row")
+    return with_secrets.unionByName(scanned.where("size(candidates) = 0").selectExpr(*labels, "array() AS secrets"))
+
+
 def scan_secrets(
     docs: DataFrame, owner: Column | str, repository: Column | str, rule: OwnershipRule = OwnershipRule()
 ) -> DataFrame:
@@ -99,24 +129,49 @@ def scan_secrets(
     harmless. Repeated rows and rows without an id are reported like all others, but add no owner. Further columns are
     ignored. An empty table gives no rows.
     """
-    holders = {"owner": owner, "repository": repository}
-    texts = docs.select(
-        F.col("doc_id").cast("long"), *(F.xxhash64(holder).alias(name) for name, holder in holders.items()), utf8()
-    )
-    # The numbers need only be unique, and storing the rows fixes them.
-    found = texts.mapInArrow(partial(_scan, rule.key), _SCANNED).withColumn("row", F.monotonically_increasing_id())
-    scanned = staged(found)
-    occurrences = scanned.select("*", F.posexplode("candidates").alias("place", "candidate")).select(
-        "row", "doc_id", "place", *holders, "candidate.*"
-    )
-    ownership = staged(_ownership(occurrences))
+    return _secrets(_holdings(docs, owner, repository), ["doc_id"], rule)
+
+
+def _masked(content: bytes, spans: Sequence[Sequence[int]], marker: str) -> str:
+    """A text with one `marker` in place of each group of overlapping `spans`, which are sorted by start."""
+    text, kept, position = content.decode(errors="replace"), [], 0
+    for start, stop in spans:
+        if start >= position:
+            kept.append(text[position:start])
+        position = max(position, stop)
+    return marker.join([*kept, text[position:]])
+
+
+def mask_secrets(
+    docs: DataFrame,
+    owner: Column | str,
+    repository: Column | str,
+    rule: OwnershipRule = OwnershipRule(),
+    verdicts: Sequence[str] = LIVE_VERDICTS,
+    marker: str = "<SECRET>",
+) -> DataFrame:
+    """All rows with all their columns, with `marker` in place of each secret that has one of the `verdicts`.
 
-    judged = merge(occurrences.drop(*holders), ownership, ["digest"], sizes=ownership).withColumns({
-        "fingerprint": F.lower(F.hex("digest")),
-        "verdict": rule.verdict(),
-    })
-    secret = F.struct("kind", "start", "stop", "fingerprint", "n_owners", "n_repositories", "verdict").alias("secret")
-    is_listed = (F.col("kind") != OPAQUE) | (F.col("verdict") == "owner_specific")
-    in_order = F.sort_array(F.collect_list(F.when(is_listed, F.struct("place", secret))))
-    with_secrets = judged.groupBy("row", "doc_id").agg(in_order["secret"].alias("secrets")).drop("row")
-    return with_secrets.unionByName(scanned.where("size(candidates) = 0").selectExpr("doc_id", "array() AS secrets"))
+    By default, examples and placeholders stay, so tutorials still read as they were written. Secrets are found and
+    judged as by `scan_secrets`; those that overlap share one marker. A value is masked where the scan reports it, not
+    where the same characters stand without a telling name.
+
+    A text without such secrets stays as it is, also a null or empty one. Texts of any length are masked whole. Repeated
+    rows and rows without an id are masked like all others. An empty table gives no rows.
+    """
+    if unknown := set(verdicts) - set(VERDICTS):
+        raise ValueError(f"{sorted(unknown)} are not among the verdicts {VERDICTS}")
+
+    @F.arrow_udf("binary")
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([some and _masked(text, some, marker).encode() for text, some in pairs], pa.binary())
+
+    secrets = _secrets(keyed(_holdings(docs, owner, repository)).select(*KEY, "record.*"), KEY, rule)
+    chosen = F.filter("secrets", lambda secret: secret.verdict.isin(*verdicts))
+    spans = secrets.select(*KEY, F.transform(chosen, lambda secret: F.array(secret.start, secret.stop)).alias("spans"))
+    # A verdict belongs to a value, whoever holds it, so rows with the same text have the same spans.
+    rows = attach(keyed(docs), staged(spans.where("size(spans) > 0").distinct()), KEY, "left")
+    masked = mask(F.when(F.isnotnull("spans"), F.col("text").cast("binary")), "spans").cast("string")
+    edited = F.col("record").withField("text", F.coalesce(masked, "record.text"))
+    return rows.select(edited.alias("row")).select("row.*")
