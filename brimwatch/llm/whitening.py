@@ -7,10 +7,11 @@ dimensions, ever leaves the executors. Its leading eigenpairs come from `spectru
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import pinned
@@ -19,6 +20,14 @@ from brimwatch.llm.spectrum import leading_eigenpairs
 from brimwatch.session import staged, temporary_stages
 
 _MATRIX_ROWS = "number bigint, sums array<double>"
+_STORED_MODEL = pa.schema({
+    "count": pa.int64(),
+    "sums": pa.list_(pa.float64()),
+    "components": pa.list_(pa.list_(pa.float64())),
+    "variances": pa.list_(pa.float64()),
+    "total_variance": pa.float64(),
+    "identity_error": pa.float64(),
+})
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +63,19 @@ class Whitening:
         doubles = as_doubles(vector)
         return project(F.when(is_usable(doubles) & (F.size(doubles) == len(mean)), doubles))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row. Later queries need the very axes of the stored corpus."""
+        fields = {name: [np.asarray(getattr(self, name)).tolist()] for name in _STORED_MODEL.names}
+        spark.createDataFrame(pa.table(fields, _STORED_MODEL)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored, bit for bit."""
+        [fields] = spark.read.parquet(path).toArrow().to_pylist()
+        sums, variances = np.array(fields["sums"]), np.array(fields["variances"])
+        components = np.reshape(fields["components"], (len(variances), len(sums)))
+        return cls(**fields | {"sums": sums, "components": components, "variances": variances})
+
 
 def as_doubles(vector: Column | str) -> Column:
     return (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")

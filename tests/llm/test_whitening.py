@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.llm import jobs
 from brimwatch.llm.spectrum import leading_eigenpairs, tridiagonalize
-from brimwatch.llm.whitening import fit_whitening, whiten
+from brimwatch.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.support import assert_rows_kept, documents, tuples
 from tests.support import by
 
@@ -139,3 +139,16 @@ def test_whitening_keeps_every_row_and_all_other_columns(spark):
     result = whiten(table, "embedding", 2)
     assert dict(tuples(result, "text", "embedding")) == {"1": [-1], "3": [1], None: None, "NaN": None, "1 2": None}
     assert_rows_kept(result.drop("embedding"), rows)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_a_stored_model_whitens_later_vectors_exactly_as_the_fitted_one(spark, tmp_path, count):
+    points = (np.random.default_rng(7).standard_normal((count + 5, 6)) * np.arange(1, 7)).tolist()
+    fitted = fit_whitening(spark.createDataFrame(embeddings(points[:count])), "embedding", 3)
+    fitted.save(spark, path := str(tmp_path / f"model-{count}"))
+    loaded = Whitening.load(spark, path)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    later = spark.createDataFrame(embeddings(points[count:]))
+    both = tuples(later.select(fitted.apply("embedding").alias("fitted"), loaded.apply("embedding").alias("loaded")))
+    assert len(both) == 5 and all(one == other for one, other in both)
