@@ -254,6 +254,12 @@ def test_reports_that_turn_up_with_old_arrival_times_are_merged(spark, tmp_path,
     assert merged() == {("a", day(0)): 10, ("a", day(1)): 99, ("b", day(0)): 5}
 
 
+def test_an_input_folder_in_which_no_file_has_arrived_yet_commits_nothing(spark, tmp_path, output_dir):
+    (tmp_path / "capacity_readings.parquet").mkdir()
+    assert incremental.merge_capacity_readings(spark, str(tmp_path), output_dir).isEmpty()
+    assert BatchStore(spark, output_dir).commits() == []
+
+
 def test_a_run_that_stopped_between_its_batches_takes_up_exactly_the_rest(spark, tmp_path, output_dir):
     applied = []
 
