@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from brimwatch.sources.paging import NameRange, s3_pages
 
+ANY_NAME = st.text("0189abzAZ.- é😀", min_size=1, max_size=3)
 NAMING_SCHEMES = {
     "counted": "{}.csv".format,
     "padded": "vm-east-{:09d}.csv".format,
@@ -46,7 +47,7 @@ def list_in_rounds(client, max_pages, folder="bucket/raw"):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.sets(st.tuples(st.text("0189abzAZ.- é😀", min_size=1, max_size=3), st.booleans())), *[st.integers(1, 3)] * 2)
+@given(st.sets(st.tuples(ANY_NAME, st.booleans())), st.integers(1, 3), st.integers(1, 3))
 def test_every_entry_is_listed_exactly_once(entries, page_entries, max_pages):
     client = SortedBucket((name + "/" * is_folder for name, is_folder in entries), page_entries)
     found = [name for ranges in list_in_rounds(client, max_pages) for names in ranges for name in names]
