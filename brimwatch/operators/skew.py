@@ -36,14 +36,24 @@ def _stored_bytes(value: Column, kind: DataType) -> Column:
     return or_zero(content) + _FIELD_BYTES
 
 
+def total_bytes(lookup: DataFrame) -> Column:
+    """The aggregate behind `broadcast_bytes`, to be observed while `lookup` is stored."""
+    return or_zero(F.sum(sum(_stored_bytes(F.col(field.name), field.dataType) for field in lookup.schema)))
+
+
 def broadcast_bytes(lookup: DataFrame) -> int:
     """The memory that a table without map columns would take on every executor. Its rows are measured."""
-    row_bytes = sum(_stored_bytes(lookup[field.name], field.dataType) for field in lookup.schema)
-    return lookup.agg(or_zero(F.sum(row_bytes))).first()[0]
+    return lookup.agg(total_bytes(lookup)).first()[0]
+
 
+def fits_broadcast(lookup: DataFrame, size: int | None = None) -> bool:
+    """Whether `lookup` may be broadcast. It is measured unless its `size` in `total_bytes` is given."""
+    return (broadcast_bytes(lookup) if size is None else size) <= MAX_BROADCAST_BYTES
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    return broadcast_bytes(lookup) <= MAX_BROADCAST_BYTES
+
+def sized(lookup: DataFrame, size: int) -> DataFrame:
+    """`lookup` with the kind of join that its measured `size` calls for, against rows without heavy keys."""
+    return lookup.hint("broadcast" if fits_broadcast(lookup, size) else "merge")
 
 
 def split_heavy(
@@ -119,9 +129,14 @@ def shuffled_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", policy: Policy = DEFAULT_POLICY
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    policy: Policy = DEFAULT_POLICY,
+    size: int | None = None,
 ) -> DataFrame:
-    """Like `shuffled_join`, for a `lookup` of any size. A small one is broadcast, and no row moves."""
-    if fits_broadcast(lookup):
+    """Like `shuffled_join`, for a `lookup` of any `size`. A small one is broadcast, and no row moves."""
+    if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return shuffled_join(rows, lookup, keys, how, policy)

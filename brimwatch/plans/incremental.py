@@ -16,6 +16,7 @@ from brimwatch.plans.inputs import Inputs
 from brimwatch.plans.vm_day_store import BOOKKEEPING, CURRENT_VM_DAYS, refresh_vm_days
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint, staging_path, temporary_stages
+from brimwatch.sources.arrivals import beside_stored
 from brimwatch.sources.backlog import arrival_spans, work_off
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.deliveries import Delivery, open_delivery
@@ -155,12 +156,10 @@ def append_to_sample_store(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def merge_reports(batch: Batch, reports: DataFrame) -> DataFrame:
-    """Merge `reports` into `DAILY_READINGS` and return the cluster-days that they added or restated."""
-    stored = batch.read(DAILY_READINGS, like=reports)
-    stored_ids = stored.select(*readings.REPORT_DAY, F.col("reading_id").alias("stored_id"))
-    arrived = readings.valid_reports(reports).join(stored_ids, list(readings.REPORT_DAY), "left")
-    return batch.write(DAILY_READINGS, arrived.where("stored_id IS NULL OR reading_id > stored_id"))
+def merge_reports(batch: Batch, reports: DataFrame) -> None:
+    """Write to `DAILY_READINGS` the cluster-days that `reports` add or restate. The reports are read once."""
+    arrived = beside_stored(batch, DAILY_READINGS, readings.valid_reports(reports))
+    batch.write(DAILY_READINGS, arrived.where("stored_reading_id IS NULL OR reading_id > stored_reading_id"))
 
 
 def merge_capacity_readings(

@@ -15,6 +15,7 @@ from brimwatch.operators import tails, workload
 from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint, concurrently, observed, staged, temporary_stages
+from brimwatch.sources.arrivals import take_in
 from brimwatch.sources.backlog import changed_within
 from brimwatch.sources.batches import Batch
 from brimwatch.tables import VM_DAILY_METRICS, Table
@@ -54,10 +55,11 @@ def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Po
 
     Both have the `changed_at` of their files. Applying a sample again changes nothing.
     """
-    touched = checkpoint(workload.vm_daily_metrics(new, BOOKKEEPING))
+    arrival = take_in(workload.vm_daily_metrics(new, BOOKKEEPING), ["vm_id"])
+    touched = arrival.rows
     stored_days, floors = concurrently(new.sparkSession, [
-        lambda: checkpoint(batch.read(CURRENT_VM_DAYS, only=touched.select("vm_id"))),
-        lambda: _lasting_floors(batch.read(SPIKE_LIMITS, only=touched), touched, policy),
+        lambda: checkpoint(arrival.stored(batch, CURRENT_VM_DAYS)),
+        lambda: _lasting_floors(arrival.stored(batch, SPIKE_LIMITS), touched, policy),
     ])
     # A tail that was expected to last fails only if a replaced input file has taken great values away.
     while (found := _recount(batch, samples, touched, stored_days, floors, policy)).short_tails:

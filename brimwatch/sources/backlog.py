@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brimwatch.operators.skew import lookup_join
+from brimwatch.operators.skew import lookup_join, total_bytes
 from brimwatch.session import checkpoint, concurrently, observed
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.folders import FILE_COLUMNS, input_path, read_input
@@ -77,12 +77,13 @@ def work_off(
     listing = spark.read.format("binaryFile").load(input_path(spark, data_dir, table)).selectExpr(*FILE_COLUMNS)
     known = store.read(CONSUMED_INPUT).withColumn("finished", F.isnull("consumed_until"))
     unfinished = listing.join(known, "input_file", "left").where("finished IS NOT TRUE")
-    pending, figures = observed(unfinished, checkpoint, oldest_change=F.min("changed_at"))
+    pending, figures = observed(unfinished, checkpoint, oldest_change=F.min("changed_at"), size=total_bytes(unfinished))
     if (oldest_change := figures["oldest_change"]) is None:
         return
 
     progress = pending.selectExpr("input_file", "consumed_until", "true AS is_pending")
-    rows = lookup_join(read_input(spark, data_dir, table, with_files=True), progress, ["input_file"], "left")
+    delivered = read_input(spark, data_dir, table, with_files=True)
+    rows = lookup_join(delivered, progress, ["input_file"], "left", size=figures["size"])
     is_unconsumed = F.expr(f"is_pending IS TRUE AND ({arrival} <= consumed_until) IS NOT TRUE")
     # The first condition changes no result. It keeps Spark from opening files that are long finished.
     backlog = rows.where(f"changed_at >= {oldest_change}").where(is_unconsumed)

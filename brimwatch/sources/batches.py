@@ -12,7 +12,7 @@ copied once per digit. Nothing is ever overwritten or removed.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -78,25 +78,25 @@ class BatchStore:
     def read(
         self,
         table: Table,
-        like: DataFrame | None = None,
+        periods: Iterable[str] | None = None,
         only: DataFrame | None = None,
         commits: Sequence[Commit] | None = None,
     ) -> DataFrame:
-        """The rows of `table`. With `like`, only the periods are opened that those rows fall into.
+        """The rows of `table`. With `periods`, the folders of all other periods stay closed.
 
         `only` has some or all columns of the table's key. Rows of other keys are dropped before versions are ranked.
         """
         commits = self.commits() if commits is None else commits
-        rows = self.versions(table, commits, like)
+        rows = self.versions(table, commits, periods)
         if only is not None:
             rows = rows.join(only, [name for name in table.key if name in only.columns], "left_semi")
         return (_newest(table, rows) if len(commits) > 1 else rows).drop("version")
 
-    def versions(self, table: Table, commits: Sequence[Commit], like: DataFrame | None = None) -> DataFrame:
+    def versions(self, table: Table, commits: Sequence[Commit], periods: Iterable[str] | None = None) -> DataFrame:
         """All rows in the folders of `commits`, each with the position of the batch that added it as `version`."""
         folders = [self.folder(table, commit) for commit in commits]
         if table.period and folders:
-            wanted = None if like is None else {row[0] for row in like.select(_period(table)).distinct().collect()}
+            wanted = None if periods is None else set(periods)
             folders = [path for folder in folders for path in self._period_folders(folder, wanted)]
         schema = Table(table.name, f"{table.schema}, version bigint")
         if not folders:
@@ -149,21 +149,23 @@ class Batch:
         self._taken_in = earlier[len(self._kept) :]
         self._written: set[Table] = set()
 
-    def read(self, table: Table, like: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, periods: Iterable[str] | None = None, only: DataFrame | None = None) -> DataFrame:
         latest = [self._commit] if table in self._written else self._taken_in
-        return self._store.read(table, like, only, self._kept + latest)
+        return self._store.read(table, periods, only, self._kept + latest)
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, in place of all stored rows that share a key with them. Returns them as stored."""
-        version = self._commit.position
-        rows = conformed(rows, table).selectExpr("*", f"{version}L AS version")
+    def changes(self, table: Table) -> DataFrame:
+        """The rows that `write` has added to `table` in this batch."""
+        return self._store.versions(table, [self._commit]).where(f"version = {self._commit.position}").drop("version")
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows`, in place of all stored rows that share a key with them."""
+        rows = conformed(rows, table).selectExpr("*", f"{self._commit.position}L AS version")
         if self._taken_in:
             rows = _newest(table, rows.unionByName(self._store.versions(table, self._taken_in)))
         if table.period:
             rows = rows.withColumn("period", _period(table)).hint("rebalance", "period")
         rows.write.parquet(self._store.folder(table, self._commit), partitionBy="period" if table.period else None)
         self._written.add(table)
-        return self._store.versions(table, [self._commit]).where(f"version = {version}").drop("version")
 
     def adopt(self, table: Table, folder: str) -> None:
         """Like `write`, by renaming a working `folder` of Parquet files, which is absent if there are no rows.
@@ -190,6 +192,16 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def period_set(table: Table) -> Column:
+    """An aggregate that lists the periods of `table` that some rows fall into."""
+    return F.collect_set(_period(table))
+
+
+def periods_of(table: Table, rows: DataFrame) -> Iterator[str]:
+    """The `period_set` of `rows`. They are read only when it is needed, which for an empty store it is not."""
+    yield from rows.select(period_set(table)).first()[0]
+
+
 def _period(table: Table) -> Column:
     return F.expr(f"coalesce(string({table.period}), 'unknown')")
 

@@ -159,7 +159,7 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         """A complete table under its declared schema, partition columns in their declared place."""
         stored = self.spark.read.load(self.require(table), table.file_format, table.schema, **_options(table))
-        return stored.select(*table.columns)
+        return stored.selectExpr(*table.columns)
 
     def read_as_text(self, table: Table) -> DataFrame:
         """A CSV table as an outside tool sees it: the columns that its header names, all as text.

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brimwatch.operators import forecasting, readings
 from brimwatch.plans.incremental import DAILY_READINGS, merge_reports
 from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.sources.arrivals import take_in
 from brimwatch.sources.batches import Batch, BatchStore
 from brimwatch.sources.folders import stream_input
 from brimwatch.streaming.sink import start
@@ -37,9 +38,10 @@ def _follow_histories(
     reports: DataFrame, store: BatchStore, table: Table, derive: Callable[[DataFrame], DataFrame], every: str | None
 ) -> StreamingQuery:
     def refresh(batch: Batch, arrived: DataFrame) -> None:
-        touched = merge_reports(batch, arrived).select("cluster_name").distinct()
-        days = batch.read(DAILY_READINGS, only=touched)
-        batch.write(table, touched.join(derive(readings.to_history(days, "reading_date")), "cluster_name", "left"))
+        merge_reports(batch, arrived)
+        touched = take_in(batch.changes(DAILY_READINGS).select("cluster_name").distinct(), ["cluster_name"])
+        history = readings.to_history(touched.stored(batch, DAILY_READINGS), "reading_date")
+        batch.write(table, touched.rows.join(derive(history), "cluster_name", "left"))
 
     return start(reports, store, refresh, every)
 

@@ -11,7 +11,8 @@ from brimwatch.operators import capacity, placement, rollups, traces, workload
 from brimwatch.operators.skew import lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
-from brimwatch.sources.batches import Batch, BatchStore, no_rows
+from brimwatch.sources.arrivals import beside_stored
+from brimwatch.sources.batches import Batch, BatchStore, no_rows, periods_of
 from brimwatch.sources.deliveries import TableDelivery
 from brimwatch.sources.folders import read_input, stream_input
 from brimwatch.streaming.sink import start
@@ -51,15 +52,14 @@ SPIKE_ALERTS = Table(
     period="date(sample_time)",
 )
 
-# For each running figure of a VM-day: how it is found from samples, and how from several partial results.
+_JOINT_COUNT = "{0}_count + coalesce(stored_{0}_count, 0)"
+_JOINT_SUM = "coalesce(avg_{0} * {0}_count, 0) + coalesce(stored_avg_{0} * stored_{0}_count, 0)"
+# For each running figure of a VM-day: how it is found from samples, and how it is combined with its stored value.
 _RUNNING_FIGURES = {
-    "sample_count": ("count(*)", "sum(sample_count)"),
-    "max_disk_total_kbps": ("max(disk_total_kbps)", "max(max_disk_total_kbps)"),
-    **{f"{name}_count": (f"count({name})", f"sum({name}_count)") for name in _LOADS},
-    **{
-        f"avg_{name}": (f"avg({name})", f"try_divide(sum(avg_{name} * {name}_count), sum({name}_count))")
-        for name in _LOADS
-    },
+    "sample_count": ("count(*)", _JOINT_COUNT.format("sample")),
+    "max_disk_total_kbps": ("max(disk_total_kbps)", "greatest(max_disk_total_kbps, stored_max_disk_total_kbps)"),
+    **{f"{name}_count": (f"count({name})", _JOINT_COUNT.format(name)) for name in _LOADS},
+    **{f"avg_{name}": (f"avg({name})", f"try_divide({_JOINT_SUM}, {_JOINT_COUNT})".format(name)) for name in _LOADS},
 }
 
 
@@ -91,7 +91,8 @@ def _append_unseen(table: Table, batch: Batch, rows: DataFrame) -> None:
     in its state for ever, and would send all copies of a sample to one task. Here copies merge on the
     map side, and only the stored ids of the batch's own sample dates are read.
     """
-    batch.write(table, _once_each(table, rows).join(batch.read(table, like=rows), "sample_id", "left_anti"))
+    seen = batch.read(table, periods_of(table, rows))
+    batch.write(table, _once_each(table, rows).join(seen, "sample_id", "left_anti"))
 
 
 def follow_unique_samples(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
@@ -100,16 +101,14 @@ def follow_unique_samples(samples: DataFrame, store: BatchStore, every: str | No
     return start(marked, store, partial(_append_unseen, UNIQUE_SAMPLES), every)
 
 
-def _add_to_vm_days(table: Table, batch: Batch, features: DataFrame) -> DataFrame:
-    """Add samples to the running figures in `table`, and return the VM-days that changed."""
+def _add_to_vm_days(table: Table, batch: Batch, features: DataFrame) -> None:
+    """Add samples to the running figures in `table`."""
 
-    def summed_up(rows: DataFrame, step: int) -> DataFrame:
-        figures = (F.expr(_RUNNING_FIGURES[name][step]).alias(name) for name in table.columns if name not in table.key)
-        return rows.groupBy(*table.key).agg(*figures)
+    def figures(step: int) -> list[str]:
+        return [f"{_RUNNING_FIGURES[name][step]} AS {name}" for name in table.columns if name not in table.key]
 
-    arrived = checkpoint(summed_up(features, 0))
-    stored = batch.read(table, like=arrived, only=arrived)
-    return batch.write(table, summed_up(arrived.unionByName(stored), 1))
+    arrived = features.groupBy(*table.key).agg(*map(F.expr, figures(0)))
+    batch.write(table, beside_stored(batch, table, arrived).selectExpr(*table.key, *figures(1)))
 
 
 def follow_vm_daily_load(samples: DataFrame, store: BatchStore, every: str | None = None) -> StreamingQuery:
@@ -132,9 +131,10 @@ def follow_cluster_growth(
     cluster_day = list(CLUSTER_GROWTH.key)
 
     def recompute(batch: Batch, arrived: DataFrame) -> None:
-        changed = _add_to_vm_days(VM_DAILY_WRITES, batch, arrived)
+        _add_to_vm_days(VM_DAILY_WRITES, batch, arrived)
+        changed = batch.changes(VM_DAILY_WRITES)
         touched = placement.placed(changed, placements).select(*cluster_day).distinct()
-        vm_days = batch.read(VM_DAILY_WRITES, like=changed)
+        vm_days = batch.read(VM_DAILY_WRITES, periods_of(VM_DAILY_WRITES, changed))
         days = rollups.cluster_daily(placement.placed(vm_days, placements)).join(touched, cluster_day)
         batch.write(CLUSTER_GROWTH, capacity.with_growth(days, policy.retention_factor))
 

@@ -101,7 +101,8 @@ def test_a_store_shows_whole_batches_only_and_takes_each_id_once(spark, output_d
     def apply(batch_id, *rows):
         with store.batch(batch_id) as batch:
             for table in (LOG, LATEST):
-                assert sorted(map(tuple, batch.write(table, frame(spark, table, rows)).collect())) == sorted(rows)
+                batch.write(table, frame(spark, table, rows))
+                assert sorted(map(tuple, batch.changes(table).collect())) == sorted(rows)
 
     assert store.read(LATEST).count() == 0
     apply(3, ("a", 1), ("a", 2), ("b", 1), ("c", 1))
