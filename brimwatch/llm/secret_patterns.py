@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +27,8 @@ PATTERNS = {
 OPAQUE = "opaque"
 
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# Any place that is not between two letters or digits.
+_WORD_EDGE = re.compile(r"(?<![A-Za-z0-9])|(?![A-Za-z0-9])")
 _CHARACTER_RUN = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
 # Random Base64 changes between small letters, capitals and digits after three characters in five; names do not.
 _MIN_RUNS_PER_CHARACTER = 0.45
@@ -74,3 +76,18 @@ def find_candidates(text: str) -> list[Candidate]:
         if _is_opaque(token[0]) and is_matched.find(1, *token.span()) < 0:
             found.append(Candidate(OPAQUE, *token.span()))
     return sorted(found, key=lambda candidate: candidate.start)
+
+
+def find_values(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
+    """The start and stop of every occurrence of some `values` that does not begin or end inside a word.
+
+    Values are looked up by their opening, so the text is read once however many there are.
+    """
+    opening, lengths = min(map(len, values)), defaultdict(set)
+    for value in values:
+        lengths[value[:opening]].add(len(value))
+    for start in map(re.Match.start, _WORD_EDGE.finditer(text)):
+        for length in lengths.get(text[start : start + opening], ()):
+            stop = start + length
+            if stop <= len(text) and _WORD_EDGE.match(text, stop) and text[start:stop] in values:
+                yield start, stop

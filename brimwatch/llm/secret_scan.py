@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brimwatch.functions.columns import first_match
 from brimwatch.llm.corpus import KEY, attach, keyed, merge, utf8
-from brimwatch.llm.secret_patterns import OPAQUE, find_candidates, looks_live
+from brimwatch.llm.secret_patterns import OPAQUE, find_candidates, find_values, looks_live
 from brimwatch.session import staged
 
 LIVE_VERDICTS = ("owner_specific", "shared")
@@ -133,9 +133,10 @@ def scan_secrets(
 
 
 def _masked(content: bytes, spans: Sequence[Sequence[int]], marker: str) -> str:
-    """A text with one `marker` in place of each group of overlapping `spans`, which are sorted by start."""
+    """A text without its `spans` and the other occurrences of their values. Those that overlap share one `marker`."""
     text, kept, position = content.decode(errors="replace"), [], 0
-    for start, stop in spans:
+    repeats = find_values(text, {text[start:stop] for start, stop in spans})
+    for start, stop in sorted({*map(tuple, spans), *repeats}):
         if start >= position:
             kept.append(text[position:start])
         position = max(position, stop)
@@ -153,8 +154,9 @@ def mask_secrets(
     """All rows with all their columns, with `marker` in place of each secret that has one of the `verdicts`.
 
     By default, examples and placeholders stay, so tutorials still read as they were written. Secrets are found and
-    judged as by `scan_secrets`; those that overlap share one marker. A value is masked where the scan reports it, not
-    where the same characters stand without a telling name.
+    judged as by `scan_secrets`; those that overlap share one marker. A value that the scan reports in a text is also
+    masked wherever else that text has it without a telling name, as in a connection URL, unless it is part of a longer
+    word there. Other texts are not searched for it.
 
     A text without such secrets stays as it is, also a null or empty one. Texts of any length are masked whole. Repeated
     rows and rows without an id are masked like all others. An empty table gives no rows.
