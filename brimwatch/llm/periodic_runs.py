@@ -9,12 +9,13 @@ Documents are independent, so each is done where it is read. A task works on abo
 sequence with a unique symbol between any two.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.llm.arrays import bounds_of, covered, small_batches
@@ -106,19 +107,32 @@ def _examine(texts: list[bytes], min_words: int) -> pa.StructArray:
     return pa.record_batch(columns).to_struct_array()
 
 
-def _findings(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every row as `doc_id` and `record`, with the columns of `periodic_runs`."""
+def _collapse(nested: bool, texts: list[bytes], min_words: int) -> pa.Array:
+    """What is left of some texts; null for those without runs. Only a text that has changed is searched again."""
+    rests, pending = {}, dict(enumerate(texts))
+    while pending:
+        found = _examine(list(pending.values()), min_words).field("text").to_pylist()
+        changed = {place: rest for place, rest in zip(pending, found) if rest is not None}
+        rests |= changed
+        pending = changed if nested else {}
+    return pa.array([rests.get(place) for place in range(len(texts))], pa.binary())
+
+
+def _per_text(work: Callable[[list[bytes], int], pa.Array], kind: str, min_words: int) -> Column:
+    """What `work` gives for the `text` of each of some `keyed` rows."""
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
 
-    @F.arrow_udf(_FINDINGS)
+    @F.arrow_udf(kind)
     def examine(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_examine(batch["text"].to_pylist(), min_words) for batch in batches])
+        return pa.concat_arrays([work(batch["text"].to_pylist(), min_words) for batch in batches])
+
+    return examine(F.col("text").cast("binary"))
 
-    found = keyed(docs).select("doc_id", "record", examine(F.col("text").cast("binary")).alias("found"))
-    text = F.coalesce(F.col("found.text").cast("string"), "record.text").alias("text")
-    return found.select("doc_id", "record", "found.n_words", "found.n_dropped", "found.runs", text)
+
+def _or_unchanged(rest: Column) -> Column:
+    return F.coalesce(rest.cast("string"), "record.text")
 
 
 def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -134,10 +148,16 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Null, empty and blank texts have no words and stay as they are. Texts of any length are searched whole. Repeated
     rows and rows without an id are reported like all others. Further columns are ignored. An empty table gives no rows.
     """
-    return _findings(docs, min_words).drop("record")
+    found = keyed(docs).select("doc_id", "record", _per_text(_examine, _FINDINGS, min_words).alias("found"))
+    text = _or_unchanged(F.col("found.text")).alias("text")
+    return found.select("doc_id", "found.n_words", "found.n_dropped", "found.runs", text)
+
 
+def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, nested: bool = False) -> DataFrame:
+    """All rows with all their columns, each `text` as `periodic_runs` leaves it.
 
-def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """All rows with all their columns, each `text` as `periodic_runs` leaves it."""
-    edited = F.col("record").withField("text", F.col("text"))
-    return _findings(docs, min_words).select(edited.alias("row")).select("row.*")
+    A loop whose turns each stutter in a different place is no run until the stutters are gone. With `nested`, what is
+    left is collapsed again, within the same task, until it holds no run at all.
+    """
+    rest = _per_text(partial(_collapse, nested), "binary", min_words)
+    return keyed(docs).select(F.col("record").withField("text", _or_unchanged(rest)).alias("row")).select("row.*")

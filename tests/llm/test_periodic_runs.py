@@ -116,6 +116,26 @@ def test_summaries_of_the_corpus_and_of_looping_texts_agree_with_the_plain_searc
     assert {row[0]: row[1:] for row in tuples(result)} == expected
 
 
+def test_nested_loops_are_collapsed_until_no_run_is_left(spark, capsys):
+    def plain_rest(words):
+        while runs := plain_runs(words):
+            dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+            words = [word for place, word in enumerate(words) if place not in dropped]
+        return words
+
+    rng, phrase = random.Random(17), "it is very good"
+    stuttering = " ".join(phrase.replace(word, " ".join([word] * 12)) for word in phrase.split())
+    texts = [stuttering, *(" ".join(map(str, repetitive(rng, 300))) for _ in range(60))]
+    docs = documents(spark, list(enumerate(texts)))
+    once, fully = collapse_runs(docs), collapse_runs(docs, nested=True)
+    assert by(once, "doc_id")[0].text == " ".join([phrase] * 4)
+    rests = [text for _, text in sorted(tuples(fully, "doc_id", "text"))]
+    assert rests == [" ".join(plain_rest(text.split())) for text in texts] and rests[0] == phrase
+    fully.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("examine(") == 1 and "Exchange" not in plan
+
+
 def test_texts_make_one_trip_to_python_and_are_not_shuffled(spark, corpus_dir, capsys):
     jobs.repetition_report(spark, corpus_dir).explain()
     plan = capsys.readouterr().out
@@ -129,5 +149,6 @@ def test_odd_rows_and_empty_tables(spark, is_empty):
     rows, left = ([], []) if is_empty else (ODD_ROWS + looping, [*ODD_ROWS, (8, LONG_TEXT), *[(None, "ha ")] * 2])
     docs = documents(spark, rows, clashing=True)
     assert_rows_kept(collapse_runs(docs), left)
+    assert_rows_kept(collapse_runs(docs, nested=True), left)
     blank = [row[1:] for row in tuples(jobs.summarize_runs(docs.where("doc_id IN (1, 2, 3)")))]
     assert Counter(blank) == Counter([plain_summary([])] * (0 if is_empty else 3))
