@@ -192,16 +192,17 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it holds possible credentials, and which are widely copied or look live.
 
-    A document's `source` is its owner, and the document is a repository of its own. `spans` lists all `secrets` as
-    `kind:start:stop`. `base_sha256` digests the list of those that a pattern has matched, which depends on the text
-    alone and so stays the same as the corpus grows.
+    A document's `source` is its owner, and the document is a repository of its own. `spans` lists the whole matches of
+    all `secrets` as `kind:start:stop`, so an assignment starts at its name. `base_sha256` digests the list of those
+    that a pattern has matched, which depends on the text alone and so stays the same as the corpus grows.
     """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.stop)), ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.match_start, one.stop))
+        return F.array_join(spans, ",")
 
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), owner="source", repository="doc_id")
     return found.select(

@@ -44,6 +44,13 @@ class Candidate(NamedTuple):
     stop: int
 
 
+class Match(NamedTuple):
+    """What a pattern has matched, from `start` to the end of its `candidate`. An assignment starts at its name."""
+
+    start: int
+    candidate: Candidate
+
+
 def looks_live(value: str) -> bool:
     """False for what authors write in place of a credential: a telling word, a few characters repeated, a count."""
     shares = [count / len(value) for count in Counter(value).values()]
@@ -52,11 +59,11 @@ def looks_live(value: str) -> bool:
     return is_varied and 4 * steps < 3 * len(value) and not _PLACEHOLDER_WORD.search(value)
 
 
-def _matches(text: str) -> Iterator[Candidate]:
+def _pattern_matches(text: str) -> Iterator[Match]:
     for kind, (regex, min_length) in PATTERNS.items():
         for match in regex.finditer(text):
             if len(match[regex.groups]) >= min_length:
-                yield Candidate(kind, *match.span(regex.groups))
+                yield Match(match.start(), Candidate(kind, *match.span(regex.groups)))
 
 
 def _is_opaque(token: str) -> bool:
@@ -64,18 +71,23 @@ def _is_opaque(token: str) -> bool:
     return has_both_cases and len(_CHARACTER_RUN.findall(token)) >= _MIN_RUNS_PER_CHARACTER * len(token)
 
 
-def find_candidates(text: str) -> list[Candidate]:
+def find_matches(text: str) -> list[Match]:
     """The matches of all `PATTERNS` and the opaque tokens that overlap none of them, by start and then by kind.
 
     Each pattern is searched on its own, leftmost first, so matches of different kinds may overlap.
     """
-    found, is_matched = list(_matches(text)), bytearray(len(text))
-    for _, start, stop in found:
+    found, is_matched = list(_pattern_matches(text)), bytearray(len(text))
+    for _, (_, start, stop) in found:
         is_matched[start:stop] = b"\1" * (stop - start)
     for token in _TOKEN.finditer(text):
         if _is_opaque(token[0]) and is_matched.find(1, *token.span()) < 0:
-            found.append(Candidate(OPAQUE, *token.span()))
-    return sorted(found, key=lambda candidate: candidate.start)
+            found.append(Match(token.start(), Candidate(OPAQUE, *token.span())))
+    return sorted(found, key=lambda match: match.start)
+
+
+def find_candidates(text: str) -> list[Candidate]:
+    """The possible secrets of `find_matches` alone, without the names that they are assigned to."""
+    return [match.candidate for match in find_matches(text)]
 
 
 def find_values(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
