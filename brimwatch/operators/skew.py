@@ -4,10 +4,11 @@ Nothing here relies on adaptive execution, which a session may have turned off,
 estimates, which for compressed files can be far too low. Keys must not be null.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -20,6 +21,8 @@ MAX_LISTED_KEYS = 1_000
 
 # What a field costs in a broadcast hash table, text aside, with its share of the row's overhead.
 _FIELD_BYTES = 24
+# Keys that are too many to count one by one are counted in this many slots, by their hash.
+_SLOTS = 4_096
 
 
 def _stored_bytes(value: Column, kind: DataType) -> Column:
@@ -76,6 +79,25 @@ def split_heavy(
     return spread_join(rows, heavy_keys, [key], "left_anti"), spread_join(rows, heavy_keys, [key], "left_semi")
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Like `dropDuplicates`, for mostly unique `rows`, in tasks of about `max_rows` however many there are.
+
+    `dropDuplicates` keeps all distinct rows that a task reads in a hash table, many times their size in a file. Here
+    one pass counts the rows, and they are then dealt out by key to enough tasks, which sort them. Only slots that are
+    crowded with the copies of some key merge on the map side, so that those copies do not meet in one task.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    limit = sum(sizes.values()) / _SLOTS + max_rows
+    crowded = [number for number, size in sizes.items() if size > limit]
+    light = rows.where(~slot.isin(crowded)) if crowded else rows
+    light_count = sum(size for size in sizes.values() if size <= limit)
+    tasks = max(math.ceil(light_count / max_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    firsts = light.repartition(tasks, *keys).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return firsts.unionByName(rows.where(slot.isin(crowded)).dropDuplicates(list(keys))) if crowded else firsts
+
+
 def salt_count(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column:
     """Over how many tasks a row's key should be spread: a power of two that leaves each about `max_rows`.
 

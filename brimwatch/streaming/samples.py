@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brimwatch import tables
 from brimwatch.operators import capacity, placement, rollups, traces, workload
-from brimwatch.operators.skew import lookup_join
+from brimwatch.operators.skew import drop_copies, lookup_join
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint
 from brimwatch.sources.arrivals import beside_stored
@@ -19,6 +19,7 @@ from brimwatch.streaming.sink import start
 from brimwatch.tables import Table
 
 _LOADS = ("memory_utilization_pct", "disk_read_kbps", "disk_write_kbps", "disk_total_kbps", "network_total_kbps")
+_SAMPLES_PER_TASK = 500_000
 
 PARSED_SAMPLES = Table("parsed_samples", f"line_no bigint, {tables.VM_METRICS_CLEANED.schema}")
 UNIQUE_SAMPLES = Table(
@@ -79,17 +80,17 @@ def follow_trace_lines(
 
 
 def _once_each(table: Table, rows: DataFrame) -> DataFrame:
-    # Copies agree in every column. With the texts in the key, they merge in a hash table and need no sort.
+    # Copies agree in every column. With the texts in the key, very frequent ones can merge in a hash table.
     texts = [name for name, kind in table.types.items() if kind == "string"]
-    return rows.select(*table.columns).dropDuplicates(["sample_id", *texts])
+    return drop_copies(rows.select(*table.columns), ["sample_id", *texts], _SAMPLES_PER_TASK)
 
 
 def _append_unseen(table: Table, batch: Batch, rows: DataFrame) -> None:
     """Append each `sample_id` once.
 
     The stored table is the memory of what was seen. `dropDuplicates` on the stream would keep every id
-    in its state for ever, and would send all copies of a sample to one task. Here copies merge on the
-    map side, and only the stored ids of the batch's own sample dates are read.
+    in its state for ever, and would send all copies of a sample to one task. Here a larger batch gets
+    more tasks, not larger ones, and only the stored ids of the batch's own sample dates are read.
     """
     seen = batch.read(table, periods_of(table, rows))
     batch.write(table, _once_each(table, rows).join(seen, "sample_id", "left_anti"))
@@ -157,7 +158,8 @@ def revise_spike_thresholds(history: DataFrame, store: BatchStore, policy: Polic
         return
     revised = no_rows(store.spark, SPIKE_ALERTS)
     if store.batch_count():
-        due = checkpoint(_once_each(SPIKE_ALERTS, workload.above_last_month(_disk_loads(history), changed, policy)))
+        spikes = checkpoint(workload.above_last_month(_disk_loads(history), changed, policy))
+        due = checkpoint(_once_each(SPIKE_ALERTS, spikes))
         month_before = F.expr("add_months(trunc(date(sample_time), 'month'), -1)")
         standing = current_spike_alerts(store).withColumn("month", month_before)
         affected = lookup_join(standing, changed, SPIKE_THRESHOLDS.key, "left_semi", policy)
