@@ -49,9 +49,9 @@ def corrections(features: DataFrame, stored: DataFrame) -> DataFrame:
     return net.where("count != 0")
 
 
-def from_floor(tail: DataFrame, limits: DataFrame, policy: Policy) -> DataFrame:
-    """The rows of `tail` that count under the checkpointed `limits`, with the columns of those."""
-    return lookup_join(tail, limits, ["vm_id"], policy=policy).where(f"{_LOAD} >= floor_kbps")
+def from_floor(tail: DataFrame, limits: DataFrame, policy: Policy, size: int | None = None) -> DataFrame:
+    """The rows of `tail` that count under the checkpointed `limits` of a given `size`, with the columns of those."""
+    return lookup_join(tail, limits, ["vm_id"], policy=policy, size=size).where(f"{_LOAD} >= floor_kbps")
 
 
 def _ranked(tail: DataFrame, vms: DataFrame, policy: Policy) -> DataFrame:
@@ -88,7 +88,7 @@ def find_limits(tail: DataFrame, vms: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def daily_spikes(tail: DataFrame, limits: DataFrame, policy: Policy) -> DataFrame:
+def daily_spikes(tail: DataFrame, limits: DataFrame, policy: Policy, size: int | None = None) -> DataFrame:
     """The number of spikes of each VM-day that has any."""
-    spikes = from_floor(tail, limits, policy).where(f"{_LOAD} > threshold_kbps")
+    spikes = from_floor(tail, limits, policy, size).where(f"{_LOAD} > threshold_kbps")
     return spikes.groupBy(*VM_DAY).agg(F.sum("count").alias(SPIKE_COUNT))

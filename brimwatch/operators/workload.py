@@ -97,7 +97,8 @@ def vm_daily_metrics(
 
     Besides `WORKLOAD_METRICS` there are `avg_` of any measure, `sample_count`, `max_disk_total_kbps`,
     `disk_total_count` and the times of arrival. Without percentiles and spikes this is one plain aggregation.
-    With them, a checkpointed `vm_census` saves the scan that looks for heavy VMs.
+    With them, a checkpointed `vm_census` saves the scan that looks for heavy VMs. If there are none,
+    `disk_total_kbps` can be had beside a percentile, as the sorted list of the day's loads.
     """
     if not _peaks_among(metrics) and SPIKE_COUNT not in metrics:
         return _by_day(sample_features(samples), metrics).select(*VM_DAY, *metrics)

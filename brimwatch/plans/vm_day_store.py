@@ -6,13 +6,14 @@ spikes of all days. Those come from a stored tail of the VM's greatest disk load
 a tail runs short is it refilled, by reading all days of that VM again.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brimwatch.operators import tails, workload
-from brimwatch.operators.skew import lookup_join
+from brimwatch.operators.skew import lookup_join, split_heavy, total_bytes
 from brimwatch.policy import DEFAULT_POLICY, Policy
 from brimwatch.session import checkpoint, concurrently, observed, staged, temporary_stages
 from brimwatch.sources.arrivals import take_in
@@ -21,7 +22,7 @@ from brimwatch.sources.batches import Batch
 from brimwatch.tables import VM_DAILY_METRICS, Table
 from brimwatch.vocabulary import SPIKE_COUNT
 
-BOOKKEEPING = ("disk_total_count", "first_changed_at", "last_changed_at")
+BOOKKEEPING = ("sample_count", "disk_total_count", "first_changed_at", "last_changed_at")
 
 CURRENT_VM_DAYS = Table(
     "current_vm_days",
@@ -38,16 +39,23 @@ SPIKE_LIMITS = Table(
 _KEY = list(workload.VM_DAY)
 _OWN_METRICS = [name for name in CURRENT_VM_DAYS.columns if name not in (*_KEY, SPIKE_COUNT)]
 _FILE_SPAN = ("min(first_changed_at) AS first_changed_at", "max(last_changed_at) AS last_changed_at")
+# Days that were stored without a `sample_count` still have the number of their disk loads.
+_SAMPLE_COUNT = "sum(coalesce(sample_count, disk_total_count)) AS count"
+_LOAD = "disk_total_kbps"
 _IS_SHORT = "value_count > 0 AND threshold_kbps IS NULL"
 
 
 class _Recount(NamedTuple):
-    """All days of the batch's VMs, the rows to add to their tails, their limits, and how many tails were too short."""
+    """All days of the batch's VMs, the rows to add to their tails, their limits, and how many tails were too short.
+
+    `limit_bytes` is the size of the limits in `total_bytes`.
+    """
 
     days: DataFrame
     additions: DataFrame
     limits: DataFrame
     short_tails: int
+    limit_bytes: int
 
 
 def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
@@ -67,11 +75,12 @@ def refresh_vm_days(batch: Batch, new: DataFrame, samples: DataFrame, policy: Po
             raise RuntimeError("The samples changed while they were being read; run the job again.")
         floors = floors.join(found.limits.where(_IS_SHORT), "vm_id", "left_anti")
 
-    spikes = tails.daily_spikes(batch.read(DISK_TAILS).unionByName(found.additions), found.limits, policy)
+    tail = batch.read(DISK_TAILS).unionByName(found.additions)
+    spikes = tails.daily_spikes(tail, found.limits, policy, found.limit_bytes)
     days = found.days.join(spikes, _KEY, "left").fillna({SPIKE_COUNT: 0})
     batch.write_all({
         CURRENT_VM_DAYS: days.where(f"stored_spikes IS DISTINCT FROM {SPIKE_COUNT}"),
-        DISK_TAILS: tails.from_floor(found.additions, found.limits, policy),
+        DISK_TAILS: tails.from_floor(found.additions, found.limits, policy, found.limit_bytes),
         SPIKE_LIMITS: found.limits,
     })
 
@@ -90,14 +99,47 @@ def _lasting_floors(limits: DataFrame, touched: DataFrame, policy: Policy) -> Da
     return vms.where(lasts).select("vm_id", "floor_kbps")
 
 
+def _days_to_reread(touched: DataFrame, stored_days: DataFrame, floors: DataFrame) -> DataFrame:
+    """The `touched` days and all days of the VMs without `floors`, with their files and the `count` of their samples.
+
+    The count is too high for a day that a replaced file has delivered again.
+    """
+    stored = stored_days.select(*touched.columns, F.lit(False).alias("is_touched"))
+    both = touched.withColumn("is_touched", F.lit(True)).unionByName(stored)
+    days = both.groupBy(*_KEY).agg(*map(F.expr, (*_FILE_SPAN, _SAMPLE_COUNT, "bool_or(is_touched) AS is_touched")))
+    needed = days.join(floors, "vm_id", "left").where("is_touched OR floor_kbps IS NULL")
+    return needed.drop("is_touched").fillna({"floor_kbps": 0.0})
+
+
+def _days_and_loads(
+    recent: DataFrame, census: DataFrame, with_floors: Callable[[DataFrame], DataFrame], policy: Policy
+) -> tuple[DataFrame, DataFrame]:
+    """The days of the `recent` samples, and each of their disk loads with its floor. Both read `staged` tables.
+
+    The samples of ordinary VMs are read once: their loads are those that were sorted for the daily percentile.
+    Heavy VMs take several passes, so their samples are set aside first.
+    """
+    light, heavy = split_heavy(recent, "vm_id", policy.max_group_values, census)
+    none_heavy = census.limit(0)
+    summed_up = staged(workload.vm_daily_metrics(light, [*_OWN_METRICS, _LOAD], policy, none_heavy))
+    days = summed_up.drop(_LOAD)
+    loads = with_floors(summed_up).select(*_KEY, "floor_kbps", F.explode(_LOAD).alias(_LOAD))
+    if heavy is None:
+        return days, loads
+    heavy = staged(heavy)
+    return (
+        days.unionByName(workload.vm_daily_metrics(heavy, _OWN_METRICS, policy, census)),
+        loads.unionByName(workload.sample_features(heavy).select(*loads.columns)),
+    )
+
+
 def _recount(
     batch: Batch, samples: DataFrame, touched: DataFrame, stored_days: DataFrame, floors: DataFrame, policy: Policy
 ) -> _Recount:
-    """Read the samples of the `touched` days, and of all days of the VMs without `floors`, in one scan."""
-    refilled = stored_days.join(floors, "vm_id", "left_anti")
-    needed = stored_days.join(touched, _KEY, "left_semi").unionByName(refilled).select(*touched.columns)
-    spans = touched.unionByName(needed).groupBy(*_KEY).agg(*map(F.expr, _FILE_SPAN))
-    reread = checkpoint(spans.join(floors, "vm_id", "left").fillna({"floor_kbps": 0.0}))
+    """Read the samples of the `touched` days, and of all days of the VMs without `floors`."""
+    needed = _days_to_reread(touched, stored_days, floors)
+    reread, measured = observed(needed, checkpoint, size=total_bytes(needed.select(*_KEY, "floor_kbps")))
+    census = reread.where("vm_id IS NOT NULL").groupBy("vm_id").agg(F.sum("count").alias("count"))
     # One row per calendar day.
     dates = reread.groupBy("date").agg(*map(F.expr, _FILE_SPAN)).collect()
     in_reach = samples.where(changed_within((row.first_changed_at, row.last_changed_at) for row in dates))
@@ -105,14 +147,15 @@ def _recount(
 
     def on_reread_days(rows: DataFrame) -> DataFrame:
         on_dates = rows.where(F.col("date").isin([row.date for row in dates]))
-        return lookup_join(on_dates, reread.select(*_KEY, "floor_kbps"), _KEY, policy=policy)
+        return lookup_join(on_dates, reread.select(*_KEY, "floor_kbps"), _KEY, policy=policy, size=measured["size"])
 
     with temporary_stages(samples.sparkSession):
         unused = [name for name in samples.columns if name.startswith("cpu_") or name == "sample_id"]
-        recent = staged(on_reread_days(in_reach.drop(*unused).withColumn("date", F.to_date("sample_time"))))
+        recent = on_reread_days(in_reach.drop(*unused).withColumn("date", F.to_date("sample_time")))
+        recent_days, loads = _days_and_loads(recent, census, on_reread_days, policy)
         renewed, additions = concurrently(samples.sparkSession, [
-            lambda: checkpoint(workload.vm_daily_metrics(recent, _OWN_METRICS, policy)),
-            lambda: checkpoint(tails.corrections(workload.sample_features(recent), on_reread_days(tail))),
+            lambda: checkpoint(recent_days),
+            lambda: checkpoint(tails.corrections(loads, on_reread_days(tail))),
         ])
     others = stored_days.join(reread, _KEY, "left_anti").withColumnRenamed(SPIKE_COUNT, "stored_spikes")
     days = renewed.unionByName(others, allowMissingColumns=True)
@@ -120,5 +163,7 @@ def _recount(
     counts = days.groupBy("vm_id").agg(F.sum("disk_total_count").alias("value_count"))
     vms = checkpoint(counts.join(floors, "vm_id", "left").fillna({"floor_kbps": 0.0}))
     found = tails.find_limits(tail.unionByName(additions), vms, policy)
-    limits, seen = observed(found, checkpoint, short_tails=F.count_if(F.expr(_IS_SHORT)))
+    limits, seen = observed(
+        found, checkpoint, short_tails=F.count_if(F.expr(_IS_SHORT)), limit_bytes=total_bytes(found)
+    )
     return _Recount(days, additions, limits, **seen)

@@ -96,6 +96,38 @@ def test_an_ordinary_batch_opens_no_file_of_other_days_and_reads_the_history_onc
     assert sum("vm_samples.parquet" in scan and "network_rx_kbps" in scan for scan in scans) == 1
 
 
+def test_the_samples_of_a_batch_are_not_copied_and_read_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.deliver("old", loads("vm", range(3), 50, steady))
+    with recorded_scans(spark) as scans:
+        feed.deliver("new", loads("vm", [2, 3], 50, steady))
+    of_working_tables = [scan for scan in scans if "/staged-" in scan]
+    assert len(of_working_tables) == 2 and not any("sample_time" in scan for scan in of_working_tables)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("limit", [20, 1_000], ids=["heavy VM", "ordinary VMs"])
+def test_copies_count_and_samples_without_a_key_are_left_out(spark, tmp_path, limit):
+    sound = loads("busy", range(2), 15, steady) * 2 + loads("calm", [0], 5, steady)
+    sound += loads("silent", [0], 2, lambda _: None)
+    keyless = [sample(None), sample("calm", trace_type=None), sample("calm", None, received_at=START)] * 30
+    folders = [tmp_path / f"{name}_{limit}" for name in ("sound", "odd")]
+    for folder, rows in zip(folders, (sound, sound + keyless)):
+        folder.mkdir()
+        write_tables(folder, vm_samples=rows)
+    days = incremental.upsert_vm_daily_metrics(spark, str(folders[1]), policy=Policy(max_group_values=limit), batches=1)
+    assert_same_rows(dicts(days), run_sql(str(folders[0]), workload_sql.VM_DAYS_WITH_ARRIVAL))
+
+
+def test_days_that_were_stored_without_a_sample_count_are_still_updated(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Policy(max_group_values=60))
+    feed.deliver("old", loads("vm", range(2), 25, steady))
+    for path in Path(feed.store.root, "current_vm_days").rglob("*.parquet"):
+        pq.write_table(pq.read_table(path).drop_columns("sample_count"), path)
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    feed.deliver("late", loads("vm", [1], 40, steady))
+
+
 def falling_load(feed):
     first = feed.deliver("busy", loads("falling", range(4), 100, steady) + loads("other", range(4), 100, steady))
     with feed.locked("busy"):
