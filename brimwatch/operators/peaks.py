@@ -1,63 +1,103 @@
 """The disk load that a cluster's VMs cause at the same instant, which daily means hide.
 
 VMs report at different times, so a sample's load is taken to hold until the VM's next one, or for twelve hours
-at most. Samples, and later the changes of load, are first reduced to one row per instant on the map side.
-After that no window spans more than one day of one VM or cluster.
+at most. The samples are shuffled once, by cluster and day, and all further steps take place where they then lie.
+A day with more samples than one task should sort is split off and never gathered: its samples, and later its
+changes of load, are first reduced to one row per instant on the map side. Both ways give the same results.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brimwatch.operators.skew import split_heavy
+from brimwatch.policy import DEFAULT_POLICY, Policy
+from brimwatch.session import checkpoint, observed
+
+_CLUSTER_DAY = ("cluster_name", "date")
 _SECONDS = "decimal(12, 6)"
 _DAY_SECONDS = 24 * 3600
 _HOLD_SECONDS = 12 * 3600
 # Loads that lie this close to the peak count as reaching it, so rounding never decides its time.
 _PEAK_TOLERANCE_KBPS = 0.001
+# A task sorts its samples and then twice as many changes of load, so it gets fewer rows than one that sorts once.
+_SAMPLES_PER_TASK = 100_000
 
 
-def _holds(placed_samples: DataFrame) -> DataFrame:
-    """Each `load` with the seconds of a `date` from which and until which it holds."""
-    loads = (
-        placed_samples.where("disk_read_kbps >= 0 AND disk_write_kbps >= 0")
-        .groupBy("cluster_name", "vm_id", "sample_time")
-        .agg(F.expr("max_by(disk_read_kbps + disk_write_kbps, sample_id) AS load"))
-        .withColumn("second", F.expr("sample_time - CAST(date(sample_time) AS timestamp_ntz)").cast(_SECONDS))
-    )
+def _loads(placed_samples: DataFrame) -> DataFrame:
+    """The `load` of each sample with valid disk rates, at a `second` of every `date` on which it may hold."""
+    second = F.expr("sample_time - CAST(date(sample_time) AS timestamp_ntz)").cast(_SECONDS)
     # A sample that may hold past midnight also goes to the next day, at a negative second.
     days_later = f"explode(if(second + {_HOLD_SECONDS} > {_DAY_SECONDS}, array(0, 1), array(0)))"
-    next_second = F.lead("second").over(Window.partitionBy("vm_id", "date").orderBy("second"))
     return (
-        loads.withColumn("days_later", F.expr(days_later))
-        .withColumn("date", F.expr("date(sample_time) + days_later"))
-        .withColumn("second", F.expr(f"second - days_later * {_DAY_SECONDS}"))
+        placed_samples.where("disk_read_kbps >= 0 AND disk_write_kbps >= 0")
+        .withColumn("second", second)
+        .withColumn("days_later", F.expr(days_later))
+        .selectExpr(
+            "cluster_name",
+            "date(sample_time) + days_later AS date",
+            "vm_id",
+            f"CAST(second - days_later * {_DAY_SECONDS} AS {_SECONDS}) AS second",
+            "sample_id",
+            "if(sample_id IS NULL, NULL, disk_read_kbps + disk_write_kbps) AS load",
+        )
+    )
+
+
+def _holds(loads: DataFrame) -> DataFrame:
+    """Each `load` that counts, with the seconds of its `date` from which and until which it holds."""
+    in_order = Window.partitionBy("vm_id", *_CLUSTER_DAY).orderBy("second", "sample_id")
+    return (
+        loads.withColumn("next_second", F.lead("second", default=_DAY_SECONDS).over(in_order))
+        .where("second IS DISTINCT FROM next_second")
         .withColumns({
             "start": F.expr("greatest(second, 0)").cast(_SECONDS),
-            "stop": F.least(next_second, F.col("second") + _HOLD_SECONDS, F.lit(_DAY_SECONDS)).cast(_SECONDS),
+            "stop": F.least("next_second", F.col("second") + _HOLD_SECONDS).cast(_SECONDS),
         })
         .where("start < stop")
     )
 
 
-def cluster_peaks(placed_samples: DataFrame) -> DataFrame:
+def _changes(loads: DataFrame) -> DataFrame:
+    """A `change` of the cluster's load where each hold starts, with its `volume`, and one where it stops."""
+    both_ends = """stack(2, start, load, load * double(stop - start), (second < 0) IS NOT TRUE, stop, -load, 0d, false)
+        AS (second, change, volume, is_sampled)"""
+    return _holds(loads).selectExpr(*_CLUSTER_DAY, both_ends).where(f"second < {_DAY_SECONDS}")
+
+
+def _changes_by_instant(loads: DataFrame) -> DataFrame:
+    """Like `_changes`, with one row per instant, for days that are too large to gather."""
+    latest = loads.groupBy(*_CLUSTER_DAY, "vm_id", "second").agg(
+        F.max_by("load", "sample_id").alias("load"), F.max("sample_id").alias("sample_id")
+    )
+    return _changes(latest).groupBy(*_CLUSTER_DAY, "second").agg(
+        *(F.sum(name).alias(name) for name in ("change", "volume")), F.bool_or("is_sampled").alias("is_sampled")
+    )
+
+
+def cluster_peaks(placed_samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per cluster and date with a sample: the greatest summed load, when it is first reached, and the mean.
 
     Samples with a missing or negative disk rate do not count. Of a VM's samples at one time, that with the
-    greatest id does. The mean is weighted by time, over all 24 hours.
+    greatest id does. The mean is weighted by time, over all 24 hours. One pass counts the samples of each day first.
     """
-    both_ends = """stack(2, start, load, load * double(stop - start), days_later = 0, stop, -load, 0d, false)
-        AS (second, change, volume, is_sampled)"""
-    changes = (
-        _holds(placed_samples)
-        .selectExpr("cluster_name", "date", both_ends)
-        .where(f"second < {_DAY_SECONDS}")
-        .groupBy("cluster_name", "date", "second")
-        .agg(*(F.sum(name).alias(name) for name in ("change", "volume")), F.bool_or("is_sampled").alias("is_sampled"))
-    )
-    whole_day = Window.partitionBy("cluster_name", "date")
+    loads = _loads(placed_samples).withColumn("day_key", F.xxhash64(*_CLUSTER_DAY))
+    light_count = F.expr(f"coalesce(sum(if(count <= {policy.max_group_rows}, count, 0)), 0)")
+    sizes, seen = observed(loads.groupBy("day_key").count(), checkpoint, light_count=light_count)
+    light, heavy = split_heavy(loads, "day_key", policy.max_group_rows, sizes)
+    tasks = max(math.ceil(seen["light_count"] / _SAMPLES_PER_TASK), loads.sparkSession.sparkContext.defaultParallelism)
+    days = _daily_peaks(_changes(light.drop("day_key").repartition(tasks, *_CLUSTER_DAY)))
+    return days if heavy is None else days.unionByName(_daily_peaks(_changes_by_instant(heavy)))
+
+
+def _daily_peaks(changes: DataFrame) -> DataFrame:
+    """The result of `cluster_peaks`. The running sum takes in all `changes` of an instant at once."""
+    whole_day = Window.partitionBy(*_CLUSTER_DAY)
     days = (
         changes.withColumn("load", F.sum("change").over(whole_day.orderBy("second")))
         .withColumn("peak", F.max("load").over(whole_day))
-        .groupBy("cluster_name", "date", "peak")
+        .groupBy(*_CLUSTER_DAY, "peak")
         .agg(
             F.expr(f"min(second) FILTER (WHERE load >= peak - {_PEAK_TOLERANCE_KBPS}d) AS second"),
             F.expr("sum(volume) AS volume"),

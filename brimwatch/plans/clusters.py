@@ -89,4 +89,4 @@ def cluster_peak_load(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     A storage system must be sized for that peak. A sample counts until its VM's next one, or for twelve hours.
     """
     inputs = Inputs(spark, data_dir)
-    return peaks.cluster_peaks(placement.placed_samples(inputs.samples, inputs.placements, policy))
+    return peaks.cluster_peaks(placement.placed_samples(inputs.samples, inputs.placements, policy), policy)

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of exactly the passages that were planted."""
 
 import random
+import re
 import textwrap
 from collections import Counter
 from itertools import batched
@@ -13,7 +14,7 @@ from brimwatch.llm.arrays import word_hashes
 from brimwatch.llm.chunking import GEAR_SHIFT, chunk_bounds, chunk_digests, gear_hashes, to_stretches
 from brimwatch.llm.substring_dedup import LOOSE_WORDS, cut_repeated_passages, repeated_passages
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_rows_kept, documents, prose, run_sql, stored_texts, tuples
-from tests.support import assert_same_rows, by, dicts
+from tests.support import assert_same_rows, by, dicts, recorded_scans
 
 RADIUS = 5
 
@@ -177,6 +178,22 @@ def test_chunks_alone_remove_a_copy_and_the_inside_of_a_passage(spark, monkeypat
     assert 0 < sum(stop - start - 49 for start, stop in compared) < 300
 
 
+def test_only_chunks_with_several_runs_are_matched_a_second_time(spark, monkeypatch):
+    def counted(pieces, digest, *how, match=substring_dedup._with_owners, **facts):
+        sizes.setdefault(digest, pieces.count())
+        return match(pieces, digest, *how, **facts)
+
+    sizes, text = {}, prose("copied", 2_000)
+    monkeypatch.setattr(substring_dedup, "_with_owners", counted)
+    rows = [(1, text), (1, text), (2, text), (3, None), (4, ""), (None, text), (5, f"{prose(5)} {text} {prose(-5)}")]
+    with recorded_scans(spark) as scans:
+        found = Counter(tuples(repeated_passages(documents(spark, rows)), "doc_id", "removed_words"))
+    assert found == {(1, 0): 2, (2, 2_000): 1, (3, 0): 1, (4, 0): 1, (None, 2_000): 1, (5, 2_000): 1}
+    assert 0 < sizes["run"] < sizes["digest"] / 10
+    # Each of the two readers of the judged stretches opens only its own part.
+    assert sum(bool(re.search(r"PartitionFilters: \[[^\]]*is_duplicate", scan)) for scan in scans) == 2
+
+
 def test_one_length_rule_holds_whatever_the_words_and_the_white_space(spark):
     passage, links = prose("wrapped", 200), " ".join(f"https://example.org/{'x' * 80}/{number}" for number in range(49))
     wrapped = "\r\n".join("  ".join(line) for line in batched(passage.split(), 12))
